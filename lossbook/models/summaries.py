@@ -1,0 +1,19 @@
+"""Bringing a table of per-category totals into memory, for the few fits that iterate over it."""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+# Rating categories give a few thousand combinations at most, whatever the size of the book.
+MAX_CELLS = 1_000_000
+
+
+class TooManyCellsError(ValueError):
+    """Columns that should be categories have so many values that they must be identifiers."""
+
+
+def fetch_cells(cells: DataFrame, max_cells: int = MAX_CELLS) -> pd.DataFrame:
+    """Fetch all rows of a summary, refusing one that is too large rather than cutting it short."""
+    fetched = cells.limit(max_cells + 1).toArrow()
+    if fetched.num_rows > max_cells:
+        raise TooManyCellsError(f"More than {max_cells} combinations of {', '.join(cells.columns)}")
+    return fetched.to_pandas()
