@@ -176,9 +176,10 @@ class MetricView:
 
         declared = self.definition.dimensions
         spellings = {spelt: expr for name, expr in declared.items() for spelt in (name.lower(), column_name(name))}
-        # The source row is packed away, so that the predicate sees dimensions and nothing else.
         visible = [F.expr(expression).alias(name) for name, expression in spellings.items()]
-        packed = self.rows.select(F.struct("*").alias("_row"), *visible)
+        # The predicate sees only dimensions: the source row is packed away, and the alias keeps Spark
+        # from looking for an unknown name among the source columns.
+        packed = self.rows.select(F.struct("*").alias("_row"), *visible).alias(self.definition.name)
         return replace(self, rows=packed.where(condition).select("_row.*"))
 
     def presummed(self, by: Sequence[str]) -> "MetricView":
