@@ -18,8 +18,16 @@ from lossbook.job import all_jobs
 from lossbook.session import build_session
 
 
-def _json_file(path: str) -> Mapping:
-    return json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+def _settings_file(path: str) -> Mapping:
+    """Read JSON, or YAML if PyYAML is installed, with fractions as exact decimals."""
+    text = Path(path).read_text(encoding="utf-8")
+    if path.endswith((".yaml", ".yml")):
+        try:
+            import yaml
+        except ImportError as error:
+            raise argparse.ArgumentTypeError("YAML files need PyYAML; install it or use JSON") from error
+        text = json.dumps(yaml.safe_load(text))
+    return json.loads(text, parse_float=Decimal)
 
 
 def _argument(annotation) -> dict:
@@ -30,7 +38,7 @@ def _argument(annotation) -> dict:
     if origin is Sequence:
         return {**_argument(inner[0]), "nargs": "*"}
     if Mapping in (origin, annotation):
-        return {"type": _json_file, "metavar": "JSON_FILE"}
+        return {"type": _settings_file, "metavar": "JSON_OR_YAML_FILE"}
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}
@@ -42,10 +50,10 @@ def _add_job(commands, name: str, run: Callable) -> None:
     command.add_argument("data_dir", help="folder of the input tables")
     for parameter in inspect.signature(run).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_argument(parameter.annotation))
+            flag, reading = "--" + parameter.name.replace("_", "-"), _argument(parameter.annotation)
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
     command.add_argument("--save-to", metavar="NEW_FOLDER", help="write the whole report there as Parquet")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if the report is not saved")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it is not saved")
 
 
 def build_parser() -> argparse.ArgumentParser:

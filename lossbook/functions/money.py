@@ -28,16 +28,6 @@ def _from_half_cents(half_cents: Column) -> Column:
     return (half_cents * F.lit(Decimal("0.005"))).cast(MONEY)
 
 
-def to_cents(value: Column) -> Column:
-    """Round an exact decimal to the cent."""
-    return value.cast(MONEY)
-
-
-def to_euros(value: Column) -> Column:
-    """Round an exact decimal to whole euros."""
-    return F.round(value, 0).cast(MONEY)
-
-
 def prorate(amount: ColumnOrName, part: Column | int, whole: int) -> Column:
     """``amount * part / whole`` to the cent, for whole numbers with ``0 <= part <= whole``.
 

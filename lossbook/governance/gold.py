@@ -111,19 +111,21 @@ class UnknownReferenceError(ValueError):
 def write_book(namespace: Namespace, book: Book, targets: Targets | None) -> None:
     """Write the four tables, with claims calibrated to ``targets`` if any are given.
 
-    Each table is built from those written before it, so no join is done twice. New data has not been
-    validated, so earlier certifications are withdrawn first.
+    Each table is built from those written before it, so no join is done twice. Policies and claims
+    are partitioned by the years that the metric views filter on. New data has not been validated, so
+    earlier certifications are withdrawn first.
     """
     for name in set(ASSETS) & set(namespace.list_tables()):
         namespace.set_properties(name, {"certified": "false"})
 
     namespace.write_table(book.customers(), "customers")
-    namespace.write_table(enrich_policies(book.policies(), namespace.read_table("customers")), "policies")
+    customers = namespace.read_table("customers")
+    namespace.write_table(enrich_policies(book.policies(), customers), "policies", partition_by=["underwriting_year"])
     policies = namespace.read_table("policies")
     claims = enrich_claims(book.claims(), policies)
     if targets is not None:
         claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
-    namespace.write_table(claims, "claims")
+    namespace.write_table(claims, "claims", partition_by=["loss_year"])
     namespace.write_table(premium_schedule(policies, book.valuation_date), "premiums")
 
 

@@ -1,63 +1,69 @@
 """The seven standard questions against which analysts and assistants are checked."""
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.values import or_zero, sums
-from lossbook.operators.frames import union_all
+from lossbook.functions.values import sums
+from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.metric_view import MetricView
-from lossbook.sources.workspace import checkpoint
 
 # Answers agree if they differ by less than this share, which allows for floating point and no more.
 TOLERANCE = 1e-12
 
-_POLICY_DIMENSIONS = ["line_of_business", "region", "underwriting_year"]
-
 
 @dataclass(frozen=True)
 class StandardQuestion:
-    """A question and the request that answers it."""
+    """A question and the request that answers it. ``where`` is a dimension and the value to keep."""
 
     number: int
     text: str
     measure: str
     by: str | None = None
-    where: dict[str, object] = field(default_factory=dict)
+    where: tuple[str, object] | None = None
     highest_only: bool = False
 
+    @property
+    def grain(self) -> tuple[str, ...]:
+        """The dimensions that the question breaks down or filters by."""
+        return tuple(name for name in (self.by, self.where and self.where[0]) if name)
+
 
+# The standard questions, as they are put to whoever is being checked.
 QUESTIONS = (
     StandardQuestion(1, "What is our overall loss ratio?", "loss_ratio"),
     StandardQuestion(2, "Loss ratio by line of business", "loss_ratio", by="line_of_business"),
-    StandardQuestion(3, "Combined ratio in 2024?", "combined_ratio", where={"underwriting_year": 2024}),
-    StandardQuestion(4, "Total incurred loss for Motor", "incurred_loss", where={"line_of_business": "Motor"}),
+    StandardQuestion(3, "Combined ratio in 2024?", "combined_ratio", where=("underwriting_year", 2024)),
+    StandardQuestion(4, "Total incurred loss for Motor", "incurred_loss", where=("line_of_business", "Motor")),
     StandardQuestion(5, "Average claim severity by cause of loss", "average_severity", by="cause_of_loss"),
     StandardQuestion(6, "Which region has the highest loss ratio?", "loss_ratio", by="region", highest_only=True),
-    StandardQuestion(7, "Show me the loss run for the UK", "claim_count", where={"region": "UK & Ireland"}),
+    StandardQuestion(7, "Show me the loss run for the UK", "claim_count", where=("region", "UK & Ireland")),
 )
 
+# A policy has no cause of loss, so questions about causes go to the claims view.
+CLAIM_QUESTIONS = tuple(question for question in QUESTIONS if "cause_of_loss" in question.grain)
+POLICY_QUESTIONS = tuple(question for question in QUESTIONS if question not in CLAIM_QUESTIONS)
+
 
 def governed_answers(portfolio: MetricView, loss_run: MetricView) -> DataFrame:
-    """Answer every question from the metric views, reading each view's source once."""
-    summed = portfolio.presummed(_POLICY_DIMENSIONS)
-    summed = replace(summed, rows=checkpoint(summed.rows))
+    """Answer every question from the metric views, in one pass over each."""
 
-    def ask(question: StandardQuestion) -> DataFrame:
-        view = summed if question.by in (None, *_POLICY_DIMENSIONS) else loss_run
-        return _as_answer(view.query([question.measure], [question.by] if question.by else [], question.where), question)
+    def ask(view: MetricView, questions: Sequence[StandardQuestion]) -> DataFrame:
+        grains = sorted({question.grain for question in questions})
+        slices = view.slices(sorted({question.measure for question in questions}), grains)
+        at_its_grain = _per_question(questions, lambda question: F.col("grouping") == grains.index(question.grain))
+        figure = _per_question(questions, lambda question: F.col(question.measure).cast("double"))
+        return _by_question(slices, questions).where(at_its_grain).select("question", "item", figure.alias("answer"))
 
-    return _keep_highest(union_all(map(ask, QUESTIONS)))
+    return _finish(ask(portfolio, POLICY_QUESTIONS).unionByName(ask(loss_run, CLAIM_QUESTIONS)))
 
 
 def control_answers(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Answer every question from the base tables, sharing no formula and no join with the views."""
-    per_policy = claims.groupBy("policy_id").agg(F.count("*").alias("claims"), *sums("incurred_loss"))
-    losses = per_policy.join(policies.select("policy_id", *_POLICY_DIMENSIONS), "policy_id")
-    amounts = ["claims", "incurred_loss", "earned_premium", "written_premium", "commission_amount", "other_expense_amount"]
-    cells = checkpoint(union_all([policies, losses]).groupBy(*_POLICY_DIMENSIONS).agg(*sums(*amounts)))
-
+    """Answer every question straight from the base tables, without the views' definitions."""
+    premium_amounts = ["earned_premium", "written_premium", "commission_amount", "other_expense_amount"]
+    amounts = ["claims", "incurred_loss", *premium_amounts]
     count, incurred, earned, written, commission, other = (F.sum(name).cast("double") for name in amounts)
     formulas = {
         "loss_ratio": F.try_divide(incurred, earned),
@@ -67,14 +73,15 @@ def control_answers(policies: DataFrame, claims: DataFrame) -> DataFrame:
         "claim_count": count,
     }
 
-    def ask(question: StandardQuestion) -> DataFrame:
-        rows = cells if question.by in (None, *_POLICY_DIMENSIONS) else claims.withColumn("claims", F.lit(1))
-        for name, value in question.where.items():
-            rows = rows.where(F.col(name) == value)
-        groups = rows.groupBy([question.by] if question.by else [])
-        return _as_answer(groups.agg(formulas[question.measure].alias(question.measure)), question)
+    def ask(cells: DataFrame, questions: Sequence[StandardQuestion]) -> DataFrame:
+        figure = _per_question(questions, lambda question: formulas[question.measure])
+        return _by_question(cells, questions).groupBy("question", "item").agg(figure.alias("answer"))
 
-    return _keep_highest(union_all(map(ask, QUESTIONS)))
+    losses = [F.count("*").alias("claims"), *sums("incurred_loss")]
+    joined = policies.join(claims.groupBy("policy_id").agg(*losses), "policy_id", "left").fillna({"incurred_loss": 0})
+    segments = joined.groupBy("line_of_business", "region", "underwriting_year").agg(*sums(*amounts))
+    causes = claims.groupBy("cause_of_loss").agg(*losses)
+    return _finish(ask(segments, POLICY_QUESTIONS).unionByName(ask(causes, CLAIM_QUESTIONS)))
 
 
 def compare_answers(answers: DataFrame, controls: DataFrame) -> DataFrame:
@@ -94,18 +101,25 @@ def compare_answers(answers: DataFrame, controls: DataFrame) -> DataFrame:
     return paired.withColumn("agree", F.col("answered") & F.col("controlled") & same)
 
 
-def _as_answer(groups: DataFrame, question: StandardQuestion) -> DataFrame:
-    value = or_zero("claim_count") if question.measure == "claim_count" else F.col(question.measure)
-    return groups.select(
-        F.lit(question.number).alias("question"),
-        (F.col(question.by) if question.by else F.lit(None)).cast("string").alias("item"),
-        value.cast("double").alias("answer"),
-    )
+def _per_question(questions: Sequence[StandardQuestion], value: Callable[[StandardQuestion], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("question") == question.number, value(question)) for question in questions])
+
+
+def _by_question(groups: DataFrame, questions: Sequence[StandardQuestion]) -> DataFrame:
+    """Repeat each group for every ``question`` whose filter it passes, with the ``item`` it counts under."""
+    repeated = groups.withColumn("question", F.explode(F.lit([question.number for question in questions])))
+    passes = _per_question(questions, lambda q: F.col(q.where[0]) == q.where[1] if q.where else F.lit(True))
+    item = _per_question(questions, lambda q: F.col(q.by) if q.by else F.lit(None))
+    return repeated.where(passes).withColumn("item", item)
+
 
+def _finish(answers: DataFrame) -> DataFrame:
+    """Give a single figure its row even if nothing matched, and reduce a ranking to its highest item."""
+    defaults = [(q.number, 0.0 if q.measure == "claim_count" else None) for q in QUESTIONS if q.by is None]
+    complete = union_all([answers, small_frame(answers.sparkSession, defaults, "question int, answer double")])
 
-def _keep_highest(answers: DataFrame) -> DataFrame:
-    """Reduce each question that asks for the highest item to that one, the smallest name on ties."""
-    contest = F.col("question").isin([question.number for question in QUESTIONS if question.highest_only])
-    eligible = answers.where(~contest | (F.col("item").isNotNull() & F.col("answer").isNotNull()))
-    place = F.row_number().over(Window.partitionBy("question").orderBy(F.desc("answer"), "item"))
-    return eligible.withColumn("place", place).where(~contest | (F.col("place") == 1)).drop("place")
+    ranking = F.col("question").isin([question.number for question in QUESTIONS if question.highest_only])
+    listing = F.col("question").isin([question.number for question in QUESTIONS if question.by]) & ~ranking
+    eligible = complete.where(~ranking | (F.col("item").isNotNull() & F.col("answer").isNotNull()))
+    place = F.row_number().over(Window.partitionBy("question").orderBy(F.desc_nulls_last("answer"), "item"))
+    return eligible.withColumn("place", place).where(listing | (F.col("place") == 1)).drop("place")

@@ -5,6 +5,7 @@ the vocabulary, the glossary and the values that the book holds. Stewards improv
 adding to those sources, not by changing code.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,7 +44,8 @@ _ENTRY = "phrase string, kind string, field string, value string"
 
 def words(text: ColumnOrName) -> Column:
     """The lower-case words of a text, without punctuation and stop words."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: ~word.isin("", *STOP_WORDS))
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 
 def spelling(some_words: Column) -> Column:
@@ -87,8 +89,8 @@ def build_lexicon(
     def entries(rows: DataFrame, phrase: str, field: Column, value: Column) -> DataFrame:
         measure, dimension = mapped(field, measures), mapped(field, dimensions)
         kind = F.when(value.isNotNull(), "value").when(measure.isNotNull(), "measure").otherwise("dimension")
-        known = rows.select(phrase, kind, F.when(value.isNull(), F.coalesce(measure, dimension)).otherwise(dimension), value)
-        return known.toDF("phrase", "kind", "field", "value").dropna(subset="field")
+        meant = F.when(value.isNull(), F.coalesce(measure, dimension)).otherwise(dimension)
+        return rows.select(phrase, kind, meant, value).toDF("phrase", "kind", "field", "value").dropna(subset="field")
 
     linked_field = F.coalesce(
         F.regexp_replace(F.lower("measure"), " +", "_"),
@@ -124,6 +126,7 @@ def _one_meaning_each(entries: DataFrame) -> DataFrame:
     standing = F.rank().over(Window.partitionBy("spelling").orderBy("slip", "rank"))
     meaning = F.struct("kind", "field", "value")
     best = entries.withColumn("standing", standing).where(F.col("standing") == 1).groupBy("spelling")
-    meanings = best.agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"), F.max(F.size("words")).alias("words"))
+    word_count = F.max(F.size("words")).alias("words")
+    meanings = best.agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"), word_count)
     kind = F.when(F.col("one") == F.col("other"), F.col("one.kind")).otherwise("ambiguous")
     return meanings.select("spelling", "words", kind.alias("kind"), "one.field", "one.value")

@@ -16,12 +16,12 @@ from lossbook.basis import TARGET_LOSS_RATIOS
 from lossbook.functions.money import euro_text, percent_text, rounded
 from lossbook.functions.text import folded
 from lossbook.functions.values import mapped
-from lossbook.language.lexicon import build_lexicon, field_aliases, spelling, words
+from lossbook.language.lexicon import build_lexicon, field_aliases, words
 from lossbook.language.requests import answer_sheet, sheet_key
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView, column_name
-from lossbook.operators.skew import broadcast_if_small, lookup
-from lossbook.sources.workspace import checkpoint
+from lossbook.operators.skew import lookup
+from lossbook.sources.workspace import materialize
 
 # Questions that name no measure outright, and the checked wording that each stands for.
 TRUSTED_EXAMPLES = {
@@ -48,9 +48,9 @@ class Topic:
         return [*self.categories, self.year]
 
     def summed(self) -> "Topic":
-        """The same topic over a checkpoint of its source, summed to its dimensions."""
+        """The same topic over a scratch table of its source, summed to its dimensions."""
         view = self.view.presummed(self.dimensions)
-        return replace(self, view=replace(view, rows=checkpoint(view.rows)))
+        return replace(self, view=replace(view, rows=materialize(view.rows)))
 
 
 def answer_questions(
@@ -71,15 +71,15 @@ def answer_questions(
         Topic(loss_run, "loss_year", ["line_of_business", "region", "cause_of_loss", "claim_status"]).summed(),
     ]
     (this_year,) = topics[0].view.query(["Policy Count"], [topics[0].year]).agg(F.max(topics[0].year)).first()
-    lexicon = broadcast_if_small(build_lexicon([portfolio, loss_run], vocabulary, glossary, _stored_values(topics)))
+    lexicon = materialize(build_lexicon([portfolio, loss_run], vocabulary, glossary, _stored_values(topics)))
 
-    mentions = _find_mentions(_apply_examples(questions, examples), lexicon)
-    requests = checkpoint(_route(_read_requests(mentions, topics, this_year), topics))
+    mentions = _find_mentions(questions, lexicon, examples)
+    requests = materialize(_route(_read_requests(mentions, topics, this_year), topics))
     sheets = union_all(
         answer_sheet(topic.view, [column_name(name) for name in topic.view.definition.measures], topic.dimensions)
         for topic in topics
     )
-    return _present(lookup(requests, sheets, "sheet_key", spread_by="question_id", probe=requests))
+    return _present(lookup(requests, sheets, "sheet_key", spread_by="question_id"))
 
 
 def _categories(topics: Sequence[Topic]) -> list[str]:
@@ -97,37 +97,36 @@ def _stored_values(topics: Sequence[Topic]) -> DataFrame:
     return counted.groupBy("field", folded("value")).agg(F.max_by("value", F.struct("claims", "value")).alias("value"))
 
 
-def _apply_examples(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
-    spelt = questions.withColumn("spelling", spelling(words("question_text")))
-    rewordings = [F.when(F.col("spelling") == spelling(words(F.lit(asked))), meant) for asked, meant in examples.items()]
-    return spelt.select("question_id", F.coalesce(*rewordings, "question_text").alias("text"))
+def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
+    """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
+    sentences = questions.select("question_id", F.posexplode(F.split(F.translate("question_text", "?!", "\n\n"), "\n")))
+    spoken = sentences.select("question_id", F.col("pos").alias("sentence"), words("col").alias("tokens"))
+    tokens = F.col("tokens")
+    rewordings = [F.when(tokens == words(F.lit(asked)), words(F.lit(meant))) for asked, meant in examples.items()]
+    return spoken.withColumn("tokens", F.coalesce(*rewordings, tokens))
+
+
+def _word_runs(sentences: DataFrame, longest: int) -> DataFrame:
+    """The ``spelling`` of every run of up to ``longest`` words, from ``start`` up to ``stop``."""
+    count = F.size("tokens")
+    ahead = F.arrays_zip(*[F.slice("tokens", skip + 1, count).alias(f"word_{skip}") for skip in range(longest)])
+    starts = sentences.withColumn("count", count).select("*", F.posexplode(ahead).alias("start", "ahead"))
+    next_words = [F.col("ahead")[f"word_{skip}"] for skip in range(longest)]
+    # A run that would pass the end of its sentence is null.
+    spellings = F.array(*[F.concat(*next_words[: extra + 1]) for extra in range(longest)])
+    runs = starts.select("*", F.posexplode(spellings).alias("extra", "spelling")).dropna(subset="spelling")
+    stop = F.col("start") + F.col("extra") + 1
+    return runs.withColumns({"stop": stop, "last": stop == F.col("count")}).drop("tokens", "ahead")
 
 
-def _find_mentions(questions: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _find_mentions(questions: DataFrame, lexicon: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     """Per question, the ``mentions`` in its first sentence that names a measure, longest match first.
 
     The whole text is searched. Taking a single sentence keeps pasted e-mails and notes, which are
     full of words like "broker" and "reserve", out of the request.
     """
     # One word more than the longest phrase allows for abbreviations written with stops.
-    longest = lexicon.agg(F.max("words")).first()[0] + 1
-    tokens = F.col("tokens")
-
-    def runs_from(_: Column, start: Column) -> Column:
-        return F.transform(
-            F.sequence(start + 1, F.least(start + longest, F.size(tokens))),
-            lambda stop: F.struct(
-                start.alias("start"),
-                stop.alias("stop"),
-                (stop == F.size(tokens)).alias("last"),
-                spelling(F.slice(tokens, start + 1, stop - start)).alias("spelling"),
-            ),
-        )
-
-    sentences = questions.select("question_id", F.posexplode(F.split("text", r"[\n?!]+")).alias("sentence", "text"))
-    runs = sentences.withColumn("tokens", words("text")).select(
-        "question_id", "sentence", F.inline(F.flatten(F.transform(tokens, runs_from)))
-    )
+    runs = _word_runs(_sentences(questions, examples), longest=lexicon.agg(F.max("words")).first()[0] + 1)
     mention = F.struct("sentence", "start", -F.col("stop"), "stop", "last", "kind", "field", "value")
     matches = lookup(runs, lexicon, "spelling", spread_by="question_id", how="inner")
     per_question = (
@@ -164,11 +163,11 @@ def _read_requests(mentioned: DataFrame, topics: Sequence[Topic], this_year: int
         return F.array_distinct(F.filter(_of_kind("mentions", "value"), lambda m: m.field == name).value)
 
     latest = F.lit(this_year).cast("int")
-    compared_with_now = says("comparison") & says("last_year")
-    relative_years = F.array(F.when(says("this_year") | compared_with_now, latest), F.when(says("last_year"), latest - 1))
+    wants_latest = says("this_year") | (says("comparison") & says("last_year"))
+    relative_years = F.array_compact(F.array(F.when(wants_latest, latest), F.when(says("last_year"), latest - 1)))
     choices = {
         "measure": F.array_distinct(_of_kind("mentions", "measure").field),
-        "year": F.array_union(_of_kind("mentions", "year").value, F.array_compact(relative_years).cast("array<string>")),
+        "year": F.array_union(_of_kind("mentions", "year").value, relative_years.cast("array<string>")),
         **{name: values_of(name) for name in _categories(topics)},
     }
     refusal = (
@@ -192,6 +191,9 @@ def _read_requests(mentioned: DataFrame, topics: Sequence[Topic], this_year: int
 def _route(requests: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Send each request to the first topic that has its measure and all its dimensions."""
 
+    def broken_down(name: str) -> Column:
+        return F.array_contains("by", name)
+
     def offer(topic: Topic) -> Column:
         definition = topic.view.definition
         measure = mapped("measure", field_aliases(definition, list(definition.measures)))
@@ -206,7 +208,7 @@ def _route(requests: DataFrame, topics: Sequence[Topic]) -> DataFrame:
             F.lit(definition.name).alias("view_name"),
             measure.alias("measure"),
             F.when(filters != "", filters).alias("filters"),
-            sheet_key(topic.view, topic.dimensions, fixed_value, lambda name: F.array_contains("by", name)).alias("key"),
+            sheet_key(topic.view, topic.dimensions, fixed_value, broken_down).alias("key"),
         )
         return F.when(measure.isNotNull() & F.forall(needed, lambda name: name.isin(topic.dimensions)), route)
 

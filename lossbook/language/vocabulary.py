@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.functions.dates import utc_date
 from lossbook.functions.text import folded
 from lossbook.functions.values import quotient
 from lossbook.operators.metric_view import FieldNameError, MetricView
@@ -104,6 +105,18 @@ def value_dictionary(table: DataFrame, table_name: str, columns: Sequence[str])
     )
 
 
+def question_feedback(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per UTC month and measure asked for, how many asked and how they voted. Unknown measures are null."""
+    resolved = canonical_fields(questions, {"measure_phrase": "measure"}, vocabulary, "question_id")
+    groups = resolved.groupBy(F.trunc(utc_date("asked_at"), "month").alias("asked_month"), "measure").agg(
+        F.count("*").alias("question_count"),
+        F.count_distinct("asker").alias("asker_count"),
+        F.count("helpful").alias("vote_count"),
+        F.count_if(~F.col("helpful")).alias("unhelpful_count"),
+    )
+    return groups.withColumn("unhelpful_share", F.try_divide("unhelpful_count", "vote_count"))
+
+
 def recurring_misses(questions: DataFrame, vocabulary: DataFrame, least_questions: int = 2) -> DataFrame:
     """Phrases that are typed again and again but are not in the vocabulary, with a suggestion for each."""
     phrases = F.array(*[F.struct(F.lit(s).alias("slot"), folded(f"{s}_phrase").alias("phrase")) for s in SLOTS])

@@ -1,5 +1,6 @@
 """Calibration under constraints, where no single factor per line can be read off the totals."""
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 import numpy as np
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, Targets
-from lossbook.functions.values import mapped, sums, total
+from lossbook.functions.values import mapped, total
 from lossbook.models.summaries import fetch_cells
-from lossbook.operators.claims import attach_policy_terms
+from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import small_frame
+from lossbook.sources.workspace import materialize
 
 # Totals must be met within this relative error.
 TOLERANCE = 1e-7
@@ -22,13 +24,15 @@ MAX_FACTOR = 1000
 _NEWTON_STEPS = 200
 
 
-def calibrate_line_and_region(policies: DataFrame, claims: DataFrame, targets: Targets = TARGET_LOSS_RATIOS) -> DataFrame:
+def calibrate_line_and_region(
+    policies: DataFrame, claims: DataFrame, targets: Targets = TARGET_LOSS_RATIOS
+) -> DataFrame:
     """Scale positive losses by a line factor and a region factor, per line and region of the policy.
 
     Each line lands on its target while each region keeps its share of the losses. If no such factors
     exist, ``converged`` is false and ``calibrated_loss`` is null.
     """
-    losses = claims.where(F.col("incurred_loss") > 0).groupBy("policy_id").agg(*sums("incurred_loss"))
+    losses = claims_per_policy(claims.where(F.col("incurred_loss") > 0))
     cells = fetch_cells(
         policies.where(F.col("line_of_business").isin(*targets))
         .join(losses, "policy_id", "left")
@@ -84,29 +88,34 @@ def calibrate_within_limits(policies: DataFrame, claims: DataFrame, targets: Tar
     finds the straight piece at the current factor and solves it exactly. That never overshoots, and
     it ends, usually within a few passes, when no further claim reaches its limit.
     """
-    line, incurred = F.col("line_of_business"), F.col("incurred_loss")
-    targeted = policies.where(line.isin(*targets))
-    # Both aggregations below give at most one row per target.
-    earned = dict(targeted.groupBy(line).agg(total("earned_premium")).collect())
-    wanted = {name: Fraction(targets[name]) * Fraction(premium) for name, premium in earned.items()}
-
-    limit = F.when(F.col("sum_insured") > 0, F.col("sum_insured")).alias("limit")
-    attached = attach_policy_terms(claims.where(incurred > 0), targeted, ["line_of_business", "sum_insured"])
-    limited = attached.select(line, incurred, limit).persist()
-    factors, solved = dict.fromkeys(wanted, Fraction(0)), []
-    try:
-        while factors:
-            at_limit = F.col("limit") <= incurred * mapped(line, {name: float(f) for name, f in factors.items()})
-            pieces = limited.where(line.isin(*factors)).groupBy(line)
-            current, factors = factors, {}
-            for name, *amounts in pieces.agg(total("limit", at_limit), total(incurred, ~at_limit.eqNullSafe(True))).collect():
-                capped, free = map(Fraction, amounts)
-                cost = capped + free * current[name]
-                if cost >= wanted[name] or current[name] == MAX_FACTOR:
-                    solved.append((name, float(wanted[name]), float(current[name]), float(cost), cost >= wanted[name]))
-                else:
-                    factors[name] = min((wanted[name] - capped) / free, MAX_FACTOR) if free else MAX_FACTOR
-    finally:
-        limited.unpersist()
+    targeted = policies.where(F.col("line_of_business").isin(*targets))
+    # At most one row per target, here and in every pass.
+    earned = targeted.groupBy("line_of_business").agg(total("earned_premium")).collect()
+    wanted = {line: Fraction(targets[line]) * Fraction(premium) for line, premium in earned}
+
+    terms = ["line_of_business", "sum_insured"]
+    positive = claims.where(F.col("incurred_loss") > 0)
+    limited = materialize(attach_policy_terms(positive, targeted, terms).select("incurred_loss", *terms))
+
+    solved, trials = [], dict.fromkeys(wanted, Fraction(0))
+    while trials:
+        factors, trials = trials, {}
+        for line, (capped, free) in _straight_pieces(limited, factors).items():
+            cost = capped + free * factors[line]
+            reached = cost >= wanted[line]
+            if reached or factors[line] == MAX_FACTOR:
+                solved.append((line, float(wanted[line]), float(factors[line]), float(cost), reached))
+            else:
+                trials[line] = min((wanted[line] - capped) / free, MAX_FACTOR) if free else MAX_FACTOR
     schema = "line_of_business string, target_loss double, factor double, calibrated_loss double, reached boolean"
     return small_frame(policies.sparkSession, solved, schema)
+
+
+def _straight_pieces(claims: DataFrame, factors: Mapping[str, Fraction]) -> dict[str, tuple[Fraction, Fraction]]:
+    """Per line, the sum of the limits reached at its factor, and the incurred loss of all other claims."""
+    line, limit = F.col("line_of_business"), F.col("sum_insured")
+    scaled = F.col("incurred_loss") * mapped(line, {name: float(factor) for name, factor in factors.items()})
+    at_limit = ((limit > 0) & (limit <= scaled)).eqNullSafe(True)
+    lines = claims.where(line.isin(*factors)).groupBy(line)
+    pieces = lines.agg(total(limit, at_limit), total("incurred_loss", ~at_limit)).collect()
+    return {name: (Fraction(capped), Fraction(free)) for name, capped, free in pieces}

@@ -11,16 +11,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.text import folded
+
 FEATURES = 1 << 14
 SMOOTHING = 0.1
 
 
 def _with_terms(claims: DataFrame) -> DataFrame:
     """The words of the whole note, each tied to the line, since "stolen" means another cause in each."""
-    line = F.coalesce(F.lower(F.trim("line_of_business")), F.lit(""))
-    # The empty word stands for the line itself, and is all that a claim without a note has.
-    words = F.array_union(F.split(F.lower(F.coalesce("loss_note", F.lit(""))), r"[^\p{L}]+"), F.lit([""]))
-    return claims.withColumn("line", line).withColumn("terms", F.transform(words, lambda w: F.concat_ws(":", "line", w)))
+    line = F.hex(F.hash(folded("line_of_business")))
+    # Upper case, unlike lower case, also makes "ß" and "SS" the same.
+    note = F.concat(F.lit(" "), F.upper("loss_note"))
+    tagged = F.regexp_replace(note, F.lit(r"\P{L}+"), F.concat(F.lit(" "), line))
+    # The first term is the line by itself, and is all that a claim without a note has.
+    return claims.withColumn("terms", F.split(F.concat_ws("", line, tagged), " "))
 
 
 def fit_cause(labelled: DataFrame) -> PipelineModel | None:

@@ -46,7 +46,8 @@ def fit_closure(cases: DataFrame) -> DataFrame:
         cell = Window.partitionBy(*keys)
         rate = (F.sum("closures").over(cell) + PRIOR_WEIGHT * rate) / (F.sum("claims").over(cell) + PRIOR_WEIGHT)
         rates.append(F.struct(_cell(level).alias("cell"), rate.alias("rate")))
-    return cells.select(F.array(*rates).alias("rates")).select(F.inline("rates")).groupBy("cell").agg(F.max("rate").alias("rate"))
+    every_level = cells.select(F.array(*rates).alias("rates")).select(F.inline("rates"))
+    return every_level.groupBy("cell").agg(F.max("rate").alias("rate"))
 
 
 def predict_closure(cases: DataFrame, model: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from lossbook.basis import TERM_DAYS
 from lossbook.functions.dates import period_end, period_index, period_start
 from lossbook.functions.values import or_zero, totals
 from lossbook.models.summaries import fetch_cells
-from lossbook.operators.claims import attach_policy_terms
+from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.policies import days_on_cover
 
@@ -35,9 +35,8 @@ class FrequencyFit(NamedTuple):
 
 def _experience(policies: DataFrame, claims: DataFrame, valuation_date: date) -> DataFrame:
     """The policies that have been on cover, with their ``days`` of exposure and ``claim_count``."""
-    counts = claims.groupBy("policy_id").agg(F.count("*").alias("claim_count"))
     exposed = policies.withColumn("days", days_on_cover(valuation_date)).where(F.col("days") > 0)
-    return exposed.join(counts, "policy_id", "left")
+    return exposed.join(claims_per_policy(claims), "policy_id", "left")
 
 
 def fit_frequency(policies: DataFrame, claims: DataFrame, insureds: DataFrame, valuation_date: date) -> FrequencyFit:
@@ -141,7 +140,10 @@ def forecast_monthly_claims(policies: DataFrame, claims: DataFrame, valuation_da
     next_month = period_index(valuation_date) + 1
     days_ahead = F.when(period.between(next_month, next_month + 11), F.datediff(end, start) + 1)
     cover = months.select(
-        line, period, (days_past * F.col("count")).alias("past_days"), (days_ahead * F.col("count")).alias("exposure_days")
+        line,
+        period,
+        (days_past * F.col("count")).alias("past_days"),
+        (days_ahead * F.col("count")).alias("exposure_days"),
     )
 
     insured = attach_policy_terms(claims, policies, ["line_of_business", "inception_date"])

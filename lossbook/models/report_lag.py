@@ -1,5 +1,6 @@
 """How long losses take to be reported, and how many are therefore still unknown."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +27,17 @@ def fit_report_lag(claims: DataFrame, valuation_date: date, least_claims: int =
     per calendar day and line, however many claims there are.
     """
     seen = claims.where(F.col("report_date").between(F.col("loss_date"), valuation_date))
+    days = F.sort_array(F.collect_list(F.struct("window", "claim_count")))
     lines = (
         seen.groupBy("line_of_business", days_until(valuation_date, "loss_date").alias("window"))
         .agg(F.count("*").alias("claim_count"), F.sum(F.datediff("report_date", "loss_date")).alias("lag_days"))
         .groupBy("line_of_business")
-        .agg(*sums("claim_count", "lag_days"), F.sort_array(F.collect_list(F.struct("window", "claim_count"))).alias("days"))
+        .agg(*sums("claim_count", "lag_days"), days.alias("days"))
         .where(F.col("claim_count") >= least_claims)
     )
 
-    def summed(per_claim) -> Column:
+    def summed(per_claim: Callable[[Column], Column]) -> Column:
+        """Add up, over a line's claims, a function of the number of days on which each could be reported."""
         return F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + day.claim_count * per_claim(day.window + 1))
 
     def narrow(bounds: Column, _: Column) -> Column:
@@ -42,8 +45,8 @@ def fit_report_lag(claims: DataFrame, valuation_date: date, least_claims: int =
         expected_days = summed(lambda span: 1 / F.expm1(1 / mean) - span / F.expm1(span / mean))
         return F.when(expected_days >= F.col("lag_days"), F.array(bounds[0], mean)).otherwise(F.array(mean, bounds[1]))
 
-    fitted = lines.withColumn("fitted_lag", F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), F.lit(list(LAG_RANGE)), narrow)[0])
-    return fitted.select(
+    final_bounds = F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), F.lit(list(LAG_RANGE)), narrow)
+    return lines.withColumn("fitted_lag", final_bounds[0]).select(
         "line_of_business",
         "claim_count",
         (F.col("lag_days") / F.col("claim_count")).alias("observed_lag"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.money import ratio
 from lossbook.functions.values import or_zero, sums
+from lossbook.operators.claims import claims_per_policy
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView
 from lossbook.operators.performance import all_groupings
@@ -19,12 +20,8 @@ def account_loss_experience(insureds: DataFrame, policies: DataFrame, claims: Da
 
     Each side is summed to the join key first, so neither join meets a hot key.
     """
-    per_policy = claims.groupBy("policy_id").agg(
-        F.count("*").alias("claim_count"),
-        F.count_if(F.col("claim_status") == "Open").alias("open_claims"),
-        *sums("incurred_loss"),
-        F.max("loss_date").alias("last_loss_date"),
-    )
+    still_open = F.count_if(F.col("claim_status") == "Open").alias("open_claims")
+    per_policy = claims_per_policy(claims, still_open, F.max("loss_date").alias("last_loss_date"))
     figures = ["policy_count", "claim_count", "open_claims", "earned_premium", "incurred_loss"]
     per_customer = (
         policies.withColumn("policy_count", F.lit(1))

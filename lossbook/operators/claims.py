@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from lossbook.basis import LARGE_LOSS_THRESHOLD, RECOVERABLE_CAUSES, SEASONAL_FACTORS
 from lossbook.functions.dates import days_until
-from lossbook.functions.money import to_cents
 from lossbook.functions.text import business_key
-from lossbook.functions.values import clamp, or_zero
+from lossbook.functions.values import clamp, or_zero, sums
 from lossbook.operators.ordered import dense_index
 from lossbook.operators.skew import lookup
 
@@ -29,6 +28,8 @@ LOSS_RUN_COLUMNS = (
     *AMOUNTS,
 )
 
+_REGISTER_COLUMNS = ("policy_id", "line_of_business", "loss_date", "report_date", "claim_handler")
+
 
 def attach_policy_terms(
     rows: DataFrame,
@@ -67,35 +68,40 @@ def assign_claim_ids(claims: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return numbered.withColumn("claim_id", business_key("claim_id", "CLM-", offset=3_000_000))
 
 
-def register(notices: DataFrame, policies: DataFrame, valuation_date: date) -> DataFrame:
-    """Date and number the notified losses that have a known policy. Repeated notices count once."""
+def date_notices(notices: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each notice once, with its policy's line, its dates and its handler, or flagged as ``unknown_policy``."""
     once = notices.select("notice_id", "policy_id", "loss_offset_days", "report_lag_days", "handler_no").distinct()
-    terms = ["line_of_business", "inception_date"]
-    dated = claim_dates(attach_policy_terms(once, policies, terms, row_id="notice_id", probe=notices))
+    known = policies.withColumn("unknown_policy", F.lit(False))
+    terms = ["line_of_business", "inception_date", "unknown_policy"]
+    dated = claim_dates(attach_policy_terms(once, known, terms, row_id="notice_id", how="left", probe=notices))
     handler = F.when(F.col("handler_no") >= 0, business_key("handler_no", "Handler-", offset=1, width=2))
-    details = ["policy_id", "line_of_business", "loss_date", "report_date", "claim_handler"]
-    kept = valuation_cutoff(dated, valuation_date).withColumn("claim_handler", handler)
-    numbered = assign_claim_ids(kept.select("notice_id", *details), ["policy_id", "notice_id"])
-    return numbered.select("notice_id", "claim_id", *details)
+    assigned = dated.withColumn("claim_handler", handler).fillna({"unknown_policy": True})
+    return assigned.select("notice_id", *_REGISTER_COLUMNS, "unknown_policy")
+
+
+def register(dated_notices: DataFrame, valuation_date: date) -> DataFrame:
+    """Number the notified losses that had happened by the valuation date, in the order of their policies."""
+    numbered = assign_claim_ids(valuation_cutoff(dated_notices, valuation_date), ["policy_id", "notice_id"])
+    return numbered.select("notice_id", "claim_id", *_REGISTER_COLUMNS)
 
 
 def split_paid_reserve(notices: DataFrame) -> DataFrame:
     """Add status, paid loss and reserve. A closed claim is paid in full; an open one by its paid share."""
     incurred, closed = F.col("incurred_loss"), F.col("closed")
-    paid = F.when(closed, incurred).otherwise(to_cents(incurred * or_zero("paid_share")))
+    paid = F.when(closed, incurred).otherwise(F.round(incurred * or_zero("paid_share"), 2))
     split = notices.withColumns({"claim_status": F.when(closed, "Closed").otherwise("Open"), "paid_loss": paid})
-    return split.withColumn("case_reserve", to_cents(incurred - F.col("paid_loss")))
+    return split.withColumn("case_reserve", incurred - F.col("paid_loss"))
 
 
 def apply_recovery(notices: DataFrame, causes: Sequence[str] = RECOVERABLE_CAUSES) -> DataFrame:
     """Add ``recovery_amount``. A recovery rate counts only on the given causes of loss."""
     rate = or_zero(F.when(F.col("cause_of_loss").isin(*causes), F.col("recovery_rate")))
-    return notices.withColumn("recovery_amount", to_cents(F.col("incurred_loss") * rate))
+    return notices.withColumn("recovery_amount", F.round(F.col("incurred_loss") * rate, 2))
 
 
 def net_incurred(claims: DataFrame) -> DataFrame:
     """Add ``net_incurred_loss``, the incurred loss after recoveries."""
-    return claims.withColumn("net_incurred_loss", to_cents(F.col("incurred_loss") - F.col("recovery_amount")))
+    return claims.withColumn("net_incurred_loss", F.col("incurred_loss") - F.col("recovery_amount"))
 
 
 def flag_large_loss(claims: DataFrame, threshold: int = LARGE_LOSS_THRESHOLD) -> DataFrame:
@@ -104,8 +110,17 @@ def flag_large_loss(claims: DataFrame, threshold: int = LARGE_LOSS_THRESHOLD) ->
 
 
 def value_claims(claims: DataFrame, valuation_date: date) -> DataFrame:
-    """Cut the loss run off at the valuation date and add net loss and the large-loss flag."""
-    return flag_large_loss(net_incurred(valuation_cutoff(claims, valuation_date)))
+    """Cut the loss run off at the valuation date, and add net loss, the large-loss flag and ``loss_year``."""
+    valued = flag_large_loss(net_incurred(valuation_cutoff(claims, valuation_date)))
+    return valued.withColumn("loss_year", F.year("loss_date"))
+
+
+def claims_per_policy(claims: DataFrame, *more: Column) -> DataFrame:
+    """The number of claims and the sums of their amounts per ``policy_id``, with any further aggregates.
+
+    Joining this, rather than the claims, to the policies counts premium once and meets no hot key.
+    """
+    return claims.groupBy("policy_id").agg(F.count("*").alias("claim_count"), *sums(*AMOUNTS), *more)
 
 
 def seasonal_weight(claims: DataFrame, factors: Sequence[float] = SEASONAL_FACTORS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.skew import lookup
-from lossbook.sources.workspace import checkpoint
+from lossbook.sources.workspace import materialize
 
 # How many Arrow batches of edges a task holds in memory at once.
 BATCHES_PER_BLOCK = 100
@@ -26,10 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Any partitioning is correct. The more edges of a component share a partition, the less is left
     for the distributed steps.
     """
-    local = checkpoint(_collapse_blocks(edges))
+    local = materialize(_collapse_blocks(edges))
     nearest = local.groupBy("node").agg(F.min("root").alias("anchor"))
     bridges = lookup(local, nearest, "node", spread_by="root").where(F.col("root") != F.col("anchor"))
-    forest = _settle(bridges.select(F.col("root").alias("high"), F.col("anchor").alias("low")).distinct())
+    forest = _settle(bridges.select("root", "anchor").toDF("high", "low").distinct())
     merged = lookup(nearest, forest.toDF("anchor", "component"), "anchor", spread_by="node")
     return merged.select("node", F.coalesce("component", "anchor").alias("component"))
 
@@ -56,9 +56,9 @@ def _collapse_blocks(edges: DataFrame) -> DataFrame:
 
 def _settle(links: DataFrame) -> DataFrame:
     """Rewrite ``links(high, low)`` until each node points straight at its component's smallest node."""
-    links = checkpoint(links)
+    links = materialize(links)
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 

@@ -9,11 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.dates import QUARTER, YEAR, instant, period_index, period_start, utc_date
+from lossbook.functions.dates import QUARTER, YEAR, instant, period_end, period_index, period_start, utc_date
 from lossbook.functions.money import ratio
 from lossbook.functions.values import total, totals
-from lossbook.operators.frames import fill_periods
+from lossbook.operators.frames import fill_periods, union_all
 from lossbook.operators.ledger import CHANGES, booked_before, each_once, incurred_change
+from lossbook.operators.periods import premium_by_quarter
 
 
 def _bookings_to_date(movements: DataFrame, valuation_date: date) -> DataFrame:
@@ -87,6 +88,32 @@ def chain_ladder(claims: DataFrame, movements: DataFrame, valuation_date: date)
     )
 
 
+def loss_ratio_development(policies: DataFrame, movements: DataFrame, valuation_date: date) -> DataFrame:
+    """The loss ratio of each line and underwriting year as it stood at every quarter end.
+
+    It sets what had been booked on the policies by then against what they had earned by then.
+    """
+    cohort = ["line_of_business", "underwriting_year"]
+    to_date = booked_before(movements, valuation_date + timedelta(days=1)).withColumn("incurred", incurred_change())
+    booked = (
+        each_once(to_date, "policy_id", "booked_at", "incurred")
+        .groupBy("policy_id", period_index(utc_date("booked_at"), QUARTER).alias("period"))
+        .agg(*totals("incurred"))
+        .join(policies.select("policy_id", *cohort), "policy_id")
+    )
+    stacked = union_all([premium_by_quarter(policies, cohort, valuation_date), booked])
+    quarters = stacked.groupBy(*cohort, "period").agg(*totals("earned", "incurred"))
+    so_far = Window.partitionBy(*cohort).orderBy("period")
+    earned, incurred = F.sum("earned").over(so_far), F.sum("incurred").over(so_far)
+    return fill_periods(quarters, cohort, last=period_index(valuation_date, QUARTER)).select(
+        *cohort,
+        F.least(period_end("period", QUARTER), F.lit(valuation_date)).alias("valued_at"),
+        earned.alias("earned_premium"),
+        incurred.alias("incurred_loss"),
+        ratio(incurred, earned).alias("loss_ratio"),
+    )
+
+
 def reserve_development(claims: DataFrame, movements: DataFrame, valuation_date: date) -> DataFrame:
     """Split this year's change in incurred loss into new claims and changed estimates on known ones."""
     this_year = F.col("booked_at") >= instant(date(valuation_date.year, 1, 1))
@@ -102,7 +129,7 @@ def reserve_development(claims: DataFrame, movements: DataFrame, valuation_date:
         )
     )
     known, moved = F.col("known"), F.col("moved")
-    cohorts = claims.join(per_claim, "claim_id").groupBy("line_of_business", F.year("loss_date").alias("loss_year"))
+    cohorts = claims.join(per_claim, "claim_id").groupBy("line_of_business", "loss_year")
     return cohorts.agg(
         *totals("opening_incurred"),
         total(moved, known).alias("known_development"),

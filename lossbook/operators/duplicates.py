@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.values import quotient
 from lossbook.operators.components import connected_components
 from lossbook.operators.skew import lookup
-from lossbook.sources.workspace import checkpoint
+from lossbook.sources.workspace import materialize
 
 _CELL = ["policy_id", "cause_of_loss", "day", "band"]
 
@@ -29,13 +29,13 @@ def duplicate_claim_groups(claims: DataFrame, max_days: int = 2, max_euros: int
         .withColumns({"day": F.unix_date("loss_date"), "band": quotient(amount.cast("long"), max_euros)})
         .select("claim_id", amount, *_CELL)
     )
-    suspects = checkpoint(_suspect_cells(placed, max_days, max_euros))
+    suspects = materialize(_suspect_cells(placed, max_days, max_euros))
 
     edges = suspects.withColumn("other", F.explode("linked"))
     nearby_together = edges.repartition("policy_id", "cause_of_loss", quotient(F.col("band"), _BANDS_PER_TASK))
     groups = connected_components(nearby_together).withColumnRenamed("component", "group_id")
 
-    cells = suspects.drop("linked").distinct().join(groups, "node")
+    cells = materialize(suspects.drop("linked").distinct().join(groups, "node"))
     sizes = cells.groupBy("group_id").agg(F.sum("size").alias("group_size"), F.sum("total").alias("group_incurred"))
     described = lookup(cells, sizes, "group_id", spread_by="node", how="inner")
     members = lookup(placed, described, _CELL, spread_by="claim_id", how="inner")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lossbook.basis import LARGE_LOSS_THRESHOLD, ROUNDING_TOLERANCE
 from lossbook.functions.dates import instant, utc_date
-from lossbook.functions.money import to_cents
+from lossbook.functions.money import MONEY
 from lossbook.functions.values import or_zero, total, totals
+from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
 from lossbook.operators.ordered import Sequences, following, previous, running_sum, sequence_sum
-from lossbook.operators.skew import lookup
+from lossbook.operators.skew import broadcast_if_small, lookup
 
 CHANGES = ("paid_change", "reserve_change", "recovery_change")
 BOOKING_ORDER = ("booked_at", "movement_id")
@@ -48,30 +49,39 @@ def _last_known(name: str) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*BOOKING_ORDER)))
 
 
+def claim_balances(movements: DataFrame) -> DataFrame:
+    """Each claim as a set of bookings leaves it: its last known policy and status, and the summed amounts."""
+    return (
+        each_once(movements, "claim_id", "policy_id", "booked_at", "claim_status", *CHANGES)
+        .groupBy("claim_id")
+        .agg(
+            *[_last_known(name).alias(name) for name in ("policy_id", "claim_status")],
+            total("paid_change").alias("paid_loss"),
+            total("reserve_change").alias("case_reserve"),
+            (total("paid_change") + total("reserve_change")).alias("incurred_loss"),
+            total("recovery_change").alias("recovery_amount"),
+        )
+    )
+
+
 def roll_forward(claims: DataFrame, movements: DataFrame) -> DataFrame:
     """Apply bookings that the loss run does not hold yet; ``outcome`` tells what happened to each claim.
 
     A claim without bookings keeps every value, nulls included.
     """
-    booked = (
-        each_once(movements, "claim_id", "policy_id", "booked_at", "claim_status", *CHANGES)
-        .groupBy("claim_id")
-        .agg(*totals(*CHANGES), _last_known("claim_status").alias("status"), _last_known("policy_id").alias("policy"))
-    )
-    both = claims.withColumn("stored", F.lit(True)).join(booked, "claim_id", "full")
-    stored, untouched = F.col("stored"), F.col("paid_change").isNull()
-    changes = {
-        "paid_loss": F.col("paid_change"),
-        "case_reserve": F.col("reserve_change"),
-        "incurred_loss": incurred_change(),
-        "recovery_amount": F.col("recovery_change"),
-    }
+    balances = claim_balances(movements).select("claim_id", F.struct("*").alias("booked"))
+    stored, booked = F.col("stored"), F.col("booked")
+
+    def updated(amount: str) -> Column:
+        return F.coalesce((or_zero(amount) + booked[amount]).cast(MONEY), amount)
+
+    both = claims.withColumn("stored", F.lit(True)).join(balances, "claim_id", "full")
     merged = both.withColumns(
         {
-            **{n: F.when(untouched, F.col(n)).otherwise(to_cents(or_zero(n) + by)) for n, by in changes.items()},
-            "policy_id": F.when(stored, F.col("policy_id")).otherwise(F.col("policy")),
-            "claim_status": F.coalesce("status", "claim_status"),
-            "outcome": F.when(untouched, "kept").when(stored, "updated").otherwise("inserted"),
+            **{amount: updated(amount) for amount in AMOUNTS},
+            "policy_id": F.when(stored, F.col("policy_id")).otherwise(booked.policy_id),
+            "claim_status": F.coalesce(booked.claim_status, "claim_status"),
+            "outcome": F.when(booked.isNull(), "kept").when(stored, "updated").otherwise("inserted"),
         }
     )
     return merged.select(*claims.drop("outcome").columns, "outcome")
@@ -139,7 +149,7 @@ def large_loss_alerts(bookings: DataFrame, threshold: int = LARGE_LOSS_THRESHOLD
     change = F.col("change")
     changes = bookings.select("claim_id", "policy_id", *BOOKING_ORDER, incurred_change().alias("change"))
     per_claim = changes.groupBy("claim_id").agg(total(change, change > 0).alias("rises"), total(change).alias("now"))
-    candidates = per_claim.where(F.col("rises") >= threshold).drop("rises")
+    candidates = broadcast_if_small(per_claim.where(F.col("rises") >= threshold).drop("rises"))
     histories = lookup(changes, candidates, "claim_id", spread_by="movement_id", how="inner")
     running = Sequences.of(histories, "claim_id", BOOKING_ORDER, probe=changes).scan(reached=running_sum(change))
     alert = F.struct(

@@ -21,16 +21,12 @@ QUANTILE_ACCURACY = 10_000
 EVENT_DAYS = 3
 
 
-def _sized_claims(claims: DataFrame) -> DataFrame:
-    return claims.where(F.col("incurred_loss").isNotNull()).withColumn("loss_year", F.year("loss_date"))
-
-
 def largest_claims(claims: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest claims per line and loss year, each with its share of that group's losses.
 
     Spark applies the rank limit in every task before the shuffle, so a group is never gathered whole.
     """
-    group, sized = ["line_of_business", "loss_year"], _sized_claims(claims)
+    group, sized = ["line_of_business", "loss_year"], claims.where(F.col("incurred_loss").isNotNull())
     by_size = Window.partitionBy(*group).orderBy(F.desc("incurred_loss"), "claim_id")
     top = sized.withColumn("position", F.row_number().over(by_size)).where(F.col("position") <= k)
     group_totals = sized.groupBy(*group).agg(F.sum("incurred_loss").alias("group_incurred"))
@@ -62,7 +58,7 @@ def severity_quantiles(claims: DataFrame) -> DataFrame:
     """The median and tail of claim size per line and loss year, from sketches that merge across tasks."""
     shares = list(SEVERITY_QUANTILES.values())
     groups = (
-        _sized_claims(claims)
+        claims.where(F.col("incurred_loss").isNotNull())
         .groupBy("line_of_business", "loss_year")
         .agg(
             F.count("*").alias("claim_count"),

@@ -1,7 +1,7 @@
 """Order-dependent calculations that never sort a whole table, or a whole hot key, in one task.
 
 Long sequences are cut into consecutive slices by range partitioning. Each slice is worked on by
-itself, and one summary row per slice carries the state across the cuts. The slices are checkpointed,
+itself, and one summary row per slice carries the state across the cuts. The slices are written out,
 because Spark draws new range bounds whenever it evaluates the plan again.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.values import or_zero
 from lossbook.operators.frames import join_on_groups
 from lossbook.operators.skew import fingerprint, hot_keys, is_small
-from lossbook.sources.workspace import checkpoint
+from lossbook.sources.workspace import materialize
 
 _SLICE = "_slice"
 
@@ -24,7 +24,7 @@ def dense_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Within one partition these serials are consecutive.
     serials = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = checkpoint(in_order.withColumns(serials))
+    sliced = materialize(in_order.withColumns(serials))
     slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
     # One row per shuffle partition.
@@ -114,7 +114,7 @@ class Sequences:
             return cls(key, order, rows)
         is_hot = fingerprint([key]).isin(*hot)
         in_ranges = rows.where(is_hot).repartitionByRange(key, *order)
-        sliced = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(key, order, rows.where(~is_hot), sliced)
 
     def scan(self, **scans: Scan) -> "Sequences":

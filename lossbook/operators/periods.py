@@ -14,6 +14,7 @@ from lossbook.basis import TARGET_LOSS_RATIOS, TERM_DAYS, TERM_MONTHS, Targets
 from lossbook.functions.dates import QUARTER, period_end, period_index, period_start
 from lossbook.functions.money import ratio, rounded
 from lossbook.functions.values import mapped, or_zero, sums, total, totals
+from lossbook.operators.claims import claims_per_policy
 from lossbook.operators.frames import fill_periods, union_all
 from lossbook.operators.policies import earned_at, explode_months, monthly_premium, scheduled_months
 
@@ -81,7 +82,7 @@ def quarter_underperformers(
     recent = claims.where(F.col("loss_date").between(opening, valuation_date))
     groups = (
         policies.withColumn("earned_premium", earned)
-        .join(recent.groupBy("policy_id").agg(*sums("incurred_loss")), "policy_id", "left")
+        .join(claims_per_policy(recent), "policy_id", "left")
         .groupBy("line_of_business", "region")
         .agg(*totals("earned_premium", "incurred_loss"))
     )
@@ -98,45 +99,52 @@ def quarter_underperformers(
     return rated.withColumn("reason", reason).where((F.col("earned_premium") > 0) & F.col("reason").isNotNull())
 
 
-def value_quarters(policies: DataFrame, quarter_ends: Sequence[date]) -> DataFrame:
-    """Written, earned and unearned premium per line at each of the given calendar quarter ends.
+def premium_by_quarter(policies: DataFrame, by: Sequence[str], last_day: date) -> DataFrame:
+    """Premium ``written`` and ``earned`` in each quarter (``period``), and the policies unexpired at its end.
 
     A policy's position only moves in the quarters that its term touches. Those are summed per cohort
-    of inception quarter, so one pass over the policies values any number of quarters.
+    of inception quarter, so one pass over the policies serves any number of quarters. The last
+    quarter ends on ``last_day``.
     """
-    last = max(quarter_ends)
-    ends = [period_end(F.col("cohort") + age, QUARTER) for age in range(_QUARTERS_TOUCHED)]
+    next_starts = [F.add_months("cohort", QUARTER * (age + 1)) for age in range(_QUARTERS_TOUCHED)]
+    ends = [F.least(F.date_sub(start, 1), F.lit(last_day)) for start in next_starts]
+    expiry = F.date_add("inception_date", TERM_DAYS)
     cohorts = (
-        policies.where(F.col("inception_date") <= last)
-        .withColumn("cohort", period_index("inception_date", QUARTER))
-        .groupBy("line_of_business", "cohort")
+        policies.where(F.col("inception_date") <= last_day)
+        .withColumn("cohort", F.trunc("inception_date", "quarter"))
+        .groupBy(*by, "cohort")
         .agg(
             total("written_premium").alias("written"),
             F.array(*[total(earned_at(end)) for end in ends]).alias("earned"),
-            F.array(*[F.count_if(F.date_add("inception_date", TERM_DAYS) >= end) for end in ends]).alias("unexpired"),
+            F.array(*[F.count_if(expiry >= end) for end in ends]).alias("unexpired"),
         )
     )
     age = F.col("age")
-    moves = (
+    return (
         cohorts.select("*", F.posexplode("earned").alias("age", "earned_by_then"))
-        .withColumn("period", F.col("cohort") + age)
-        .where(F.col("period") <= period_index(last, QUARTER))
-        .groupBy("line_of_business", "period")
+        .withColumn("period", period_index("cohort", QUARTER) + age)
+        .where(F.col("period") <= period_index(last_day, QUARTER))
+        .groupBy(*by, "period")
         .agg(
             total("written", age == 0).alias("written"),
-            total(F.col("earned_by_then") - or_zero(F.get("earned", age - 1))).alias("earned_in_quarter"),
+            total(F.col("earned_by_then") - or_zero(F.get("earned", age - 1))).alias("earned"),
             total(F.col("unexpired")[age]).alias("unexpired_policies"),
         )
     )
-    so_far = Window.partitionBy("line_of_business").orderBy("period")
-    written, earned = F.sum("written").over(so_far), F.sum("earned_in_quarter").over(so_far)
-    quarters = fill_periods(moves, ["line_of_business"], last=period_index(last, QUARTER)).select(
+
+
+def value_quarters(policies: DataFrame, quarter_ends: Sequence[date]) -> DataFrame:
+    """Written, earned and unearned premium per line at each of the given calendar quarter ends."""
+    line, last = ["line_of_business"], max(quarter_ends)
+    so_far = Window.partitionBy(*line).orderBy("period")
+    written, earned = F.sum("written").over(so_far), F.sum("earned").over(so_far)
+    quarters = fill_periods(premium_by_quarter(policies, line, last), line, last=period_index(last, QUARTER)).select(
         period_end("period", QUARTER).alias("quarter_end"),
-        "line_of_business",
+        *line,
         written.alias("written_to_date"),
         earned.alias("earned_to_date"),
         (written - earned).alias("unearned_premium"),
-        "earned_in_quarter",
+        F.col("earned").alias("earned_in_quarter"),
         "unexpired_policies",
     )
     return quarters.where(F.col("quarter_end").isin(*quarter_ends))

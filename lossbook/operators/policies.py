@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook import basis
 from lossbook.functions.dates import days_until, period_index
-from lossbook.functions.money import prorate, to_cents, to_euros
+from lossbook.functions.money import prorate
 from lossbook.functions.text import business_key
 from lossbook.functions.values import clamp, mapped, or_zero
 from lossbook.operators.skew import lookup
@@ -72,13 +72,13 @@ def commission(submissions: DataFrame) -> DataFrame:
     """Add ``commission_amount``: the line's rate plus the agreed adjustment, within the allowed range."""
     rate = mapped("line_of_business", basis.COMMISSION_BY_LINE, basis.STANDARD_COMMISSION)
     allowed = clamp(rate + or_zero("commission_adj"), *basis.COMMISSION_RANGE)
-    return submissions.withColumn("commission_amount", to_cents(F.col("written_premium") * allowed))
+    return submissions.withColumn("commission_amount", F.round(F.col("written_premium") * allowed, 2))
 
 
 def other_expense(submissions: DataFrame) -> DataFrame:
     """Add ``other_expense_amount``: the standard rate plus its adjustment, within the allowed range."""
     allowed = clamp(F.lit(basis.STANDARD_EXPENSE) + or_zero("expense_adj"), *basis.EXPENSE_RANGE)
-    return submissions.withColumn("other_expense_amount", to_cents(F.col("written_premium") * allowed))
+    return submissions.withColumn("other_expense_amount", F.round(F.col("written_premium") * allowed, 2))
 
 
 def policy_limits(submissions: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def policy_limits(submissions: DataFrame) -> DataFrame:
     written = F.col("written_premium")
     return submissions.withColumns(
         {
-            "sum_insured": to_euros(written * F.col("limit_multiple")),
-            "deductible": to_euros(written * F.col("deductible_rate")),
+            "sum_insured": F.round(written * F.col("limit_multiple"), 0),
+            "deductible": F.round(written * F.col("deductible_rate"), 0),
         }
     )
 

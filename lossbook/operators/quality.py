@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook.basis import ROUNDING_TOLERANCE, TERM_DAYS
 from lossbook.functions.values import or_zero, sums
-from lossbook.operators.claims import attach_policy_terms
+from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView
 
@@ -117,13 +117,13 @@ def reconcile_views(policies: DataFrame, claims: DataFrame, portfolio: MetricVie
     """
     policy_measures = ["policy_count", "written_premium", "earned_premium"]
     claim_measures = ["claim_count", "incurred_loss"]
-    per_policy = claims.groupBy("policy_id").agg(F.count("*").alias("claim_count"), *sums("incurred_loss"))
+    orphan_claims = claims_per_policy(claims).join(policies, "policy_id", "left_anti")
     sources = [
         ("base_total", policies.withColumn("policy_count", F.lit(1)).agg(*sums(*policy_measures))),
         ("base_total", claims.agg(F.count("*").alias("claim_count"), *sums("incurred_loss"))),
         ("portfolio_total", portfolio.query([*policy_measures, *claim_measures])),
         ("claims_total", loss_run.query(claim_measures)),
-        ("orphan_total", per_policy.join(policies, "policy_id", "left_anti").agg(*sums(*claim_measures))),
+        ("orphan_total", orphan_claims.agg(*sums(*claim_measures))),
     ]
 
     def by_measure(source: str, one_row: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ CLAIMS = ViewDefinition(
         "Cause of Loss": "cause_of_loss",
         "Claim Status": "claim_status",
         "Large Loss": "large_loss_flag",
-        "Loss Year": "year(loss_date)",
+        "Loss Year": "loss_year",
         "Loss Month": "trunc(loss_date, 'month')",
     },
     measures={

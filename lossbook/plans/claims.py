@@ -12,8 +12,7 @@ from lossbook.job import job
 from lossbook.language.vocabulary import look_up, value_entries
 from lossbook.operators import claims, duplicates, losses
 from lossbook.operators.audit import audit_sample
-from lossbook.sources.csv_files import read_csv, write_csv
-from lossbook.sources.files import join_path
+from lossbook.sources.csv_files import write_csv
 from lossbook.sources.inputs import read_input
 from lossbook.sources.workspace import job_folder
 
@@ -49,10 +48,15 @@ def export_broker_loss_runs(
     placed = claims.attach_policy_terms(open_claims, book.raw("policies"), ["broker"], how="left")
     listing = placed.withColumn("broker", F.when(F.col("broker") != "", F.col("broker")).otherwise(NO_BROKER))
 
-    path = join_path(job_folder(spark, output_dir, "broker_loss_runs"), "open_claims")
-    write_csv(listing, path, folder_per="broker")
-    controls = [F.count("*").alias("claim_count"), *totals(*claims.AMOUNTS), total(F.length("loss_note")).alias("note_chars")]
-    return read_csv(spark, path, listing.schema).groupBy("broker").agg(*controls)
+    written = write_csv(listing, job_folder(spark, output_dir, "broker_loss_runs"), "open_claims", folder_per="broker")
+    note_chars = total(F.length("loss_note")).alias("note_chars")
+    return written.groupBy("broker").agg(F.count("*").alias("claim_count"), *totals(*claims.AMOUNTS), note_chars)
+
+
+@job
+def claims_per_policy(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Sum the loss run per policy id as keyed on the claims, including ids that match no policy."""
+    return claims.claims_per_policy(Book.open(spark, data_dir, valuation_date).claims())
 
 
 @job

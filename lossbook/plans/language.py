@@ -12,7 +12,7 @@ from lossbook.job import job
 from lossbook.language import benchmark, glossary, requests, vocabulary
 from lossbook.language.questions import answer_questions
 from lossbook.operators.frames import union_all
-from lossbook.sources.csv_files import read_glossary
+from lossbook.sources.csv_files import GLOSSARY_FILE, read_glossary
 from lossbook.sources.files import join_path
 from lossbook.sources.inputs import read_input
 from lossbook.sources.snapshots import Snapshots
@@ -62,6 +62,12 @@ def recurring_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.recurring_misses(*_read(spark, data_dir, "questions", "vocabulary"))
 
 
+@job
+def question_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track users' votes per month and measure, to see where answers disappoint and whether fixes help."""
+    return vocabulary.question_feedback(*_read(spark, data_dir, "questions", "vocabulary"))
+
+
 @job
 def link_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the measure that each question asks for to its glossary term, definition and data assets."""
@@ -71,7 +77,7 @@ def link_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def import_glossary(
-    spark: SparkSession, data_dir: str, *, file_name: str = "glossary.csv", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, file_name: str = GLOSSARY_FILE, output_dir: str | None = None
 ) -> DataFrame:
     """Load a glossary CSV file into one draft page per term, in place of the pages of any earlier import.
 

@@ -1,6 +1,6 @@
 """Jobs on the claim ledger: bringing the loss run up to date, status history and loss development."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,13 @@ def roll_forward_loss_run(
     return snapshots.read("loss_run").select("claim_id", "policy_id", "claim_status", *AMOUNTS, "outcome")
 
 
+@job
+def loss_run_as_of(spark: SparkSession, data_dir: str, *, as_of: date = VALUATION_DATE) -> DataFrame:
+    """Rebuild from the ledger each claim's status and amounts at the end of a past day, for audits and closes."""
+    movements = read_input(spark, data_dir, "claim_movements")
+    return ledger.claim_balances(ledger.booked_before(movements, as_of + timedelta(days=1)))
+
+
 @job
 def claim_status_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the ledger as dated status periods per claim, so that open claims can be listed for any date."""
@@ -50,6 +57,13 @@ def reserve_development(spark: SparkSession, data_dir: str, *, valuation_date: d
     return development.reserve_development(book.claims(), book.raw("claim_movements"), valuation_date)
 
 
+@job
+def loss_ratio_development(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Trace each underwriting year's loss ratio from quarter to quarter, to tell a real change from timing."""
+    book = Book.open(spark, data_dir, valuation_date)
+    return development.loss_ratio_development(book.policies(), book.raw("claim_movements"), valuation_date)
+
+
 @job
 def loss_triangle(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
     """Lay out how reported claims and their amounts develop, quarter by quarter, after the losses happened."""

@@ -109,6 +109,7 @@ def kpi_cube(
 ) -> DataFrame:
     """Store the loss ratio of every slice by line, region, year and broker, so that dashboards agree."""
     book = Book.open(spark, data_dir, valuation_date)
+    slices = accounts.kpi_cube(book.portfolio_view(regional=True), book.policies(), book.customers())
     snapshots = Snapshots(spark, job_folder(spark, output_dir, "kpi_cube"))
-    snapshots.publish({"slices": accounts.kpi_cube(book.portfolio_view(regional=True), book.policies(), book.customers())})
+    snapshots.publish({"slices": slices})
     return snapshots.read("slices")

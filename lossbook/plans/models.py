@@ -96,6 +96,7 @@ def impute_cause_of_loss(spark: SparkSession, data_dir: str, *, output_dir: str
         model.write().overwrite().save(join_path(folder, "model"))
 
     predicted = cause.predict_cause(claims.where(F.col("role") != "training"), model)
-    scored = store(predicted.select("claim_id", "role", "cause_of_loss", "predicted_cause", "confidence"), folder, "causes")
+    shown = ["claim_id", "role", "cause_of_loss", "predicted_cause", "confidence"]
+    scored = store(predicted.select(*shown), folder, "causes")
     log.info("Cause on held-out claims: %s", store(cause.cause_accuracy(scored), folder, "scores").first().asDict())
     return scored

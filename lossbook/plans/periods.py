@@ -91,6 +91,7 @@ def close_premium_quarters(
 
     valued = periods.value_quarters(read_input(spark, data_dir, "policies"), due or wanted)
     if due:
-        valued.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quarter_end").parquet(path)
+        only_these_quarters = valued.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        only_these_quarters.partitionBy("quarter_end").parquet(path)
     stored = spark.read.schema(valued.schema).parquet(path)
     return stored.where(F.col("quarter_end").isin(wanted)).select(*valued.columns)

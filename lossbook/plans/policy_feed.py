@@ -9,7 +9,7 @@ from lossbook.operators import feed
 from lossbook.operators.frames import union_all
 from lossbook.sources.inputs import input_schema, read_input, require_columns
 from lossbook.sources.snapshots import Snapshots
-from lossbook.sources.workspace import job_folder
+from lossbook.sources.workspace import job_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,8 @@ def ingest_policy_feed(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     schema = input_schema("policies")
     snapshots = Snapshots(spark, job_folder(spark, output_dir, "typed_policy_feed"))
-    typed = feed.typed_ingest(_read_feed(spark, data_dir).distinct(), schema, feed.REQUIRED_FIELDS).persist()
-    try:
-        snapshots.publish({"accepted": feed.accepted(typed), "quarantined": feed.quarantined(typed)})
-    finally:
-        typed.unpersist()
+    typed = materialize(feed.typed_ingest(_read_feed(spark, data_dir).distinct(), schema, feed.REQUIRED_FIELDS))
+    snapshots.publish({"accepted": feed.accepted(typed), "quarantined": feed.quarantined(typed)})
     good, bad = snapshots.read("accepted"), snapshots.read("quarantined")
     log.info("Policy feed: %d messages accepted, %d quarantined", good.count(), bad.count())
     return union_all([good, bad]).select("feed_seq", *schema.names, "problem")

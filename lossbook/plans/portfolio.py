@@ -152,7 +152,8 @@ def metrics_by_customer(
     """Slice the portfolio measures by columns of the insured, such as industry, segment and country."""
     book = Book.open(spark, data_dir, valuation_date)
     view = performance.with_customer_dimensions(book.portfolio_view(), book.raw("insureds"), by, probe=book.policies())
-    return view.query(["Policy Count", "Claim Count", "Earned Premium", "Incurred Loss", "Loss Ratio", "Combined Ratio"], by)
+    size = ["Policy Count", "Claim Count", "Earned Premium", "Incurred Loss"]
+    return view.query([*size, "Loss Ratio", "Combined Ratio"], by)
 
 
 @job

@@ -36,9 +36,11 @@ def prepare_policies(
 @job
 def price_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn new business into policy terms: key, commission, other expense, sum insured and deductible."""
-    quoted = ["line_of_business", "written_premium", "commission_adj", "expense_adj", "limit_multiple", "deductible_rate"]
-    priced = policies.price(read_input(spark, data_dir, "policy_submissions").select("policy_no", *quoted).distinct())
-    return priced.select("policy_no", "policy_id", "commission_amount", "other_expense_amount", "sum_insured", "deductible")
+    submissions = read_input(spark, data_dir, "policy_submissions")
+    rates = ["commission_adj", "expense_adj", "limit_multiple", "deductible_rate"]
+    priced = policies.price(submissions.select("policy_no", "line_of_business", "written_premium", *rates).distinct())
+    terms = ["commission_amount", "other_expense_amount", "sum_insured", "deductible"]
+    return priced.select("policy_no", "policy_id", *terms)
 
 
 @job
@@ -52,11 +54,11 @@ def register_claims(
     spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Date notified losses and give them gapless claim numbers; report those without a policy as errors."""
-    notices, known = (read_input(spark, data_dir, name) for name in ("claim_notices", "policies"))
-    strays = claims.attach_policy_terms(notices, known, [], row_id="notice_id", how="left_anti")
     folder = job_folder(spark, output_dir, "claim_register")
-    report_errors(strays.select("notice_id", "policy_id").distinct(), folder, "unknown_policies")
-    return claims.register(notices, known, valuation_date)
+    notices, known = (read_input(spark, data_dir, name) for name in ("claim_notices", "policies"))
+    dated = store(claims.date_notices(notices, known), folder, "dated_notices")
+    report_errors(dated.where("unknown_policy").select("notice_id", "policy_id"), folder, "unknown_policies")
+    return claims.register(dated, valuation_date)
 
 
 @job

@@ -18,6 +18,7 @@ from lossbook.job import job
 from lossbook.language.glossary import draft_pages, rejected_terms
 from lossbook.operators.frames import small_frame
 from lossbook.operators.performance import kpis_by_lob
+from lossbook.operators.policies import explode_months
 from lossbook.operators.views import PORTFOLIO
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.files import modified_at
@@ -41,6 +42,14 @@ def _replace_tables(namespace: Namespace, book: Book, targets: Targets | None) -
     gold.write_book(namespace, book, targets)
 
 
+@job
+def book_summary(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Preview a build without writing: the size of each table, and the book's ratios before calibration."""
+    book = Book.open(spark, data_dir, valuation_date)
+    months = explode_months(book.raw("policies"), valuation_date)
+    return gold.book_summary(book.raw("insureds"), book.policies(), book.claims(), months)
+
+
 @job
 def build_book(
     spark: SparkSession,

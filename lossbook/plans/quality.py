@@ -65,7 +65,8 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orphans: claims without a policy, policies without a customer and bookings without a claim."""
 
     def check(child: str, parent: str, key: str) -> DataFrame:
-        orphans = quality.check_foreign_key(read_input(spark, data_dir, child), read_input(spark, data_dir, parent), [key])
+        children, parents = (read_input(spark, data_dir, table) for table in (child, parent))
+        orphans = quality.check_foreign_key(children, parents, [key])
         named = orphans.select(F.lit(child), key, F.lit(parent), "row_count")
         return named.toDF("child_table", "missing_key", "parent_table", "row_count")
 

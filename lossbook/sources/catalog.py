@@ -1,8 +1,9 @@
 """Schemas, tables and views in Spark's catalog, with their comments and properties."""
 
+import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 # Properties that Spark or the metastore maintain, which must not be copied to a replacement.
 _SYSTEM_PROPERTIES = ("view.", "spark.sql.", "option.", "transient_")
 
+_REPLACE_WHOLLY = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -98,21 +101,25 @@ class Namespace:
         """Scan a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def write_table(self, rows: DataFrame, name: str, file_format: str = "parquet") -> int:
+    def write_table(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> int:
         """Replace a table's data and schema, keeping its comments and properties; return its row count.
 
         Tables are given an explicit path. Files left by a stopped run, or by a session whose catalog
         is gone, are then replaced instead of blocking the write.
         """
+        table = self.qualified(name)
+        rows = rows.select(*map(_identifier, [*rows.drop(*partition_by).columns, *partition_by]))
         earlier = self.describe_table(name) if self.has(name) else None
-        if earlier and list(earlier.column_types.items()) == rows.dtypes and self._format(name) == file_format:
-            rows.write.insertInto(self.qualified(name), overwrite=True)
+        if earlier and self._layout(name) == (rows.dtypes, list(partition_by), file_format):
+            rows.write.insertInto(table, overwrite=True)
         else:
-            options = {"path": join_path(self.location, name), "overwriteSchema": True}
-            rows.write.format(file_format).mode("overwrite").options(**options).saveAsTable(self.qualified(name))
+            writer = rows.write.format(file_format).partitionBy(*partition_by).mode("overwrite")
+            writer.options(path=join_path(self.location, name), **_REPLACE_WHOLLY).saveAsTable(table)
             if earlier:
-                kept = {column: text for column, text in earlier.column_comments.items() if column in rows.columns}
-                self.annotate_table(name, earlier.comment, kept, earlier.properties)
+                comments = {column: text for column, text in earlier.column_comments.items() if column in rows.columns}
+                self.annotate_table(name, earlier.comment, comments, earlier.properties)
         count = self.read_table(name).count()
         log.info("Wrote %s.%s: %d rows", self.schema, name, count)
         return count
@@ -160,9 +167,10 @@ class Namespace:
             properties=self.properties(name),
         )
 
-    def _format(self, name: str) -> str | None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        return {row.col_name: row.data_type for row in details}.get("Provider")
+    def _layout(self, name: str) -> tuple[list[tuple[str, str]], list[str], str | None]:
+        """A table's columns with their types, its partition columns and its file format."""
+        table = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+        return self.read_table(name).dtypes, table.get("partition_columns", []), table.get("provider")
 
 
 def use_namespace(spark: SparkSession, schema: str, location: str | None = None) -> Namespace:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lossbook.sources.files import join_path
+
 # Quotes are doubled, as RFC 4180 and spreadsheets expect, and nothing is trimmed.
 DIALECT = {
     "header": True,
@@ -16,6 +18,8 @@ DIALECT = {
 # A file with quoted line breaks is read by one task, so files are kept to what a spreadsheet can open.
 ROWS_PER_FILE = 1_000_000
 
+GLOSSARY_FILE = "glossary.csv"
+
 # Headings of a glossary file, and the columns they fill.
 GLOSSARY_HEADINGS = {
     "Term": "term",
@@ -34,18 +38,20 @@ def folder_name(value: Column) -> Column:
     return F.concat_ws("-", label, F.md5(value))
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Write CSV files with a header in place of the earlier ones, optionally one folder per value.
+def write_csv(rows: DataFrame, folder: str, name: str, folder_per: str | None = None) -> DataFrame:
+    """Write CSV files with a header in place of the earlier ones, and return a scan of what was written.
 
-    Rebalancing gathers each folder's rows into few files, yet spreads a large folder over many tasks.
+    With ``folder_per``, each value of that column gets a subfolder. Rebalancing gathers a subfolder's
+    rows into few files, yet spreads a large one over many tasks.
     """
     writer = rows.write
     if folder_per is not None:
-        folder = f"{folder_per}_folder"
-        filed = rows.withColumn(folder, folder_name(F.col(folder_per))).hint("rebalance", folder)
-        writer = filed.write.partitionBy(folder)
+        label = f"{folder_per}_folder"
+        filed = rows.withColumn(label, folder_name(F.col(folder_per))).hint("rebalance", label)
+        writer = filed.write.partitionBy(label)
     options = {**DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": "static"}
-    writer.mode("overwrite").options(**options).csv(path)
+    writer.mode("overwrite").options(**options).csv(join_path(folder, name))
+    return read_csv(rows.sparkSession, join_path(folder, name), rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,6 +66,6 @@ def read_glossary(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schema).withColumnsRenamed(GLOSSARY_HEADINGS)
 
 
-def write_glossary(glossary: DataFrame, path: str) -> None:
-    """Save glossary terms as CSV, in the form that :func:`read_glossary` loads."""
-    write_csv(glossary.select(*GLOSSARY_HEADINGS.values()).toDF(*GLOSSARY_HEADINGS), path)
+def write_glossary(glossary: DataFrame, folder: str) -> None:
+    """Save glossary terms in a folder as :data:`GLOSSARY_FILE`, in the form that :func:`read_glossary` loads."""
+    write_csv(glossary.select(*GLOSSARY_HEADINGS.values()).toDF(*GLOSSARY_HEADINGS), folder, GLOSSARY_FILE)

@@ -1,4 +1,4 @@
-"""Where jobs put checkpoints, results and error reports.
+"""Where jobs put scratch tables, results and error reports.
 
 Everything that a job is not told to store elsewhere goes under ``spark.checkpoint.dir``. That folder
 is shared by the whole cluster, so no result is lost with an executor.
@@ -18,20 +18,12 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lossbook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lossbook-"))
+    return context.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> str:
@@ -49,6 +41,14 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, a Parquet table lets later steps prune columns and choose joins by its true size.
+    """
+    return store(rows, join_path(shared_folder(rows.sparkSession), "lossbook", "scratch"), uuid.uuid4().hex)
+
+
 def report_errors(rows: DataFrame, folder: str, name: str) -> int:
     """Store faulty rows under ``<folder>/errors/<name>``, and log and return their number."""
     errors = join_path(folder, "errors")

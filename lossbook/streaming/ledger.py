@@ -12,15 +12,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lossbook.basis import LARGE_LOSS_THRESHOLD, VALUATION_DATE
 from lossbook.book import Book
 from lossbook.functions.dates import utc_date
-from lossbook.functions.money import MONEY, ratio
+from lossbook.functions.money import ratio
 from lossbook.functions.values import sums, totals
 from lossbook.job import job
 from lossbook.operators import ledger
-from lossbook.operators.frames import small_frame, union_all
+from lossbook.operators.frames import union_all
+from lossbook.operators.quality import check_foreign_key
 from lossbook.operators.skew import lookup
 from lossbook.sources.files import join_path
 from lossbook.sources.inputs import read_input, stream_input
-from lossbook.sources.workspace import job_folder
+from lossbook.sources.workspace import job_folder, store
 from lossbook.streaming.tables import FILES_PER_BATCH, Journal, LiveTable, run_stream, unseen
 
 
@@ -44,18 +45,20 @@ def stream_movement_ingest(
         "accepted": Journal(spark, join_path(folder, "accepted"), movements.schema),
         "quarantined": Journal(spark, join_path(folder, "quarantined"), with_reason),
     }
-    policies = read_input(spark, data_dir, "policies").select("policy_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("policy_id").isNull(), "missing_policy_id").when(F.col("known").isNull(), "unknown_policy")
+    policies = read_input(spark, data_dir, "policies")
+    reason = F.when(F.col("policy_id").isNull(), "missing_policy_id").when(F.col("unknown"), "unknown_policy")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch, batch_id, "movement_id", list(tables.values()))
-        checked = lookup(fresh, policies, "policy_id", spread_by="movement_id", probe=batch)
-        routed = checked.select(*batch.columns, reason.alias("reason")).sortWithinPartitions("movement_id").persist()
-        try:
-            tables["accepted"].append(routed.where(F.col("reason").isNull()).drop("reason"), batch_id)
-            tables["quarantined"].append(routed.where(F.col("reason").isNotNull()), batch_id)
-        finally:
-            routed.unpersist()
+        # Only the batch's distinct policy ids meet the policies. Its rows meet just the few unknown ones.
+        orphans = check_foreign_key(batch, policies, ["policy_id"]).select("policy_id", F.lit(True).alias("unknown"))
+        checked = lookup(batch, store(orphans, folder, "unknown_in_last_batch"), "policy_id", spread_by="movement_id")
+        routed = checked.select(*batch.columns, reason.alias("reason"))
+        parts = {
+            "accepted": routed.where(F.col("reason").isNull()).drop("reason"),
+            "quarantined": routed.where(F.col("reason").isNotNull()),
+        }
+        for name, rows in parts.items():
+            tables[name].append(unseen(rows, batch_id, "movement_id", list(tables.values())), batch_id)
 
     run_stream(movements, land, folder, every)
     landed = union_all(table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
@@ -84,17 +87,15 @@ def stream_loss_ratio(
     to_date = ledger.booked_before(movements, valuation_date + timedelta(days=1))
     changes = to_date.select("movement_id", "policy_id", ledger.incurred_change().alias("incurred_loss"))
 
-    def summed(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy(*group).agg(*sums("earned_premium"), *totals("movement_count", "incurred_loss"))
-        return groups.withColumn("loss_ratio", ratio("incurred_loss", "earned_premium"))
-
-    def add_bookings(ratios: DataFrame, fresh: DataFrame, _: Journal) -> DataFrame:
+    def add_bookings(ratios: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
         per_policy = fresh.groupBy("policy_id").agg(F.count("*").alias("movement_count"), *sums("incurred_loss"))
-        return summed(union_all([ratios, per_policy.join(policies.select("policy_id", *group), "policy_id")]))
+        booked = per_policy.join(policies.select("policy_id", *group), "policy_id")
+        stacked = union_all([policies if ratios is None else ratios, booked])
+        summed = stacked.groupBy(*group).agg(*sums("earned_premium"), *totals("movement_count", "incurred_loss"))
+        return summed.withColumn("loss_ratio", ratio("incurred_loss", "earned_premium"))
 
-    premium_only = summed(policies.withColumns({"movement_count": F.lit(0), "incurred_loss": F.lit(0).cast(MONEY)}))
     folder = job_folder(spark, output_dir, "booked_loss_ratio")
-    return LiveTable(folder, changes.schema, "movement_id", premium_only, add_bookings).follow(changes, every)
+    return LiveTable(folder, changes, "movement_id", add_bookings).follow(every)
 
 
 @job
@@ -115,16 +116,15 @@ def stream_large_loss_alerts(
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     bookings = movements.select("movement_id", "claim_id", "policy_id", "booked_at", "paid_change", "reserve_change")
 
-    def judge_again(alerts: DataFrame, fresh: DataFrame, journal: Journal) -> DataFrame:
-        if len(journal.paths()) == 1:
+    def judge_again(alerts: DataFrame | None, fresh: DataFrame, journal: Journal) -> DataFrame:
+        if alerts is None:
             return ledger.large_loss_alerts(fresh, threshold)
         touched = fresh.select("claim_id").distinct()
         histories = lookup(journal.read(), touched, "claim_id", spread_by="movement_id", how="left_semi")
         return alerts.join(touched, "claim_id", "left_anti").unionByName(ledger.large_loss_alerts(histories, threshold))
 
-    no_alerts = ledger.large_loss_alerts(small_frame(spark, [], bookings.schema), threshold)
     folder = job_folder(spark, output_dir, "large_loss_alerts")
-    return LiveTable(folder, bookings.schema, "movement_id", no_alerts, judge_again).follow(bookings, every)
+    return LiveTable(folder, bookings, "movement_id", judge_again).follow(every)
 
 
 @job
@@ -140,9 +140,9 @@ def stream_ledger_freshness(
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     bookings = movements.select("movement_id", "booked_at", "received_at", "paid_change", "reserve_change")
 
-    def add_arrivals(days: DataFrame, fresh: DataFrame, _: Journal) -> DataFrame:
-        return ledger.daily_freshness(days.unionByName(ledger.as_arrivals(fresh)))
+    def add_arrivals(days: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
+        arrivals = ledger.as_arrivals(fresh)
+        return ledger.daily_freshness(arrivals if days is None else days.unionByName(arrivals))
 
-    no_days = ledger.daily_freshness(ledger.as_arrivals(small_frame(spark, [], bookings.schema)))
     folder = job_folder(spark, output_dir, "ledger_freshness")
-    return LiveTable(folder, bookings.schema, "movement_id", no_days, add_arrivals).follow(bookings, every)
+    return LiveTable(folder, bookings, "movement_id", add_arrivals).follow(every)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.job import job
 from lossbook.operators.feed import as_versions, latest_versions
-from lossbook.operators.frames import small_frame
 from lossbook.sources.inputs import stream_input
 from lossbook.sources.workspace import job_folder
 from lossbook.streaming.tables import FILES_PER_BATCH, Journal, LiveTable
@@ -26,9 +25,8 @@ def stream_policy_versions(
     """
     versions = as_versions(stream_input(spark, data_dir, "policy_feed", files_per_batch))
 
-    def upsert(current: DataFrame, fresh: DataFrame, _: Journal) -> DataFrame:
-        return latest_versions(current.unionByName(fresh))
+    def upsert(current: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
+        return latest_versions(fresh if current is None else current.unionByName(fresh))
 
     folder = job_folder(spark, output_dir, "policy_versions")
-    no_policies = small_frame(spark, [], versions.schema)
-    return LiveTable(folder, versions.schema, "feed_seq", no_policies, upsert).follow(versions, every)
+    return LiveTable(folder, versions, "feed_seq", upsert).follow(every)

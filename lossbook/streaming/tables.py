@@ -64,12 +64,12 @@ class Journal:
 
 
 def unseen(batch: DataFrame, batch_id: int, row_id: str, journals: Sequence[Journal]) -> DataFrame:
-    """The rows of a batch that no earlier batch held, each once.
+    """The rows of a batch that no earlier batch held, each once. Rows that share an id are copies.
 
     Only the batch's range of ids is looked up. Ids rise with time and are stored in order, so Parquet
     statistics rule out all but the recent part of a journal.
     """
-    fresh = batch.dropDuplicates([row_id])
+    fresh = batch.distinct()
     if batch_id > 0:
         lowest, highest = batch.agg(F.min(row_id), F.max(row_id)).first()
         stored = union_all(journal.read(before=batch_id).select(row_id) for journal in journals)
@@ -81,9 +81,9 @@ class LiveTable:
     """A table that is kept current by folding a stream's new rows into it.
 
     Args:
-        schema: That of the stream's rows.
-        initial: The table before any row has arrived.
-        fold: Gives the new table from the current one, the new rows, and the journal of all rows so far.
+        stream: The rows, of which those that share a ``row_id`` are copies.
+        fold: Gives the new table from the current one (``None`` at first), the new rows, and the
+            journal of all rows so far.
     """
 
     _NAME = "table"
@@ -91,21 +91,20 @@ class LiveTable:
     def __init__(
         self,
         folder: str,
-        schema: StructType,
+        stream: DataFrame,
         row_id: str,
-        initial: DataFrame,
-        fold: Callable[[DataFrame, DataFrame, Journal], DataFrame],
+        fold: Callable[[DataFrame | None, DataFrame, Journal], DataFrame],
     ):
-        self._spark = initial.sparkSession
+        self._spark = stream.sparkSession
         self._folder = folder
+        self._stream = stream
         self._row_id = row_id
-        self._initial = initial
         self._fold = fold
-        self._journal = Journal(self._spark, join_path(folder, "journal"), schema)
+        self._journal = Journal(self._spark, join_path(folder, "journal"), stream.schema)
 
-    def follow(self, rows: DataFrame, every: str | None = None) -> DataFrame:
+    def follow(self, every: str | None = None) -> DataFrame:
         """Run the stream into the table, and return the table."""
-        run_stream(rows, self.add_batch, self._folder, every)
+        run_stream(self._stream, self.add_batch, self._folder, every)
         return self.read()
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,8 +119,8 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The current table: the last snapshot, with any later batches folded in."""
         snapshots = Snapshots(self._spark, self._folder)
-        stored = snapshots.read(self._NAME) if snapshots.exists else self._initial
-        if not self._journal.paths(after=snapshots.version):
+        stored = snapshots.read(self._NAME) if snapshots.exists else None
+        if snapshots.exists and not self._journal.paths(after=snapshots.version):
             return stored
         return self._fold(stored, self._journal.read(after=snapshots.version), self._journal)
 

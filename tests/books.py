@@ -85,7 +85,7 @@ _BROKERS = ["Direct", "direct", " Direct", "Smith, Jones", "Re/Marine", "Théo &
 _NOTES = ['Says "no", twice', " outer spaces ", "scans\\new\\", "one\ntwo\r\nthree", "📞 #1", "", "long " * 3000]
 _EDGE_DATES = [date(2025, 12, 31), date(2026, 1, 1), date(2024, 12, 31), date(2024, 12, 30), date(2024, 2, 29)]
 _EDGE_AMOUNTS = ["0", "0.01", "0.06", "-0.06", "-420.50", "250000", "249999.99", "100.50", "1200"]
-_EDGE_INSTANTS = ["2026-02-01T00:00", "2026-01-31T23:59:59.999999", "2026-01-01T00:00", "2025-12-31T23:30", "2025-01-01"]
+_EDGE_INSTANTS = ["2026-02-01", "2026-01-31T23:59:59.999999", "2026-01-01", "2025-12-31T23:30", "2025-01-01"]
 _DATE_TEXTS = ["31/12/2025", "2025-02-29", "2025-1-1", "1899-12-31", "2100-01-01", "2025-01-01\n", "2025-01-01T00", " "]
 _AMOUNT_TEXTS = ["12.400,50", "1e4", "NaN", "1.234", ".5", "5.", "+5", "9" * 17, "12\n", "\t12", "٣", ""]
 _PHRASES = [entry["phrase"] for entry in VOCABULARY] + [" UK ", "RÉGION", "Loss Ratio", "cost ratio", "los ratio", " "]
@@ -159,14 +159,14 @@ def _claim(dice: _Dice, number: int) -> dict:
 
 def _movement(dice: _Dice, number: int) -> dict:
     booked_at = dice.instant()
-    delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=90), -timedelta.resolution]
+    day, tick = timedelta(days=1), timedelta.resolution
     reserve = dice.amount()
     return {
         "movement_id": number,
         "claim_id": dice.key("CLM", 400),
         "policy_id": dice.maybe(dice.key("POL", 200)),
         "booked_at": booked_at,
-        "received_at": booked_at + dice.choice(delays),
+        "received_at": booked_at + dice.choice([-tick, timedelta(0), day, day + tick, 90 * day]),
         "claim_status": dice.pick(_STATUSES),
         "paid_change": dice.amount(),
         "reserve_change": reserve and Decimal(reserve) * dice.choice([1, -1]),
@@ -249,6 +249,7 @@ def awkward_book(seed: int = 7) -> dict[str, list[dict]]:
         ("  ", "Has no name.", None, "losses", " x.y.claims.paid_loss /  / x.y.claims (measure A.B)"),
         ("EP", None, None, None, None),
     )
+    odd_phrases = rows("phrase field_name field_value", ("cost ratio", None, "Open"), ("", "region", None))
     return {
         "insureds": insureds,
         "policies": [_policy(dice, number) for number in range(200)],
@@ -259,6 +260,6 @@ def awkward_book(seed: int = 7) -> dict[str, list[dict]]:
         "claim_notices": dice.with_copies(notices),
         "questions": questions,
         "country_regions": [*COUNTRY_REGIONS, {"country": "Atlantis"}],
-        "vocabulary": [*VOCABULARY, {"phrase": "cost ratio", "field_value": "Open"}, {"phrase": "", "field_name": "region"}],
+        "vocabulary": VOCABULARY + odd_phrases,
         "glossary": GLOSSARY + odd_terms,
     }

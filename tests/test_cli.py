@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from lossbook.cli import build_parser, main
 from lossbook.job import all_jobs
 
@@ -20,6 +22,24 @@ def test_a_report_is_printed(spark, five_policies_dir, capsys):
 
 
 def test_a_report_is_saved_with_options_from_a_file(spark, five_policies_dir, tmp_path):
-    (tmp_path / "targets.json").write_text('{"Motor": 0.7}')
-    main(["above_target", five_policies_dir, "--targets", str(tmp_path / "targets.json"), "--save-to", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).collect() == [(2024, "Motor", 0.75, 0.7, 0.05, 1)]
+    targets, report = tmp_path / "targets.json", str(tmp_path / "report")
+    targets.write_text('{"Motor": 0.7}')
+    main(["above_target", five_policies_dir, "--targets", str(targets), "--save-to", report])
+    assert spark.read.parquet(report).collect() == [(2024, "Motor", 0.75, 0.7, 0.05, 1)]
+
+
+def test_a_view_can_be_declared_in_yaml(spark, five_policies_dir, tmp_path, capsys):
+    pytest.importorskip("yaml")
+    view = tmp_path / "view.yaml"
+    view.write_text(
+        """
+        name: mv_recoveries
+        source: claims
+        dimensions:
+          - {name: Cause, expr: cause_of_loss}
+        measures:
+          - {name: Recovered, expr: sum(recovery_amount)}
+        """
+    )
+    main(["custom_metric_view", five_policies_dir, "--view", str(view), "--by", "--where", "Cause != 'Fire'"])
+    assert "25040.0" in capsys.readouterr().out

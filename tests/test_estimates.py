@@ -28,8 +28,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, request, folder):
     for claim in as_report(Book.open(spark, data_dir).claims()).dropna(subset="incurred_loss").collect():
         groups[claim.line_of_business, claim.loss_date.year].append(claim.incurred_loss)
     estimates = keyed(claims.approx_severity_quantiles(spark, data_dir), "line_of_business", "loss_year")
-    assert {key: row["claim_count"] for key, row in estimates.items()} == {key: len(group) for key, group in groups.items()}
+    assert set(estimates) == set(groups)
     for key, amounts in groups.items():
+        assert estimates[key]["claim_count"] == len(amounts)
         for name, share in SEVERITY_QUANTILES.items():
             estimate = estimates[key][name]
             assert estimate in amounts

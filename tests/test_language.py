@@ -92,8 +92,10 @@ def test_unanswered_forms_are_reported_with_a_reason(spark, inputs, tmp_path):
         "filter_names_no_value": ("ep", None, "lob"),
         "no_policies": ("ep", None, "aircraft"),
     }
-    questions = rows("question_id measure_phrase dimension_phrase filter_phrase", *[(n, *f) for n, f in enumerate(forms.values())])
-    assert language.answer_metric_requests(spark, inputs(**FIVE_POLICY_BOOK, questions=questions), output_dir=tmp_path).isEmpty()
+    numbered = [(number, *form) for number, form in enumerate(forms.values())]
+    questions = rows("question_id measure_phrase dimension_phrase filter_phrase", *numbered)
+    data_dir = inputs(**FIVE_POLICY_BOOK, questions=questions)
+    assert language.answer_metric_requests(spark, data_dir, output_dir=tmp_path).isEmpty()
     reported = spark.read.parquet(str(tmp_path / "metric_requests/errors/unanswered_questions"))
     assert sorted(reported.collect()) == list(enumerate(forms))
 

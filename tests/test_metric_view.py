@@ -142,5 +142,6 @@ def test_reconciliation_exposes_premium_counted_once_per_claim(spark, five_polic
     book = Book.open(spark, five_policies_dir)
     view = book.portfolio_view()
     fanned_out = replace(view, rows=view.rows.join(book.claims().select("policy_id"), "policy_id", "left"))
-    earned = keyed(reconcile_views(book.policies(), book.claims(), fanned_out, book.claims_view()), "measure")["earned_premium"]
+    reconciliation = reconcile_views(book.policies(), book.claims(), fanned_out, book.claims_view())
+    earned = keyed(reconciliation, "measure")["earned_premium"]
     assert (earned["base_total"], earned["portfolio_total"], earned["reconciled"]) == (505_430, 1_006_630, False)

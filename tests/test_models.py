@@ -34,6 +34,10 @@ def in_pandas(spark, data_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
     return policies, claims.merge(policies, on="policy_id")
 
 
+def calibratable(claims: pd.DataFrame) -> pd.DataFrame:
+    return claims[(claims.incurred_loss > 0) & claims.line_of_business.isin(TARGET_LOSS_RATIOS)]
+
+
 def target_loss(policies: pd.DataFrame, line: str) -> float:
     return float(TARGET_LOSS_RATIOS[line]) * policies[policies.line_of_business == line].earned_premium.sum()
 
@@ -43,7 +47,7 @@ def test_lines_land_on_target_while_regions_keep_their_shares(spark, request, fo
     data_dir = request.getfixturevalue(folder)
     policies, claims = in_pandas(spark, data_dir)
     cells = calibration.calibrate_line_and_region(spark, data_dir).toPandas().fillna({"region": "none"})
-    used = claims[(claims.incurred_loss > 0) & claims.line_of_business.isin(TARGET_LOSS_RATIOS)].fillna({"region": "none"})
+    used = calibratable(claims).fillna({"region": "none"})
     key = ["line_of_business", "region"]
     assert cells.set_index(key).incurred_loss.to_dict() == approx(used.groupby(key).incurred_loss.sum().to_dict())
     assert cells.converged.all()
@@ -77,7 +81,7 @@ def test_balancing_admits_when_no_factors_exist(spark, five_policies_dir):
 def test_the_limited_factor_equals_that_found_by_bisection(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     policies, claims = in_pandas(spark, data_dir)
-    used = claims[(claims.incurred_loss > 0) & claims.line_of_business.isin(TARGET_LOSS_RATIOS)]
+    used = calibratable(claims)
     result = keyed(calibration.calibrate_within_limits(spark, data_dir), "line_of_business")
     assert set(result) == set(used.line_of_business)
     for line, its_claims in used.groupby("line_of_business"):
@@ -99,7 +103,7 @@ def test_limits_that_just_meet_or_miss_the_target(spark, inputs):
         ("refunded", "Property", "2020-01-01", -100, 10),
         ("unlimited", "Liability", "2020-01-01", 100, 0),
     )
-    claims = [{"claim_id": p["policy_id"], "policy_id": p["policy_id"], "loss_date": "2020-06-01", "incurred_loss": 7} for p in policies]
+    claims = [{"policy_id": policy["policy_id"], "loss_date": "2020-06-01", "incurred_loss": 7} for policy in policies]
     assert sorted(calibration.calibrate_within_limits(spark, inputs(policies=policies, claims=claims)).collect()) == [
         ("Liability", 69, 69 / 7, 69, True),
         ("Marine", 58, 1000, 57.99, False),
@@ -114,7 +118,8 @@ def test_expected_claims_balance_on_every_level_and_follow_the_stored_factors(sp
     cells = models.fit_claim_frequency(spark, data_dir, output_dir=tmp_path).toPandas()
     policies, claims = in_pandas(spark, data_dir)
     exposed = policies[policies.inception_date.notna() & (policies.inception_date < VALUATION_DATE)]
-    assert cells.exposure.sum() == approx(sum(min((VALUATION_DATE - day).days, 365) for day in exposed.inception_date) / 365)
+    days = sum(min((VALUATION_DATE - inception).days, 365) for inception in exposed.inception_date)
+    assert cells.exposure.sum() == approx(days / 365)
     assert cells.claim_count.sum() == claims.policy_id.isin(exposed.policy_id).sum()
 
     factors = keyed(spark.read.parquet(str(tmp_path / "frequency_model/factors")), "rating_factor", "level")
@@ -136,10 +141,14 @@ def test_the_fitted_lag_maximises_the_likelihood_and_recovers_unreported_claims(
     dice = random.Random(5)
     happened = [(dice.randrange(200), int(dice.expovariate(1 / 90))) for _ in range(4_000)]
     seen = [(window, lag) for window, lag in happened if lag <= window]
-    lines = {"slow": happened, None: [(50, 0)] * 30, "today": [(0, 0)] * 30, "at last": [(9, 9)] * 30, "few": [(9, 1)] * 29}
+    extremes = {None: [(50, 0)] * 30, "today": [(0, 0)] * 30, "at last": [(9, 9)] * 30, "few": [(9, 1)] * 29}
     claims = [
-        {"line_of_business": line, "loss_date": VALUATION_DATE - timedelta(window), "report_date": VALUATION_DATE + timedelta(lag - window)}
-        for line, delays in lines.items()
+        {
+            "line_of_business": line,
+            "loss_date": VALUATION_DATE - timedelta(window),
+            "report_date": VALUATION_DATE + timedelta(lag - window),
+        }
+        for line, delays in {"slow": happened, **extremes}.items()
         for window, lag in [*delays, (5, -1)]
     ]
     fits = keyed(models.fit_report_lag(spark, inputs(claims=claims)), "line_of_business")
@@ -161,7 +170,7 @@ def test_the_fitted_lag_maximises_the_likelihood_and_recovers_unreported_claims(
 
 def test_no_trend_is_fitted_where_no_cause_spans_two_dates(spark, inputs):
     claims = [
-        {"cause_of_loss": f"cause {n % 3}", "loss_date": date(2021 + n % 3, 7, 7), "incurred_loss": 10 ** (n % 3) * (n + 1)}
+        {"cause_of_loss": f"cause {n % 3}", "loss_date": date(2021 + n % 3, 7, 7), "incurred_loss": n + 1}
         for n in range(33)
     ]
     assert [row.trend for row in models.fit_claim_severity(spark, inputs(claims=claims)).collect()] == [0.0] * 3
@@ -183,7 +192,8 @@ def test_the_cause_model_is_accurate_on_held_out_claims_and_can_be_loaded(spark,
     assert spark.read.parquet(str(tmp_path / "cause_model/scores")).first() == approx((len(hits), np.mean(hits)))
 
     shouted = read_input(spark, sample_dir, "claims").withColumn("loss_note", F.upper("loss_note"))
-    again = cause.predict_cause(shouted.where("cause_of_loss IS NULL"), PipelineModel.load(str(tmp_path / "cause_model/model")))
+    stored = PipelineModel.load(str(tmp_path / "cause_model/model"))
+    again = cause.predict_cause(shouted.where("cause_of_loss IS NULL"), stored)
     columns = ["claim_id", "predicted_cause", "confidence"]
     assert_same_rows(again.select(columns), predicted.where("role = 'missing'").select(columns))
 

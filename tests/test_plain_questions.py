@@ -1,4 +1,4 @@
-"""Free-text questions. The questions written out here are made up for the tests."""
+"""Free-text questions: those that the business asks as a matter of course, and others made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,12 @@ from tests.support import write_inputs
 # What each question should give on the five-policy book: a refusal, or its items and their answers.
 EXPECTED = {
     "What is our overall loss ratio?": [(None, "99.3%")],
-    "Loss ratio by line of business": [("Liability", "100.0%"), ("Marine", None), ("Motor", "69.3%"), ("Property", "0.0%")],
+    "Loss ratio by line of business": [
+        ("Liability", "100.0%"),
+        ("Marine", None),
+        ("Motor", "69.3%"),
+        ("Property", "0.0%"),
+    ],
     "Combined ratio in 2024?": [(None, "50.0%")],
     "Total incurred loss for Motor": [(None, "EUR 2,100")],
     "Average claim severity by cause of loss for fleets": [("Collision", "EUR 850"), ("Theft", "EUR 400")],
@@ -25,7 +30,7 @@ EXPECTED = {
     "Rückstellung for open claims, for the board pack": [(None, "EUR 151,300")],
     "L/R for Brtain": [(None, "69.3%")],
     "claim frequency for Theft": "no_governed_view",
-    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine survey to follow": [(None, "EUR 3,600")],
+    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine survey due": [(None, "EUR 3,600")],
     "loss ratio for Nordics": "unknown_qualifier",
     "loss ratio per desk": "unknown_qualifier",
     "loss ratio excluding Motor": "unsupported_exclusion",

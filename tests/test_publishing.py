@@ -36,7 +36,7 @@ def test_a_namespace_is_created_once_and_can_be_selected(spark, target):
 def test_replacing_a_table_replaces_its_schema_and_keeps_its_description(spark, target):
     namespace = Namespace.open(spark, **target)
     namespace.write_table(spark.range(3).selectExpr("id", "'x' AS dropped"), "numbers")
-    namespace.annotate_table("numbers", "It's counted", {"id": "The number", "dropped": "Gone soon"}, {"domain": "Maths"})
+    namespace.annotate_table("numbers", "It's counted", {"id": "The number", "dropped": "Gone"}, {"domain": "Maths"})
     assert namespace.write_table(spark.range(5).selectExpr("true AS added", "id"), "numbers") == 5
     described = namespace.describe_table("numbers")
     assert described.column_types == {"added": "boolean", "id": "bigint"}

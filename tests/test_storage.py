@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.frames import small_frame
 from lossbook.plans import claims, ledger, periods, policy_feed, preparation
-from lossbook.sources.csv_files import read_csv, write_csv
+from lossbook.sources.csv_files import write_csv
 from lossbook.sources.inputs import MissingColumnsError, input_schema
 from lossbook.sources.snapshots import SLOTS, Snapshots
 from lossbook.sources.workspace import shared_folder
@@ -54,10 +54,8 @@ def test_versions_build_on_each_other_without_piling_up(spark, tmp_path):
 @given(st.lists(st.text('a é📞,"\\\n\r\t#\'', min_size=1), min_size=30))
 @example(["\r\n", '""', '\\"', " ", "x" * 40_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
-    written = small_frame(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
-    path = str(tmp_path_factory.mktemp("csv"))
-    write_csv(written, path)
-    assert_same_rows(read_csv(spark, path, written.schema), written)
+    written = small_frame(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
+    assert_same_rows(write_csv(written, tmp_path_factory.mktemp("csv"), "texts"), written)
 
 
 def test_each_broker_gets_a_folder_and_a_rerun_replaces_them(spark, awkward_dir, five_policies_dir, tmp_path):
@@ -76,7 +74,7 @@ def test_each_broker_gets_a_folder_and_a_rerun_replaces_them(spark, awkward_dir,
 def test_closed_quarters_stay_as_they_are_unless_revalued(spark, five_policies_dir, inputs, tmp_path):
     def close(data_dir, **options):
         stored = periods.close_premium_quarters(spark, data_dir, output_dir=tmp_path, **options)
-        return {row.quarter_end: row.written_to_date for row in stored.where("line_of_business = 'Liability'").collect()}
+        return dict(stored.where("line_of_business = 'Liability'").select("quarter_end", "written_to_date").collect())
 
     repriced = inputs(policies=[{**policy, "written_premium": 7} for policy in FIVE_POLICY_BOOK["policies"]])
     assert list(close(five_policies_dir, valuation_date=date(2023, 10, 5)).values()) == [500_000] * 3
@@ -108,7 +106,8 @@ def test_every_feed_message_lands_in_exactly_one_table(spark, awkward_dir, tmp_p
     messages = keyed(policy_feed.ingest_policy_feed(spark, awkward_dir, output_dir=tmp_path), "feed_seq")
     snapshots = Snapshots(spark, tmp_path / "typed_policy_feed")
     good, bad = (keyed(snapshots.read(name), "feed_seq") for name in ("accepted", "quarantined"))
-    assert set(good) == {key for key, message in messages.items() if message["problem"] is None} == set(messages) - set(bad)
+    assert set(good) == {key for key, message in messages.items() if message["problem"] is None}
+    assert set(bad) == set(messages) - set(good)
     assert "31/12/2025" in {message["original"]["inception_date"] for message in bad.values()}
 
 
@@ -127,8 +126,8 @@ def test_merging_a_feed_into_its_own_result_changes_no_policy(spark, awkward_dir
     assert once.read("quarantined").where(F.col("problem").isNull()).isEmpty()
     once.read("policies").write.parquet(str(tmp_path / "policies.parquet"))
     (tmp_path / "policy_feed.parquet").symlink_to(Path(awkward_dir) / "policy_feed.parquet")
-    columns = input_schema("policies").names
-    assert_same_rows(merge(tmp_path, tmp_path / "twice").read("policies").select(columns), once.read("policies").select(columns))
+    twice, columns = merge(tmp_path, tmp_path / "twice"), input_schema("policies").names
+    assert_same_rows(twice.read("policies").select(columns), once.read("policies").select(columns))
 
 
 @pytest.mark.parametrize(

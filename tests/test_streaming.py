@@ -86,5 +86,6 @@ def test_a_late_booking_moves_one_alert_and_withdraws_another(spark, inputs, tmp
         return dict(result.select("claim_id", "movement_id").collect())
 
     assert alerts() == {"moved": 11, "withdrawn": 20, "stays": 30}
-    add_file(data_dir, "claim_movements", rows(columns, (9, "moved", "2025-01-01", 50_000), (19, "withdrawn", "2025-01-01", -1)))
+    late = rows(columns, (9, "moved", "2025-01-01", 50_000), (19, "withdrawn", "2025-01-01", -1))
+    add_file(data_dir, "claim_movements", late)
     assert alerts() == {"moved": 10, "stays": 30}
