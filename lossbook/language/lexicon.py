@@ -5,14 +5,15 @@ the vocabulary, the glossary and the values that the book holds. Stewards improv
 adding to those sources, not by changing code.
 """
 
+import enum
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import PLAUSIBLE_DATES
-from lossbook.functions.values import ColumnOrName, mapped
+from lossbook.functions.values import ColumnOrName
 from lossbook.language.glossary import asset_links, term_names
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.metric_view import MetricView, ViewDefinition, column_name
@@ -36,10 +37,20 @@ CUES = {
 # Asking for the loss run is answered with its number of claims; the listing itself is a job of its own.
 LOSS_RUN_PHRASES = ("loss run", "how many claims", "number of claims")
 
-# Shorter words are too easily turned into other words by one slip.
-_SHORTEST_FORGIVEN = 5
+# A text of more words than this is prose, not a name that anyone would type.
+LONGEST_PHRASE = 6
 
-_ENTRY = "phrase string, kind string, field string, value string"
+# Slips are forgiven in spellings of these lengths. Shorter ones too easily turn into other words.
+_FORGIVEN_LENGTHS = (5, 60)
+
+
+class Source(enum.IntEnum):
+    """Where a meaning comes from, the most trusted first."""
+
+    VOCABULARY = enum.auto()
+    VIEWS = enum.auto()
+    GLOSSARY = enum.auto()
+    STORED_VALUES = enum.auto()
 
 
 def words(text: ColumnOrName) -> Column:
@@ -48,12 +59,7 @@ def words(text: ColumnOrName) -> Column:
     return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 
-def spelling(some_words: Column) -> Column:
-    """Words run together, so that ``U.K.`` meets ``uk`` and ``all in ratio`` meets ``all-in ratio``."""
-    return F.array_join(some_words, "")
-
-
-def field_aliases(definition: ViewDefinition, fields: Sequence[str]) -> dict[str, str]:
+def field_aliases(definition: ViewDefinition, fields: Iterable[str]) -> dict[str, str]:
     """The column of each of a view's fields, under its own column name and those of its synonyms."""
     own = {column_name(name): column_name(name) for name in fields}
     synonyms = {column_name(phrase): column_name(name) for phrase, name in definition.synonyms.items()}
@@ -65,68 +71,76 @@ def build_lexicon(
 ) -> DataFrame:
     """One row per spelling, typing slips included.
 
-    Where sources disagree, the earlier in the order below wins, and an exact spelling beats a slip. A
-    spelling that is still left with several meanings gets the kind ``ambiguous``.
+    An exact spelling beats a slip, and then the more trusted :class:`Source` wins. A spelling that is
+    still left with several meanings gets the kind ``ambiguous``.
 
     Args:
+        views: In order of preference, for names that several of them know.
         stored_values: The ``field`` and ``value`` of each category that the views hold.
     """
     spark = vocabulary.sparkSession
-    measures: dict[str, str] = {}
-    dimensions: dict[str, str] = {}
-    for definition in reversed([view.definition for view in views]):
-        measures |= field_aliases(definition, list(definition.measures))
-        dimensions |= field_aliases(definition, list(definition.dimensions))
+    fields: dict[str, tuple[str, str]] = {}
+    for definition in (view.definition for view in views):
+        for kind, names in {"measure": definition.measures, "dimension": definition.dimensions}.items():
+            for alias, name in field_aliases(definition, names).items():
+                fields.setdefault(alias, (kind, name))
 
     built_in = [
-        *[(alias, "measure", name, None) for alias, name in measures.items()],
-        *[(alias, "dimension", name, None) for alias, name in dimensions.items()],
+        *[(alias, *meaning, None) for alias, meaning in fields.items()],
         *[(phrase, "measure", "claim_count", None) for phrase in LOSS_RUN_PHRASES],
         *[(phrase, kind, None, None) for kind, phrases in CUES.items() for phrase in phrases],
         *[(str(year), "year", None, str(year)) for year in range(PLAUSIBLE_DATES[0].year, PLAUSIBLE_DATES[1].year + 1)],
     ]
+    own = small_frame(spark, built_in, "phrase string, kind string, field string, value string")
 
-    def entries(rows: DataFrame, phrase: str, field: Column, value: Column) -> DataFrame:
-        measure, dimension = mapped(field, measures), mapped(field, dimensions)
-        kind = F.when(value.isNotNull(), "value").when(measure.isNotNull(), "measure").otherwise("dimension")
-        meant = F.when(value.isNull(), F.coalesce(measure, dimension)).otherwise(dimension)
-        return rows.select(phrase, kind, meant, value).toDF("phrase", "kind", "field", "value").dropna(subset="field")
+    # One row per name or synonym in the view definitions.
+    meanings = F.broadcast(own.dropna(subset="field").select(F.col("phrase").alias("name"), "kind", "field"))
+    resolved = _stewarded_phrases(vocabulary, glossary, stored_values).join(meanings, "name")
+    kinds = resolved.withColumn("kind", F.when(F.col("value").isNull(), F.col("kind")).otherwise("value"))
+    return _one_meaning_each(_with_slips(union_all([kinds, own.withColumn("source", F.lit(Source.VIEWS.value))])))
 
+
+def _stewarded_phrases(vocabulary: DataFrame, glossary: DataFrame, stored_values: DataFrame) -> DataFrame:
+    """Each ``phrase`` of the tables, with the ``name`` of the field it means and any ``value``."""
     linked_field = F.coalesce(
         F.regexp_replace(F.lower("measure"), " +", "_"),
         "column",
         F.when(F.col("asset") == "claims", "claim_count"),
     )
-    sources = [
-        entries(vocabulary, "phrase", F.col("field_name"), F.col("field_value")),
-        small_frame(spark, built_in, _ENTRY),
-        entries(asset_links(term_names(glossary)), "name", linked_field, F.lit(None).cast("string")),
-        entries(stored_values, "value", F.col("field"), F.col("value")),
-    ]
-    ranked = union_all(source.withColumn("rank", F.lit(rank)) for rank, source in enumerate(sources))
-    return _one_meaning_each(_with_slips(ranked))
+    sources = {
+        Source.VOCABULARY: vocabulary.select("phrase", "field_name", "field_value"),
+        Source.GLOSSARY: asset_links(term_names(glossary)).select("name", linked_field, F.lit(None)),
+        Source.STORED_VALUES: stored_values.select("value", "field", "value"),
+    }
+    return union_all(
+        rows.toDF("phrase", "name", "value").withColumn("source", F.lit(source.value))
+        for source, rows in sources.items()
+    )
 
 
 def _with_slips(entries: DataFrame) -> DataFrame:
-    """Give each entry its ``spelling``, and also its plurals and slips of one dropped or swapped letter."""
+    """Give each entry its ``spelling``, and also its plurals and slips of one dropped or swapped letter.
+
+    A spelling is the words run together, so that ``U.K.`` meets ``uk``.
+    """
     exact, parts = F.col("exact"), F.col("words")
-    spelt = entries.withColumn("words", words("phrase")).withColumn("exact", spelling(parts)).where(exact != "")
+    worded = entries.withColumn("words", words("phrase")).where(F.size(parts).between(1, LONGEST_PHRASE))
     inner = F.sequence(F.lit(2), F.length(exact))
     slips = F.concat(
         F.transform(inner, lambda at: F.overlay(exact, F.lit(""), at, 1)),
         F.transform(inner, lambda at: F.overlay(exact, F.reverse(exact.substr(at, F.lit(2))), at)),
         F.array(F.concat(exact, F.lit("s")), F.overlay(exact, F.lit("s"), F.length(parts[0]) + 1, 0)),
     )
-    forgiven = F.col("field").isNotNull() & (F.length(exact) >= _SHORTEST_FORGIVEN)
+    forgiven = F.col("field").isNotNull() & F.length(exact).between(*_FORGIVEN_LENGTHS)
     spellings = F.when(forgiven, F.array_union(F.array(exact), slips)).otherwise(F.array(exact))
-    return spelt.withColumn("spelling", F.explode(spellings)).withColumn("slip", F.col("spelling") != exact)
+    spelt = worded.withColumn("exact", F.array_join(parts, "")).withColumn("spelling", F.explode(spellings))
+    return spelt.withColumn("slip", F.col("spelling") != exact)
 
 
 def _one_meaning_each(entries: DataFrame) -> DataFrame:
-    standing = F.rank().over(Window.partitionBy("spelling").orderBy("slip", "rank"))
+    standing = F.rank().over(Window.partitionBy("spelling").orderBy("slip", "source"))
     meaning = F.struct("kind", "field", "value")
-    best = entries.withColumn("standing", standing).where(F.col("standing") == 1).groupBy("spelling")
-    word_count = F.max(F.size("words")).alias("words")
-    meanings = best.agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"), word_count)
+    best = entries.withColumn("standing", standing).where(F.col("standing") == 1)
+    meanings = best.groupBy("spelling").agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"))
     kind = F.when(F.col("one") == F.col("other"), F.col("one.kind")).otherwise("ambiguous")
-    return meanings.select("spelling", "words", kind.alias("kind"), "one.field", "one.value")
+    return meanings.select("spelling", kind.alias("kind"), "one.field", "one.value")

@@ -16,7 +16,7 @@ from lossbook.basis import TARGET_LOSS_RATIOS
 from lossbook.functions.money import euro_text, percent_text, rounded
 from lossbook.functions.text import folded
 from lossbook.functions.values import mapped
-from lossbook.language.lexicon import build_lexicon, field_aliases, words
+from lossbook.language.lexicon import LONGEST_PHRASE, build_lexicon, field_aliases, words
 from lossbook.language.requests import answer_sheet, sheet_key
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView, column_name
@@ -125,8 +125,7 @@ def _find_mentions(questions: DataFrame, lexicon: DataFrame, examples: Mapping[s
     The whole text is searched. Taking a single sentence keeps pasted e-mails and notes, which are
     full of words like "broker" and "reserve", out of the request.
     """
-    # One word more than the longest phrase allows for abbreviations written with stops.
-    runs = _word_runs(_sentences(questions, examples), longest=lexicon.agg(F.max("words")).first()[0] + 1)
+    runs = _word_runs(_sentences(questions, examples), LONGEST_PHRASE)
     mention = F.struct("sentence", "start", -F.col("stop"), "stop", "last", "kind", "field", "value")
     matches = lookup(runs, lexicon, "spelling", spread_by="question_id", how="inner")
     per_question = (
@@ -196,7 +195,7 @@ def _route(requests: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 
     def offer(topic: Topic) -> Column:
         definition = topic.view.definition
-        measure = mapped("measure", field_aliases(definition, list(definition.measures)))
+        measure = mapped("measure", field_aliases(definition, definition.measures))
         filtered_on = [F.when(F.col(name).isNotNull(), name) for name in _categories(topics)]
         needed = F.array_compact(F.concat("by", F.array(*filtered_on)))
 

@@ -49,7 +49,7 @@ def answers(spark, tmp_path_factory):
     return answer_plain_questions(spark, data_dir).collect()
 
 
-@pytest.mark.parametrize(("number", "text"), enumerate(EXPECTED), ids=lambda value: str(value)[:40])
+@pytest.mark.parametrize(("number", "text"), list(enumerate(EXPECTED)), ids=lambda value: str(value)[:40])
 def test_a_question_is_answered_or_refused(answers, number, text):
     given = [row for row in answers if row.question_id == number]
     if isinstance(EXPECTED[text], str):
