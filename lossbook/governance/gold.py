@@ -104,7 +104,7 @@ VIEW_TABLES = {PORTFOLIO.name: ("policies", "claims"), CLAIMS.name: ("claims",)}
 ASSETS = (*[table.name for table in GOLD_TABLES], *VIEW_TABLES)
 
 
-class UnknownReferenceError(ValueError):
+class UnknownKeysError(ValueError):
     """The book refers to countries or customers that are not known."""
 
 
@@ -129,14 +129,14 @@ def write_book(namespace: Namespace, book: Book, targets: Targets | None) -> Non
     namespace.write_table(premium_schedule(policies, book.valuation_date), "premiums")
 
 
-def report_unknown_references(namespace: Namespace, strict: bool = False) -> None:
+def report_unknown_keys(namespace: Namespace, strict: bool = False) -> None:
     """List insureds with an unknown country and policies with an unknown customer; ``strict`` fails on any."""
     countries = namespace.read_table("customers").where("unknown_country").select("customer_id", "country")
     customers = namespace.read_table("policies").where("unknown_customer").select("policy_id", "customer_id")
     faults = {"unknown_countries": countries, "unknown_customers": customers}
     counts = {name: report_errors(rows, namespace.location, name) for name, rows in faults.items()}
     if strict and any(counts.values()):
-        raise UnknownReferenceError(f"The book has unknown references: {counts}")
+        raise UnknownKeysError(f"The book has unknown keys: {counts}")
 
 
 def book_summary(customers: DataFrame, policies: DataFrame, claims: DataFrame, premiums: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks of keys, references and accounting rules. They report faults and repair nothing."""
+"""Checks of keys and accounting rules. They report faults and repair nothing."""
 
 import functools
 import operator
@@ -13,6 +13,7 @@ from lossbook.functions.values import or_zero, sums
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView
+from lossbook.operators.skew import is_small
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,14 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """References that match no parent, with the number of rows that hold each. Null references pass."""
-    references = child.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
-    return references.join(parent, list(key), "left_anti")
+    """Key values that match no parent, with the number of child rows that hold each. Nulls pass."""
+    key = list(key)
+    child, parent = child.select(key), parent.select(key)
+    held = child.dropna().groupBy(key).agg(F.count("*").alias("row_count"))
+    if not is_small(parent) and is_small(child):
+        # An anti join cannot broadcast its left side, and would shuffle every parent for a few children.
+        parent = parent.join(held, key, "left_semi")
+    return held.join(parent, key, "left_anti")
 
 
 def check_claim_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:

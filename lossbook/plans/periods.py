@@ -12,7 +12,7 @@ from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
 from lossbook.book import Book
 from lossbook.job import job
 from lossbook.operators import periods
-from lossbook.sources.files import join_path, list_names
+from lossbook.sources.files import exists, join_path, write_marker
 from lossbook.sources.inputs import read_input
 from lossbook.sources.workspace import job_folder
 
@@ -84,14 +84,22 @@ def close_premium_quarters(
     wanted = quarter_ends(first_close, valuation_date)
     if not wanted or set(revalue) - set(wanted):
         raise ValueError(f"Only quarter ends from {first_close} to {valuation_date} can be valued")
-    path = join_path(job_folder(spark, output_dir, "premium_close"), "quarters")
-    closed = list_names(spark, path)
-    due = [end for end in wanted if end in revalue or f"quarter_end={end}" not in closed]
+    folder = job_folder(spark, output_dir, "premium_close")
+    path = join_path(folder, "quarters")
+    markers = {end: join_path(folder, "closed", str(end)) for end in wanted}
+
+    def is_closed(end: date) -> bool:
+        # A stop may leave a partition half moved into place, so it counts only once it has been marked.
+        return exists(spark, markers[end]) and exists(spark, join_path(path, f"quarter_end={end}"))
+
+    due = [end for end in wanted if end in revalue or not is_closed(end)]
     log.info("Valuing %d of %d quarters", len(due), len(wanted))
 
-    valued = periods.value_quarters(read_input(spark, data_dir, "policies"), due or wanted)
+    valued = periods.value_quarters(read_input(spark, data_dir, "policies"), wanted)
     if due:
-        only_these_quarters = valued.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        only_these_quarters.partitionBy("quarter_end").parquet(path)
+        writer = valued.where(F.col("quarter_end").isin(due)).write.partitionBy("quarter_end")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    for end in due:
+        write_marker(spark, markers[end])
     stored = spark.read.schema(valued.schema).parquet(path)
     return stored.where(F.col("quarter_end").isin(wanted)).select(*valued.columns)

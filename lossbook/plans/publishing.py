@@ -68,7 +68,7 @@ def build_book(
     book = _checked_book(spark, data_dir, valuation_date)
     namespace = Namespace.open(spark, schema, location)
     _replace_tables(namespace, book, targets)
-    gold.report_unknown_references(namespace, strict)
+    gold.report_unknown_keys(namespace, strict)
     summary = gold.book_summary(*[namespace.read_table(table.name) for table in gold.GOLD_TABLES])
     figures = summary.first()
     log.info("Book in %s: %s", namespace.schema, figures.asDict())
@@ -148,7 +148,7 @@ def publish_governed_layer(
 
     stages = {
         "write tables": lambda: gold.write_book(namespace, book, targets),
-        "report unknown references": lambda: gold.report_unknown_references(namespace),
+        "report unknown keys": lambda: gold.report_unknown_keys(namespace),
         "describe tables": lambda: gold.describe_tables(namespace),
         "certify tables": lambda: gold.certify_tables(namespace, certified_by),
         "define metric views": lambda: gold.define_views(namespace),

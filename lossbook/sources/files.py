@@ -1,9 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MARKER_BYTES = 8
+
 
 def join_path(folder: str, *names: str) -> str:
     """Extend a local path or a URI."""
@@ -15,18 +18,26 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of a folder's direct children; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_marker(spark: SparkSession, path: str, number: int = 0) -> None:
+    """Mark a step as finished with a small file, which can record a number."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.writeLong(number)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It is either there or not, so it can mark a step as finished."""
+def read_marker(spark: SparkSession, path: str) -> int | None:
+    """The number that :func:`write_marker` recorded; ``None`` if it never did, or was stopped midway."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
+    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() < _MARKER_BYTES:
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readLong()
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.sources.files import join_path, list_names, touch
+from lossbook.sources.files import join_path, read_marker, write_marker
 from lossbook.sources.workspace import store
 
 # The current version, the one before it for readers still at work, and the one being written.
@@ -14,7 +14,7 @@ SLOTS = 3
 class Snapshots:
     """Numbered versions of a set of tables, for one writer at a time.
 
-    A new version is written beside the current one and takes over when its marker file appears. A
+    A new version is written beside the current one and takes over once its number is recorded. A
     stop at any point therefore leaves the old tables or the new ones, whole and consistent with each
     other. Versions take turns in a fixed number of folders, so they do not pile up.
     """
@@ -22,8 +22,8 @@ class Snapshots:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        markers = list_names(spark, join_path(folder, "versions"))
-        self.version, self._slot = max((tuple(map(int, name.split("-"))) for name in markers), default=(-1, -1))
+        markers = [(read_marker(spark, self._marker(slot)), slot) for slot in range(SLOTS)]
+        self.version, self._slot = max((marker for marker in markers if marker[0] is not None), default=(-1, -1))
 
     @property
     def exists(self) -> bool:
@@ -48,8 +48,11 @@ class Snapshots:
         slot = (self._slot + 1) % SLOTS
         for name, rows in tables.items():
             store(rows, self._slot_folder(slot), name)
-        touch(self._spark, join_path(self._folder, "versions", f"{version:012d}-{slot}"))
+        write_marker(self._spark, self._marker(slot), version)
         self.version, self._slot = version, slot
 
     def _slot_folder(self, slot: int) -> str:
         return join_path(self._folder, f"slot-{slot}")
+
+    def _marker(self, slot: int) -> str:
+        return join_path(self._slot_folder(slot), "version")

@@ -110,13 +110,13 @@ def stream_large_loss_alerts(
 ) -> DataFrame:
     """Keep one alert per claim whose running incurred loss has reached the large-loss threshold.
 
-    A late booking can move or withdraw an alert, so each claim that a batch touches is judged again
+    A late booking can move or withdraw an alert, so each claim that a batch touches is reassessed
     on all its bookings.
     """
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     bookings = movements.select("movement_id", "claim_id", "policy_id", "booked_at", "paid_change", "reserve_change")
 
-    def judge_again(alerts: DataFrame | None, fresh: DataFrame, journal: Journal) -> DataFrame:
+    def reassess(alerts: DataFrame | None, fresh: DataFrame, journal: Journal) -> DataFrame:
         if alerts is None:
             return ledger.large_loss_alerts(fresh, threshold)
         touched = fresh.select("claim_id").distinct()
@@ -124,7 +124,7 @@ def stream_large_loss_alerts(
         return alerts.join(touched, "claim_id", "left_anti").unionByName(ledger.large_loss_alerts(histories, threshold))
 
     folder = job_folder(spark, output_dir, "large_loss_alerts")
-    return LiveTable(folder, bookings, "movement_id", judge_again).follow(every)
+    return LiveTable(folder, bookings, "movement_id", reassess).follow(every)
 
 
 @job

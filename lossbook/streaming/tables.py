@@ -6,15 +6,15 @@ named after the batch. A batch that is replayed after a stop replaces its own fo
 loses nor doubles rows.
 """
 
-import math
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lossbook.operators.frames import small_frame, union_all
-from lossbook.sources.files import join_path, list_names, stored_bytes
+from lossbook.sources.files import exists, join_path, stored_bytes
 from lossbook.sources.snapshots import Snapshots
 from lossbook.sources.workspace import store
 
@@ -50,14 +50,22 @@ class Journal:
         """Store a batch, in place of any earlier attempt at it."""
         store(rows, self._folder, f"batch={batch_id}")
 
-    def paths(self, after: int = -1, before: float = math.inf) -> list[str]:
-        """The folders of the batches strictly between two ids."""
-        batches = [name for name in list_names(self._spark, self._folder) if name.startswith("batch=")]
-        return [join_path(self._folder, name) for name in batches if after < int(name.removeprefix("batch=")) < before]
-
-    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
-        """The rows of the batches strictly between two ids."""
-        paths = self.paths(after, before)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before one."""
+        if not exists(self._spark, self._folder):
+            return small_frame(self._spark, [], self._schema)
+        partitioned = StructType([*self._schema, StructField("batch", LongType())])
+        rows = self._spark.read.schema(partitioned).parquet(self._folder)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+    def paths_after(self, batch_id: int) -> list[str]:
+        """The folders of the later batches, found without listing the earlier ones."""
+        later = (join_path(self._folder, f"batch={number}") for number in itertools.count(batch_id + 1))
+        return list(itertools.takewhile(lambda path: exists(self._spark, path), later))
+
+    def read_after(self, batch_id: int) -> DataFrame:
+        """The rows of the later batches."""
+        paths = self.paths_after(batch_id)
         if not paths:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -120,13 +128,13 @@ class LiveTable:
         """The current table: the last snapshot, with any later batches folded in."""
         snapshots = Snapshots(self._spark, self._folder)
         stored = snapshots.read(self._NAME) if snapshots.exists else None
-        if snapshots.exists and not self._journal.paths(after=snapshots.version):
+        if snapshots.exists and not self._journal.paths_after(snapshots.version):
             return stored
-        return self._fold(stored, self._journal.read(after=snapshots.version), self._journal)
+        return self._fold(stored, self._journal.read_after(snapshots.version), self._journal)
 
     def _rewrite_is_due(self, snapshots: Snapshots) -> bool:
         size = stored_bytes(self._spark, snapshots.path(self._NAME)) if snapshots.exists else 0
         if size < ALWAYS_REWRITE_BYTES:
             return True
-        waiting = sum(stored_bytes(self._spark, path) for path in self._journal.paths(after=snapshots.version))
+        waiting = sum(stored_bytes(self._spark, path) for path in self._journal.paths_after(snapshots.version))
         return waiting >= size * REWRITE_SHARE

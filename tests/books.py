@@ -118,7 +118,7 @@ class _Dice(random.Random):
         return moment.replace(tzinfo=timezone.utc)
 
     def key(self, prefix: str, count: int):
-        """A reference that is the same hot key a third of the time, and now and then matches nothing."""
+        """A key that is the same hot one a third of the time, and now and then matches nothing."""
         return f"{prefix}-{1 if self.random() < 1 / 3 else self.randrange(count + count // 10)}"
 
     def with_copies(self, table: list[dict]) -> list[dict]:

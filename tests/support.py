@@ -35,10 +35,11 @@ def input_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def add_file(data_dir: Path | str, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. A running stream never sees it half-written."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(input_table(name, rows), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(input_table(name, rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_inputs(data_dir: Path, **tables: Iterable[Mapping]) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.ordered import Sequences, dense_index, following, previous, running_sum, sequence_sum
+from lossbook.operators.quality import check_foreign_key
 from lossbook.operators.skew import broadcast_if_small, hot_keys, lookup
 from tests.support import assert_same_rows
 
@@ -55,6 +56,13 @@ def test_a_summary_is_broadcast_only_if_it_proves_small(facts, dimension, at_sca
         assert_same_rows(joined, facts.join(dimension, "key"))
 
 
+def test_a_few_children_are_checked_without_shuffling_the_parents(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    orphans = check_foreign_key(spark.range(-2, 3), spark.range(ROWS), ["id"])
+    assert "LeftSemi, BuildRight" in orphans._jdf.queryExecution().executedPlan().toString()
+    assert sorted(orphans.collect()) == [(-2, 1), (-1, 1)]
+
+
 def test_the_dense_index_equals_a_global_row_number(facts):
     expected = facts.withColumn("number", F.row_number().over(Window.orderBy("key", "id")).cast("long") - 1)
     assert_same_rows(dense_index(facts, ["key", "id"], "number"), expected)

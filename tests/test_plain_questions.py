@@ -30,7 +30,7 @@ EXPECTED = {
     "Rückstellung for open claims, for the board pack": [(None, "EUR 151,300")],
     "L/R for Brtain": [(None, "69.3%")],
     "claim frequency for Theft": "no_governed_view",
-    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine survey due": [(None, "EUR 3,600")],
+    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine report due": [(None, "EUR 3,600")],
     "loss ratio for Nordics": "unknown_qualifier",
     "loss ratio per desk": "unknown_qualifier",
     "loss ratio excluding Motor": "unsupported_exclusion",

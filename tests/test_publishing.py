@@ -59,7 +59,7 @@ def test_the_stored_tables_hold_what_the_single_jobs_return(spark, awkward_dir,
 
 
 def test_a_build_replaces_files_that_the_catalog_has_forgotten(spark, awkward_dir, five_policies_dir, target):
-    with pytest.raises(gold.UnknownReferenceError):
+    with pytest.raises(gold.UnknownKeysError):
         publishing.build_book(spark, awkward_dir, strict=True, **target)
     spark.sql(f"DROP TABLE {target['schema']}.policies")
     summary = publishing.build_book(spark, five_policies_dir, strict=True, **target).first()

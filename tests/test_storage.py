@@ -41,6 +41,13 @@ def test_a_failed_publication_leaves_the_earlier_tables_whole(spark, tmp_path):
     assert [Snapshots(spark, tmp_path).read(name).count() for name in ("one", "two")] == [1, 2]
 
 
+def test_a_version_whose_number_was_never_written_does_not_count(spark, tmp_path):
+    for size in (1, 2):
+        Snapshots(spark, tmp_path).publish({"table": spark.range(size)})
+    (tmp_path / "slot-1/version").write_bytes(b"")
+    assert Snapshots(spark, tmp_path).read("table").count() == 1
+
+
 def test_versions_build_on_each_other_without_piling_up(spark, tmp_path):
     Snapshots(spark, tmp_path).publish({"table": spark.range(1)})
     for _ in range(SLOTS + 1):
@@ -83,6 +90,9 @@ def test_closed_quarters_stay_as_they_are_unless_revalued(spark, five_policies_d
     assert len(completed) == 12
     assert (completed[date(2023, 9, 30)], completed[date(2023, 12, 31)]) == (500_000, 7)
     assert close(repriced, revalue=[date(2023, 6, 30)]) == {**completed, date(2023, 6, 30): 7}
+
+    (tmp_path / "premium_close/closed/2023-03-31").unlink()
+    assert close(repriced) == {**completed, date(2023, 3, 31): 7, date(2023, 6, 30): 7}
     with pytest.raises(ValueError, match="Only quarter ends"):
         close(repriced, revalue=[date(2023, 6, 29)])
 
@@ -138,7 +148,7 @@ def test_merging_a_feed_into_its_own_result_changes_no_policy(spark, awkward_dir
         (preparation.register_claims, "claim_register/errors/unknown_policies"),
     ],
 )
-def test_unknown_references_are_listed_and_logged_as_errors(spark, inputs, tmp_path, caplog, job, listing):
+def test_unknown_keys_are_listed_and_logged_as_errors(spark, inputs, tmp_path, caplog, job, listing):
     data_dir = inputs(
         country_regions=rows("country region", ("France", "France")),
         insureds=rows("customer_id country", ("known", "France"), ("stray", "france")),

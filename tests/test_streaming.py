@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the batch sizes, arrival order and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lossbook import crosscheck
@@ -69,6 +72,24 @@ def test_a_large_table_is_not_rewritten_for_a_small_batch_yet_reads_current(spar
     assert_same_rows(result, run_sql(crosscheck.statements()["stream_policy_versions"], data_dir))
 
 
+def test_a_continuous_run_keeps_its_table_current_until_it_is_stopped(spark, inputs, tmp_path):
+    feed = awkward_book()["policy_feed"]
+    data_dir = inputs(policy_feed=feed[::2])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_policy_versions, spark, data_dir, output_dir=tmp_path, every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "policy_feed", feed[1::2])
+            query.processAllAvailable()
+            live = Snapshots(spark, tmp_path / "policy_versions").read("table")
+            assert_same_rows(live, run_sql(crosscheck.statements()["stream_policy_versions"], data_dir))
+        finally:
+            query.stop()
+
+
 def test_a_late_booking_moves_one_alert_and_withdraws_another(spark, inputs, tmp_path):
     columns = "movement_id claim_id booked_at reserve_change"
     on_time = rows(
