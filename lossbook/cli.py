@@ -14,8 +14,11 @@ from decimal import Decimal
 from pathlib import Path
 from types import NoneType, UnionType
 
+from lossbook.governance.gold import UnknownKeysError
 from lossbook.job import all_jobs
+from lossbook.operators.metric_view import FieldNameError
 from lossbook.session import build_session
+from lossbook.sources.inputs import MissingColumnsError
 
 
 def _settings_file(path: str) -> Mapping:
@@ -72,7 +75,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lossbook").setLevel(logging.INFO)
 
-    report = all_jobs()[name](build_session(), data_dir, **options)
+    try:
+        # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
+        report = inspect.unwrap(all_jobs()[name])(build_session(), data_dir, **options)
+    except (FieldNameError, MissingColumnsError, UnknownKeysError) as error:
+        raise SystemExit(f"{name}: {error}") from error
     if save_to:
         report.write.parquet(save_to)
     else:

@@ -19,6 +19,7 @@ from lossbook.models.summaries import fetch_cells
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.policies import days_on_cover
+from lossbook.sources.workspace import materialize
 
 RATING_FACTORS = ("line_of_business", "segment", "industry")
 
@@ -100,7 +101,7 @@ def credibility_frequency(policies: DataFrame, claims: DataFrame, valuation_date
     Whatever spread exceeds it is a real difference between customers; if none does, credibility is 0.
     """
     exposure, count = F.col("exposure"), F.col("claim_count")
-    customers = (
+    customers = materialize(
         _experience(policies.where(F.col("customer_id").isNotNull()), claims, valuation_date)
         .groupBy("customer_id")
         .agg(*totals("days", "claim_count"))

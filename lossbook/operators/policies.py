@@ -100,9 +100,10 @@ def price(submissions: DataFrame) -> DataFrame:
 
 def explode_months(rows: DataFrame, valuation_date: date) -> DataFrame:
     """Repeat each row for every ``earned_month`` from its inception month that has begun."""
-    offsets = rows.withColumn("_offset", F.explode(F.lit(list(range(basis.TERM_MONTHS)))))
-    months = offsets.withColumn("earned_month", F.add_months(F.trunc("inception_date", "month"), "_offset"))
-    return months.where(F.col("earned_month") <= valuation_date).drop("_offset")
+    offsets = F.slice(F.lit(list(range(basis.TERM_MONTHS))), 1, scheduled_months(valuation_date))
+    first_months = rows.withColumn("earned_month", F.trunc("inception_date", "month"))
+    months = first_months.withColumn("_offset", F.explode(offsets))
+    return months.withColumn("earned_month", F.add_months("earned_month", "_offset")).drop("_offset")
 
 
 def premium_schedule(policies: DataFrame, valuation_date: date) -> DataFrame:

@@ -48,7 +48,8 @@ def export_broker_loss_runs(
     placed = claims.attach_policy_terms(open_claims, book.raw("policies"), ["broker"], how="left")
     listing = placed.withColumn("broker", F.when(F.col("broker") != "", F.col("broker")).otherwise(NO_BROKER))
 
-    written = write_csv(listing, job_folder(spark, output_dir, "broker_loss_runs"), "open_claims", folder_per="broker")
+    folder = job_folder(spark, output_dir, "broker_loss_runs")
+    written = write_csv(listing, folder, "open_claims", filed_by=["broker", "claim_id"])
     note_chars = total(F.length("loss_note")).alias("note_chars")
     return written.groupBy("broker").agg(F.count("*").alias("claim_count"), *totals(*claims.AMOUNTS), note_chars)
 

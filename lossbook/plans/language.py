@@ -39,7 +39,11 @@ def canonical_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve synonyms such as EP, LOB and ultimate loss to the stored fields that each question asks for."""
+    """Resolve synonyms such as EP, LOB and ultimate loss to the stored fields that each question asks for.
+
+    The same synonyms rename a table's headings in ``vocabulary.canonical_columns``, and resolve the
+    names of a metric request in :func:`query_in_own_words`.
+    """
     questions, known = _read(spark, data_dir, "questions", "vocabulary")
     fields = {"measure_phrase": "measure_field", "dimension_phrase": "dimension_field"}
     resolved = vocabulary.canonical_fields(questions, fields, known, "question_id")

@@ -1,6 +1,5 @@
 """Schemas, tables and views in Spark's catalog, with their comments and properties."""
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -169,8 +168,10 @@ class Namespace:
 
     def _layout(self, name: str) -> tuple[list[tuple[str, str]], list[str], str | None]:
         """A table's columns with their types, its partition columns and its file format."""
-        table = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON").first()[0])
-        return self.read_table(name).dtypes, table.get("partition_columns", []), table.get("provider")
+        table = self.qualified(name)
+        partitions = [column.name for column in self.spark.catalog.listColumns(table) if column.isPartition]
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        return self.read_table(name).dtypes, partitions, details.get("Provider")
 
 
 def use_namespace(spark: SparkSession, schema: str, location: str | None = None) -> Namespace:

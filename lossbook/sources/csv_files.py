@@ -1,5 +1,7 @@
 """CSV files in which commas, quotes, backslashes, line breaks and outer spaces survive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,16 +40,16 @@ def folder_name(value: Column) -> Column:
     return F.concat_ws("-", label, F.md5(value))
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, folder_per: str | None = None) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, name: str, filed_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV files with a header in place of the earlier ones, and return a scan of what was written.
 
-    With ``folder_per``, each value of that column gets a subfolder. Rebalancing gathers a subfolder's
-    rows into few files, yet spreads a large one over many tasks.
+    Rows are sorted by ``filed_by``, and each value of its first column gets a subfolder. The sort
+    gathers a subfolder's rows into few files, yet spreads a large one over many tasks.
     """
     writer = rows.write
-    if folder_per is not None:
-        label = f"{folder_per}_folder"
-        filed = rows.withColumn(label, folder_name(F.col(folder_per))).hint("rebalance", label)
+    if filed_by:
+        label = f"{filed_by[0]}_folder"
+        filed = rows.withColumn(label, folder_name(F.col(filed_by[0]))).orderBy(label, *filed_by[1:])
         writer = filed.write.partitionBy(label)
     options = {**DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": "static"}
     writer.mode("overwrite").options(**options).csv(join_path(folder, name))

@@ -1,6 +1,9 @@
 """The command line."""
 
+import re
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -18,14 +21,24 @@ def test_every_job_is_a_command_with_typed_options():
 
 def test_a_report_is_printed(spark, five_policies_dir, capsys):
     main(["mv_portfolio", five_policies_dir, "--measures", "EP", "--by", "--where", "`Underwriting Year` = 2024"])
-    assert "3600.0" in capsys.readouterr().out
+    assert "3600.00" in capsys.readouterr().out
+
+
+def test_an_unknown_measure_ends_with_a_plain_message(spark, five_policies_dir):
+    with pytest.raises(SystemExit, match="no measure 'Margin'; it has Earned Premium"):
+        main(["mv_portfolio", five_policies_dir, "--measures", "Margin"])
+
+
+def test_the_list_of_jobs_is_up_to_date():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8"), re.MULTILINE)
+    assert sorted(listed) == list(all_jobs())
 
 
 def test_a_report_is_saved_with_options_from_a_file(spark, five_policies_dir, tmp_path):
     targets, report = tmp_path / "targets.json", str(tmp_path / "report")
     targets.write_text('{"Motor": 0.7}')
     main(["above_target", five_policies_dir, "--targets", str(targets), "--save-to", report])
-    assert spark.read.parquet(report).collect() == [(2024, "Motor", 0.75, 0.7, 0.05, 1)]
+    assert spark.read.parquet(report).collect() == [(2024, "Motor", *map(Decimal, ("0.75", "0.7", "0.05")), 1)]
 
 
 def test_a_view_can_be_declared_in_yaml(spark, five_policies_dir, tmp_path, capsys):
@@ -42,4 +55,4 @@ def test_a_view_can_be_declared_in_yaml(spark, five_policies_dir, tmp_path, caps
         """
     )
     main(["custom_metric_view", five_policies_dir, "--view", str(view), "--by", "--where", "Cause != 'Fire'"])
-    assert "25040.0" in capsys.readouterr().out
+    assert "25040.00" in capsys.readouterr().out
