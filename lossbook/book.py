@@ -12,6 +12,7 @@ from lossbook.operators.claims import enrich_claims, value_claims
 from lossbook.operators.metric_view import MetricView
 from lossbook.operators.policies import enrich_policies, map_region, premium_schedule, value_policies
 from lossbook.operators.views import mv_claims, mv_portfolio
+from lossbook.sources import published
 from lossbook.sources.inputs import read_input
 
 
@@ -29,10 +30,15 @@ class Book:
     raw: Callable[[str], DataFrame]
     valuation_date: date = VALUATION_DATE
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> "Book":
-        """The book over a folder of Parquet tables."""
-        return cls(functools.cache(functools.partial(read_input, spark, data_dir)), valuation_date)
+    @staticmethod
+    def open(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> "Book":
+        """The book over a folder of input tables, or over the folder of a book that has been published."""
+        valued_at = published.valuation_date(spark, data_dir)
+        if valued_at is None:
+            return Book(functools.cache(functools.partial(read_input, spark, data_dir)), valuation_date)
+        if valued_at != valuation_date:
+            raise ValueError(f"The book in {data_dir} is valued at {valued_at}, not at {valuation_date}")
+        return PublishedBook(functools.cache(functools.partial(published.read_table, spark, data_dir)), valuation_date)
 
     def customers(self) -> DataFrame:
         """The insureds with their sales region."""
@@ -63,6 +69,22 @@ class Book:
         return view if regional else _without_region(view)
 
 
+class PublishedBook(Book):
+    """A book whose tables are stored, with regions joined and losses calibrated once and for all."""
+
+    def customers(self) -> DataFrame:
+        return self.raw("customers")
+
+    def policies(self, regional: bool = False) -> DataFrame:
+        return self.raw("policies")
+
+    def claims(self, regional: bool = False) -> DataFrame:
+        return self.raw("claims")
+
+    def premiums(self) -> DataFrame:
+        return self.raw("premiums")
+
+
 def _without_region(view: MetricView) -> MetricView:
     dimensions = {name: expression for name, expression in view.definition.dimensions.items() if name != "Region"}
     return replace(view, definition=replace(view.definition, dimensions=dimensions))

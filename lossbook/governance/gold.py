@@ -24,6 +24,7 @@ from lossbook.operators.policies import enrich_policies, premium_schedule
 from lossbook.operators.quality import CLAIM_AMOUNT_RULES, Rule, check_foreign_key, check_primary_key
 from lossbook.operators.views import CLAIMS, PORTFOLIO
 from lossbook.sources.catalog import Namespace
+from lossbook.sources.published import publishing
 from lossbook.sources.stored_views import save_view
 from lossbook.sources.workspace import report_errors
 
@@ -118,15 +119,16 @@ def write_book(namespace: Namespace, book: Book, targets: Targets | None) -> Non
     for name in set(ASSETS) & set(namespace.list_tables()):
         namespace.set_properties(name, {"certified": "false"})
 
-    namespace.write_table(book.customers(), "customers")
-    customers = namespace.read_table("customers")
-    namespace.write_table(enrich_policies(book.policies(), customers), "policies", partition_by=["underwriting_year"])
-    policies = namespace.read_table("policies")
-    claims = enrich_claims(book.claims(), policies)
-    if targets is not None:
-        claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
-    namespace.write_table(claims, "claims", partition_by=["loss_year"])
-    namespace.write_table(premium_schedule(policies, book.valuation_date), "premiums")
+    with publishing(namespace.spark, namespace.location, book.valuation_date):
+        namespace.write_table(book.customers(), "customers")
+        located = enrich_policies(book.policies(), namespace.read_table("customers"))
+        namespace.write_table(located, "policies", partition_by=["underwriting_year"])
+        policies = namespace.read_table("policies")
+        claims = enrich_claims(book.claims(), policies)
+        if targets is not None:
+            claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
+        namespace.write_table(claims, "claims", partition_by=["loss_year"])
+        namespace.write_table(premium_schedule(policies, book.valuation_date), "premiums")
 
 
 def report_unknown_keys(namespace: Namespace, strict: bool = False) -> None:

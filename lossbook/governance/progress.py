@@ -5,32 +5,44 @@ import logging
 from collections.abc import Callable, Mapping
 
 from lossbook.sources.catalog import Namespace
+from lossbook.sources.files import join_path, read_marker, write_marker
 
 log = logging.getLogger(__name__)
 
-PROGRESS_PROPERTY = "lossbook.build"
 
-
-def run_stages(namespace: Namespace, build: object, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Run all stages, or only the unfinished ones if the same build was stopped part-way.
-
-    Progress is a property of the schema, so it is kept or lost together with the assets it speaks
-    of. ``build`` describes inputs and settings: if it changes, earlier progress does not count. Each
-    stage must be safe to repeat.
-    """
-    build_id = hashlib.sha256(repr(build).encode()).hexdigest()[:16]
-    earlier_id, _, count = (namespace.schema_property(PROGRESS_PROPERTY) or "").partition(":")
-    finished = int(count) if earlier_id == build_id and int(count) < len(stages) else 0
-    namespace.set_schema_property(PROGRESS_PROPERTY, f"{build_id}:{finished}")
-    for number, (name, stage) in enumerate(stages.items(), start=1):
-        if number <= finished:
-            log.info("Stage %s is already finished", name)
-            continue
-        log.info("Stage %d of %d: %s", number, len(stages), name)
-        stage()
-        namespace.set_schema_property(PROGRESS_PROPERTY, f"{build_id}:{number}")
-
-
-def forget_progress(namespace: Namespace) -> None:
-    """Have the next build start afresh, because something else is about to replace its tables."""
-    namespace.set_schema_property(PROGRESS_PROPERTY, "none")
+class Progress:
+    """Which build last ran in a schema and how many of its stages finished, kept in the schema's folder."""
+
+    def __init__(self, namespace: Namespace):
+        self._spark = namespace.spark
+        self._build = join_path(namespace.location, "progress", "build")
+        self._finished = join_path(namespace.location, "progress", "finished")
+
+    def run(self, build: object, stages: Mapping[str, Callable[[], object]]) -> None:
+        """Run all stages, or only the unfinished ones if the same build was stopped part-way.
+
+        ``build`` describes inputs and settings: if it changes, earlier progress does not count. Each
+        stage must be safe to repeat.
+        """
+        build_id = int.from_bytes(hashlib.sha256(repr(build).encode()).digest()[:8], "big", signed=True)
+        if read_marker(self._spark, self._build) != build_id:
+            self.rewind()
+            write_marker(self._spark, self._build, build_id)
+        finished = self._count()
+        for number, (name, stage) in enumerate(stages.items(), start=1):
+            if number <= finished:
+                log.info("Stage %d of %d is already finished: %s", number, len(stages), name)
+                continue
+            log.info("Stage %d of %d: %s", number, len(stages), name)
+            stage()
+            write_marker(self._spark, self._finished, number)
+        # Nothing is left to resume, so the next run is a full rebuild.
+        self.rewind()
+
+    def rewind(self, keep: int = 0) -> None:
+        """Count at most the first ``keep`` stages as finished, so that the others are run again."""
+        if self._count() > keep:
+            write_marker(self._spark, self._finished, keep)
+
+    def _count(self) -> int:
+        return read_marker(self._spark, self._finished) or 0

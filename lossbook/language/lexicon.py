@@ -27,6 +27,7 @@ CUES = {
     "negation": ("not", "without", "except", "excluding", "other than"),
     "this_year": ("this year", "current year", "latest year"),
     "last_year": ("last year", "prior year", "previous year"),
+    "other_period": ("quarter", "q1", "q2", "q3", "q4", "month", "week", "today", "since", "before", "after"),
     "comparison": ("against", "versus", "vs", "compare", "compared"),
     "highest": ("highest", "worst", "largest"),
     "lowest": ("lowest", "smallest"),

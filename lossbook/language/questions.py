@@ -174,6 +174,7 @@ def _read_requests(mentioned: DataFrame, topics: Sequence[Topic], this_year: int
         .when(~says("measure"), "no_known_measure")
         .when(F.exists("mentions", dangling), "unknown_qualifier")
         .when(says("negation"), "unsupported_exclusion")
+        .when(says("other_period"), "unsupported_period")
     )
     requests = mentioned.select(
         "question_id",

@@ -71,8 +71,9 @@ def lookup(
     """Join many fact rows to the few dimension rows of their key, splitting hot keys.
 
     If either side is small, this is a plain join, and Spark broadcasts by its own size check.
-    Otherwise the facts of each hot key are dealt into pieces, and only that key's dimension rows are
-    copied to every piece. The piece follows from a hash, so a retried task deals the same way.
+    Otherwise a short job finds the hot keys at once. The facts of each are dealt into pieces, and only
+    that key's dimension rows are copied to every piece. The piece follows from a hash, so a retried
+    task deals the same way.
 
     Args:
         spread_by: A fact column that varies within a key, such as the row's id.

@@ -13,16 +13,17 @@ from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
 from lossbook.book import Book
 from lossbook.governance import gold
 from lossbook.governance.domain import DEFAULT_DOMAIN, tag_assets, trust_report
-from lossbook.governance.progress import forget_progress, run_stages
+from lossbook.governance.progress import Progress
 from lossbook.job import job
 from lossbook.language.glossary import draft_pages, rejected_terms
 from lossbook.operators.frames import small_frame
 from lossbook.operators.performance import kpis_by_lob
 from lossbook.operators.policies import explode_months
 from lossbook.operators.views import PORTFOLIO
+from lossbook.sources import published
 from lossbook.sources.catalog import Namespace
-from lossbook.sources.files import modified_at
-from lossbook.sources.inputs import input_path, require_columns
+from lossbook.sources.files import signature
+from lossbook.sources.inputs import input_path, read_input, require_columns
 from lossbook.sources.stored_views import load_view
 from lossbook.sources.workspace import report_errors
 
@@ -37,8 +38,26 @@ def _checked_book(spark: SparkSession, data_dir: str, valuation_date: date) -> B
     return Book.open(spark, data_dir, valuation_date)
 
 
+def _open_schema(spark: SparkSession, schema: str | None, location: str | None) -> Namespace:
+    """Open a schema, and take up any finished book in its folder that the catalog has forgotten.
+
+    That happens with every new session that has no metastore. The data is then kept, while comments,
+    views and tags have to be made again.
+    """
+    namespace = Namespace.open(spark, schema, location)
+    if _holds_book(namespace):
+        for name in {table.name for table in gold.GOLD_TABLES} - set(namespace.list_tables()):
+            Progress(namespace).rewind(keep=1)
+            namespace.attach_table(name)
+    return namespace
+
+
+def _holds_book(namespace: Namespace) -> bool:
+    return published.is_finished(namespace.spark, namespace.location)
+
+
 def _replace_tables(namespace: Namespace, book: Book, targets: Targets | None) -> None:
-    forget_progress(namespace)
+    Progress(namespace).rewind()
     gold.write_book(namespace, book, targets)
 
 
@@ -84,11 +103,16 @@ def certify_gold_tables(
     location: str | None = None,
     valuation_date: date = VALUATION_DATE,
     certified_by: str = gold.DEFAULT_CERTIFIER,
+    rewrite: bool = False,
 ) -> DataFrame:
-    """Store the book with its amounts as booked, describe its tables and keys, and certify those that pass."""
-    book = _checked_book(spark, data_dir, valuation_date)
-    namespace = Namespace.open(spark, schema, location)
-    _replace_tables(namespace, book, targets=None)
+    """Describe the book's four tables and their keys, and certify those that pass their checks.
+
+    A book that the schema already holds is checked as it is. If there is none, or with ``rewrite``, the
+    book is stored first, with its amounts as booked.
+    """
+    namespace = _open_schema(spark, schema, location)
+    if rewrite or not _holds_book(namespace):
+        _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
     gold.describe_tables(namespace)
     return gold.certify_tables(namespace, certified_by)
 
@@ -109,16 +133,14 @@ def publish_domain(
     Assets that the schema already holds are only tagged. Missing ones are built first, and are not
     certified until they have been validated.
     """
-    book = Book.open(spark, data_dir, valuation_date)
-    namespace = Namespace.open(spark, schema, location)
-    missing = set(gold.ASSETS) - set(namespace.list_tables())
-    if missing - set(gold.VIEW_TABLES):
+    namespace = _open_schema(spark, schema, location)
+    if not _holds_book(namespace):
         _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
         gold.describe_tables(namespace)
-    if missing:
+    if not all(map(namespace.has, gold.VIEW_TABLES)):
         gold.define_views(namespace)
     tag_assets(namespace, gold.ASSETS, domain, owner)
-    return trust_report(namespace, book.raw("glossary"), valuation_date)
+    return trust_report(namespace, read_input(spark, data_dir, "glossary"), valuation_date)
 
 
 @job
@@ -140,7 +162,7 @@ def publish_governed_layer(
     keeps comments, keys and tags.
     """
     book = _checked_book(spark, data_dir, valuation_date)
-    namespace = Namespace.open(spark, schema, location)
+    namespace = _open_schema(spark, schema, location)
 
     def import_glossary() -> None:
         report_errors(rejected_terms(book.raw("glossary")), namespace.location, "blank_terms")
@@ -156,7 +178,7 @@ def publish_governed_layer(
         "import glossary": import_glossary,
         "tag assets": lambda: tag_assets(namespace, [*gold.ASSETS, GLOSSARY_TABLE], domain, owner),
     }
-    inputs = [input_path(data_dir, name) for name in (*BOOK_INPUTS, "glossary")]
-    build = ([(path, modified_at(spark, path)) for path in inputs], valuation_date, dict(targets), certified_by)
-    run_stages(namespace, build, stages)
+    inputs = [signature(spark, input_path(data_dir, name)) for name in (*BOOK_INPUTS, "glossary")]
+    build = (inputs, valuation_date, dict(targets), certified_by, domain, owner)
+    Progress(namespace).run(build, stages)
     return kpis_by_lob(load_view(namespace, PORTFOLIO.name))

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Namespace:
         name = f"{_identifier(catalog)}.{_identifier(schema)}"
         clause = f" LOCATION {_string(str(location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{clause}")
-        return cls(spark, catalog, schema, spark.catalog.getDatabase(name).locationUri)
+        return cls(spark, catalog, schema, unquote(spark.catalog.getDatabase(name).locationUri))
 
     def qualified(self, *name: str) -> str:
         """The full, quoted name of the schema or of something in it."""
@@ -75,18 +76,6 @@ class Namespace:
         """Make this the session's current schema, so that SQL can name its tables plainly."""
         self.spark.sql(f"USE {self.qualified()}")
 
-    def schema_property(self, key: str) -> str | None:
-        """A property of the schema itself."""
-        described = self.spark.sql(f"DESCRIBE SCHEMA EXTENDED {self.qualified()}")
-        # Spark shows the properties only as one text of the form ((key,value), (key,value)).
-        listing = dict(described.collect()).get("Properties", "")
-        _, found, rest = listing.partition(f"({key},")
-        return rest.partition(")")[0] if found else None
-
-    def set_schema_property(self, key: str, value: str) -> None:
-        """Store a short value without parentheses on the schema itself."""
-        self.spark.sql(f"ALTER SCHEMA {self.qualified()} SET PROPERTIES ({_property_list({key: value})})")
-
     def list_tables(self) -> list[str]:
         """Names of the schema's tables and views."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.qualified()}").where(~F.col("isTemporary"))
@@ -123,6 +112,13 @@ class Namespace:
         log.info("Wrote %s.%s: %d rows", self.schema, name, count)
         return count
 
+    def attach_table(self, name: str) -> None:
+        """Enter into the catalog a Parquet table that an earlier session wrote into the schema's folder."""
+        table, catalog = self.qualified(name), self.spark.catalog
+        catalog.createTable(table, join_path(self.location, name), "parquet", **_REPLACE_WHOLLY)
+        if any(column.isPartition for column in catalog.listColumns(table)):
+            catalog.recoverPartitions(table)
+
     def write_view(self, query: str, name: str, comment: str, properties: Mapping[str, str]) -> None:
         """Create or replace a view, adding ``properties`` to those it had."""
         merged = {**(self.properties(name) if self.has(name) else {}), **properties}

@@ -46,7 +46,8 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since the epoch."""
+def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """Path, time of last change, number of files and size: enough to notice that a table was replaced."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    content = file_system.getContentSummary(location)
+    return path, file_system.getFileStatus(location).getModificationTime(), content.getFileCount(), content.getLength()

@@ -21,7 +21,7 @@ from lossbook.operators.quality import check_foreign_key
 from lossbook.operators.skew import lookup
 from lossbook.sources.files import join_path
 from lossbook.sources.inputs import read_input, stream_input
-from lossbook.sources.workspace import job_folder, store
+from lossbook.sources.workspace import job_folder, materialize, store
 from lossbook.streaming.tables import FILES_PER_BATCH, Journal, LiveTable, run_stream, unseen
 
 
@@ -120,7 +120,7 @@ def stream_large_loss_alerts(
         if alerts is None:
             return ledger.large_loss_alerts(fresh, threshold)
         touched = fresh.select("claim_id").distinct()
-        histories = lookup(journal.read(), touched, "claim_id", spread_by="movement_id", how="left_semi")
+        histories = materialize(lookup(journal.read(), touched, "claim_id", spread_by="movement_id", how="left_semi"))
         return alerts.join(touched, "claim_id", "left_anti").unionByName(ledger.large_loss_alerts(histories, threshold))
 
     folder = job_folder(spark, output_dir, "large_loss_alerts")

@@ -33,8 +33,11 @@ def run_stream(rows: DataFrame, handle: Callable[[DataFrame, int], None], folder
     Without ``every`` this returns once the input is worked off. With an interval such as
     ``"1 minute"`` it keeps polling until the query is stopped.
     """
+    progress = join_path(folder, "progress")
+    if exists(rows.sparkSession, folder) and not exists(rows.sparkSession, progress):
+        raise FileNotFoundError(f"{progress} is gone, so new batches would be taken for old ones; use a new folder")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", join_path(folder, "progress"))
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
     writer.trigger(**trigger).start().awaitTermination()
 
 
@@ -74,8 +77,8 @@ class Journal:
 def unseen(batch: DataFrame, batch_id: int, row_id: str, journals: Sequence[Journal]) -> DataFrame:
     """The rows of a batch that no earlier batch held, each once. Rows that share an id are copies.
 
-    Only the batch's range of ids is looked up. Ids rise with time and are stored in order, so Parquet
-    statistics rule out all but the recent part of a journal.
+    Only the batch's range of ids is looked up. They are stored in order, so where ids rise with time,
+    Parquet statistics rule out all but the recent part of a journal.
     """
     fresh = batch.distinct()
     if batch_id > 0:

@@ -34,6 +34,8 @@ EXPECTED = {
     "loss ratio for Nordics": "unknown_qualifier",
     "loss ratio per desk": "unknown_qualifier",
     "loss ratio excluding Motor": "unsupported_exclusion",
+    "loss ratio this quarter": "unsupported_period",
+    "losses since 2024": "unsupported_period",
     "loss ratio for aircraft": "nothing_matches",
     "cost ratio": "ambiguous_phrase",
     "margin for the UK": "no_known_measure",

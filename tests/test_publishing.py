@@ -7,7 +7,7 @@ import pytest
 
 from lossbook.governance import gold
 from lossbook.job import as_report
-from lossbook.plans import calibration, preparation, publishing
+from lossbook.plans import calibration, periods, portfolio, preparation, publishing
 from lossbook.sources.catalog import Namespace, use_namespace
 from lossbook.sources.stored_views import load_view
 from tests.books import FIVE_POLICY_BOOK, rows
@@ -23,6 +23,10 @@ def metadata(namespace):
     return {name: namespace.describe_table(name) for name in namespace.list_tables()}
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_a_namespace_is_created_once_and_can_be_selected(spark, target):
     try:
         namespace = use_namespace(spark, **target)
@@ -79,8 +83,31 @@ def test_a_clean_book_is_certified_and_a_rerun_leaves_the_same_metadata(spark, f
     assert sum(len(table.column_comments) for table in stored.values()) == 8
     assert stored["claims"].properties["foreign_key.name"] == "fk_claims_policy"
 
-    publishing.certify_gold_tables(spark, five_policies_dir, certified_by="Finance", **target)
-    assert metadata(Namespace.open(spark, **target)) == stored
+    for rewrite in (False, True):
+        publishing.certify_gold_tables(spark, five_policies_dir, certified_by="Finance", rewrite=rewrite, **target)
+        assert metadata(Namespace.open(spark, **target)) == stored
+
+
+def test_reports_run_on_the_published_book_and_certifying_leaves_it_calibrated(spark, five_policies_dir, target):
+    publishing.build_book(spark, five_policies_dir, **target)
+    publishing.certify_gold_tables(spark, five_policies_dir, **target)
+    folder = target["location"]
+    lines = portfolio.kpis_by_lob(spark, folder).select("line_of_business", "loss_ratio")
+    assert lines.take(2) == [("Motor", 0.72), ("Liability", 0.69)]
+    assert portfolio.worst_region(spark, folder).first().region == "UK & Ireland"
+    assert portfolio.metrics_by_customer(spark, folder, by=["country"]).count() == 3
+    assert_same_rows(*[periods.earned_premium_series(spark, source) for source in (folder, five_policies_dir)])
+    with pytest.raises(ValueError, match="is valued at 2025-12-31"):
+        portfolio.kpis_by_lob(spark, folder, valuation_date=date(2024, 12, 31))
+
+
+def test_a_half_rebuilt_book_is_not_reported_on(spark, five_policies_dir, target, monkeypatch):
+    publishing.build_book(spark, five_policies_dir, **target)
+    monkeypatch.setattr(gold, "premium_schedule", stop)
+    with pytest.raises(InterruptedError):
+        publishing.build_book(spark, five_policies_dir, **target)
+    with pytest.raises(RuntimeError, match="has not finished"):
+        portfolio.kpis_by_lob(spark, target["location"])
 
 
 def test_each_kind_of_fault_blocks_certification(spark, inputs, target):
@@ -118,13 +145,29 @@ def test_tagging_keeps_comments_and_certification(spark, five_policies_dir, targ
         assert (after[name].comment, after[name].column_comments) == (table.comment, table.column_comments)
 
 
+def test_a_build_resumes_even_if_its_catalog_was_lost(spark, five_policies_dir, target, monkeypatch, configure):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(gold, "certify_views", stop)
+        publishing.publish_governed_layer(spark, five_policies_dir, **target)
+
+    # A new schema on the same folder is what a new session without a metastore starts from.
+    target = {**target, "schema": target["schema"] + "_again"}
+    with monkeypatch.context() as patch:
+        patch.setattr(gold, "write_book", stop)
+        assert publishing.publish_governed_layer(spark, five_policies_dir, **target).first()[:2] == ("Motor", 0.72)
+    assets = metadata(Namespace.open(spark, **target))
+    assert all(assets[name].comment and gold.is_certified(assets[name].properties) for name in gold.ASSETS)
+
+    # Years that the new data lacks must go, even in a session that overwrites only the partitions written.
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    rebuilt = publishing.build_book(spark, five_policies_dir, valuation_date=date(2024, 1, 1), **target).first()
+    assert rebuilt.claims == spark.read.parquet(target["location"] + "/claims").count() == 1
+
+
 def test_a_stopped_build_resumes_and_a_rebuild_keeps_metadata(spark, five_policies_dir, target, monkeypatch):
     writes, write_book = [], gold.write_book
     monkeypatch.setattr(gold, "write_book", lambda *arguments: writes.append(write_book(*arguments)))
 
-    def stop(_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "define_views", stop)
         publishing.publish_governed_layer(spark, five_policies_dir, **target)

@@ -60,6 +60,12 @@ def test_a_stop_between_journal_and_table_doubles_nothing(spark, inputs, tmp_pat
     assert_same_rows(stream_policy_versions(spark, data_dir, output_dir=tmp_path), expected)
 
 
+def test_tables_without_their_progress_are_not_carried_on(spark, empty_dir, tmp_path):
+    (tmp_path / "policy_versions/journal").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="progress is gone"):
+        stream_policy_versions(spark, empty_dir, output_dir=tmp_path)
+
+
 def test_a_large_table_is_not_rewritten_for_a_small_batch_yet_reads_current(spark, inputs, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "ALWAYS_REWRITE_BYTES", 1)
     monkeypatch.setattr(tables, "REWRITE_SHARE", 1_000)
