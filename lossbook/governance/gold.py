@@ -21,7 +21,7 @@ from lossbook.operators.calibration import calibrate_losses
 from lossbook.operators.claims import enrich_claims
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.policies import enrich_policies, premium_schedule
-from lossbook.operators.quality import CLAIM_AMOUNT_RULES, Rule, check_foreign_key, check_primary_key
+from lossbook.operators.quality import CLAIM_AMOUNT_RULES, Rule, check_foreign_key, repeated_keys
 from lossbook.operators.views import CLAIMS, PORTFOLIO
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.published import publishing
@@ -182,8 +182,7 @@ def validate_tables(namespace: Namespace) -> DataFrame:
         counts = {"row_count": F.count("*"), "broken_rows": F.count_if(broken), "bad_key_rows": F.count_if(keyless)}
         parts = [rows.agg(*[count.alias(name) for name, count in counts.items()])]
         if key := table.primary_key:
-            repeated = check_primary_key(rows.select(key.column), [key.column])
-            parts.append(repeated.agg(total("row_count").alias("bad_key_rows")))
+            parts.append(repeated_keys(rows, [key.column]).agg(total("row_count").alias("bad_key_rows")))
         if key := table.foreign_key:
             orphans = check_foreign_key(rows, namespace.read_table(key.parent), [key.column])
             parts.append(orphans.agg(total("row_count").alias("orphan_rows")))

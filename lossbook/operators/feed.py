@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lossbook.functions.text import parse_strictly, tidy
 from lossbook.functions.values import sums
+from lossbook.operators.merging import beside_changes
 
 # A policy cannot be booked without these.
 REQUIRED_FIELDS = ("policy_id", "inception_date", "written_premium")
@@ -67,13 +68,13 @@ def merge_policies(policies: DataFrame, messages: DataFrame) -> DataFrame:
     terms = [name for name in policies.columns if name not in ("policy_id", "outcome", "feed_seq")]
     flagged = messages.withColumn("voided", _is_void())
     winners = flagged.groupBy("policy_id").agg(_latest([*terms, "feed_seq", "voided"]))
-    both = policies.withColumn("_stored", F.lit(True)).join(winners, "policy_id", "full")
+    both = beside_changes(policies, winners, "policy_id")
     latest = F.col("latest")
     kept = latest.isNull()
     return both.where(kept | ~latest.voided).select(
         "policy_id",
         *[F.when(kept, F.col(name)).otherwise(latest[name]).alias(name) for name in terms],
-        F.when(kept, "kept").when(F.col("_stored"), "updated").otherwise("inserted").alias("outcome"),
+        F.when(kept, "kept").when(F.col("stored"), "updated").otherwise("inserted").alias("outcome"),
         latest.feed_seq.alias("feed_seq"),
     )
 

@@ -15,6 +15,7 @@ from lossbook.functions.money import MONEY
 from lossbook.functions.values import or_zero, total, totals
 from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
+from lossbook.operators.merging import beside_changes
 from lossbook.operators.ordered import Sequences, following, previous, running_sum, sequence_sum
 from lossbook.operators.skew import broadcast_if_small, lookup
 
@@ -75,8 +76,7 @@ def roll_forward(claims: DataFrame, movements: DataFrame) -> DataFrame:
     def updated(amount: str) -> Column:
         return F.coalesce((or_zero(amount) + booked[amount]).cast(MONEY), amount)
 
-    both = claims.withColumn("stored", F.lit(True)).join(balances, "claim_id", "full")
-    merged = both.withColumns(
+    merged = beside_changes(claims, balances, "claim_id").withColumns(
         {
             **{amount: updated(amount) for amount in AMOUNTS},
             "policy_id": F.when(stored, F.col("policy_id")).otherwise(booked.policy_id),

@@ -14,6 +14,7 @@ from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView
 from lossbook.operators.skew import is_small
+from lossbook.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,17 @@ def _one_row_each(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The non-null key values that several rows hold, with their ``row_count``."""
+    counted = rows.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1)
+
+
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys held by several rows. ``distinct_rows`` is 1 for a plain redelivery, and more for a conflict."""
+    # Most tables are nearly clean. Finding the few repeated keys first saves shuffling every whole row.
+    if not is_small(rows) and is_small(suspects := materialize(repeated_keys(rows, key))):
+        rows = rows.join(suspects, list(key), "left_semi")
     variants = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
     keys = variants.groupBy(*key).agg(*sums("row_count"), F.count("*").alias("distinct_rows"))
     return keys.where(F.col("row_count") > 1)

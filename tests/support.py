@@ -59,6 +59,11 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The operators that Spark has chosen."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     """The rows in Arrow, with instants as zoneless UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -4,7 +4,7 @@ import pytest
 
 from lossbook import crosscheck
 from lossbook.job import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
@@ -24,7 +24,7 @@ def test_on_the_sample_book(spark, sample_dir, name):
 def test_on_awkward_rows_with_hot_keys_in_another_time_zone(spark, awkward_dir, at_scale, configure, name):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     report = JOBS[name](spark, awkward_dir)
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(report)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_same_rows(report, run_sql(STATEMENTS[name], awkward_dir))
 

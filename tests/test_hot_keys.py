@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lossbook.operators.merging import beside_changes
 from lossbook.operators.ordered import Sequences, dense_index, following, previous, running_sum, sequence_sum
-from lossbook.operators.quality import check_foreign_key
+from lossbook.operators.quality import check_foreign_key, check_primary_key
 from lossbook.operators.skew import broadcast_if_small, hot_keys, lookup
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ROWS = 6_000
 
@@ -52,17 +53,33 @@ def test_a_split_join_leaves_no_task_with_the_whole_hot_key(facts, dimension, at
 def test_a_summary_is_broadcast_only_if_it_proves_small(facts, dimension, at_scale):
     for max_rows, broadcast in [(400, True), (399, False)]:
         joined = facts.join(broadcast_if_small(dimension, max_rows), "key")
-        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) is broadcast
+        assert ("BroadcastHashJoin" in physical_plan(joined)) is broadcast
         assert_same_rows(joined, facts.join(dimension, "key"))
 
 
 def test_a_few_children_are_checked_without_shuffling_the_parents(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     orphans = check_foreign_key(spark.range(-2, 3), spark.range(ROWS), ["id"])
-    assert "LeftSemi, BuildRight" in orphans._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in physical_plan(orphans)
     assert sorted(orphans.collect()) == [(-2, 1), (-1, 1)]
 
 
+def test_a_few_changes_are_merged_without_shuffling_the_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    table, changes = spark.range(ROWS), spark.range(-2, 3).withColumn("change", F.col("id") * 2)
+    merged = beside_changes(table, changes, "id")
+    assert "FullOuter" not in physical_plan(merged)
+    assert_same_rows(merged, table.withColumn("stored", F.lit(True)).join(changes, "id", "full"))
+
+
+def test_a_nearly_clean_table_is_checked_without_shuffling_whole_rows(facts, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    again = facts.where("id < 2").withColumn("value", F.col("value") + F.col("id"))
+    repeated = check_primary_key(facts.union(again), ["id"])
+    assert "LeftSemi, BuildRight" in physical_plan(repeated)
+    assert sorted(repeated.collect()) == [(0, 2, 1), (1, 2, 2)]
+
+
 def test_the_dense_index_equals_a_global_row_number(facts):
     expected = facts.withColumn("number", F.row_number().over(Window.orderBy("key", "id")).cast("long") - 1)
     assert_same_rows(dense_index(facts, ["key", "id"], "number"), expected)

@@ -9,6 +9,7 @@ from lossbook.governance import gold
 from lossbook.job import as_report
 from lossbook.plans import calibration, periods, portfolio, preparation, publishing
 from lossbook.sources.catalog import Namespace, use_namespace
+from lossbook.sources.inputs import read_input
 from lossbook.sources.stored_views import load_view
 from tests.books import FIVE_POLICY_BOOK, rows
 from tests.support import assert_same_rows, keyed
@@ -128,6 +129,27 @@ def test_each_kind_of_fault_blocks_certification(spark, inputs, target):
     assert (report["claims"]["orphan_rows"], report["claims"]["broken_rows"]) == (1, 1)
 
 
+def test_the_faults_of_the_sample_book_equal_a_count_by_hand(spark, sample_dir):
+    tables = ("insureds", "policies", "claims")
+    insureds, policies, claims = (read_input(spark, sample_dir, table).collect() for table in tables)
+    losses = [claim for claim in claims if claim.loss_date and claim.loss_date <= date(2025, 12, 31)]
+
+    def orphans(children, parents, key):
+        passing = {parent[key] for parent in parents} | {None}
+        return sum(child[key] not in passing for child in children)
+
+    def broken(claim):
+        incurred, paid, reserve = amounts = claim.incurred_loss, claim.paid_loss, claim.case_reserve
+        unbalanced = None not in amounts and abs(incurred - paid - reserve) * 100 > 1
+        return unbalanced or (claim.claim_status == "Closed" and bool(reserve))
+
+    report = publishing.certify_gold_tables(spark, sample_dir).where("parent_table IS NOT NULL")
+    assert report.select("table_name", "row_count", "orphan_rows", "broken_rows").collect() == [
+        ("claims", len(losses), orphans(losses, policies, "policy_id"), sum(map(broken, losses))),
+        ("policies", len(policies), orphans(policies, insureds, "customer_id"), 0),
+    ]
+
+
 def test_tagging_keeps_comments_and_certification(spark, five_policies_dir, target):
     publishing.certify_gold_tables(spark, five_policies_dir, **target)
     before = metadata(Namespace.open(spark, **target))
