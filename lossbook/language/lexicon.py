@@ -32,7 +32,7 @@ CUES = {
     "highest": ("highest", "worst", "largest"),
     "lowest": ("lowest", "smallest"),
     "above_target": ("above target", "over target"),
-    "filler": ("me", "us", "total", "all", "book", "whole book", "board", "board pack", "meeting"),
+    "filler": ("me", "us", "total", "all", "book", "whole book", "board", "board pack", "meeting", "please"),
 }
 
 # Asking for the loss run is answered with its number of claims; the listing itself is a job of its own.

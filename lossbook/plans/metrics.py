@@ -88,19 +88,25 @@ def custom_metric_view(
     spark: SparkSession,
     data_dir: str,
     *,
-    view: Mapping = EXPOSURE_VIEW,
+    view: Mapping | None = None,
+    name: str | None = None,
     measures: Sequence[str] | None = None,
-    by: Sequence[str] | None = ("Product", "Inception Quarter"),
-    where: str | None = "`Size Band` = 'Large'",
+    by: Sequence[str] | None = None,
+    where: str | None = None,
 ) -> DataFrame:
-    """Declare a metric view of one's own and query it; by default, the exposure of large risks.
+    """Declare a metric view of one's own and query it; without one, report the exposure of large risks.
 
     The view's source is an input table, a catalog table, or a query with input tables as ``{placeholders}``.
+    ``name`` is needed only if the definition has none.
     """
-    definition = ViewDefinition.from_dict(view)
-    used = [name for name in SCHEMAS if definition.source.strip() == name or f"{{{name}}}" in definition.source]
-    bound = definition.bind(spark, **{name: read_input(spark, data_dir, name) for name in used})
-    return _declare_and_query(bound, measures, by, where or None)
+    if view is None:
+        view = EXPOSURE_VIEW
+        by = ["Product", "Inception Quarter"] if by is None else by
+        where = where or "`Size Band` = 'Large'"
+    definition = ViewDefinition.from_dict(view, name)
+    used = [table for table in SCHEMAS if definition.source.strip() == table or f"{{{table}}}" in definition.source]
+    bound = definition.bind(spark, **{table: read_input(spark, data_dir, table) for table in used})
+    return _declare_and_query(bound, measures, by, where)
 
 
 @job

@@ -37,7 +37,6 @@ class Description:
     """What the catalog holds about a table or view."""
 
     name: str
-    is_view: bool
     comment: str | None
     column_types: dict[str, str]
     column_comments: dict[str, str]
@@ -151,12 +150,10 @@ class Namespace:
 
     def describe_table(self, name: str) -> Description:
         """Read back the columns, comments and properties of a table or view."""
-        entry = self.spark.catalog.getTable(self.qualified(name))
         fields = self.read_table(name).schema.fields
         return Description(
             name=name,
-            is_view=entry.tableType == "VIEW",
-            comment=entry.description,
+            comment=self.spark.catalog.getTable(self.qualified(name)).description,
             column_types={field.name: field.dataType.simpleString() for field in fields},
             column_comments={f.name: f.metadata["comment"] for f in fields if "comment" in f.metadata},
             properties=self.properties(name),

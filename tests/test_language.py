@@ -101,6 +101,7 @@ def test_unanswered_forms_are_reported_with_a_reason(spark, inputs, tmp_path):
 
 
 def test_a_spreadsheet_export_becomes_one_draft_page_per_term(spark, tmp_path):
+    # Made up for the test, and saved as a spreadsheet would: with a byte order mark and CRLF.
     lines = [
         "Term,Definition,Business use,Synonyms,Linked asset",
         'Loss,"What a claim ""costs"",\nall in",," claims cost,, cost",a.b.claims / a.b.mv_claims',

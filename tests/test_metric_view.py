@@ -108,7 +108,7 @@ def test_a_custom_view_may_be_a_query_over_input_tables(spark, five_policies_dir
         "dimensions": {"Customer": "customer_id"},
         "measures": {"Claims": "count(*)"},
     }
-    result = metrics.custom_metric_view(spark, five_policies_dir, view=view, by=["Customer"], where=None)
+    result = metrics.custom_metric_view(spark, five_policies_dir, view=view)
     assert sorted(result.collect()) == [("c1", 2), ("c2", 1), ("c3", 2)]
 
 
