@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lossbook.session import build_session
 from tests.books import FIVE_POLICY_BOOK, awkward_book
-from tests.support import write_inputs
+from tests.support import AT_SCALE, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +42,7 @@ def configure(spark):
 
 @pytest.fixture
 def at_scale(configure):
-    """Have small tables take the paths of large ones: nothing is broadcast, and hot keys are split."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "10"})
+    configure(AT_SCALE)
 
 
 @pytest.fixture

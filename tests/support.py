@@ -12,8 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lossbook.sources.inputs import SCHEMAS, input_schema
 
+# Settings under which small tables take the paths of large ones: nothing is broadcast, and hot keys are split.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "10"}
+
 
 def _typed(value, arrow_type: pa.DataType):
     if value is None:

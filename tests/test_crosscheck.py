@@ -1,34 +1,51 @@
 """Every job whose result SQL can state gives the same rows as that SQL on a second engine."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lossbook import crosscheck
 from lossbook.job import all_jobs
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import AT_SCALE, assert_same_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
 
+# The books, by fixture name, and the session settings under which each is run.
+BOOKS = {
+    "sample_dir": {},
+    "awkward_dir": {**AT_SCALE, "spark.sql.session.timeZone": "Pacific/Auckland"},
+    "empty_dir": {},
+}
+
 # Operators that compare every row with every other, or that call Python once per row.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_book(spark, sample_dir, name):
-    expected = run_sql(STATEMENTS[name], sample_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Start the selected jobs side by side: on small tables each spends its time planning, on one core."""
 
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        report = JOBS[name](session, data_dir)
+        return physical_plan(report), report.toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_in_another_time_zone(spark, awkward_dir, at_scale, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    report = JOBS[name](spark, awkward_dir)
-    plan = physical_plan(report)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_same_rows(report, run_sql(STATEMENTS[name], awkward_dir))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, book): pool.submit(run, name, request.getfixturevalue(book), BOOKS[book])
+        for name, book in ((case["name"], case["book"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(STATEMENTS[name], empty_dir))
+@pytest.mark.parametrize("book", BOOKS)
+def test_a_job_gives_the_rows_of_its_sql(runs, request, name, book):
+    plan, rows = runs[name, book].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[name], request.getfixturevalue(book)))
+    assert rows.num_rows > 0 or book != "sample_dir"
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
