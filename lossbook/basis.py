@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-Targets = Mapping[str, Decimal]
+Targets = Mapping[str, Decimal | float]
 
 VALUATION_DATE = date(2025, 12, 31)
 

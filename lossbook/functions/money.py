@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from lossbook.functions.values import ColumnOrName, column, quotient
+from lossbook.basis import Targets
+from lossbook.functions.values import ColumnOrName, column, mapped, quotient
 
 MONEY = DecimalType(18, 2)
 
@@ -64,6 +65,11 @@ def ratio_sql(numerator: str, denominator: str) -> str:
     return f"try_divide(double(100 * ({numerator})), double(100 * ({denominator})))"
 
 
+def target_ratio(targets: Targets, line: ColumnOrName = "line_of_business") -> Column:
+    """A line's target loss ratio as an exact decimal, however it was given; null if the line has none."""
+    return mapped(line, {name: Decimal(str(target)) for name, target in targets.items()})
+
+
 def rounded(value: ColumnOrName, places: int) -> Column:
     """Round a ratio, first dropping binary noise so that 0.646 + 0.2725 is seen as a half."""
     return F.round(F.round(value, _TRUSTED_PLACES), places)

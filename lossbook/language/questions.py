@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS
-from lossbook.functions.money import euro_text, percent_text, rounded
+from lossbook.functions.money import euro_text, percent_text, rounded, target_ratio
 from lossbook.functions.text import folded
 from lossbook.functions.values import mapped
 from lossbook.language.lexicon import LONGEST_PHRASE, build_lexicon, field_aliases, words
@@ -229,7 +229,7 @@ def _present(found: DataFrame) -> DataFrame:
     answer, measure, selection = F.col("answer"), F.col("measure"), F.col("selection")
     values = F.transform("by", lambda name: F.col("coordinates")[name])
     broken_down = F.size("by") > 0
-    target = mapped(F.col("coordinates")["line_of_business"], TARGET_LOSS_RATIOS)
+    target = target_ratio(TARGET_LOSS_RATIOS, F.col("coordinates")["line_of_business"])
     eligible = (
         F.when(selection.isNull(), F.col("figures").isNotNull())
         .when(selection == "above_target", rounded(F.col("figures")["loss_ratio"], 4) > target)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, Targets
+from lossbook.functions.money import target_ratio
 from lossbook.functions.values import mapped, total
 from lossbook.models.summaries import fetch_cells
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
@@ -39,7 +40,7 @@ def calibrate_line_and_region(
         .groupBy("line_of_business", "region")
         .agg(
             F.sum("incurred_loss").cast("double").alias("incurred_loss"),
-            (total("earned_premium") * mapped("line_of_business", targets)).cast("double").alias("wanted"),
+            (total("earned_premium") * target_ratio(targets)).cast("double").alias("wanted"),
         )
     )
     hit = cells.dropna(subset="incurred_loss")
@@ -91,7 +92,7 @@ def calibrate_within_limits(policies: DataFrame, claims: DataFrame, targets: Tar
     targeted = policies.where(F.col("line_of_business").isin(*targets))
     # At most one row per target, here and in every pass.
     earned = targeted.groupBy("line_of_business").agg(total("earned_premium")).collect()
-    wanted = {line: Fraction(targets[line]) * Fraction(premium) for line, premium in earned}
+    wanted = {line: Fraction(str(targets[line])) * Fraction(premium) for line, premium in earned}
 
     terms = ["line_of_business", "sum_insured"]
     positive = claims.where(F.col("incurred_loss") > 0)

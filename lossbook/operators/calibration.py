@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, Targets
-from lossbook.functions.money import rescale
-from lossbook.functions.values import mapped, sums
+from lossbook.functions.money import rescale, target_ratio
+from lossbook.functions.values import sums
 from lossbook.operators.claims import AMOUNTS, flag_large_loss, net_incurred
 from lossbook.operators.frames import union_all
 
@@ -18,7 +18,7 @@ def totals_by_lob(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
 def calibration_factors(policies: DataFrame, claims: DataFrame, targets: Targets = TARGET_LOSS_RATIOS) -> DataFrame:
     """Per line, the factor that takes its losses to the target; 1 where there is none to be had."""
-    lines = totals_by_lob(policies, claims).withColumn("target", mapped("line_of_business", targets))
+    lines = totals_by_lob(policies, claims).withColumn("target", target_ratio(targets))
     wanted = (F.col("target") * F.col("earned_premium")).cast("double")
     factor = F.try_divide(wanted, F.col("incurred_loss").cast("double"))
     return lines.withColumn("factor", F.coalesce(factor, F.lit(1.0)))

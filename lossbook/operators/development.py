@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.dates import QUARTER, YEAR, instant, period_end, period_index, period_start, utc_date
 from lossbook.functions.money import ratio
-from lossbook.functions.values import total, totals
+from lossbook.functions.values import ColumnOrName, total, totals
 from lossbook.operators.frames import fill_periods, union_all
 from lossbook.operators.ledger import CHANGES, booked_before, each_once, incurred_change
 from lossbook.operators.periods import premium_by_quarter
 
 
-def _bookings_to_date(movements: DataFrame, valuation_date: date) -> DataFrame:
-    return each_once(booked_before(movements, valuation_date + timedelta(days=1)), "claim_id", "booked_at", *CHANGES)
+def _bookings_to_date(movements: DataFrame, valuation_date: date, *columns: ColumnOrName) -> DataFrame:
+    """Each booking up to the valuation date once. Periods rather than instants make for a lighter shuffle."""
+    return each_once(booked_before(movements, valuation_date + timedelta(days=1)), *columns)
 
 
 def cumulative_development(claims: DataFrame, movements: DataFrame, months: int, valuation_date: date) -> DataFrame:
@@ -26,9 +27,10 @@ def cumulative_development(claims: DataFrame, movements: DataFrame, months: int,
 
     A booking made before its loss period counts from age 0.
     """
+    booked = period_index(utc_date("booked_at"), months).alias("booked")
     per_claim = (
-        _bookings_to_date(movements, valuation_date)
-        .groupBy("claim_id", period_index(utc_date("booked_at"), months).alias("booked"))
+        _bookings_to_date(movements, valuation_date, "claim_id", booked, *CHANGES)
+        .groupBy("claim_id", "booked")
         .agg(*totals(*CHANGES))
         .withColumn("first_booked", F.min("booked").over(Window.partitionBy("claim_id")))
     )
@@ -94,10 +96,10 @@ def loss_ratio_development(policies: DataFrame, movements: DataFrame, valuation_
     It sets what had been booked on the policies by then against what they had earned by then.
     """
     cohort = ["line_of_business", "underwriting_year"]
-    to_date = booked_before(movements, valuation_date + timedelta(days=1)).withColumn("incurred", incurred_change())
+    quarter = period_index(utc_date("booked_at"), QUARTER).alias("period")
     booked = (
-        each_once(to_date, "policy_id", "booked_at", "incurred")
-        .groupBy("policy_id", period_index(utc_date("booked_at"), QUARTER).alias("period"))
+        _bookings_to_date(movements, valuation_date, "policy_id", quarter, incurred_change().alias("incurred"))
+        .groupBy("policy_id", "period")
         .agg(*totals("incurred"))
         .join(policies.select("policy_id", *cohort), "policy_id")
     )
@@ -116,9 +118,10 @@ def loss_ratio_development(policies: DataFrame, movements: DataFrame, valuation_
 
 def reserve_development(claims: DataFrame, movements: DataFrame, valuation_date: date) -> DataFrame:
     """Split this year's change in incurred loss into new claims and changed estimates on known ones."""
-    this_year = F.col("booked_at") >= instant(date(valuation_date.year, 1, 1))
+    recent = F.col("booked_at") >= instant(date(valuation_date.year, 1, 1))
+    this_year = F.col("this_year")
     per_claim = (
-        _bookings_to_date(movements, valuation_date)
+        _bookings_to_date(movements, valuation_date, "claim_id", recent.alias("this_year"), *CHANGES)
         .groupBy("claim_id")
         .agg(
             F.bool_or(~this_year).alias("known"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.basis import LARGE_LOSS_THRESHOLD, ROUNDING_TOLERANCE
 from lossbook.functions.dates import instant, utc_date
 from lossbook.functions.money import MONEY
-from lossbook.functions.values import or_zero, total, totals
+from lossbook.functions.values import ColumnOrName, or_zero, total, totals
 from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
 from lossbook.operators.merging import beside_changes
@@ -26,7 +26,7 @@ BOOKING_ORDER = ("booked_at", "movement_id")
 LATE_AFTER_HOURS = 24
 
 
-def each_once(movements: DataFrame, *columns: str) -> DataFrame:
+def each_once(movements: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns of every booking, however often it was delivered."""
     return movements.select("movement_id", *columns).distinct()
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, Targets
-from lossbook.functions.money import percent_text, ratio, ratio_sql, rounded
-from lossbook.functions.values import ColumnOrName, mapped, or_zero
+from lossbook.functions.money import percent_text, ratio, ratio_sql, rounded, target_ratio
+from lossbook.functions.values import ColumnOrName, or_zero
 from lossbook.operators.metric_view import MetricView, column_name
 from lossbook.operators.skew import lookup
 from lossbook.operators.views import EARNED, INCURRED, WRITTEN
@@ -93,7 +93,7 @@ def executive_readout(view: MetricView, targets: Targets = TARGET_LOSS_RATIOS) -
         YEAR,
         "loss_ratio",
         "prior_loss_ratio",
-        mapped("line_of_business", targets).alias("target"),
+        target_ratio(targets).alias("target"),
         F.col("claim_frequency").alias("frequency"),
         F.col("claim_severity").alias("severity"),
         "combined_ratio",
@@ -108,7 +108,7 @@ def above_target(view: MetricView, targets: Targets = TARGET_LOSS_RATIOS) -> Dat
     """
     lines = view.query(["Loss Ratio"], [YEAR, "Line of Business"], where={"Line of Business": list(targets)})
     shown = rounded("loss_ratio", 4).cast("decimal(34,4)")
-    gaps = lines.withColumns({"loss_ratio": shown, "target": mapped("line_of_business", targets)})
+    gaps = lines.withColumns({"loss_ratio": shown, "target": target_ratio(targets)})
     above = gaps.withColumn("gap", F.col("loss_ratio") - F.col("target")).where(F.col("gap") > 0)
     return above.withColumn("gap_rank", F.rank().over(Window.partitionBy(YEAR).orderBy(F.desc("gap"))))
 

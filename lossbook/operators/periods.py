@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, TERM_DAYS, TERM_MONTHS, Targets
 from lossbook.functions.dates import QUARTER, period_end, period_index, period_start
-from lossbook.functions.money import ratio, rounded
-from lossbook.functions.values import mapped, or_zero, sums, total, totals
+from lossbook.functions.money import ratio, rounded, target_ratio
+from lossbook.functions.values import or_zero, sums, total, totals
 from lossbook.operators.claims import claims_per_policy
 from lossbook.operators.frames import fill_periods, union_all
 from lossbook.operators.policies import earned_at, explode_months, monthly_premium, scheduled_months
@@ -44,6 +44,8 @@ def period_loss_ratio(
     policies: DataFrame, claims: DataFrame, grains: Sequence[str], by: Sequence[str], valuation_date: date
 ) -> DataFrame:
     """Losses by their date over the premium scheduled for that ``month``, ``quarter`` or ``year``."""
+    if not grains or set(grains) - {"month", "quarter", "year"}:
+        raise ValueError(f"Premium is scheduled by the month, so it cannot be reported by {list(grains)}")
     periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start")) for grain in grains]
     amounts = _monthly_amounts(policies, claims, by, valuation_date).select("*", F.inline(F.array(*periods)))
     summed = amounts.groupBy("grain", "period_start", *by).agg(*totals("earned_premium", "incurred_loss"))
@@ -91,7 +93,7 @@ def quarter_underperformers(
         {
             "loss_ratio": rounded(ratio("incurred_loss", "earned_premium"), 4),
             "book_loss_ratio": rounded(ratio(F.sum("incurred_loss").over(book), F.sum("earned_premium").over(book)), 4),
-            "target": mapped("line_of_business", targets),
+            "target": target_ratio(targets),
         }
     )
     over_target, over_book = F.col("loss_ratio") > F.col("target"), F.col("loss_ratio") > F.col("book_loss_ratio")

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pytest import approx
+from pytest import approx, raises
 
 from lossbook.book import Book
 from lossbook.operators.calibration import calibrate_losses
@@ -76,6 +76,15 @@ def test_a_calibrated_book_is_on_target_and_passes_the_rules(spark, five_policie
 def test_targets_are_a_parameter(spark, five_policies_dir):
     above = portfolio.above_target(spark, five_policies_dir, targets={"Motor": Decimal("0.6557")})
     assert above.collect() == [(2024, "Motor", 0.75, 0.6557, 0.0943, 1)]
+    calibrated = keyed(calibration.calibrate_losses(spark, five_policies_dir, targets={"Motor": 0.7}), "claim_id")
+    assert (calibrated["k1"]["incurred_loss"], calibrated["k4"]["incurred_loss"]) == (505, 250_000)
+
+
+def test_periods_are_made_of_whole_months(spark, five_policies_dir):
+    years = periods.period_loss_ratio(spark, five_policies_dir, grains=["year"])
+    assert keyed(years, "line_of_business", "period_start")["Motor", date(2024, 1, 1)]["loss_ratio"] == 0.75
+    with raises(ValueError, match="week"):
+        periods.period_loss_ratio(spark, five_policies_dir, grains=["week"])
 
 
 def test_the_move_in_loss_ratio_is_split_three_ways(spark, five_policies_dir):
