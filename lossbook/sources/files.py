@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of the earlier one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_marker(spark: SparkSession, path: str, number: int = 0) -> None:
     """Mark a step as finished with a small file, which can record a number."""
     file_system, location = _locate(spark, path)
