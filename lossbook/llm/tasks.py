@@ -47,6 +47,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with no column of the rows."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in itertools.count() if (name := f"_{stem}_{number}") not in taken)
+
+
+def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
@@ -57,8 +67,7 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
-            typed = [pa.array(column, field.type) for column, field in zip(columns, target, strict=True)]
-            yield pa.record_batch(typed, target)
+            yield _batch(columns, target)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
@@ -79,6 +88,27 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
 
 
+def with_text_columns(
+    docs: DataFrame, work: Callable[[pa.Array], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Add columns worked out from slices of ``text``, in place of any with the same names.
+
+    Only the text goes to Python. The other columns wait in the JVM.
+    """
+    ship_package(docs.sparkSession)
+    struct = StructType.fromDDL(schema)
+    target = to_arrow_schema(struct)
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts.fill_null("")})], slice_bytes)
+        return pa.concat_batches([_batch(work(part["text"]), target) for part in slices]).to_struct_array()
+
+    # Spark would otherwise copy the call into every filter on its result, and run it twice.
+    added = F.arrow_udf(run, struct).asNondeterministic()(F.col("text").cast("string"))
+    holder = unused_name(docs, "added")
+    return docs.withColumn(holder, added).withColumns({name: F.col(holder)[name] for name in struct.names}).drop(holder)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
