@@ -4,12 +4,23 @@ The folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels(do
 ``embeddings(vec_id, embedding)`` as Parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.exact_search import exact_top_k
+from lossbook.llm.language_id import LanguageModel
+from lossbook.llm.mixing import mix_sources
+from lossbook.llm.near_dedup import near_duplicates
 from lossbook.llm.packing import cut_pieces, pack
+from lossbook.llm.quantised_search import nearest_neighbours
+from lossbook.llm.secret_scan import BASE_KINDS, find_secrets
+from lossbook.llm.substring_dedup import dedup_substrings
 from lossbook.llm.token_shards import TokenShards
 from lossbook.llm.tokenizing import tokenizer_file
+from lossbook.llm.toxicity import ToxicityModel
+from lossbook.llm.vector_tiles import is_finite_vector
 from lossbook.sources.inputs import input_path
 from lossbook.sources.workspace import job_folder
 
@@ -19,6 +30,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def statement(name: str) -> str:
+    """Plain DuckDB SQL for the result of one of these functions, where SQL can state it."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, exactly, on components in whole 256ths."""
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    vectors = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a mix that tempers the large sources."""
+    return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -30,8 +68,50 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, with a model that has not seen the labels of one fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _fold(5) == 0
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that has not seen one quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def write_token_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token shards, and read back each one's position, length and checksum."""
     docs, folder = read_table(spark, data_dir, "documents"), job_folder(spark, output_dir, "token_shards")
     shards = TokenShards.write(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occurred before, and where they were."""
+    return dedup_substrings(read_table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, at a similarity of 0.85 over five-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the three base kinds."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [kind.name for kind in BASE_KINDS]
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
