@@ -1,14 +1,15 @@
 """Scoring texts for toxicity after undoing leetspeak, spacing and repetition.
 
 One insult makes a text toxic, however long it is. So the classifier is a noisy-OR: each cue that a restored
-text holds has its own chance of making it toxic. Cues are whole words and pieces of four or five characters,
-and are learned from labels alone; there is no word list.
+text holds has its own chance of making it toxic, and ``n`` occurrences count as ``1 + ln(n)`` tries. Cues are
+whole words, their beginnings and pieces of five characters. They are learned from labels; there is no word list.
 """
 
 import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import GOLDEN, binary_column, bounds_of, bytes_of, gather, mix, owners, ranges, run_bounds, sums
+from lossbook.llm.arrays import GOLDEN, binary_column, bounds_of, bytes_of, gather, mix, owners, ranges
 from lossbook.llm.deobfuscation import DECODING_BYTES, CharacterModel, Restored
 from lossbook.llm.letters import BLANK, ngram_hashes
 from lossbook.llm.tasks import map_texts, texts_of, with_text_columns
@@ -24,8 +25,8 @@ from lossbook.sources.workspace import materialize
 
 MAX_CUES = 1024
 
-_CANDIDATES = 8 * MAX_CUES
-_PIECE_LENGTHS = (4, 5)
+_CANDIDATES = 4 * MAX_CUES
+_PIECE_LENGTH = 5
 # A cue must explain this many toxic texts, and this share of them, beyond what any one stronger cue explains.
 _LEAST_SUPPORT = 3
 _LEAST_SUPPORT_SHARE = 0.003
@@ -60,14 +61,15 @@ class ToxicityModel:
         support = max(_LEAST_SUPPORT, math.ceil(_LEAST_SUPPORT_SHARE * toxic))
 
         shared = docs.sparkSession.sparkContext.broadcast(characters)
-        candidates, uses = _candidates(sample, shared, (toxic + 0.5) / (toxic + clean + 1), support)
-        kept, holds = _distinct_cues(_presence(sample.where("toxic"), shared, candidates), len(candidates), support)
-        return cls(characters, candidates[kept], *_fit_noisy_or(holds, uses[kept], toxic + clean))
+        candidates, all_tries = _candidates(sample, shared, (toxic + 0.5) / (toxic + clean + 1), support)
+        tries = _tries_per_text(sample.where("toxic"), shared, candidates)
+        kept = _distinct_cues(tries, all_tries, support)
+        return cls(characters, candidates[kept], *_fit_noisy_or(tries[:, kept], all_tries[kept], toxic + clean))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        text, cue = _held(Restored.of(texts, self.characters), self.cues)[:2]
-        escapes = np.bincount(text, np.log1p(-self.chances)[cue], len(texts))
+        held = _Held.of(Restored.of(texts, self.characters), self.cues)
+        escapes = np.bincount(held.text, held.tries * np.log1p(-self.chances)[held.cue], len(texts))
         return -np.expm1(escapes + math.log1p(-self.leak))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -81,84 +83,97 @@ class ToxicityModel:
 
 
 def _features(restored: Restored) -> tuple[np.ndarray, np.ndarray]:
-    """Per position of the restored spans, the hashes of the word and pieces that start there, and which do."""
+    """Per position of the restored spans, the hashes of its word so far and of the piece from there, if any."""
     points = restored.points
     starts, ends = (np.flatnonzero(np.diff(points == BLANK)) + 1).reshape(-1, 2).T
-    spelled = mix(points[points != BLANK] + GOLDEN * ranges(0 * starts + 1, ends - starts).astype(np.uint64))
-    words = np.zeros(len(points), np.uint64)
-    words[starts] = sums(spelled, bounds_of(ends - starts))
-    hashes, present = zip((words, words != 0), *ngram_hashes(points, _PIECE_LENGTHS))
+    # With the blank after it, a beginning is the whole word.
+    lengths = ends - starts + 1
+    places, depth = ranges(starts, lengths), ranges(np.ones_like(starts), lengths)
+    spelled = mix(points[places] + GOLDEN * depth.astype(np.uint64))
+    so_far, beginnings = spelled.cumsum(), np.zeros(len(points), np.uint64)
+    beginnings[places] = (so_far - np.repeat((so_far - spelled)[depth == 1], lengths)) * (depth >= 3)
+    hashes, present = zip((beginnings, beginnings != 0), *ngram_hashes(points, [_PIECE_LENGTH]))
     return np.column_stack(hashes).view(np.int64), np.column_stack(present)
 
 
-def _held(restored: Restored, cues: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a text and the number of a cue that it holds, and the cues: by default all features."""
-    hashes, present = _features(restored)
-    found, span = pa.array(hashes[present]), owners(restored.bounds)[np.nonzero(present)[0]]
-    cues = found.unique().to_numpy() if cues is None else cues
-    number = pc.index_in(found, pa.array(cues)).fill_null(-1).to_numpy()
-    per_span = np.bincount(span[number >= 0], minlength=len(restored.bounds) - 1)
+class _Held(NamedTuple):
+    """Distinct pairs of a ``text`` and the number of a ``cue`` in it, with their ``tries``, and the cues' hashes."""
 
-    uses = np.flatnonzero(per_span[restored.spans.codes])
-    cue, bounds = gather(number[number >= 0], bounds_of(per_span), restored.spans.codes[uses])
-    text = np.repeat(np.searchsorted(restored.spans.bounds, uses, "right") - 1, np.diff(bounds))
-    pairs = np.sort((text << 32) | cue)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF, cues
+    text: np.ndarray
+    cue: np.ndarray
+    tries: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, restored: Restored, cues: np.ndarray | None = None) -> "_Held":
+        """Find the given cues, or else all features."""
+        hashes, present = _features(restored)
+        found, span = pa.array(hashes[present]), owners(restored.bounds)[np.nonzero(present)[0]]
+        cues = found.unique().to_numpy() if cues is None else cues
+        number = pc.index_in(found, pa.array(cues)).fill_null(-1).to_numpy()
+        per_span = np.bincount(span[number >= 0], minlength=len(restored.bounds) - 1)
+
+        uses = np.flatnonzero(per_span[restored.spans.codes])
+        cue, bounds = gather(number[number >= 0], bounds_of(per_span), restored.spans.codes[uses])
+        text = np.repeat(np.searchsorted(restored.spans.bounds, uses, "right") - 1, np.diff(bounds))
+        pairs, occurrences = np.unique((text << 32) | cue, return_counts=True)
+        return cls(pairs >> 32, pairs & 0xFFFFFFFF, 1 + np.log(occurrences), cues)
 
 
 def _candidates(sample: DataFrame, characters, base_rate: float, support: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go most clearly with toxicity, strongest first, and how many texts hold each."""
+    """The features that go most clearly with toxicity, strongest first, and their tries in all texts."""
 
     def count(batch: pa.RecordBatch) -> Sequence:
-        text, feature, hashes = _held(Restored.of(batch["text"], characters.value))
-        tally = functools.partial(np.bincount, minlength=len(hashes))
-        return hashes, tally(feature), tally(feature[batch["toxic"].to_numpy(zero_copy_only=False)[text]])
-
-    counts = map_texts(sample, count, "feature long, uses long, toxic long", DECODING_BYTES).groupBy("feature")
-    totals = counts.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
-    uses, toxic, clean = F.col("uses"), F.col("toxic"), F.col("uses") - F.col("toxic")
-    evidence = toxic * F.log(toxic / uses / base_rate) + clean * F.log(F.greatest(clean, F.lit(1)) / uses / (1 - base_rate))
-    likely = totals.where((toxic >= support) & (toxic > uses * (1 + base_rate) / 2)).withColumn("evidence", evidence)
-    best = likely.orderBy(F.desc("evidence"), "feature").limit(_CANDIDATES).toArrow()
-    best = best.filter(pc.field("evidence") >= _LEAST_EVIDENCE)
-    return best["feature"].to_numpy(), best["uses"].to_numpy()
-
-
-def _presence(texts: DataFrame, characters, candidates: np.ndarray) -> np.ndarray:
-    """One bitmap of candidates per sampled text: at most a kilobyte each."""
-    width = len(candidates) // 8 + 1
-
-    def mark(batch: pa.RecordBatch) -> Sequence:
-        text, cue, _ = _held(Restored.of(batch["text"], characters.value), candidates)
-        bitmaps = np.zeros((len(batch), width), np.uint8)
-        np.bitwise_or.at(bitmaps, (text, cue >> 3), (1 << (cue & 7)).astype(np.uint8))
-        return [binary_column(bitmaps.ravel(), width * np.arange(len(batch) + 1))]
-
-    bitmaps = map_texts(texts, mark, "bitmap binary", DECODING_BYTES).toArrow()["bitmap"].combine_chunks()
-    return bytes_of(bitmaps.sort())[0].reshape(-1, width)
-
-
-def _distinct_cues(bitmaps: np.ndarray, candidates: int, support: int) -> tuple[list[int], np.ndarray]:
-    """Drop candidates that only echo a stronger one: other pieces of a word, or the rare words of near copies.
-
-    Returns the numbers of the others, and which texts hold them.
-    """
-    kept, holds = [], np.zeros((len(bitmaps), MAX_CUES), bool)
-    for candidate in range(candidates):
-        texts = np.flatnonzero(bitmaps[:, candidate >> 3] & (1 << (candidate & 7)))
-        if len(kept) < MAX_CUES and len(texts) - holds[texts, : len(kept)].sum(axis=0).max(initial=0) >= support:
-            holds[texts, len(kept)] = True
+        held = _Held.of(Restored.of(batch["text"], characters.value))
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[held.text]
+        tally = functools.partial(np.bincount, held.cue, minlength=len(held.hashes))
+        return held.hashes, tally(held.tries), tally(held.tries * toxic), tally(toxic)
+
+    counts = map_texts(sample, count, "feature long, tries double, toxic double, texts double", DECODING_BYTES)
+    # Rounding keeps the order of summing from deciding ties.
+    totals = counts.groupBy("feature").agg(*[F.round(F.sum(name), 6).alias(name) for name in counts.columns[1:]])
+    tries, toxic, clean = F.col("tries"), F.col("toxic"), F.col("tries") - F.col("toxic")
+    evidence = toxic * F.log(toxic / tries / base_rate) + clean * F.log((clean + 1e-9) / tries / (1 - base_rate))
+    likely = totals.where((F.col("texts") >= support) & (toxic > tries * (1 + base_rate) / 2))
+    best = likely.withColumn("evidence", evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
+    table = best.orderBy(F.desc("evidence"), "feature").limit(_CANDIDATES).toArrow()
+    return table["feature"].to_numpy(), table["tries"].to_numpy()
+
+
+def _tries_per_text(texts: DataFrame, characters, candidates: np.ndarray) -> np.ndarray:
+    """The tries of each candidate in each sampled text, at most 8 KB a text, in an order of their own."""
+    width = max(len(candidates), 1)
+
+    def tabulate(batch: pa.RecordBatch) -> Sequence:
+        held = _Held.of(Restored.of(batch["text"], characters.value), candidates)
+        tries = np.zeros((len(batch), width), np.float16)
+        tries[held.text, held.cue] = held.tries
+        return [binary_column(tries.view(np.uint16).ravel(), width * np.arange(len(batch) + 1))]
+
+    rows = map_texts(texts, tabulate, "tries binary", DECODING_BYTES).toArrow()["tries"].sort().combine_chunks()
+    return bytes_of(rows)[0].view(np.float16).reshape(-1, width)
+
+
+def _distinct_cues(tries: np.ndarray, all_tries: np.ndarray, support: int) -> list[int]:
+    """The candidates that do not just echo a stronger and no less precise one, as the rare words of near copies do."""
+    kept, holds = [], tries > 0
+    toxic = tries.sum(axis=0, dtype=float)
+    for candidate, total in enumerate(all_tries):
+        texts = np.flatnonzero(holds[:, candidate])
+        rivals = np.array(kept, int)[toxic[kept] / all_tries[kept] >= toxic[candidate] / (total + 2)]
+        if len(kept) < MAX_CUES and len(texts) - holds[np.ix_(texts, rivals)].sum(axis=0).max(initial=0) >= support:
             kept.append(candidate)
-    return kept, holds[:, : len(kept)]
+    return kept
 
 
-def _fit_noisy_or(holds: np.ndarray, uses: np.ndarray, texts: int) -> tuple[np.ndarray, float]:
-    """Each cue's chance and the leak, by expectation-maximisation. Clean texts matter only through ``uses``."""
-    text, cue = np.nonzero(holds)
-    chances, leak = holds.sum(axis=0) / (uses + 0.5), (len(holds) + 0.1) / (texts + 1)
+def _fit_noisy_or(toxic_tries: np.ndarray, all_tries: np.ndarray, texts: int) -> tuple[np.ndarray, float]:
+    """Each cue's chance and the leak, by expectation-maximisation. Clean texts matter only through ``all_tries``."""
+    text, cue = np.nonzero(toxic_tries)
+    tries, toxic = toxic_tries[text, cue].astype(float), len(toxic_tries)
+    chances, leak = np.full(len(all_tries), 0.9), (toxic + 0.1) / (texts + 1)
     for _ in range(_EM_STEPS):
-        blame = -1 / np.expm1(np.bincount(text, np.log1p(-chances)[cue], len(holds)) + math.log1p(-leak))
-        chances = np.minimum(chances * np.bincount(cue, blame[text], len(uses)) / uses, uses / (uses + 0.5))
+        blame = -1 / np.expm1(np.bincount(text, tries * np.log1p(-chances)[cue], toxic) + math.log1p(-leak))
+        blamed = chances * np.bincount(cue, tries * blame[text], len(all_tries))
+        chances = np.minimum(blamed / all_tries, all_tries / (all_tries + 0.5))
         leak = (leak * blame.sum() + 0.1) / (texts + 1)
     return chances, float(leak)
