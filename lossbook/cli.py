@@ -19,6 +19,7 @@ from lossbook.job import all_jobs
 from lossbook.operators.metric_view import FieldNameError
 from lossbook.session import build_session
 from lossbook.sources.inputs import MissingColumnsError
+from lossbook.streaming.intake import SettingsChangedError
 
 
 def _settings_file(path: str) -> Mapping:
@@ -78,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
         report = inspect.unwrap(all_jobs()[name])(build_session(), data_dir, **options)
-    except (FieldNameError, MissingColumnsError, UnknownKeysError) as error:
+    except (FieldNameError, MissingColumnsError, SettingsChangedError, UnknownKeysError) as error:
         raise SystemExit(f"{name}: {error}") from error
     if save_to:
         report.write.parquet(save_to)

@@ -15,6 +15,8 @@ from lossbook.basis import Targets
 from lossbook.functions.values import ColumnOrName, column, mapped, quotient
 
 MONEY = DecimalType(18, 2)
+# For sums that are stored and added to again, whose type would otherwise widen every time.
+TOTAL = DecimalType(30, 2)
 
 # Generous bounds on the error that a few double operations leave behind.
 _RELATIVE_NOISE = 1e-14

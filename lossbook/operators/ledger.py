@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lossbook.basis import LARGE_LOSS_THRESHOLD, ROUNDING_TOLERANCE
 from lossbook.functions.dates import instant, utc_date
-from lossbook.functions.money import MONEY
+from lossbook.functions.money import MONEY, TOTAL
 from lossbook.functions.values import ColumnOrName, or_zero, total, totals
 from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
@@ -156,14 +156,29 @@ def large_loss_alerts(bookings: DataFrame, threshold: int = LARGE_LOSS_THRESHOLD
         "movement_id",
         "policy_id",
         "booked_at",
-        F.col("reached").alias("incurred_at_alert"),
-        F.col("now").alias("current_incurred"),
+        F.col("reached").cast(TOTAL).alias("incurred_at_alert"),
+        F.col("now").cast(TOTAL).alias("current_incurred"),
     )
     over = running.rows().where(F.col("reached") >= threshold)
     first = over.groupBy("claim_id").agg(F.min_by(alert, F.struct(*BOOKING_ORDER)).alias("alert"))
     return first.select("claim_id", "alert.*")
 
 
+def running_totals(bookings: DataFrame) -> DataFrame:
+    """Per claim, its ``incurred`` loss so far and the position of its ``last`` booking."""
+    last = F.max(F.struct(*BOOKING_ORDER)).alias("last")
+    return bookings.groupBy("claim_id").agg(F.sum(incurred_change()).cast(TOTAL).alias("incurred"), last)
+
+
+def condensed_history(claims: DataFrame) -> DataFrame:
+    """One or two bookings per claim that lead to the same ``alert`` and :func:`running_totals` as all of its own."""
+    raised, last = F.col("alert.incurred_at_alert"), F.col("last")
+    first = claims.where(raised.isNotNull()).select("claim_id", "alert.*", raised.alias("reserve_change"))
+    rest = claims.where(~last.movement_id.eqNullSafe(F.col("alert.movement_id")))
+    since = rest.select("claim_id", "last.*", (F.col("incurred") - or_zero(raised)).alias("reserve_change"))
+    return union_all([first, since]).select("claim_id", "policy_id", *BOOKING_ORDER, "reserve_change")
+
+
 def as_arrivals(bookings: DataFrame) -> DataFrame:
     """Each booking as its contribution to the freshness of the UTC day on which it was booked."""
     delay = F.unix_micros("received_at") - F.unix_micros("booked_at")

@@ -31,6 +31,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_marker(spark: SparkSession, path: str, number: int = 0) -> None:
     """Mark a step as finished with a small file, which can record a number."""
     file_system, location = _locate(spark, path)

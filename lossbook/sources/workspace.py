@@ -4,9 +4,13 @@ Everything that a job is not told to store elsewhere goes under ``spark.checkpoi
 is shared by the whole cluster, so no result is lost with an executor.
 """
 
+import itertools
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,8 @@ from lossbook.sources.files import join_path
 
 log = logging.getLogger(__name__)
 
+_reused_scratch: ContextVar[tuple[str, Iterator[int]] | None] = ContextVar("reused_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -46,9 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and choose joins by its true size.
     """
+    if reused := _reused_scratch.get():
+        folder, numbers = reused
+        return store(rows, folder, str(next(numbers)))
     return store(rows, join_path(shared_folder(rows.sparkSession), "lossbook", "scratch"), uuid.uuid4().hex)
 
 
+@contextmanager
+def reusing_scratch(folder: str) -> Iterator[None]:
+    """Number the scratch tables of a step from 0 in one folder, so that each run of it replaces those of the last."""
+    token = _reused_scratch.set((folder, itertools.count()))
+    try:
+        yield
+    finally:
+        _reused_scratch.reset(token)
+
+
 def report_errors(rows: DataFrame, folder: str, name: str) -> int:
     """Store faulty rows under ``<folder>/errors/<name>``, and log and return their number."""
     errors = join_path(folder, "errors")

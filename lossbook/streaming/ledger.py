@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lossbook.basis import LARGE_LOSS_THRESHOLD, VALUATION_DATE
 from lossbook.book import Book
@@ -17,12 +16,31 @@ from lossbook.functions.values import sums, totals
 from lossbook.job import job
 from lossbook.operators import ledger
 from lossbook.operators.frames import union_all
-from lossbook.operators.quality import check_foreign_key
 from lossbook.operators.skew import lookup
-from lossbook.sources.files import join_path
-from lossbook.sources.inputs import read_input, stream_input
-from lossbook.sources.workspace import job_folder, materialize, store
-from lossbook.streaming.tables import FILES_PER_BATCH, Journal, LiveTable, run_stream, unseen
+from lossbook.sources.files import signature
+from lossbook.sources.inputs import input_path, read_input, stream_input
+from lossbook.sources.workspace import job_folder, materialize
+from lossbook.streaming.intake import FILES_PER_BATCH, follow
+from lossbook.streaming.tables import LiveTables
+
+
+def _edition(spark: SparkSession, data_dir: str) -> str:
+    """What tells one state of the policy table from another."""
+    _, changed_at, files, size = signature(spark, input_path(data_dir, "policies"))
+    return f"{files} files of {size} bytes, changed at {changed_at}"
+
+
+def _policies_for(tables: LiveTables, policies: DataFrame, edition: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``policies`` that include the ``wanted`` ones.
+
+    The first batch reads the table itself. If more follow, it is stored once by key, and they read only their part.
+    """
+    if not tables.version:
+        return policies
+    if tables.notes.get("policies") != edition:
+        tables.replace("policies", policies, key="policy_id")
+        tables.notes["policies"] = edition
+    return tables.matching("policies", wanted)
 
 
 @job
@@ -38,30 +56,21 @@ def stream_movement_ingest(
 
     Returns monthly control totals, read back from the ``accepted`` and ``quarantined`` tables.
     """
-    folder = job_folder(spark, output_dir, "movement_ingest")
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
-    with_reason = StructType([*movements.schema, StructField("reason", StringType())])
-    tables = {
-        "accepted": Journal(spark, join_path(folder, "accepted"), movements.schema),
-        "quarantined": Journal(spark, join_path(folder, "quarantined"), with_reason),
-    }
-    policies = read_input(spark, data_dir, "policies")
+    policies, edition = read_input(spark, data_dir, "policies").select("policy_id"), _edition(spark, data_dir)
     reason = F.when(F.col("policy_id").isNull(), "missing_policy_id").when(F.col("unknown"), "unknown_policy")
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(tables: LiveTables, fresh: DataFrame) -> None:
         # Only the batch's distinct policy ids meet the policies. Its rows meet just the few unknown ones.
-        orphans = check_foreign_key(batch, policies, ["policy_id"]).select("policy_id", F.lit(True).alias("unknown"))
-        checked = lookup(batch, store(orphans, folder, "unknown_in_last_batch"), "policy_id", spread_by="movement_id")
-        routed = checked.select(*batch.columns, reason.alias("reason"))
-        parts = {
-            "accepted": routed.where(F.col("reason").isNull()).drop("reason"),
-            "quarantined": routed.where(F.col("reason").isNotNull()),
-        }
-        for name, rows in parts.items():
-            tables[name].append(unseen(rows, batch_id, "movement_id", list(tables.values())), batch_id)
-
-    run_stream(movements, land, folder, every)
-    landed = union_all(table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
+        named = fresh.select("policy_id").dropna().distinct()
+        unknown = materialize(named.join(_policies_for(tables, policies, edition, named), "policy_id", "left_anti"))
+        checked = lookup(fresh, unknown.withColumn("unknown", F.lit(True)), "policy_id", spread_by="movement_id")
+        routed = checked.select(*fresh.columns, reason.alias("reason"))
+        tables.append("accepted", routed.where(F.col("reason").isNull()).drop("reason"))
+        tables.append("quarantined", routed.where(F.col("reason").isNotNull()))
+
+    tables = follow(movements, "movement_id", land, job_folder(spark, output_dir, "movement_ingest"), every)
+    landed = union_all(tables.read(name).withColumn("destination", F.lit(name)) for name in ("accepted", "quarantined"))
     months = landed.groupBy(F.trunc(utc_date("booked_at"), "month").alias("booked_month"), "destination")
     counts = [F.count("*").alias("movement_count"), F.count_distinct("claim_id").alias("claim_count")]
     return months.agg(*counts, *totals(*ledger.CHANGES))
@@ -79,23 +88,26 @@ def stream_loss_ratio(
 ) -> DataFrame:
     """Keep the booked loss ratio per line and underwriting year current as bookings arrive.
 
-    Premium is valued once, when the table is started. Each batch then only adds its bookings.
+    Premium is valued once, when the table is started. Each batch then only adds its bookings, so resuming
+    with another valuation date or other policies is refused.
     """
     group = ["line_of_business", "underwriting_year"]
     policies = Book.open(spark, data_dir, valuation_date).policies()
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     to_date = ledger.booked_before(movements, valuation_date + timedelta(days=1))
     changes = to_date.select("movement_id", "policy_id", ledger.incurred_change().alias("incurred_loss"))
+    terms, edition = policies.select("policy_id", *group), _edition(spark, data_dir)
 
-    def add_bookings(ratios: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
+    def add_bookings(tables: LiveTables, fresh: DataFrame) -> None:
         per_policy = fresh.groupBy("policy_id").agg(F.count("*").alias("movement_count"), *sums("incurred_loss"))
-        booked = per_policy.join(policies.select("policy_id", *group), "policy_id")
-        stacked = union_all([policies if ratios is None else ratios, booked])
+        booked = per_policy.join(_policies_for(tables, terms, edition, per_policy), "policy_id")
+        stacked = union_all([tables.read() if tables.version else policies, booked])
         summed = stacked.groupBy(*group).agg(*sums("earned_premium"), *totals("movement_count", "incurred_loss"))
-        return summed.withColumn("loss_ratio", ratio("incurred_loss", "earned_premium"))
+        tables.replace("table", summed.withColumn("loss_ratio", ratio("incurred_loss", "earned_premium")))
 
     folder = job_folder(spark, output_dir, "booked_loss_ratio")
-    return LiveTable(folder, changes, "movement_id", add_bookings).follow(every)
+    settings = {"valuation_date": valuation_date, "policies": edition}
+    return follow(changes, "movement_id", add_bookings, folder, every, settings).read()
 
 
 @job
@@ -110,21 +122,31 @@ def stream_large_loss_alerts(
 ) -> DataFrame:
     """Keep one alert per claim whose running incurred loss has reached the large-loss threshold.
 
-    A late booking can move or withdraw an alert, so each claim that a batch touches is reassessed
-    on all its bookings.
+    A claim carries on from its running total. Only if a booking arrives out of order, which can move or
+    withdraw an alert, is its history read again. Resuming with another threshold is refused.
     """
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     bookings = movements.select("movement_id", "claim_id", "policy_id", "booked_at", "paid_change", "reserve_change")
 
-    def reassess(alerts: DataFrame | None, fresh: DataFrame, journal: Journal) -> DataFrame:
-        if alerts is None:
-            return ledger.large_loss_alerts(fresh, threshold)
-        touched = fresh.select("claim_id").distinct()
-        histories = materialize(lookup(journal.read(), touched, "claim_id", spread_by="movement_id", how="left_semi"))
-        return alerts.join(touched, "claim_id", "left_anti").unionByName(ledger.large_loss_alerts(histories, threshold))
+    def reassess(tables: LiveTables, fresh: DataFrame) -> None:
+        relevant, alerted_before = fresh, None
+        if tables.version:
+            earliest = fresh.groupBy("claim_id").agg(F.min(F.struct(*ledger.BOOKING_ORDER)).alias("earliest"))
+            known = materialize(tables.matching("claims", earliest).join(earliest, "claim_id"))
+            in_order = F.col("earliest") > F.col("last")
+            reread = tables.matching("history", known.where(~in_order), spread_by="movement_id")
+            relevant = materialize(union_all([fresh, reread, ledger.condensed_history(known.where(in_order))]))
+            alerted_before = known.where(F.col("alert").isNotNull())
+
+        alerts = materialize(ledger.large_loss_alerts(relevant, threshold))
+        withdrawn = None if alerted_before is None else alerted_before.join(alerts, "claim_id", "left_anti")
+        tables.upsert("table", alerts, "claim_id", withdrawn)
+        beside = alerts.select("claim_id", F.struct(*alerts.drop("claim_id").columns).alias("alert"))
+        tables.upsert("claims", ledger.running_totals(relevant).join(beside, "claim_id", "left"), "claim_id")
+        tables.append("history", fresh, key="claim_id")
 
     folder = job_folder(spark, output_dir, "large_loss_alerts")
-    return LiveTable(folder, bookings, "movement_id", reassess).follow(every)
+    return follow(bookings, "movement_id", reassess, folder, every, {"threshold": threshold}).read()
 
 
 @job
@@ -140,9 +162,8 @@ def stream_ledger_freshness(
     movements = stream_input(spark, data_dir, "claim_movements", files_per_batch)
     bookings = movements.select("movement_id", "booked_at", "received_at", "paid_change", "reserve_change")
 
-    def add_arrivals(days: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
+    def add_arrivals(tables: LiveTables, fresh: DataFrame) -> None:
         arrivals = ledger.as_arrivals(fresh)
-        return ledger.daily_freshness(arrivals if days is None else days.unionByName(arrivals))
+        tables.replace("table", ledger.daily_freshness(tables.read().unionByName(arrivals) if tables.version else arrivals))
 
-    folder = job_folder(spark, output_dir, "ledger_freshness")
-    return LiveTable(folder, bookings, "movement_id", add_arrivals).follow(every)
+    return follow(bookings, "movement_id", add_arrivals, job_folder(spark, output_dir, "ledger_freshness"), every).read()

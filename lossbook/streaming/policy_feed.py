@@ -6,7 +6,8 @@ from lossbook.job import job
 from lossbook.operators.feed import as_versions, latest_versions
 from lossbook.sources.inputs import stream_input
 from lossbook.sources.workspace import job_folder
-from lossbook.streaming.tables import FILES_PER_BATCH, Journal, LiveTable
+from lossbook.streaming.intake import FILES_PER_BATCH, follow
+from lossbook.streaming.tables import LiveTables
 
 
 @job
@@ -25,8 +26,9 @@ def stream_policy_versions(
     """
     versions = as_versions(stream_input(spark, data_dir, "policy_feed", files_per_batch))
 
-    def upsert(current: DataFrame | None, fresh: DataFrame, _: Journal) -> DataFrame:
-        return latest_versions(fresh if current is None else current.unionByName(fresh))
+    def upsert(tables: LiveTables, fresh: DataFrame) -> None:
+        if tables.version:
+            fresh = fresh.unionByName(tables.matching("table", fresh.select("policy_id").distinct()))
+        tables.upsert("table", latest_versions(fresh), "policy_id")
 
-    folder = job_folder(spark, output_dir, "policy_versions")
-    return LiveTable(folder, versions, "feed_seq", upsert).follow(every)
+    return follow(versions, "feed_seq", upsert, job_folder(spark, output_dir, "policy_versions"), every).read()

@@ -1,143 +1,148 @@
-"""Tables that a stream feeds exactly once, however late or often its rows arrive.
+"""Tables that a stream keeps current at the cost of its changes, not of their size.
 
-There is no watermark, because nothing may be dropped for being late, and no ever-growing set of ids in
-executor state. Each micro-batch is checked against the ids already stored, and written to a folder
-named after the batch. A batch that is replayed after a stop replaces its own folder, so it neither
-loses nor doubles rows.
+A micro-batch writes only what it adds, changes or withdraws, as one more Parquet segment of each table.
+A small manifest then lists the segments, which publishes all tables of the batch at once. Readers merge the
+segments, so they always see the last batch. Size decides only when segments are compacted.
 """
 
 import itertools
-from collections.abc import Callable, Sequence
+import json
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lossbook.operators.frames import small_frame, union_all
-from lossbook.sources.files import exists, join_path, stored_bytes
-from lossbook.sources.snapshots import Snapshots
+from lossbook.operators.frames import union_all
+from lossbook.operators.skew import lookup
+from lossbook.sources.files import join_path, read_bytes, stored_bytes, write_bytes
 from lossbook.sources.workspace import store
 
-# A large backlog is worked off in batches of this many files, each committed by itself.
-FILES_PER_BATCH = 2_000
+# So many recent segments are compacted, once the oldest of them is no larger than the others together.
+# A row is thus rewritten, and a table has segments, only in proportion to the logarithm of its size.
+SEGMENTS_PER_MERGE = 4
 
-# A live table is rewritten after every batch while it is smaller than this. Beyond it, a rewrite
-# waits until the waiting rows are this share of its size, which keeps the cost per row constant.
-ALWAYS_REWRITE_BYTES = 1 << 30
-REWRITE_SHARE = 0.1
+# Keyed segments are sorted by one of these hash buckets, so that Parquet can skip the others.
+BUCKETS = 1 << 16
+_MOST_LISTED_BUCKETS = 4096
 
+# The current manifest, the one before it for readers still at work, and the one being written.
+_MANIFESTS = 3
+_BUCKET, _VERSION, _WITHDRAWN = "_bucket", "_version", "_withdrawn"
 
-def run_stream(rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None) -> None:
-    """Hand each micro-batch to ``handle``, resuming from the progress recorded in ``folder``.
-
-    Without ``every`` this returns once the input is worked off. With an interval such as
-    ``"1 minute"`` it keeps polling until the query is stopped.
-    """
-    progress = join_path(folder, "progress")
-    if exists(rows.sparkSession, folder) and not exists(rows.sparkSession, progress):
-        raise FileNotFoundError(f"{progress} is gone, so new batches would be taken for old ones; use a new folder")
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
-    writer.trigger(**trigger).start().awaitTermination()
-
-
-class Journal:
-    """An append-only Parquet table, partitioned by micro-batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, in place of any earlier attempt at it."""
-        store(rows, self._folder, f"batch={batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before one."""
-        if not exists(self._spark, self._folder):
-            return small_frame(self._spark, [], self._schema)
-        partitioned = StructType([*self._schema, StructField("batch", LongType())])
-        rows = self._spark.read.schema(partitioned).parquet(self._folder)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-    def paths_after(self, batch_id: int) -> list[str]:
-        """The folders of the later batches, found without listing the earlier ones."""
-        later = (join_path(self._folder, f"batch={number}") for number in itertools.count(batch_id + 1))
-        return list(itertools.takewhile(lambda path: exists(self._spark, path), later))
-
-    def read_after(self, batch_id: int) -> DataFrame:
-        """The rows of the later batches."""
-        paths = self.paths_after(batch_id)
-        if not paths:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-def unseen(batch: DataFrame, batch_id: int, row_id: str, journals: Sequence[Journal]) -> DataFrame:
-    """The rows of a batch that no earlier batch held, each once. Rows that share an id are copies.
-
-    Only the batch's range of ids is looked up. They are stored in order, so where ids rise with time,
-    Parquet statistics rule out all but the recent part of a journal.
-    """
-    fresh = batch.distinct()
-    if batch_id > 0:
-        lowest, highest = batch.agg(F.min(row_id), F.max(row_id)).first()
-        stored = union_all(journal.read(before=batch_id).select(row_id) for journal in journals)
-        fresh = fresh.join(stored.where(F.col(row_id).between(lowest, highest)), row_id, "left_anti")
-    return fresh.sortWithinPartitions(row_id)
 
+class LiveTables:
+    """The tables in a stream's folder, as of its last finished batch. There may be one writer at a time.
 
-class LiveTable:
-    """A table that is kept current by folding a stream's new rows into it.
+    What is written shows in this object at once, and to others after :meth:`commit`. Until then, a stop
+    leaves the earlier tables whole. Segments take turns in numbered folders, so those do not pile up.
 
-    Args:
-        stream: The rows, of which those that share a ``row_id`` are copies.
-        fold: Gives the new table from the current one (``None`` at first), the new rows, and the
-            journal of all rows so far.
+    Attributes:
+        version: How many commits there have been.
+        notes: Plain values that are committed together with the tables.
     """
 
-    _NAME = "table"
-
-    def __init__(
-        self,
-        folder: str,
-        stream: DataFrame,
-        row_id: str,
-        fold: Callable[[DataFrame | None, DataFrame, Journal], DataFrame],
-    ):
-        self._spark = stream.sparkSession
-        self._folder = folder
-        self._stream = stream
-        self._row_id = row_id
-        self._fold = fold
-        self._journal = Journal(self._spark, join_path(folder, "journal"), stream.schema)
-
-    def follow(self, every: str | None = None) -> DataFrame:
-        """Run the stream into the table, and return the table."""
-        run_stream(self._stream, self.add_batch, self._folder, every)
-        return self.read()
-
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Doing so again changes nothing."""
-        snapshots = Snapshots(self._spark, self._folder)
-        if batch_id <= snapshots.version:
-            return
-        self._journal.append(unseen(batch, batch_id, self._row_id, [self._journal]), batch_id)
-        if self._rewrite_is_due(snapshots):
-            snapshots.publish({self._NAME: self.read()}, version=batch_id)
-
-    def read(self) -> DataFrame:
-        """The current table: the last snapshot, with any later batches folded in."""
-        snapshots = Snapshots(self._spark, self._folder)
-        stored = snapshots.read(self._NAME) if snapshots.exists else None
-        if snapshots.exists and not self._journal.paths_after(snapshots.version):
-            return stored
-        return self._fold(stored, self._journal.read_after(snapshots.version), self._journal)
-
-    def _rewrite_is_due(self, snapshots: Snapshots) -> bool:
-        size = stored_bytes(self._spark, snapshots.path(self._NAME)) if snapshots.exists else 0
-        if size < ALWAYS_REWRITE_BYTES:
-            return True
-        waiting = sum(stored_bytes(self._spark, path) for path in self._journal.paths_after(snapshots.version))
-        return waiting >= size * REWRITE_SHARE
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        manifests = [{"version": 0, "notes": {}, "tables": {}}]
+        for slot in range(_MANIFESTS):
+            # A manifest that was being written at a stop is cut short, and so not valid JSON.
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                manifests.append(json.loads(read_bytes(spark, self._manifest_path(slot))))
+        manifests.sort(key=lambda manifest: manifest["version"])
+        self.version, self.notes, self._tables = (manifests[-1][part] for part in ("version", "notes", "tables"))
+        recent = (table for manifest in manifests[-2:] for table in manifest["tables"].values())
+        self._in_use = {path for table in recent for path, _ in table["segments"]}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def read(self, name: str = "table") -> DataFrame:
+        """The current rows of a table."""
+        return _visible(self._merged(name, self._scans(name)))
+
+    def matching(self, name: str, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The current rows of a keyed table that have one of some distinct keys.
+
+        Few keys read only their own buckets. ``spread_by`` is a column that varies within a key, if any does.
+        """
+        key, scans = self._tables[name]["key"], self._scans(name)
+        buckets = [str(bucket) for (bucket,) in keys.select(_bucket_of(key)).distinct().take(_MOST_LISTED_BUCKETS + 1)]
+        if len(buckets) <= _MOST_LISTED_BUCKETS:
+            scans = [scan.where(f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})") for scan in scans]
+        rows = lookup(union_all(scans), keys.select(key), key, spread_by=spread_by or key, how="left_semi")
+        return _visible(_latest(rows, key) if _VERSION in rows.columns else rows)
+
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Write a table anew. The rows may be computed from its earlier ones."""
+        self._add(name, rows, key, earlier=[])
+
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add rows to a table. With a ``key``, they can be found again by :meth:`matching`."""
+        self._add(name, rows, key, self._tables[name]["segments"] if name in self else [])
+        self._compact(name)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, withdrawn: DataFrame | None = None) -> None:
+        """Put rows in place of any with the same key, and take out the ``withdrawn`` keys. No key may repeat."""
+        changes = [rows.withColumn(_WITHDRAWN, F.lit(False))]
+        if withdrawn is not None:
+            changes.append(withdrawn.select(key, F.lit(True).alias(_WITHDRAWN)))
+        self.append(name, union_all(changes).withColumn(_VERSION, F.lit(self.version).cast("long")), key)
+
+    def commit(self) -> None:
+        """Publish everything that was written."""
+        self.version += 1
+        manifest = json.dumps({"version": self.version, "notes": self.notes, "tables": self._tables})
+        write_bytes(self._spark, self._manifest_path(self.version % _MANIFESTS), manifest.encode())
+
+    def _manifest_path(self, slot: int) -> str:
+        return join_path(self._folder, f"manifest-{slot}.json")
+
+    def _scans(self, name: str) -> list[DataFrame]:
+        reader = self._spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        return [reader.parquet(join_path(self._folder, path)) for path, _ in self._tables[name]["segments"]]
+
+    def _merged(self, name: str, scans: list[DataFrame]) -> DataFrame:
+        oldest, *later = scans
+        if _VERSION not in oldest.columns or not later:
+            return union_all(scans)
+        key = self._tables[name]["key"]
+        # The oldest segment is the largest, and need not be shuffled while the later ones are small.
+        return oldest.join(union_all(later), key, "left_anti").unionByName(_latest(union_all(later), key))
+
+    def _add(self, name: str, rows: DataFrame, key: str | None, earlier: list) -> None:
+        if key is not None:
+            rows = rows.withColumn(_BUCKET, _bucket_of(key)).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+        path = next(path for number in itertools.count() if (path := f"{name}/{number}") not in self._in_use)
+        self._in_use.add(path)
+        store(rows, self._folder, path)
+        segments = [*earlier, [path, stored_bytes(self._spark, join_path(self._folder, path))]]
+        self._tables[name] = {"key": key, "schema": rows.schema.jsonValue(), "segments": segments}
+
+    def _compact(self, name: str) -> None:
+        segments = self._tables[name]["segments"]
+        sizes = [size for _, size in segments]
+        for first in range(len(sizes) - SEGMENTS_PER_MERGE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                merged = self._merged(name, self._scans(name)[first:])
+                key = self._tables[name]["key"]
+                self._add(name, merged if key else _in_order(merged), key, segments[:first])
+                return
+
+
+def _bucket_of(key: str):
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _latest(changes: DataFrame, key: str) -> DataFrame:
+    return changes.groupBy(key).agg(F.max_by(F.struct(*changes.columns), _VERSION).alias("row")).select("row.*")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    current = rows.where(~F.col(_WITHDRAWN)) if _WITHDRAWN in rows.columns else rows
+    return current.drop(_BUCKET, _VERSION, _WITHDRAWN)
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Sort by the first column, which for a table of bookings or messages is their id."""
+    return rows.orderBy(rows.columns[0])

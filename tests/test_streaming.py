@@ -2,16 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from lossbook import crosscheck
 from lossbook.job import all_jobs
-from lossbook.sources.snapshots import Snapshots
-from lossbook.streaming import tables
-from lossbook.streaming.ledger import stream_large_loss_alerts
+from lossbook.streaming.intake import SettingsChangedError
+from lossbook.streaming.ledger import stream_large_loss_alerts, stream_loss_ratio, stream_movement_ingest
 from lossbook.streaming.policy_feed import stream_policy_versions
-from tests.books import awkward_book, rows
+from lossbook.streaming.tables import LiveTables
+from tests.books import FIVE_POLICY_BOOK, awkward_book, rows
 from tests.support import add_file, assert_same_rows, run_sql
 
 STREAMS = {name: run for name, run in all_jobs().items() if name.startswith("stream_")}
@@ -44,7 +45,7 @@ def test_small_batches_a_replay_and_late_copies_change_nothing(spark, inputs, tm
     catch_up()
 
 
-def test_a_stop_between_journal_and_table_doubles_nothing(spark, inputs, tmp_path, monkeypatch):
+def test_a_stop_between_writing_and_committing_doubles_nothing(spark, inputs, tmp_path, monkeypatch):
     feed = awkward_book()["policy_feed"]
     data_dir = inputs(policy_feed=feed[::2])
     stream_policy_versions(spark, data_dir, output_dir=tmp_path)
@@ -54,28 +55,77 @@ def test_a_stop_between_journal_and_table_doubles_nothing(spark, inputs, tmp_pat
         raise InterruptedError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Snapshots, "publish", stop)
+        patch.setattr(LiveTables, "commit", stop)
         stream_policy_versions(spark, data_dir, output_dir=tmp_path)
     expected = run_sql(crosscheck.statements()["stream_policy_versions"], data_dir)
     assert_same_rows(stream_policy_versions(spark, data_dir, output_dir=tmp_path), expected)
 
 
 def test_tables_without_their_progress_are_not_carried_on(spark, empty_dir, tmp_path):
-    (tmp_path / "policy_versions/journal").mkdir(parents=True)
+    (tmp_path / "policy_versions/seen").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="progress is gone"):
         stream_policy_versions(spark, empty_dir, output_dir=tmp_path)
 
 
-def test_a_large_table_is_not_rewritten_for_a_small_batch_yet_reads_current(spark, inputs, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "ALWAYS_REWRITE_BYTES", 1)
-    monkeypatch.setattr(tables, "REWRITE_SHARE", 1_000)
-    feed = awkward_book()["policy_feed"]
-    data_dir = inputs(policy_feed=feed[::3])
-    for start in (1, 2):
-        add_file(data_dir, "policy_feed", feed[start::3])
-    result = stream_policy_versions(spark, data_dir, output_dir=tmp_path, files_per_batch=1)
-    assert Snapshots(spark, tmp_path / "policy_versions").version == 0
-    assert_same_rows(result, run_sql(crosscheck.statements()["stream_policy_versions"], data_dir))
+def test_a_small_batch_costs_no_more_as_history_grows(spark, inputs, tmp_path, monkeypatch):
+    def messages(first: int, count: int) -> list[dict]:
+        numbers = range(first, first + count)
+        return [{"feed_seq": n, "changed_at": "2025-01-01", "policy_id": f"p{n % 20_000}", "broker": f"b{n}"} for n in numbers]
+
+    def bytes_read() -> int:
+        return sum(counters.getBytesRead() for counters in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def commit_and_measure(tables: LiveTables) -> None:
+        commit(tables)
+        costs.append((bytes_read(), len([*folder.glob("s*/[0-9]*"), *folder.glob("table/*")]), set(folder.glob("table/0/*"))))
+
+    data_dir, folder, costs, commit = inputs(), tmp_path / "policy_versions", [], LiveTables.commit
+    add_file(data_dir, "policy_feed", messages(0, 20_000))
+    monkeypatch.setattr(LiveTables, "commit", commit_and_measure)
+    stream_policy_versions(spark, data_dir, output_dir=tmp_path)
+    for batch in range(20):
+        add_file(data_dir, "policy_feed", messages(20_000 + batch, 1))
+    stream_policy_versions(spark, data_dir, output_dir=tmp_path, files_per_batch=1)
+
+    read, folders, first_files = zip(*costs)
+    assert read[20] - read[11] < 1.25 * (read[10] - read[1])
+    assert folders[20] <= folders[10] + 4 and first_files[20] == first_files[0]
+    expected = run_sql(crosscheck.statements()["stream_policy_versions"], data_dir)
+    assert_same_rows(LiveTables(spark, folder).read(), expected)
+
+
+def test_compaction_keeps_changes_and_withdrawals(spark, tmp_path):
+    expected = {}
+    for batch in range(9):
+        tables, keys = LiveTables(spark, tmp_path), range(batch, 5000 if batch == 0 else batch + 2)
+        changed = spark.range(keys.start, keys.stop).selectExpr("id", f"{batch} AS batch")
+        tables.upsert("table", changed, "id", withdrawn=spark.range(100 + batch, 101 + batch) if batch else None)
+        tables.commit()
+        expected = {key: value for key, value in expected.items() if key != 100 + batch} | dict.fromkeys(keys, batch)
+    assert dict(LiveTables(spark, tmp_path).read().collect()) == expected
+    assert dict(tables.matching("table", spark.range(4, 200, 100)).collect()) == {4: 4}
+
+
+def test_resuming_with_other_settings_is_refused(spark, inputs, tmp_path):
+    data_dir = inputs(policies=FIVE_POLICY_BOOK["policies"])
+    stream_loss_ratio(spark, data_dir, valuation_date=date(2025, 9, 30), output_dir=tmp_path)
+    with pytest.raises(SettingsChangedError, match="2025-09-30"):
+        stream_loss_ratio(spark, data_dir, output_dir=tmp_path)
+    add_file(data_dir, "policies", [{"policy_id": "new"}])
+    with pytest.raises(SettingsChangedError, match="2 files"):
+        stream_loss_ratio(spark, data_dir, valuation_date=date(2025, 9, 30), output_dir=tmp_path)
+    stream_large_loss_alerts(spark, data_dir, output_dir=tmp_path)
+    with pytest.raises(SettingsChangedError, match="threshold"):
+        stream_large_loss_alerts(spark, data_dir, threshold=1, output_dir=tmp_path)
+
+
+def test_new_bookings_are_checked_against_the_policies_of_their_day(spark, inputs, tmp_path):
+    data_dir = inputs()
+    for number in range(3):
+        add_file(data_dir, "policies", [{"policy_id": f"p{number}"}])
+        add_file(data_dir, "claim_movements", [{"movement_id": number, "policy_id": f"p{number}"}])
+        stream_movement_ingest(spark, data_dir, output_dir=tmp_path)
+    assert LiveTables(spark, tmp_path / "movement_ingest").read("accepted").count() == 3
 
 
 def test_a_continuous_run_keeps_its_table_current_until_it_is_stopped(spark, inputs, tmp_path):
@@ -90,7 +140,7 @@ def test_a_continuous_run_keeps_its_table_current_until_it_is_stopped(spark, inp
             query.processAllAvailable()
             add_file(data_dir, "policy_feed", feed[1::2])
             query.processAllAvailable()
-            live = Snapshots(spark, tmp_path / "policy_versions").read("table")
+            live = LiveTables(spark, tmp_path / "policy_versions").read()
             assert_same_rows(live, run_sql(crosscheck.statements()["stream_policy_versions"], data_dir))
         finally:
             query.stop()
@@ -109,10 +159,15 @@ def test_a_late_booking_moves_one_alert_and_withdraws_another(spark, inputs, tmp
     data_dir = inputs(claim_movements=on_time)
 
     def alerts():
-        result = stream_large_loss_alerts(spark, data_dir, output_dir=tmp_path)
-        return dict(result.select("claim_id", "movement_id").collect())
+        stream_large_loss_alerts(spark, data_dir, output_dir=tmp_path)
+        return dict(LiveTables(spark, tmp_path / "large_loss_alerts").read().select("claim_id", "movement_id").collect())
 
     assert alerts() == {"moved": 11, "withdrawn": 20, "stays": 30}
     late = rows(columns, (9, "moved", "2025-01-01", 50_000), (19, "withdrawn", "2025-01-01", -1))
     add_file(data_dir, "claim_movements", late)
     assert alerts() == {"moved": 10, "stays": 30}
+    in_order = rows(columns, (40, "withdrawn", "2025-05-01", 1), (41, "stays", "2025-05-01", 500_000))
+    add_file(data_dir, "claim_movements", in_order)
+    assert alerts() == {"moved": 10, "withdrawn": 40, "stays": 30}
+    expected = run_sql(crosscheck.statements()["stream_large_loss_alerts"], data_dir)
+    assert_same_rows(stream_large_loss_alerts(spark, data_dir, output_dir=tmp_path), expected)
