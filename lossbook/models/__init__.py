@@ -1 +1 @@
-"""Statistical models of the book. Spark reduces the rows; only summaries of bounded size are solved."""
+"""Statistical models of the book. Spark reduces the rows; only their totals per parameter are solved."""

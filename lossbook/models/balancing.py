@@ -1,29 +1,24 @@
 """Calibration under constraints, where no single factor per line can be read off the totals."""
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, Targets
 from lossbook.functions.money import target_ratio
 from lossbook.functions.values import mapped, total
-from lossbook.models.summaries import fetch_cells
+from lossbook.models.solvers import RowTotals, balance
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import small_frame
 from lossbook.sources.workspace import materialize
 
-# Totals must be met within this relative error.
-TOLERANCE = 1e-7
-
 # No calibration may multiply losses by more than this.
 MAX_FACTOR = 1000
 
-_NEWTON_STEPS = 200
-
 
 def calibrate_line_and_region(
     policies: DataFrame, claims: DataFrame, targets: Targets = TARGET_LOSS_RATIOS
@@ -34,7 +29,7 @@ def calibrate_line_and_region(
     exist, ``converged`` is false and ``calibrated_loss`` is null.
     """
     losses = claims_per_policy(claims.where(F.col("incurred_loss") > 0))
-    cells = fetch_cells(
+    cells = materialize(
         policies.where(F.col("line_of_business").isin(*targets))
         .join(losses, "policy_id", "left")
         .groupBy("line_of_business", "region")
@@ -43,43 +38,39 @@ def calibrate_line_and_region(
             (total("earned_premium") * target_ratio(targets)).cast("double").alias("wanted"),
         )
     )
-    hit = cells.dropna(subset="incurred_loss")
-    line_codes, lines = pd.factorize(hit["line_of_business"])
-    region_codes, regions = pd.factorize(hit["region"], use_na_sentinel=False)
-    table = np.zeros((len(lines), len(regions)))
-    table[line_codes, region_codes] = hit["incurred_loss"]
-
-    balanced = balance(table, cells.groupby("line_of_business")["wanted"].sum()[lines].to_numpy())
-    converged = balanced is not None
-    calibrated = balanced[line_codes, region_codes] if converged else [None] * len(hit)
-    rows = zip(hit["line_of_business"], hit["region"], hit["incurred_loss"], calibrated, strict=True)
-    schema = "line_of_business string, region string, incurred_loss double, calibrated_loss double"
-    return small_frame(policies.sparkSession, rows, schema).withColumn("converged", F.lit(converged))
-
-
-def balance(table: np.ndarray, row_totals: np.ndarray) -> np.ndarray | None:
-    """Scale rows and columns so that rows meet their totals and columns keep their shares, if that can be.
-
-    For given row factors, the column factors follow directly. The logarithms of the row factors are
-    found by Newton's method, which stays fast on nearly disconnected tables where alternate scaling
-    would crawl.
-    """
-    if table.size == 0 or (row_totals <= 0).any():
-        return None
-    column_totals = table.sum(axis=0) * row_totals.sum() / table.sum()
-    log_factors = np.log(row_totals / table.sum(axis=1))
-    for _ in range(_NEWTON_STEPS):
-        scaled = table * np.exp(log_factors - log_factors.max())[:, None]
-        shares = scaled / scaled.sum(axis=0)
-        fitted = shares * column_totals
-        error = 1 - fitted.sum(axis=1) / row_totals
-        if np.abs(error).max() < TOLERANCE**2:
-            break
-        slopes = (np.diag(fitted.sum(axis=1)) - fitted @ shares.T) / row_totals[:, None]
-        # The ridge fixes the scale that rows and columns share, and the cap keeps far-off steps safe.
-        step = np.linalg.solve(slopes + 1e-11 * np.eye(len(error)), error)
-        log_factors += step / max(1.0, np.ptp(step))
-    return fitted if np.abs(error).max() <= TOLERANCE else None
+    hit = cells.dropna(subset="incurred_loss").drop("wanted")
+    # At most one row per target.
+    per_line = sorted(cells.groupBy("line_of_business").sum("incurred_loss", "wanted").dropna().collect())
+    lines, (incurred, wanted) = [row[0] for row in per_line], np.reshape([row[1:] for row in per_line], (-1, 2)).T
+
+    calibrated, factors = F.lit(None).cast("double"), None
+    if lines and (wanted > 0).all():
+        growth = float(wanted.sum() / incurred.sum())
+        factors = balance(functools.partial(_share_out_regions, hit, lines, growth), wanted, start=wanted / incurred)
+    if factors is not None:
+        # A region has at most one row per target.
+        region = Window.partitionBy("region")
+        scaled = F.col("incurred_loss") * mapped("line_of_business", dict(zip(lines, factors.tolist(), strict=True)))
+        calibrated = growth * F.sum("incurred_loss").over(region) * scaled / F.sum(scaled).over(region)
+    return hit.withColumns({"calibrated_loss": calibrated, "converged": F.lit(factors is not None)})
+
+
+def _share_out_regions(cells: DataFrame, lines: Sequence[str], growth: float, factors: np.ndarray) -> RowTotals:
+    """Share each region's grown losses out among its lines, in proportion to their losses times their factors."""
+    number = F.array_position(F.lit(lines), F.col("line_of_business")).cast("int") - 1
+    factor, region = F.lit(factors.tolist())[number], Window.partitionBy("region")
+    scaled = F.col("incurred_loss") * factor
+    shared = cells.select(
+        number.alias("line"),
+        (growth * F.sum("incurred_loss").over(region)).alias("total"),
+        F.min_by(number, F.struct(-factor, number)).over(region).alias("leader"),
+        F.array(*[F.sum(F.when(number == at, scaled).otherwise(0)).over(region) for at in range(len(lines))]).alias("parts"),
+        F.sum(scaled).over(region).alias("whole"),
+    )
+    own, shares = F.col("parts")[F.col("line")] / F.col("whole"), F.transform("parts", lambda part: part / F.col("whole"))
+    overlaps = [F.sum(F.col("total") * own * shares[other]) for other in range(len(lines))]
+    found = np.array(sorted(shared.groupBy("line").agg(total("total", F.col("leader") == F.col("line")), *overlaps).collect()))
+    return RowTotals(found[:, 2:], found[:, 1])
 
 
 def calibrate_within_limits(policies: DataFrame, claims: DataFrame, targets: Targets = TARGET_LOSS_RATIOS) -> DataFrame:

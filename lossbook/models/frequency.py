@@ -3,29 +3,26 @@
 Exposure is summed in whole days, so totals are exact, and is shown in policy years.
 """
 
-from collections.abc import Sequence
+import json
+import math
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TERM_DAYS
 from lossbook.functions.dates import period_end, period_index, period_start
 from lossbook.functions.values import or_zero, totals
-from lossbook.models.summaries import fetch_cells
+from lossbook.models.solvers import fit_marginal_totals
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
-from lossbook.operators.frames import small_frame, union_all
+from lossbook.operators.frames import join_on_groups, small_frame, union_all
 from lossbook.operators.policies import days_on_cover
 from lossbook.sources.workspace import materialize
 
 RATING_FACTORS = ("line_of_business", "segment", "industry")
 
-_MAX_SWEEPS = 20_000
-_BALANCE_TOLERANCE = 1e-10
-
 
 class FrequencyFit(NamedTuple):
     """Actual and expected claims per rating cell, and the factor of each level."""
@@ -43,57 +40,54 @@ def _experience(policies: DataFrame, claims: DataFrame, valuation_date: date) ->
 def fit_frequency(policies: DataFrame, claims: DataFrame, insureds: DataFrame, valuation_date: date) -> FrequencyFit:
     """Fit a multiplicative Poisson model of claims per policy year on line, segment and industry.
 
-    Totals per rating cell are all that the likelihood needs, so the book is read once.
+    Totals per rating cell are all that the likelihood needs, so the book is read once. The cells stay in
+    Spark; each pass over them fetches one total per level.
     """
-    cells = fetch_cells(
+    spark = policies.sparkSession
+    cells = materialize(
         _experience(policies, claims, valuation_date)
         .groupBy("customer_id", "line_of_business")
         .agg(*totals("days", "claim_count"))
         .join(insureds, "customer_id", "left")
         .groupBy(*RATING_FACTORS)
         .agg((F.sum("days") / TERM_DAYS).alias("exposure"), *totals("claim_count"))
-    ).sort_values(list(RATING_FACTORS))
-    codes, levels = zip(*[pd.factorize(cells[name], use_na_sentinel=False) for name in RATING_FACTORS], strict=True)
-    expected, factors = marginal_totals(codes, cells["exposure"].to_numpy(), cells["claim_count"].to_numpy())
-
-    fitted = cells.assign(expected_claims=expected, expected_frequency=expected / cells["exposure"])
-    cell_schema = """line_of_business string, segment string, industry string, exposure double, claim_count bigint,
-        expected_claims double, expected_frequency double"""
-    factor_rows = [
-        (name, None if pd.isna(level) else level, factor)
-        for name, its_levels, its_factors in zip(RATING_FACTORS, levels, factors, strict=True)
-        for level, factor in zip(its_levels, its_factors, strict=True)
-    ]
+    )
+    per_level = cells.unpivot(["exposure", "claim_count"], list(RATING_FACTORS), "rating_factor", "level")
+    levels = per_level.groupBy("rating_factor", "level").agg(*totals("exposure", "claim_count")).collect()
+    exposure, actual = np.reshape([level[2:] for level in levels], (-1, 2)).T
+    numbered = cells
+    for name in RATING_FACTORS:
+        own = [(level.level, number) for number, level in enumerate(levels) if level.rating_factor == name]
+        numbered = join_on_groups(numbered, small_frame(spark, own, f"{name} string, {name}_no int"), [name])
+    numbers = [F.col(f"{name}_no") for name in RATING_FACTORS]
+    numbered = materialize(numbered)
+
+    # A level without claims has the factor 0, and takes no part in the search.
+    free = np.flatnonzero(actual)
+
+    def factors_at(logs: np.ndarray) -> list[float]:
+        return np.bincount(free, np.exp(logs), len(levels)).tolist()
+
+    def expected_claims(logs: np.ndarray) -> Column:
+        factors = F.from_json(F.lit(json.dumps(factors_at(logs))), "array<double>")
+        return math.prod([factors[number] for number in numbers], start=F.col("exposure"))
+
+    def expected_at(logs: np.ndarray) -> np.ndarray:
+        shares = numbered.select(expected_claims(logs).alias("claims"), F.explode(F.array(*numbers)).alias("level"))
+        return np.array([claims for _, claims in sorted(shares.groupBy("level").sum("claims").collect())])[free]
+
+    # Each level starts at its own frequency against the book's, and the factors share the book's between them.
+    book = math.log(actual.sum() / exposure.sum()) if len(free) else 0
+    start = np.log(actual[free] / exposure[free]) - book * (1 - 1 / len(RATING_FACTORS))
+    logs = fit_marginal_totals(expected_at, actual[free], start, len(RATING_FACTORS))
+    fitted = numbered.select(*cells.columns, expected_claims(logs).alias("expected_claims"))
+    factor_rows = [(*level[:2], factor) for level, factor in zip(levels, factors_at(logs), strict=True)]
     return FrequencyFit(
-        small_frame(policies.sparkSession, fitted.itertuples(index=False), cell_schema),
-        small_frame(policies.sparkSession, factor_rows, "rating_factor string, level string, factor double"),
+        fitted.withColumn("expected_frequency", F.col("expected_claims") / F.col("exposure")),
+        small_frame(spark, factor_rows, "rating_factor string, level string, factor double"),
     )
 
 
-def marginal_totals(
-    codes: Sequence[np.ndarray], exposure: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Rescale each factor's levels in turn until expected and actual claims agree on every level.
-
-    This is Bailey's method, whose fixed point is the Poisson maximum-likelihood fit. ``codes`` gives
-    each cell's level of each factor. Returns the expected claims per cell and the factors per level.
-    """
-    actual = [np.bincount(code, counts) for code in codes]
-    factors = [np.ones(len(level_totals)) for level_totals in actual]
-    expected = exposure.astype(float)
-    for _ in range(_MAX_SWEEPS):
-        balanced = True
-        for code, wanted, factor in zip(codes, actual, factors, strict=True):
-            reached = np.bincount(code, expected)
-            balanced &= np.allclose(reached, wanted, rtol=_BALANCE_TOLERANCE, atol=0)
-            correction = np.divide(wanted, reached, out=np.zeros(len(wanted)), where=reached > 0)
-            factor *= correction
-            expected *= correction[code]
-        if balanced:
-            break
-    return expected, factors
-
-
 def credibility_frequency(policies: DataFrame, claims: DataFrame, valuation_date: date) -> DataFrame:
     """Blend each customer's own claim frequency with the book's, by Bühlmann-Straub credibility.
 

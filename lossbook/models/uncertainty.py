@@ -1,55 +1,76 @@
 """How much of a loss ratio is chance: a bootstrap over the policies of each group."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import ratio
 from lossbook.functions.values import sums
+from lossbook.sources.workspace import materialize
 
 # Smaller groups get no range: too few policies make the bootstrap itself unreliable.
 LEAST_POLICIES = 200
 
-# A group's policies are dealt into at most this many blocks.
-BLOCKS = 16_384
+_AMOUNTS = ("incurred_loss", "earned_premium")
+_WEIGHTS_AT_ONCE = 1 << 18
 
 
-def loss_ratio_interval(
-    portfolio: DataFrame, by: Sequence[str], redraws: int = 1_000, seed: int = 0, blocks: int = BLOCKS
-) -> DataFrame:
+def loss_ratio_interval(portfolio: DataFrame, by: Sequence[str], redraws: int = 1_000, seed: int = 0) -> DataFrame:
     """Each group's loss ratio with its standard error and its 5th and 95th percentiles under redrawing.
 
-    Policies are dealt at random into blocks, and the blocks are redrawn with replacement. Sums of
-    random blocks vary just as sums of their policies do, while a group of any size reaches its task
-    as a bounded number of totals. In a small group nearly every policy is a block of its own.
+    In each redraw, every policy is drawn a Poisson(1) number of times. That is how drawing with replacement
+    behaves, and it needs no knowledge of the other policies, so a group of any size is spread over all tasks.
 
     Args:
         portfolio: One row per policy, with ``earned_premium`` and ``incurred_loss``.
     """
+    group = F.to_json(F.struct(*by)).alias("group")
+    ticket = F.xxhash64(F.lit(seed), "policy_id").alias("ticket")
+    policies = materialize(portfolio.where(F.col("earned_premium") > 0).select(*by, group, ticket, *_AMOUNTS))
 
-    @F.pandas_udf("standard_error double, low double, high double")
-    def redraw(seeds: pd.Series, losses: pd.Series, premiums: pd.Series) -> pd.DataFrame:
-        ranges = np.full((len(seeds), 3), np.nan)
-        for row, (group_seed, loss, premium) in enumerate(zip(seeds, losses, premiums, strict=True)):
-            if loss is not None:
-                generator = np.random.default_rng(abs(int(group_seed)))
-                draws = (generator.integers(len(loss), size=len(loss)) for _ in range(redraws))
-                ratios = [loss[drawn].sum() / premium[drawn].sum() for drawn in draws]
-                ranges[row] = np.std(ratios, ddof=1), *np.percentile(ratios, [5, 95])
-        return pd.DataFrame(ranges, columns=["standard_error", "low", "high"])
-
-    amounts = ("incurred_loss", "earned_premium")
-    block = F.struct("block", *[F.col(name).cast("double").alias(name) for name in amounts])
-    groups = (
-        portfolio.where(F.col("earned_premium") > 0)
-        .groupBy(*by, F.pmod(F.xxhash64(F.lit(seed), "policy_id"), blocks).alias("block"))
-        .agg(F.count("*").alias("policy_count"), *sums(*amounts))
-        .groupBy(*by)
-        .agg(*sums("policy_count", *amounts), F.sort_array(F.collect_list(block)).alias("blocks"))
+    redrawn = _redraw(policies, redraws).groupBy("group", "redraw").agg(F.try_divide(*map(F.sum, _AMOUNTS)).alias("ratio"))
+    # One number per redraw. They are added up in order, so that reruns agree to the last digit.
+    ratios = F.sort_array(F.collect_list("ratio"))
+    spreads = redrawn.groupBy("group").agg(ratios.alias("ratios"), F.percentile("ratio", [0.05, 0.95]).alias("range"))
+    mean = F.try_divide(F.aggregate("ratios", F.lit(0.0), lambda total, one: total + one), F.size("ratios"))
+    squares = F.aggregate("ratios", F.lit(0.0), lambda total, one: total + (one - F.col("mean")) ** 2)
+    figures = {
+        "standard_error": F.sqrt(F.try_divide(squares, F.size("ratios") - 1)),
+        "low": F.col("range")[0],
+        "high": F.col("range")[1],
+    }
+    groups = policies.groupBy(*by, "group").agg(F.count("*").alias("policy_count"), *sums(*_AMOUNTS))
+    return groups.join(spreads.withColumn("mean", mean), "group").select(
+        *by,
+        "policy_count",
+        ratio(*_AMOUNTS).alias("loss_ratio"),
+        *[F.when(F.col("policy_count") >= LEAST_POLICIES, figure).alias(name) for name, figure in figures.items()],
     )
-    usable = F.when(F.col("policy_count") >= LEAST_POLICIES, F.col("blocks"))
-    ranged = groups.withColumn("range", redraw(F.xxhash64(F.lit(seed), *by), *[usable[name] for name in amounts]))
-    return ranged.select(*by, "policy_count", ratio(*amounts).alias("loss_ratio"), "range.*")
+
+
+def _redraw(policies: DataFrame, redraws: int) -> DataFrame:
+    """Partial sums per ``group`` and ``redraw``. They are in whole cents, which doubles add exactly."""
+    at_most = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    times_drawn = np.searchsorted(at_most, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+    # Multiplying a policy's ticket by a random odd number gives its draw in the top bits.
+    factors = np.random.default_rng(0).integers(1 << 63, size=redraws, dtype=np.uint64) * 2 + 1
+    step = max(1, _WEIGHTS_AT_ONCE // redraws)
+
+    # Nested, so that it is shipped by value and executors need not import this package.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, tickets = batch["group"].dictionary_encode(), batch["ticket"].to_numpy().view(np.uint64)
+            cents = np.array([batch[name].fill_null(0).to_numpy() for name in _AMOUNTS])
+            for number, name in enumerate(groups.dictionary):
+                members = np.flatnonzero(groups.indices.to_numpy() == number)
+                parts = np.split(members, range(step, len(members), step))
+                drawn = sum(cents[:, part] @ times_drawn[np.outer(tickets[part], factors) >> 48] for part in parts)
+                yield pa.record_batch([pa.repeat(name, redraws), np.arange(redraws), *drawn], ["group", "redraw", *_AMOUNTS])
+
+    in_cents = [(F.col(name) * 100).cast("double").alias(name) for name in _AMOUNTS]
+    together = policies.select("group", "ticket", *in_cents).sortWithinPartitions("group")
+    return together.mapInArrow(weigh, "group string, redraw long, incurred_loss double, earned_premium double")

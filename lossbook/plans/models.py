@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lossbook.basis import LOSS_RUN_EXTRACTED_AT, VALUATION_DATE
 from lossbook.book import Book
 from lossbook.job import job
-from lossbook.models import cause, closure, frequency, report_lag, severity, uncertainty
+from lossbook.models import cause, closure, frequency, report_lag, severity, simulation, uncertainty
 from lossbook.models.holdout import is_held_out
 from lossbook.sources.files import join_path
 from lossbook.sources.inputs import read_input
@@ -100,3 +100,21 @@ def impute_cause_of_loss(spark: SparkSession, data_dir: str, *, output_dir: str
     scored = store(predicted.select(*shown), folder, "causes")
     log.info("Cause on held-out claims: %s", store(cause.cause_accuracy(scored), folder, "scores").first().asDict())
     return scored
+
+
+@job
+def simulate_loss_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = 0,
+    valuation_date: date = VALUATION_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Draw a repeatable synthetic loss run for the policies, with seasons, reporting delays and rare catastrophes.
+
+    It is stored as ``claims.parquet``, in place of an earlier one, and can stand in for that input table.
+    """
+    drawn = simulation.simulate_loss_run(read_input(spark, data_dir, "policies"), valuation_date, seed)
+    stored = store(drawn, job_folder(spark, output_dir, "simulated_loss_run"), "claims.parquet")
+    return stored.select("policy_id", "claim_no", "line_of_business", "loss_date", "report_date", "incurred_loss")

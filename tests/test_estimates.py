@@ -107,15 +107,15 @@ def test_the_bootstrap_range_agrees_with_the_delta_method(spark, request, folder
             assert 0.8 < (row["high"] - ratio) / error < 2.6
 
 
-def test_redrawing_blocks_varies_like_redrawing_policies_and_is_repeatable(spark):
+def test_a_large_group_varies_as_under_plain_redrawing_whatever_its_partitioning(spark):
     portfolio = spark.range(60_000).select(
         F.col("id").cast("string").alias("policy_id"),
         F.lit("Motor").alias("line"),
         (F.col("id") % 90 + 10).alias("earned_premium"),
         F.when(F.col("id") % 7 == 0, F.col("id") % 500).otherwise(0).alias("incurred_loss"),
     )
-    result = loss_ratio_interval(portfolio, ["line"], blocks=1_000).first()
-    assert loss_ratio_interval(portfolio.repartition(3), ["line"], blocks=1_000).first() == result
+    result = loss_ratio_interval(portfolio, ["line"]).first()
+    assert loss_ratio_interval(portfolio.repartition(3), ["line"]).first() == result
 
     incurred, earned = portfolio.select("incurred_loss", "earned_premium").toPandas().to_numpy().T
     generator = np.random.default_rng(6)

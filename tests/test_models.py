@@ -15,12 +15,10 @@ from pytest import approx
 from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE
 from lossbook.book import Book
 from lossbook.job import as_report
-from lossbook.models import cause
-from lossbook.models.balancing import balance
-from lossbook.models.summaries import TooManyCellsError, fetch_cells
+from lossbook.models import cause, solvers
 from lossbook.plans import calibration, models
 from lossbook.sources.inputs import read_input
-from tests.books import awkward_book, rows
+from tests.books import FIVE_POLICY_BOOK, awkward_book, rows
 from tests.support import assert_same_rows, keyed, records
 
 every_book = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -57,6 +55,21 @@ def test_lines_land_on_target_while_regions_keep_their_shares(spark, request, fo
     assert list((regions / regions.sum()).calibrated_loss) == approx(list((regions / regions.sum()).incurred_loss))
 
 
+def balance(table: np.ndarray, row_totals: np.ndarray) -> np.ndarray | None:
+    column_totals = table.sum(axis=0) * row_totals.sum() / table.sum()
+
+    def shares(factors: np.ndarray) -> np.ndarray:
+        return table * factors[:, None] / (factors @ table)
+
+    def measure(factors: np.ndarray) -> solvers.RowTotals:
+        leaders = ((table > 0) * factors[:, None]).argmax(axis=0)
+        overlaps = shares(factors) * column_totals @ shares(factors).T
+        return solvers.RowTotals(overlaps, np.bincount(leaders, column_totals, len(table)))
+
+    found = solvers.balance(measure, row_totals, row_totals / table.sum(axis=1))
+    return None if found is None else shares(found) * column_totals
+
+
 def test_balancing_scales_rows_and_columns_and_nothing_else():
     generator = np.random.default_rng(4)
     for _ in range(300):
@@ -69,9 +82,11 @@ def test_balancing_scales_rows_and_columns_and_nothing_else():
         assert fitted == approx(wanted, rel=1e-3, abs=1e-7 * wanted.sum())
 
 
-def test_balancing_admits_when_no_factors_exist(spark, five_policies_dir):
+def test_balancing_admits_when_no_factors_exist(spark, five_policies_dir, inputs):
     assert balance(np.array([[1.0, 0.0], [1.0, 8.0]]), np.array([3.0, 7.0])) is None
-    assert balance(np.ones((2, 2)), np.array([1.0, 0.0])) is None
+    refunded = [{**policy, "written_premium": 0} for policy in FIVE_POLICY_BOOK["policies"]]
+    unearned = calibration.calibrate_line_and_region(spark, inputs(**{**FIVE_POLICY_BOOK, "policies": refunded}))
+    assert unearned.select("calibrated_loss", "converged").collect() == [(None, False)] * 2
     # Each line has its losses in a region of its own, so no share can be kept while both move.
     cells = calibration.calibrate_line_and_region(spark, five_policies_dir)
     assert cells.select("calibrated_loss", "converged").collect() == [(None, False)] * 2
@@ -131,10 +146,17 @@ def test_expected_claims_balance_on_every_level_and_follow_the_stored_factors(sp
     assert list(cells.expected_frequency) == approx(list(product))
 
 
-def test_a_summary_that_is_too_large_is_refused_not_cut(spark):
-    assert len(fetch_cells(spark.range(5), max_cells=5)) == 5
-    with pytest.raises(TooManyCellsError):
-        fetch_cells(spark.range(6), max_cells=5)
+def test_a_fit_whose_factors_run_off_still_balances_or_says_that_it_does_not(monkeypatch):
+    # Three cells of two factors. The one without claims can reach 0 only in the limit.
+    cells, claims = np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 0, 1]]), np.array([900.0, 0.0, 4.0])
+
+    def fit() -> np.ndarray:
+        return solvers.fit_marginal_totals(lambda logs: np.exp(cells @ logs) @ cells, claims @ cells, np.zeros(4), 2)
+
+    assert np.exp(cells @ fit()) == approx(claims, abs=2e-3)
+    monkeypatch.setattr(solvers, "MAX_STEPS", 3)
+    with pytest.raises(solvers.NotConvergedError):
+        fit()
 
 
 def test_the_fitted_lag_maximises_the_likelihood_and_recovers_unreported_claims(spark, inputs):
