@@ -7,6 +7,7 @@ from decimal import Decimal
 Targets = Mapping[str, Decimal | float]
 
 VALUATION_DATE = date(2025, 12, 31)
+NEXT_VALUATION_DATE = date(2026, 4, 30)
 
 # The loss run holds everything booked before this instant; later bookings are only in the ledger.
 LOSS_RUN_EXTRACTED_AT = datetime(2026, 2, 1, tzinfo=timezone.utc)

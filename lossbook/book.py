@@ -49,10 +49,13 @@ class Book:
         valued = value_policies(self.raw("policies"), self.valuation_date)
         return enrich_policies(valued, self.customers()) if regional else valued
 
-    def claims(self, regional: bool = False) -> DataFrame:
+    def valued_claims(self) -> DataFrame:
         """The losses up to the valuation date, with net loss and the large-loss flag."""
-        valued = value_claims(self.raw("claims"), self.valuation_date)
-        return enrich_claims(valued, self.policies(regional=True)) if regional else valued
+        return value_claims(self.raw("claims"), self.valuation_date)
+
+    def claims(self, regional: bool = False) -> DataFrame:
+        """The valued claims."""
+        return enrich_claims(self.valued_claims(), self.policies(regional=True)) if regional else self.valued_claims()
 
     def premiums(self) -> DataFrame:
         """The monthly premium schedule."""
@@ -85,6 +88,16 @@ class PublishedBook(Book):
         return self.raw("premiums")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of an input folder or of a published book, for jobs that do not depend on a valuation date."""
+    return Book.open(spark, data_dir, published.valuation_date(spark, data_dir) or VALUATION_DATE).raw(name)
+
+
+def names_region(*texts: str | None) -> bool:
+    """Whether dimension names or predicates may refer to the region, and so need a regional view."""
+    return any("region" in text.lower() for text in texts if text)
+
+
 def _without_region(view: MetricView) -> MetricView:
     dimensions = {name: expression for name, expression in view.definition.dimensions.items() if name != "Region"}
     return replace(view, definition=replace(view.definition, dimensions=dimensions))

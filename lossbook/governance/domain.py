@@ -1,6 +1,5 @@
 """A business domain: a tag that gathers assets in one place, and a report on whether to trust them."""
 
-import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -15,8 +14,6 @@ from lossbook.operators.frames import union_all
 from lossbook.sources.catalog import Description, Namespace
 from lossbook.sources.stored_views import DEFINITION_KEY
 
-log = logging.getLogger(__name__)
-
 DEFAULT_DOMAIN = "Insurance"
 
 
@@ -27,13 +24,11 @@ def tag_assets(namespace: Namespace, assets: Iterable[str], domain: str, owner:
 
 
 def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date) -> DataFrame:
-    """For each of the book's assets in the schema: its tag, size, freshness, glossary terms and certification."""
+    """For each of the book's assets in the schema: tag, size, freshness, terms, certification and comment."""
     dated_by = {table.name: table.dated_by for table in GOLD_TABLES}
     dated_by |= {view: dated_by[tables[0]] for view, tables in VIEW_TABLES.items()}
 
     def profile(asset: Description) -> DataFrame:
-        if not asset.comment:
-            log.warning("%s has no description", asset.name)
         latest = F.max(dated_by[asset.name])
         return namespace.read_table(asset.name).agg(
             F.lit(asset.name).alias("asset"),
@@ -43,6 +38,7 @@ def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date
             latest.alias("latest_date"),
             days_until(valuation_date, latest).alias("days_behind"),
             F.lit(is_certified(asset.properties)).alias("certified"),
+            F.lit(bool((asset.comment or "").strip())).alias("documented"),
         )
 
     profiles = union_all(profile(namespace.describe_table(name)) for name in namespace.list_tables() if name in ASSETS)
@@ -50,5 +46,5 @@ def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date
     # One row per asset.
     terms = F.broadcast(links.groupBy("asset").agg(F.count_distinct("term").alias("terms")))
     return profiles.join(terms, "asset", "left").select(
-        *profiles.drop("certified").columns, or_zero("terms").alias("glossary_terms"), "certified"
+        *profiles.columns[:-2], or_zero("terms").alias("glossary_terms"), "certified", "documented"
     )

@@ -7,14 +7,14 @@ data, and a table is certified only if it passes.
 import functools
 import logging
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.basis import Targets
-from lossbook.book import Book
+from lossbook.book import Book, PublishedBook
 from lossbook.functions.money import ratio
 from lossbook.functions.values import sums, total, totals
 from lossbook.operators.calibration import calibrate_losses
@@ -58,6 +58,7 @@ class GoldTable:
     primary_key: Key | None = None
     foreign_key: Key | None = None
     rules: tuple[Rule, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
 
 GOLD_TABLES = (
@@ -78,6 +79,7 @@ GOLD_TABLES = (
         },
         primary_key=Key("pk_policies", "policy_id"),
         foreign_key=Key("fk_policy_customer", "customer_id", parent="customers"),
+        partition_by=("underwriting_year",),
     ),
     GoldTable(
         name="claims",
@@ -92,11 +94,13 @@ GOLD_TABLES = (
         },
         foreign_key=Key("fk_claims_policy", "policy_id", parent="policies"),
         rules=CLAIM_AMOUNT_RULES,
+        partition_by=("loss_year",),
     ),
     GoldTable(
         name="premiums",
         comment="One row per policy and month of cover that has begun, each with a twelfth of the premium.",
         dated_by="earned_month",
+        partition_by=("earned_year",),
     ),
 )
 
@@ -110,31 +114,55 @@ class UnknownKeysError(ValueError):
 
 
 def write_book(namespace: Namespace, book: Book, targets: Targets | None) -> None:
-    """Write the four tables, with claims calibrated to ``targets`` if any are given.
+    """Replace the schema's four tables, with claims calibrated to ``targets`` if any are given."""
 
-    Each table is built from those written before it, so no join is done twice. Policies and claims
-    are partitioned by the years that the metric views filter on. New data has not been validated, so
-    earlier certifications are withdrawn first.
+    def write(rows: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        namespace.write_table(rows, name, partition_by)
+        return namespace.read_table(name)
+
+    withdraw_certification(namespace)
+    with publishing(namespace.spark, namespace.location, book.valuation_date):
+        write_tables(write, book, targets)
+
+
+def write_tables(
+    write: Callable[[DataFrame, str, list[str]], DataFrame], book: Book, targets: Targets | None
+) -> dict[str, DataFrame]:
+    """Hand each table with its partition columns to ``write``, which returns a scan of what it stored.
+
+    Each table is built from those written before it, so no join is done twice. The facts are partitioned by
+    the years that reports filter on, and are gathered by year first, so that not every task writes every year.
     """
+    years = {table.name: list(table.partition_by) for table in GOLD_TABLES}
+
+    def stored(rows: DataFrame, name: str, gather: bool = False) -> DataFrame:
+        return write(rows.hint("rebalance", *years[name]) if gather else rows, name, years[name])
+
+    customers = stored(book.customers(), "customers")
+    policies = stored(enrich_policies(book.policies(), customers), "policies", gather=True)
+    claims = enrich_claims(book.claims(), policies)
+    if targets is not None:
+        claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
+    claims = stored(claims, "claims", gather=True)
+    # A file of one year's policies earns in two years at most, so the largest table needs no shuffle.
+    schedule = premium_schedule(policies, book.valuation_date).withColumn("earned_year", F.year("earned_month"))
+    return {"customers": customers, "policies": policies, "claims": claims, "premiums": stored(schedule, "premiums")}
+
+
+def withdraw_certification(namespace: Namespace) -> None:
+    """Mark all assets as not certified, before their data is replaced."""
     for name in set(ASSETS) & set(namespace.list_tables()):
         namespace.set_properties(name, {"certified": "false"})
 
-    with publishing(namespace.spark, namespace.location, book.valuation_date):
-        namespace.write_table(book.customers(), "customers")
-        located = enrich_policies(book.policies(), namespace.read_table("customers"))
-        namespace.write_table(located, "policies", partition_by=["underwriting_year"])
-        policies = namespace.read_table("policies")
-        claims = enrich_claims(book.claims(), policies)
-        if targets is not None:
-            claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
-        namespace.write_table(claims, "claims", partition_by=["loss_year"])
-        namespace.write_table(premium_schedule(policies, book.valuation_date), "premiums")
-
-
-def report_unknown_keys(namespace: Namespace, strict: bool = False) -> None:
-    """List insureds with an unknown country and policies with an unknown customer; ``strict`` fails on any."""
-    countries = namespace.read_table("customers").where("unknown_country").select("customer_id", "country")
-    customers = namespace.read_table("policies").where("unknown_customer").select("policy_id", "customer_id")
+
+def report_unknown_keys(namespace: Namespace, book: Book | None = None, strict: bool = False) -> None:
+    """List insureds with an unknown country and policies with an unknown customer; ``strict`` fails on any.
+
+    They are those of the stored tables, unless a ``book`` is given that has not been written yet.
+    """
+    book = book or PublishedBook(namespace.read_table)
+    countries = book.customers().where("unknown_country").select("customer_id", "country")
+    customers = book.policies(regional=True).where("unknown_customer").select("policy_id", "customer_id")
     faults = {"unknown_countries": countries, "unknown_customers": customers}
     counts = {name: report_errors(rows, namespace.location, name) for name, rows in faults.items()}
     if strict and any(counts.values()):
@@ -229,8 +257,13 @@ def define_views(namespace: Namespace) -> None:
         save_view(namespace, definition, **{table: table for table in VIEW_TABLES[definition.name]})
 
 
+def tables_are_certified(namespace: Namespace, view: str) -> bool:
+    """Whether all tables that a metric view reads are stored as certified."""
+    return all(is_certified(namespace.properties(table)) for table in VIEW_TABLES[view])
+
+
 def certify_views(namespace: Namespace, certified_by: str = DEFAULT_CERTIFIER) -> None:
     """Certify each metric view whose tables are all certified."""
-    for view, tables in VIEW_TABLES.items():
-        passed = all(is_certified(namespace.properties(table)) for table in tables)
+    for view in VIEW_TABLES:
+        passed = tables_are_certified(namespace, view)
         namespace.set_properties(view, {"certified": str(passed).lower(), "certified_by": certified_by})

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.lossbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# Keys beyond the heaviest ones hold under a thousandth of the rows each and are simply left unsplit.
-MAX_HOT_KEYS = 1_000
-
 _PROBES_PER_HOT_KEY = 100
 _PIECES_PER_PARTITION = 16
 
@@ -44,7 +41,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
     probe = rows.select(*keys).sample(fraction=fraction, seed=0).select(fingerprint(keys).alias("key"))
     heavy = probe.rollup("key").count().where(F.col("count") >= least_rows * fraction)
-    sizes = dict(heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    # Fewer than two keys per partition can each fill over half of one. The first row is the total.
+    sizes = dict(heavy.orderBy(F.desc("count")).take(2 * partitions + 1))
     fair_share = sizes.pop(None, 0) / partitions
     return {
         key: math.ceil(_PIECES_PER_PARTITION * size / fair_share)

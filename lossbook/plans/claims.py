@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.basis import VALUATION_DATE
-from lossbook.book import Book
+from lossbook.book import Book, read_table
 from lossbook.functions.values import total, totals
 from lossbook.job import job
 from lossbook.language.vocabulary import look_up, value_entries
@@ -29,11 +29,20 @@ def loss_run(
 
 @job
 def loss_run_for_region(
-    spark: SparkSession, data_dir: str, *, region: str = "UK", valuation_date: date = VALUATION_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region: str = "UK",
+    valuation_date: date = VALUATION_DATE,
+    questions_dir: str | None = None,
 ) -> DataFrame:
-    """List the claims of a region named the way people say it; none if the vocabulary has no such region."""
+    """List the claims of a region named the way people say it; none if the vocabulary has no such region.
+
+    ``questions_dir`` holds the vocabulary if the data folder, such as that of a published book, does not.
+    """
     book = Book.open(spark, data_dir, valuation_date)
-    regions = value_entries(book.raw("vocabulary")).where(F.col("field_name") == "region")
+    vocabulary = read_input(spark, questions_dir or data_dir, "vocabulary")
+    regions = value_entries(vocabulary).where(F.col("field_name") == "region")
     _, stored_name = look_up(regions, [region]).get(region, (None, None))
     return claims.loss_run(book.claims(regional=True), F.col("region") == F.lit(stored_name))
 
@@ -109,7 +118,7 @@ def catastrophe_events(spark: SparkSession, data_dir: str, *, valuation_date: da
 @job
 def duplicate_claim_groups(spark: SparkSession, data_dir: str, *, max_days: int = 2, max_euros: int = 100) -> DataFrame:
     """Group claims that look like one loss entered several times, which would overstate the loss ratio."""
-    return duplicates.duplicate_claim_groups(read_input(spark, data_dir, "claims"), max_days, max_euros)
+    return duplicates.duplicate_claim_groups(read_table(spark, data_dir, "claims"), max_days, max_euros)
 
 
 @job

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.basis import VALUATION_DATE
-from lossbook.book import Book
+from lossbook.book import Book, names_region, read_table
 from lossbook.job import job
 from lossbook.operators import accounts
 from lossbook.operators.metric_view import MetricView, ViewDefinition
-from lossbook.sources.inputs import SCHEMAS, read_input
+from lossbook.sources.inputs import SCHEMAS
 from lossbook.sources.snapshots import Snapshots
 from lossbook.sources.stored_views import declare_view, declared_view
 from lossbook.sources.workspace import job_folder
@@ -64,7 +64,7 @@ def mv_portfolio(
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
     """Declare the policy-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = Book.open(spark, data_dir, valuation_date).portfolio_view(regional=True)
+    view = Book.open(spark, data_dir, valuation_date).portfolio_view(regional=by is None or names_region(*by, where))
     return _declare_and_query(view, measures, by, where)
 
 
@@ -79,7 +79,7 @@ def mv_claims(
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
     """Declare the claim-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = Book.open(spark, data_dir, valuation_date).claims_view(regional=True)
+    view = Book.open(spark, data_dir, valuation_date).claims_view(regional=by is None or names_region(*by, where))
     return _declare_and_query(view, measures, by, where)
 
 
@@ -105,7 +105,7 @@ def custom_metric_view(
         where = where or "`Size Band` = 'Large'"
     definition = ViewDefinition.from_dict(view, name)
     used = [table for table in SCHEMAS if definition.source.strip() == table or f"{{{table}}}" in definition.source]
-    bound = definition.bind(spark, **{table: read_input(spark, data_dir, table) for table in used})
+    bound = definition.bind(spark, **{table: read_table(spark, data_dir, table) for table in used})
     return _declare_and_query(bound, measures, by, where)
 
 

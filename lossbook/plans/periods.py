@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
-from lossbook.book import Book
+from lossbook.book import Book, read_table
 from lossbook.job import job
 from lossbook.operators import periods
-from lossbook.sources.files import exists, join_path, write_marker
-from lossbook.sources.inputs import read_input
-from lossbook.sources.workspace import job_folder
+from lossbook.sources.files import exists, join_path, read_marker, write_marker
+from lossbook.sources.workspace import job_folder, materialize, store
 
 log = logging.getLogger(__name__)
 
 FIRST_CLOSE = date(2021, 3, 31)
+_CLOSED, _BEING_VALUED = 0, 1
 
 
 @job
@@ -90,16 +90,21 @@ def close_premium_quarters(
 
     def is_closed(end: date) -> bool:
         # A stop may leave a partition half moved into place, so it counts only once it has been marked.
-        return exists(spark, markers[end]) and exists(spark, join_path(path, f"quarter_end={end}"))
+        return read_marker(spark, markers[end]) == _CLOSED and exists(spark, join_path(path, f"quarter_end={end}"))
 
     due = [end for end in wanted if end in revalue or not is_closed(end)]
     log.info("Valuing %d of %d quarters", len(due), len(wanted))
 
-    valued = periods.value_quarters(read_input(spark, data_dir, "policies"), wanted)
+    valued = periods.value_quarters(read_table(spark, data_dir, "policies"), wanted)
     if due:
-        writer = valued.where(F.col("quarter_end").isin(due)).write.partitionBy("quarter_end")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    for end in due:
-        write_marker(spark, markers[end])
+        fresh = materialize(valued.where(F.col("quarter_end").isin(due)))
+        for end in due:
+            write_marker(spark, markers[end], _BEING_VALUED)
+        fresh.write.partitionBy("quarter_end").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        # That replaces only the quarters that have rows.
+        for end in set(due) - {end for (end,) in fresh.select("quarter_end").distinct().collect()}:
+            store(fresh.drop("quarter_end").limit(0), path, f"quarter_end={end}")
+        for end in due:
+            write_marker(spark, markers[end], _CLOSED)
     stored = spark.read.schema(valued.schema).parquet(path)
     return stored.where(F.col("quarter_end").isin(wanted)).select(*valued.columns)

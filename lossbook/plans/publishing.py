@@ -5,27 +5,29 @@ files. Without a name, a job makes a new schema in the shared folder and touches
 """
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
+from lossbook.basis import LOSS_RUN_EXTRACTED_AT, NEXT_VALUATION_DATE, TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
 from lossbook.book import Book
-from lossbook.governance import gold
+from lossbook.governance import gold, refresh
 from lossbook.governance.domain import DEFAULT_DOMAIN, tag_assets, trust_report
 from lossbook.governance.progress import Progress
 from lossbook.job import job
 from lossbook.language.glossary import draft_pages, rejected_terms
+from lossbook.operators import feed
 from lossbook.operators.frames import small_frame
+from lossbook.operators.ledger import booked_since
 from lossbook.operators.performance import kpis_by_lob
 from lossbook.operators.policies import explode_months
 from lossbook.operators.views import PORTFOLIO
 from lossbook.sources import published
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.files import signature
-from lossbook.sources.inputs import input_path, read_input, require_columns
+from lossbook.sources.inputs import input_path, input_schema, read_input, require_columns
 from lossbook.sources.stored_views import load_view
-from lossbook.sources.workspace import report_errors
+from lossbook.sources.workspace import report_errors, store
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +40,15 @@ def _checked_book(spark: SparkSession, data_dir: str, valuation_date: date) -> B
     return Book.open(spark, data_dir, valuation_date)
 
 
-def _open_schema(spark: SparkSession, schema: str | None, location: str | None) -> Namespace:
+def open_schema(spark: SparkSession, schema: str | None, location: str | None) -> Namespace:
     """Open a schema, and take up any finished book in its folder that the catalog has forgotten.
 
     That happens with every new session that has no metastore. The data is then kept, while comments,
-    views and tags have to be made again.
+    views and tags have to be made again. Entries that a stopped refresh left behind are moved on likewise.
     """
     namespace = Namespace.open(spark, schema, location)
     if _holds_book(namespace):
-        for name in {table.name for table in gold.GOLD_TABLES} - set(namespace.list_tables()):
+        for name in [table.name for table in gold.GOLD_TABLES if not namespace.is_attached(table.name)]:
             Progress(namespace).rewind(keep=1)
             namespace.attach_table(name)
     return namespace
@@ -82,12 +84,16 @@ def build_book(
 ) -> DataFrame:
     """Write the valued, calibrated book as four tables, and return its summary.
 
-    Unknown countries and customers are reported as errors; with ``strict`` they also fail the job.
+    Unknown countries and customers are reported as errors; with ``strict`` they fail the job before
+    anything is replaced.
     """
     book = _checked_book(spark, data_dir, valuation_date)
     namespace = Namespace.open(spark, schema, location)
+    if strict:
+        gold.report_unknown_keys(namespace, book, strict=True)
     _replace_tables(namespace, book, targets)
-    gold.report_unknown_keys(namespace, strict)
+    if not strict:
+        gold.report_unknown_keys(namespace)
     summary = gold.book_summary(*[namespace.read_table(table.name) for table in gold.GOLD_TABLES])
     figures = summary.first()
     log.info("Book in %s: %s", namespace.schema, figures.asDict())
@@ -103,16 +109,18 @@ def certify_gold_tables(
     location: str | None = None,
     valuation_date: date = VALUATION_DATE,
     certified_by: str = gold.DEFAULT_CERTIFIER,
-    rewrite: bool = False,
+    as_stored: bool = False,
 ) -> DataFrame:
     """Describe the book's four tables and their keys, and certify those that pass their checks.
 
-    A book that the schema already holds is checked as it is. If there is none, or with ``rewrite``, the
-    book is stored first, with its amounts as booked.
+    The inputs are stored first, with their amounts as booked. With ``as_stored``, the book that the schema
+    holds is checked as it is instead, calibrated or not.
     """
-    namespace = _open_schema(spark, schema, location)
-    if rewrite or not _holds_book(namespace):
+    namespace = open_schema(spark, schema, location)
+    if not as_stored:
         _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
+    elif not _holds_book(namespace):
+        raise FileNotFoundError(f"{namespace.schema} holds no finished book")
     gold.describe_tables(namespace)
     return gold.certify_tables(namespace, certified_by)
 
@@ -133,7 +141,7 @@ def publish_domain(
     Assets that the schema already holds are only tagged. Missing ones are built first, and are not
     certified until they have been validated.
     """
-    namespace = _open_schema(spark, schema, location)
+    namespace = open_schema(spark, schema, location)
     if not _holds_book(namespace):
         _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
         gold.describe_tables(namespace)
@@ -162,11 +170,12 @@ def publish_governed_layer(
     keeps comments, keys and tags.
     """
     book = _checked_book(spark, data_dir, valuation_date)
-    namespace = _open_schema(spark, schema, location)
+    namespace = open_schema(spark, schema, location)
 
     def import_glossary() -> None:
         report_errors(rejected_terms(book.raw("glossary")), namespace.location, "blank_terms")
         namespace.write_table(draft_pages(book.raw("glossary")), GLOSSARY_TABLE)
+        store(book.raw("glossary"), namespace.location, "glossary")
 
     stages = {
         "write tables": lambda: gold.write_book(namespace, book, targets),
@@ -182,3 +191,53 @@ def publish_governed_layer(
     build = (inputs, valuation_date, dict(targets), certified_by, domain, owner)
     Progress(namespace).run(build, stages)
     return kpis_by_lob(load_view(namespace, PORTFOLIO.name))
+
+
+@job
+def refresh_gold_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schema: str | None = None,
+    location: str | None = None,
+    opening_date: date = VALUATION_DATE,
+    valuation_date: date = NEXT_VALUATION_DATE,
+    extracted_at: datetime = LOSS_RUN_EXTRACTED_AT,
+    certified_by: str = gold.DEFAULT_CERTIFIER,
+) -> DataFrame:
+    """Move the stored book to a new valuation date with the policy feed and the ledger, and show what moved.
+
+    Every run starts from the inputs, stored as the opening book, so nothing can be applied twice. The closing
+    book is written beside the current one and takes over in one step. Neither is calibrated.
+    """
+    book = _checked_book(spark, data_dir, opening_date)
+    require_columns(spark, data_dir, "policy_feed", "claim_movements")
+    namespace = open_schema(spark, schema, location)
+    for_opening, for_closing = published.spare_editions(spark, namespace.location)
+    if _holds_book(namespace):
+        opening = refresh.write_edition(namespace, book, for_opening)
+    else:
+        _replace_tables(namespace, book, targets=None)
+        opening = {
+            name: spark.read.schema(namespace.read_table(name).schema).parquet(
+                published.table_path(spark, namespace.location, name)
+            )
+            for name in ("policies", "claims")
+        }
+    gold.describe_tables(namespace)
+
+    typed = feed.typed_ingest(read_input(spark, data_dir, "policy_feed"), input_schema("policies"))
+    messages = feed.screen_for_merge(typed)
+    unusable = feed.quarantined(messages).select("original.*", "problem").distinct()
+    report_errors(unusable, namespace.location, "quarantined_messages")
+    movements = booked_since(read_input(spark, data_dir, "claim_movements"), extracted_at)
+    moved = refresh.closing_book(book, opening, feed.accepted(messages), movements, valuation_date)
+    closing = refresh.write_edition(namespace, moved, for_closing)
+
+    Progress(namespace).rewind()
+    refresh.switch_edition(namespace, for_closing, closing)
+    gold.certify_tables(namespace, certified_by)
+    if all(map(namespace.has, gold.VIEW_TABLES)):
+        gold.define_views(namespace)
+        gold.certify_views(namespace, certified_by)
+    return store(refresh.movement_report(opening, closing), namespace.location, "last_refresh")

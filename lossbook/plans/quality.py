@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.basis import LOSS_RUN_EXTRACTED_AT, VALUATION_DATE
-from lossbook.book import Book
+from lossbook.book import Book, read_table
 from lossbook.job import job
 from lossbook.operators import ledger, periods, quality
 from lossbook.operators.frames import union_all
@@ -84,7 +84,7 @@ def check_invariants(spark: SparkSession, data_dir: str, *, valuation_date: date
 @job
 def check_claim_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """List claims that contradict their policy: a loss outside its year of cover, or another line."""
-    return quality.check_claim_cover(read_input(spark, data_dir, "claims"), read_input(spark, data_dir, "policies"))
+    return quality.check_claim_cover(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "policies"))
 
 
 @job
@@ -99,7 +99,7 @@ def reconcile_earning_methods(
     spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE
 ) -> DataFrame:
     """Explain the gap between premium earned by the day and premium earned by the monthly schedule."""
-    return periods.reconcile_earning_methods(read_input(spark, data_dir, "policies"), valuation_date)
+    return periods.reconcile_earning_methods(read_table(spark, data_dir, "policies"), valuation_date)
 
 
 @job

@@ -11,6 +11,7 @@ links AS (
     SELECT term, split_part(split_part(unnest(string_split(linked_asset, ' / ')), '.', 3), ' ', 1) AS asset FROM glossary
 )
 SELECT asset, asset_type, 'Insurance' AS domain, row_count, latest_date,
-    (DATE '2025-12-31' - latest_date)::INT AS days_behind, count(DISTINCT term) AS glossary_terms, false AS certified
+    (DATE '2025-12-31' - latest_date)::INT AS days_behind, count(DISTINCT term) AS glossary_terms, false AS certified,
+    true AS documented
 FROM profiles LEFT JOIN links USING (asset)
 GROUP BY ALL

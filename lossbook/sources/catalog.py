@@ -4,12 +4,13 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lossbook.sources.files import join_path
+from lossbook.sources.published import table_path
 from lossbook.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,10 @@ def _string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def _bare(location: str) -> str:
+    return urlsplit(unquote(location)).path
+
+
 def _property_list(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_string(key)} = {_string(value)}" for key, value in properties.items())
 
@@ -96,27 +101,47 @@ class Namespace:
         Tables are given an explicit path. Files left by a stopped run, or by a session whose catalog
         is gone, are then replaced instead of blocking the write.
         """
-        table = self.qualified(name)
+        table, path, written = self.qualified(name), table_path(self.spark, self.location, name), Observation()
         rows = rows.select(*map(_identifier, [*rows.drop(*partition_by).columns, *partition_by]))
+        rows = rows.observe(written, F.count("*").alias("rows"))
         earlier = self.describe_table(name) if self.has(name) else None
-        if earlier and self._layout(name) == (rows.dtypes, list(partition_by), file_format):
+        if earlier and self._layout(name) == (rows.dtypes, list(partition_by), file_format) and self.is_attached(name):
             rows.write.insertInto(table, overwrite=True)
         else:
             writer = rows.write.format(file_format).partitionBy(*partition_by).mode("overwrite")
-            writer.options(path=join_path(self.location, name), **_REPLACE_WHOLLY).saveAsTable(table)
+            writer.options(path=path, **_REPLACE_WHOLLY).saveAsTable(table)
             if earlier:
                 comments = {column: text for column, text in earlier.column_comments.items() if column in rows.columns}
                 self.annotate_table(name, earlier.comment, comments, earlier.properties)
-        count = self.read_table(name).count()
+        count = written.get["rows"]
         log.info("Wrote %s.%s: %d rows", self.schema, name, count)
         return count
 
-    def attach_table(self, name: str) -> None:
-        """Enter into the catalog a Parquet table that an earlier session wrote into the schema's folder."""
-        table, catalog = self.qualified(name), self.spark.catalog
-        catalog.createTable(table, join_path(self.location, name), "parquet", **_REPLACE_WHOLLY)
-        if any(column.isPartition for column in catalog.listColumns(table)):
-            catalog.recoverPartitions(table)
+    def is_attached(self, name: str) -> bool:
+        """Whether the catalog has a table, and has it at the files of the current edition."""
+        path = table_path(self.spark, self.location, name)
+        return self.has(name) and _bare(self._details(name)["Location"]) == _bare(path)
+
+    def attach_table(self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Enter a Parquet table of the schema's folder into the catalog, keeping any earlier description of it.
+
+        Without a ``schema``, that and the partitions are read from the files.
+        """
+        table, path = self.qualified(name), table_path(self.spark, self.location, name)
+        earlier = self.describe_table(name) if self.has(name) else None
+        columns = "" if schema is None else f"({schema.toNullable().toDDL()})"
+        partitions = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
+        if earlier and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing its entry would remove its files")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} {columns} USING parquet {partitions} "
+            f"OPTIONS ({_property_list(_REPLACE_WHOLLY)}) LOCATION {_string(path)}"
+        )
+        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            self.spark.catalog.recoverPartitions(table)
+        if earlier:
+            self.annotate_table(name, earlier.comment, earlier.column_comments, earlier.properties)
 
     def write_view(self, query: str, name: str, comment: str, properties: Mapping[str, str]) -> None:
         """Create or replace a view, adding ``properties`` to those it had."""
@@ -163,8 +188,11 @@ class Namespace:
         """A table's columns with their types, its partition columns and its file format."""
         table = self.qualified(name)
         partitions = [column.name for column in self.spark.catalog.listColumns(table) if column.isPartition]
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-        return self.read_table(name).dtypes, partitions, details.get("Provider")
+        return self.read_table(name).dtypes, partitions, self._details(name).get("Provider")
+
+    def _details(self, name: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return {row.col_name: row.data_type for row in described}
 
 
 def use_namespace(spark: SparkSession, schema: str, location: str | None = None) -> Namespace:

@@ -1,4 +1,8 @@
-"""The folder of a published book, which reports can read in place of the input tables."""
+"""The folder of a published book, which reports can read in place of the input tables.
+
+A refresh writes the book anew as another edition in a subfolder, and one marker then makes that edition the
+current one. The first edition lies in the folder itself.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,34 +12,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.sources.files import exists, join_path, read_marker, write_marker
 
+# The current edition, and room for the opening and the closing book of a refresh.
+EDITIONS = 3
+
 _MARKER = "valued_at"
+_EDITION_TABLES = ("customers", "policies", "claims", "premiums")
 
 # Input tables that go by another name once published.
 _PUBLISHED_NAMES = {"insureds": "customers"}
 
 
+def _last_switch(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How often the current edition has changed, and which one it is now."""
+    counts = [read_marker(spark, join_path(folder, "switches", str(edition))) or 0 for edition in range(EDITIONS)]
+    return max(counts), counts.index(max(counts))
+
+
+def edition_folder(spark: SparkSession, folder: str, edition: int | None = None) -> str:
+    """Where an edition's tables are, by default those of the current one."""
+    edition = _last_switch(spark, folder)[1] if edition is None else edition
+    return join_path(folder, f"edition-{edition}") if edition else str(folder)
+
+
+def spare_editions(spark: SparkSession, folder: str) -> list[int]:
+    """The editions that can be written over."""
+    current = _last_switch(spark, folder)[1]
+    return [edition for edition in range(EDITIONS) if edition != current]
+
+
+def switch_to(spark: SparkSession, folder: str, edition: int) -> None:
+    """Make a finished edition the current one, in a single step."""
+    write_marker(spark, join_path(folder, "switches", str(edition)), _last_switch(spark, folder)[0] + 1)
+
+
 @contextmanager
-def publishing(spark: SparkSession, folder: str, valued_at: date) -> Iterator[None]:
-    """Mark a folder's book as unfinished while its tables are replaced, and afterwards with its date."""
-    write_marker(spark, join_path(folder, _MARKER))
+def publishing(spark: SparkSession, folder: str, valued_at: date, edition: int | None = None) -> Iterator[None]:
+    """Mark an edition as unfinished while its tables are replaced, and afterwards with its date."""
+    marker = join_path(edition_folder(spark, folder, edition), _MARKER)
+    write_marker(spark, marker)
     yield
-    write_marker(spark, join_path(folder, _MARKER), valued_at.toordinal())
+    write_marker(spark, marker, valued_at.toordinal())
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds a book whose last build ran to its end."""
-    return bool(read_marker(spark, join_path(folder, _MARKER)))
+    return bool(read_marker(spark, join_path(edition_folder(spark, folder), _MARKER)))
 
 
 def valuation_date(spark: SparkSession, folder: str) -> date | None:
     """The date at which a folder's book is valued; ``None`` if no book was ever published there."""
     if not exists(spark, join_path(folder, _MARKER)):
         return None
-    if not is_finished(spark, folder):
+    if not (ordinal := read_marker(spark, join_path(edition_folder(spark, folder), _MARKER))):
         raise RuntimeError(f"The build of the book in {folder} has not finished")
-    return date.fromordinal(read_marker(spark, join_path(folder, _MARKER)))
+    return date.fromordinal(ordinal)
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table's files are. Tables other than the book's four are the same for all editions."""
+    return join_path(edition_folder(spark, folder) if name in _EDITION_TABLES else folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a published table, which needs no catalog."""
-    return spark.read.parquet(join_path(folder, _PUBLISHED_NAMES.get(name, name)))
+    return spark.read.parquet(table_path(spark, folder, _PUBLISHED_NAMES.get(name, name)))

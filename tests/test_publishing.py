@@ -5,14 +5,15 @@ from datetime import date
 
 import pytest
 
-from lossbook.governance import gold
+from lossbook.governance import gold, refresh
 from lossbook.job import as_report
-from lossbook.plans import calibration, periods, portfolio, preparation, publishing
+from lossbook.plans import calibration, metrics, periods, portfolio, preparation, publishing, quality
+from lossbook.plans import claims as claim_reports
 from lossbook.sources.catalog import Namespace, use_namespace
 from lossbook.sources.inputs import read_input
 from lossbook.sources.stored_views import load_view
 from tests.books import FIVE_POLICY_BOOK, rows
-from tests.support import assert_same_rows, keyed
+from tests.support import add_file, assert_same_rows, keyed
 
 
 @pytest.fixture
@@ -64,13 +65,19 @@ def test_the_stored_tables_hold_what_the_single_jobs_return(spark, awkward_dir,
 
 
 def test_a_build_replaces_files_that_the_catalog_has_forgotten(spark, awkward_dir, five_policies_dir, target):
-    with pytest.raises(gold.UnknownKeysError):
-        publishing.build_book(spark, awkward_dir, strict=True, **target)
+    publishing.build_book(spark, awkward_dir, **target)
     spark.sql(f"DROP TABLE {target['schema']}.policies")
     summary = publishing.build_book(spark, five_policies_dir, strict=True, **target).first()
     assert summary[:5] == (4, 5, 5, 43, 505_430)
 
 
+def test_a_strict_build_fails_before_it_replaces_anything(spark, awkward_dir, five_policies_dir, target):
+    publishing.build_book(spark, five_policies_dir, **target)
+    with pytest.raises(gold.UnknownKeysError):
+        publishing.build_book(spark, awkward_dir, strict=True, **target)
+    assert portfolio.portfolio_truth(spark, target["location"]).first().policies == 5
+
+
 def test_a_clean_book_is_certified_and_a_rerun_leaves_the_same_metadata(spark, five_policies_dir, target):
     report = publishing.certify_gold_tables(spark, five_policies_dir, certified_by="Finance", **target)
     assert report.drop("table_comment").collect() == [
@@ -84,20 +91,65 @@ def test_a_clean_book_is_certified_and_a_rerun_leaves_the_same_metadata(spark, f
     assert sum(len(table.column_comments) for table in stored.values()) == 8
     assert stored["claims"].properties["foreign_key.name"] == "fk_claims_policy"
 
-    for rewrite in (False, True):
-        publishing.certify_gold_tables(spark, five_policies_dir, certified_by="Finance", rewrite=rewrite, **target)
+    for as_stored in (True, False):
+        publishing.certify_gold_tables(spark, five_policies_dir, certified_by="Finance", as_stored=as_stored, **target)
         assert metadata(Namespace.open(spark, **target)) == stored
 
 
+def test_certifying_again_stores_and_checks_the_changed_inputs(spark, inputs, target):
+    data_dir = inputs(**FIVE_POLICY_BOOK)
+    publishing.certify_gold_tables(spark, data_dir, **target)
+    add_file(data_dir, "claims", [{"claim_id": "orphan", "policy_id": "z", "loss_date": "2025-01-01"}])
+    report = publishing.certify_gold_tables(spark, data_dir, **target)
+    assert report.select("table_name", "row_count", "orphan_rows", "certified").first() == ("claims", 6, 1, False)
+
+
+def test_a_refresh_switches_whole_books_and_applies_nothing_twice(spark, inputs, target, monkeypatch):
+    feed = rows(
+        "feed_seq changed_at change_kind policy_id customer_id line_of_business inception_date written_premium",
+        (1, "2026-01-05", "void", "c", None, None, None, None),
+        (2, "2026-01-05", "new", "f", "c1", "Motor", "2026-01-20", "365"),
+        (3, "2026-01-05", "amend", "a", "c1", "Motor", "soon", "1"),
+    )
+    ledger = rows(
+        "movement_id claim_id policy_id booked_at reserve_change",
+        (1, "k3", "b", "2026-01-31", 5000),
+        (2, "k3", "b", "2026-02-01", 30),
+        (3, "new", "f", "2026-03-01", 50),
+    )
+    cut_off = {"claim_id": "k6", "policy_id": "b", "loss_date": "2026-01-15", "incurred_loss": 4}
+    book = {**FIVE_POLICY_BOOK, "claims": [*FIVE_POLICY_BOOK["claims"], cut_off]}
+    data_dir, namespace = inputs(**book, policy_feed=feed, claim_movements=ledger), Namespace.open(spark, **target)
+    publishing.publish_governed_layer(spark, data_dir, **target)
+    described = metadata(namespace)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "switch_edition", stop)
+        publishing.refresh_gold_tables(spark, data_dir, **target)
+    assert portfolio.portfolio_truth(spark, target["location"]).first().claims == namespace.read_table("claims").count() == 5
+
+    for _ in range(2):
+        moved = keyed(publishing.refresh_gold_tables(spark, data_dir, **target), "line_of_business", "underwriting_year")
+        assert list(moved["Motor", 2025].values())[2:8] == [1, 1, 1830, 3030, 1200, 1234]
+        assert list(moved["Motor", 2026].values())[2:] == [0, 1, 0, 100, 0, 50, None, 0.5]
+        assert moved["Property", 2024]["closing_policies"] == 0
+    assert metadata(namespace) == described
+    assert load_view(namespace, "mv_claims").query(["Claim Count"]).first()[0] == 7
+    assert portfolio.portfolio_truth(spark, target["location"], valuation_date=date(2026, 4, 30)).first().claims == 7
+
+
 def test_reports_run_on_the_published_book_and_certifying_leaves_it_calibrated(spark, five_policies_dir, target):
     publishing.build_book(spark, five_policies_dir, **target)
-    publishing.certify_gold_tables(spark, five_policies_dir, **target)
+    publishing.certify_gold_tables(spark, five_policies_dir, as_stored=True, **target)
     folder = target["location"]
     lines = portfolio.kpis_by_lob(spark, folder).select("line_of_business", "loss_ratio")
     assert lines.take(2) == [("Motor", 0.72), ("Liability", 0.69)]
     assert portfolio.worst_region(spark, folder).first().region == "UK & Ireland"
     assert portfolio.metrics_by_customer(spark, folder, by=["country"]).count() == 3
     assert_same_rows(*[periods.earned_premium_series(spark, source) for source in (folder, five_policies_dir)])
+    assert claim_reports.loss_run_for_region(spark, folder, questions_dir=five_policies_dir).count() == 3
+    for report in (periods.close_premium_quarters, quality.reconcile_earning_methods, metrics.custom_metric_view):
+        assert_same_rows(report(spark, folder), report(spark, five_policies_dir))
     with pytest.raises(ValueError, match="is valued at 2025-12-31"):
         portfolio.kpis_by_lob(spark, folder, valuation_date=date(2024, 12, 31))
 
@@ -155,12 +207,12 @@ def test_tagging_keeps_comments_and_certification(spark, five_policies_dir, targ
     before = metadata(Namespace.open(spark, **target))
     publishing.publish_domain(spark, five_policies_dir, domain="Finance", **target)
     assert sorted(publishing.publish_domain(spark, five_policies_dir, **target).collect()) == [
-        ("claims", "table", "Insurance", 5, date(2025, 12, 20), 11, 0, True),
-        ("customers", "table", "Insurance", 4, date(2025, 12, 21), 10, 0, True),
-        ("mv_claims", "metric_view", "Insurance", 5, date(2025, 12, 20), 11, 0, False),
-        ("mv_portfolio", "metric_view", "Insurance", 5, date(2025, 12, 31), 0, 3, False),
-        ("policies", "table", "Insurance", 5, date(2025, 12, 31), 0, 1, True),
-        ("premiums", "table", "Insurance", 43, date(2025, 12, 1), 30, 1, True),
+        ("claims", "table", "Insurance", 5, date(2025, 12, 20), 11, 0, True, True),
+        ("customers", "table", "Insurance", 4, date(2025, 12, 21), 10, 0, True, True),
+        ("mv_claims", "metric_view", "Insurance", 5, date(2025, 12, 20), 11, 0, False, True),
+        ("mv_portfolio", "metric_view", "Insurance", 5, date(2025, 12, 31), 0, 3, False, True),
+        ("policies", "table", "Insurance", 5, date(2025, 12, 31), 0, 1, True, True),
+        ("premiums", "table", "Insurance", 43, date(2025, 12, 1), 30, 1, True, True),
     ]
     after = metadata(Namespace.open(spark, **target))
     for name, table in before.items():

@@ -97,6 +97,23 @@ def test_closed_quarters_stay_as_they_are_unless_revalued(spark, five_policies_d
         close(repriced, revalue=[date(2023, 6, 29)])
 
 
+def test_a_revalued_quarter_may_become_empty_and_is_open_until_it_is_written(spark, inputs, tmp_path, monkeypatch):
+    def close(inception: str, **options) -> list:
+        data_dir = inputs(policies=[{"inception_date": inception, "written_premium": 1000}])
+        stored = periods.close_premium_quarters(spark, data_dir, valuation_date=date(2021, 6, 30), output_dir=tmp_path, **options)
+        return sorted(row.quarter_end.month for row in stored.collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert close("2021-02-01") == [3, 6]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(periods, "store", stop)
+        close("2021-05-01", revalue=[date(2021, 3, 31)])
+    assert close("2021-05-01") == [6]
+    assert close("2021-02-01") == [6]
+
+
 def test_rolling_forward_again_applies_each_booking_once(spark, inputs, tmp_path):
     columns = "movement_id claim_id booked_at received_at paid_change"
     first = rows(columns, (1, "k2", "2026-01-31T23:59", "2026-02-02", 1), (3, "k2", "2026-03-01", "2026-03-01", 20))
