@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.values import sums
 from lossbook.operators.frames import small_frame, union_all
-from lossbook.operators.metric_view import MetricView
+from lossbook.operators.metric_view import MetricView, column_name
 
 # Answers agree if they differ by less than this share, which allows for floating point and no more.
 TOLERANCE = 1e-12
@@ -16,7 +16,10 @@ TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class StandardQuestion:
-    """A question and the request that answers it. ``where`` is a dimension and the value to keep."""
+    """A question and the request that answers it. ``where`` is a dimension and the value to keep.
+
+    Put as text, a ``listing`` asks for the claims themselves, of which the measure is only a control figure.
+    """
 
     number: int
     text: str
@@ -24,6 +27,7 @@ class StandardQuestion:
     by: str | None = None
     where: tuple[str, object] | None = None
     highest_only: bool = False
+    listing: bool = False
 
     @property
     def grain(self) -> tuple[str, ...]:
@@ -39,7 +43,7 @@ QUESTIONS = (
     StandardQuestion(4, "Total incurred loss for Motor", "incurred_loss", where=("line_of_business", "Motor")),
     StandardQuestion(5, "Average claim severity by cause of loss", "average_severity", by="cause_of_loss"),
     StandardQuestion(6, "Which region has the highest loss ratio?", "loss_ratio", by="region", highest_only=True),
-    StandardQuestion(7, "Show me the loss run for the UK", "claim_count", where=("region", "UK & Ireland")),
+    StandardQuestion(7, "Show me the loss run for the UK", "claim_count", where=("region", "UK & Ireland"), listing=True),
 )
 
 # A policy has no cause of loss, so questions about causes go to the claims view.
@@ -47,7 +51,9 @@ CLAIM_QUESTIONS = tuple(question for question in QUESTIONS if "cause_of_loss" in
 POLICY_QUESTIONS = tuple(question for question in QUESTIONS if question not in CLAIM_QUESTIONS)
 
 
-def governed_answers(portfolio: MetricView, loss_run: MetricView) -> DataFrame:
+def governed_answers(
+    portfolio: MetricView, loss_run: MetricView, questions: Sequence[StandardQuestion] = QUESTIONS
+) -> DataFrame:
     """Answer every question from the metric views, in one pass over each."""
 
     def ask(view: MetricView, questions: Sequence[StandardQuestion]) -> DataFrame:
@@ -57,7 +63,10 @@ def governed_answers(portfolio: MetricView, loss_run: MetricView) -> DataFrame:
         figure = _per_question(questions, lambda question: F.col(question.measure).cast("double"))
         return _by_question(slices, questions).where(at_its_grain).select("question", "item", figure.alias("answer"))
 
-    return _finish(ask(portfolio, POLICY_QUESTIONS).unionByName(ask(loss_run, CLAIM_QUESTIONS)))
+    fields = {column_name(name) for name in (*portfolio.definition.dimensions, *portfolio.definition.measures)}
+    on_policies = [question for question in questions if {question.measure, *question.grain} <= fields]
+    on_claims = [question for question in questions if question not in on_policies]
+    return _finish(ask(portfolio, on_policies).unionByName(ask(loss_run, on_claims)), questions)
 
 
 def control_answers(policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def control_answers(policies: DataFrame, claims: DataFrame) -> DataFrame:
     joined = policies.join(claims.groupBy("policy_id").agg(*losses), "policy_id", "left").fillna({"incurred_loss": 0})
     segments = joined.groupBy("line_of_business", "region", "underwriting_year").agg(*sums(*amounts))
     causes = claims.groupBy("cause_of_loss").agg(*losses)
-    return _finish(ask(segments, POLICY_QUESTIONS).unionByName(ask(causes, CLAIM_QUESTIONS)))
+    return _finish(ask(segments, POLICY_QUESTIONS).unionByName(ask(causes, CLAIM_QUESTIONS)), QUESTIONS)
 
 
 def compare_answers(answers: DataFrame, controls: DataFrame) -> DataFrame:
@@ -109,17 +118,17 @@ def _by_question(groups: DataFrame, questions: Sequence[StandardQuestion]) -> Da
     """Repeat each group for every ``question`` whose filter it passes, with the ``item`` it counts under."""
     repeated = groups.withColumn("question", F.explode(F.lit([question.number for question in questions])))
     passes = _per_question(questions, lambda q: F.col(q.where[0]) == q.where[1] if q.where else F.lit(True))
-    item = _per_question(questions, lambda q: F.col(q.by) if q.by else F.lit(None))
+    item = _per_question(questions, lambda q: F.col(q.by).cast("string") if q.by else F.lit(None))
     return repeated.where(passes).withColumn("item", item)
 
 
-def _finish(answers: DataFrame) -> DataFrame:
+def _finish(answers: DataFrame, questions: Sequence[StandardQuestion]) -> DataFrame:
     """Give a single figure its row even if nothing matched, and reduce a ranking to its highest item."""
-    defaults = [(q.number, 0.0 if q.measure == "claim_count" else None) for q in QUESTIONS if q.by is None]
+    defaults = [(q.number, 0.0 if q.measure == "claim_count" else None) for q in questions if q.by is None]
     complete = union_all([answers, small_frame(answers.sparkSession, defaults, "question int, answer double")])
 
-    ranking = F.col("question").isin([question.number for question in QUESTIONS if question.highest_only])
-    listing = F.col("question").isin([question.number for question in QUESTIONS if question.by]) & ~ranking
+    ranking = F.col("question").isin([question.number for question in questions if question.highest_only])
+    listing = F.col("question").isin([question.number for question in questions if question.by]) & ~ranking
     eligible = complete.where(~ranking | (F.col("item").isNotNull() & F.col("answer").isNotNull()))
     place = F.row_number().over(Window.partitionBy("question").orderBy(F.desc_nulls_last("answer"), "item"))
     return eligible.withColumn("place", place).where(listing | (F.col("place") == 1)).drop("place")

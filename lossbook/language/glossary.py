@@ -108,3 +108,9 @@ def asset_links(glossary: DataFrame) -> DataFrame:
         "measure": r"\(measure ([^)]*)\)",
     }
     return links.withColumns({name: tidy(F.regexp_extract("link", pattern, 1)) for name, pattern in patterns.items()})
+
+
+def measure_definitions(glossary: DataFrame) -> DataFrame:
+    """The approved ``definition`` of each ``measure``: that of the first term that links to it."""
+    measure = F.regexp_replace(F.lower("measure"), " +", "_").alias("measure")
+    return asset_links(glossary).groupBy(measure).agg(F.min_by("definition", "term").alias("definition"))

@@ -7,7 +7,8 @@ adding to those sources, not by changing code.
 
 import enum
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,26 +24,51 @@ STOP_WORDS = ("the", "a", "an", "our", "each", "every")
 
 # Everyday phrases that shape a request, by the part they play.
 CUES = {
-    "qualifier": ("by", "per", "for", "in", "across"),
-    "negation": ("not", "without", "except", "excluding", "other than"),
-    "this_year": ("this year", "current year", "latest year"),
-    "last_year": ("last year", "prior year", "previous year"),
-    "other_period": ("quarter", "q1", "q2", "q3", "q4", "month", "week", "today", "since", "before", "after"),
-    "comparison": ("against", "versus", "vs", "compare", "compared"),
-    "highest": ("highest", "worst", "largest"),
-    "lowest": ("lowest", "smallest"),
+    "qualifier": ("by", "per", "for", "in", "across", "of", "on", "during"),
+    "restriction": ("only", "just", "i mean"),
+    "negation": ("not", "non", "without", "except", "excluding", "exclude", "other than", "outside"),
+    "range": ("from", "to", "between", "through"),
+    "other_period": ("week", "today", "since", "before", "after", "until"),
+    "comparison": (
+        "against", "versus", "vs", "compare", "compare to", "compare with", "compared to", "compared with",
+    ),
+    "highest": ("highest", "largest", "biggest", "most", "top"),
+    "lowest": ("lowest", "smallest", "least", "bottom"),
+    "worst": ("worst",),
+    "best": ("best",),
     "above_target": ("above target", "over target"),
-    "filler": ("me", "us", "total", "all", "book", "whole book", "board", "board pack", "meeting", "please"),
+    "below_target": ("below target", "under target"),
+    "underperforming": ("underperforming", "underperform"),
+    "definition": ("define", "defined", "definition", "meaning"),
+    "filler": (
+        "what", "what's", "which", "what about", "how about", "how high", "how much", "how is", "how does it",
+        "is", "are", "was", "were", "has", "have", "had", "do", "does", "did", "running", "we", "i need", "i want",
+        "i would like", "to see", "to know", "can you", "could you", "show", "give", "tell", "list", "me", "show us",
+        "give us", "pull up", "quick one", "break", "down", "breakdown", "split", "and", "also", "overall", "total",
+        "all", "book", "whole book", "portfolio", "board", "board pack", "meeting", "please", "thanks", "thank you",
+        "hi", "hello",
+    ),
 }
 
-# Asking for the loss run is answered with its number of claims; the listing itself is a job of its own.
-LOSS_RUN_PHRASES = ("loss run", "how many claims", "number of claims")
+# Everyday ways to ask for a field. Two dimensions at once are separated by a space.
+EVERYDAY_NAMES = {
+    "how many claims": ("measure", "claim_count"),
+    "number of claims": ("measure", "claim_count"),
+    "how many policies": ("measure", "policy_count"),
+    "number of policies": ("measure", "policy_count"),
+    "average claim severity": ("measure", "claim_severity"),
+    "line": ("dimension", "line_of_business"),
+    "lines": ("dimension", "line_of_business"),
+    "parts of the book": ("dimension", "line_of_business region"),
+}
+
+MONTHS = "january february march april may june july august september october november december".split()
+QUARTERS = ("first", "second", "third", "fourth")
 
-# A text of more words than this is prose, not a name that anyone would type.
-LONGEST_PHRASE = 6
+# Slips are forgiven in spellings from this length. Shorter ones too easily turn into other words.
+_SHORTEST_FORGIVEN = 5
 
-# Slips are forgiven in spellings of these lengths. Shorter ones too easily turn into other words.
-_FORGIVEN_LENGTHS = (5, 60)
+Entry = tuple[str, str, str | None, str | None]
 
 
 class Source(enum.IntEnum):
@@ -55,8 +81,8 @@ class Source(enum.IntEnum):
 
 
 def words(text: ColumnOrName) -> Column:
-    """The lower-case words of a text, without punctuation and stop words."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The lower-case words of a text, without stop words. Of the signs, only those that compare count as words."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[<>≤≥≠]"), 0)
     return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 
@@ -67,10 +93,29 @@ def field_aliases(definition: ViewDefinition, fields: Iterable[str]) -> dict[str
     return {**{alias: name for alias, name in synonyms.items() if name in own}, **own}
 
 
+def calendar_phrases(this_year: int | None, today: date) -> Iterator[Entry]:
+    """Years, months and quarters. A named month or quarter has as its value the end of its first day's date."""
+    for year in range(PLAUSIBLE_DATES[0].year, PLAUSIBLE_DATES[1].year + 1):
+        yield str(year), "year", None, str(year)
+    for number, name in enumerate(MONTHS, 1):
+        yield from ((spelt, "month", None, f"-{number:02}-01") for spelt in (name, name[:3]))
+    for number, name in enumerate(QUARTERS):
+        yield from ((spelt, "quarter", None, f"-{3 * number + 1:02}-01") for spelt in (f"{name} quarter", f"q{number + 1}"))
+    for word, back in {"this": 0, "current": 0, "latest": 0, "last": 1, "prior": 1, "previous": 1}.items():
+        yield f"{word} year", "year", "previous" if back else "latest", str((this_year or today.year) - back)
+        for period, months in {"month": 1, "quarter": 3}.items():
+            year, month = divmod(((12 * today.year + today.month - 1) // months - back) * months, 12)
+            yield f"{word} {period}", "value", period, date(year, month + 1, 1).isoformat()
+
+
 def build_lexicon(
-    views: Sequence[MetricView], vocabulary: DataFrame, glossary: DataFrame, stored_values: DataFrame
+    views: Sequence[MetricView],
+    vocabulary: DataFrame,
+    glossary: DataFrame,
+    stored_values: DataFrame,
+    periods: Iterable[Entry],
 ) -> DataFrame:
-    """One row per spelling, typing slips included.
+    """One row per spelling, typing slips included, with its ``length`` in words.
 
     An exact spelling beats a slip, and then the more trusted :class:`Source` wins. A spelling that is
     still left with several meanings gets the kind ``ambiguous``.
@@ -80,7 +125,7 @@ def build_lexicon(
         stored_values: The ``field`` and ``value`` of each category that the views hold.
     """
     spark = vocabulary.sparkSession
-    fields: dict[str, tuple[str, str]] = {}
+    fields = {"loss_run": ("listing", "loss_run")}
     for definition in (view.definition for view in views):
         for kind, names in {"measure": definition.measures, "dimension": definition.dimensions}.items():
             for alias, name in field_aliases(definition, names).items():
@@ -88,9 +133,9 @@ def build_lexicon(
 
     built_in = [
         *[(alias, *meaning, None) for alias, meaning in fields.items()],
-        *[(phrase, "measure", "claim_count", None) for phrase in LOSS_RUN_PHRASES],
+        *[(phrase, *meaning, None) for phrase, meaning in EVERYDAY_NAMES.items()],
         *[(phrase, kind, None, None) for kind, phrases in CUES.items() for phrase in phrases],
-        *[(str(year), "year", None, str(year)) for year in range(PLAUSIBLE_DATES[0].year, PLAUSIBLE_DATES[1].year + 1)],
+        *periods,
     ]
     own = small_frame(spark, built_in, "phrase string, kind string, field string, value string")
 
@@ -106,7 +151,7 @@ def _stewarded_phrases(vocabulary: DataFrame, glossary: DataFrame, stored_values
     linked_field = F.coalesce(
         F.regexp_replace(F.lower("measure"), " +", "_"),
         "column",
-        F.when(F.col("asset") == "claims", "claim_count"),
+        F.when(F.col("asset") == "claims", "loss_run"),
     )
     sources = {
         Source.VOCABULARY: vocabulary.select("phrase", "field_name", "field_value"),
@@ -125,14 +170,14 @@ def _with_slips(entries: DataFrame) -> DataFrame:
     A spelling is the words run together, so that ``U.K.`` meets ``uk``.
     """
     exact, parts = F.col("exact"), F.col("words")
-    worded = entries.withColumn("words", words("phrase")).where(F.size(parts).between(1, LONGEST_PHRASE))
+    worded = entries.withColumn("words", words("phrase")).where(F.size(parts) > 0)
     inner = F.sequence(F.lit(2), F.length(exact))
     slips = F.concat(
         F.transform(inner, lambda at: F.overlay(exact, F.lit(""), at, 1)),
         F.transform(inner, lambda at: F.overlay(exact, F.reverse(exact.substr(at, F.lit(2))), at)),
         F.array(F.concat(exact, F.lit("s")), F.overlay(exact, F.lit("s"), F.length(parts[0]) + 1, 0)),
     )
-    forgiven = F.col("field").isNotNull() & F.length(exact).between(*_FORGIVEN_LENGTHS)
+    forgiven = F.col("field").isNotNull() & (F.length(exact) >= _SHORTEST_FORGIVEN)
     spellings = F.when(forgiven, F.array_union(F.array(exact), slips)).otherwise(F.array(exact))
     spelt = worded.withColumn("exact", F.array_join(parts, "")).withColumn("spelling", F.explode(spellings))
     return spelt.withColumn("slip", F.col("spelling") != exact)
@@ -142,6 +187,7 @@ def _one_meaning_each(entries: DataFrame) -> DataFrame:
     standing = F.rank().over(Window.partitionBy("spelling").orderBy("slip", "source"))
     meaning = F.struct("kind", "field", "value")
     best = entries.withColumn("standing", standing).where(F.col("standing") == 1)
-    meanings = best.groupBy("spelling").agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"))
+    length = F.max(F.size("words")).alias("length")
+    meanings = best.groupBy("spelling").agg(F.min(meaning).alias("one"), F.max(meaning).alias("other"), length)
     kind = F.when(F.col("one") == F.col("other"), F.col("one.kind")).otherwise("ambiguous")
-    return meanings.select("spelling", kind.alias("kind"), "one.field", "one.value")
+    return meanings.select("spelling", kind.alias("kind"), "one.field", "one.value", "length")

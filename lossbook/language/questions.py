@@ -1,23 +1,20 @@
-"""Answering free-text business questions from the governed metric views.
+"""Answering free-text business questions from the governed metric views."""
 
-Every run of words in a question is looked up in the lexicon, the longest matches are kept, and what
-they name is read as a request. The requests are then joined to the views' answer sheets. A question
-that is only partly understood is refused with a reason: answering "loss ratio for Nordics" with the
-figure of the whole book would be worse than not answering.
-"""
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TARGET_LOSS_RATIOS
 from lossbook.functions.money import euro_text, percent_text, rounded, target_ratio
-from lossbook.functions.text import folded
 from lossbook.functions.values import mapped
-from lossbook.language.lexicon import LONGEST_PHRASE, build_lexicon, field_aliases, words
-from lossbook.language.requests import answer_sheet, sheet_key
+from lossbook.language import topics
+from lossbook.language.glossary import measure_definitions
+from lossbook.language.lexicon import build_lexicon, calendar_phrases, field_aliases
+from lossbook.language.listings import list_claims
+from lossbook.language.reading import RANKINGS, TARGET_TESTS, read_requests
+from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import MetricView, column_name
 from lossbook.operators.skew import lookup
@@ -33,232 +30,184 @@ TRUSTED_EXAMPLES = {
     ),
 }
 
+# For all other measures, the worst group is the highest.
+_HIGH_IS_GOOD = ("earned_premium", "written_premium", "policy_count", "recovery_amount")
+_LISTED_AMOUNTS = dict(zip(("paid", "reserve", "incurred", "recovery"), AMOUNTS, strict=True))
+
+
+class Answerer:
+    """Answers any number of questions about one book. "This year" is the book's latest underwriting year."""
+
+    def __init__(
+        self, portfolio: MetricView, loss_run: MetricView, vocabulary: DataFrame, glossary: DataFrame, valued_at: date
+    ):
+        self._topics = topics.topics(portfolio, loss_run, valued_at)
+        self._claims, self._glossary = topics.dated_claims(loss_run), glossary
+        (this_year,) = self._topics[0].query(["Policy Count"], ["year"]).agg(F.max("year")).first()
+        values, periods = topics.stored_values(self._topics[:2]), calendar_phrases(this_year, valued_at)
+        self._lexicon = materialize(build_lexicon(self._topics[:2], vocabulary, glossary, values, periods))
+
+    def answer(self, questions: DataFrame, examples: Mapping[str, str] | None = None) -> DataFrame:
+        """At least one row per ``part`` of every question, with its ``status``:
+
+        - ``answered``: one row per measure, ``item`` and ``year``, with its ``position`` among them. ``items``
+          holds the item's value for each of its dimensions.
+        - ``listed``: one row per claim of a loss run, with its incurred loss.
+        - ``listed_earlier``: that same listing is under the question ``listing_id``.
+        - ``defined``: the measure's approved definition.
+        - Anything else says why there is no answer.
+
+        Args:
+            examples: Further trusted examples, each with the wording that it stands for.
+        """
+        read = materialize(read_requests(questions, self._lexicon, {**TRUSTED_EXAMPLES, **(examples or {})}))
+        requests = materialize(self._route(read))
+        shapes = materialize(requests.where("refusal IS NULL").select("form", "view_name", "grain", "by", "fixed").distinct())
+        # At most one row per form, view and set of its dimensions.
+        grains = shapes.select("form", "view_name", "grain").distinct().collect()
+
+        def sheet(view: MetricView) -> DataFrame:
+            name = view.definition.name
+            own = shapes.where((F.col("form") == "figure") & (F.col("view_name") == name)).drop("form", "view_name")
+            return topics.answer_sheet(view, own, [row.grain.split() for row in grains if row[:2] == ("figure", name)])
+
+        used = [view for view in self._topics if any(row[:2] == ("figure", view.definition.name) for row in grains)]
+        is_listing = F.col("refusal").isNull() & (F.col("form") == "listing")
+        sheets = materialize(union_all(map(sheet, used or self._topics[:1])))
+        parts = [_figures(lookup(requests.where(~is_listing), sheets, "sheet_key", spread_by="question_id"))]
+        if any(row.form == "listing" for row in grains):
+            parts.append(self._listings(requests.where(is_listing)))
+        return self._present(union_all(parts))
+
+    def _route(self, requests: DataFrame) -> DataFrame:
+        """Send each request to the first view that has its measure and all its dimensions."""
+        form, needed = F.col("form"), F.array_sort(F.array_union("by", "fixed"))
+
+        def offer(view: MetricView) -> Column:
+            definition = view.definition
+            measure = mapped("measure", field_aliases(definition, definition.measures))
+            if view is self._topics[1]:
+                measure = F.when(form == "listing", "incurred_loss").otherwise(measure)
+            suits = measure.isNotNull() & (F.size(F.array_except(needed, F.lit(topics.dimensions_of(view)))) == 0)
+            if definition.name == topics.CALENDAR:
+                # A part of the book is judged by the claims of its own policies.
+                suits &= ~F.col("selection").eqNullSafe("underperforming")
+            return F.when(suits, F.struct(F.lit(definition.name).alias("view_name"), measure.alias("measure")))
+
+        filters = {
+            "fixed": F.array_compact(F.array(*[F.when(F.col(name).isNotNull(), name) for name in topics.FILTERS])),
+            "values": F.array_compact(F.array(*topics.FILTERS)),
+        }
+        key = topics.sheet_key(F.col("route.view_name"), F.col("by"), F.col("fixed"), F.col("values"))
+        routed = requests.withColumns(filters).withColumn("route", F.coalesce(*map(offer, self._topics)))
+        return routed.withColumns(
+            {
+                "refusal": F.coalesce("refusal", F.when(F.col("route").isNull(), "no_governed_view")),
+                "view_name": F.col("route.view_name"),
+                "measure": F.coalesce("route.measure", "measure"),
+                "grain": F.array_join(needed, " "),
+                "sheet_key": F.when(form != "definition", key),
+            }
+        ).drop("route")
+
+    def _listings(self, requests: DataFrame) -> DataFrame:
+        asker = F.min(F.struct("question_id", "part")).alias("asker")
+        selections = materialize(requests.groupBy("sheet_key", "fixed", "values").agg(asker))
+        amounts = [F.concat(F.lit(f"{label} "), euro_text(name)) for label, name in _LISTED_AMOUNTS.items()]
+        lines = materialize(
+            list_claims(self._claims, selections).select(
+                "sheet_key",
+                F.col("claim_id").alias("item"),
+                F.col("incurred_loss").cast("double").alias("answer"),
+                F.concat_ws(", ", "policy_id", "loss_date", "cause_of_loss", "claim_status", *amounts).alias("answer_text"),
+            )
+        )
+        filled = selections.join(lines.select("sheet_key").distinct(), "sheet_key").select("sheet_key", "asker")
+        is_first = F.col("asker") == F.struct("question_id", "part")
+        status = F.when(is_first, "listed").when(~is_first, "listed_earlier").otherwise("nothing_matches")
+        served = lookup(requests, filled, "sheet_key", spread_by="question_id")
+        served = served.withColumns({"status": status, "listing_id": F.col("asker.question_id")})
+        listed = lookup(lines, served.where(is_first), "sheet_key", spread_by="item", how="inner")
+        return union_all([listed, served.where(F.col("status") != "listed")])
+
+    def _present(self, answers: DataFrame) -> DataFrame:
+        measures = {column_name(name) for view in self._topics for name in view.definition.measures}
+        # One row per measure.
+        definitions = F.broadcast(measure_definitions(self._glossary).where(F.col("measure").isin(*measures)))
+        defines = F.col("refusal").isNull() & (F.col("form") == "definition")
+        status = F.when(defines & F.col("definition").isNotNull(), "defined").when(defines, "no_approved_definition")
+        filters = F.zip_with("fixed", "values", lambda name, value: F.concat(name, F.lit(" = "), value))
+        return answers.join(definitions, "measure", "left").select(
+            "question_id",
+            "part",
+            F.coalesce(status, "status").alias("status"),
+            "view_name",
+            "measure",
+            F.nullif(F.array_join("by", ", "), F.lit("")).alias("dimensions"),
+            F.nullif(F.array_join(filters, ", "), F.lit("")).alias("filters"),
+            "items",
+            "item",
+            F.col("year").try_cast("int"),
+            "answer",
+            "position",
+            F.when(defines, F.col("definition")).otherwise(F.col("answer_text")).alias("answer_text"),
+            "definition",
+            "listing_id",
+            "unread_words",
+            "notes_skipped",
+        )
 
-@dataclass(frozen=True)
-class Topic:
-    """A view that questions are answered from, the dimensions it offers, and which of them is its year."""
-
-    view: MetricView
-    year: str
-    categories: Sequence[str]
-
-    @property
-    def dimensions(self) -> list[str]:
-        """All dimensions on offer."""
-        return [*self.categories, self.year]
-
-    def summed(self) -> "Topic":
-        """The same topic over a scratch table of its source, summed to its dimensions."""
-        view = self.view.presummed(self.dimensions)
-        return replace(self, view=replace(view, rows=materialize(view.rows)))
-
-
-def answer_questions(
-    questions: DataFrame,
-    vocabulary: DataFrame,
-    glossary: DataFrame,
-    portfolio: MetricView,
-    loss_run: MetricView,
-    examples: Mapping[str, str] = TRUSTED_EXAMPLES,
-) -> DataFrame:
-    """One row per question, measure and item, or one row whose ``status`` says why there is no answer.
-
-    The portfolio view answers whatever it can, and the claims view the rest. "This year" is the
-    latest underwriting year in the book.
-    """
-    topics = [
-        Topic(portfolio, "underwriting_year", ["line_of_business", "region", "broker"]).summed(),
-        Topic(loss_run, "loss_year", ["line_of_business", "region", "cause_of_loss", "claim_status"]).summed(),
-    ]
-    (this_year,) = topics[0].view.query(["Policy Count"], [topics[0].year]).agg(F.max(topics[0].year)).first()
-    lexicon = materialize(build_lexicon([portfolio, loss_run], vocabulary, glossary, _stored_values(topics)))
-
-    mentions = _find_mentions(questions, lexicon, examples)
-    requests = materialize(_route(_read_requests(mentions, topics, this_year), topics))
-    sheets = union_all(
-        answer_sheet(topic.view, [column_name(name) for name in topic.view.definition.measures], topic.dimensions)
-        for topic in topics
-    )
-    return _present(lookup(requests, sheets, "sheet_key", spread_by="question_id"))
-
-
-def _categories(topics: Sequence[Topic]) -> list[str]:
-    return list(dict.fromkeys(name for topic in topics for name in topic.categories))
-
-
-def _stored_values(topics: Sequence[Topic]) -> DataFrame:
-    """The commonest spelling of every category value in the views."""
-
-    def values(topic: Topic) -> DataFrame:
-        groups = topic.view.query(["Claim Count"], topic.categories)
-        return groups.unpivot("claim_count", list(topic.categories), "field", "value").dropna(subset="value")
-
-    counted = union_all(map(values, topics)).groupBy("field", "value").agg(F.sum("claim_count").alias("claims"))
-    return counted.groupBy("field", folded("value")).agg(F.max_by("value", F.struct("claims", "value")).alias("value"))
-
-
-def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
-    """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
-    sentences = questions.select("question_id", F.posexplode(F.split(F.translate("question_text", "?!", "\n\n"), "\n")))
-    spoken = sentences.select("question_id", F.col("pos").alias("sentence"), words("col").alias("tokens"))
-    tokens = F.col("tokens")
-    rewordings = [F.when(tokens == words(F.lit(asked)), words(F.lit(meant))) for asked, meant in examples.items()]
-    return spoken.withColumn("tokens", F.coalesce(*rewordings, tokens))
-
-
-def _word_runs(sentences: DataFrame, longest: int) -> DataFrame:
-    """The ``spelling`` of every run of up to ``longest`` words, from ``start`` up to ``stop``."""
-    count = F.size("tokens")
-    ahead = F.arrays_zip(*[F.slice("tokens", skip + 1, count).alias(f"word_{skip}") for skip in range(longest)])
-    starts = sentences.withColumn("count", count).select("*", F.posexplode(ahead).alias("start", "ahead"))
-    next_words = [F.col("ahead")[f"word_{skip}"] for skip in range(longest)]
-    # A run that would pass the end of its sentence is null.
-    spellings = F.array(*[F.concat(*next_words[: extra + 1]) for extra in range(longest)])
-    runs = starts.select("*", F.posexplode(spellings).alias("extra", "spelling")).dropna(subset="spelling")
-    stop = F.col("start") + F.col("extra") + 1
-    return runs.withColumns({"stop": stop, "last": stop == F.col("count")}).drop("tokens", "ahead")
 
+def position_among(standing: Column, *group: str) -> Column:
+    """1 plus the number of the group's rows that stand higher; null for a null standing."""
+    return F.when(standing.isNotNull(), F.rank().over(Window.partitionBy(*group).orderBy(standing.desc_nulls_last())))
 
-def _find_mentions(questions: DataFrame, lexicon: DataFrame, examples: Mapping[str, str]) -> DataFrame:
-    """Per question, the ``mentions`` in its first sentence that names a measure, longest match first.
 
-    The whole text is searched. Taking a single sentence keeps pasted e-mails and notes, which are
-    full of words like "broker" and "reserve", out of the request.
-    """
-    runs = _word_runs(_sentences(questions, examples), LONGEST_PHRASE)
-    mention = F.struct("sentence", "start", -F.col("stop"), "stop", "last", "kind", "field", "value")
-    matches = lookup(runs, lexicon, "spelling", spread_by="question_id", how="inner")
-    per_question = (
-        union_all([matches.select("question_id", mention.alias("mention")), questions.select("question_id")])
-        .groupBy("question_id")
-        .agg(F.sort_array(F.collect_list("mention")).alias("matches"))
+def _figures(found: DataFrame) -> DataFrame:
+    """Keep the groups that each request picks, or one row for a request that picks none, and word them."""
+    answer, measure, selection, figures = F.col("answer"), F.col("measure"), F.col("selection"), F.col("figures")
+    request = Window.partitionBy("question_id", "part", "measure", "sheet_key")
+    place_of_line = F.array_position("by", "line_of_business").cast("int") - 1
+    target = target_ratio(TARGET_LOSS_RATIOS, F.coalesce("line_of_business", F.get("items", place_of_line)))
+    peers = rounded(F.try_divide(*[F.sum(figures[name]).over(request) for name in ("incurred_loss", "earned_premium")]), 4)
+    # Ratios are held against targets at four places, so that stray cents decide nothing.
+    figure = F.when(selection.isin(*TARGET_TESTS), rounded(figures[measure], 4)).otherwise(figures[measure])
+    eligible = (
+        F.when(selection.isNull(), figures.isNotNull())
+        .when(selection == "above_target", answer > target)
+        .when(selection == "below_target", answer < target)
+        .when(selection == "underperforming", (figures["earned_premium"] > 0) & ((answer > target) | (answer > peers)))
+        .otherwise(answer.isNotNull() & F.forall("items", lambda value: value.isNotNull()))
     )
-
-    def keep_if_free(kept: Column, match: Column) -> Column:
-        before = F.element_at(kept, -1)
-        overlaps = (match.sentence == before.sentence) & (match.start < before.stop)
-        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(match)))
-
-    kept = per_question.withColumn("kept", F.aggregate("matches", F.slice("matches", 1, 1), keep_if_free))
-    asking = kept.withColumn("asking", F.get(_of_kind("kept", "measure", "ambiguous"), 0).sentence)
-    return asking.select("question_id", F.filter("kept", lambda m: m.sentence == F.col("asking")).alias("mentions"))
-
-
-def _of_kind(mentions: str, *kinds: str) -> Column:
-    return F.filter(mentions, lambda mention: mention.kind.isin(*kinds))
-
-
-def _read_requests(mentioned: DataFrame, topics: Sequence[Topic], this_year: int | None) -> DataFrame:
-    """One row per question, measure, year and combination of the values it names."""
-
-    def says(kind: str) -> Column:
-        return F.array_contains(F.col("mentions").kind, kind)
-
-    def dangling(mention: Column) -> Column:
-        followed = F.array_contains(F.col("mentions").start, mention.stop)
-        return (mention.kind == "qualifier") & ~mention.last & ~followed
-
-    def values_of(name: str) -> Column:
-        return F.array_distinct(F.filter(_of_kind("mentions", "value"), lambda m: m.field == name).value)
-
-    latest = F.lit(this_year).cast("int")
-    wants_latest = says("this_year") | (says("comparison") & says("last_year"))
-    relative_years = F.array_compact(F.array(F.when(wants_latest, latest), F.when(says("last_year"), latest - 1)))
-    choices = {
-        "measure": F.array_distinct(_of_kind("mentions", "measure").field),
-        "year": F.array_union(_of_kind("mentions", "year").value, relative_years.cast("array<string>")),
-        **{name: values_of(name) for name in _categories(topics)},
+    scored = found.repartition("question_id").withColumn("answer", figure).withColumn("eligible", eligible.eqNullSafe(True))
+
+    from_below = selection.isin("lowest", F.when(measure.isin(*_HIGH_IS_GOOD), "worst").otherwise("best"))
+    place = F.row_number().over(request.orderBy(F.desc("eligible"), F.when(from_below, answer).otherwise(-answer), "items"))
+    within = (F.col("place") <= F.col("top")) | ~selection.isin(*RANKINGS).eqNullSafe(True)
+    chosen = scored.withColumn("place", place).where((F.col("place") == 1) | (F.col("eligible") & within))
+
+    # Where a question is about several values or periods, they tell its rows apart.
+    subject = F.array_compact(F.array(*[name for name in topics.FILTERS if name != "year"]))
+    same_measure = Window.partitionBy("question_id", "measure")
+    several = F.min(subject).over(same_measure) != F.max(subject).over(same_measure)
+    label = F.when(several, F.concat(F.array_except(subject, "items"), "items")).otherwise(F.col("items"))
+    standing = F.when(selection.isin("above_target", "below_target"), rounded(answer - target, 4)).otherwise(answer)
+    results = {
+        "items": F.col("items"),
+        "item": F.when(F.size(label) == 1, label[0]).when(F.size(label) > 1, F.array_join(label, " / ", "(none)")),
+        "answer": answer,
+        "position": position_among(standing, "question_id", "part", "measure", "year", "eligible"),
+        "answer_text": _wording(measure, answer),
     }
-    refusal = (
-        F.when(says("ambiguous"), "ambiguous_phrase")
-        .when(~says("measure"), "no_known_measure")
-        .when(F.exists("mentions", dangling), "unknown_qualifier")
-        .when(says("negation"), "unsupported_exclusion")
-        .when(says("other_period"), "unsupported_period")
-    )
-    requests = mentioned.select(
-        "question_id",
-        refusal.alias("refusal"),
-        F.array_distinct(_of_kind("mentions", "dimension").field).alias("by"),
-        F.get(_of_kind("mentions", "highest", "lowest", "above_target"), 0).kind.alias("selection"),
-        *[values.alias(name) for name, values in choices.items()],
-    )
-    for name in choices:
-        requests = requests.withColumn(name, F.explode_outer(F.when(F.col("refusal").isNull(), F.col(name))))
-    return requests
-
-
-def _route(requests: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Send each request to the first topic that has its measure and all its dimensions."""
-
-    def broken_down(name: str) -> Column:
-        return F.array_contains("by", name)
+    status = F.coalesce("refusal", F.when(F.col("eligible"), "answered").otherwise("nothing_matches"))
+    shown = {name: F.when(F.col("eligible"), value) for name, value in results.items()}
+    return chosen.withColumns({**shown, "status": status, "listing_id": F.lit(None).cast("long")})
 
-    def offer(topic: Topic) -> Column:
-        definition = topic.view.definition
-        measure = mapped("measure", field_aliases(definition, definition.measures))
-        filtered_on = [F.when(F.col(name).isNotNull(), name) for name in _categories(topics)]
-        needed = F.array_compact(F.concat("by", F.array(*filtered_on)))
 
-        def fixed_value(name: str) -> Column:
-            return F.col("year" if name == topic.year else name)
-
-        filters = F.concat_ws(", ", *[F.concat(F.lit(f"{name} = "), fixed_value(name)) for name in topic.dimensions])
-        route = F.struct(
-            F.lit(definition.name).alias("view_name"),
-            measure.alias("measure"),
-            F.when(filters != "", filters).alias("filters"),
-            sheet_key(topic.view, topic.dimensions, fixed_value, broken_down).alias("key"),
-        )
-        return F.when(measure.isNotNull() & F.forall(needed, lambda name: name.isin(topic.dimensions)), route)
-
-    return requests.withColumn("route", F.coalesce(*map(offer, topics))).select(
-        "question_id",
-        F.coalesce("refusal", F.when(F.col("route").isNull(), "no_governed_view")).alias("refusal"),
-        "route.view_name",
-        F.coalesce("route.measure", "measure").alias("measure"),
-        "by",
-        "route.filters",
-        "selection",
-        F.col("route.key").alias("sheet_key"),
-    )
-
-
-def _present(found: DataFrame) -> DataFrame:
-    """Pick the items that were asked for, and word each answer in the unit of its measure."""
-    answer, measure, selection = F.col("answer"), F.col("measure"), F.col("selection")
-    values = F.transform("by", lambda name: F.col("coordinates")[name])
-    broken_down = F.size("by") > 0
-    target = target_ratio(TARGET_LOSS_RATIOS, F.col("coordinates")["line_of_business"])
-    eligible = (
-        F.when(selection.isNull(), F.col("figures").isNotNull())
-        .when(selection == "above_target", rounded(F.col("figures")["loss_ratio"], 4) > target)
-        .otherwise(answer.isNotNull() & F.forall(values, lambda value: value.isNotNull()))
-    )
-    scored = found.withColumn("answer", F.col("figures")[measure]).withColumns(
-        {
-            "item": F.when(broken_down & F.col("figures").isNotNull(), F.array_join(values, " / ", "(none)")),
-            "eligible": eligible.eqNullSafe(True),
-        }
-    )
-    best_first = F.when(selection == "lowest", answer).otherwise(-answer)
-    contest = Window.partitionBy("question_id", "measure", "filters").orderBy(F.desc("eligible"), best_first, "item")
-    takes_all = F.col("eligible") & ~selection.isin("highest", "lowest").eqNullSafe(True)
-    chosen = scored.withColumn("place", F.row_number().over(contest)).where((F.col("place") == 1) | takes_all)
-
-    wording = (
+def _wording(measure: Column, answer: Column) -> Column:
+    return (
         F.when(measure.endswith("_ratio"), percent_text(answer))
         .when(measure.endswith("_count"), F.format_number(answer, 0))
         .when(measure.endswith("_frequency"), F.format_number(rounded(answer, 3), 3))
         .otherwise(euro_text(answer))
     )
-    results = {"item": F.col("item"), "answer": answer, "answer_text": wording}
-    return chosen.select(
-        "question_id",
-        F.coalesce("refusal", F.when(F.col("eligible"), "answered").otherwise("nothing_matches")).alias("status"),
-        "view_name",
-        "measure",
-        F.when(broken_down, F.array_join("by", ", ")).alias("dimensions"),
-        "filters",
-        *[F.when(F.col("eligible"), value).alias(name) for name, value in results.items()],
-    )

@@ -31,7 +31,7 @@ def earned_premium_series(policies: DataFrame, by: Sequence[str], valuation_date
     return months.groupBy("earned_month", *by).agg(*sums("policy_count", "earned_premium"))
 
 
-def _monthly_amounts(policies: DataFrame, claims: DataFrame, by: Sequence[str], valuation_date: date) -> DataFrame:
+def monthly_amounts(policies: DataFrame, claims: DataFrame, by: Sequence[str], valuation_date: date) -> DataFrame:
     """Premium rows and loss rows per ``month`` and group, stacked and ready to be summed."""
     premiums = earned_premium_series(policies, by, valuation_date).withColumnRenamed("earned_month", "month")
     losses = claims.groupBy(F.trunc("loss_date", "month").alias("month"), *by).agg(
@@ -47,7 +47,7 @@ def period_loss_ratio(
     if not grains or set(grains) - {"month", "quarter", "year"}:
         raise ValueError(f"Premium is scheduled by the month, so it cannot be reported by {list(grains)}")
     periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start")) for grain in grains]
-    amounts = _monthly_amounts(policies, claims, by, valuation_date).select("*", F.inline(F.array(*periods)))
+    amounts = monthly_amounts(policies, claims, by, valuation_date).select("*", F.inline(F.array(*periods)))
     summed = amounts.groupBy("grain", "period_start", *by).agg(*totals("earned_premium", "incurred_loss"))
     return summed.withColumn("loss_ratio", ratio("incurred_loss", "earned_premium"))
 
@@ -57,7 +57,7 @@ def rolling_loss_ratio(
 ) -> DataFrame:
     """The loss ratio of the trailing months, with and without large losses, for every month without gaps."""
     amounts = ["earned_premium", "incurred_loss", "attritional_loss"]
-    stacked = _monthly_amounts(policies, claims, by, valuation_date)
+    stacked = monthly_amounts(policies, claims, by, valuation_date)
     monthly = stacked.groupBy(*by, period_index("month").alias("period")).agg(*totals(*amounts))
     trailing = Window.partitionBy(*by).orderBy("period").rowsBetween(1 - months, 0)
     dense = fill_periods(monthly, by, last=period_index(valuation_date))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.basis import VALUATION_DATE
-from lossbook.book import Book
+from lossbook.book import Book, names_region
 from lossbook.job import job
 from lossbook.language import benchmark, glossary, requests, vocabulary
-from lossbook.language.questions import answer_questions
 from lossbook.operators.frames import union_all
+from lossbook.operators.views import mv_portfolio
 from lossbook.sources.csv_files import GLOSSARY_FILE, read_glossary
 from lossbook.sources.files import join_path
-from lossbook.sources.inputs import read_input
+from lossbook.sources.inputs import input_path, read_input
 from lossbook.sources.snapshots import Snapshots
 from lossbook.sources.workspace import job_folder, report_errors, store
 
@@ -41,7 +41,7 @@ def canonical_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve synonyms such as EP, LOB and ultimate loss to the stored fields that each question asks for.
 
-    The same synonyms rename a table's headings in ``vocabulary.canonical_columns``, and resolve the
+    The same synonyms rename a table's headings in :func:`canonical_headings`, and resolve the
     names of a metric request in :func:`query_in_own_words`.
     """
     questions, known = _read(spark, data_dir, "questions", "vocabulary")
@@ -50,6 +50,13 @@ def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("question_id", *fields.values(), "unresolved")
 
 
+@job
+def canonical_headings(spark: SparkSession, data_dir: str, *, table: str = "policies") -> DataFrame:
+    """Rename the columns of any Parquet table in the folder that are headed by synonyms, such as EP or LOB."""
+    headed = spark.read.parquet(input_path(data_dir, table))
+    return vocabulary.canonical_columns(headed, read_input(spark, data_dir, "vocabulary"))
+
+
 @job
 def value_dictionary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the values of each category column with their usual spelling, for mapping users' words to them."""
@@ -108,7 +115,9 @@ def query_in_own_words(
 ) -> DataFrame:
     """Query the portfolio view by business synonyms, keeping ``only`` values such as Britain or fleets."""
     book = Book.open(spark, data_dir, valuation_date)
-    return vocabulary.query_in_own_words(book.portfolio_view(regional=True), book.raw("vocabulary"), measures, by, only)
+    meant = [field for field, _ in vocabulary.look_up(book.raw("vocabulary"), [*by, *only]).values()]
+    view = book.portfolio_view(regional=names_region(*by, *meant))
+    return vocabulary.query_in_own_words(view, book.raw("vocabulary"), measures, by, only)
 
 
 @job
@@ -124,22 +133,15 @@ def answer_metric_requests(
     return outcomes.where(F.col("reason").isNull()).drop("reason")
 
 
-@job
-def answer_plain_questions(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
-    """Answer free-text questions from the metric views, or say why one cannot be answered."""
-    book = Book.open(spark, data_dir, valuation_date)
-    asked = [book.raw(table) for table in ("questions", "vocabulary", "glossary")]
-    return answer_questions(*asked, book.portfolio_view(regional=True), book.claims_view(regional=True))
-
-
 @job
 def accuracy_benchmark(
     spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Give the governed answers to the seven standard questions; report any that the base tables contradict."""
     book = Book.open(spark, data_dir, valuation_date)
-    answers = benchmark.governed_answers(book.portfolio_view(regional=True), book.claims_view())
-    controls = benchmark.control_answers(book.policies(regional=True), book.claims())
+    policies = book.policies(regional=True)
+    answers = benchmark.governed_answers(mv_portfolio(policies, book.claims()), book.claims_view())
+    controls = benchmark.control_answers(policies, book.claims())
     folder = job_folder(spark, output_dir, "accuracy_benchmark")
     compared = store(benchmark.compare_answers(answers, controls), folder, "answers")
     report_errors(compared.where(~F.col("agree")), folder, "mismatched_answers")

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.plans.language import answer_metric_requests, answer_plain_questions
+from lossbook.plans.language import answer_metric_requests
+from lossbook.plans.questions import answer_plain_questions
 from lossbook.sources.inputs import read_input
-from tests.books import FIVE_POLICY_BOOK
+from tests.books import FIVE_POLICY_BOOK, VOCABULARY
 from tests.support import write_inputs
 
+LONG_ALIAS = "cars vans lorries buses and all other road vehicles"
+
 # What each question should give on the five-policy book: a refusal, or its items and their answers.
 EXPECTED = {
     "What is our overall loss ratio?": [(None, "99.3%")],
@@ -22,7 +25,6 @@ EXPECTED = {
     "Average claim severity by cause of loss for fleets": [("Collision", "EUR 850"), ("Theft", "EUR 400")],
     "Which region has the highest loss ratio?": [("DACH", "99.5%")],
     "Lowest burn rate per LOB": [("Property", "0.0%")],
-    "Show me the loss run for the U.K.": [(None, "3")],
     "What's our loss ratio this year, and how does it compare to last year?": [(None, "25.0%"), (None, "65.6%")],
     "Which lines of business are running above target on loss ratio?": [("Liability", "100.0%")],
     "Break EP down by region and underwriting year for casualty": [("DACH / 2023", "EUR 500,000")],
@@ -31,23 +33,63 @@ EXPECTED = {
     "L/R for Brtain": [(None, "69.3%")],
     "claim frequency for Theft": "no_governed_view",
     "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine report due": [(None, "EUR 3,600")],
-    "loss ratio for Nordics": "unknown_qualifier",
-    "loss ratio per desk": "unknown_qualifier",
+    "loss ratio for Nordics": "unknown_words",
+    "loss ratio per desk": "unknown_words",
     "loss ratio excluding Motor": "unsupported_exclusion",
-    "loss ratio this quarter": "unsupported_period",
+    "loss ratio this quarter": [(None, "85.0%")],
     "losses since 2024": "unsupported_period",
     "loss ratio for aircraft": "nothing_matches",
     "cost ratio": "ambiguous_phrase",
     "margin for the UK": "no_known_measure",
     "": "no_known_measure",
     None: "no_known_measure",
+    # Later sentences narrow a question or ask another.
+    "What is the loss ratio? For Motor only.": [(None, "69.3%")],
+    "Just fleets. What was the EP in 2025?": [(None, "EUR 1,830")],
+    "What is the loss ratio? And the earned premium?": [(None, "99.3%"), (None, "EUR 505,430")],
+    "Loss ratio for Motor? And the earned premium?": [(None, "69.3%"), (None, "EUR 3,030")],
+    "EP for Motor? What about Property?": [("Motor", "EUR 3,030"), ("Property", "EUR 2,400")],
+    "What is the loss ratio? Nordic customers only.": "unknown_words",
+    f"loss ratio for {LONG_ALIAS}": [(None, "69.3%")],
+    # Words that change the meaning are never passed over.
+    "non-Motor loss ratio": "unsupported_exclusion",
+    "Germany loss ratio": "unknown_words",
+    "Nordics loss ratio": "unknown_words",
+    "loss ratio in the US": "unknown_words",
+    "loss ratio over the last two years": "unknown_words",
+    "net loss ratio": "unknown_words",
+    "paid loss ratio": "unknown_words",
+    "median severity": "unknown_words",
+    "average loss": "unknown_words",
+    "outstanding losses": "unknown_words",
+    "losses per earned premium": "unknown_words",
+    "How many claims over 100000?": "unknown_words",
+    "losses > 2024": "unknown_words",
+    "What was our largest loss?": "unsupported_ranking",
+    "Motor loss ratio against the book": "nothing_to_compare",
+    # Periods, rankings and the other governed dimensions.
+    "March 2025 loss ratio": [(None, "0.0%")],
+    "EP in December 2024 and January 2025": [("2024-12-01", "EUR 300"), ("2025-01-01", "EUR 200")],
+    "paid loss in Q1 2024": [(None, "EUR 100,500")],
+    "losses in March": "unsupported_period",
+    "loss ratio from 2023 to 2025": [(None, "100.0%"), (None, "25.0%"), (None, "65.6%")],
+    "loss ratio 2023-2025": [(None, "100.0%"), (None, "25.0%"), (None, "65.6%")],
+    "Which lines of business are below target on loss ratio?": [("Motor", "69.3%"), ("Property", "0.0%")],
+    "Top 2 lines of business by loss ratio": [("Liability", "100.0%"), ("Motor", "69.3%")],
+    "Which region has the best EP?": [("DACH", "EUR 502,400")],
+    "How many policies by policy status": [("Active", "3"), ("Cancelled", "1"), ("Expired", "1")],
+    "reserves by large loss": [("false", "EUR 1,300"), ("true", "EUR 150,000")],
+    "losses by loss month for Theft": [("2024-11-01", "EUR 400")],
 }
+OTHER_FORMS = ["Show me the loss run for the U.K.", "Britain loss run", "What does loss ratio mean?", "EP for big accounts"]
 
 
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
-    questions = [{"question_id": number, "question_text": text} for number, text in enumerate(EXPECTED)]
-    data_dir = write_inputs(tmp_path_factory.mktemp("asked"), **FIVE_POLICY_BOOK, questions=questions)
+    questions = [{"question_id": number, "question_text": text} for number, text in enumerate([*EXPECTED, *OTHER_FORMS])]
+    alias = {"phrase": LONG_ALIAS, "field_name": "line_of_business", "field_value": "Motor"}
+    book = {**FIVE_POLICY_BOOK, "vocabulary": [*VOCABULARY, alias]}
+    data_dir = write_inputs(tmp_path_factory.mktemp("asked"), **book, questions=questions)
     return answer_plain_questions(spark, data_dir).collect()
 
 
@@ -61,6 +103,15 @@ def test_a_question_is_answered_or_refused(answers, number, text):
         assert sorted((row.item, row.answer_text) for row in given) == EXPECTED[text]
 
 
+def test_listings_definitions_and_words_left_over(answers):
+    first = len(EXPECTED)
+    listed, again, defined, refused = ([row for row in answers if row.question_id == first + n] for n in range(4))
+    assert sorted((row.item, row.answer) for row in listed) == [("k1", 500), ("k2", 400), ("k3", 1200)]
+    assert [(row.status, row.listing_id) for row in again] == [("listed_earlier", first)]
+    assert [(row.status, row.answer, row.answer_text) for row in defined] == [("defined", None, "Incurred loss over earned premium.")]
+    assert [row.unread_words for row in refused] == ["big accounts"]
+
+
 def test_free_text_agrees_with_the_form_fields_that_it_never_sees(spark, sample_dir):
     # A form has no field for the year, so questions about one are not comparable.
     comparable = read_input(spark, sample_dir, "questions").where(~F.col("question_text").rlike("(this|last) year"))

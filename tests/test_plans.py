@@ -3,7 +3,7 @@
 import re
 
 from lossbook.book import Book
-from lossbook.plans import claims, periods, portfolio, quality
+from lossbook.plans import claims, language, metrics, periods, portfolio, quality
 
 
 def plan(report) -> str:
@@ -49,3 +49,13 @@ def test_the_ledger_is_cut_off_in_the_scan(spark, sample_dir):
     report = quality.reconcile_ledger(spark, sample_dir)
     assert "LessThan(booked_at," in plan(report)
     assert shuffles(report) == 2
+
+
+def test_regions_are_joined_only_if_a_query_uses_them(spark, sample_dir, at_scale):
+    by_cause = metrics.mv_claims(spark, sample_dir, measures=["Paid Loss"], by=["Cause of Loss"])
+    assert (len(columns_read(by_cause)), shuffles(by_cause)) == (1, 1)
+    by_line = metrics.mv_portfolio(spark, sample_dir, measures=["Loss Ratio"], by=["LOB"])
+    assert (len(columns_read(by_line)), shuffles(by_line)) == (2, 3)
+    assert len(columns_read(language.query_in_own_words(spark, sample_dir))) == 2
+    assert len(columns_read(language.query_in_own_words(spark, sample_dir, only=["Britain"]))) == 4
+    assert len(columns_read(metrics.mv_portfolio(spark, sample_dir, by=[], where="Region = 'DACH'"))) == 4
