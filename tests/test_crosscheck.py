@@ -1,5 +1,6 @@
 """Every job whose result SQL can state gives the same rows as that SQL on a second engine."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -38,6 +39,7 @@ def runs(spark, request):
     yield {
         (name, book): pool.submit(run, name, request.getfixturevalue(book), BOOKS[book])
         for name, book in ((case["name"], case["book"]) for case in cases)
+        if book != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -45,7 +47,8 @@ def runs(spark, request):
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("book", BOOKS)
 def test_a_job_gives_the_rows_of_its_sql(runs, request, name, book):
+    data_dir = request.getfixturevalue(book)
     plan, rows = runs[name, book].result()
-    assert_same_rows(rows, run_sql(STATEMENTS[name], request.getfixturevalue(book)))
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
     assert rows.num_rows > 0 or book != "sample_dir"
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
