@@ -128,7 +128,8 @@ class LanguageModel:
         for language, bit, right, typical in cells.collect():
             accuracy[language, bit], size[language, bit] = right, typical
         scale = np.maximum(size.mean(axis=0), 0.1).astype(np.float32)
-        return replace(self, weights=self.weights / scale[:, None], reliability=accuracy / accuracy.sum(axis=1)[:, None])
+        reliability = accuracy / accuracy.sum(axis=1, keepdims=True)
+        return replace(self, weights=self.weights / scale[:, None], reliability=reliability)
 
 
 def _predict(shared, least_lead: float, texts: pa.Array) -> Sequence:

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.functions.values import quotient
 from lossbook.llm.tasks import unused_name
 from lossbook.operators.frames import small_frame
 
@@ -116,7 +117,8 @@ def _with_offsets(tagged: DataFrame, held: str, sizes: Sequence[int]) -> DataFra
     budget = _RANGES_PER_PARTITION * int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = [max(1, math.ceil(budget * size / max(sum(sizes), 1))).bit_length() for size in sizes]
     own, start = F.col(held), unused_name(tagged, "start")
-    ranged = tagged.withColumn(held, own.withField("range", F.call_function("shiftright", own.draw, 64 - F.lit(bits)[own.stream])))
+    top_bits = F.call_function("shiftright", own.draw, 64 - F.lit(bits)[own.stream])
+    ranged = tagged.withColumn(held, own.withField("range", top_bits))
 
     totals = ranged.select(f"{held}.*").groupBy("stream", "range").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("stream").orderBy("range")) - F.col("size")
@@ -138,23 +140,21 @@ def _schedule(placed: DataFrame, held: str, parts: Sequence[int], supply: Sequen
     ]
     rows = [(stream, block, slot) for (stream, block), slot in slots.items()]
     own, turn = F.col(held), unused_name(placed, "turn")
+    table = small_frame(placed.sparkSession, rows, "stream int, block long, slot long")
     # One row per slot of the period.
-    table = small_frame(placed.sparkSession, rows, "stream int, block long, slot long").select(F.struct("*").alias(turn))
-
-    def divided(dividend: Column, divisor: Column) -> Column:
-        return F.call_function("div", dividend, divisor)
+    turns = F.broadcast(table.select(F.struct("*").alias(turn)))
 
     part = F.nullif(F.lit(list(parts))[own.stream], F.lit(0))
-    block = F.when(part.isNotNull(), divided(own.offset, F.lit(block_size)))
-    slot = divided(block, part) * period + F.col(turn).slot
+    block = F.when(part.isNotNull(), quotient(own.offset, block_size))
+    slot = quotient(block, part) * period + F.col(turn).slot
     scheduled = {
         "target_weight": part / max(period, 1),
         "block": block,
-        "release": divided(block * period, part),
-        "deadline": divided((block + 1) * period + part - 1, part),
+        "release": quotient(block * period, part),
+        "deadline": quotient((block + 1) * period + part - 1, part),
         "slot": slot,
         "position": slot * block_size + own.offset % block_size,
         "in_mix": F.coalesce(slot < min(dry_at, default=0), F.lit(False)),
     }
     in_turn = (own.stream == F.col(turn).stream) & (block % part == F.col(turn).block)
-    return placed.join(F.broadcast(table), in_turn, "left").withColumns(scheduled).drop(held, turn)
+    return placed.join(turns, in_turn, "left").withColumns(scheduled).drop(held, turn)

@@ -47,7 +47,9 @@ _PAIRS_AT_ONCE = 1 << 15
 _LINKS_PER_TASK = 1_000_000
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_docs: int = 256) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_docs: int = 256
+) -> DataFrame:
     """Group documents that are linked, directly or through others, by a Jaccard similarity of ``threshold`` or more.
 
     A text without words is linked with nothing. Rows with a null id take no part. Rows that share an id give
@@ -98,7 +100,8 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: "_Rule", block_docs: int) -
     texts = materialize(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
     def in_tiles(members: DataFrame) -> DataFrame:
-        return rule.confirm(rule.screen(_tiles(members.join(nodes.select("doc_id", "bands", "sketch"), "doc_id"))), texts)
+        sketched = members.join(nodes.select("doc_id", "bands", "sketch"), "doc_id")
+        return rule.confirm(rule.screen(_tiles(sketched)), texts)
 
     roomy = shared.where(F.col("blocks") == 1).withColumns({"settled": F.lit(False), "settled_blocks": F.lit(0)})
     crowded = shared.where(F.col("blocks") > 1)
@@ -119,7 +122,7 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: "_Rule", block_docs: int) -
 
 
 def _with_pivots(crowded: DataFrame) -> DataFrame:
-    """Add each bucket's ``pivot``, the member that meets most others over all its buckets, and their ``reach`` in blocks."""
+    """Add each bucket's ``pivot``, the member that meets most others in all, and its ``reach`` in blocks."""
     own = Window.partitionBy("doc_id")
     rank = F.struct(F.sum("size").over(own).alias("met"), F.sum("blocks").over(own).alias("reach"), "doc_id")
     best = crowded.withColumn("rank", rank).groupBy("bucket").agg(F.max("rank").alias("rank"))
@@ -225,8 +228,8 @@ class _Rule:
                     continue
                 theirs, their_bounds = gather(shingles, bounds, others)
                 common = sums(_is_among(theirs, shingles[bounds[row] : bounds[row + 1]]), their_bounds)
-                union = sizes[row] + sizes[others] - common
-                for other in others[common * self.threshold.denominator >= np.maximum(union, 1) * self.threshold.numerator]:
+                union = np.maximum(sizes[row] + sizes[others] - common, 1)
+                for other in others[common * self.threshold.denominator >= union * self.threshold.numerator]:
                     if label[other] != label[row]:
                         label[first:stop][label[first:stop] == label[other]] = label[row]
                         yield row, other

@@ -54,7 +54,8 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema)
+    typed = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    return pa.record_batch(typed, schema)
 
 
 def map_batches(

@@ -46,7 +46,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000) -> "ToxicityModel":
-        """Learn spelling from all texts, and cues from at most ``sample_docs`` labelled ones, chosen by a hash of the id.
+        """Learn spelling from all texts, and cues from at most ``sample_docs`` labelled ones, chosen by hash.
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and of conflicting ones 1 counts.
         Without toxic examples there are no cues, and every text gets the same low score.

@@ -37,7 +37,9 @@ def is_finite_vector(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf).eqNullSafe(True)
 
 
-def pair_sums(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, term=np.multiply) -> np.ndarray:
+def pair_sums(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, term=np.multiply
+) -> np.ndarray:
     """Sum a term over the components of chosen pairs, from first to last, so that equal pairs tie exactly."""
     totals = np.empty(len(rows), left.dtype)
     for first in range(0, len(rows), _PAIRS_AT_ONCE):
@@ -56,8 +58,8 @@ def search_in_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: T
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    integers = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates))
-    number = "long" if integers else "double"
+    components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in components) else "double"
     panels, size = max(1, math.ceil(queries.count() / PANEL_QUERIES)), candidates.count()
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = max(1, min(size // (2 * TILE_CANDIDATES), tasks // panels), math.ceil(size / _LONGEST_LANE))

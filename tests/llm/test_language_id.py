@@ -50,7 +50,9 @@ def test_unseen_texts_are_identified_and_unclear_ones_flagged(spark, model):
 def test_many_languages_use_a_short_code(spark):
     chance = random.Random(2)
     alphabets = {f"l{number}": chance.sample("abcdefghijklmnopqrstuvwxyz", 8) for number in range(40)}
-    rows = [("".join(chance.choices([*own, " ", " "], k=300)), name) for _ in range(12) for name, own in alphabets.items()]
+    rows = [
+        ("".join(chance.choices([*own, " ", " "], k=300)), name) for _ in range(12) for name, own in alphabets.items()
+    ]
     many = LanguageModel.fit(labelled(spark, rows[80:]))
     assert many.code.shape[1] <= 63
     assert many.identify(labelled(spark, rows[:80])).where("lang = lang_pred").count() >= 78

@@ -46,7 +46,9 @@ def test_given_weights_give_the_slot_by_slot_order(spark):
     taken = [row for row in mixed if row.in_mix]
     assert [row.source for row in taken] == slot_by_slot(weights, supply)
     assert [row.slot for row in taken] == list(range(len(taken)))
-    assert all(row.release <= row.slot < row.deadline and row.target_weight == float(weights[row.source]) for row in taken)
+    assert all(
+        row.release <= row.slot < row.deadline and row.target_weight == float(weights[row.source]) for row in taken
+    )
     assert len(mixed) == 905 and {row.slot for row in mixed if row.source == "unwanted"} == {None}
 
 

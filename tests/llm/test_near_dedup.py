@@ -61,7 +61,12 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     rows = [(None, "a b"), (2, "a b"), (2, "a b"), (3, "a b"), (4, None), (5, None), (6, "d"), (6, "c")]
     kept = drop_near_duplicates(corpus(spark, rows).select(F.lit("own").alias("kept"), "*"))
-    assert sorted(map(tuple, kept.collect())) == [("own", 2, "a b"), ("own", 4, None), ("own", 5, None), ("own", 6, "c")]
+    assert sorted(map(tuple, kept.collect())) == [
+        ("own", 2, "a b"),
+        ("own", 4, None),
+        ("own", 5, None),
+        ("own", 6, "c"),
+    ]
 
 
 def test_an_empty_corpus_has_no_groups(spark):

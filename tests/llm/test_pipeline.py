@@ -19,7 +19,9 @@ def run(spark, tmp_path):
         full = [(key, text, lang, source, len(text or ""), "own", "own", "own") for key, text, lang, source in rows]
         small_frame(spark, full, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
         corpus_pipeline.run(spark, str(tmp_path), output_dir=str(tmp_path))
-        return {name: spark.read.parquet(str(tmp_path / "corpus_pipeline" / name)) for name, _ in corpus_pipeline.STAGES}
+        return {
+            name: spark.read.parquet(str(tmp_path / "corpus_pipeline" / name)) for name, _ in corpus_pipeline.STAGES
+        }
 
     return all_results
 
@@ -27,7 +29,9 @@ def run(spark, tmp_path):
 def test_every_stage_takes_effect(run):
     chance, languages = random.Random(0), list(SYLLABLES) * 150
     sources = ["hot"] * 450 + ["a", "b", "c"] * 50
-    clean = [(key, prose(chance, 150, lang), lang, source) for key, (lang, source) in enumerate(zip(languages, sources))]
+    clean = [
+        (key, prose(chance, 150, lang), lang, source) for key, (lang, source) in enumerate(zip(languages, sources))
+    ]
     opening = prose(chance, 100)
     odd = [
         (600, None, "aa", "a"),
@@ -48,7 +52,9 @@ def test_every_stage_takes_effect(run):
     assert (scanned[603]["text"], scanned[603]["n_chars"]) == (f"{opening} [SECRET]", len(opening) + 9)
     assert all(scanned[key]["text"] == text for key, text, *_ in clean)
     mixed = keyed(results["mixing"], "doc_id")
-    assert all(row == scanned[key] and row["score"] == row["slot"] == row["secrets"] == "own" for key, row in mixed.items())
+    assert all(
+        row == scanned[key] and row["score"] == row["slot"] == row["secrets"] == "own" for key, row in mixed.items()
+    )
     assert 130 < sum(key < 450 for key in mixed) < 170 and set(mixed) >= {*range(450, 600), 603, 604}
     assert {doc_id for doc_id, _ in keyed(packed, "doc_id", "piece")} == set(mixed)
 

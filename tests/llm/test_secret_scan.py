@@ -23,7 +23,11 @@ LINKED = {
     f"{ACCESS}\n\n{KEY}": [("access", ACCESS)],
     f"{KEY}{' ' * 300}{ACCESS}": [("key", KEY), ("access", ACCESS)],
     f"{KEY}{' ' * 301}{ACCESS}": [("access", ACCESS)],
-    "host=db.invalid\nuser=ann\npwd=x1y": [("endpoint", "host=db.invalid"), ("user", "user=ann"), ("password", "pwd=x1y")],
+    "host=db.invalid\nuser=ann\npwd=x1y": [
+        ("endpoint", "host=db.invalid"),
+        ("user", "user=ann"),
+        ("password", "pwd=x1y"),
+    ],
     "[one]\nuser=ann\n[two]\npwd=x1y": [],
     "user=ann at https://site.invalid": [],
     f"see https://site.invalid/commit/{HEX}": [("hex", HEX)],
@@ -34,7 +38,19 @@ LINKED = {
 
 def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
     chance = random.Random(0)
-    pieces = [*"=: '\"\n😀é", "token", "SECRET", "ſecret", "Api_Key", "apikey=", "passwd:", "abc", "AKIA", ACCESS, HEX[:12]]
+    pieces = [
+        *"=: '\"\n😀é",
+        "token",
+        "SECRET",
+        "ſecret",
+        "Api_Key",
+        "apikey=",
+        "passwd:",
+        "abc",
+        "AKIA",
+        ACCESS,
+        HEX[:12],
+    ]
     texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=30)) for _ in range(2000)), "secret=token: madeup1"]
     corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     found = keyed(queries.scan_secrets(spark, str(tmp_path)), "doc_id")

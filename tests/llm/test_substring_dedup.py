@@ -51,7 +51,9 @@ def test_passages_are_cut_wherever_they_stand_and_other_texts_stay(spark, at_sca
     chance = random.Random(1)
     passages = [prose(chance, 51, "cc") for _ in range(150)]
     repeats = [passage.replace(" ", "\n", 9) for passage in passages] + [passages[0]] * 150
-    texts = [f"{prose(chance, chance.randrange(30), 'dd')} {passage} {prose(chance, 20)}" for passage in passages + repeats]
+    texts = [
+        f"{prose(chance, chance.randrange(30), 'dd')} {passage} {prose(chance, 20)}" for passage in passages + repeats
+    ]
     texts += ODD_TEXTS
     found = keyed(dedup_substrings(corpus(spark, enumerate(texts)).withColumn("copied", F.lit(1))), "doc_id")
 

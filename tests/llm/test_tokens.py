@@ -77,7 +77,9 @@ def test_packed_sequences_hold_every_row_whole(spark):
     packed = pack(pieces.withColumn("offset", F.lit("clash")), 128, pieces_per_pool=400)
     layout, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble(packed).collect()}
 
-    read_back = [(p.doc_id, p.start, sequences[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)]) for p in layout]
+    read_back = [
+        (p.doc_id, p.start, sequences[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)]) for p in layout
+    ]
     expected = [
         (doc_id, start, as_bytes(ids[start : start + 128]))
         for (doc_id, _), ids in zip(rows, whole_ids(path, [text for _, text in rows], 1))
@@ -122,7 +124,9 @@ def test_shards_give_back_documents_tokens_counts_and_occurrences(spark, tmp_pat
     assert dict(shards.tokens(60_000, 66_000).collect()) == dict(enumerate(stream[60_000:66_000], 60_000))
     token = expected[-1][3]
     assert dict(shards.counts([token, 50_000]).collect()) == {token: stream.count(token), 50_000: 0}
-    places = [(s + at, row[0], at) for row, s, ids in zip(rows, starts, expected) for at, t in enumerate(ids) if t == token]
+    places = [
+        (s + at, row[0], at) for row, s, ids in zip(rows, starts, expected) for at, t in enumerate(ids) if t == token
+    ]
     assert sorted(map(tuple, shards.occurrences(token).collect())) == places
 
     files = sorted((tmp_path / "shards").glob("*.parquet"))

@@ -80,7 +80,9 @@ def test_neighbours_have_full_recall_when_a_third_of_the_vectors_are_one(spark):
     vectors = np.random.default_rng(5).normal(size=(9000, 16))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    assert hits(nearest_neighbours(table(spark, rows[::401]), table(spark, rows), 20)) == brute_force(rows[::401], rows, 20)
+    assert hits(
+        nearest_neighbours(table(spark, rows[::401]), table(spark, rows), 20)
+    ) == brute_force(rows[::401], rows, 20)
 
 
 @pytest.mark.parametrize("search", [exact_top_k, nearest_neighbours])
