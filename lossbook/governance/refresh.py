@@ -28,7 +28,8 @@ class _RolledBook(Book):
     """A book whose loss run has been rolled forward. Claims known only from the ledger have no loss date yet."""
 
     def valued_claims(self) -> DataFrame:
-        counted = self.raw("claims").where((F.col("loss_date") <= self.valuation_date) | (F.col("outcome") == "inserted"))
+        has_happened = (F.col("loss_date") <= self.valuation_date) | (F.col("outcome") == "inserted")
+        counted = self.raw("claims").where(has_happened)
         return flag_large_loss(net_incurred(counted.drop("outcome"))).withColumn("loss_year", F.year("loss_date"))
 
 
@@ -76,5 +77,6 @@ def movement_report(opening: Tables, closing: Tables) -> DataFrame:
         view = mv_portfolio(books[side]["policies"], books[side]["claims"])
         return view.query(list(measures.values()), group).toDF(*group, *[f"{side}_{name}" for name in measures])
 
-    both = union_all(map(figures, books)).groupBy(*group).agg(*totals(*[f"{s}_{name}" for name in measures for s in books]))
+    columns = [f"{side}_{name}" for name in measures for side in books]
+    both = union_all(map(figures, books)).groupBy(*group).agg(*totals(*columns))
     return both.withColumns({f"{side}_ratio": ratio(f"{side}_incurred", f"{side}_earned") for side in books})

@@ -29,7 +29,9 @@ def expected_rows(portfolio: MetricView, loss_run: MetricView, questions: Sequen
         return claims.select(F.lit(question.number), "claim_id", F.col("incurred_loss").cast("double"))
 
     figures = governed_answers(portfolio, loss_run, [question for question in questions if not question.listing])
-    return union_all([figures, *[listing(question).toDF(*figures.columns) for question in questions if question.listing]])
+    return union_all(
+        [figures, *[listing(question).toDF(*figures.columns) for question in questions if question.listing]]
+    )
 
 
 def verdicts(answers: DataFrame, expected: DataFrame, questions: Sequence[StandardQuestion]) -> DataFrame:

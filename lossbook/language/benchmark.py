@@ -43,7 +43,9 @@ QUESTIONS = (
     StandardQuestion(4, "Total incurred loss for Motor", "incurred_loss", where=("line_of_business", "Motor")),
     StandardQuestion(5, "Average claim severity by cause of loss", "average_severity", by="cause_of_loss"),
     StandardQuestion(6, "Which region has the highest loss ratio?", "loss_ratio", by="region", highest_only=True),
-    StandardQuestion(7, "Show me the loss run for the UK", "claim_count", where=("region", "UK & Ireland"), listing=True),
+    StandardQuestion(
+        7, "Show me the loss run for the UK", "claim_count", where=("region", "UK & Ireland"), listing=True
+    ),
 )
 
 # A policy has no cause of loss, so questions about causes go to the claims view.

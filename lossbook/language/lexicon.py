@@ -100,7 +100,8 @@ def calendar_phrases(this_year: int | None, today: date) -> Iterator[Entry]:
     for number, name in enumerate(MONTHS, 1):
         yield from ((spelt, "month", None, f"-{number:02}-01") for spelt in (name, name[:3]))
     for number, name in enumerate(QUARTERS):
-        yield from ((spelt, "quarter", None, f"-{3 * number + 1:02}-01") for spelt in (f"{name} quarter", f"q{number + 1}"))
+        first_day = f"-{3 * number + 1:02}-01"
+        yield from ((spelt, "quarter", None, first_day) for spelt in (f"{name} quarter", f"q{number + 1}"))
     for word, back in {"this": 0, "current": 0, "latest": 0, "last": 1, "prior": 1, "previous": 1}.items():
         yield f"{word} year", "year", "previous" if back else "latest", str((this_year or today.year) - back)
         for period, months in {"month": 1, "quarter": 3}.items():

@@ -50,9 +50,11 @@ def read_loss_run_requests(
     rest = _without_filler(F.array_join(F.split("text", pattern, 2), " "))
     requests = asked.where(F.col("text").rlike(pattern)).select("question_id", rest.alias("rest"))
 
-    phrases = vocabulary.select(_without_filler("phrase").alias("phrase"), "field_name", "field_value").where("phrase != ''")
+    phrases = vocabulary.withColumn("phrase", _without_filler("phrase")).where(F.col("phrase") != "")
     lead = F.concat(F.lit("per "), "phrase")
-    fields = phrases.where("field_value IS NULL").select(F.substring_index(lead, " ", 2).alias("opening"), lead.alias("lead"))
+    fields = phrases.where("field_value IS NULL").select(
+        F.substring_index(lead, " ", 2).alias("opening"), lead.alias("lead")
+    )
     meaning = F.min(F.struct("field_name", "field_value")).alias("meaning")
     values = phrases.where(F.col("field_name").isin(*SELECTABLE)).dropna().groupBy("phrase").agg(meaning)
 
@@ -62,7 +64,9 @@ def read_loss_run_requests(
     led = lookup(opened, fields, "opening", spread_by="question_id").groupBy("question_id", "rest")
     tails = led.agg(F.max(F.when(fits, F.length("lead") + 2).otherwise(1)).alias("start"))
     tail, period = F.substr("rest", "start"), f"(^| ){_THIS_YEAR}$"
-    split = tails.select("question_id", tail.rlike(period).alias("dated"), F.regexp_replace(tail, period, "").alias("phrase"))
+    split = tails.select(
+        "question_id", tail.rlike(period).alias("dated"), F.regexp_replace(tail, period, "").alias("phrase")
+    )
 
     def selected(of_value: str, of_period: str) -> Column:
         return F.array_compact(F.array(F.col("meaning")[of_value], F.when(F.col("dated"), of_period)))

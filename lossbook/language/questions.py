@@ -62,7 +62,8 @@ class Answerer:
         """
         read = materialize(read_requests(questions, self._lexicon, {**TRUSTED_EXAMPLES, **(examples or {})}))
         requests = materialize(self._route(read))
-        shapes = materialize(requests.where("refusal IS NULL").select("form", "view_name", "grain", "by", "fixed").distinct())
+        accepted = requests.where(F.col("refusal").isNull())
+        shapes = materialize(accepted.select("form", "view_name", "grain", "by", "fixed").distinct())
         # At most one row per form, view and set of its dimensions.
         grains = shapes.select("form", "view_name", "grain").distinct().collect()
 
@@ -114,12 +115,13 @@ class Answerer:
         asker = F.min(F.struct("question_id", "part")).alias("asker")
         selections = materialize(requests.groupBy("sheet_key", "fixed", "values").agg(asker))
         amounts = [F.concat(F.lit(f"{label} "), euro_text(name)) for label, name in _LISTED_AMOUNTS.items()]
+        details = F.concat_ws(", ", "policy_id", "loss_date", "cause_of_loss", "claim_status", *amounts)
         lines = materialize(
             list_claims(self._claims, selections).select(
                 "sheet_key",
                 F.col("claim_id").alias("item"),
                 F.col("incurred_loss").cast("double").alias("answer"),
-                F.concat_ws(", ", "policy_id", "loss_date", "cause_of_loss", "claim_status", *amounts).alias("answer_text"),
+                details.alias("answer_text"),
             )
         )
         filled = selections.join(lines.select("sheet_key").distinct(), "sheet_key").select("sheet_key", "asker")
@@ -169,7 +171,8 @@ def _figures(found: DataFrame) -> DataFrame:
     request = Window.partitionBy("question_id", "part", "measure", "sheet_key")
     place_of_line = F.array_position("by", "line_of_business").cast("int") - 1
     target = target_ratio(TARGET_LOSS_RATIOS, F.coalesce("line_of_business", F.get("items", place_of_line)))
-    peers = rounded(F.try_divide(*[F.sum(figures[name]).over(request) for name in ("incurred_loss", "earned_premium")]), 4)
+    incurred, earned = (F.sum(figures[name]).over(request) for name in ("incurred_loss", "earned_premium"))
+    peers = rounded(F.try_divide(incurred, earned), 4)
     # Ratios are held against targets at four places, so that stray cents decide nothing.
     figure = F.when(selection.isin(*TARGET_TESTS), rounded(figures[measure], 4)).otherwise(figures[measure])
     eligible = (
@@ -179,10 +182,13 @@ def _figures(found: DataFrame) -> DataFrame:
         .when(selection == "underperforming", (figures["earned_premium"] > 0) & ((answer > target) | (answer > peers)))
         .otherwise(answer.isNotNull() & F.forall("items", lambda value: value.isNotNull()))
     )
-    scored = found.repartition("question_id").withColumn("answer", figure).withColumn("eligible", eligible.eqNullSafe(True))
+    # One shuffle serves all the windows below.
+    by_question = found.repartition("question_id")
+    scored = by_question.withColumn("answer", figure).withColumn("eligible", eligible.eqNullSafe(True))
 
     from_below = selection.isin("lowest", F.when(measure.isin(*_HIGH_IS_GOOD), "worst").otherwise("best"))
-    place = F.row_number().over(request.orderBy(F.desc("eligible"), F.when(from_below, answer).otherwise(-answer), "items"))
+    wanted_first = F.when(from_below, answer).otherwise(-answer)
+    place = F.row_number().over(request.orderBy(F.desc("eligible"), wanted_first, "items"))
     within = (F.col("place") <= F.col("top")) | ~selection.isin(*RANKINGS).eqNullSafe(True)
     chosen = scored.withColumn("place", place).where((F.col("place") == 1) | (F.col("eligible") & within))
 

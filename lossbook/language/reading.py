@@ -66,9 +66,11 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each sentence as ``mentions`` that cover all its words. Those that fit nowhere have the kind ``unknown``."""
     lengths = {*range(1, _LONGEST_INITIALS + 1), *lexicon.agg(F.collect_set("length")).first()[0]}
     starts = sentences.select("*", F.posexplode("tokens").alias("start", "word"))
-    runs = starts.withColumn("count", F.explode(F.lit(sorted(lengths)))).withColumn("stop", F.col("start") + F.col("count"))
+    runs = starts.withColumn("count", F.explode(F.lit(sorted(lengths))))
     text = F.array_join(F.slice("tokens", F.col("start") + 1, F.col("count")), " ")
-    spelt = runs.where(F.col("stop") <= F.size("tokens")).withColumns({"text": text, "spelling": F.replace(text, F.lit(" "))})
+    stop = F.col("start") + F.col("count")
+    fitting = runs.where(stop <= F.size("tokens"))
+    spelt = fitting.withColumns({"stop": stop, "text": text, "spelling": F.replace(text, F.lit(" "))})
     matches = lookup(spelt.drop("tokens"), lexicon, "spelling", spread_by="question_id")
     matches = matches.where(F.col("kind").isNotNull() | (F.col("count") == 1)).repartition("question_id")
 
@@ -107,8 +109,9 @@ def _parts(sentences: DataFrame) -> DataFrame:
     spoken = marked.withColumn("notes_skipped", F.count_if("is_note").over(whole)).where(~F.col("is_note"))
 
     part = F.greatest(F.count_if(_says(*_ASKING)).over(whole.orderBy("sentence")), F.lit(1)).cast("int")
+    spoken = spoken.withColumn("part", part)
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("sentence", "mentions"))).mentions)
-    parts = spoken.withColumn("part", part).groupBy("question_id", "part", "notes_skipped").agg(in_order.alias("mentions"))
+    parts = spoken.groupBy("question_id", "notes_skipped", "part").agg(in_order.alias("mentions"))
 
     # "And the earned premium?" is about whatever the part before it was about.
     carries_on = opening.text.isin("and", "what about", "how about") & ~_says(*_NARROWING)
@@ -142,8 +145,9 @@ def _requests(parts: DataFrame) -> DataFrame:
         }
     )
     span = F.sequence(F.array_min(years).try_cast("int"), F.array_max(years).try_cast("int")).cast("array<string>")
+    with_target = F.array_repeat(F.lit("loss_ratio"), _says(*TARGET_TESTS).cast("int"))
     choices = {
-        "measure": F.concat(_of_kind("measure").field, F.array_repeat(F.lit("loss_ratio"), _says(*TARGET_TESTS).cast("int"))),
+        "measure": F.concat(_of_kind("measure").field, with_target),
         **{name: values_of(name) for name in CATEGORIES},
         "year": F.when(F.size(named) > 0, F.slice(years, 1, 0)).when(_says("range"), span).otherwise(years),
         "quarter": periods("quarter"),
@@ -177,11 +181,12 @@ def _refusal() -> Column:
         | (_says("range") & ((years != 2) | (named > 0)))
         | ((named > 0) & ((years == 0) | ((named > 1) & (years > 1) & (named != years))))
     )
+    names_lines = F.array_contains("by", "line_of_business") | (F.size("line_of_business") > 0)
     unclear_selection = (
         (selections > 1)
         | (_says(*RANKINGS, "underperforming") & (by == 0))
         | ((selections > 0) & (measures > 1))
-        | (_says("above_target", "below_target") & ~F.array_contains("by", "line_of_business") & (F.size("line_of_business") == 0))
+        | (_says("above_target", "below_target") & ~names_lines)
     )
     figures = math.prod([F.greatest(F.size(name), F.lit(1)) for name in FILTERS], start=measures)
     return (

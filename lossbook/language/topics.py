@@ -52,7 +52,8 @@ def topics(portfolio: MetricView, loss_run: MetricView, valuation_date: date) ->
     def calendar(name: str, claims: DataFrame, by: Sequence[str]) -> MetricView:
         amounts = {"earned_premium": f"ifnull({EARNED}, 0)", "incurred_loss": f"ifnull({INCURRED}, 0)"}
         measures = {**amounts, "loss_ratio": ratio_sql(amounts["incurred_loss"], EARNED)}
-        definition = ViewDefinition(name, name, {**dict(zip(by, by)), **_periods("month")}, measures, additive=(*amounts,))
+        dimensions = {column: column for column in by} | _periods("month")
+        definition = ViewDefinition(name, name, dimensions, measures, additive=tuple(amounts))
         return MetricView(definition, monthly_amounts(portfolio.rows, claims, by, valuation_date))
 
     terms = dimensions_of(portfolio)
@@ -87,17 +88,18 @@ def answer_sheet(view: MetricView, shapes: DataFrame, grains: Sequence[Sequence[
     """The ``items`` and ``figures`` of every group, under each ``sheet_key`` that asks for it.
 
     Args:
-        shapes: The distinct lists of dimensions that requests break down ``by`` and keep ``fixed``, and their ``grain``.
+        shapes: The lists of dimensions that requests break down ``by`` and keep ``fixed``, with their ``grain``.
         grains: The distinct values of that grain.
     """
     measures = [column_name(name) for name in view.definition.measures]
     # Spark needs a column to group by, even if only the total is asked for.
     grains = grains if any(grains) else [*grains, ["year"]]
     used = sorted({name for grain in grains for name in grain})
+    figures = F.array(*[F.col(name).cast("double") for name in measures])
     cells = view.slices(measures, grains).select(
         F.lit([" ".join(grain) for grain in grains])[F.col("grouping")].alias("grain"),
         F.map_from_arrays(F.lit(used), F.array(*[F.col(name).cast("string") for name in used])).alias("coordinates"),
-        F.map_from_arrays(F.lit(measures), F.array(*[F.col(name).cast("double") for name in measures])).alias("figures"),
+        F.map_from_arrays(F.lit(measures), figures).alias("figures"),
         F.xxhash64(*used).alias("cell"),
     )
 

@@ -60,16 +60,16 @@ def _share_out_regions(cells: DataFrame, lines: Sequence[str], growth: float, fa
     number = F.array_position(F.lit(lines), F.col("line_of_business")).cast("int") - 1
     factor, region = F.lit(factors.tolist())[number], Window.partitionBy("region")
     scaled = F.col("incurred_loss") * factor
+    parts = [F.sum(F.when(number == line, scaled).otherwise(0)).over(region) for line in range(len(lines))]
     shared = cells.select(
         number.alias("line"),
         (growth * F.sum("incurred_loss").over(region)).alias("total"),
-        F.min_by(number, F.struct(-factor, number)).over(region).alias("leader"),
-        F.array(*[F.sum(F.when(number == at, scaled).otherwise(0)).over(region) for at in range(len(lines))]).alias("parts"),
-        F.sum(scaled).over(region).alias("whole"),
+        (number == F.min_by(number, F.struct(-factor, number)).over(region)).alias("leads"),
+        F.array(*[part / F.sum(scaled).over(region) for part in parts]).alias("shares"),
     )
-    own, shares = F.col("parts")[F.col("line")] / F.col("whole"), F.transform("parts", lambda part: part / F.col("whole"))
-    overlaps = [F.sum(F.col("total") * own * shares[other]) for other in range(len(lines))]
-    found = np.array(sorted(shared.groupBy("line").agg(total("total", F.col("leader") == F.col("line")), *overlaps).collect()))
+    shares = F.col("shares")
+    overlaps = [F.sum(F.col("total") * shares[F.col("line")] * shares[other]) for other in range(len(lines))]
+    found = np.array(sorted(shared.groupBy("line").agg(total("total", F.col("leads")), *overlaps).collect()))
     return RowTotals(found[:, 2:], found[:, 1])
 
 

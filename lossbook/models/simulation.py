@@ -76,16 +76,18 @@ def simulate_loss_run(policies: DataFrame, valuation_date: date, seed: int) -> D
         "loss_offset_days": uniform("day", 0, TERM_DAYS).cast("int"),
         "report_lag_days": -F.log(uniform("lag")) * of_line(lambda profile: profile.mean_lag),
     }
-    dated = claims.seasonal_weight(claims.valuation_cutoff(claims.claim_dates(losses.withColumns(timing)), valuation_date))
-    happened = dated.where(uniform("season") < F.col("seasonal_weight"))
+    dated = claims.valuation_cutoff(claims.claim_dates(losses.withColumns(timing)), valuation_date)
+    happened = claims.seasonal_weight(dated).where(uniform("season") < F.col("seasonal_weight"))
     narrow = happened.select("policy_id", "loss_no", "line_of_business", "loss_date", "report_date")
-    counted = narrow.withColumn("claim_no", F.row_number().over(Window.partitionBy("policy_id").orderBy("loss_date", "loss_no")))
+    in_time = Window.partitionBy("policy_id").orderBy("loss_date", "loss_no")
+    counted = narrow.withColumn("claim_no", F.row_number().over(in_time))
     numbered = claims.assign_claim_ids(counted, ["policy_id", "claim_no"])
 
     normal = F.sqrt(-2 * F.log(uniform("radius"))) * F.cos(uniform("angle", 0, 2 * math.pi))
     size = F.exp(of_line(lambda profile: profile.log_size) + of_line(lambda profile: profile.log_spread) * normal)
     shock = F.when(uniform("catastrophe") < CATASTROPHE_CHANCE, uniform("shock", *CATASTROPHE_FACTORS)).otherwise(1)
-    cause = passed(of_line(lambda profile: list(itertools.accumulate(profile.causes.values()))), uniform("cause", 0, 100))
+    percent_so_far = of_line(lambda profile: list(itertools.accumulate(profile.causes.values())))
+    cause = passed(percent_so_far, uniform("cause", 0, 100))
     recovered = F.when(uniform("recovers") < RECOVERY_CHANCE, uniform("recovery", *RECOVERY_RATES))
     drawn = {
         "incurred_loss": (size * shock).cast(MONEY),

@@ -47,7 +47,7 @@ def fit_marginal_totals(
             logs, loss, excess, stride = logs + step, new_loss, new_excess, 1.0
         else:
             stride /= 3
-    raise NotConvergedError(f"Expected and actual totals still differ by {np.abs(excess).max()} after {MAX_STEPS} passes")
+    raise NotConvergedError(f"Expected totals are still off by {np.abs(excess).max()} after {MAX_STEPS} passes")
 
 
 def _times_inverse_hessian(gradient: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:

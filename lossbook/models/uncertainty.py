@@ -32,7 +32,8 @@ def loss_ratio_interval(portfolio: DataFrame, by: Sequence[str], redraws: int =
     ticket = F.xxhash64(F.lit(seed), "policy_id").alias("ticket")
     policies = materialize(portfolio.where(F.col("earned_premium") > 0).select(*by, group, ticket, *_AMOUNTS))
 
-    redrawn = _redraw(policies, redraws).groupBy("group", "redraw").agg(F.try_divide(*map(F.sum, _AMOUNTS)).alias("ratio"))
+    redrawn_ratio = F.try_divide(*map(F.sum, _AMOUNTS)).alias("ratio")
+    redrawn = _redraw(policies, redraws).groupBy("group", "redraw").agg(redrawn_ratio)
     # One number per redraw. They are added up in order, so that reruns agree to the last digit.
     ratios = F.sort_array(F.collect_list("ratio"))
     spreads = redrawn.groupBy("group").agg(ratios.alias("ratios"), F.percentile("ratio", [0.05, 0.95]).alias("range"))
@@ -69,7 +70,9 @@ def _redraw(policies: DataFrame, redraws: int) -> DataFrame:
                 members = np.flatnonzero(groups.indices.to_numpy() == number)
                 parts = np.split(members, range(step, len(members), step))
                 drawn = sum(cents[:, part] @ times_drawn[np.outer(tickets[part], factors) >> 48] for part in parts)
-                yield pa.record_batch([pa.repeat(name, redraws), np.arange(redraws), *drawn], ["group", "redraw", *_AMOUNTS])
+                yield pa.record_batch(
+                    [pa.repeat(name, redraws), np.arange(redraws), *drawn], ["group", "redraw", *_AMOUNTS]
+                )
 
     in_cents = [(F.col(name) * 100).cast("double").alias(name) for name in _AMOUNTS]
     together = policies.select("group", "ticket", *in_cents).sortWithinPartitions("group")

@@ -100,7 +100,8 @@ def close_premium_quarters(
         fresh = materialize(valued.where(F.col("quarter_end").isin(due)))
         for end in due:
             write_marker(spark, markers[end], _BEING_VALUED)
-        fresh.write.partitionBy("quarter_end").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("quarter_end").parquet(path)
         # That replaces only the quarters that have rows.
         for end in set(due) - {end for (end,) in fresh.select("quarter_end").distinct().collect()}:
             store(fresh.drop("quarter_end").limit(0), path, f"quarter_end={end}")

@@ -118,7 +118,8 @@ def ask_published_book(
         raise FileNotFoundError(f"{namespace.schema} holds no published metric views")
 
     views = [load_view(namespace, definition.name) for definition in (PORTFOLIO, CLAIMS)]
-    glossary, valued_at = read_table(spark, namespace.location, "glossary"), published.valuation_date(spark, namespace.location)
+    glossary = read_table(spark, namespace.location, "glossary")
+    valued_at = published.valuation_date(spark, namespace.location)
     answerer = Answerer(*views, read_input(spark, data_dir, "vocabulary"), glossary, valued_at)
     answers = answerer.answer(read_input(spark, data_dir, "questions"), examples).drop("items")
     stored = store(answers, job_folder(spark, output_dir, "published_answers"), "answers")

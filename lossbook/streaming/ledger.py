@@ -164,6 +164,8 @@ def stream_ledger_freshness(
 
     def add_arrivals(tables: LiveTables, fresh: DataFrame) -> None:
         arrivals = ledger.as_arrivals(fresh)
-        tables.replace("table", ledger.daily_freshness(tables.read().unionByName(arrivals) if tables.version else arrivals))
+        stacked = tables.read().unionByName(arrivals) if tables.version else arrivals
+        tables.replace("table", ledger.daily_freshness(stacked))
 
-    return follow(bookings, "movement_id", add_arrivals, job_folder(spark, output_dir, "ledger_freshness"), every).read()
+    folder = job_folder(spark, output_dir, "ledger_freshness")
+    return follow(bookings, "movement_id", add_arrivals, folder, every).read()

@@ -81,12 +81,19 @@ EXPECTED = {
     "reserves by large loss": [("false", "EUR 1,300"), ("true", "EUR 150,000")],
     "losses by loss month for Theft": [("2024-11-01", "EUR 400")],
 }
-OTHER_FORMS = ["Show me the loss run for the U.K.", "Britain loss run", "What does loss ratio mean?", "EP for big accounts"]
+OTHER_FORMS = [
+    "Show me the loss run for the U.K.",
+    "Britain loss run",
+    "What does loss ratio mean?",
+    "EP for big accounts",
+]
 
 
 @pytest.fixture(scope="module")
 def answers(spark, tmp_path_factory):
-    questions = [{"question_id": number, "question_text": text} for number, text in enumerate([*EXPECTED, *OTHER_FORMS])]
+    questions = [
+        {"question_id": number, "question_text": text} for number, text in enumerate([*EXPECTED, *OTHER_FORMS])
+    ]
     alias = {"phrase": LONG_ALIAS, "field_name": "line_of_business", "field_value": "Motor"}
     book = {**FIVE_POLICY_BOOK, "vocabulary": [*VOCABULARY, alias]}
     data_dir = write_inputs(tmp_path_factory.mktemp("asked"), **book, questions=questions)
@@ -108,7 +115,9 @@ def test_listings_definitions_and_words_left_over(answers):
     listed, again, defined, refused = ([row for row in answers if row.question_id == first + n] for n in range(4))
     assert sorted((row.item, row.answer) for row in listed) == [("k1", 500), ("k2", 400), ("k3", 1200)]
     assert [(row.status, row.listing_id) for row in again] == [("listed_earlier", first)]
-    assert [(row.status, row.answer, row.answer_text) for row in defined] == [("defined", None, "Incurred loss over earned premium.")]
+    assert [
+        (row.status, row.answer, row.answer_text) for row in defined
+    ] == [("defined", None, "Incurred loss over earned premium.")]
     assert [row.unread_words for row in refused] == ["big accounts"]
 
 

@@ -126,10 +126,14 @@ def test_a_refresh_switches_whole_books_and_applies_nothing_twice(spark, inputs,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "switch_edition", stop)
         publishing.refresh_gold_tables(spark, data_dir, **target)
-    assert portfolio.portfolio_truth(spark, target["location"]).first().claims == namespace.read_table("claims").count() == 5
+    assert portfolio.portfolio_truth(
+        spark, target["location"]
+    ).first().claims == namespace.read_table("claims").count() == 5
 
     for _ in range(2):
-        moved = keyed(publishing.refresh_gold_tables(spark, data_dir, **target), "line_of_business", "underwriting_year")
+        moved = keyed(
+            publishing.refresh_gold_tables(spark, data_dir, **target), "line_of_business", "underwriting_year"
+        )
         assert list(moved["Motor", 2025].values())[2:8] == [1, 1, 1830, 3030, 1200, 1234]
         assert list(moved["Motor", 2026].values())[2:] == [0, 1, 0, 100, 0, 50, None, 0.5]
         assert moved["Property", 2024]["closing_policies"] == 0

@@ -29,7 +29,9 @@ def test_requests_for_the_same_claims_share_a_listing(spark, inputs, tmp_path, a
         "loss run for aircraft",
         "gloss running",
     )
-    listed = keyed(questions.answer_loss_run_requests(spark, inputs(**book), output_dir=tmp_path), "listing_id", "claim_id")
+    listed = keyed(
+        questions.answer_loss_run_requests(spark, inputs(**book), output_dir=tmp_path), "listing_id", "claim_id"
+    )
     expected = {(1, "k1"): 2, (1, "k2"): 2, (1, "k3"): 2, (3, "k3"): 1, **{(4, f"k{n}"): 1 for n in range(1, 6)}}
     assert {key: row["request_count"] for key, row in listed.items()} == expected
 
@@ -43,7 +45,9 @@ def test_requests_for_the_same_claims_share_a_listing(spark, inputs, tmp_path, a
 def test_the_standard_questions_are_right_and_an_example_teaches_jargon(spark, sample_dir):
     more = {"Paid loss by loss year": {"measure": "paid_loss", "by": "loss_year"}, "EP": {"measure": "written_premium"}}
     scored = keyed(questions.run_accuracy_loop(spark, sample_dir, more_questions=more), "run", "question")
-    assert [scored["before", number]["verdict"] for number in range(1, 11)] == ["right"] * 7 + ["refused", "right", "wrong"]
+    assert [
+        scored["before", number]["verdict"] for number in range(1, 11)
+    ] == ["right"] * 7 + ["refused", "right", "wrong"]
     assert [scored["after", number]["verdict"] for number in range(1, 11)] == ["right"] * 9 + ["wrong"]
     assert scored["after", 7]["row_count"] > 100 and scored["before", 8]["answer_total"] is None
 
@@ -54,7 +58,13 @@ def test_the_published_book_answers_with_rank_definition_and_certification(spark
     answers = keyed(questions.ask_published_book(spark, data_dir, **target), "question_id", "item")
     for line in portfolio.kpis_by_lob(spark, target["location"]).collect():
         assert answers[0, line.line_of_business]["answer"] == approx(line.loss_ratio, abs=5e-4)
-    assert list(answers[0, "Motor"].values())[5:] == ["mv_portfolio", 1, "Incurred loss over earned premium.", True, "72.0%"]
+    assert list(answers[0, "Motor"].values())[5:] == [
+        "mv_portfolio",
+        1,
+        "Incurred loss over earned premium.",
+        True,
+        "72.0%",
+    ]
     assert (answers[0, "Marine"]["position"], answers[1, None]["year"], len(answers)) == (None, 2025, 5)
 
     Namespace.open(spark, **target).set_properties("policies", {"certified": "false"})

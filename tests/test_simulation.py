@@ -15,7 +15,10 @@ from tests.support import assert_same_rows, records
 
 def test_counts_seasons_lags_and_sizes_follow_their_laws(spark, inputs):
     size, lines = 8000, [*PROFILES, "Cyber"]
-    policies = [{"policy_id": f"p{n}", "line_of_business": line, "inception_date": "2023-01-01"} for n, line in enumerate(lines * size)]
+    policies = [
+        {"policy_id": f"p{n}", "line_of_business": line, "inception_date": "2023-01-01"}
+        for n, line in enumerate(lines * size)
+    ]
     claims = models.simulate_loss_run(spark, inputs(policies=policies)).toPandas()
     months = np.array([(date(2023, 1, 1) + timedelta(day)).month - 1 for day in range(365)])
     kept = np.bincount(months) * SEASONAL_FACTORS / 1.25 / 365
@@ -27,7 +30,9 @@ def test_counts_seasons_lags_and_sizes_follow_their_laws(spark, inputs):
         expected = size * profile.frequency * kept
         assert len(own) == approx(expected.sum(), rel=noise)
         assert (np.abs(np.bincount([day.month - 1 for day in own.loss_date]) - expected) < 4 * np.sqrt(expected)).all()
-        assert np.mean([lag.days for lag in own.report_date - own.loss_date]) == approx(profile.mean_lag - 0.5, rel=noise)
+        assert np.mean(
+            [lag.days for lag in own.report_date - own.loss_date]
+        ) == approx(profile.mean_lag - 0.5, rel=noise)
         sizes = np.log(own.incurred_loss)
         assert sizes.mean() == approx(profile.log_size + 0.012 * shocks.mean(), abs=noise * sizes.std())
         assert sizes.var() == approx(profile.log_spread**2 + 0.012 * (shocks**2).mean(), rel=1.5 * noise)
@@ -42,5 +47,7 @@ def test_the_stored_claims_are_repeatable_and_make_a_certified_book(spark, input
     assert {claim["claim_id"] for claim in claims} == {f"CLM-{3_000_000 + n}" for n in range(len(claims))}
     assert all(claim["cause_of_loss"] in PROFILES[claim["line_of_business"]].causes for claim in claims)
     assert set() < {claim["cause_of_loss"] for claim in claims if claim["recovery_amount"]} <= set(RECOVERABLE_CAUSES)
-    report = publishing.certify_gold_tables(spark, inputs(**{**FIVE_POLICY_BOOK, "policies": policies, "claims": claims}))
+    report = publishing.certify_gold_tables(
+        spark, inputs(**{**FIVE_POLICY_BOOK, "policies": policies, "claims": claims})
+    )
     assert report.select("table_name", "row_count", "certified").first() == ("claims", len(claims), True)

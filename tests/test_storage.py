@@ -100,7 +100,9 @@ def test_closed_quarters_stay_as_they_are_unless_revalued(spark, five_policies_d
 def test_a_revalued_quarter_may_become_empty_and_is_open_until_it_is_written(spark, inputs, tmp_path, monkeypatch):
     def close(inception: str, **options) -> list:
         data_dir = inputs(policies=[{"inception_date": inception, "written_premium": 1000}])
-        stored = periods.close_premium_quarters(spark, data_dir, valuation_date=date(2021, 6, 30), output_dir=tmp_path, **options)
+        stored = periods.close_premium_quarters(
+            spark, data_dir, valuation_date=date(2021, 6, 30), output_dir=tmp_path, **options
+        )
         return sorted(row.quarter_end.month for row in stored.collect())
 
     def stop(*_):

@@ -70,14 +70,21 @@ def test_tables_without_their_progress_are_not_carried_on(spark, empty_dir, tmp_
 def test_a_small_batch_costs_no_more_as_history_grows(spark, inputs, tmp_path, monkeypatch):
     def messages(first: int, count: int) -> list[dict]:
         numbers = range(first, first + count)
-        return [{"feed_seq": n, "changed_at": "2025-01-01", "policy_id": f"p{n % 20_000}", "broker": f"b{n}"} for n in numbers]
+        return [
+            {"feed_seq": n, "changed_at": "2025-01-01", "policy_id": f"p{n % 20_000}", "broker": f"b{n}"}
+            for n in numbers
+        ]
 
     def bytes_read() -> int:
-        return sum(counters.getBytesRead() for counters in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+        return sum(
+            counters.getBytesRead() for counters in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        )
 
     def commit_and_measure(tables: LiveTables) -> None:
         commit(tables)
-        costs.append((bytes_read(), len([*folder.glob("s*/[0-9]*"), *folder.glob("table/*")]), set(folder.glob("table/0/*"))))
+        costs.append(
+            (bytes_read(), len([*folder.glob("s*/[0-9]*"), *folder.glob("table/*")]), set(folder.glob("table/0/*")))
+        )
 
     data_dir, folder, costs, commit = inputs(), tmp_path / "policy_versions", [], LiveTables.commit
     add_file(data_dir, "policy_feed", messages(0, 20_000))
@@ -160,7 +167,9 @@ def test_a_late_booking_moves_one_alert_and_withdraws_another(spark, inputs, tmp
 
     def alerts():
         stream_large_loss_alerts(spark, data_dir, output_dir=tmp_path)
-        return dict(LiveTables(spark, tmp_path / "large_loss_alerts").read().select("claim_id", "movement_id").collect())
+        return dict(
+            LiveTables(spark, tmp_path / "large_loss_alerts").read().select("claim_id", "movement_id").collect()
+        )
 
     assert alerts() == {"moved": 11, "withdrawn": 20, "stays": 30}
     late = rows(columns, (9, "moved", "2025-01-01", 50_000), (19, "withdrawn", "2025-01-01", -1))

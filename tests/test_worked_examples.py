@@ -78,21 +78,34 @@ def test_the_readout_covers_the_latest_year_against_the_one_before(spark, five_p
 
 
 def test_the_cube_tells_subtotals_from_nulls_and_counts_customers_once(spark, five_policies_dir):
-    cube = values(metrics.kpi_cube(spark, five_policies_dir), "rolled_up", "line_of_business", "region", "underwriting_year")
-    assert cube[15, None, None, None] == cube[14, None, None, None] == approx([None, 5, 3, 505_430, 502_099.99, 502_099.99 / 505_430])
+    cube = values(
+        metrics.kpi_cube(spark, five_policies_dir), "rolled_up", "line_of_business", "region", "underwriting_year"
+    )
+    assert cube[15, None, None, None] == cube[14, None, None, None] == approx(
+        [None, 5, 3, 505_430, 502_099.99, 502_099.99 / 505_430]
+    )
     assert cube[11, None, "UK & Ireland", None] == approx([None, 3, 2, 3030, 2100, 2100 / 3030])
     assert cube[5, "Marine", None, 2025] == [None, 1, 1, 0, 0, None]
 
 
 def test_a_missing_year_is_not_bridged(spark, inputs):
-    policies = [{"policy_id": f"{year}", "inception_date": f"{year}-01-01", "written_premium": 100} for year in (2021, 2023, 2024)]
+    policies = [
+        {"policy_id": f"{year}", "inception_date": f"{year}-01-01", "written_premium": 100}
+        for year in (2021, 2023, 2024)
+    ]
     losses = rows("policy_id loss_date incurred_loss", ("2021", "2021-02-01", 75), ("2023", "2023-02-01", 50))
     trend = portfolio.year_over_year(spark, inputs(policies=policies, claims=losses)).drop("line_of_business", "broker")
-    assert values(trend, "underwriting_year") == {2021: [0.75, None, None], 2023: [0.5, None, None], 2024: [0, 0.5, -0.5]}
+    assert values(trend, "underwriting_year") == {
+        2021: [0.75, None, None],
+        2023: [0.5, None, None],
+        2024: [0, 0.5, -0.5],
+    }
 
 
 def test_segments_are_ranked_and_share_the_losses(spark, five_policies_dir):
-    drivers, book = values(portfolio.segment_drivers(spark, five_policies_dir), "dimension", "segment"), 502_099.99 / 505_430
+    drivers, book = values(
+        portfolio.segment_drivers(spark, five_policies_dir), "dimension", "segment"
+    ), 502_099.99 / 505_430
     assert drivers["line_of_business", "Motor"] == approx([2100 / 3030, book, 2100 / 502_099.99, 2])
     assert drivers["line_of_business", "Marine"] == approx([None, book, 0, None])
     assert drivers["broker", None] == approx([book, book, 1, 1]) and len(drivers) == 7
@@ -138,7 +151,9 @@ def test_a_long_storm_makes_several_events(spark, inputs):
         ("b", "2025-01-04", "Windstorm", None),
         ("unknown", "2025-01-04", "Windstorm", 1),
     )
-    assert values(claims.catastrophe_events(spark, inputs(**{**FIVE_POLICY_BOOK, "claims": losses})), "event_start") == {
+    assert values(
+        claims.catastrophe_events(spark, inputs(**{**FIVE_POLICY_BOOK, "claims": losses})), "event_start"
+    ) == {
         date(2025, 1, 1): ["UK & Ireland", date(2025, 1, 3), 2, 1, 250_000, True],
         date(2025, 1, 4): ["UK & Ireland", date(2025, 1, 4), 1, 1, 0, False],
     }
