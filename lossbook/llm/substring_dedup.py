@@ -2,11 +2,14 @@
 
 A chunk begins at each word where the hash of the 16 bytes before it is the least among the nearby words.
 That depends only on the text around the cut, so a passage is cut the same way wherever it stands, and an
-insertion disturbs only the chunks that it touches. Chunks are compared by digest across the whole corpus.
+insertion disturbs only the chunks that it touches. Chunks are deduplicated by digest across the whole corpus.
+
+A passage seldom begins or ends at a cut. So the stretches of words that reach beyond its repeated chunks are
+compared in a second, much smaller round, which finds its exact ends.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,40 +27,39 @@ from lossbook.sources.workspace import materialize
 _GEAR = fixed_random(256, seed=8).astype(np.uint16)
 _BLANK = ord(" ")
 _AS_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# Blanks before each text, which keep its hashes from depending on the text before it.
+_MARGIN = 16
+# A stretch is compared only if this share of its words lies in chunks that occur more than once.
+_LEAST_SHARED = 0.3
+_CHUNKS_PER_STRETCH = 7
 
 
-def dedup_substrings(docs: DataFrame, min_words: int = 20, radius: int = 3) -> DataFrame:
-    """Cut out every run of chunks, of ``min_words`` or more, that have all occurred before.
+def dedup_substrings(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Cut out every stretch of ``min_words`` words that has occurred before, whole or chunk by chunk.
 
     "Before" is in a document with a smaller id, or earlier in the same text, so the first occurrence stays.
-    A line break and a space count as the same. The words of a passage before its first cut and after its last
-    stay too, about six on each side; so the defaults catch repeats of 50 words or more.
+    A line break and a space count as the same. Chunks average a seventh of ``min_words``.
 
     There is one result per row. Rows that share an id are not compared with each other, and one with a null id
     only with itself. A null text comes back empty.
 
-    Args:
-        radius: How many words to either side a cut must beat. Chunks average ``2 * radius + 1`` words.
-
     Returns:
         ``doc_id``, ``removed_chars``, ``removed_spans`` (``start`` and exclusive ``end`` in characters of the
         original) and the remaining ``text``.
     """
     texts = texts_of(docs)
 
-    def digests(batch: pa.RecordBatch) -> Sequence:
-        chunks = Chunks.of(batch["text"], radius)
-        return batch["doc_id"], list_column(chunks.digests, chunks.bounds)
+    def chunk_digests(batch: pa.RecordBatch) -> Digests:
+        return Chunks.of(batch["text"], min_words // _CHUNKS_PER_STRETCH).digests
 
-    listed = materialize(map_texts(texts, digests, "doc_id long, digests array<long>"))
-    uses = listed.select("doc_id", F.explode("digests").alias("digest"))
-    holders = uses.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = holders.where(F.col("first") < F.col("last")).drop("last")
-    copies = lookup(uses, shared, "digest", spread_by="doc_id", how="inner").where(F.col("doc_id") > F.col("first"))
-    copied = materialize(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied")))
+    def edge_digests(batch: pa.RecordBatch) -> Digests:
+        return _Stretches.of(batch, min_words).digests
 
+    chunks = _in_several_documents(texts, chunk_digests).toDF("doc_id", "first_chunks", "copied_chunks")
+    edges = _in_several_documents(texts.join(chunks, "doc_id"), edge_digests).drop("first")
+    marked = texts.join(chunks, "doc_id", "left").join(edges.toDF("doc_id", "copied_edges"), "doc_id", "left")
     schema = "doc_id long, removed_chars long, removed_spans array<struct<start: long, end: long>>, text string"
-    return map_texts(texts.join(copied, "doc_id", "left"), lambda batch: _remove(batch, min_words, radius), schema)
+    return map_texts(marked, lambda batch: _remove(batch, min_words), schema)
 
 
 def gear_hashes(content: np.ndarray) -> np.ndarray:
@@ -68,64 +70,122 @@ def gear_hashes(content: np.ndarray) -> np.ndarray:
     return hashes
 
 
-class Chunks(NamedTuple):
-    """The chunks of some texts: their bytes within their own text, from first word to last, and their sizes."""
+class Digests(NamedTuple):
+    """A list of 64-bit digests per text."""
 
-    starts: np.ndarray
-    ends: np.ndarray
-    words: np.ndarray
-    digests: np.ndarray
+    values: np.ndarray
     bounds: np.ndarray
 
+    def keys(self) -> np.ndarray:
+        """Numbers that are equal for equal digests of the same text."""
+        return self.values.view(np.uint64) ^ mix(owners(self.bounds).astype(np.uint64))
+
+    def repeats(self, copied: pa.Array) -> np.ndarray:
+        """Whether each digest is in its text's list of ``copied`` ones, or equals an earlier one of that text."""
+        known = Digests(*lists_of(copied)).keys()
+        repeat = np.ones(len(known) + len(self.values), bool)
+        repeat[np.unique(np.concatenate([known, self.keys()]), return_index=True)[1]] = False
+        return repeat[len(known) :]
+
+
+class Chunks(NamedTuple):
+    """Texts end to end in ``content``, their words, and the numbers of the words at which chunks are ``cut``."""
+
+    content: bytes
+    origins: np.ndarray
+    word_starts: np.ndarray
+    word_ends: np.ndarray
+    word_bounds: np.ndarray
+    cuts: np.ndarray
+
     @classmethod
-    def of(cls, texts: pa.Array, radius: int) -> "Chunks":
-        # The margin keeps one text's hashes from depending on the text before it.
-        margin = 16
-        content, text_bounds = bytes_of(pc.binary_join_element_wise(" " * margin, texts, " ", ""))
-        flat = content.tobytes().translate(_AS_BLANKS)
-        content = np.frombuffer(flat, np.uint8)
-        word_starts, word_ends = (np.flatnonzero(np.diff(content == _BLANK)) + 1).reshape(-1, 2).T
+    def of(cls, texts: pa.Array, mean_words: int) -> "Chunks":
+        """Cut before each word whose hash is the least among the ``mean_words`` words around it."""
+        padded, text_bounds = bytes_of(pc.binary_join_element_wise(" " * _MARGIN, texts, " ", ""))
+        content = padded.tobytes().translate(_AS_BLANKS)
+        codes = np.frombuffer(content, np.uint8)
+        word_starts, word_ends = (np.flatnonzero(np.diff(codes == _BLANK)) + 1).reshape(-1, 2).T
         word_bounds = np.searchsorted(word_starts, text_bounds)
-        text, hashes = owners(word_bounds), gear_hashes(content)[word_starts - 1]
+        text, hashes = owners(word_bounds), gear_hashes(codes)[word_starts - 1]
 
         is_cut = np.ones(len(hashes) + 1, bool)
-        for step in range(1, radius + 1):
+        for step in range(1, mean_words // 2 + 1):
             apart = text[step:] != text[:-step]
             is_cut[step:-1] &= apart | (hashes[step:] <= hashes[:-step])
             is_cut[: len(apart)] &= apart | (hashes[:-step] <= hashes[step:])
         is_cut[word_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        return cls(content, text_bounds[:-1] + _MARGIN, word_starts, word_ends, word_bounds, np.flatnonzero(is_cut))
 
-        starts, ends = word_starts[cuts[:-1]], word_ends[cuts[1:] - 1]
-        pieces = map(flat.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
-        origin = text_bounds[text[cuts[:-1]]] + margin
-        return cls(starts - origin, ends - origin, np.diff(cuts), digests, np.searchsorted(cuts, word_bounds))
+    @property
+    def digests(self) -> Digests:
+        return self.digests_of(self.cuts[:-1], self.cuts[1:])
 
+    def digests_of(self, firsts: np.ndarray, stops: np.ndarray) -> Digests:
+        """The digests of some ranges of words, given in order."""
+        slices = map(slice, self.word_starts[firsts].tolist(), self.word_ends[stops - 1].tolist())
+        values = np.fromiter(map(xxhash.xxh3_64_intdigest, map(self.content.__getitem__, slices)), np.uint64)
+        return Digests(values.view(np.int64), np.searchsorted(firsts, self.word_bounds))
 
-def _is_repeat(chunks: Chunks, copied: np.ndarray, copied_bounds: np.ndarray) -> np.ndarray:
-    """Whether each chunk is among its text's ``copied`` digests, or equals an earlier chunk of that text."""
-    digests = np.concatenate([copied, chunks.digests]).view(np.uint64)
-    text = np.concatenate([owners(copied_bounds), owners(chunks.bounds)]).astype(np.uint64)
-    repeat = np.ones(len(digests), bool)
-    repeat[np.unique(digests ^ mix(text), return_index=True)[1]] = False
-    return repeat[len(copied) :]
 
+class _Stretches(NamedTuple):
+    """The first words of the stretches that their chunks show to be ``repeated``, and of those still ``in_doubt``."""
 
-def _remove(batch: pa.RecordBatch, min_words: int, radius: int) -> Sequence:
-    chunks = Chunks.of(batch["text"], radius)
-    repeat, row_of = _is_repeat(chunks, *lists_of(batch["copied"])), owners(chunks.bounds)
-    runs = run_bounds(row_of, repeat)
-    chosen = repeat[runs[:-1]] & (sums(chunks.words, runs) >= min_words)
-    firsts, lasts = runs[:-1][chosen], runs[1:][chosen] - 1
-    per_row = bounds_of(np.bincount(row_of[firsts], minlength=len(batch)))
-    edges = np.column_stack([chunks.starts[firsts], chunks.ends[lasts]])
+    chunks: Chunks
+    repeated: np.ndarray
+    in_doubt: np.ndarray
+    digests: Digests
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, length: int) -> "_Stretches":
+        chunks = Chunks.of(batch["text"], length // _CHUNKS_PER_STRETCH)
+        digests, text = chunks.digests, owners(chunks.word_bounds)
+        repeat, keys = digests.repeats(batch["copied_chunks"]), digests.keys()
+        shared = np.isin(keys, np.concatenate([keys[repeat], Digests(*lists_of(batch["first_chunks"])).keys()]))
+        firsts = np.flatnonzero(np.arange(len(text)) + length <= chunks.word_bounds[1:][text])
+
+        def words_in(chosen: np.ndarray) -> np.ndarray:
+            so_far = bounds_of(np.repeat(chosen, np.diff(chunks.cuts)))
+            return so_far[firsts + length] - so_far[firsts]
+
+        whole = words_in(repeat) == length
+        in_doubt = firsts[~whole & (words_in(shared) >= _LEAST_SHARED * length)]
+        return cls(chunks, firsts[whole], in_doubt, chunks.digests_of(in_doubt, in_doubt + length))
+
+
+def _in_several_documents(texts: DataFrame, digests_of: Callable[[pa.RecordBatch], Digests]) -> DataFrame:
+    """Per ``doc_id``, its digests that other documents have too: those it had ``first``, and those it ``copied``."""
+
+    def listed(batch: pa.RecordBatch) -> Sequence:
+        return batch["doc_id"], list_column(*digests_of(batch))
+
+    lists = materialize(map_texts(texts, listed, "doc_id long, digests array<long>"))
+    uses = lists.select("doc_id", F.explode("digests").alias("digest"))
+    holders = uses.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    shared = holders.where(F.col("earliest") < F.col("latest")).drop("latest")
+    is_first, digest = F.col("doc_id") == F.col("earliest"), F.col("digest")
+    return materialize(
+        lookup(uses, shared, "digest", spread_by="doc_id", how="inner")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.when(is_first, digest)), F.collect_set(F.when(~is_first, digest)))
+        .toDF("doc_id", "first", "copied")
+    )
+
+
+def _remove(batch: pa.RecordBatch, length: int) -> Sequence:
+    chunks, repeated, in_doubt, digests = _Stretches.of(batch, length)
+    firsts = np.sort(np.concatenate([repeated, in_doubt[digests.repeats(batch["copied_edges"])]]))
+    row_of = np.searchsorted(chunks.word_bounds, firsts, "right") - 1
+    runs = run_bounds(row_of, np.cumsum(np.diff(firsts, prepend=0) > length))
+    rows, starts, ends = row_of[runs[:-1]], firsts[runs[:-1]], firsts[runs[1:] - 1] + length - 1
+    edges = np.column_stack([chunks.word_starts[starts], chunks.word_ends[ends]]) - chunks.origins[rows, None]
+    per_row = bounds_of(np.bincount(rows, minlength=len(batch)))
 
     texts = batch["text"].to_pylist()
     for row in np.flatnonzero(np.diff(per_row)):
         content, own = texts[row].encode(), edges[per_row[row] : per_row[row + 1]].reshape(-1)
         pieces = [content[start:end].decode() for start, end in itertools.pairwise([0, *own, len(content)])]
         texts[row] = "".join(pieces[::2])
+        # From bytes to characters.
         own[:] = np.cumsum([len(piece) for piece in pieces[:-1]])
     spans = list_column(pa.StructArray.from_arrays(list(edges.T), ["start", "end"]), per_row)
     return batch["doc_id"], sums(edges[:, 1] - edges[:, 0], per_row), spans, texts

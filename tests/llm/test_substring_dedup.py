@@ -1,4 +1,4 @@
-"""Chunking and passage removal, against a version that walks the corpus byte by byte."""
+"""Chunking against a byte-by-byte hash, and passage removal against remembering every run of fifty words."""
 
 import itertools
 import random
@@ -12,49 +12,45 @@ from lossbook.llm.substring_dedup import Chunks, dedup_substrings, gear_hashes
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 from tests.support import keyed
 
-GEAR = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
-
-
-def chunk_words(content: bytes) -> list[list[re.Match]]:
-    rolling = list(itertools.accumulate(b" " * 16 + content, lambda h, byte: (2 * h + GEAR[byte]) % 65536, initial=0))
-    found = list(re.finditer(rb"[^ ]+", content))
-    hashes = [rolling[16 + word.start()] for word in found]
-    cuts = [at for at, own in enumerate(hashes) if at == 0 or own == min(hashes[max(at - 3, 0) : at + 4])]
-    return [found[first:stop] for first, stop in itertools.pairwise([*cuts, len(found)])]
-
 
 def brute_force(texts: list[str | None]) -> list[str]:
     seen, results = set(), []
-    for text in texts:
-        content = (text or "").encode()
-        flat, marked = re.sub(rb"\s", b" ", content), []
-        for chunk in chunk_words(flat):
-            piece = flat[chunk[0].start() : chunk[-1].end()]
-            marked += [(piece in seen, word) for word in chunk]
-            seen.add(piece)
-        runs = [[word for _, word in run] for repeat, run in itertools.groupby(marked, lambda pair: pair[0]) if repeat]
+    for text in (text or "" for text in texts):
+        found, repeated = list(re.finditer(r"(?a)\S+", text)), set()
+        for first in range(len(found) - 49):
+            stretch = re.sub(r"(?a)\s", " ", text[found[first].start() : found[first + 49].end()])
+            repeated.update(range(first, first + 50) if stretch in seen else ())
+            seen.add(stretch)
+        runs = [list(run) for gone, run in itertools.groupby(range(len(found)), repeated.__contains__) if gone]
         for run in reversed(runs):
-            if len(run) >= 20:
-                content = content[: run[0].start()] + content[run[-1].end() :]
-        results.append(content.decode())
+            text = text[: found[run[0]].start()] + text[found[run[-1]].end() :]
+        results.append(text)
     return results
 
 
+def test_the_gear_hash_rolls():
+    content = np.random.default_rng(0).integers(0, 256, 500, np.uint8)
+    gears = [int(gear_hashes(content[at : at + 1])[0]) for at in range(len(content))]
+    assert gear_hashes(content).tolist() == list(
+        itertools.accumulate(gears, lambda old, gear: (2 * old + gear) % 2**16)
+    )
+
+
 def test_an_insertion_changes_only_nearby_chunks():
     text = prose(random.Random(0), 2000)
-    chunks = Chunks.of(pa.array([text, f"front {text[:5000]} middle {text[5000:]}"]), 3)
-    before, after = np.split(chunks.digests, chunks.bounds[1:-1])
+    digests, bounds = Chunks.of(pa.array([text, f"front {text[:5000]} middle {text[5000:]}"]), 7).digests
+    before, after = np.split(digests, bounds[1:-1])
     assert len(set(before) - set(after)) <= 5 < 250 < len(before)
 
 
 def test_passages_are_cut_wherever_they_stand_and_other_texts_stay(spark, at_scale):
     chance = random.Random(1)
-    passages = [prose(chance, 51, "cc") for _ in range(150)]
+    passages = [prose(chance, length, "cc") for length in [50, 51, 200] * 50]
     repeats = [passage.replace(" ", "\n", 9) for passage in passages] + [passages[0]] * 150
     texts = [
         f"{prose(chance, chance.randrange(30), 'dd')} {passage} {prose(chance, 20)}" for passage in passages + repeats
     ]
-    texts += ODD_TEXTS
+    texts += [*ODD_TEXTS, passages[0].rsplit(" ", 1)[0], "{0} again {0}".format(prose(chance, 50, "bb"))]
     found = keyed(dedup_substrings(corpus(spark, enumerate(texts)).withColumn("copied", F.lit(1))), "doc_id")
 
     assert [found[key]["text"] for key in range(len(texts))] == brute_force(texts)
