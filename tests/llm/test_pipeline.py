@@ -10,6 +10,8 @@ from lossbook.operators.frames import small_frame
 from tests.llm.corpora import SYLLABLES, prose
 from tests.support import keyed
 
+pytestmark = pytest.mark.usefixtures("tokenizers_at_hand")
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, slot string, secrets string"
 
 

@@ -20,6 +20,8 @@ from lossbook.llm.tokenizing import encode, tokenizer_file
 from lossbook.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizers_at_hand")
+
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*" \n\t\r.,!'$*<|aZé×İΣßǅ7漢😀́ \u0085 \x00\x1c", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
