@@ -56,7 +56,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
     # A piece starts out in the first sequence of its pool, whose further ones follow in steps of `pools`.
-    pool = F.pmod(F.xxhash64("*"), F.lit(pools))
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
     dealt = pieces.withColumns({"sequence_id": pool, "offset": F.lit(0).cast("long")})
 
     def pack_pools(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Sequence]:

@@ -5,7 +5,7 @@ That depends only on the text around the cut, so a passage is cut the same way w
 insertion disturbs only the chunks that it touches. Chunks are deduplicated by digest across the whole corpus.
 
 A passage seldom begins or ends at a cut. So the stretches of words that reach beyond its repeated chunks are
-compared in a second, much smaller round, which finds its exact ends.
+compared in a second, much smaller pass, which finds its exact ends.
 """
 
 import itertools

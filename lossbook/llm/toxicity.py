@@ -52,8 +52,7 @@ class ToxicityModel:
         Without toxic examples there are no cues, and every text gets the same low score.
         """
         characters = CharacterModel.fit(docs)
-        known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
-        chosen = known.agg((F.max("toxic") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample_docs)
+        chosen = _sample_of(labels, sample_docs)
         # Copies of a text count once, so that its rare words are not taken for cues.
         sample = materialize(texts_of(docs).join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
         sizes = dict(sample.groupBy("toxic").count().collect())
@@ -82,6 +81,14 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _sample_of(labels: DataFrame, size: int) -> DataFrame:
+    """Whether each of at most ``size`` documents is ``toxic``. Only about twice as many are sorted to choose them."""
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    once = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52))
+    return once.where(draw < 2**52 * 2 * size / max(once.count(), 1)).orderBy(draw).limit(size)
+
+
 def _features(restored: Restored) -> tuple[np.ndarray, np.ndarray]:
     """Per position of the restored spans, the hashes of its word so far and of the piece from there, if any."""
     points = restored.points
