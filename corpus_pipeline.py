@@ -45,10 +45,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all parts of credentials, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    scanned = find_secrets(_boxed(docs, "doc_id", "text"))
-    cleaned = _unboxed(scanned.withColumn("text", masked(F.col("text"), F.col("secrets"))), docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask all parts of credentials, and bring ``n_chars`` up to date. All other rows stay exactly as they are."""
+    scanned = find_secrets(_boxed(docs, "doc_id", "text", "n_chars"))
+    cleaned = scanned.withColumn("text", masked(F.col("text"), F.col("secrets")))
+    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return _unboxed(cleaned.withColumn("n_chars", n_chars), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
