@@ -25,6 +25,8 @@ LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il",
 }
+_STANDS_FOR = np.array([list(map(ord, LEETSPEAK.get(chr(sign), "").ljust(2, "\0"))) for sign in range(128)], np.uint32)
+
 # Lattices take more memory per byte of text than other steps do.
 DECODING_BYTES = 2 << 20
 
@@ -40,8 +42,8 @@ _JOIN_OF_WORDS = 5.0
 _ORDER = 5
 _CELL_BITS = 21
 _NOTHING = 0
-# Longer runs without white space are decoded in stretches of this many slots.
-_LONGEST_PATH = 64
+# A long span is decoded in stretches side by side, each with a margin of its neighbours as context.
+_STRETCH, _MARGIN = 128, 24
 
 
 @dataclass(frozen=True)
@@ -109,38 +111,44 @@ class Lattice(NamedTuple):
 
     def decode(self, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest reading of each span, as letters and blanks, and their bounds."""
-        stretches = -(-np.diff(self.bounds) // _LONGEST_PATH)
-        starts = np.repeat(self.bounds[:-1], stretches) + _LONGEST_PATH * ranges(0 * stretches, stretches)
-        paths = np.append(starts, len(self.costs))
-        in_doubt = sums(np.isfinite(self.costs[:, 1]) | np.isfinite(self.costs[:, 3]), paths) > 0
+        stretches = -(-np.diff(self.bounds) // _STRETCH)
+        span_starts, span_stops = (np.repeat(edges, stretches) for edges in (self.bounds[:-1], self.bounds[1:]))
+        cuts = np.append(span_starts + _STRETCH * ranges(0 * stretches, stretches), len(self.costs))
+        in_doubt = sums(np.isfinite(self.costs[:, 1]) | np.isfinite(self.costs[:, 3]), cuts) > 0
+        starts, stops = cuts[:-1][in_doubt], cuts[1:][in_doubt]
+        widened = np.maximum(starts - _MARGIN, span_starts[in_doubt]), np.minimum(stops + _MARGIN, span_stops[in_doubt])
+
         read = self.symbols[:, 0].copy()
-        for slots, symbols in self._viterbi(model, starts[in_doubt], paths[1:][in_doubt]):
-            read[slots] = symbols
+        for paths, slots, symbols in self._viterbi(model, *widened):
+            own = (starts[paths] <= slots) & (slots < stops[paths])
+            read[slots[own]] = symbols[own]
         return read[read != _NOTHING], bounds_of(sums(read != _NOTHING, self.bounds))
 
-    def _viterbi(self, model: CharacterModel, slot: np.ndarray, stop: np.ndarray) -> Iterator[tuple]:
-        """Walk many ranges of slots in step, and yield slots with their symbols on the cheapest paths."""
-        history, total, steps = np.full(len(slot), BLANK, np.uint64), np.zeros(len(slot)), []
-        while len(slot):
-            parent, choice = np.nonzero(np.isfinite(self.costs[slot]))
-            slot, stop, history = slot[parent], stop[parent], history[parent]
-            symbol = self.symbols[slot, choice]
+    def _viterbi(self, model: CharacterModel, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
+        """Walk many ranges of slots in step. Yields ranges, slots and their symbols on the cheapest paths."""
+        path, steps = np.arange(len(starts)), []
+        history, total = np.full(len(path), BLANK, np.uint64), np.zeros(len(path))
+        while len(path):
+            parent, choice = np.nonzero(np.isfinite(self.costs[starts[path] + len(steps)]))
+            path, history = path[parent], history[parent]
+            slot = starts[path] + len(steps)
+            symbol, done = self.symbols[slot, choice], slot + 1 == stops[path]
             silent = (symbol == _NOTHING) | ((symbol == BLANK) & (history == BLANK))
             total = total[parent] + self.costs[slot, choice] + np.where(silent, 0, model.cost(history, symbol))
-            done = slot + 1 == stop
             history = np.where(done | (symbol == BLANK), BLANK, np.where(silent, history, _extended(history, symbol)))
 
-            # Of the paths that reach a slot with the same history, only the cheapest can win.
-            order = np.lexsort((total, history, slot))
-            best = order[run_bounds(slot[order], history[order])[:-1]]
+            # Of the readings that reach a slot with the same history, only the cheapest can win.
+            order = np.lexsort((total, history, path))
+            best = order[run_bounds(path[order], history[order])[:-1]]
             going, ended = best[~done[best]], best[done[best]]
-            steps.append((slot, symbol, parent, going, ended))
-            slot, stop, history, total = slot[going] + 1, stop[going], history[going], total[going]
+            steps.append((path, symbol, parent, going, ended))
+            path, history, total = path[going], history[going], total[going]
 
         wanted = np.zeros(0, np.int64)
-        for slot, symbol, parent, going, ended in reversed(steps):
+        while steps:
+            path, symbol, parent, going, ended = steps.pop()
             chosen = np.concatenate([going[wanted], ended])
-            yield slot[chosen], symbol[chosen]
+            yield path[chosen], starts[path[chosen]] + len(steps), symbol[chosen]
             wanted = parent[chosen]
 
 
@@ -173,9 +181,6 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return with_text_columns(docs, restore, "restored string", DECODING_BYTES)
 
 
-_STANDS_FOR = np.array([list(map(ord, LEETSPEAK.get(chr(sign), "").ljust(2, "\0"))) for sign in range(128)], np.uint32)
-
-
 def _extended(histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return (histories << 16) | (symbols & 0xFFFF)
 

@@ -66,6 +66,11 @@ def test_disguises_are_undone_and_plain_text_is_left(spark, model):
     assert dict(restored.select("text", "restored").collect()) == expected
 
 
+def test_a_long_run_of_disguises_is_restored_across_its_stretches(spark, model):
+    restored = restore_texts(corpus(spark, [(1, "-".join(["b10ckh3ad", "n1tw1t"] * 500))]), model.characters)
+    assert restored.first().restored.split() == ["blockhead", "nitwit"] * 500
+
+
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(spark, model):
     chance = random.Random(1)
     texts = [f"{prose(chance, 5000)} {word}" for word in [*DISGUISES, *INSULTS, "well", "k4k1", "t o t o"]]
