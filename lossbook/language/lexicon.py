@@ -41,7 +41,7 @@ CUES = {
     "underperforming": ("underperforming", "underperform"),
     "definition": ("define", "defined", "definition", "meaning"),
     "filler": (
-        "what", "what's", "which", "what about", "how about", "how high", "how much", "how is", "how does it",
+        "what", "which", "what about", "how about", "how high", "how much", "how is", "how does it",
         "is", "are", "was", "were", "has", "have", "had", "do", "does", "did", "running", "we", "i need", "i want",
         "i would like", "to see", "to know", "can you", "could you", "show", "give", "tell", "list", "me", "show us",
         "give us", "pull up", "quick one", "break", "down", "breakdown", "split", "and", "also", "overall", "total",
@@ -82,7 +82,8 @@ class Source(enum.IntEnum):
 
 def words(text: ColumnOrName) -> Column:
     """The lower-case words of a text, without stop words. Of the signs, only those that compare count as words."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[<>≤≥≠]"), 0)
+    bare = F.regexp_replace(F.lower(text), r"['’]s\b", "")
+    found = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+|[<>≤≥≠]"), 0)
     return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 

@@ -45,6 +45,7 @@ EXPECTED = {
     None: "no_known_measure",
     # Later sentences narrow a question or ask another.
     "What is the loss ratio? For Motor only.": [(None, "69.3%")],
+    "What's Motor's EP?": [(None, "EUR 3,030")],
     "Just fleets. What was the EP in 2025?": [(None, "EUR 1,830")],
     "What is the loss ratio? And the earned premium?": [(None, "99.3%"), (None, "EUR 505,430")],
     "Loss ratio for Motor? And the earned premium?": [(None, "69.3%"), (None, "EUR 3,030")],
