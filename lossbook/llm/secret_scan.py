@@ -6,6 +6,8 @@ the same scope: a paragraph, or a section of a configuration file. Positions cou
 ends are exclusive.
 """
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,51 +25,60 @@ class Kind:
 
     Attributes:
         pattern: Matched leftmost first, without overlaps.
+        keywords: Lower-case texts of which a document must hold one for the pattern to be worth running.
         check: A pattern that must be found in a match, which is otherwise dropped.
         partners: For a weak candidate, the kinds that complement it.
     """
 
     name: str
     pattern: str
+    keywords: tuple[str, ...] = ()
     check: str = ""
     partners: tuple[str, ...] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SCHEME = r"(?<![a-z])[a-z][a-z0-9+]{1,15}+://"
+_USER_KEYWORDS = ("user", "uid", "login", "account", "client", "key", "app")
 
 # What credentials look like: first the parts that stand alone, then the weak candidates.
 BASE_KINDS = (
     Kind(
         "assign",
         rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
+        keywords=("pass", "secret", "token", "key"),
         check=rf"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]{{6}}",
     ),
-    Kind("access", r"AKIA[A-Z0-9]{16,}"),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", keywords=("akia",)),
     Kind("hex", r"[0-9a-f]{24,}"),
 )
 KINDS = (
     *BASE_KINDS,
-    Kind("login_url", rf"{_SCHEME}[^\s:@/]++:[^\s@/]++@[\w.:-]+"),
+    Kind("login_url", rf"{_SCHEME}[^\s:@/]++:[^\s@/]++@[\w.:-]+", keywords=("://",)),
     Kind(
         "user",
         rf"(?<![A-Za-z])(?i:user(?:_?name|_?id)?|uid|login|account|(?:client|key|app)_?id){_IS}[\w.@-]{{2,}}",
+        keywords=_USER_KEYWORDS,
         partners=("assign", "hex", "password", "key"),
     ),
     Kind(
         "password",
         rf"""(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin|secret){_IS}[^\s"',;]{{3,}}""",
+        keywords=("pass", "pwd", "pin", "secret"),
         partners=("access", "user", "endpoint"),
     ),
     Kind(
         "key",
         r"(?<![\w+/-])[\w+/-]{20,}={0,2}",
+        # It has no keyword of its own, but counts only beside one of its partners.
+        keywords=("akia", *_USER_KEYWORDS),
         check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         partners=("access", "user"),
     ),
     Kind(
         "endpoint",
         rf"""{_SCHEME}[^\s"'<>]+|(?<![A-Za-z])(?i:host(?:_?name)?|server|endpoint){_IS}[\w.:/-]{{3,}}""",
+        keywords=("://", "host", "server", "endpoint"),
         partners=("assign", "access", "password"),
     ),
 )
@@ -122,12 +133,14 @@ def _parts(texts: DataFrame) -> DataFrame:
     """Every match with its ``start``, ``end`` and ``scope``, and whether a stand-alone match has ``covered`` it."""
 
     def matches(kind: Kind) -> Column:
-        return F.regexp_extract_all("text", F.lit(kind.pattern), 0)
+        # Looking for a keyword is many times cheaper than running a pattern.
+        worthwhile = functools.reduce(operator.or_, map(F.col("lowered").contains, kind.keywords or [""]))
+        return F.when(worthwhile, F.regexp_extract_all("text", F.lit(kind.pattern), 0)).otherwise(F.array())
 
     def of_kind(values: list[str]) -> Column:
         return F.lit(values)[F.col("kind")]
 
-    found = texts.select("*", F.array(*map(matches, KINDS)).alias("found"))
+    found = texts.withColumn("lowered", F.lower("text")).select("*", F.array(*map(matches, KINDS)).alias("found"))
     needs_scopes = F.size(F.concat(*[F.col("found")[number] for number in _WEAK])) > 0
     with_breaks = F.array_append("found", F.when(needs_scopes, matches(_SCOPE_BREAK)))
     per_kind = found.select("document", "text", F.posexplode(with_breaks).alias("kind", "matches"))
