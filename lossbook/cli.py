@@ -60,25 +60,26 @@ def _add_job(commands, name: str, run: Callable) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it is not saved")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="lossbook", description="Run a job on a property-and-casualty book.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those on the book."""
+    parser = argparse.ArgumentParser(prog="lossbook", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in (jobs or all_jobs()).items():
         _add_job(commands, name, run)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the command line names, then save or print its report."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, save_to, shown = (options.pop(key) for key in ("job", "data_dir", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lossbook").setLevel(logging.INFO)
 
     try:
         # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
-        report = inspect.unwrap(all_jobs()[name])(build_session(), data_dir, **options)
+        report = inspect.unwrap(jobs[name])(build_session(), data_dir, **options)
     except (FieldNameError, MissingColumnsError, SettingsChangedError, UnknownKeysError) as error:
         raise SystemExit(f"{name}: {error}") from error
     if save_to:
