@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import binary_column, ranges
-from lossbook.llm.tasks import map_groups, map_texts, texts_of
+from lossbook.llm.tasks import map_groups, map_texts, texts_of, unused_name
 from lossbook.llm.tokenizing import encode
 from lossbook.sources.workspace import materialize
 
@@ -53,19 +53,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_
         pieces: Rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
             carried along; any called ``sequence_id`` or ``offset`` is replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    serial = unused_name(pieces, "serial")
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
     pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
-    # A piece starts out in the first sequence of its pool, whose further ones follow in steps of `pools`.
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
-    dealt = pieces.withColumns({"sequence_id": pool, "offset": F.lit(0).cast("long")})
+    pool = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(pools))
 
     def pack_pools(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Sequence]:
         for first, stop in itertools.pairwise(bounds):
             members = rows.slice(first, stop - first)
             sequence, offset = place(members["length"].to_numpy(), capacity)
-            yield *members.columns[:-2], members["sequence_id"].to_numpy() + sequence * pools, offset
+            yield members[serial], sequence * pools + members["pool"].to_numpy(), offset
 
-    return map_groups(dealt, ["sequence_id"], pack_pools, dealt.schema, order=["doc_id", "piece"])
+    # Only lengths go to Python. Token ids and other columns meet their places in a join.
+    dealt = pieces.select(pool.alias("pool"), serial, "doc_id", "piece", "length")
+    schema = f"{serial} long, sequence_id long, offset long"
+    return pieces.join(map_groups(dealt, ["pool"], pack_pools, schema, ["doc_id", "piece"]), serial).drop(serial)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

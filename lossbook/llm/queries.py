@@ -57,15 +57,14 @@ def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of at most 4096 token ids, each with a checksum."""
+    return cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few sequences of 4096 tokens as the method finds; one row per piece."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of the documents lies in sequences of 4096 tokens, without its ids."""
+    return pack(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +114,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+ALL = (
+    top_inner_products,
+    nearest_vectors,
+    mixing_schedule,
+    pack_documents,
+    score_toxicity,
+    identify_languages,
+    write_token_shards,
+    remove_repeated_passages,
+    group_near_duplicates,
+    scan_secrets,
+)
