@@ -44,7 +44,7 @@ CUES = {
         "what", "which", "what about", "how about", "how high", "how much", "how is", "how does it",
         "is", "are", "was", "were", "has", "have", "had", "do", "does", "did", "running", "we", "i need", "i want",
         "i would like", "to see", "to know", "can you", "could you", "show", "give", "tell", "list", "me", "show us",
-        "give us", "pull up", "quick one", "break", "down", "breakdown", "split", "and", "also", "overall", "total",
+        "give us", "pull up", "quick one", "break", "broken", "breakdown", "split", "and", "also", "overall", "total",
         "all", "book", "whole book", "portfolio", "board", "board pack", "meeting", "please", "thanks", "thank you",
         "hi", "hello",
     ),
@@ -81,12 +81,17 @@ class Source(enum.IntEnum):
 
 
 def words(text: ColumnOrName) -> Column:
-    """The lower-case words of a text, without stop words. Of the signs, only those that compare count as words."""
+    """The lower-case words of a text, without stop words. Commas and signs of comparison count as words."""
     bare = F.regexp_replace(F.lower(text), r"['’]s\b", "")
-    found = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+|[<>≤≥≠]"), 0)
+    found = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+|[,<>≤≥≠]"), 0)
     return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 
+def spelling_of(tokens: ColumnOrName) -> Column:
+    """The words run together, so that ``U.K.`` meets ``uk``."""
+    return F.array_join(F.array_remove(tokens, ","), "")
+
+
 def field_aliases(definition: ViewDefinition, fields: Iterable[str]) -> dict[str, str]:
     """The column of each of a view's fields, under its own column name and those of its synonyms."""
     own = {column_name(name): column_name(name) for name in fields}
@@ -167,10 +172,7 @@ def _stewarded_phrases(vocabulary: DataFrame, glossary: DataFrame, stored_values
 
 
 def _with_slips(entries: DataFrame) -> DataFrame:
-    """Give each entry its ``spelling``, and also its plurals and slips of one dropped or swapped letter.
-
-    A spelling is the words run together, so that ``U.K.`` meets ``uk``.
-    """
+    """Give each entry its ``spelling``, and also its plurals and slips of one dropped or swapped letter."""
     exact, parts = F.col("exact"), F.col("words")
     worded = entries.withColumn("words", words("phrase")).where(F.size(parts) > 0)
     inner = F.sequence(F.lit(2), F.length(exact))
@@ -179,9 +181,11 @@ def _with_slips(entries: DataFrame) -> DataFrame:
         F.transform(inner, lambda at: F.overlay(exact, F.reverse(exact.substr(at, F.lit(2))), at)),
         F.array(F.concat(exact, F.lit("s")), F.overlay(exact, F.lit("s"), F.length(parts[0]) + 1, 0)),
     )
-    forgiven = F.col("field").isNotNull() & (F.length(exact) >= _SHORTEST_FORGIVEN)
+    # "The last months" are not last month.
+    is_period = (F.col("kind") == "year") | (F.col("field").isin("month", "quarter") & F.col("value").isNotNull())
+    forgiven = F.col("field").isNotNull() & ~is_period & (F.length(exact) >= _SHORTEST_FORGIVEN)
     spellings = F.when(forgiven, F.array_union(F.array(exact), slips)).otherwise(F.array(exact))
-    spelt = worded.withColumn("exact", F.array_join(parts, "")).withColumn("spelling", F.explode(spellings))
+    spelt = worded.withColumn("exact", spelling_of(parts)).withColumn("spelling", F.explode(spellings))
     return spelt.withColumn("slip", F.col("spelling") != exact)
 
 

@@ -138,7 +138,9 @@ class Answerer:
         definitions = F.broadcast(measure_definitions(self._glossary).where(F.col("measure").isin(*measures)))
         defines = F.col("refusal").isNull() & (F.col("form") == "definition")
         status = F.when(defines & F.col("definition").isNotNull(), "defined").when(defines, "no_approved_definition")
-        filters = F.zip_with("fixed", "values", lambda name, value: F.concat(name, F.lit(" = "), value))
+        year = F.when(F.col("view_name") == self._topics[0].definition.name, "underwriting_year").otherwise("loss_year")
+        names = F.transform("fixed", lambda name: F.when(name == "year", year).otherwise(name))
+        filters = F.zip_with(names, "values", lambda name, value: F.concat(name, F.lit(" = "), value))
         return answers.join(definitions, "measure", "left").select(
             "question_id",
             "part",

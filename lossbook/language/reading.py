@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.language.lexicon import words
+from lossbook.language.lexicon import spelling_of, words
 from lossbook.language.topics import CATEGORIES, FILTERS
 from lossbook.operators.frames import small_frame
 from lossbook.operators.skew import lookup
@@ -47,18 +47,19 @@ def _says(*kinds: str) -> Column:
 def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
     ranged = F.regexp_replace("question_text", r"(?<=\d{4}) *[-–] *(?=\d{4})", " to ")
-    lines = F.split(F.regexp_replace(ranged, r"[?!;]|(?<=[\p{L}\p{N}]{2})\.(?=\s)", "$0\n"), "\n")
-    sentences = questions.select("question_id", F.posexplode(lines).alias("sentence", "line"))
+    lines = questions.select("question_id", F.posexplode(F.split(ranged, "\n")).alias("line", "text"))
+    pieces = F.split("text", r"(?<=[?!;])|(?<=[\p{L}\p{N}]{2}\.)(?=\s)")
+    sentences = lines.select("question_id", "line", F.posexplode(pieces).alias("number", "said"))
     trusted = small_frame(questions.sparkSession, examples.items(), "asked string, meant string")
     # One row per example given.
-    rewordings = F.broadcast(trusted.groupBy(words("asked").alias("tokens")).agg(F.min("meant").alias("meant")))
-    line = F.coalesce("meant", "line")
-    return sentences.withColumn("tokens", words("line")).join(rewordings, "tokens", "left").select(
+    rewordings = F.broadcast(
+        trusted.groupBy(spelling_of(words("asked")).alias("key")).agg(F.min("meant").alias("meant"))
+    )
+    return sentences.join(rewordings, spelling_of(words("said")) == F.col("key"), "left").select(
         "question_id",
-        "sentence",
-        F.coalesce(words("meant"), "tokens").alias("tokens"),
-        F.col("line").endswith("?").alias("is_question"),
-        line.rlike("[,&]").alias("is_list"),
+        F.struct("line", "number").alias("sentence"),
+        words(F.coalesce("meant", "said")).alias("tokens"),
+        F.col("said").endswith("?").alias("is_question"),
     )
 
 
@@ -67,10 +68,9 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     lengths = {*range(1, _LONGEST_INITIALS + 1), *lexicon.agg(F.collect_set("length")).first()[0]}
     starts = sentences.select("*", F.posexplode("tokens").alias("start", "word"))
     runs = starts.withColumn("count", F.explode(F.lit(sorted(lengths))))
-    text = F.array_join(F.slice("tokens", F.col("start") + 1, F.col("count")), " ")
-    stop = F.col("start") + F.col("count")
-    fitting = runs.where(stop <= F.size("tokens"))
-    spelt = fitting.withColumns({"stop": stop, "text": text, "spelling": F.replace(text, F.lit(" "))})
+    run, stop = F.slice("tokens", F.col("start") + 1, F.col("count")), F.col("start") + F.col("count")
+    fitting = runs.where((F.col("word") != ",") & (F.get("tokens", stop - 1) != ","))
+    spelt = fitting.withColumns({"stop": stop, "text": F.array_join(run, " "), "spelling": spelling_of(run)})
     matches = lookup(spelt.drop("tokens"), lexicon, "spelling", spread_by="question_id")
     matches = matches.where(F.col("kind").isNotNull() | (F.col("count") == 1)).repartition("question_id")
 
@@ -80,11 +80,14 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     kind, before = F.col("kind"), F.lag(F.struct("kind", "text")).over(in_order)
     # "Paid loss ratio", "outstanding losses" and "losses per earned premium" are not the measures that they contain.
-    compound = (kind == "measure") & (((before.kind == "measure") & ~F.col("is_list")) | (before.text == "per"))
+    adjoins = (before.kind == "measure") & (F.col("start") == F.col("reached"))
+    compound = (kind == "measure") & (adjoins | (before.text == "per"))
+    breaks_down = (F.col("text") == "down") & F.bool_or(F.col("text").isin("break", "broken")).over(in_order)
     fitted = (
         F.when((F.col("start") < F.col("reached")) | compound, "unknown")
         .when(before.kind.isin(*RANKINGS) & F.col("text").rlike(r"^[1-9][0-9]{0,2}$"), "top")
         .when((before.kind == "measure") & F.col("text").isin("mean", "means"), "definition")
+        .when(breaks_down, "filler")
         .otherwise(F.coalesce(kind, F.lit("unknown")))
     )
     mention = F.struct("start", "kind", "field", "value", "text")
@@ -95,18 +98,21 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _parts(sentences: DataFrame) -> DataFrame:
     """Gather sentences into parts, leaving out pasted notes.
 
-    A note is no question, restricts nothing, opens with no cue or measure, and is mostly unknown words.
+    A note is no question, restricts nothing, opens with no cue or measure, and is mostly unknown words. Notes
+    count as pasted only if there are several, on lines that ask for nothing.
     """
     whole = Window.partitionBy("question_id")
     unknown, opening = F.size(_of_kind("unknown")), F.col("mentions")[0]
     is_note = (
         ~F.col("is_question")
+        & ~F.bool_or(_says(*_ASKING)).over(Window.partitionBy("question_id", "sentence.line"))
         & ~_says("restriction")
         & opening.kind.isin("unknown", "value", "dimension")
-        & (unknown > F.greatest(F.size(_of_kind(*_ASKING, "value", "dimension", "year")), F.lit(1)))
+        & (unknown > F.greatest(F.size(_of_kind("value", "dimension", "year")), F.lit(1)))
     )
-    marked = sentences.withColumn("is_note", is_note & F.bool_or(~is_note & _says(*_ASKING)).over(whole))
-    spoken = marked.withColumn("notes_skipped", F.count_if("is_note").over(whole)).where(~F.col("is_note"))
+    notes = F.count_if("is_note").over(whole)
+    marked = sentences.withColumn("is_note", is_note).withColumn("notes_skipped", F.when(notes > 1, notes).otherwise(0))
+    spoken = marked.where(~F.col("is_note") | (F.col("notes_skipped") == 0))
 
     part = F.greatest(F.count_if(_says(*_ASKING)).over(whole.orderBy("sentence")), F.lit(1)).cast("int")
     spoken = spoken.withColumn("part", part)

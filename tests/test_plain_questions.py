@@ -62,7 +62,12 @@ EXPECTED = {
     "paid loss ratio": "unknown_words",
     "median severity": "unknown_words",
     "average loss": "unknown_words",
-    "outstanding losses": "unknown_words",
+    "Hi, what are the outstanding losses?": "unknown_words",
+    "reserves, EP": [(None, "EUR 151,300"), (None, "EUR 505,430")],
+    "Is the loss ratio down on last year?": "unknown_words",
+    "losses in the last months": "unknown_words",
+    "What is the loss ratio? German customers. Big ones.": "unknown_words",
+    "loss ratio\nGerman customers": "unknown_words",
     "losses per earned premium": "unknown_words",
     "How many claims over 100000?": "unknown_words",
     "losses > 2024": "unknown_words",
