@@ -6,6 +6,7 @@ the same scope: a paragraph, or a section of a configuration file. Positions cou
 ends are exclusive.
 """
 
+import codecs
 import functools
 import operator
 from dataclasses import dataclass
@@ -119,14 +120,15 @@ def masked(text: Column, secrets: Column, mask: str = MASK) -> Column:
     gap_starts = F.array_prepend(F.sort_array(secrets["end"]), 0)
     gap_ends = F.array_append(secrets["start"], F.length(text))
 
-    def around(characters: Column) -> Column:
+    def around(wide: Column) -> Column:
         def gap(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.array_join(F.slice(characters, start + 1, end - start), ""))
+            content = F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.when(start <= end, F.decode(content, "UTF-32"))
 
         return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
 
-    # The text is split once, because every substring call would count characters from its beginning.
-    return F.when(F.size(secrets) > 0, F.transform(F.array(F.split(text, "")), around)[0]).otherwise(text)
+    # At four bytes a character, a piece is found without counting characters from the beginning.
+    return F.when(F.size(secrets) > 0, F.transform(F.array(F.encode(text, "UTF-32")), around)[0]).otherwise(text)
 
 
 def _parts(texts: DataFrame) -> DataFrame:

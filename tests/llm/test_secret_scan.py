@@ -79,10 +79,17 @@ def test_a_long_list_of_credentials_is_found_whole(spark):
 
 
 def test_masking_merges_overlaps_and_keeps_odd_rows(spark):
-    rows = [(1, f"😀 token={HEX} é {ACCESS}"), (2, ACCESS), (2, ACCESS), (2, "clean"), (3, None), (None, f"{HEX}!")]
+    rows = [
+        (1, f"😀 token={HEX} é {ACCESS}"),
+        (2, ACCESS),
+        (2, ACCESS),
+        (2, "clean"),
+        (3, None),
+        (None, f"{HEX}\ufeff!"),
+    ]
     found = find_secrets(corpus(spark, rows).withColumns({"secrets": F.lit(1), "kind": F.lit(2)}))
     texts = found.orderBy("doc_id", "text").select(masked(F.col("text"), F.col("secrets"), "#"))
-    assert [text for (text,) in texts.collect()] == ["#!", "😀 # é #", "#", "#", "clean", None]
+    assert [text for (text,) in texts.collect()] == ["#\ufeff!", "😀 # é #", "#", "#", "clean", None]
     assert find_secrets(corpus(spark, [])).isEmpty()
 
 
