@@ -130,6 +130,4 @@ class _Encoder:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(path)
