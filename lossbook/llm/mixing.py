@@ -12,6 +12,7 @@ size of the corpus, and every document finds its slot by a join.
 import heapq
 import math
 import statistics
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,10 +121,14 @@ def _with_offsets(tagged: DataFrame, held: str, sizes: Sequence[int]) -> DataFra
     top_bits = F.call_function("shiftright", own.draw, 64 - F.lit(bits)[own.stream])
     ranged = tagged.withColumn(held, own.withField("range", top_bits))
 
-    totals = ranged.select(f"{held}.*").groupBy("stream", "range").agg(F.sum("size").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("stream").orderBy("range")) - F.col("size")
     # A few rows per shuffle partition and per stream.
-    starts = F.broadcast(totals.select(F.struct("stream", "range", before.alias("offset")).alias(start)))
+    totals = ranged.select(f"{held}.*").groupBy("stream", "range").sum("size").collect()
+    reached, offsets = Counter(), []
+    for stream, number, size in sorted(totals):
+        offsets.append((stream, number, reached[stream]))
+        reached[stream] += size
+    table = small_frame(tagged.sparkSession, offsets, "stream int, range long, offset long")
+    starts = F.broadcast(table.select(F.struct("*").alias(start)))
     in_range = Window.partitionBy(own.stream, own.range).orderBy(own.draw, own.size, F.xxhash64("text"))
     offset = F.col(start).offset + F.sum(own.size).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - own.size
     joined = ranged.join(starts, (own.stream == F.col(start).stream) & (own.range == F.col(start).range))
