@@ -75,8 +75,8 @@ def search_in_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: T
         )
 
     both = dealt(queries, panels, lanes, "panel", "lane").unionByName(dealt(candidates, lanes, panels, "lane", "panel"))
-    # The number is given, because Spark would merge partitions that hold few bytes but much work.
-    spread = both.repartition(2 * panels * lanes, "panel", "lane")
+    # Hashing would give some tasks several lanes, and Spark would merge partitions of few bytes but much work.
+    spread = both.repartitionById(panels * lanes, (F.col("panel") * lanes + F.col("lane")).cast("int"))
     in_order = spread.sortWithinPartitions("panel", "lane", "is_candidate", "vec_id")
     lists = f"query_id long, ids array<long>, scores array<{number}>"
     best = map_batches(in_order, lambda batches: _search_lanes(batches, k, search), lists)
