@@ -18,6 +18,7 @@ from lossbook.sources.files import join_path
 
 log = logging.getLogger(__name__)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _reused_scratch: ContextVar[tuple[str, Iterator[int]] | None] = ContextVar("reused_scratch", default=None)
 
 
@@ -52,10 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and choose joins by its true size.
     """
-    if reused := _reused_scratch.get():
-        folder, numbers = reused
-        return store(rows, folder, str(next(numbers)))
-    return store(rows, join_path(shared_folder(rows.sparkSession), "lossbook", "scratch"), uuid.uuid4().hex)
+    spark = rows.sparkSession
+    with _releasing_shuffles(spark):
+        if reused := _reused_scratch.get():
+            folder, numbers = reused
+            return store(rows, folder, str(next(numbers)))
+        return store(rows, join_path(shared_folder(spark), "lossbook", "scratch"), uuid.uuid4().hex)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle files as it ends. They would otherwise pile up until a garbage collection."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES).lower() == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 @contextmanager
