@@ -5,7 +5,9 @@ map side, but a join would send all of that key's rows to one task.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,18 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _PROBES_PER_HOT_KEY = 100
 _PIECES_PER_PARTITION = 16
 
+_probing = ContextVar("probing", default=True)
+
+
+@contextmanager
+def without_probing() -> Iterator[None]:
+    """Build plans that may never run, with no job to find their hot keys. Those are left to Spark's skew join."""
+    token = _probing.set(False)
+    try:
+        yield
+    finally:
+        _probing.reset(token)
+
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """One number per key, null included. A collision only makes a light key count as hot."""
@@ -35,6 +49,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Keys are given by :func:`fingerprint`, heaviest first. Their sizes are estimated from a thin probe
     of the key columns. The estimate only steers how work is spread; no result depends on it.
     """
+    if not _probing.get():
+        return {}
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     least_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,6 +1,6 @@
 """Jobs that define metric views and query them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from lossbook.book import Book, names_region, read_table
 from lossbook.job import job
 from lossbook.operators import accounts
 from lossbook.operators.metric_view import MetricView, ViewDefinition
+from lossbook.operators.skew import without_probing
 from lossbook.sources.inputs import SCHEMAS
 from lossbook.sources.snapshots import Snapshots
 from lossbook.sources.stored_views import declare_view, declared_view
@@ -35,14 +36,24 @@ EXPOSURE_VIEW = {
 }
 
 
-def _declare_and_query(
-    view: MetricView, measures: Sequence[str] | None, by: Sequence[str] | None, where: str | None
-) -> DataFrame:
-    """Declare a view under its name and query it; ``None`` asks for all its measures or dimensions."""
+def _query(view: MetricView, measures: Sequence[str] | None, by: Sequence[str] | None, where: str | None) -> DataFrame:
+    """Query a view; ``None`` asks for all its measures or dimensions."""
+    measures = list(view.definition.measures) if measures is None else measures
+    return view.query(measures, list(view.definition.dimensions) if by is None else by, where)
+
+
+def _declared(view: MetricView) -> MetricView:
     declare_view(view)
-    named = declared_view(view.rows.sparkSession, view.definition.name)
-    measures = list(named.definition.measures) if measures is None else measures
-    return named.query(measures, list(named.definition.dimensions) if by is None else by, where)
+    return declared_view(view.rows.sparkSession, view.definition.name)
+
+
+def _governed(view_of: Callable[..., MetricView], by: Sequence[str] | None, where: str | None) -> MetricView:
+    """Declare a governed view in full. A query that does not use the region gets it without those joins."""
+    if by is None or names_region(*by, where):
+        return _declared(view_of(regional=True))
+    with without_probing():
+        declare_view(view_of(regional=True))
+    return view_of(regional=False)
 
 
 @job
@@ -64,8 +75,8 @@ def mv_portfolio(
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
     """Declare the policy-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = Book.open(spark, data_dir, valuation_date).portfolio_view(regional=by is None or names_region(*by, where))
-    return _declare_and_query(view, measures, by, where)
+    view = _governed(Book.open(spark, data_dir, valuation_date).portfolio_view, by, where)
+    return _query(view, measures, by, where)
 
 
 @job
@@ -79,8 +90,8 @@ def mv_claims(
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
     """Declare the claim-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = Book.open(spark, data_dir, valuation_date).claims_view(regional=by is None or names_region(*by, where))
-    return _declare_and_query(view, measures, by, where)
+    view = _governed(Book.open(spark, data_dir, valuation_date).claims_view, by, where)
+    return _query(view, measures, by, where)
 
 
 @job
@@ -106,7 +117,7 @@ def custom_metric_view(
     definition = ViewDefinition.from_dict(view, name)
     used = [table for table in SCHEMAS if definition.source.strip() == table or f"{{{table}}}" in definition.source]
     bound = definition.bind(spark, **{table: read_table(spark, data_dir, table) for table in used})
-    return _declare_and_query(bound, measures, by, where)
+    return _query(_declared(bound), measures, by, where)
 
 
 @job
