@@ -4,11 +4,13 @@
 2. Nodes that share a band key meet in a bucket.
 3. A crowded bucket is first compared with its most central node. All that link to it are settled, and need
    not be compared with each other, so a large group of close copies costs linear work.
-4. All other pairs of a bucket are screened by their odd sketches, in tiles of bounded size.
-5. Each text with a surviving pair goes to its tile once. There the pairs are confirmed, skipping any that are
+4. In a bucket that is still crowded, each node's own shingles, which no other has, are counted. Nodes with many
+   are aloof: no two of them can reach the threshold. So texts that only share a template cost linear work too.
+5. All other pairs of a bucket are screened by their odd sketches, in tiles of bounded size.
+6. Each text with a surviving pair goes to its tile once. There the pairs are confirmed, skipping any that are
    connected already, so only a spanning forest leaves the tile.
 
-No bucket is capped. Unsettled look-alikes within one bucket cost quadratic work in step 4, spread evenly.
+No bucket is capped. Look-alikes that steps 3 and 4 leave undecided cost quadratic work in step 5, spread evenly.
 """
 
 import itertools
@@ -45,6 +47,8 @@ from lossbook.sources.workspace import materialize
 _SHINGLES_PER_LOAD = 4096
 _PAIRS_AT_ONCE = 1 << 15
 _LINKS_PER_TASK = 1_000_000
+# A bucket's open members meet all others. Settled and aloof ones meet all but those in their own role.
+_ROLES = _OPEN, _SETTLED, _ALOOF = range(3)
 
 
 def near_duplicates(
@@ -103,7 +107,7 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: "_Rule", block_docs: int) -
         sketched = members.join(nodes.select("doc_id", "bands", "sketch"), "doc_id")
         return rule.confirm(rule.screen(_tiles(sketched)), texts)
 
-    roomy = shared.where(F.col("blocks") == 1).withColumns({"settled": F.lit(False), "settled_blocks": F.lit(0)})
+    roomy = shared.where(F.col("blocks") == 1).withColumns({"role": F.lit(_OPEN), "blocks": F.lit([1, 0, 0])})
     crowded = shared.where(F.col("blocks") > 1)
     if crowded.isEmpty():
         return in_tiles(roomy)
@@ -111,13 +115,14 @@ def _links(nodes: DataFrame, texts: DataFrame, rule: "_Rule", block_docs: int) -
     around = materialize(_with_pivots(crowded))
     spokes = materialize(rule.confirm(_spoke_tiles(around), texts))
     linked = spokes.toDF("doc_id", "pivot").withColumn("linked", F.lit(True))
-    settled = F.coalesce("linked", F.col("doc_id") == F.col("pivot"))
-    marked = materialize(around.join(linked, ["doc_id", "pivot"], "left").withColumn("settled", settled).drop("blocks"))
-    split = marked.groupBy("bucket").agg(
-        blocks_for(F.when(F.col("settled"), 0).otherwise(F.col("load"))).alias("blocks"),
-        blocks_for(F.when(F.col("settled"), F.col("load")).otherwise(0)).alias("settled_blocks"),
-    )
-    rest = lookup(marked, split.where(F.col("blocks") > 0), "bucket", spread_by="doc_id", how="inner")
+    role = F.when(F.coalesce("linked", F.col("doc_id") == F.col("pivot")), _SETTLED).otherwise(_OPEN)
+    marked = materialize(around.join(linked, ["doc_id", "pivot"], "left").withColumn("role", role).drop("blocks"))
+    marked = _mark_aloof(marked, nodes, texts, rule, block_docs)
+
+    per_role = [blocks_for(F.when(F.col("role") == role, F.col("load")).otherwise(0)) for role in _ROLES]
+    split, blocks = marked.groupBy("bucket").agg(F.array(*per_role).alias("blocks")), F.col("blocks")
+    has_pairs = (blocks[_OPEN] > 0) | ((blocks[_SETTLED] > 0) & (blocks[_ALOOF] > 0))
+    rest = lookup(marked, split.where(has_pairs), "bucket", spread_by="doc_id", how="inner")
     return spokes.unionByName(in_tiles(roomy.unionByName(rest.select(roomy.columns))))
 
 
@@ -130,6 +135,28 @@ def _with_pivots(crowded: DataFrame) -> DataFrame:
     return lookup(crowded, pivots, "bucket", spread_by="doc_id")
 
 
+def _mark_aloof(marked: DataFrame, nodes: DataFrame, texts: DataFrame, rule: "_Rule", block_docs: int) -> DataFrame:
+    """In buckets with several open blocks, find the aloof members, and take out those that can link with nothing.
+
+    A node of ``n`` shingles, ``own`` of them its own, has at most ``n - own`` in common with another. Their union
+    holds all ``n``, and the other's own ones as well. A node is aloof if it cannot link with another that owns as
+    many; of two aloof nodes, that holds for the one that owns fewer.
+    """
+    loads = marked.where(F.col("role") == _OPEN).groupBy("bucket").agg(F.sum("load").alias("crowd"))
+    crowded = loads.where(F.col("crowd") > block_docs)
+    if crowded.isEmpty():
+        return marked
+
+    flagged = lookup(marked, crowded, "bucket", spread_by="doc_id")
+    members = flagged.where(F.col("crowd").isNotNull()).select("doc_id").distinct()
+    owned = rule.own_shingles(texts.join(members, "doc_id", "left_semi"))
+    counted = flagged.join(owned.join(nodes.select("doc_id", "n_shingles"), "doc_id"), "doc_id", "left")
+    size, own = F.col("n_shingles"), F.when(F.col("crowd").isNotNull() & (F.col("role") == _OPEN), F.col("own"))
+    role = F.when(~rule.links(size - own, size + own), _ALOOF).otherwise(F.col("role"))
+    hopeful = counted.where(own.isNull() | rule.links(size - own, size))
+    return materialize(hopeful.withColumn("role", role).select(marked.columns))
+
+
 def _spoke_tiles(around: DataFrame) -> DataFrame:
     """Tiles that each pair one pivot with a block of the nodes around it."""
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "reach")).alias("tile")
@@ -141,11 +168,14 @@ def _spoke_tiles(around: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket into blocks, and copy every block to its pairs of blocks, except between settled ones."""
-    draw, unsettled = F.xxhash64("doc_id", "band"), F.col("blocks")
-    block = F.when(F.col("settled"), unsettled + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, unsettled))
-    to_meet = F.when(F.col("settled"), unsettled).otherwise(unsettled + F.col("settled_blocks"))
-    copies = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("other"))
+    """Deal each bucket into ``blocks`` per role, and copy every block to a tile with each block that it must meet."""
+    role, blocks = F.col("role"), F.col("blocks")
+    first = sum(F.when(role > earlier, blocks[earlier]).otherwise(0) for earlier in _ROLES)
+    block = first + F.pmod(F.xxhash64("doc_id", "band"), blocks[role])
+    skipped = F.when(role == _OPEN, 0).otherwise(blocks[role])
+    turns = F.sequence(F.lit(0), sum(blocks[each] for each in _ROLES) - skipped - 1)
+    others = F.transform(turns, lambda turn: F.when(turn < first, turn).otherwise(turn + skipped))
+    copies = members.select("*", block.alias("block"), F.explode(others).alias("other"))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     within = F.col("block") == F.col("other")
     return copies.select(tile.alias("tile"), "block", within.alias("within"), "doc_id", "band", "bands", "sketch")
@@ -153,11 +183,28 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Rule:
-    """What makes two documents near-duplicates, and the three steps that test it."""
+    """What makes two documents near-duplicates, and the steps that test it."""
 
     threshold: Fraction
     shingle_words: int
 
+    def links(self, common: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether sets with an intersection and a union of these sizes are similar enough."""
+        return common * self.threshold.denominator >= union * self.threshold.numerator
+
+    def own_shingles(self, texts: DataFrame) -> DataFrame:
+        """How many shingles of each text no other holds. Ids with none, or with several texts, get no row."""
+
+        def listed(batch: pa.RecordBatch) -> Sequence:
+            shingles, bounds = minhash.shingle_sets(batch["text"], self.shingle_words)
+            return batch["doc_id"], list_column(shingles.view(np.int64), bounds)
+
+        sets = map_texts(texts, listed, "doc_id long, shingles array<long>")
+        uses = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        holders = uses.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        owned = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+        return owned.join(texts.groupBy("doc_id").count().where(F.col("count") > 1), "doc_id", "left_anti")
+
     def sketch(self, texts: DataFrame) -> DataFrame:
         """Each text's set size, set digest, band keys and odd sketch."""
         schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"
@@ -229,7 +276,7 @@ class _Rule:
                 theirs, their_bounds = gather(shingles, bounds, others)
                 common = sums(_is_among(theirs, shingles[bounds[row] : bounds[row + 1]]), their_bounds)
                 union = np.maximum(sizes[row] + sizes[others] - common, 1)
-                for other in others[common * self.threshold.denominator >= union * self.threshold.numerator]:
+                for other in others[self.links(common, union)]:
                     if label[other] != label[row]:
                         label[first:stop][label[first:stop] == label[other]] = label[row]
                         yield row, other

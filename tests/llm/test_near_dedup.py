@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.llm import minhash, queries
+from lossbook.llm import minhash, near_dedup, queries
 from lossbook.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, shingles, similarity_groups, words
 
@@ -51,6 +51,24 @@ def test_groups_equal_those_of_all_pairs(spark, at_scale, percent, block_docs):
     assert_groups(result, dict(enumerate(texts, -9)), percent)
 
 
+def test_texts_that_only_share_a_template_are_not_paired_and_no_link_is_lost(spark, monkeypatch):
+    chance = random.Random(4)
+    template = prose(chance, 200)
+    forms = [f"{template} {prose(chance, 24)}" for _ in range(300)]
+    texts = dict(enumerate([*forms, *(f"{form} kaki" for form in forms[:5])]))
+    # The id 7 has a second text, a near copy of that of 8.
+    rows = [*texts.items(), (7, f"{forms[8]} toto")]
+    paired, tiles = [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members: paired.append(members) or tiles(members))
+
+    found = near_duplicates(corpus(spark, rows), 0.85, block_docs=32)
+    assert dict(found.select("doc_id", "component_id").collect()) == {**similarity_groups(texts, 85), 8: 7}
+    # In a crowded bucket, only the pivot, the near copies and their originals still meet all the others.
+    meeting_all = F.count_if(F.col("role") != near_dedup._ALOOF)
+    buckets = paired[0].groupBy("bucket").agg(F.count("*"), meeting_all).collect()
+    assert 1 <= max(meeting for _, size, meeting in buckets if size > 33) <= 13
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     one, other = words(random.Random(2), 104), words(random.Random(3), 104)
     rows = [(1, " ".join(one)), (2, " ".join(one[:89])), (3, " ".join(other)), (4, " ".join(other[:88]))]
