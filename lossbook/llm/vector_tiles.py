@@ -99,6 +99,9 @@ class _Panel:
             tile, rows = rows.slice(0, self._tile), rows.slice(self._tile)
             self._tile = min(4 * self._tile, TILE_CANDIDATES)
             ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile, self._vectors.shape[1])
+            # Copies tie, and ties go by id. So only the first k can win, or one more if a query is among them.
+            contenders = _first_copies(vectors, self._k + 1)
+            ids, vectors = ids[contenders], vectors[contenders]
             for first in range(0, len(self._ids), TILE_QUERIES):
                 part = slice(first, first + TILE_QUERIES)
                 queries = np.pad(self._vectors[part], [(0, 0), (0, vectors.shape[1] - self._vectors.shape[1])])
@@ -130,6 +133,14 @@ def _matrix(rows: pa.RecordBatch, least_width: int = 1) -> np.ndarray:
     return matrix
 
 
+def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
+    """The rows, in order, that are among the first ``most`` with their vector."""
+    content = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    order = np.argsort(content, kind="stable")
+    bounds = run_bounds(content[order])
+    return np.sort(order[ranges(bounds[:-1], np.minimum(np.diff(bounds), most))])
+
+
 def _search_lanes(batches: Iterator[pa.RecordBatch], k: int, search: TileSearch) -> Iterator[Sequence]:
     def runs() -> Iterator[tuple]:
         for batch in batches:

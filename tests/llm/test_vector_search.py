@@ -102,3 +102,19 @@ def test_the_sample_gives_what_sql_gives(spark, sample_dir, query):
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
         expected = connection.sql(queries.statement(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, sample_dir), expected)
+
+
+def test_of_many_copies_only_those_that_can_win_are_scored(spark):
+    chance = np.random.default_rng(7)
+    vectors = chance.integers(-9, 10, (900, 8))
+    vectors[::3] = 9
+    rows = small_frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<long>")
+
+    def score_all(queries, candidates, allowed, _):
+        assert np.count_nonzero((candidates == 9).all(axis=1)) <= 4
+        return *np.nonzero(allowed), (queries @ candidates.T)[allowed]
+
+    found = vector_tiles.search_in_tiles(rows.where("vec_id < 30"), rows, 3, score_all).orderBy("query_id", "rank")
+    ranked = [np.argsort(-vectors @ vectors[query], kind="stable") for query in range(30)]
+    expected = [key for query, order in enumerate(ranked) for key in order[order != query][:3]]
+    assert [row.vec_id for row in found.collect()] == expected
