@@ -11,18 +11,38 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lossbook.functions.values import quotient
 from lossbook.llm.arrays import binary_column, ranges
 from lossbook.llm.tasks import map_groups, map_texts, texts_of, unused_name
 from lossbook.llm.tokenizing import encode
+from lossbook.operators.ordered import dense_index
 from lossbook.sources.workspace import materialize
 
 CAPACITY = 4096
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def stored_position(docs: DataFrame) -> Column:
+    """What sorts the rows of a Parquet table as they were written, however Spark splits and bundles its files.
+
+    Rows that come from no such table are taken as they stand.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        position = F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+        docs.select(position)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return position
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, position: Column | None = None
+) -> DataFrame:
     """Tokenize documents, and cut those over ``capacity`` into full pieces and a remainder.
 
     Every row gives at least one piece, also with a null id or as a repeat: an empty text is just ``end_id``.
@@ -30,46 +50,64 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
-        little-endian unsigned 32-bit integers.
+        little-endian unsigned 32-bit integers. If a ``position`` is given, each piece has that of its document.
     """
+    texts = texts_of(docs) if position is None else texts_of(docs, position.alias("position"))
+    carried = texts.drop("text").schema
 
     def cut(batch: pa.RecordBatch) -> Sequence:
         ids, bounds = encode(batch["text"], tokenizer_path, end_id)
         counts = -(-np.diff(bounds) // capacity)
         row, piece = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
         cuts = np.append(bounds[row] + piece * capacity, len(ids))
-        return batch["doc_id"].take(row), piece, piece * capacity, np.diff(cuts), binary_column(ids, cuts)
+        of_document = [batch[name].take(row) for name in carried.names]
+        return *of_document, piece, piece * capacity, np.diff(cuts), binary_column(ids, cuts)
 
-    return map_texts(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    added = StructType.fromDDL("piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, StructType([*carried, *added]))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_384) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_384, order: str | None = None
+) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces are dealt by hash into pools, which are packed side by side. Every pool has the corpus's mix of
+    Pieces are dealt into pools, which are packed side by side. Every pool has the corpus's mix of
     lengths, so the split costs about half a sequence per pool. Equal lengths are placed in order of id.
 
     Args:
         pieces: Rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
             carried along; any called ``sequence_id`` or ``offset`` is replaced.
+        order: A column that gives the training order, such as the ``position`` in a mix; nulls come first. Each
+            pool is then a run of consecutive pieces, and sequence ids rise from pool to pool, so the sequences
+            keep that order to within one pool. Without it, pieces are dealt by hash.
     """
     serial = unused_name(pieces, "serial")
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
-    pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
-    pool = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(pools))
 
     def pack_pools(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Sequence]:
         for first, stop in itertools.pairwise(bounds):
             members = rows.slice(first, stop - first)
             sequence, offset = place(members["length"].to_numpy(), capacity)
-            yield members[serial], sequence * pools + members["pool"].to_numpy(), offset
+            yield members[serial], (members["pool"].to_numpy() << 32) + sequence, offset
 
     # Only lengths go to Python. Token ids and other columns meet their places in a join.
-    dealt = pieces.select(pool.alias("pool"), serial, "doc_id", "piece", "length")
+    dealt = _in_pools(pieces, serial, pieces_per_pool, order)
     schema = f"{serial} long, sequence_id long, offset long"
     return pieces.join(map_groups(dealt, ["pool"], pack_pools, schema, ["doc_id", "piece"]), serial).drop(serial)
 
 
+def _in_pools(pieces: DataFrame, serial: str, pieces_per_pool: int, order: str | None) -> DataFrame:
+    """Each piece's ``pool``, with the columns that placing it takes. Pools are of about equal size."""
+    count, needed = pieces.count(), [serial, "doc_id", "piece", "length"]
+    pools = max(1, math.ceil(count / pieces_per_pool))
+    if order is None or pools == 1:
+        pool = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(pools))
+        return pieces.select(pool.alias("pool"), *needed)
+    ranked = dense_index(pieces.select(F.col(order).alias("order"), *needed), ["order", "piece", serial], "rank")
+    return ranked.select(quotient(F.col("rank"), math.ceil(count / pools)).alias("pool"), *needed)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """Join packed pieces into ``sequence_id``, its ``ids``, and the ``offsets`` at which its pieces begin."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -57,9 +57,10 @@ def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, position: Column | None = None) -> DataFrame:
     """The documents as pieces of at most 4096 token ids, each with a checksum."""
-    return cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, position=position)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

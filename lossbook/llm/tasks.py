@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,9 +42,9 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_served.add(context)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The two columns that make a corpus, with null texts as empty ones."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
+    """The two columns that make a corpus, with null texts as empty ones, and any others that are asked for."""
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -83,7 +83,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a function to slices of rows that have a non-null ``text``."""
     return map_batches(rows, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)

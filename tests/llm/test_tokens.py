@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from lossbook.llm import queries, tokenizing
-from lossbook.llm.packing import assemble, cut_pieces, pack, place
+from lossbook.llm.packing import assemble, cut_pieces, pack, place, stored_position
 from lossbook.llm.token_shards import Shard, TokenShards
 from lossbook.llm.tokenizing import encode, tokenizer_file
 from lossbook.llm.wavelet import WaveletMatrix
@@ -72,6 +72,19 @@ def test_large_pieces_pair_up_and_small_ones_take_the_tightest_gap():
         place(np.array([101]), 100)
 
 
+def test_sequences_follow_the_stored_order_pool_by_pool(spark, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    chance, path = random.Random(0), str(tmp_path / "ordered")
+    docs = corpus(spark, [(-key, prose(chance, key // 10)) for key in range(400)]).withColumn("_metadata", F.lit(0))
+    docs.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(path)
+    unstored = spark.range(400).select((-F.col("id")).alias("doc_id"), F.lit("kaki").alias("text"))
+
+    for rows in (spark.read.parquet(path), unstored):
+        pieces = cut_pieces(rows, tokenizer_file(WORDS), end_id=1, position=stored_position(rows))
+        packed = pack(pieces, pieces_per_pool=50, order="position").orderBy("sequence_id", "offset")
+        assert [-row.doc_id // 50 for row in packed.collect()] == [key // 50 for key in range(400)]
+
+
 def test_packed_sequences_hold_every_row_whole(spark):
     chance, path = random.Random(1), tokenizer_file(WORDS)
     rows = [*enumerate([*ODD_TEXTS, *(prose(chance, chance.randrange(60)) for _ in range(600))]), (None, "a"), (3, "x")]
