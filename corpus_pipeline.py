@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossbook.llm.language_id import UNDETERMINED, LanguageModel
 from lossbook.llm.mixing import mix_sources
 from lossbook.llm.near_dedup import drop_near_duplicates
-from lossbook.llm.packing import pack
+from lossbook.llm.packing import pack, stored_position
 from lossbook.llm.queries import read_table, training_pieces
 from lossbook.llm.secret_scan import find_secrets, masked
 from lossbook.sources.workspace import job_folder, store
@@ -60,8 +60,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in sequences of 4096 tokens; one row per piece, with its token ids."""
-    return pack(training_pieces(docs))
+    """Lay all documents out in sequences of 4096 tokens; one row per piece, with its token ids.
+
+    Sequence ids follow the order in which the mix was stored, pool by pool, so training keeps to its weights.
+    """
+    return pack(training_pieces(docs, stored_position(docs)), order="position").drop("position")
 
 
 STAGES = [
