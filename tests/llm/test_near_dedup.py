@@ -64,7 +64,7 @@ def test_texts_that_only_share_a_template_are_not_paired_and_no_link_is_lost(spa
     found = near_duplicates(corpus(spark, rows), 0.85, block_docs=32)
     assert dict(found.select("doc_id", "component_id").collect()) == {**similarity_groups(texts, 85), 8: 7}
     # In a crowded bucket, only the pivot, the near copies and their originals still meet all the others.
-    meeting_all = F.count_if(F.col("role") != near_dedup._ALOOF)
+    meeting_all = F.count_distinct(F.when(F.col("role") != near_dedup._ALOOF, F.col("doc_id")))
     buckets = paired[0].groupBy("bucket").agg(F.count("*"), meeting_all).collect()
     assert 1 <= max(meeting for _, size, meeting in buckets if size > 33) <= 13
 
