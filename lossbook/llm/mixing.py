@@ -5,29 +5,36 @@ weight ``w`` is released at slot ``floor(b / w)`` and is due before slot ``ceil(
 released block with the earliest deadline. After any number of slots ``t``, each source has then had ``w * t``
 blocks, to within less than one.
 
-With whole-number weights the order repeats after their sum. So only one period is worked out, whatever the
-size of the corpus, and every document finds its slot by a join.
+With whole-number weights the order repeats after their sum. So only one period is worked out, in runs that tasks
+can take independently, and every document finds its slot by a join.
+
+Sources with the same default weight have the same releases and deadlines, so they take turns as the members of one
+stream. The sources stay in Spark. Only their distinct sizes are collected: fewer than ``sqrt(2 * n)`` for ``n`` blocks.
 """
 
+import bisect
 import heapq
+import itertools
 import math
-import statistics
+import operator
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.values import quotient
-from lossbook.llm.tasks import unused_name
+from lossbook.llm.tasks import map_batches, unused_name
 from lossbook.operators.frames import small_frame
+from lossbook.sources.workspace import materialize
 
-# Weights are rounded to this many parts. Percentages and all fractions up to tenths stay exact.
+# Given weights are rounded to this many parts. Percentages and all fractions up to tenths stay exact.
 LONGEST_PERIOD = 50_400
-# Without given weights, sources with less than this share of the corpus are mixed as one.
-SMALLEST_SHARE = 1 / 1024
 
 _RANGES_PER_PARTITION = 8
+_SLOTS_AT_ONCE = 1 << 16
 
 
 def mix_sources(
@@ -53,55 +60,132 @@ def mix_sources(
             and larger ones in proportion to the square root of their size.
         size: What the weights measure, by default characters of text. Null or less than 1 counts as 1.
     """
+    spark = docs.sparkSession
     size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
-    sources = _main_sources(docs, size) if weights is None else [name for name, share in weights.items() if share > 0]
-    # Each of these sources is a stream, numbered from 1. All others are in stream 0.
-    named = F.array(*[F.array(F.lit(name).cast("string")) for name in sources]).cast("array<array<string>>")
-    stream = F.array_position(named, F.array(F.col("source").cast("string"))).cast("int")
+    # Inside an array, a null source joins like any other.
+    source, draw = F.array(F.col("source").cast("string")), F.xxhash64(F.lit(seed), "doc_id")
     held = unused_name(docs, "mix")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    tagged = docs.withColumn(held, F.struct(stream.alias("stream"), size.alias("size"), draw.alias("draw")))
+    tagged = docs.withColumn(held, F.struct(source.alias("source"), size.alias("size"), draw.alias("draw")))
+    sizes = tagged.select(f"{held}.*").groupBy("source").agg(F.sum("size").alias("size"))
+    sources = materialize(sizes.select("source", quotient(F.col("size") + block_size - 1, block_size).alias("blocks")))
+    counts = dict(sources.groupBy("blocks").count().collect())
 
-    totals = dict(tagged.groupBy(f"{held}.stream").agg(F.sum(f"{held}.size")).collect())
-    sizes = [totals.get(number, 0) for number in range(len(sources) + 1)]
-    supply = [-(-total // block_size) for total in sizes]
     if weights is None:
-        parts = _tempered_parts(supply)
+        streams, parts, members = _tempered_streams(sources, counts)
+        # One period holds exactly the quota of every source.
+        end = _period(parts, members)
     else:
-        parts = _whole_parts([0, *[weights[name] * (supply[number] > 0) for number, name in enumerate(sources, 1)]])
-    return _schedule(_with_offsets(tagged, held, sizes), held, parts, supply, block_size)
+        streams, parts, end = _given_streams(sources, weights)
+        members = [1] * len(parts)
+    total = sum(blocks * count for blocks, count in counts.items())
+    placed = _with_offsets(_with_ranges(tagged, held, sources, total), held, streams)
+    return _schedule(placed, held, _slots(spark, parts, members), _period(parts, members), end, block_size)
+
 
+def earliest_deadline_first(
+    parts: Sequence[int], members: Sequence[int] = (), done: Sequence[int] = ()
+) -> Iterator[tuple[int, int]]:
+    """The stream and turn in each slot of one period. Equal deadlines go to the earlier stream and member.
 
-def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The stream and block in each slot of one period. Equal deadlines go to the earlier stream."""
-    period = sum(parts)
-    waiting, released = [(0, stream, 0) for stream, part in enumerate(parts) if part], []
-    for slot in range(period):
+    Args:
+        members: How many sources each stream has, by default one. Each has the stream's weight, and turn
+            ``block * members + member`` is its own.
+        done: The turns that each stream has had, to carry on from a later slot.
+    """
+    members, done = members or [1] * len(parts), done or [0] * len(parts)
+    period = _period(parts, members)
+
+    def by_release(stream: int, turn: int) -> tuple[int, int, int]:
+        return turn // members[stream] * period // parts[stream], stream, turn
+
+    waiting, released = sorted(by_release(stream, done[stream]) for stream, part in enumerate(parts) if part), []
+    for slot in range(sum(done), period):
         while waiting and waiting[0][0] <= slot:
-            _, stream, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // parts[stream]), stream, block))
-        _, stream, block = heapq.heappop(released)
-        heapq.heappush(waiting, ((block + 1) * period // parts[stream], stream, block + 1))
-        yield stream, block
+            _, stream, turn = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turn // members[stream] + 1) * period // parts[stream]), stream, turn))
+        _, stream, turn = heapq.heappop(released)
+        heapq.heappush(waiting, by_release(stream, turn + 1))
+        yield stream, turn
+
+
+def turns_before(stop: int, parts: Sequence[int], members: Sequence[int], done: Sequence[int]) -> list[int]:
+    """The turns that each stream has had before slot ``stop``, from those ``done`` earlier, without ordering them.
+
+    The number of released blocks that wait after a slot does not depend on the order. Those that are not due by
+    ``stop`` yield to all others, so they are served only as far as that number falls below their own.
+    """
+    start, period = sum(done), _period(parts, members)
+    arrivals, backlog, turns, not_due = np.zeros(stop - start, np.int64), 0, [], []
+    for stream, (part, count) in enumerate(zip(parts, members)):
+        first, last = -(-start * part // period), -(-stop * part // period)
+        if first < last:
+            arrivals[(first * period - start * part + np.arange(last - first) * period) // part] += count
+        backlog += first * count - done[stream]
+        turns.append(last * count)
+        if stop * part % period:
+            release, deadline = (last - 1) * period // part, -(-last * period // part)
+            not_due.append((max(release - start, 0), deadline, stream, min(count, last * count - done[stream])))
+
+    room = np.minimum.accumulate((backlog + np.cumsum(arrivals - 1))[::-1])[::-1]
+    unserved, total = [], 0
+    for release, deadline, stream, count in sorted(not_due):
+        heapq.heappush(unserved, (deadline, stream, count))
+        total += count
+        while (excess := total - int(room[release])) > 0:
+            deadline, stream, count = heapq.heappop(unserved)
+            total -= min(count, excess)
+            if count > excess:
+                heapq.heappush(unserved, (deadline, stream, count - excess))
+    for _, stream, count in unserved:
+        turns[stream] -= count
+    return turns
+
+
+def _period(parts: Sequence[int], members: Sequence[int]) -> int:
+    return sum(map(operator.mul, parts, members))
+
 
+def _range_count(spark: SparkSession) -> int:
+    return _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def _main_sources(docs: DataFrame, size: Column) -> list[str | None]:
-    """The sources that get a stream of their own. They leave nothing, or at least ``SMALLEST_SHARE``, to the rest."""
-    sizes = docs.select("source", size.alias("size")).rollup("source").agg(F.sum("size"), F.grouping("source"))
-    largest = sizes.toDF("source", "size", "is_total").orderBy(F.desc("is_total"), F.desc("size"), "source")
-    rows = largest.take(round(1 / SMALLEST_SHARE) + 1)
-    main = [row for row in rows[1:] if row.size >= SMALLEST_SHARE * rows[0].size]
-    if main and 0 < rows[0].size - sum(row.size for row in main) < SMALLEST_SHARE * rows[0].size:
-        main.pop()
-    return [row.source for row in main]
 
+def _tempered_streams(sources: DataFrame, counts: Mapping[int, int]) -> tuple[DataFrame, list[int], list[int]]:
+    """Each source's place in a stream, and the streams' quotas and members, from the ``counts`` of sources by size."""
+    spark, supplies = sources.sparkSession, sorted(counts, reverse=True)
+    reached = list(itertools.accumulate(counts[blocks] for blocks in supplies))
+    median = supplies[bisect.bisect_left(reached, (reached[-1] + 1) // 2)] if supplies else 0
+    quotas, members = {blocks: min(blocks, math.isqrt(blocks * median)) for blocks in supplies}, Counter()
+    for blocks, quota in quotas.items():
+        members[quota] += counts[blocks]
+    numbers = {quota: number for number, quota in enumerate(members)}
+    rows = [(blocks, numbers[quota], quota, members[quota]) for blocks, quota in quotas.items()]
+    table = F.broadcast(small_frame(spark, rows, "blocks long, stream int, part long, members long"))
 
-def _tempered_parts(supply: Sequence[int]) -> list[int]:
-    """Default weights. They are rounded down, so that no stream runs out before the others have had their share."""
-    median = statistics.median_high([blocks for blocks in supply if blocks] or [0])
-    quotas = [min(blocks, math.isqrt(blocks * median)) for blocks in supply]
-    periods = max(1, math.ceil(sum(quotas) / LONGEST_PERIOD))
-    return [quota // periods for quota in quotas]
+    # Members are numbered range by range, so that no window is over all the sources of a long tail.
+    draw, bits = F.xxhash64("source"), _range_count(spark).bit_length()
+    ranged = sources.join(table, "blocks").withColumn("range", F.shiftright(draw, 64 - bits))
+    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("stream", "range").count().select("stream", "range", earlier.alias("earlier"))
+    in_range = Window.partitionBy("stream", "range").orderBy(draw, "source")
+    member = F.col("earlier") + F.row_number().over(in_range) - 1
+    streams = ranged.join(starts, ["stream", "range"]).withColumn("member", member)
+    return streams.select("source", "stream", "part", "members", "member"), list(members), list(members.values())
+
+
+def _given_streams(sources: DataFrame, weights: Mapping[str | None, float]) -> tuple[DataFrame, list[int], int]:
+    """A stream for each source that has weight, their parts, and the first slot for which one has no block left."""
+    spark, names = sources.sparkSession, [name for name, share in weights.items() if share > 0]
+    named = F.array(*[F.array(F.lit(name).cast("string")) for name in names]).cast("array<array<string>>")
+    wanted = sources.join(F.broadcast(spark.range(1).select(F.posexplode(named).alias("stream", "source"))), "source")
+    supply = dict(wanted.select("stream", "blocks").collect())
+    parts = _whole_parts([weights[name] * (stream in supply) for stream, name in enumerate(names)])
+    period, slots = sum(parts), {turn: slot for slot, turn in enumerate(earliest_deadline_first(parts))}
+    dry_at = [
+        blocks // parts[stream] * period + slots[stream, blocks % parts[stream]] for stream, blocks in supply.items()
+    ]
+    rows = [(stream, part, 1, 0) for stream, part in enumerate(parts)]
+    table = F.broadcast(small_frame(spark, rows, "stream int, part long, members long, member long"))
+    return wanted.join(table, "stream").drop("blocks"), parts, min(dry_at, default=0)
 
 
 def _whole_parts(weights: Sequence[float]) -> list[int]:
@@ -110,56 +194,75 @@ def _whole_parts(weights: Sequence[float]) -> list[int]:
     return [part // (math.gcd(*parts) or 1) for part in parts]
 
 
-def _with_offsets(tagged: DataFrame, held: str, sizes: Sequence[int]) -> DataFrame:
-    """Add ``offset``, the size of the stream's documents with earlier draws, to the struct ``held``.
+def _with_ranges(tagged: DataFrame, held: str, sources: DataFrame, total_blocks: int) -> DataFrame:
+    """Add ``range`` to the struct ``held``.
 
-    A stream is cut into ranges of draws in proportion to its size, so that no window is over a large one.
+    A source is cut into ranges of draws in proportion to its size, so that no window is over a large one.
     """
-    budget = _RANGES_PER_PARTITION * int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = [max(1, math.ceil(budget * size / max(sum(sizes), 1))).bit_length() for size in sizes]
-    own, start = F.col(held), unused_name(tagged, "start")
-    top_bits = F.call_function("shiftright", own.draw, 64 - F.lit(bits)[own.stream])
-    ranged = tagged.withColumn(held, own.withField("range", top_bits))
-
-    # A few rows per shuffle partition and per stream.
-    totals = ranged.select(f"{held}.*").groupBy("stream", "range").sum("size").collect()
-    reached, offsets = Counter(), []
-    for stream, number, size in sorted(totals):
-        offsets.append((stream, number, reached[stream]))
-        reached[stream] += size
-    table = small_frame(tagged.sparkSession, offsets, "stream int, range long, offset long")
-    starts = F.broadcast(table.select(F.struct("*").alias(start)))
-    in_range = Window.partitionBy(own.stream, own.range).orderBy(own.draw, own.size, F.xxhash64("text"))
+    own, cut = F.col(held), unused_name(tagged, "cut")
+    ranges = F.col("blocks") * _range_count(tagged.sparkSession) / max(total_blocks, 1)
+    # A few rows per shuffle partition. Every other source is a single range.
+    large = sources.where(ranges > 1).select(F.struct("source", F.ceil(F.log2(ranges)).alias("bits")).alias(cut))
+    top_bits = F.call_function("shiftright", own.draw, 64 - F.col(cut).bits.cast("int"))
+    joined = tagged.join(F.broadcast(large), own.source == F.col(cut).source, "left")
+    return joined.withColumn(held, own.withField("range", F.coalesce(top_bits, F.lit(0)))).drop(cut)
+
+
+def _with_offsets(ranged: DataFrame, held: str, streams: DataFrame) -> DataFrame:
+    """Put the source's row of ``streams`` in ``held``, with ``offset``, the size of its documents drawn earlier."""
+    own, start = F.col(held), unused_name(ranged, "start")
+    totals = ranged.select(f"{held}.*").groupBy("source", "range").agg(F.sum("size").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("range")) - F.col("size")
+    table = materialize(totals.select("source", "range", earlier.alias("offset")).join(streams, "source", "left"))
+    starts = table.select(F.struct("*").alias(start))
+    in_range = Window.partitionBy(own.source, own.range).orderBy(own.draw, own.size, F.xxhash64("text"))
     offset = F.col(start).offset + F.sum(own.size).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - own.size
-    joined = ranged.join(starts, (own.stream == F.col(start).stream) & (own.range == F.col(start).range))
-    return joined.withColumn(held, F.struct(own.stream.alias("stream"), offset.alias("offset"))).drop(start)
+    joined = ranged.join(starts, (own.source == F.col(start).source) & (own.range == F.col(start).range), "left")
+    return joined.withColumn(held, F.col(start).withField("offset", offset)).drop(start)
 
 
-def _schedule(placed: DataFrame, held: str, parts: Sequence[int], supply: Sequence[int], block_size: int) -> DataFrame:
-    period = sum(parts)
-    slots = {turn: slot for slot, turn in enumerate(earliest_deadline_first(parts))}
-    dry_at = [
-        blocks // part * period + slots[stream, blocks % part]
-        for stream, (part, blocks) in enumerate(zip(parts, supply))
-        if part
-    ]
-    rows = [(stream, block, slot) for (stream, block), slot in slots.items()]
-    own, turn = F.col(held), unused_name(placed, "turn")
-    table = small_frame(placed.sparkSession, rows, "stream int, block long, slot long")
-    # One row per slot of the period.
-    turns = F.broadcast(table.select(F.struct("*").alias(turn)))
-
-    part = F.nullif(F.lit(list(parts))[own.stream], F.lit(0))
-    block = F.when(part.isNotNull(), quotient(own.offset, block_size))
-    slot = quotient(block, part) * period + F.col(turn).slot
+def _slots(spark: SparkSession, parts: Sequence[int], members: Sequence[int]) -> DataFrame:
+    """One row per slot of the period. Of a long one, each task orders a run, from the turns done before it."""
+    period, schema = _period(parts, members), "stream int, turn long, slot long"
+    if period <= _SLOTS_AT_ONCE:
+        rows = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(parts, members))]
+        return F.broadcast(small_frame(spark, rows, schema))
+
+    run_length = _SLOTS_AT_ONCE * math.ceil(period / _SLOTS_AT_ONCE / _range_count(spark))
+    done, runs = [0] * len(parts), []
+    for start in range(0, period, _SLOTS_AT_ONCE):
+        if start % run_length == 0:
+            runs.append((done,))
+        done = turns_before(min(start + _SLOTS_AT_ONCE, period), parts, members, done)
+
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for before in (turns for batch in batches for turns in batch["done"].to_pylist()):
+            order, slot = itertools.islice(earliest_deadline_first(parts, members, before), run_length), sum(before)
+            while turns := list(itertools.islice(order, _SLOTS_AT_ONCE)):
+                yield *zip(*turns), np.arange(slot, slot + len(turns))
+                slot += len(turns)
+
+    starts = small_frame(spark, runs, "done array<long>").repartition(len(runs))
+    return materialize(map_batches(starts, ordered, schema))
+
+
+def _schedule(placed: DataFrame, held: str, slots: DataFrame, period: int, end: int, block_size: int) -> DataFrame:
+    own, found = F.col(held), unused_name(placed, "turn")
+    block = F.when(own.part.isNotNull(), quotient(own.offset, block_size))
+    slot = quotient(block, own.part) * period + F.col(found).slot
+    # Block numbers and the period both grow with the corpus, so their product can pass 64 bits.
+    due = block.cast("decimal(19, 0)") * period
     scheduled = {
-        "target_weight": part / max(period, 1),
+        "target_weight": own.part / max(period, 1),
         "block": block,
-        "release": quotient(block * period, part),
-        "deadline": quotient((block + 1) * period + part - 1, part),
+        "release": quotient(due, own.part),
+        "deadline": quotient(due + period + own.part - 1, own.part),
         "slot": slot,
         "position": slot * block_size + own.offset % block_size,
-        "in_mix": F.coalesce(slot < min(dry_at, default=0), F.lit(False)),
+        "in_mix": F.coalesce(slot < end, F.lit(False)),
     }
-    in_turn = (own.stream == F.col(turn).stream) & (block % part == F.col(turn).block)
-    return placed.join(turns, in_turn, "left").withColumns(scheduled).drop(held, turn)
+    # Documents without weight have no stream and match nothing. The hash keeps them from meeting in one task.
+    turn = F.coalesce(block % own.part * own.members + own.member, F.xxhash64(own.source, own.offset))
+    in_turn = (own.stream == F.col(found).stream) & (turn == F.col(found).turn)
+    turns = slots.select(F.struct("*").alias(found))
+    return placed.join(turns, in_turn, "left").withColumns(scheduled).drop(held, found)

@@ -1,7 +1,9 @@
 """The mix against a slot-by-slot schedule, and its promise of less than one block of deviation."""
 
+import itertools
 import math
 import random
+import statistics
 from collections import Counter
 from fractions import Fraction
 
@@ -9,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lossbook.llm import mixing
 from lossbook.llm.mixing import earliest_deadline_first, mix_sources
 from lossbook.operators.frames import small_frame
 
@@ -28,6 +31,11 @@ def slot_by_slot(weights: dict, supply: dict) -> list:
         order.append(chosen)
 
 
+def tempered(supply: dict) -> dict:
+    median = statistics.median_high(supply.values())
+    return {name: min(blocks, math.isqrt(blocks * median)) for name, blocks in supply.items()}
+
+
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=12))
 def test_no_stream_is_ever_a_block_off_its_share(parts):
     done = Counter()
@@ -37,6 +45,18 @@ def test_no_stream_is_ever_a_block_off_its_share(parts):
         assert all(abs(done[other] * sum(parts) - part * slots) < sum(parts) for other, part in enumerate(parts))
 
 
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 5)), min_size=1, max_size=8), st.integers(1, 90))
+def test_streams_order_their_members_as_single_sources_from_any_slot_on(streams, step):
+    parts, members = zip(*streams)
+    singles = [(stream, member) for stream, count in enumerate(members) for member in range(count)]
+    by_source = [(*singles[at], block) for at, block in earliest_deadline_first([parts[own] for own, _ in singles])]
+    order = [(stream, block * members[stream] + member) for stream, member, block in by_source]
+    done = [0] * len(parts)
+    for start in range(0, len(order), step):
+        assert list(itertools.islice(earliest_deadline_first(parts, members, done), step)) == order[start:][:step]
+        done = mixing.turns_before(min(start + step, len(order)), parts, members, done)
+
+
 def test_given_weights_give_the_slot_by_slot_order(spark):
     weights = {"web": Fraction(55, 100), None: Fraction(30, 100), "code": Fraction(15, 100)}
     supply = {"web": 600, None: 100, "code": 200, "unwanted": 5}
@@ -59,12 +79,31 @@ def test_by_default_a_hot_source_is_tempered_whatever_the_partitioning(spark, co
     mixed = mix_sources(docs, block_size=500).orderBy("position").collect()
 
     kept = Counter(row.source.rstrip("0123456789") for row in mixed if row.in_mix)
-    assert 1900 < kept["hot"] < 2100 and kept["site"] == 300 and all(kept[name] > 475 for name in "abcd")
+    sizes = Counter()
+    for row in mixed:
+        assert row.block == sizes[row.source] // 500
+        sizes[row.source] += max(len(row.text), 1)
+    quotas = tempered({name: math.ceil(size / 500) for name, size in sizes.items()})
+    assert kept["site"] == 300 and all(row.in_mix == (row.block < quotas[row.source]) for row in mixed)
     assert len({row.position for row in mixed}) == len(names)
     configure({"spark.sql.shuffle.partitions": "31"})
     assert mix_sources(docs.repartition(5), block_size=500).orderBy("position").collect() == mixed
 
 
+def test_every_source_of_a_long_tail_has_its_own_weight_and_deadlines(spark, at_scale):
+    supply = {"hot": 2900} | {f"mid{at}": 86 for at in range(20)} | {f"site{at}": 2 for at in range(2000)}
+    docs = documents(spark, [(key, name, "x") for key, name in enumerate(Counter(supply).elements())])
+    taken = mix_sources(docs, block_size=1).where("in_mix").orderBy("slot").collect()
+
+    quotas, period = tempered(supply), len(taken)
+    assert sum(row.source.startswith("site") for row in taken) == 4000
+    assert Counter(row.source for row in taken) == quotas and (quotas["hot"], quotas["mid0"]) == (76, 13)
+    for slot, row in enumerate(taken):
+        weight = Fraction(quotas[row.source], period)
+        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
+        assert row.release <= row.slot == slot < row.deadline and row.target_weight == float(weight)
+
+
 def test_odd_rows_all_get_a_place(spark):
     rows = [(None, None, None), (1, "a", ""), (1, "a", ""), (2, "a", "y" * 100_000), (None, "", "z")]
     docs = documents(spark, rows).withColumns({name: F.lit("own") for name in ("slot", "size", "stream", "_mix_0")})
