@@ -4,8 +4,9 @@ A chunk begins at each word where the hash of the 16 bytes before it is the leas
 That depends only on the text around the cut, so a passage is cut the same way wherever it stands, and an
 insertion disturbs only the chunks that it touches. Chunks are deduplicated by digest across the whole corpus.
 
-A passage seldom begins or ends at a cut. So the stretches of words that reach beyond its repeated chunks are
-compared in a second, much smaller pass, which finds its exact ends.
+A passage seldom begins or ends at a cut, so a second pass compares stretches of words to find its exact ends.
+The inner cuts of a stretch depend on its own words alone, and all its copies have the chunks between them. If one
+of those occurs nowhere else, neither does the stretch. Every other stretch is compared, even with no inner chunk.
 """
 
 import itertools
@@ -29,8 +30,8 @@ _BLANK = ord(" ")
 _AS_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # Blanks before each text, which keep its hashes from depending on the text before it.
 _MARGIN = 16
-# A stretch is compared only if this share of its words lies in chunks that occur more than once.
-_LEAST_SHARED = 0.3
+# The most words that one hash can cover, each being at least a byte and a blank.
+_HASHED_WORDS = _MARGIN // 2
 _CHUNKS_PER_STRETCH = 7
 
 
@@ -56,8 +57,9 @@ def dedup_substrings(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return _Stretches.of(batch, min_words).digests
 
     chunks = _in_several_documents(texts, chunk_digests).toDF("doc_id", "first_chunks", "copied_chunks")
-    edges = _in_several_documents(texts.join(chunks, "doc_id"), edge_digests).drop("first")
-    marked = texts.join(chunks, "doc_id", "left").join(edges.toDF("doc_id", "copied_edges"), "doc_id", "left")
+    chunked = texts.join(chunks, "doc_id", "left")
+    edges = _in_several_documents(chunked, edge_digests).drop("first")
+    marked = chunked.join(edges.toDF("doc_id", "copied_edges"), "doc_id", "left")
     schema = "doc_id long, removed_chars long, removed_spans array<struct<start: long, end: long>>, text string"
     return map_texts(marked, lambda batch: _remove(batch, min_words), schema)
 
@@ -128,11 +130,11 @@ class Chunks(NamedTuple):
 
 
 class _Stretches(NamedTuple):
-    """The first words of the stretches that their chunks show to be ``repeated``, and of those still ``in_doubt``."""
+    """The first words of the stretches that their chunks show to be ``repeated``, and of all to be ``compared``."""
 
     chunks: Chunks
     repeated: np.ndarray
-    in_doubt: np.ndarray
+    compared: np.ndarray
     digests: Digests
 
     @classmethod
@@ -142,14 +144,17 @@ class _Stretches(NamedTuple):
         repeat, keys = digests.repeats(batch["copied_chunks"]), digests.keys()
         shared = np.isin(keys, np.concatenate([keys[repeat], Digests(*lists_of(batch["first_chunks"])).keys()]))
         firsts = np.flatnonzero(np.arange(len(text)) + length <= chunks.word_bounds[1:][text])
+        chunk_of = owners(chunks.cuts)
+        repeated_words = bounds_of(repeat[chunk_of])
+        whole = repeated_words[firsts + length] - repeated_words[firsts] == length
 
-        def words_in(chosen: np.ndarray) -> np.ndarray:
-            so_far = bounds_of(np.repeat(chosen, np.diff(chunks.cuts)))
-            return so_far[firsts + length] - so_far[firsts]
-
-        whole = words_in(repeat) == length
-        in_doubt = firsts[~whole & (words_in(shared) >= _LEAST_SHARED * length)]
-        return cls(chunks, firsts[whole], in_doubt, chunks.digests_of(in_doubt, in_doubt + length))
+        # The inner chunks lie between the last that may begin, and the first that may end, at a cut swayed by context.
+        radius = length // _CHUNKS_PER_STRETCH // 2
+        opening = chunk_of[firsts + min(_HASHED_WORDS + radius, length) - 1]
+        closing = chunk_of[firsts + length - 1 - radius]
+        unique_chunks = bounds_of(~shared)
+        compared = firsts[unique_chunks[closing] <= unique_chunks[opening + 1]]
+        return cls(chunks, firsts[whole], compared, chunks.digests_of(compared, compared + length))
 
 
 def _in_several_documents(texts: DataFrame, digests_of: Callable[[pa.RecordBatch], Digests]) -> DataFrame:
@@ -172,8 +177,8 @@ def _in_several_documents(texts: DataFrame, digests_of: Callable[[pa.RecordBatch
 
 
 def _remove(batch: pa.RecordBatch, length: int) -> Sequence:
-    chunks, repeated, in_doubt, digests = _Stretches.of(batch, length)
-    firsts = np.sort(np.concatenate([repeated, in_doubt[digests.repeats(batch["copied_edges"])]]))
+    chunks, repeated, compared, digests = _Stretches.of(batch, length)
+    firsts = np.sort(np.concatenate([repeated, compared[digests.repeats(batch["copied_edges"])]]))
     row_of = np.searchsorted(chunks.word_bounds, firsts, "right") - 1
     runs = run_bounds(row_of, np.cumsum(np.diff(firsts, prepend=0) > length))
     rows, starts, ends = row_of[runs[:-1]], firsts[runs[:-1]], firsts[runs[1:] - 1] + length - 1

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lossbook.llm.substring_dedup import Chunks, dedup_substrings, gear_hashes
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, words
 from tests.support import keyed
 
 
@@ -28,6 +28,16 @@ def brute_force(texts: list[str | None]) -> list[str]:
     return results
 
 
+def uncut_passage(chance: random.Random, length: int) -> str:
+    """Words whose hashes keep rising, so that none is the least among its neighbours."""
+    passage, reached = prose(chance, 3) + " ", 0
+    for _ in range(length - 3):
+        longer = [f"{passage}{word} " for word in words(chance, 400)]
+        hashes = [int(gear_hashes(np.frombuffer(text.encode(), np.uint8))[-1]) for text in longer]
+        reached, passage = min(pair for pair in zip(hashes, longer) if pair[0] > reached)
+    return passage.strip()
+
+
 def test_the_gear_hash_rolls():
     content = np.random.default_rng(0).integers(0, 256, 500, np.uint8)
     gears = [int(gear_hashes(content[at : at + 1])[0]) for at in range(len(content))]
@@ -60,6 +70,24 @@ def test_passages_are_cut_wherever_they_stand_and_other_texts_stay(spark, at_sca
         assert found[key]["text"] == texts[key][: span["start"]] + texts[key][span["end"] :]
 
 
+def test_passages_are_cut_even_with_few_or_no_chunks_in_common(spark):
+    chance = random.Random(3)
+    passages = [uncut_passage(chance, 50), f"{prose(chance, 20)} {uncut_passage(chance, 30)}"]
+    texts = [f"{prose(chance, 20, 'bb')} {passage} {prose(chance, 20, 'dd')}" for passage in passages * 2]
+    found = dedup_substrings(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.removed_chars for row in found] == [0, 0, *map(len, passages)]
+    assert [row.text for row in found] == brute_force(texts)
+
+
+def test_a_passage_first_pieced_together_from_two_others_is_cut_from_later_texts(spark):
+    chance = random.Random(4)
+    whole = words(chance, 200)
+    later = [*words(chance, 20, "bb"), *whole[75:125], *words(chance, 20, "dd")]
+    texts = [" ".join(part) for part in (whole[:120], whole[80:], whole, later)]
+    found = dedup_substrings(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == brute_force(texts)
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     text = prose(random.Random(2), 60)
     found = dedup_substrings(corpus(spark, [(None, text), (1, text), (1, text), (2, text), (2, "own")]))
