@@ -1,7 +1,7 @@
 """Finding and masking secrets by linking the parts of a credential, in Spark SQL functions only.
 
 Some patterns are telling enough to be reported wherever they match. A user name, a host, a short password or
-a random-looking word is not. Such a weak candidate is reported only if a complementary part lies near it in
+a random-looking word is not. Such a weak candidate is reported only if a complementary part lies anywhere in
 the same scope: a paragraph, or a section of a configuration file. Positions count code points from 0, and
 ends are exclusive.
 """
@@ -91,20 +91,17 @@ _NUMBER = {kind.name: number for number, kind in enumerate(_SCANNED)}
 _WEAK = [_NUMBER[kind.name] for kind in KINDS if kind.partners]
 
 
-def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start`` and ``end``, by start and then by the order of ``KINDS``.
 
     All rows and other columns are kept, also with null or repeated ids. A null text has no secrets. Spans
     of different kinds may overlap, but a weak candidate that lies inside a stand-alone match is left out.
-
-    Args:
-        reach: The most characters that may lie between a weak candidate and its partner.
     """
     key = unused_name(docs, "document")
     keyed = docs.drop("secrets").withColumn(key, F.concat_ws(":", F.col("doc_id"), F.xxhash64("text")))
     parts = materialize(_parts(keyed.select(F.col(key).alias("document"), "text")))
     weak = F.col("kind").isin(_WEAK)
-    reported = parts.where(~weak).unionByName(_linked(parts.where(weak & ~F.col("covered")), parts, reach))
+    reported = parts.where(~weak).unionByName(_linked(parts.where(weak & ~F.col("covered")), parts))
 
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(_NUMBER))[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end"))
@@ -164,21 +161,16 @@ def _parts(texts: DataFrame) -> DataFrame:
     return scoped.where(~is_break).select("document", "scope", "kind", "start", "end", "covered")
 
 
-def _linked(candidates: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The candidates that have a partner within reach.
+def _linked(candidates: DataFrame, parts: DataFrame) -> DataFrame:
+    """The candidates that have a partner in their scope, wholly before or after them.
 
-    The interval join runs on stretches of ``reach`` characters. A stretch has room for few parts, so the work
+    The first end and the last start of each kind decide that. So a candidate meets one row per kind, and the work
     stays linear even in a text that is one long list of credentials.
     """
-
-    def stretches(*positions: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(*[F.floor(at / max(reach, 1)) for at in positions]))).alias("stretch")
-
-    start, end = F.col("start"), F.col("end")
-    near = candidates.select("*", stretches(start - reach, start, end, end + reach)).alias("near")
-    others = parts.select("*", stretches(start, end)).alias("other")
+    extremes = F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    present = parts.groupBy("document", "scope", "kind").agg(*extremes).alias("other")
     partners = F.array(*[F.lit([_NUMBER[name] for name in kind.partners]).cast("array<int>") for kind in KINDS])
-    apart = F.greatest(F.col("other.start") - F.col("near.end"), F.col("near.start") - F.col("other.end"))
-    together = [F.col(f"near.{name}") == F.col(f"other.{name}") for name in ("document", "scope", "stretch")]
-    complements = F.array_contains(partners[F.col("near.kind")], F.col("other.kind"))
-    return near.join(others, [*together, complements, apart.between(0, reach)], "left_semi").drop("stretch").distinct()
+    apart = (F.col("other.first_end") <= F.col("own.start")) | (F.col("own.end") <= F.col("other.last_start"))
+    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("document", "scope")]
+    complements = F.array_contains(partners[F.col("own.kind")], F.col("other.kind"))
+    return candidates.alias("own").join(present, [*together, complements, apart], "left_semi")

@@ -22,7 +22,7 @@ LINKED = {
     f"only {KEY}": [],
     f"{ACCESS}\n\n{KEY}": [("access", ACCESS)],
     f"{KEY}{' ' * 300}{ACCESS}": [("key", KEY), ("access", ACCESS)],
-    f"{KEY}{' ' * 301}{ACCESS}": [("access", ACCESS)],
+    f"{KEY}{' ' * 301}{ACCESS}": [("key", KEY), ("access", ACCESS)],
     "host=db.invalid\nuser=ann\npwd=x1y": [
         ("endpoint", "host=db.invalid"),
         ("user", "user=ann"),
@@ -68,11 +68,19 @@ def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
         assert [found[key][f"n_{kind}"] for kind, *_ in BASE] == [",".join(spans).count(kind) for kind, *_ in BASE]
 
 
-def test_weak_candidates_need_a_partner_in_reach_and_in_scope(spark):
+def test_weak_candidates_need_a_partner_in_scope(spark):
     rows = find_secrets(corpus(spark, enumerate(LINKED))).collect()
     assert {row.text: [(s.kind, row.text[s.start : s.end]) for s in row.secrets] for row in rows} == LINKED
 
 
+def test_a_key_is_masked_however_far_its_partner_stands_in_the_section(spark):
+    # The profile is made up for the test.
+    profile = f"[default]\nid = {ACCESS}\nsession_token = {'madeup' * 2000}\nsecret_access_key = {KEY}\n[other]\n{KEY}"
+    found = find_secrets(corpus(spark, [(1, profile)]))
+    cleaned = found.select(masked(F.col("text"), F.col("secrets"), "#")).first()[0]
+    assert cleaned == f"[default]\nid = #\nsession_#\nsecret_access_key = #\n[other]\n{KEY}"
+
+
 def test_a_long_list_of_credentials_is_found_whole(spark):
     found = find_secrets(corpus(spark, [(1, "user=ann pwd=x1y\n" * 10_000)]))
     assert found.select(masked(F.col("text"), F.col("secrets"), "#")).first()[0] == "# #\n" * 10_000
