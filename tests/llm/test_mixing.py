@@ -110,3 +110,14 @@ def test_odd_rows_all_get_a_place(spark):
     mixed = mix_sources(docs).collect()
     assert len({row.position for row in mixed}) == 5 and {(row.size, row.stream) for row in mixed} == {("own", "own")}
     assert mix_sources(documents(spark, [])).isEmpty()
+
+
+def test_quotas_stay_exact_in_a_corpus_of_many_blocks(spark):
+    supply = {"hot": 90_001, "large": 50_001, "median": 30_001, "small": 20_003, "tiny": 302}
+    rows = small_frame(spark, supply.items(), "source string, blocks long")
+    docs = rows.select(F.explode(F.sequence(F.lit(1), "blocks")).alias("doc_id"), "source", F.lit("x").alias("text"))
+    taken = mix_sources(docs, block_size=1).where("in_mix").select("source", "slot").toArrow().sort_by("slot")
+
+    quotas, names, order = tempered(supply), list(supply), taken["source"].to_pylist()
+    assert Counter(order) == quotas and taken["slot"].to_pylist() == list(range(len(order)))
+    assert order == [names[stream] for stream, _ in earliest_deadline_first(list(quotas.values()))]
