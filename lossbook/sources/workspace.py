@@ -8,13 +8,13 @@ import itertools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.sources.files import join_path
+from lossbook.sources.files import join_path, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +40,15 @@ def job_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> st
     return join_path(shared_folder(spark), "lossbook", f"{job_name}-{uuid.uuid4().hex}")
 
 
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return a scan of what was written."""
     path = join_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, which cuts their lineage.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and choose joins by its true size.
@@ -57,8 +57,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     with _releasing_shuffles(spark):
         if reused := _reused_scratch.get():
             folder, numbers = reused
-            return store(rows, folder, str(next(numbers)))
-        return store(rows, join_path(shared_folder(spark), "lossbook", "scratch"), uuid.uuid4().hex)
+            return store(rows, folder, str(next(numbers)), **options)
+        return store(rows, _scratch_folder(spark), uuid.uuid4().hex, **options)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of some steps, and then free the scratch tables that they made on the way."""
+    with temporary_folder(spark, _scratch_folder(spark)) as folder:
+        with reusing_scratch(folder):
+            rows = steps()
+        return materialize(rows)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return join_path(shared_folder(spark), "lossbook", "scratch")
 
 
 @contextmanager
