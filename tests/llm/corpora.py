@@ -5,6 +5,8 @@ import random
 import re
 from collections.abc import Iterable, Mapping
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.operators.frames import small_frame
@@ -49,3 +51,10 @@ def similarity_groups(texts: Mapping[int, str | None], percent: int) -> dict[int
             if low != high:
                 group = {key: low if value == high else value for key, value in group.items()}
     return group
+
+
+def by_sql(statement: str, data_dir: str, table: str) -> pa.Table:
+    """The result of a statement in DuckDB, over one table of a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(statement).to_arrow_table()
