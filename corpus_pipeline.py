@@ -4,17 +4,20 @@ A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the
 extra ones included. An empty table passes through as an empty table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.language_id import UNDETERMINED, LanguageModel
-from lossbook.llm.mixing import mix_sources
+from lossbook.llm.mixing import Weights, in_mix_order
 from lossbook.llm.near_dedup import drop_near_duplicates
-from lossbook.llm.packing import pack, stored_position
-from lossbook.llm.queries import read_table, training_pieces
-from lossbook.llm.secret_scan import find_secrets, masked
+from lossbook.llm.queries import read_table, training_sequences
+from lossbook.llm.secret_scan import mask_secrets
 from lossbook.sources.workspace import job_folder, store
 
+log = logging.getLogger("lossbook.corpus_pipeline")
+
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the others in a struct where its results cannot replace them."""
@@ -31,54 +34,75 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or no clear language, by a model learned from the documents' own labels.
+def keep_identified(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter or no clear language; a tie between languages is not clear.
 
-    A missing label is no reason to go. If no document has one, nothing can be identified and none is kept.
+    Without a ``model``, one is learned from the documents' own labels. A missing label is no reason to go, and
+    repeated rows all stay or all go. If no document has a label, only the texts without a letter can be rejected.
     """
-    identified = LanguageModel.fit(docs).identify(_boxed(docs, "text"))
+    model = model or LanguageModel.fit(docs)
+    if not model.languages:
+        log.warning("No document has a language to learn from, so every text with a letter is kept")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = model.identify(_boxed(docs, "text"))
     return _unboxed(identified.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the smallest id, once. Rows without an id go."""
+    """Of each group of near-duplicates, keep the smallest id, once. Rows without an id go; wordless texts stay."""
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all parts of credentials, and bring ``n_chars`` up to date. All other rows stay exactly as they are."""
-    scanned = find_secrets(_boxed(docs, "doc_id", "text", "n_chars"))
-    cleaned = scanned.withColumn("text", masked(F.col("text"), F.col("secrets")))
+def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask all parts of credentials, however long the text, and bring ``n_chars`` up to date.
+
+    No row goes, and repeated rows and null ids are masked like any other. A row without a secret stays exactly as
+    it is, also with a null or empty text.
+    """
+    cleaned = mask_secrets(_boxed(docs, "doc_id", "text", "n_chars"))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _unboxed(cleaned.withColumn("n_chars", n_chars), docs)
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix, and leave out what the large sources have too much of."""
-    mixed = mix_sources(_boxed(docs, "doc_id", "source", "text"))
-    return _unboxed(mixed.where("in_mix").orderBy("position"), docs)
+def mix_to_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, weights: Weights | None = None, budget: int | None = None
+) -> DataFrame:
+    """Put the documents in the order of a mix at target weights, which by default holds the large sources back.
+
+    Only sources without weight, and documents that begin beyond a ``budget`` of characters, are left out. A null
+    source is a source, a null or empty text counts as one character, and repeated rows all stay, side by side.
+    """
+    return in_mix_order(docs, weights, budget)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay all documents out in sequences of 4096 tokens; one row per piece, with its token ids.
 
-    Sequence ids follow the order in which the mix was stored, pool by pool, so training keeps to its weights.
+    Sequence ids follow the order in which the mix was stored, so training keeps to its weights. A long text is cut
+    into pieces, a null or empty one is just the end id, and repeated rows and null ids are packed like any other.
     """
-    return pack(training_pieces(docs, stored_position(docs)), order="position").drop("position")
+    return training_sequences(docs)
 
 
 STAGES = [
     ("language_id", keep_identified),
     ("near_dedup", keep_one_of_each_group),
-    ("secret_scan", mask_secrets),
+    ("secret_scan", mask_credentials),
     ("mixing", mix_to_weights),
     ("packing", pack_sequences),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, storing each result under the stage's name."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, **options: dict) -> DataFrame:
+    """Take the folder's ``documents`` through all stages, storing each result under the stage's name.
+
+    A stage's options go under its name, as in ``mixing={"weights": {"web": 1, "books": 3}, "budget": 10**12}``.
+    """
+    if unknown := set(options) - {name for name, _ in STAGES}:
+        raise TypeError(f"There is no stage called {', '.join(sorted(unknown))}")
     docs, folder = read_table(spark, sf_dir, "documents"), job_folder(spark, output_dir, "corpus_pipeline")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), folder, name)
+        docs = store(stage(spark, docs, sf_dir, **options.get(name, {})), folder, name)
     return docs

@@ -22,7 +22,6 @@ from lossbook.llm.tasks import map_batches, map_texts, text_slices, with_text_co
 from lossbook.sources.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
 
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 18
@@ -64,16 +63,17 @@ class LanguageModel:
     reliability: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, calibration_docs: int = 2000) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, calibration_docs: int = 2000, max_languages: int = 2000) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
         N-grams are counted in all of them. The bits' scale and reliability are measured on a sample of
-        about ``calibration_docs`` per language, chosen by a hash of the text.
+        about ``calibration_docs`` per language, chosen by a hash of the text. Over ``max_languages`` different
+        labels are refused, since the column then hardly holds languages.
         """
         labelled = docs.select("text", "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has over {MAX_LANGUAGES} different values")
+        sizes = dict(sorted(labelled.groupBy("lang").count().take(max_languages + 1)))
+        if len(sizes) > max_languages:
+            raise ValueError(f"lang has over {max_languages} different values")
         code = codewords(len(sizes))
         if len(sizes) < 2:
             return cls(list(sizes), code, np.zeros((0, _NO_NGRAM + 1), np.float32), code)
@@ -106,7 +106,8 @@ class LanguageModel:
 
         A text is ambiguous if the runner-up's loss is within ``least_lead`` of the winner's; a tie goes to
         the first language by name. A text that is null or has no letter is ``und`` with score 0 and not
-        ambiguous, and so is every text if no language was learned. All rows and other columns are kept.
+        ambiguous, and so is every text if no language was learned. All rows and other columns are kept,
+        except columns with the names of those added, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         predict = functools.partial(_predict, shared, least_lead)

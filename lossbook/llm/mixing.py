@@ -1,268 +1,163 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Interleaving sources at target weights.
 
-Each source's documents are shuffled and cut into blocks of equal size. Block ``b``, from 0, of a source with
-weight ``w`` is released at slot ``floor(b / w)`` and is due before slot ``ceil((b + 1) / w)``. Every slot takes the
-released block with the earliest deadline. After any number of slots ``t``, each source has then had ``w * t``
-blocks, to within less than one.
+Each source's documents are shuffled, laid end to end and cut into blocks of equal size, which
+:mod:`lossbook.llm.pfair` then orders. All of that works on ids and sizes; texts meet their places last.
 
-With whole-number weights the order repeats after their sum. So only one period is worked out, in runs that tasks
-can take independently, and every document finds its slot by a join.
-
-Sources with the same default weight have the same releases and deadlines, so they take turns as the members of one
-stream. The sources stay in Spark. Only their distinct sizes are collected: fewer than ``sqrt(2 * n)`` for ``n`` blocks.
+The sources stay in Spark. Only their distinct pairs of weight and size are collected: with default weights fewer
+than ``sqrt(2 * n)`` for ``n`` blocks, and otherwise no more than there are weights.
 """
 
-import bisect
-import heapq
-import itertools
 import math
-import operator
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
+from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.values import quotient
-from lossbook.llm.tasks import map_batches, unused_name
+from lossbook.functions.values import or_zero, quotient, sums
+from lossbook.llm.pfair import Stream, schedule_blocks
+from lossbook.llm.tasks import unused_name
 from lossbook.operators.frames import small_frame
-from lossbook.sources.workspace import materialize
-
-# Given weights are rounded to this many parts. Percentages and all fractions up to tenths stay exact.
-LONGEST_PERIOD = 50_400
+from lossbook.operators.ordered import dense_index
+from lossbook.operators.skew import lookup
+from lossbook.sources.workspace import materialize, materialize_steps
 
-_RANGES_PER_PARTITION = 8
-_SLOTS_AT_ONCE = 1 << 16
+Weights = Mapping[str | None, float | Fraction]
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
+    budget: int | None = None,
     size: Column | None = None,
     block_size: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
-    """Give every document its place in a mix that follows the target weights from its first slot to its last.
-
-    No document is used twice, so the mix ends when a source runs out. All rows are returned, with these
-    columns in place of any of the same names:
+    """Place all documents in a mix in which, after every slot, each source is less than a block from its share.
 
-    - ``target_weight``, ``block``, ``release``, ``deadline`` and ``slot``: the schedule of the block it starts in.
-    - ``position``: its unique place in the mix, in units of size.
-    - ``in_mix``: false if it is left over. For a source without weight, the other columns are null.
-
-    A null source is a source of its own. Repeated rows and null ids are documents like any other.
+    No document is used twice. A source that runs out leaves the schedule, and the others share its weight.
+    A null source is a source of its own. Repeated rows and null ids are documents like any other, a null text is
+    empty, other columns are ignored, and no rows give no rows.
 
     Args:
-        weights: Relative weights by ``source``. By default, sources up to the median size are taken whole,
-            and larger ones in proportion to the square root of their size.
-        size: What the weights measure, by default characters of text. Null or less than 1 counts as 1.
+        weights: Relative weights by ``source``, taken exactly. By default they follow the square roots of the
+            sources' sizes, which holds the large ones back.
+        budget: The size at which the mix ends, rounded up to a block. By default it runs until all is used.
+        size: What weights and budget measure, by default characters of text. Null or less than 1 counts as 1.
+
+    Returns:
+        One row per document and ``block`` that it lies in: ``doc_id``, ``source``, the ``start`` and ``length`` of
+        that part, the source's ``target_weight``, the block's ``release``, ``deadline`` and ``slot``, the part's
+        ``position`` in the mix, and ``in_mix``. That is false beyond the budget, and for a source without weight,
+        whose schedule is null.
     """
-    spark = docs.sparkSession
-    size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
-    # Inside an array, a null source joins like any other.
-    source, draw = F.array(F.col("source").cast("string")), F.xxhash64(F.lit(seed), "doc_id")
-    held = unused_name(docs, "mix")
-    tagged = docs.withColumn(held, F.struct(source.alias("source"), size.alias("size"), draw.alias("draw")))
-    sizes = tagged.select(f"{held}.*").groupBy("source").agg(F.sum("size").alias("size"))
-    sources = materialize(sizes.select("source", quotient(F.col("size") + block_size - 1, block_size).alias("blocks")))
-    counts = dict(sources.groupBy("blocks").count().collect())
-
-    if weights is None:
-        streams, parts, members = _tempered_streams(sources, counts)
-        # One period holds exactly the quota of every source.
-        end = _period(parts, members)
-    else:
-        streams, parts, end = _given_streams(sources, weights)
-        members = [1] * len(parts)
-    total = sum(blocks * count for blocks, count in counts.items())
-    placed = _with_offsets(_with_ranges(tagged, held, sources, total), held, streams)
-    return _schedule(placed, held, _slots(spark, parts, members), _period(parts, members), end, block_size)
 
+    def parts() -> DataFrame:
+        found = _parts(docs, weights, budget, size, block_size, seed)
+        return found.select("identity.doc_id", "identity.source", *found.drop("identity").columns)
 
-def earliest_deadline_first(
-    parts: Sequence[int], members: Sequence[int] = (), done: Sequence[int] = ()
-) -> Iterator[tuple[int, int]]:
-    """The stream and turn in each slot of one period. Equal deadlines go to the earlier stream and member.
+    return materialize_steps(docs.sparkSession, parts)
 
-    Args:
-        members: How many sources each stream has, by default one. Each has the stream's weight, and turn
-            ``block * members + member`` is its own.
-        done: The turns that each stream has had, to carry on from a later slot.
-    """
-    members, done = members or [1] * len(parts), done or [0] * len(parts)
-    period = _period(parts, members)
 
-    def by_release(stream: int, turn: int) -> tuple[int, int, int]:
-        return turn // members[stream] * period // parts[stream], stream, turn
-
-    waiting, released = sorted(by_release(stream, done[stream]) for stream, part in enumerate(parts) if part), []
-    for slot in range(sum(done), period):
-        while waiting and waiting[0][0] <= slot:
-            _, stream, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn // members[stream] + 1) * period // parts[stream]), stream, turn))
-        _, stream, turn = heapq.heappop(released)
-        heapq.heappush(waiting, by_release(stream, turn + 1))
-        yield stream, turn
-
-
-def turns_before(stop: int, parts: Sequence[int], members: Sequence[int], done: Sequence[int]) -> list[int]:
-    """The turns that each stream has had before slot ``stop``, from those ``done`` earlier, without ordering them.
+def in_mix_order(
+    docs: DataFrame,
+    weights: Weights | None = None,
+    budget: int | None = None,
+    size: Column | None = None,
+    block_size: int = 8192,
+    seed: int = 0,
+) -> DataFrame:
+    """The whole rows of the documents that begin in the mix of :func:`mix_sources`, sorted by where they begin.
 
-    The number of released blocks that wait after a slot does not depend on the order. Those that are not due by
-    ``stop`` yield to all others, so they are served only as far as that number falls below their own.
+    Uncut, a source can lead its share by a block plus one of its documents. Rows that repeat an id, source and text
+    stay together, at the first of their places.
     """
-    start, period = sum(done), _period(parts, members)
-    arrivals, backlog, turns, not_due = np.zeros(stop - start, np.int64), 0, [], []
-    for stream, (part, count) in enumerate(zip(parts, members)):
-        first, last = -(-start * part // period), -(-stop * part // period)
-        if first < last:
-            arrivals[(first * period - start * part + np.arange(last - first) * period) // part] += count
-        backlog += first * count - done[stream]
-        turns.append(last * count)
-        if stop * part % period:
-            release, deadline = (last - 1) * period // part, -(-last * period // part)
-            not_due.append((max(release - start, 0), deadline, stream, min(count, last * count - done[stream])))
-
-    room = np.minimum.accumulate((backlog + np.cumsum(arrivals - 1))[::-1])[::-1]
-    unserved, total = [], 0
-    for release, deadline, stream, count in sorted(not_due):
-        heapq.heappush(unserved, (deadline, stream, count))
-        total += count
-        while (excess := total - int(room[release])) > 0:
-            deadline, stream, count = heapq.heappop(unserved)
-            total -= min(count, excess)
-            if count > excess:
-                heapq.heappush(unserved, (deadline, stream, count - excess))
-    for _, stream, count in unserved:
-        turns[stream] -= count
-    return turns
+    spark, identity, position = docs.sparkSession, unused_name(docs, "identity"), unused_name(docs, "position")
 
+    def beginnings() -> DataFrame:
+        firsts = _parts(docs, weights, budget, size, block_size, seed).where(F.col("in_mix") & (F.col("start") == 0))
+        return firsts.groupBy("identity").agg(F.min("position")).toDF(identity, position)
 
-def _period(parts: Sequence[int], members: Sequence[int]) -> int:
-    return sum(map(operator.mul, parts, members))
+    places = materialize_steps(spark, beginnings)
+    (last,), tasks = places.agg(F.max(position)).first(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = docs.withColumn(identity, _identity(seed)).join(places, identity).drop(identity)
+    # Positions are spread evenly, so their ranges are known. Sampling for them would run the join twice.
+    ranged = placed.repartitionById(tasks, quotient(F.col(position), (last or 0) // tasks + 1).cast("int"))
+    return ranged.sortWithinPartitions(position).drop(position)
 
 
-def _range_count(spark: SparkSession) -> int:
-    return _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _identity(seed: int) -> Column:
+    """What finds a document's row again, led by its draw in the shuffle. Inside a struct, nulls join like values."""
+    source = F.col("source").cast("string").alias("source")
+    return F.struct(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "doc_id", source)
 
 
-def _tempered_streams(sources: DataFrame, counts: Mapping[int, int]) -> tuple[DataFrame, list[int], list[int]]:
-    """Each source's place in a stream, and the streams' quotas and members, from the ``counts`` of sources by size."""
-    spark, supplies = sources.sparkSession, sorted(counts, reverse=True)
-    reached = list(itertools.accumulate(counts[blocks] for blocks in supplies))
-    median = supplies[bisect.bisect_left(reached, (reached[-1] + 1) // 2)] if supplies else 0
-    quotas, members = {blocks: min(blocks, math.isqrt(blocks * median)) for blocks in supplies}, Counter()
-    for blocks, quota in quotas.items():
-        members[quota] += counts[blocks]
-    numbers = {quota: number for number, quota in enumerate(members)}
-    rows = [(blocks, numbers[quota], quota, members[quota]) for blocks, quota in quotas.items()]
-    table = F.broadcast(small_frame(spark, rows, "blocks long, stream int, part long, members long"))
-
-    # Members are numbered range by range, so that no window is over all the sources of a long tail.
-    draw, bits = F.xxhash64("source"), _range_count(spark).bit_length()
-    ranged = sources.join(table, "blocks").withColumn("range", F.shiftright(draw, 64 - bits))
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    starts = ranged.groupBy("stream", "range").count().select("stream", "range", earlier.alias("earlier"))
-    in_range = Window.partitionBy("stream", "range").orderBy(draw, "source")
-    member = F.col("earlier") + F.row_number().over(in_range) - 1
-    streams = ranged.join(starts, ["stream", "range"]).withColumn("member", member)
-    return streams.select("source", "stream", "part", "members", "member"), list(members), list(members.values())
-
-
-def _given_streams(sources: DataFrame, weights: Mapping[str | None, float]) -> tuple[DataFrame, list[int], int]:
-    """A stream for each source that has weight, their parts, and the first slot for which one has no block left."""
-    spark, names = sources.sparkSession, [name for name, share in weights.items() if share > 0]
-    named = F.array(*[F.array(F.lit(name).cast("string")) for name in names]).cast("array<array<string>>")
-    wanted = sources.join(F.broadcast(spark.range(1).select(F.posexplode(named).alias("stream", "source"))), "source")
-    supply = dict(wanted.select("stream", "blocks").collect())
-    parts = _whole_parts([weights[name] * (stream in supply) for stream, name in enumerate(names)])
-    period, slots = sum(parts), {turn: slot for slot, turn in enumerate(earliest_deadline_first(parts))}
-    dry_at = [
-        blocks // parts[stream] * period + slots[stream, blocks % parts[stream]] for stream, blocks in supply.items()
+def _parts(
+    docs: DataFrame, weights: Weights | None, budget: int | None, size: Column | None, block_size: int, seed: int
+) -> DataFrame:
+    size = F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1))
+    narrow = materialize(docs.select(_identity(seed).alias("identity"), size.alias("size")))
+    narrow = narrow.withColumn("origin", F.struct("identity.source"))
+    blocks = quotient(F.sum("size") + block_size - 1, block_size).alias("blocks")
+    members, streams = _members(narrow.groupBy("origin").agg(blocks), weights)
+    slots = lookup(materialize(schedule_blocks(docs.sparkSession, streams)), members, "member", spread_by="block")
+
+    offset, block = F.col("offset"), F.col("block")
+    spanned = F.sequence(quotient(offset, block_size), quotient(offset + F.col("size") - 1, block_size))
+    begin, end = F.greatest(offset, block * block_size), F.least(offset + F.col("size"), (block + 1) * block_size)
+    in_mix = F.col("slot").isNotNull() if budget is None else F.col("slot") * block_size < budget
+    cut = _end_to_end(narrow).withColumn("block", F.explode(spanned))
+    return cut.join(slots, ["origin", "block"], "left").select(
+        "identity",
+        (begin - offset).alias("start"),
+        (end - begin).alias("length"),
+        "target_weight",
+        "block",
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * block_size + begin % block_size).alias("position"),
+        in_mix.eqNullSafe(True).alias("in_mix"),
+    )
+
+
+def _members(sources: DataFrame, weights: Weights | None) -> tuple[DataFrame, list[Stream]]:
+    """The ``member`` number and ``target_weight`` of each source that has weight, and their streams in that order."""
+    spark = sources.sparkSession
+    if weights is None:
+        sources, levels = sources.withColumn("level", F.lit(0)), None
+    else:
+        exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight > 0}
+        unit = math.lcm(*[weight.denominator for weight in exact.values()])
+        levels = [int(weight * unit) for weight in exact.values()]
+        named = small_frame(spark, enumerate(exact), "level int, source string")
+        # One row per weight given.
+        sources = sources.join(F.broadcast(named.select("level", F.struct("source").alias("origin"))), "origin")
+
+    numbered = dense_index(materialize(sources), ["level", "blocks", "origin"], "member")
+    classes = sorted(numbered.groupBy("level", "blocks").count().collect())
+    streams = [
+        Stream(math.isqrt(blocks << 32) if levels is None else levels[level], blocks, count)
+        for level, blocks, count in classes
     ]
-    rows = [(stream, part, 1, 0) for stream, part in enumerate(parts)]
-    table = F.broadcast(small_frame(spark, rows, "stream int, part long, members long, member long"))
-    return wanted.join(table, "stream").drop("blocks"), parts, min(dry_at, default=0)
-
-
-def _whole_parts(weights: Sequence[float]) -> list[int]:
-    total = sum(weights)
-    parts = [max(1, round(weight / total * LONGEST_PERIOD)) if weight else 0 for weight in weights]
-    return [part // (math.gcd(*parts) or 1) for part in parts]
+    total = sum(stream.weight * stream.members for stream in streams)
+    rows = [(row.level, row.blocks, stream.weight / total) for row, stream in zip(classes, streams)]
+    # One row per stream.
+    shares = F.broadcast(small_frame(spark, rows, "level int, blocks long, target_weight double"))
+    return materialize(numbered.join(shares, ["level", "blocks"]).select("member", "origin", "target_weight")), streams
 
 
-def _with_ranges(tagged: DataFrame, held: str, sources: DataFrame, total_blocks: int) -> DataFrame:
-    """Add ``range`` to the struct ``held``.
+def _end_to_end(narrow: DataFrame) -> DataFrame:
+    """Add ``offset``, the size of the documents of the same source that were drawn earlier.
 
-    A source is cut into ranges of draws in proportion to its size, so that no window is over a large one.
+    The rows are cut into equal slices, however large a source is. Only a slice's first source can have begun before.
     """
-    own, cut = F.col(held), unused_name(tagged, "cut")
-    ranges = F.col("blocks") * _range_count(tagged.sparkSession) / max(total_blocks, 1)
-    # A few rows per shuffle partition. Every other source is a single range.
-    large = sources.where(ranges > 1).select(F.struct("source", F.ceil(F.log2(ranges)).alias("bits")).alias(cut))
-    top_bits = F.call_function("shiftright", own.draw, 64 - F.col(cut).bits.cast("int"))
-    joined = tagged.join(F.broadcast(large), own.source == F.col(cut).source, "left")
-    return joined.withColumn(held, own.withField("range", F.coalesce(top_bits, F.lit(0)))).drop(cut)
-
-
-def _with_offsets(ranged: DataFrame, held: str, streams: DataFrame) -> DataFrame:
-    """Put the source's row of ``streams`` in ``held``, with ``offset``, the size of its documents drawn earlier."""
-    own, start = F.col(held), unused_name(ranged, "start")
-    totals = ranged.select(f"{held}.*").groupBy("source", "range").agg(F.sum("size").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("range")) - F.col("size")
-    table = materialize(totals.select("source", "range", earlier.alias("offset")).join(streams, "source", "left"))
-    starts = table.select(F.struct("*").alias(start))
-    in_range = Window.partitionBy(own.source, own.range).orderBy(own.draw, own.size, F.xxhash64("text"))
-    offset = F.col(start).offset + F.sum(own.size).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - own.size
-    joined = ranged.join(starts, (own.source == F.col(start).source) & (own.range == F.col(start).range), "left")
-    return joined.withColumn(held, F.col(start).withField("offset", offset)).drop(start)
-
-
-def _slots(spark: SparkSession, parts: Sequence[int], members: Sequence[int]) -> DataFrame:
-    """One row per slot of the period. Of a long one, each task orders a run, from the turns done before it."""
-    period, schema = _period(parts, members), "stream int, turn long, slot long"
-    if period <= _SLOTS_AT_ONCE:
-        rows = [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(parts, members))]
-        return F.broadcast(small_frame(spark, rows, schema))
-
-    run_length = _SLOTS_AT_ONCE * math.ceil(period / _SLOTS_AT_ONCE / _range_count(spark))
-    done, runs = [0] * len(parts), []
-    for start in range(0, period, _SLOTS_AT_ONCE):
-        if start % run_length == 0:
-            runs.append((done,))
-        done = turns_before(min(start + _SLOTS_AT_ONCE, period), parts, members, done)
-
-    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for before in (turns for batch in batches for turns in batch["done"].to_pylist()):
-            order, slot = itertools.islice(earliest_deadline_first(parts, members, before), run_length), sum(before)
-            while turns := list(itertools.islice(order, _SLOTS_AT_ONCE)):
-                yield *zip(*turns), np.arange(slot, slot + len(turns))
-                slot += len(turns)
-
-    starts = small_frame(spark, runs, "done array<long>").repartition(len(runs))
-    return materialize(map_batches(starts, ordered, schema))
-
-
-def _schedule(placed: DataFrame, held: str, slots: DataFrame, period: int, end: int, block_size: int) -> DataFrame:
-    own, found = F.col(held), unused_name(placed, "turn")
-    block = F.when(own.part.isNotNull(), quotient(own.offset, block_size))
-    slot = quotient(block, own.part) * period + F.col(found).slot
-    # Block numbers and the period both grow with the corpus, so their product can pass 64 bits.
-    due = block.cast("decimal(19, 0)") * period
-    scheduled = {
-        "target_weight": own.part / max(period, 1),
-        "block": block,
-        "release": quotient(due, own.part),
-        "deadline": quotient(due + period + own.part - 1, own.part),
-        "slot": slot,
-        "position": slot * block_size + own.offset % block_size,
-        "in_mix": F.coalesce(slot < end, F.lit(False)),
-    }
-    # Documents without weight have no stream and match nothing. The hash keeps them from meeting in one task.
-    turn = F.coalesce(block % own.part * own.members + own.member, F.xxhash64(own.source, own.offset))
-    in_turn = (own.stream == F.col(found).stream) & (turn == F.col(found).turn)
-    turns = slots.select(F.struct("*").alias(found))
-    return placed.join(turns, in_turn, "left").withColumns(scheduled).drop(held, found)
+    order = ["origin", "identity.draw"]
+    sliced = materialize(narrow.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    earlier = F.sum("size").over(Window.partitionBy("origin").orderBy("slice")) - F.col("size")
+    totals = sliced.groupBy("origin", "slice").agg(*sums("size")).select("origin", "slice", earlier.alias("earlier"))
+    # At most one row per shuffle partition.
+    carried = F.broadcast(totals.where(F.col("earlier") > 0))
+    in_slice = Window.partitionBy("origin", "slice").orderBy("identity", "size")
+    before = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return sliced.join(carried, ["origin", "slice"], "left").withColumn("offset", or_zero("earlier") + before)

@@ -58,7 +58,8 @@ def near_duplicates(
 
     A text without words is linked with nothing. Rows with a null id take no part. Rows that share an id give
     one row, with the largest set size and the smallest component among them. No link is false, and one right
-    at the threshold is missed with a chance of about 1 in 100,000.
+    at the threshold is missed with a chance of about 1 in 100,000. Other columns are ignored, and no rows give
+    no rows.
 
     Args:
         block_docs: Documents per side of a tile. The result does not depend on it.

@@ -12,75 +12,45 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lossbook.functions.values import quotient
-from lossbook.llm.arrays import binary_column, ranges
-from lossbook.llm.tasks import map_groups, map_texts, texts_of, unused_name
+from lossbook.llm.arrays import binary_column, bounds_of, ranges, run_bounds
+from lossbook.llm.tasks import map_batches, map_groups, map_texts, text_slices, texts_of, unused_name
 from lossbook.llm.tokenizing import encode
-from lossbook.operators.ordered import dense_index
+from lossbook.operators.frames import small_frame
 from lossbook.sources.workspace import materialize
 
 CAPACITY = 4096
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+# In a sequence's id, the bits below the stored position of its pool. A text of 2 GB fills 2**19 sequences at most.
+_POOL_BITS = 24
 
-def stored_position(docs: DataFrame) -> Column:
-    """What sorts the rows of a Parquet table as they were written, however Spark splits and bundles its files.
 
-    Rows that come from no such table are taken as they stand.
-    """
-    try:
-        origin = docs.metadataColumn("_metadata")
-        position = F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
-        docs.select(position)
-    except AnalysisException:
-        return F.monotonically_increasing_id()
-    return position
-
-
-def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, position: Column | None = None
-) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize documents, and cut those over ``capacity`` into full pieces and a remainder.
 
-    Every row gives at least one piece, also with a null id or as a repeat: an empty text is just ``end_id``.
-    The tokenizer file must be at ``tokenizer_path`` on every executor.
+    Every row gives at least one piece, also with a null id or as a repeat: a null or empty text is just ``end_id``.
+    Other columns are ignored, and no rows give no rows. The tokenizer file must be at ``tokenizer_path`` on every
+    executor.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
-        little-endian unsigned 32-bit integers. If a ``position`` is given, each piece has that of its document.
+        little-endian unsigned 32-bit integers.
     """
-    texts = texts_of(docs) if position is None else texts_of(docs, position.alias("position"))
-    carried = texts.drop("text").schema
-
-    def cut(batch: pa.RecordBatch) -> Sequence:
-        ids, bounds = encode(batch["text"], tokenizer_path, end_id)
-        counts = -(-np.diff(bounds) // capacity)
-        row, piece = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
-        cuts = np.append(bounds[row] + piece * capacity, len(ids))
-        of_document = [batch[name].take(row) for name in carried.names]
-        return *of_document, piece, piece * capacity, np.diff(cuts), binary_column(ids, cuts)
+    return map_texts(texts_of(docs), lambda batch: _cut(batch, tokenizer_path, end_id, capacity).columns, _PIECES)
 
-    added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    return map_texts(texts, cut, StructType([*carried, *added]))
 
+def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_384) -> DataFrame:
+    """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0, in no particular order.
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_pool: int = 16_384, order: str | None = None
-) -> DataFrame:
-    """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
-
-    Pieces are dealt into pools, which are packed side by side. Every pool has the corpus's mix of
-    lengths, so the split costs about half a sequence per pool. Equal lengths are placed in order of id.
+    Pieces are dealt by hash into pools, which are packed side by side. Every pool has the corpus's mix of lengths,
+    so the split costs about half a sequence per pool. Equal lengths are placed in order of id. No rows give no rows.
 
     Args:
         pieces: Rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
             carried along; any called ``sequence_id`` or ``offset`` is replaced.
-        order: A column that gives the training order, such as the ``position`` in a mix; nulls come first. Each
-            pool is then a run of consecutive pieces, and sequence ids rise from pool to pool, so the sequences
-            keep that order to within one pool. Without it, pieces are dealt by hash.
     """
     serial = unused_name(pieces, "serial")
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
@@ -91,21 +61,81 @@ def pack(
             sequence, offset = place(members["length"].to_numpy(), capacity)
             yield members[serial], (members["pool"].to_numpy() << 32) + sequence, offset
 
-    # Only lengths go to Python. Token ids and other columns meet their places in a join.
-    dealt = _in_pools(pieces, serial, pieces_per_pool, order)
+    pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
+    pool = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(pools))
+    # Only lengths go to Python. Other columns meet their places in a join.
+    dealt = pieces.select(pool.alias("pool"), serial, "doc_id", "piece", "length")
     schema = f"{serial} long, sequence_id long, offset long"
     return pieces.join(map_groups(dealt, ["pool"], pack_pools, schema, ["doc_id", "piece"]), serial).drop(serial)
 
 
-def _in_pools(pieces: DataFrame, serial: str, pieces_per_pool: int, order: str | None) -> DataFrame:
-    """Each piece's ``pool``, with the columns that placing it takes. Pools are of about equal size."""
-    count, needed = pieces.count(), [serial, "doc_id", "piece", "length"]
-    pools = max(1, math.ceil(count / pieces_per_pool))
-    if order is None or pools == 1:
-        pool = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(pools))
-        return pieces.select(pool.alias("pool"), *needed)
-    ranked = dense_index(pieces.select(F.col(order).alias("order"), *needed), ["order", "piece", serial], "rank")
-    return ranked.select(quotient(F.col("rank"), math.ceil(count / pools)).alias("pool"), *needed)
+def pack_in_order(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, pool_tokens: int = 1 << 19
+) -> DataFrame:
+    """Tokenize and pack documents so that rising sequence ids keep the order in which they are stored.
+
+    A pool is a run of consecutive documents of one file, and ends with the one that reaches ``pool_tokens``. Its
+    sequences are numbered by the mean place of their tokens, and no token leaves it. The task that reads a pool
+    packs it, so neither texts nor ids are shuffled. Rows that come from no Parquet table are first stored as one.
+
+    Returns:
+        The rows of :func:`cut_pieces`, with ``sequence_id`` and ``offset`` as from :func:`pack`.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        pool, split, filled = None, None, 0
+        for batch in text_slices(batches):
+            pieces, pools = _cut(batch, tokenizer_path, end_id, capacity), []
+            firsts = np.append(np.flatnonzero(pieces["piece"].to_numpy() == 0), len(pieces))
+            sizes = np.diff(bounds_of(pieces["length"].to_numpy())[firsts]).tolist()
+            for position, origin, size in zip(batch["position"].to_pylist(), batch["split"].to_pylist(), sizes):
+                if origin != split or filled >= pool_tokens:
+                    pool, split, filled = position, origin, 0
+                pools.append(pool)
+                filled += size
+            for first, stop in itertools.pairwise(run_bounds(np.array(pools))):
+                yield pools[first], pieces.slice(firsts[first], firsts[stop] - firsts[first])
+
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for pool, members in itertools.groupby(runs(batches), key=lambda run: run[0]):
+            pieces = pa.concat_batches([part for _, part in members])
+            lengths = pieces["length"].to_numpy()
+            sequence, offset = place(lengths, capacity)
+            if sequence.max() >> _POOL_BITS:
+                raise ValueError(f"A pool has over 2**{_POOL_BITS} sequences; raise capacity or lower pool_tokens")
+            middles = np.bincount(sequence, lengths * (lengths.cumsum() - lengths / 2)) / np.bincount(sequence, lengths)
+            number = np.argsort(np.argsort(middles, kind="stable"))
+            yield *pieces.columns, (pool << _POOL_BITS) + number[sequence], offset
+
+    return map_batches(_as_stored(docs), pack_pools, f"{_PIECES}, sequence_id long, offset long")
+
+
+def _cut(batch: pa.RecordBatch, tokenizer_path: str, end_id: int, capacity: int) -> pa.RecordBatch:
+    ids, bounds = encode(batch["text"], tokenizer_path, end_id)
+    counts = -(-np.diff(bounds) // capacity)
+    row, piece = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
+    cuts = np.append(bounds[row] + piece * capacity, len(ids))
+    places = {"doc_id": batch["doc_id"].take(row), "piece": piece, "start": piece * capacity}
+    return pa.record_batch({**places, "length": np.diff(cuts), "ids": binary_column(ids, cuts)})
+
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """The texts with their ``position`` among the rows of all files, and the ``split`` of a file that holds them."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+        texts = texts_of(docs, *[origin[name].alias(name) for name in ("file_path", "file_block_start", "row_index")])
+    except AnalysisException:
+        return _as_stored(materialize(texts_of(docs)))
+    # One row per file, like the listing that Spark itself holds.
+    files = sorted(texts.groupBy("file_path").agg(F.max("row_index") + 1).collect())
+    rows_before = zip([path for path, _ in files], itertools.accumulate([size for _, size in files], initial=0))
+    starts = F.broadcast(small_frame(docs.sparkSession, rows_before, "file_path string, rows_before long"))
+    return texts.join(starts, "file_path").select(
+        "doc_id",
+        "text",
+        (F.col("rows_before") + F.col("row_index")).alias("position"),
+        F.array("rows_before", "file_block_start").alias("split"),
+    )
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -1,29 +1,36 @@
 """Each corpus operator applied to a folder of tables, with the settings used in production.
 
 The folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, toxic)`` and
-``embeddings(vec_id, embedding)`` as Parquet.
+``embeddings(vec_id, embedding, label)`` as Parquet.
 """
 
+import itertools
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.exact_search import exact_top_k
+from lossbook.llm.hard_negatives import mine_hard_negatives
 from lossbook.llm.language_id import LanguageModel
-from lossbook.llm.mixing import mix_sources
+from lossbook.llm.mixing import Weights, mix_sources
 from lossbook.llm.near_dedup import near_duplicates
-from lossbook.llm.packing import cut_pieces, pack
+from lossbook.llm.packing import cut_pieces, pack, pack_in_order
 from lossbook.llm.quantised_search import nearest_neighbours
 from lossbook.llm.secret_scan import BASE_KINDS, find_secrets
+from lossbook.llm.source_audit import audit_sources
 from lossbook.llm.substring_dedup import dedup_substrings
+from lossbook.llm.suffix_dedup import remove_repeats
 from lossbook.llm.token_shards import TokenShards
 from lossbook.llm.tokenizing import tokenizer_file
 from lossbook.llm.toxicity import ToxicityModel
 from lossbook.llm.vector_tiles import is_finite_vector
+from lossbook.sources.files import exists, join_path
 from lossbook.sources.inputs import input_path
 from lossbook.sources.workspace import job_folder
 
+_PACKING_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of the folder."""
@@ -39,10 +46,14 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _in_whole_256ths(embeddings: DataFrame) -> DataFrame:
+    finite = embeddings.where(is_finite_vector(F.col("embedding")))
+    return finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector, exactly, on components in whole 256ths."""
-    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
-    vectors = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    vectors = _in_whole_256ths(read_table(spark, data_dir, "embeddings"))
     return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -52,20 +63,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
-def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mix that tempers the large sources."""
-    return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+def mixing_schedule(
+    spark: SparkSession, data_dir: str, *, weights: Weights | None = None, budget: int | None = None
+) -> DataFrame:
+    """Where each part of every document lies in a mix of the sources at target weights.
+
+    Weights and budget are in characters. By default, the large sources are held back and nothing is left out.
+    """
+    return mix_sources(read_table(spark, data_dir, "documents"), weights, budget)
 
 
-def training_pieces(docs: DataFrame, position: Column | None = None) -> DataFrame:
-    """The documents as pieces of at most 4096 token ids, each with a checksum."""
-    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, position=position)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents, in their stored order, as pieces of token ids that are placed in sequences of 4096."""
+    return pack_in_order(docs, tokenizer_file(_PACKING_TOKENIZER), end_id=1).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 4096 tokens, without its ids."""
-    return pack(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+    """Where each piece of the documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(_PACKING_TOKENIZER), end_id=1)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +99,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_token_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write all documents as token shards, and read back each one's position, length and checksum."""
+    """Write all documents as token shards, and read back each one's position, length and checksum.
+
+    Each run into the same ``output_dir`` writes the next numbered edition, and leaves the earlier ones alone.
+    """
     docs, folder = read_table(spark, data_dir, "documents"), job_folder(spark, output_dir, "token_shards")
-    shards = TokenShards.write(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    editions = (join_path(folder, f"edition-{number}") for number in itertools.count(1))
+    path = next(edition for edition in editions if not exists(spark, edition))
+    shards = TokenShards.write(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -117,6 +138,33 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, the other sources by their divergence, and its 200 most overused terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), top_terms=200, least_docs=3)
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur twice, with a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector and its five best positives, ten negatives that score 30% to 90% as high."""
+    vectors, is_anchor = _in_whole_256ths(embeddings), F.col("vec_id") % 100 == 0
+    return mine_hard_negatives(vectors, is_anchor, positives=5, negatives=10, band_percent=(30, 90))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, by the labels of the embeddings."""
+    return hard_negatives_of(read_table(spark, data_dir, "embeddings"))
+
+
 ALL = (
     top_inner_products,
     nearest_vectors,
@@ -128,4 +176,7 @@ ALL = (
     remove_repeated_passages,
     group_near_duplicates,
     scan_secrets,
+    source_divergence,
+    remove_repeated_bytes,
+    hard_negatives,
 )

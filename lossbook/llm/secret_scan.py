@@ -96,6 +96,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     All rows and other columns are kept, also with null or repeated ids. A null text has no secrets. Spans
     of different kinds may overlap, but a weak candidate that lies inside a stand-alone match is left out.
+    No rows give no rows.
     """
     key = unused_name(docs, "document")
     keyed = docs.drop("secrets").withColumn(key, F.concat_ws(":", F.col("doc_id"), F.xxhash64("text")))
@@ -111,6 +112,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return keyed.join(per_document, key, "left").withColumn("secrets", F.coalesce("secrets", F.array())).drop(key)
 
 
+def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
+    """The rows of :func:`find_secrets`, with the secrets in their ``text`` masked.
+
+    A text in which no pattern matches stays in the task that read it. Only the others go through the joins.
+    """
+
+    def has_match(lowered: Column) -> Column:
+        matches = [_worthwhile(kind, lowered) & F.col("text").rlike(kind.pattern) for kind in KINDS]
+        return functools.reduce(operator.or_, matches)
+
+    # Bound by a lambda, the text is put into lower case once. A filter would repeat that for every keyword.
+    suspect = F.exists(F.array(F.lower("text")), has_match).eqNullSafe(True)
+    scanned = find_secrets(materialize(docs.where(suspect)))
+    clean = docs.where(~suspect).drop("secrets").withColumn("secrets", F.array())
+    return scanned.withColumn("text", masked(F.col("text"), F.col("secrets"), mask)).union(clean)
+
+
 def masked(text: Column, secrets: Column, mask: str = MASK) -> Column:
     """The text with each stretch of overlapping secrets replaced by one mask."""
     # With starts and ends sorted apart, what lies between an end and the next start is in no span.
@@ -128,12 +146,16 @@ def masked(text: Column, secrets: Column, mask: str = MASK) -> Column:
     return F.when(F.size(secrets) > 0, F.transform(F.array(F.encode(text, "UTF-32")), around)[0]).otherwise(text)
 
 
+def _worthwhile(kind: Kind, lowered: Column) -> Column:
+    """Whether a text has one of a kind's keywords. Looking for them is many times cheaper than running a pattern."""
+    return functools.reduce(operator.or_, map(lowered.contains, kind.keywords or [""]))
+
+
 def _parts(texts: DataFrame) -> DataFrame:
     """Every match with its ``start``, ``end`` and ``scope``, and whether a stand-alone match has ``covered`` it."""
 
     def matches(kind: Kind) -> Column:
-        # Looking for a keyword is many times cheaper than running a pattern.
-        worthwhile = functools.reduce(operator.or_, map(F.col("lowered").contains, kind.keywords or [""]))
+        worthwhile = _worthwhile(kind, F.col("lowered"))
         return F.when(worthwhile, F.regexp_extract_all("text", F.lit(kind.pattern), 0)).otherwise(F.array())
 
     def of_kind(values: list[str]) -> Column:

@@ -59,7 +59,7 @@ class TokenShards:
 
         Every row is written: null ids come first, and rows that share an id follow in order of text. A
         document is never split, so a shard passes ``shard_tokens`` by up to its last document. The tokenizer
-        file must be at ``tokenizer_path`` on every executor.
+        file must be at ``tokenizer_path`` on every executor. Other columns are ignored, and no rows give no shards.
         """
         in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 

@@ -53,7 +53,7 @@ def search_in_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: T
 
     Both sides have ``vec_id`` and ``embedding``. Rows with a null id or without a finite vector take no part.
     Of rows that share an id, the smallest vector counts. Shorter vectors are padded with zeros. Scores are
-    longs if both sides hold integers, else doubles.
+    longs if both sides hold integers, else doubles. Other columns are ignored, and an empty side gives no rows.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.

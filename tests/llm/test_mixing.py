@@ -3,121 +3,141 @@
 import itertools
 import math
 import random
-import statistics
 from collections import Counter
 from fractions import Fraction
 
-from hypothesis import given
+import numpy as np
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lossbook.llm import mixing
-from lossbook.llm.mixing import earliest_deadline_first, mix_sources
+from lossbook.llm.mixing import in_mix_order, mix_sources
+from lossbook.llm.pfair import Fluid, Stream, schedule_blocks
 from lossbook.operators.frames import small_frame
 
+STREAMS = st.lists(st.builds(Stream, st.integers(1, 40), st.integers(1, 12), st.integers(1, 3)), min_size=1, max_size=6)
+
 
 def documents(spark, rows):
     return small_frame(spark, rows, "doc_id long, source string, text string").repartition(3)
 
 
+def one_letter_documents(spark, supply: dict):
+    return documents(spark, [(key, name, "x") for key, name in enumerate(Counter(supply).elements())])
+
+
 def slot_by_slot(weights: dict, supply: dict) -> list:
+    def time(name, blocks: int) -> Fraction:
+        return sum(min(supply[other], Fraction(blocks) * weights[other] / weights[name]) for other in weights)
+
     done, order = Counter(), []
-    while True:
-        released = [name for name, weight in weights.items() if math.floor(done[name] / weight) <= len(order)]
-        chosen = min(released, key=lambda name: math.ceil((done[name] + 1) / weights[name]))
-        if done[chosen] == supply[chosen]:
-            return order
-        done[chosen] += 1
-        order.append(chosen)
-
-
-def tempered(supply: dict) -> dict:
-    median = statistics.median_high(supply.values())
-    return {name: min(blocks, math.isqrt(blocks * median)) for name, blocks in supply.items()}
-
-
-@given(st.lists(st.integers(0, 60), min_size=1, max_size=12))
-def test_no_stream_is_ever_a_block_off_its_share(parts):
-    done = Counter()
-    for slots, (stream, block) in enumerate(earliest_deadline_first(parts), 1):
-        assert block == done[stream]
-        done[stream] += 1
-        assert all(abs(done[other] * sum(parts) - part * slots) < sum(parts) for other, part in enumerate(parts))
-
-
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 5)), min_size=1, max_size=8), st.integers(1, 90))
-def test_streams_order_their_members_as_single_sources_from_any_slot_on(streams, step):
-    parts, members = zip(*streams)
-    singles = [(stream, member) for stream, count in enumerate(members) for member in range(count)]
-    by_source = [(*singles[at], block) for at, block in earliest_deadline_first([parts[own] for own, _ in singles])]
-    order = [(stream, block * members[stream] + member) for stream, member, block in by_source]
-    done = [0] * len(parts)
-    for start in range(0, len(order), step):
-        assert list(itertools.islice(earliest_deadline_first(parts, members, done), step)) == order[start:][:step]
-        done = mixing.turns_before(min(start + step, len(order)), parts, members, done)
-
-
-def test_given_weights_give_the_slot_by_slot_order(spark):
-    weights = {"web": Fraction(55, 100), None: Fraction(30, 100), "code": Fraction(15, 100)}
-    supply = {"web": 600, None: 100, "code": 200, "unwanted": 5}
-    docs = documents(spark, [(key, name, "x") for key, name in enumerate(Counter(supply).elements())])
-    mixed = mix_sources(docs, {**weights, "absent": 1}, size=F.lit(1), block_size=1).orderBy("slot").collect()
-
-    taken = [row for row in mixed if row.in_mix]
-    assert [row.source for row in taken] == slot_by_slot(weights, supply)
-    assert [row.slot for row in taken] == list(range(len(taken)))
-    assert all(
-        row.release <= row.slot < row.deadline and row.target_weight == float(weights[row.source]) for row in taken
-    )
-    assert len(mixed) == 905 and {row.slot for row in mixed if row.source == "unwanted"} == {None}
-
-
-def test_by_default_a_hot_source_is_tempered_whatever_the_partitioning(spark, configure):
+    while live := [name for name in weights if done[name] < supply[name]]:
+        released = [name for name in live if math.floor(time(name, done[name])) <= len(order)]
+        order.append(min(released, key=lambda name: math.ceil(time(name, done[name] + 1))))
+        done[order[-1]] += 1
+    return order
+
+
+def fluid_shares(weights: np.ndarray, supply: np.ndarray, source: int, times: np.ndarray) -> np.ndarray:
+    corners = np.minimum(supply, np.sort([0, *(supply / weights)])[:, None] * weights)
+    return np.interp(times, corners.sum(axis=1), corners[:, source])
+
+
+@settings(deadline=None)
+@given(STREAMS)
+def test_streams_take_their_turns_as_single_sources_would_and_are_never_a_block_off(streams):
+    singles = {(number, member): one for number, one in enumerate(streams) for member in range(one.members)}
+    weights, supply = ({name: one[field] for name, one in singles.items()} for field in (0, 1))
+    turns = Fluid(streams).earliest_deadline_first([0] * len(streams))
+    order = [(number, turn % streams[number].members) for number, turn, *_ in turns]
+    assert order == slot_by_slot(weights, supply)
+    for source, name in enumerate(singles):
+        arrays = (np.array(list(values.values())) for values in (weights, supply))
+        due = fluid_shares(*arrays, source, np.arange(1, len(order) + 1))
+        assert np.abs(np.cumsum([taken == name for taken in order]) - due).max() < 1 - 1e-9
+
+
+@settings(deadline=None)
+@given(STREAMS, st.integers(1, 30))
+def test_a_run_can_start_at_any_slot(streams, step):
+    fluid = Fluid(streams)
+    order = list(fluid.earliest_deadline_first([0] * len(streams)))
+    for start in range(step, len(order), step):
+        done = fluid.turns_before(start, {stream: room for stream, _, room in fluid.rooms(0, start)})
+        assert list(itertools.islice(fluid.earliest_deadline_first(done), step)) == order[start:][:step]
+
+
+def test_runs_in_separate_tasks_give_the_order_of_a_single_pass(spark):
+    chance = random.Random(0)
+    streams = [Stream(chance.choice([1, 3, 50, 900]), chance.randint(1, 200), chance.randint(1, 4)) for _ in range(12)]
+    order = Fluid(streams).earliest_deadline_first([0] * 12)
+    firsts = np.cumsum([0, *[stream.members for stream in streams]])
+    expected = [
+        (firsts[number] + turn % streams[number].members, turn // streams[number].members, *window, slot)
+        for slot, (number, turn, *window) in enumerate(order)
+    ]
+    assert schedule_blocks(spark, streams, run_slots=17).orderBy("slot").collect() == expected
+
+
+def test_lopsided_weights_stay_within_a_block_over_a_million_slots(spark):
+    weights, supply = np.array([10**6, 10**7, 11]), np.array([100_000, 900_000, 5])
+    streams = [Stream(int(weight), int(blocks)) for weight, blocks in zip(weights, supply)]
+    order = schedule_blocks(spark, streams).toArrow().sort_by("slot")
+    assert np.array_equal(order["slot"], np.arange(supply.sum()))
+    for source in range(3):
+        due = fluid_shares(weights, supply, source, np.arange(1, len(order) + 1))
+        assert np.abs(np.cumsum(order["member"].to_numpy() == source) - due).max() < 1
+
+
+def test_given_weights_give_the_slot_by_slot_order_up_to_the_budget(spark):
+    weights = {"web": 0.55, None: 0.3, "code": 0.15, "rare": 1e-6}
+    supply = {"web": 300, None: 50, "code": 100, "rare": 3, "unwanted": 5}
+    docs, given_weights = one_letter_documents(spark, supply), {**weights, "absent": 1, "unwanted": 0}
+    mixed = mix_sources(docs, given_weights, budget=400, block_size=1).orderBy(F.asc_nulls_last("slot")).collect()
+
+    expected = slot_by_slot({name: Fraction(str(weight)) for name, weight in weights.items()}, supply)
+    assert [row.source for row in mixed] == expected + ["unwanted"] * 5
+    assert [row.in_mix for row in mixed] == [True] * 400 + [False] * 58
+    assert all(row.release <= row.slot == slot < row.deadline for slot, row in enumerate(mixed[:453]))
+    assert all(math.isclose(row.target_weight, weights[row.source] / 1.000001) for row in mixed[:453])
+    whole = in_mix_order(docs, given_weights, budget=400, block_size=1).collect()
+    assert [row.doc_id for row in whole] == [row.doc_id for row in mixed[:400]]
+
+
+def test_long_documents_are_cut_so_that_the_bound_holds_in_characters(spark, configure):
     chance = random.Random(0)
-    names = ["hot"] * 8000 + ["a", "b", "c", "d"] * 500 + [f"site{number}" for number in range(300)]
-    docs = documents(spark, [(key, name, "x" * chance.randrange(200)) for key, name in enumerate(names)])
+    names = ["hot"] * 2000 + ["a", "b", "c"] * 200
+    lengths = [chance.choice([0, 40, 200, 5000]) for _ in names]
+    docs = documents(spark, [(key, name, "x" * length) for key, (name, length) in enumerate(zip(names, lengths))])
     mixed = mix_sources(docs, block_size=500).orderBy("position").collect()
 
-    kept = Counter(row.source.rstrip("0123456789") for row in mixed if row.in_mix)
-    sizes = Counter()
+    covered, served = Counter(), Counter()
     for row in mixed:
-        assert row.block == sizes[row.source] // 500
-        sizes[row.source] += max(len(row.text), 1)
-    quotas = tempered({name: math.ceil(size / 500) for name, size in sizes.items()})
-    assert kept["site"] == 300 and all(row.in_mix == (row.block < quotas[row.source]) for row in mixed)
-    assert len({row.position for row in mixed}) == len(names)
-    configure({"spark.sql.shuffle.partitions": "31"})
+        assert row.start == covered[row.doc_id] and row.block == served[row.source] // 500
+        covered[row.doc_id] += row.length
+        served[row.source] += row.length
+    assert covered == {key: max(length, 1) for key, length in enumerate(lengths)}
+    supply, slots = np.ceil(np.array(list(served.values())) / 500), [row.slot for row in mixed]
+    for source, name in enumerate(served):
+        taken = np.bincount(slots, [row.length * (row.source == name) for row in mixed]).cumsum()
+        due = 500 * fluid_shares(np.sqrt(supply), supply, source, np.arange(1, len(taken) + 1))
+        assert np.abs(taken - due).max() < 500
+    configure({"spark.sql.shuffle.partitions": "13"})
     assert mix_sources(docs.repartition(5), block_size=500).orderBy("position").collect() == mixed
 
 
-def test_every_source_of_a_long_tail_has_its_own_weight_and_deadlines(spark, at_scale):
-    supply = {"hot": 2900} | {f"mid{at}": 86 for at in range(20)} | {f"site{at}": 2 for at in range(2000)}
-    docs = documents(spark, [(key, name, "x") for key, name in enumerate(Counter(supply).elements())])
-    taken = mix_sources(docs, block_size=1).where("in_mix").orderBy("slot").collect()
-
-    quotas, period = tempered(supply), len(taken)
-    assert sum(row.source.startswith("site") for row in taken) == 4000
-    assert Counter(row.source for row in taken) == quotas and (quotas["hot"], quotas["mid0"]) == (76, 13)
-    for slot, row in enumerate(taken):
-        weight = Fraction(quotas[row.source], period)
-        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
-        assert row.release <= row.slot == slot < row.deadline and row.target_weight == float(weight)
+def test_tiny_sources_have_their_own_deadlines_and_cost_the_others_nothing(spark, at_scale):
+    supply = {"web": 10_000, "books": 10_000} | {f"site{number}": 1 for number in range(2000)}
+    mixed = mix_sources(one_letter_documents(spark, supply), block_size=1).where("in_mix").orderBy("slot").collect()
+    assert Counter(row.source for row in mixed) == supply
+    assert all(row.release <= row.slot == slot < row.deadline for slot, row in enumerate(mixed))
+    assert all(math.isclose(row.target_weight, math.sqrt(supply[row.source]) / 2200) for row in mixed)
 
 
 def test_odd_rows_all_get_a_place(spark):
     rows = [(None, None, None), (1, "a", ""), (1, "a", ""), (2, "a", "y" * 100_000), (None, "", "z")]
-    docs = documents(spark, rows).withColumns({name: F.lit("own") for name in ("slot", "size", "stream", "_mix_0")})
+    docs = documents(spark, rows).withColumns({name: F.lit("own") for name in ("slot", "size", "_identity_0")})
     mixed = mix_sources(docs).collect()
-    assert len({row.position for row in mixed}) == 5 and {(row.size, row.stream) for row in mixed} == {("own", "own")}
+    assert len({row.position for row in mixed}) == len(mixed) and sum(row.length for row in mixed) == 100_004
+    assert Counter(in_mix_order(docs).collect()) == Counter(docs.collect())
     assert mix_sources(documents(spark, [])).isEmpty()
-
-
-def test_quotas_stay_exact_in_a_corpus_of_many_blocks(spark):
-    supply = {"hot": 90_001, "large": 50_001, "median": 30_001, "small": 20_003, "tiny": 302}
-    rows = small_frame(spark, supply.items(), "source string, blocks long")
-    docs = rows.select(F.explode(F.sequence(F.lit(1), "blocks")).alias("doc_id"), "source", F.lit("x").alias("text"))
-    taken = mix_sources(docs, block_size=1).where("in_mix").select("source", "slot").toArrow().sort_by("slot")
-
-    quotas, names, order = tempered(supply), list(supply), taken["source"].to_pylist()
-    assert Counter(order) == quotas and taken["slot"].to_pylist() == list(range(len(order)))
-    assert order == [names[stream] for stream, _ in earliest_deadline_first(list(quotas.values()))]

@@ -1,13 +1,14 @@
 """Each stage's decisions reach the next. The credential here is made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from lossbook.operators.frames import small_frame
-from tests.llm.corpora import SYLLABLES, prose
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, prose
 from tests.support import keyed
 
 pytestmark = pytest.mark.usefixtures("tokenizers_at_hand")
@@ -15,12 +16,22 @@ pytestmark = pytest.mark.usefixtures("tokenizers_at_hand")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, slot string, secrets string"
 
 
+def documents(spark, rows):
+    full = [(key, text, lang, source, len(text or ""), "own", "own", "own") for key, text, lang, source in rows]
+    return small_frame(spark, full, SCHEMA)
+
+
+@pytest.fixture
+def odd_docs(spark):
+    secret = (7, "word " * 30_000 + "password=madeup1", "aa", "a")
+    return documents(spark, [*[(None, text, None, None) for text in ODD_TEXTS], secret, secret, (7, "x", "aa", "")])
+
+
 @pytest.fixture
 def run(spark, tmp_path):
-    def all_results(rows) -> dict:
-        full = [(key, text, lang, source, len(text or ""), "own", "own", "own") for key, text, lang, source in rows]
-        small_frame(spark, full, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-        corpus_pipeline.run(spark, str(tmp_path), output_dir=str(tmp_path))
+    def all_results(rows, **options) -> dict:
+        documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+        corpus_pipeline.run(spark, str(tmp_path), output_dir=str(tmp_path), **options)
         return {
             name: spark.read.parquet(str(tmp_path / "corpus_pipeline" / name)) for name, _ in corpus_pipeline.STAGES
         }
@@ -44,7 +55,7 @@ def test_every_stage_takes_effect(run):
         (None, prose(chance, 50), "aa", "a"),
         clean[1],
     ]
-    results = run(clean + odd)
+    results = run(clean + odd, mixing={"weights": {"hot": 1, "a": 1, "b": 1, "c": 1, None: 0.01}})
 
     *passing, packed = results.values()
     assert all(docs.schema == StructType.fromDDL(SCHEMA) for docs in passing)
@@ -57,8 +68,31 @@ def test_every_stage_takes_effect(run):
     assert all(
         row == scanned[key] and row["score"] == row["slot"] == row["secrets"] == "own" for key, row in mixed.items()
     )
-    assert 130 < sum(key < 450 for key in mixed) < 170 and set(mixed) >= {*range(450, 600), 603, 604}
+    assert set(mixed) == set(scanned)
     assert {doc_id for doc_id, _ in keyed(packed, "doc_id", "piece")} == set(mixed)
+    trained_first = [piece.doc_id for piece in packed.orderBy("sequence_id", "offset").take(160)]
+    assert 30 < sum(key < 450 for key in trained_first) < 50
+
+
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark):
+    docs = documents(spark, [(key, text, None, "a") for key, text in enumerate(ODD_TEXTS)])
+    assert [row.doc_id for row in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [3, 5, 6, 7]
+
+
+def test_masking_alone_keeps_every_odd_row(spark, odd_docs):
+    expected = [tuple(row) for row in odd_docs.collect()]
+    expected[-3:-1] = [(7, "word " * 30_000 + "[SECRET]", "aa", "a", 150_008, "own", "own", "own")] * 2
+    assert Counter(map(tuple, corpus_pipeline.mask_credentials(spark, odd_docs, "").collect())) == Counter(expected)
+
+
+def test_mixing_alone_keeps_every_odd_row(spark, odd_docs):
+    assert Counter(corpus_pipeline.mix_to_weights(spark, odd_docs, "").collect()) == Counter(odd_docs.collect())
+
+
+def test_packing_alone_places_every_odd_row(spark, odd_docs):
+    packed = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert Counter(piece.doc_id for piece in packed if piece.piece == 0) == {None: len(ODD_TEXTS), 7: 3}
+    assert [piece.length for piece in packed].count(1) == 3
 
 
 def test_an_empty_table_passes_through(run):

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from lossbook.llm import queries, tokenizing
-from lossbook.llm.packing import assemble, cut_pieces, pack, place, stored_position
+from lossbook.llm.packing import assemble, cut_pieces, pack, pack_in_order, place
 from lossbook.llm.token_shards import Shard, TokenShards
 from lossbook.llm.tokenizing import encode, tokenizer_file
 from lossbook.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("tokenizers_at_hand")
 
@@ -72,17 +73,37 @@ def test_large_pieces_pair_up_and_small_ones_take_the_tightest_gap():
         place(np.array([101]), 100)
 
 
-def test_sequences_follow_the_stored_order_pool_by_pool(spark, tmp_path):
+@given(st.lists(st.integers(1, 60), max_size=60))
+def test_every_piece_goes_where_a_search_of_all_sequences_would_put_it(lengths):
+    fills, expected = [], {}
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        fitting = [number for number, fill in enumerate(fills) if fill + lengths[piece] <= 60]
+        number = max(fitting, key=lambda number: (fills[number], -number), default=len(fills))
+        fills += [0] * (number == len(fills))
+        expected[piece] = number, fills[number]
+        fills[number] += lengths[piece]
+    assert dict(enumerate(zip(*place(np.array(lengths, int), 60)))) == expected
+
+
+def test_sequences_follow_the_stored_order_without_a_shuffle(spark, tmp_path):
     # Later files are larger, so Spark reads them first.
     chance, path = random.Random(0), str(tmp_path / "ordered")
-    docs = corpus(spark, [(-key, prose(chance, key // 10)) for key in range(400)]).withColumn("_metadata", F.lit(0))
-    docs.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(path)
-    unstored = spark.range(400).select((-F.col("id")).alias("doc_id"), F.lit("kaki").alias("text"))
+    texts = [prose(chance, key // 10) for key in range(400)]
+    docs = corpus(spark, [(-key, text) for key, text in enumerate(texts)]).withColumn("_metadata", F.lit(0))
+    unstored = docs.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    unstored.write.parquet(path)
+    ids = whole_ids(tokenizer_file(WORDS), texts, 1)
+    before = np.cumsum([0, *map(len, ids)])
 
     for rows in (spark.read.parquet(path), unstored):
-        pieces = cut_pieces(rows, tokenizer_file(WORDS), end_id=1, position=stored_position(rows))
-        packed = pack(pieces, pieces_per_pool=50, order="position").orderBy("sequence_id", "offset")
-        assert [-row.doc_id // 50 for row in packed.collect()] == [key // 50 for key in range(400)]
+        packed = pack_in_order(rows, tokenizer_file(WORDS), end_id=1, capacity=64, pool_tokens=500)
+        assert "partitioning" not in physical_plan(packed)
+        layout, reached = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset)), 0
+        for piece in layout:
+            assert piece.ids == as_bytes(ids[-piece.doc_id][piece.start :][:64])
+            assert abs(before[-piece.doc_id] + piece.start - reached) < 500 + max(map(len, ids))
+            reached += piece.length
+        assert reached == before[-1] and assert_gapless(layout, 64) < 1.2 * reached / 64
 
 
 def test_packed_sequences_hold_every_row_whole(spark):
