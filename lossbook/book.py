@@ -1,19 +1,36 @@
 """The book: the raw tables as they stand at a valuation date."""
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.basis import VALUATION_DATE
+from lossbook.operators.buckets import HOT_POLICY
 from lossbook.operators.claims import enrich_claims, value_claims
 from lossbook.operators.metric_view import MetricView
 from lossbook.operators.policies import enrich_policies, map_region, premium_schedule, value_policies
 from lossbook.operators.views import mv_claims, mv_portfolio
-from lossbook.sources import published
-from lossbook.sources.inputs import read_input
+from lossbook.sources.catalog import Namespace
+from lossbook.sources.inputs import MissingColumnsError, read_input
+from lossbook.sources.published import Edition
+
+# What a job's data folder begins with if it names a schema instead.
+CATALOG_PREFIX = "catalog:"
+
+# The columns that reports rely on in the tables of a published book.
+PUBLISHED_COLUMNS = {
+    "customers": "customer_id customer_name industry segment country region",
+    "policies": """policy_id customer_id line_of_business product underwriting_year inception_date written_premium
+        earned_premium commission_amount other_expense_amount broker country region policy_status""",
+    "claims": """claim_id policy_id line_of_business loss_date report_date loss_year cause_of_loss claim_status paid_loss
+        case_reserve incurred_loss recovery_amount net_incurred_loss large_loss_flag claim_handler country region""",
+    "premiums": "policy_id line_of_business region earned_month earned_premium_month",
+}
+# Input tables that go by another name once published.
+_PUBLISHED_NAMES = {"insureds": "customers"}
 
 
 @dataclass(frozen=True)
@@ -31,14 +48,52 @@ class Book:
     valuation_date: date = VALUATION_DATE
 
     @staticmethod
-    def open(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> "Book":
-        """The book over a folder of input tables, or over the folder of a book that has been published."""
-        valued_at = published.valuation_date(spark, data_dir)
-        if valued_at is None:
-            return Book(functools.cache(functools.partial(read_input, spark, data_dir)), valuation_date)
-        if valued_at != valuation_date:
-            raise ValueError(f"The book in {data_dir} is valued at {valued_at}, not at {valuation_date}")
-        return PublishedBook(functools.cache(functools.partial(published.read_table, spark, data_dir)), valuation_date)
+    def open(spark: SparkSession, source: "str | Book", valuation_date: date = VALUATION_DATE) -> "Book":
+        """The book in a folder of input tables, in the folder of a published book, or in ``catalog:<schema>``."""
+        book = _stored_book(spark, source)
+        if book is None:
+            return Book(functools.cache(functools.partial(read_input, spark, source)), valuation_date)
+        if book.valuation_date != valuation_date:
+            raise ValueError(f"The book is valued at {book.valuation_date}, not at {valuation_date}")
+        return book
+
+    @staticmethod
+    def in_catalog(
+        spark: SparkSession,
+        schema: str | None = None,
+        tables: Mapping[str, str] | None = None,
+        valuation_date: date | None = None,
+    ) -> "Book":
+        """The published book in a schema, which becomes the session's current one; by default, in that.
+
+        Args:
+            tables: Other names, of one, two or three parts, for any of the four tables.
+            valuation_date: By default, the date that was recorded when the schema's book was built.
+
+        Raises:
+            MissingColumnsError: Naming every table and column that is missing.
+        """
+        if schema is not None:
+            spark.catalog.setCurrentDatabase(schema)
+        namespace = Namespace.open(spark, spark.catalog.currentDatabase())
+        namespace.catch_up()
+        names, faults = {name: name for name in PUBLISHED_COLUMNS} | dict(tables or {}), []
+        for role, name in names.items():
+            if role not in PUBLISHED_COLUMNS:
+                faults.append(f"a book has no {role}")
+            elif not spark.catalog.tableExists(name):
+                faults.append(f"there is no table {name}")
+            elif missing := set(PUBLISHED_COLUMNS[role].split()) - set(map(str.lower, spark.table(name).columns)):
+                faults.append(f"{name} lacks the columns {', '.join(sorted(missing))}")
+        if faults:
+            raise MissingColumnsError("; ".join(faults))
+        found = {role: spark.table(name) for role, name in names.items()}
+
+        def read(name: str) -> DataFrame:
+            role = _PUBLISHED_NAMES.get(name, name)
+            return found[role] if role in found else namespace.read_table(name)
+
+        return PublishedBook(read, valuation_date or namespace.edition().valued_at or VALUATION_DATE)
 
     def customers(self) -> DataFrame:
         """The insureds with their sales region."""
@@ -90,7 +145,25 @@ class PublishedBook(Book):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of an input folder or of a published book, for jobs that do not depend on a valuation date."""
-    return Book.open(spark, data_dir, published.valuation_date(spark, data_dir) or VALUATION_DATE).raw(name)
+    book = _stored_book(spark, data_dir)
+    return read_input(spark, data_dir, name) if book is None else book.raw(name)
+
+
+def _stored_book(spark: SparkSession, source: str | Book) -> Book | None:
+    """The book that a source stands for, unless it is a folder of input tables."""
+    if isinstance(source, Book):
+        return source
+    if str(source).startswith(CATALOG_PREFIX):
+        return Book.in_catalog(spark, source.removeprefix(CATALOG_PREFIX))
+    edition = Edition.current(spark, source)
+
+    @functools.cache
+    def read(name: str) -> DataFrame:
+        if stored := edition.tables.get(_PUBLISHED_NAMES.get(name, name)):
+            return stored.read(spark, source).drop(HOT_POLICY)
+        raise FileNotFoundError(f"The book in {source} has no table {name}")
+
+    return edition.valued_at and PublishedBook(read, edition.valued_at)
 
 
 def names_region(*texts: str | None) -> bool:

@@ -18,6 +18,7 @@ from lossbook.governance.gold import UnknownKeysError
 from lossbook.job import all_jobs
 from lossbook.operators.metric_view import FieldNameError
 from lossbook.session import build_session
+from lossbook.sources.constraints import NullKeyError
 from lossbook.sources.inputs import MissingColumnsError
 from lossbook.streaming.intake import SettingsChangedError
 
@@ -51,8 +52,10 @@ def _argument(annotation) -> dict:
 def _add_job(commands, name: str, run: Callable) -> None:
     description = inspect.getdoc(run)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    command.add_argument("data_dir", help="folder of the input tables")
-    for parameter in inspect.signature(run).parameters.values():
+    _, source, *options = inspect.signature(run).parameters.values()
+    optional = {} if source.default is source.empty else {"nargs": "?"}
+    command.add_argument("data_dir", help="folder of the input tables; for a report, also catalog:SCHEMA", **optional)
+    for parameter in options:
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag, reading = "--" + parameter.name.replace("_", "-"), _argument(parameter.annotation)
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
@@ -80,7 +83,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] |
     try:
         # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
         report = inspect.unwrap(jobs[name])(build_session(), data_dir, **options)
-    except (FieldNameError, MissingColumnsError, SettingsChangedError, UnknownKeysError) as error:
+    except (FieldNameError, MissingColumnsError, NullKeyError, SettingsChangedError, UnknownKeysError) as error:
         raise SystemExit(f"{name}: {error}") from error
     if save_to:
         report.write.parquet(save_to)

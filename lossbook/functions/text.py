@@ -50,3 +50,8 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, BooleanType):
         return F.when(text.rlike(r"(?i)\A(true|false)\z"), value)
     return value
+
+
+def quoted(name: str) -> str:
+    """A column or table name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.dates import days_until
 from lossbook.functions.values import or_zero
-from lossbook.governance.gold import ASSETS, GOLD_TABLES, VIEW_TABLES, is_certified
+from lossbook.governance.gold import ASSETS, TABLES, VIEW_TABLES, is_certified
 from lossbook.language.glossary import asset_links
-from lossbook.operators.frames import union_all
+from lossbook.operators.frames import small_frame, union_all
 from lossbook.sources.catalog import Description, Namespace
 from lossbook.sources.stored_views import DEFINITION_KEY
 
@@ -24,17 +24,26 @@ def tag_assets(namespace: Namespace, assets: Iterable[str], domain: str, owner:
 
 
 def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date) -> DataFrame:
-    """For each of the book's assets in the schema: tag, size, freshness, terms, certification and comment."""
-    dated_by = {table.name: table.dated_by for table in GOLD_TABLES}
-    dated_by |= {view: dated_by[tables[0]] for view, tables in VIEW_TABLES.items()}
+    """For each of the book's assets in the schema: tag, size, freshness, terms, certification and comment.
+
+    Sizes and dates were counted while the tables were written. Only a table that has changed since is scanned.
+    """
+
+    def extent(name: str) -> DataFrame:
+        # A metric view has one row per row of its first table.
+        table = TABLES[VIEW_TABLES[name][0] if name in VIEW_TABLES else name]
+        if (counted := namespace.statistics(table.name)) and table.dated_by in counted.latest_dates:
+            figures = [(counted.row_count, counted.latest_dates[table.dated_by])]
+            return small_frame(namespace.spark, figures, "row_count long, latest string")
+        return namespace.read_table(table.name).agg(F.count("*"), F.max(table.dated_by)).toDF("row_count", "latest")
 
     def profile(asset: Description) -> DataFrame:
-        latest = F.max(dated_by[asset.name])
-        return namespace.read_table(asset.name).agg(
+        latest = F.col("latest").cast("date")
+        return extent(asset.name).select(
             F.lit(asset.name).alias("asset"),
             F.lit("metric_view" if DEFINITION_KEY in asset.properties else "table").alias("asset_type"),
             F.lit(asset.properties.get("domain")).cast("string").alias("domain"),
-            F.count("*").alias("row_count"),
+            "row_count",
             latest.alias("latest_date"),
             days_until(valuation_date, latest).alias("days_behind"),
             F.lit(is_certified(asset.properties)).alias("certified"),

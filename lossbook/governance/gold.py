@@ -1,30 +1,32 @@
 """The four tables of the published book: writing, describing, validating and certifying them.
 
-Spark's catalog cannot enforce keys. They are recorded as table properties and checked against the
-data, and a table is certified only if it passes.
+Spark's catalog cannot enforce keys. They are recorded as table properties and checked against the data, and a
+table is certified only if it passes. Once a primary key has been found free of nulls, writes refuse them.
 """
 
 import functools
 import logging
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lossbook.basis import Targets
 from lossbook.book import Book, PublishedBook
 from lossbook.functions.money import ratio
 from lossbook.functions.values import sums, total, totals
+from lossbook.governance.keys import Key, foreign_keys, primary_key
+from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, bucket_count, by_bucket, with_hot_policies
 from lossbook.operators.calibration import calibrate_losses
 from lossbook.operators.claims import enrich_claims
-from lossbook.operators.frames import small_frame, union_all
+from lossbook.operators.frames import side_by_side, small_frame, union_all
 from lossbook.operators.policies import enrich_policies, premium_schedule
 from lossbook.operators.quality import CLAIM_AMOUNT_RULES, Rule, check_foreign_key, repeated_keys
-from lossbook.operators.views import CLAIMS, PORTFOLIO
-from lossbook.sources.catalog import Namespace
-from lossbook.sources.published import publishing
+from lossbook.operators.views import CLAIMS, PORTFOLIO, portfolio_over
+from lossbook.sources.catalog import CERTIFIED, Namespace
+from lossbook.sources.published import Layout
 from lossbook.sources.stored_views import save_view
 from lossbook.sources.workspace import report_errors
 
@@ -33,20 +35,6 @@ log = logging.getLogger(__name__)
 DEFAULT_CERTIFIER = "Portfolio Analytics"
 
 
-@dataclass(frozen=True)
-class Key:
-    """A named key on one column. A foreign key has a ``parent`` table with the same column."""
-
-    name: str
-    column: str
-    parent: str | None = None
-
-    def properties(self, kind: str) -> dict[str, str]:
-        """The key as table properties."""
-        parts = {"name": self.name, "column": self.column, "parent": self.parent}
-        return {f"{kind}.{part}": value for part, value in parts.items() if value}
-
-
 @dataclass(frozen=True)
 class GoldTable:
     """What is declared about a published table. ``dated_by`` is the column that tells how fresh it is."""
@@ -59,6 +47,7 @@ class GoldTable:
     foreign_key: Key | None = None
     rules: tuple[Rule, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucketed: bool = False
 
 
 GOLD_TABLES = (
@@ -80,6 +69,7 @@ GOLD_TABLES = (
         primary_key=Key("pk_policies", "policy_id"),
         foreign_key=Key("fk_policy_customer", "customer_id", parent="customers"),
         partition_by=("underwriting_year",),
+        bucketed=True,
     ),
     GoldTable(
         name="claims",
@@ -94,7 +84,8 @@ GOLD_TABLES = (
         },
         foreign_key=Key("fk_claims_policy", "policy_id", parent="policies"),
         rules=CLAIM_AMOUNT_RULES,
-        partition_by=("loss_year",),
+        partition_by=("loss_year", HOT_POLICY),
+        bucketed=True,
     ),
     GoldTable(
         name="premiums",
@@ -103,56 +94,65 @@ GOLD_TABLES = (
         partition_by=("earned_year",),
     ),
 )
+TABLES = {table.name: table for table in GOLD_TABLES}
 
 # The tables that each metric view reads. The first gives the view its grain.
 VIEW_TABLES = {PORTFOLIO.name: ("policies", "claims"), CLAIMS.name: ("claims",)}
-ASSETS = (*[table.name for table in GOLD_TABLES], *VIEW_TABLES)
+ASSETS = (*TABLES, *VIEW_TABLES)
 
 
 class UnknownKeysError(ValueError):
     """The book refers to countries or customers that are not known."""
 
 
-def write_book(namespace: Namespace, book: Book, targets: Targets | None) -> None:
-    """Replace the schema's four tables, with claims calibrated to ``targets`` if any are given."""
+def write_book(namespace: Namespace, book: Book, targets: Targets | None, buckets: int | None = None) -> None:
+    """Replace the schema's four tables together, with claims calibrated to ``targets`` if any are given.
 
-    def write(rows: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-        namespace.write_table(rows, name, partition_by)
-        return namespace.read_table(name)
+    Until all four are written, readers get the earlier book, and a stop leaves it whole. Each table is built from
+    those written before it, so no join is done twice.
 
-    withdraw_certification(namespace)
-    with publishing(namespace.spark, namespace.location, book.valuation_date):
-        write_tables(write, book, targets)
+    Args:
+        buckets: Into how many buckets policies and claims are cut. By default, their size decides.
+    """
+    buckets = buckets or bucket_count(book.raw("policies"), book.raw("claims"))
+    with namespace.replacing(book.valuation_date) as replacement:
 
+        def stored(rows: DataFrame, name: str, probe: DataFrame | None = None) -> DataFrame:
+            rows, layout = arranged(rows, name, buckets, probe)
+            return replacement.write(rows, name, layout)
 
-def write_tables(
-    write: Callable[[DataFrame, str, list[str]], DataFrame], book: Book, targets: Targets | None
-) -> dict[str, DataFrame]:
-    """Hand each table with its partition columns to ``write``, which returns a scan of what it stored.
+        def store_claims() -> None:
+            claims = enrich_claims(book.claims(), policies)
+            if targets is not None:
+                claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
+            stored(claims, "claims", probe=book.claims())
 
-    Each table is built from those written before it, so no join is done twice. The facts are partitioned by
-    the years that reports filter on, and are gathered by year first, so that not every task writes every year.
-    """
-    years = {table.name: list(table.partition_by) for table in GOLD_TABLES}
+        def store_premiums() -> None:
+            # A file of one year's policies earns in two years at most, so the largest table needs no shuffle.
+            schedule = premium_schedule(policies, book.valuation_date)
+            stored(schedule.withColumn("earned_year", F.year("earned_month")), "premiums")
 
-    def stored(rows: DataFrame, name: str, gather: bool = False) -> DataFrame:
-        return write(rows.hint("rebalance", *years[name]) if gather else rows, name, years[name])
+        policies = stored(enrich_policies(book.policies(), stored(book.customers(), "customers")), "policies")
+        side_by_side(store_claims, store_premiums)
+        withdraw_certification(namespace, VIEW_TABLES)
 
-    customers = stored(book.customers(), "customers")
-    policies = stored(enrich_policies(book.policies(), customers), "policies", gather=True)
-    claims = enrich_claims(book.claims(), policies)
-    if targets is not None:
-        claims = calibrate_losses(policies, claims, targets, measured_on=book.claims())
-    claims = stored(claims, "claims", gather=True)
-    # A file of one year's policies earns in two years at most, so the largest table needs no shuffle.
-    schedule = premium_schedule(policies, book.valuation_date).withColumn("earned_year", F.year("earned_month"))
-    return {"customers": customers, "policies": policies, "claims": claims, "premiums": stored(schedule, "premiums")}
 
+def arranged(rows: DataFrame, name: str, buckets: int, probe: DataFrame | None = None) -> tuple[DataFrame, Layout]:
+    """A table's rows as they are to be written, and as much of its declared layout as their columns allow."""
+    table = TABLES.get(name)
+    if table is None:
+        return rows, Layout()
+    bucketed = bool(table.bucketed and buckets and BUCKET_KEY in rows.columns)
+    if bucketed:
+        rows = by_bucket(with_hot_policies(rows, buckets, probe) if HOT_POLICY in table.partition_by else rows, buckets)
+    partition_by = [column for column in table.partition_by if column in rows.columns]
+    return rows, Layout(partition_by, BUCKET_KEY, buckets) if bucketed else Layout(partition_by)
 
-def withdraw_certification(namespace: Namespace) -> None:
-    """Mark all assets as not certified, before their data is replaced."""
-    for name in set(ASSETS) & set(namespace.list_tables()):
-        namespace.set_properties(name, {"certified": "false"})
+
+def withdraw_certification(namespace: Namespace, assets: Collection[str]) -> None:
+    """Mark those of some assets that the schema has as not certified, before data that they rest on is replaced."""
+    for name in filter(namespace.has, assets):
+        namespace.set_properties(name, {CERTIFIED: "false"})
 
 
 def report_unknown_keys(namespace: Namespace, book: Book | None = None, strict: bool = False) -> None:
@@ -164,7 +164,8 @@ def report_unknown_keys(namespace: Namespace, book: Book | None = None, strict:
     countries = book.customers().where("unknown_country").select("customer_id", "country")
     customers = book.policies(regional=True).where("unknown_customer").select("policy_id", "customer_id")
     faults = {"unknown_countries": countries, "unknown_customers": customers}
-    counts = {name: report_errors(rows, namespace.location, name) for name, rows in faults.items()}
+    reports = [functools.partial(report_errors, rows, namespace.location, name) for name, rows in faults.items()]
+    counts = dict(zip(faults, side_by_side(*reports)))
     if strict and any(counts.values()):
         raise UnknownKeysError(f"The book has unknown keys: {counts}")
 
@@ -192,42 +193,60 @@ def book_summary(customers: DataFrame, policies: DataFrame, claims: DataFrame, p
     )
 
 
-def describe_tables(namespace: Namespace) -> None:
-    """Store each table's comment, column comments and keys."""
-    for table in GOLD_TABLES:
+def describe_tables(namespace: Namespace, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
+    """Store each table's comment and keys, and the comments of those columns that it has."""
+    for table in tables:
         keys = {"primary_key": table.primary_key, "foreign_key": table.foreign_key}
         properties = {name: value for kind, key in keys.items() if key for name, value in key.properties(kind).items()}
-        namespace.annotate_table(table.name, table.comment, table.column_comments, properties)
+        present = namespace.read_table(table.name).columns
+        comments = {column: text for column, text in table.column_comments.items() if column in present}
+        namespace.annotate_table(table.name, table.comment, comments, properties)
 
 
-def validate_tables(namespace: Namespace) -> DataFrame:
-    """Per table, its number of rows and of those with a bad key, without a parent or against a rule."""
+def validate_tables(namespace: Namespace, names: Collection[str] = tuple(TABLES)) -> DataFrame:
+    """Hold tables against their stored keys and the book's rules.
 
-    def findings(table: GoldTable) -> DataFrame:
-        rows = namespace.read_table(table.name)
-        broken = functools.reduce(operator.or_, [rule.breached() for rule in table.rules], F.lit(False))
-        keyless = F.col(table.primary_key.column).isNull() if table.primary_key else F.lit(False)
-        counts = {"row_count": F.count("*"), "broken_rows": F.count_if(broken), "bad_key_rows": F.count_if(keyless)}
-        parts = [rows.agg(*[count.alias(name) for name, count in counts.items()])]
-        if key := table.primary_key:
-            parts.append(repeated_keys(rows, [key.column]).agg(total("row_count").alias("bad_key_rows")))
-        if key := table.foreign_key:
-            orphans = check_foreign_key(rows, namespace.read_table(key.parent), [key.column])
-            parts.append(orphans.agg(total("row_count").alias("orphan_rows")))
-        return union_all(parts).withColumn("table_name", F.lit(table.name))
+    Gives each one's ``row_count``, its ``null_keys`` and ``repeated_keys``, and its ``orphan_rows`` and ``broken_rows``.
+    """
 
-    per_table = union_all(map(findings, GOLD_TABLES)).groupBy("table_name")
-    return per_table.agg(*totals("row_count", "bad_key_rows", "orphan_rows", "broken_rows"))
+    def findings(name: str) -> DataFrame:
+        rows, properties = namespace.read_table(name), namespace.properties(name)
+        rules, own_key = TABLES[name].rules if name in TABLES else (), primary_key(properties)
+        broken = functools.reduce(operator.or_, [rule.breached() for rule in rules], F.lit(False))
+        keyless = F.col(own_key.column).isNull() if own_key else F.lit(False)
+        counts = {"row_count": F.count("*"), "broken_rows": F.count_if(broken), "null_keys": F.count_if(keyless)}
+        counts |= dict.fromkeys(["repeated_keys", "orphan_rows"], F.lit(0))
+        parts = [rows.agg(*[count.alias(name) for name, count in counts.items()])]
+        if own_key:
+            parts.append(repeated_keys(rows, [own_key.column]).agg(F.count("*").alias("repeated_keys")))
+        for key in foreign_keys(properties):
+            parent = rows.limit(0)
+            if namespace.has(key.parent):
+                parent = namespace.read_table(key.parent).select(F.col(key.parent_column or key.column).alias(key.column))
+            parts.append(check_foreign_key(rows, parent, [key.column]).agg(total("row_count").alias("orphan_rows")))
+        return union_all(parts).withColumn("table_name", F.lit(name))
+
+    per_table = union_all(map(findings, names)).groupBy("table_name")
+    return per_table.agg(*totals("row_count", "null_keys", "repeated_keys", "orphan_rows", "broken_rows"))
+
+
+def certify_stored(namespace: Namespace, names: Collection[str], certified_by: str = DEFAULT_CERTIFIER) -> list[Row]:
+    """Validate some tables, store each verdict, and give the findings."""
+    findings = sorted(validate_tables(namespace, names).collect())
+    for found in findings:
+        passed = found.null_keys == found.repeated_keys == found.orphan_rows == found.broken_rows == 0
+        if not passed:
+            log.warning("Not certified: %s", found.asDict())
+        namespace.set_properties(found.table_name, {CERTIFIED: str(passed).lower(), "certified_by": certified_by})
+        if not found.null_keys and (key := primary_key(namespace.properties(found.table_name))):
+            namespace.require_not_null(found.table_name, [key.column])
+    return findings
 
 
 def certify_tables(namespace: Namespace, certified_by: str = DEFAULT_CERTIFIER) -> DataFrame:
-    """Validate the tables, store each verdict, and report what the catalog then holds."""
+    """Validate the book's tables, store each verdict, and report what the catalog then holds."""
     report = []
-    for found in sorted(validate_tables(namespace).collect()):
-        passed = found.bad_key_rows == found.orphan_rows == found.broken_rows == 0
-        if not passed:
-            log.warning("Not certified: %s", found.asDict())
-        namespace.set_properties(found.table_name, {"certified": str(passed).lower(), "certified_by": certified_by})
+    for found in certify_stored(namespace, TABLES, certified_by):
         stored = namespace.describe_table(found.table_name)
         report.append(
             (
@@ -248,12 +267,12 @@ def certify_tables(namespace: Namespace, certified_by: str = DEFAULT_CERTIFIER)
 
 def is_certified(properties: Mapping[str, str]) -> bool:
     """Whether an asset's stored properties certify it."""
-    return properties.get("certified") == "true"
+    return properties.get(CERTIFIED) == "true"
 
 
 def define_views(namespace: Namespace) -> None:
     """Create or replace both metric views on the stored tables."""
-    for definition in (PORTFOLIO, CLAIMS):
+    for definition in (portfolio_over(namespace.read_table("claims")), CLAIMS):
         save_view(namespace, definition, **{table: table for table in VIEW_TABLES[definition.name]})
 
 
@@ -266,4 +285,4 @@ def certify_views(namespace: Namespace, certified_by: str = DEFAULT_CERTIFIER) -
     """Certify each metric view whose tables are all certified."""
     for view in VIEW_TABLES:
         passed = tables_are_certified(namespace, view)
-        namespace.set_properties(view, {"certified": str(passed).lower(), "certified_by": certified_by})
+        namespace.set_properties(view, {CERTIFIED: str(passed).lower(), "certified_by": certified_by})

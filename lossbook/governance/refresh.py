@@ -1,4 +1,4 @@
-"""Moving a stored book to a later valuation date, without ever showing it half moved."""
+"""Moving a stored book to a later valuation date."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from lossbook.book import Book
 from lossbook.functions.money import ratio
 from lossbook.functions.values import totals
-from lossbook.governance import gold
 from lossbook.operators.claims import flag_large_loss, net_incurred
 from lossbook.operators.feed import merge_policies
 from lossbook.operators.frames import union_all
 from lossbook.operators.ledger import roll_forward
 from lossbook.operators.views import mv_portfolio
-from lossbook.sources import published
-from lossbook.sources.catalog import Namespace
-from lossbook.sources.files import join_path
 from lossbook.sources.inputs import input_schema
 from lossbook.sources.workspace import materialize
 
@@ -47,27 +43,6 @@ def closing_book(opening: Book, stored: Tables, messages: DataFrame, movements:
     return _RolledBook(lambda name: merged[name] if name in merged else opening.raw(name), valued_at)
 
 
-def write_edition(namespace: Namespace, book: Book, edition: int) -> Tables:
-    """Write the four tables as an edition that nobody reads yet, and return scans of them."""
-    spark, folder = namespace.spark, published.edition_folder(namespace.spark, namespace.location, edition)
-
-    def write(rows: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(join_path(folder, name))
-        return spark.read.schema(rows.schema).parquet(join_path(folder, name))
-
-    with published.publishing(spark, namespace.location, book.valuation_date, edition):
-        return gold.write_tables(write, book, targets=None)
-
-
-def switch_edition(namespace: Namespace, edition: int, tables: Tables) -> None:
-    """Make an edition the current one, and point the catalog's tables at it. They have to be certified again."""
-    gold.withdraw_certification(namespace)
-    published.switch_to(namespace.spark, namespace.location, edition)
-    for table in gold.GOLD_TABLES:
-        namespace.attach_table(table.name, tables[table.name].schema, table.partition_by)
-
-
 def movement_report(opening: Tables, closing: Tables) -> DataFrame:
     """Both books' policies, earned premium, incurred loss and loss ratio, per line and underwriting year."""
     group, books = ["line_of_business", "underwriting_year"], {"opening": opening, "closing": closing}

@@ -10,8 +10,8 @@ from lossbook.basis import LARGE_LOSS_THRESHOLD, RECOVERABLE_CAUSES, SEASONAL_FA
 from lossbook.functions.dates import days_until
 from lossbook.functions.text import business_key
 from lossbook.functions.values import clamp, or_zero, sums
+from lossbook.operators.buckets import join_parent
 from lossbook.operators.ordered import dense_index
-from lossbook.operators.skew import lookup
 
 AMOUNTS = ("paid_loss", "case_reserve", "incurred_loss", "recovery_amount")
 
@@ -42,7 +42,7 @@ def attach_policy_terms(
 ) -> DataFrame:
     """Add columns of each row's policy, in place of the row's own columns of those names."""
     wanted = policies.select("policy_id", *terms)
-    return lookup(rows.drop(*terms), wanted, "policy_id", spread_by=row_id, how=how, probe=probe)
+    return join_parent(rows.drop(*terms), wanted, "policy_id", spread_by=row_id, how=how, probe=probe)
 
 
 def enrich_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:

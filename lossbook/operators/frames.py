@@ -1,7 +1,8 @@
 """General helpers for combining and reshaping DataFrames."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_STEPS_AT_ONCE = 4
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few constants. It goes through Arrow, so Spark knows its size and needs no task."""
@@ -22,6 +25,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    Gives their results in order. If one fails, the others are still waited for.
+    """
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        return [started.result() for started in [pool.submit(step) for step in steps]]
+
+
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a group like any other. The keys are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -37,14 +37,18 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, which for a plain scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Find the keys that would fill over half a shuffle partition, and how many pieces each needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> dict[int, int]:
+    """Find the keys that would fill over half a partition, by default of a shuffle, and how many pieces each needs.
 
     Keys are given by :func:`fingerprint`, heaviest first. Their sizes are estimated from a thin probe
     of the key columns. The estimate only steers how work is spread; no result depends on it.
@@ -52,7 +56,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if not _probing.get():
         return {}
     conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(conf.get("spark.sql.shuffle.partitions"))
     least_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
     probe = rows.select(*keys).sample(fraction=fraction, seed=0).select(fingerprint(keys).alias("key"))

@@ -1,26 +1,44 @@
 """The two governed metric views. Every report takes its loss ratio from here."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from lossbook.functions.money import ratio_sql
+from lossbook.operators.buckets import HOT_POLICY
 from lossbook.operators.metric_view import MetricView, ViewDefinition
 
+# What a policy's claims add up to.
+_LOSSES = {
+    "claim_count": "count(*)",
+    "incurred_loss": "sum(incurred_loss)",
+    "paid_loss": "sum(paid_loss)",
+    "case_reserve": "sum(case_reserve)",
+    "recovery_amount": "sum(recovery_amount)",
+    "large_loss_count": "count_if(large_loss_flag)",
+    "large_incurred": "sum(if(large_loss_flag, incurred_loss, 0))",
+}
+_SUMMED = ", ".join(f"{aggregate} AS {name}" for name, aggregate in _LOSSES.items())
+
 # Claims are summed per policy before the join. Premium is then counted once however many claims a
 # policy has, claim-free policies stay, and a fleet policy reaches the join as a single row.
-_POLICIES_WITH_LOSSES = """
-WITH losses AS (
-    SELECT policy_id, count(*) AS claims, sum(incurred_loss) AS incurred, sum(paid_loss) AS paid,
-        sum(case_reserve) AS reserved, sum(recovery_amount) AS recovered,
-        count_if(large_loss_flag) AS large_claims, sum(if(large_loss_flag, incurred_loss, 0)) AS large
-    FROM {claims}
-    GROUP BY policy_id
-)
-SELECT policy.*, 1 AS policy_count, ifnull(losses.claims, 0) AS claim_count,
-    ifnull(losses.incurred, 0) AS incurred_loss, ifnull(losses.paid, 0) AS paid_loss,
-    ifnull(losses.reserved, 0) AS case_reserve, ifnull(losses.recovered, 0) AS recovery_amount,
-    ifnull(losses.large_claims, 0) AS large_loss_count, ifnull(losses.large, 0) AS large_incurred
-FROM {policies} AS policy
+_POLICIES_WITH_LOSSES = f"""
+WITH losses AS (SELECT policy_id, {_SUMMED} FROM {{claims}} GROUP BY policy_id)
+SELECT policy.*, 1 AS policy_count, {", ".join(f"ifnull(losses.{name}, 0) AS {name}" for name in _LOSSES)}
+FROM {{policies}} AS policy
+LEFT JOIN losses ON losses.policy_id = policy.policy_id
+"""
+
+# The same rows from bucketed tables, with no shuffle of either. The claims of the few hot policies are grouped by an
+# expression instead of the bucket column, so that Spark reads them in even splits and exchanges only partial sums.
+_POLICIES_WITH_BUCKETED_LOSSES = f"""
+WITH losses AS (SELECT policy_id, {_SUMMED} FROM {{claims}} WHERE {HOT_POLICY} IS NOT TRUE GROUP BY policy_id),
+    hot AS (SELECT array(policy_id) AS ids, {_SUMMED} FROM {{claims}} WHERE {HOT_POLICY} GROUP BY array(policy_id))
+SELECT /*+ BROADCAST(hot) */ policy.*, 1 AS policy_count,
+    {", ".join(f"ifnull(losses.{name}, 0) + ifnull(hot.{name}, 0) AS {name}" for name in _LOSSES)}
+FROM {{policies}} AS policy
 LEFT JOIN losses ON losses.policy_id = policy.policy_id
+LEFT JOIN hot ON hot.ids[0] = policy.policy_id
 """
 
 EARNED = "sum(earned_premium)"
@@ -133,9 +151,14 @@ CLAIMS = ViewDefinition(
 )
 
 
+def portfolio_over(claims: DataFrame) -> ViewDefinition:
+    """The portfolio view's definition, with the source that suits the layout of the claims."""
+    return replace(PORTFOLIO, source=_POLICIES_WITH_BUCKETED_LOSSES) if HOT_POLICY in claims.columns else PORTFOLIO
+
+
 def mv_portfolio(policies: DataFrame, claims: DataFrame) -> MetricView:
     """The policy-grain view over valued policies and claims."""
-    return PORTFOLIO.bind(policies.sparkSession, policies=policies, claims=claims)
+    return portfolio_over(claims).bind(policies.sparkSession, policies=policies, claims=claims)
 
 
 def mv_claims(claims: DataFrame) -> MetricView:

@@ -17,12 +17,12 @@ from lossbook.governance.progress import Progress
 from lossbook.job import job
 from lossbook.language.glossary import draft_pages, rejected_terms
 from lossbook.operators import feed
-from lossbook.operators.frames import small_frame
+from lossbook.operators.buckets import bucket_count
+from lossbook.operators.frames import side_by_side, small_frame
 from lossbook.operators.ledger import booked_since
 from lossbook.operators.performance import kpis_by_lob
 from lossbook.operators.policies import explode_months
 from lossbook.operators.views import PORTFOLIO
-from lossbook.sources import published
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.files import signature
 from lossbook.sources.inputs import input_path, input_schema, read_input, require_columns
@@ -41,26 +41,24 @@ def _checked_book(spark: SparkSession, data_dir: str, valuation_date: date) -> B
 
 
 def open_schema(spark: SparkSession, schema: str | None, location: str | None) -> Namespace:
-    """Open a schema, and take up any finished book in its folder that the catalog has forgotten.
+    """Open a schema, and take up any tables in its folder that the catalog has forgotten.
 
-    That happens with every new session that has no metastore. The data is then kept, while comments,
-    views and tags have to be made again. Entries that a stopped refresh left behind are moved on likewise.
+    That happens with every new session that has no metastore. The data is then kept, while views, tags and
+    certificates have to be made again. Entries that a stopped job left behind are moved on likewise.
     """
     namespace = Namespace.open(spark, schema, location)
-    if _holds_book(namespace):
-        for name in [table.name for table in gold.GOLD_TABLES if not namespace.is_attached(table.name)]:
-            Progress(namespace).rewind(keep=1)
-            namespace.attach_table(name)
+    if namespace.catch_up():
+        Progress(namespace).rewind(keep=1)
     return namespace
 
 
 def _holds_book(namespace: Namespace) -> bool:
-    return published.is_finished(namespace.spark, namespace.location)
+    return namespace.edition().valued_at is not None
 
 
-def _replace_tables(namespace: Namespace, book: Book, targets: Targets | None) -> None:
+def _replace_tables(namespace: Namespace, book: Book, targets: Targets | None, buckets: int | None = None) -> None:
     Progress(namespace).rewind()
-    gold.write_book(namespace, book, targets)
+    gold.write_book(namespace, book, targets, buckets)
 
 
 @job
@@ -81,21 +79,21 @@ def build_book(
     valuation_date: date = VALUATION_DATE,
     targets: Targets = TARGET_LOSS_RATIOS,
     strict: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write the valued, calibrated book as four tables, and return its summary.
 
-    Unknown countries and customers are reported as errors; with ``strict`` they fail the job before
-    anything is replaced.
+    An earlier book is served until the new one is whole. Policies and claims are cut into ``buckets`` by policy, by
+    default as many as suit their size. Unknown countries and customers are reported as errors; with ``strict`` they
+    fail the job before anything is replaced.
     """
     book = _checked_book(spark, data_dir, valuation_date)
     namespace = Namespace.open(spark, schema, location)
     if strict:
         gold.report_unknown_keys(namespace, book, strict=True)
-    _replace_tables(namespace, book, targets)
-    if not strict:
-        gold.report_unknown_keys(namespace)
-    summary = gold.book_summary(*[namespace.read_table(table.name) for table in gold.GOLD_TABLES])
-    figures = summary.first()
+    _replace_tables(namespace, book, targets, buckets)
+    summary = gold.book_summary(*map(namespace.read_table, gold.TABLES))
+    figures, _ = side_by_side(summary.first, lambda: strict or gold.report_unknown_keys(namespace))
     log.info("Book in %s: %s", namespace.schema, figures.asDict())
     return small_frame(spark, [figures], summary.schema)
 
@@ -175,7 +173,7 @@ def publish_governed_layer(
     def import_glossary() -> None:
         report_errors(rejected_terms(book.raw("glossary")), namespace.location, "blank_terms")
         namespace.write_table(draft_pages(book.raw("glossary")), GLOSSARY_TABLE)
-        store(book.raw("glossary"), namespace.location, "glossary")
+        namespace.write_table(book.raw("glossary"), "glossary")
 
     stages = {
         "write tables": lambda: gold.write_book(namespace, book, targets),
@@ -207,23 +205,16 @@ def refresh_gold_tables(
 ) -> DataFrame:
     """Move the stored book to a new valuation date with the policy feed and the ledger, and show what moved.
 
-    Every run starts from the inputs, stored as the opening book, so nothing can be applied twice. The closing
-    book is written beside the current one and takes over in one step. Neither is calibrated.
+    Every run starts from the inputs as the opening book, so nothing can be applied twice. That is stored only if
+    the schema has no book yet. The closing book takes over in one step. Neither is calibrated.
     """
     book = _checked_book(spark, data_dir, opening_date)
     require_columns(spark, data_dir, "policy_feed", "claim_movements")
     namespace = open_schema(spark, schema, location)
-    for_opening, for_closing = published.spare_editions(spark, namespace.location)
-    if _holds_book(namespace):
-        opening = refresh.write_edition(namespace, book, for_opening)
-    else:
+    opening = {"policies": book.policies(), "claims": book.claims()}
+    if not _holds_book(namespace):
         _replace_tables(namespace, book, targets=None)
-        opening = {
-            name: spark.read.schema(namespace.read_table(name).schema).parquet(
-                published.table_path(spark, namespace.location, name)
-            )
-            for name in ("policies", "claims")
-        }
+        opening = {name: namespace.edition().tables[name].read(spark, namespace.location) for name in opening}
     gold.describe_tables(namespace)
 
     typed = feed.typed_ingest(read_input(spark, data_dir, "policy_feed"), input_schema("policies"))
@@ -232,10 +223,8 @@ def refresh_gold_tables(
     report_errors(unusable, namespace.location, "quarantined_messages")
     movements = booked_since(read_input(spark, data_dir, "claim_movements"), extracted_at)
     moved = refresh.closing_book(book, opening, feed.accepted(messages), movements, valuation_date)
-    closing = refresh.write_edition(namespace, moved, for_closing)
-
-    Progress(namespace).rewind()
-    refresh.switch_edition(namespace, for_closing, closing)
+    _replace_tables(namespace, moved, targets=None, buckets=bucket_count(book.raw("policies"), book.raw("claims")))
+    closing = {name: namespace.read_table(name) for name in opening}
     gold.certify_tables(namespace, certified_by)
     if all(map(namespace.has, gold.VIEW_TABLES)):
         gold.define_views(namespace)

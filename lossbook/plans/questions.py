@@ -23,7 +23,6 @@ from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.skew import lookup
 from lossbook.operators.views import CLAIMS, PORTFOLIO
 from lossbook.plans.publishing import open_schema, publish_governed_layer
-from lossbook.sources import published
 from lossbook.sources.inputs import read_input
 from lossbook.sources.stored_views import load_view
 from lossbook.sources.workspace import job_folder, materialize, report_errors, store
@@ -119,7 +118,7 @@ def ask_published_book(
 
     views = [load_view(namespace, definition.name) for definition in (PORTFOLIO, CLAIMS)]
     glossary = read_table(spark, namespace.location, "glossary")
-    valued_at = published.valuation_date(spark, namespace.location)
+    valued_at = namespace.edition().valued_at
     answerer = Answerer(*views, read_input(spark, data_dir, "vocabulary"), glossary, valued_at)
     answers = answerer.answer(read_input(spark, data_dir, "questions"), examples).drop("items")
     stored = store(answers, job_folder(spark, output_dir, "published_answers"), "answers")

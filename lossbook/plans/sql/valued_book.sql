@@ -83,6 +83,35 @@ typed_messages AS (
         CASE lower(cancelled) WHEN 'true' THEN true WHEN 'false' THEN false END AS cancelled
     FROM messages
 ),
+last_changes AS (
+    SELECT policy_id, customer_id, line_of_business, product, t.inception_date, t.written_premium, t.sum_insured,
+        t.deductible, t.commission_amount, t.other_expense_amount, broker, t.cancelled,
+        change_kind IS NOT DISTINCT FROM 'void' AS voided
+    FROM messages JOIN typed_messages t USING (feed_seq)
+    WHERE policy_id IS NOT NULL AND (voided OR (t.inception_date IS NOT NULL AND t.written_premium IS NOT NULL))
+    QUALIFY row_number() OVER (PARTITION BY policy_id ORDER BY changed_at DESC, feed_seq DESC) = 1
+),
+merged_policies AS (
+    SELECT * FROM policies ANTI JOIN last_changes USING (policy_id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (voided) FROM last_changes WHERE NOT voided
+),
+rolled_claims AS (
+    SELECT claim_id, if(claims.claim_id IS NULL, policy, policy_id) AS policy_id,
+        coalesce(status, claim_status) AS claim_status,
+        coalesce(coalesce(paid_loss, 0) + paid, paid_loss) AS paid_loss,
+        coalesce(coalesce(case_reserve, 0) + reserved, case_reserve) AS case_reserve,
+        coalesce(coalesce(incurred_loss, 0) + paid + reserved, incurred_loss) AS incurred_loss,
+        coalesce(coalesce(recovery_amount, 0) + recovered, recovery_amount) AS recovery_amount,
+        loss_date, claims.claim_id IS NULL AS inserted
+    FROM claims FULL JOIN (
+        SELECT claim_id, coalesce(sum(paid_change), 0) AS paid, coalesce(sum(reserve_change), 0) AS reserved,
+            coalesce(sum(recovery_change), 0) AS recovered,
+            last(claim_status ORDER BY booked_at, movement_id) FILTER (claim_status IS NOT NULL) AS status,
+            last(policy_id ORDER BY booked_at, movement_id) FILTER (policy_id IS NOT NULL) AS policy
+        FROM bookings WHERE booked_at >= TIMESTAMP '2026-02-01' GROUP BY claim_id
+    ) USING (claim_id)
+),
 forms AS (
     SELECT *,
         nullif(lower(trim(measure_phrase, ' ')), '') AS measure_words,

@@ -1,28 +1,34 @@
 """Schemas, tables and views in Spark's catalog, with their comments and properties."""
 
+import hashlib
+import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lossbook.sources.published import table_path
-from lossbook.sources.workspace import job_folder
+from lossbook.functions.text import quoted
+from lossbook.sources.constraints import NOT_NULL, refusing_nulls, required_columns
+from lossbook.sources.files import stored_bytes
+from lossbook.sources.published import Edition, Layout, StoredTable
+from lossbook.sources.workspace import job_folder, setting
 
 log = logging.getLogger(__name__)
 
-# Properties that Spark or the metastore maintain, which must not be copied to a replacement.
-_SYSTEM_PROPERTIES = ("view.", "spark.sql.", "option.", "transient_")
+# A certificate is about one content of a table, and lapses with it.
+CERTIFIED = "certified"
 
-_REPLACE_WHOLLY = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+# A digest of the columns and layout that a catalog entry was made for.
+_SHAPE = "lossbook.shape"
+# Properties that are maintained for a table, and must not be copied to a replacement.
+_SYSTEM_PROPERTIES = ("view.", "spark.sql.", "option.", "transient_", _SHAPE)
 
 
 def _string(text: str) -> str:
@@ -30,7 +36,7 @@ def _string(text: str) -> str:
 
 
 def _bare(location: str) -> str:
-    return urlsplit(unquote(location)).path
+    return urlsplit(location).path
 
 
 def _property_list(properties: Mapping[str, str]) -> str:
@@ -67,14 +73,14 @@ class Namespace:
             schema = f"insurance_trial_{uuid.uuid4().hex[:12]}"
             location = location or job_folder(spark, None, "schema")
         catalog = spark.catalog.currentCatalog()
-        name = f"{_identifier(catalog)}.{_identifier(schema)}"
+        name = f"{quoted(catalog)}.{quoted(schema)}"
         clause = f" LOCATION {_string(str(location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{clause}")
         return cls(spark, catalog, schema, unquote(spark.catalog.getDatabase(name).locationUri))
 
     def qualified(self, *name: str) -> str:
         """The full, quoted name of the schema or of something in it."""
-        return ".".join(map(_identifier, (self.catalog, self.schema, *name)))
+        return ".".join(map(quoted, (self.catalog, self.schema, *name)))
 
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables plainly."""
@@ -90,58 +96,65 @@ class Namespace:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def read_table(self, name: str) -> DataFrame:
-        """Scan a table or view."""
-        return self.spark.table(self.qualified(name))
-
-    def write_table(
-        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> int:
-        """Replace a table's data and schema, keeping its comments and properties; return its row count.
-
-        Tables are given an explicit path. Files left by a stopped run, or by a session whose catalog
-        is gone, are then replaced instead of blocking the write.
+        """Scan a table or view. A table whose catalog entry is just being made anew is read from its files."""
+        try:
+            return self.spark.table(self.qualified(name))
+        except AnalysisException:
+            if stored := self.edition().tables.get(name):
+                return stored.read(self.spark, self.location)
+            raise
+
+    def edition(self) -> Edition:
+        """The tables that have been written through this class, as the schema's folder records them."""
+        return Edition.current(self.spark, self.location)
+
+    @contextmanager
+    def replacing(self, valued_at: date | None = None) -> Iterator["Replacement"]:
+        """Replace the tables written within the block all together, or none if it fails or is stopped.
+
+        ``valued_at`` marks them as a whole book at that date.
         """
-        table, path, written = self.qualified(name), table_path(self.spark, self.location, name), Observation()
-        rows = rows.select(*map(_identifier, [*rows.drop(*partition_by).columns, *partition_by]))
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        earlier = self.describe_table(name) if self.has(name) else None
-        if earlier and self._layout(name) == (rows.dtypes, list(partition_by), file_format) and self.is_attached(name):
-            rows.write.insertInto(table, overwrite=True)
-        else:
-            writer = rows.write.format(file_format).partitionBy(*partition_by).mode("overwrite")
-            writer.options(path=path, **_REPLACE_WHOLLY).saveAsTable(table)
-            if earlier:
-                comments = {column: text for column, text in earlier.column_comments.items() if column in rows.columns}
-                self.annotate_table(name, earlier.comment, comments, earlier.properties)
-        count = written.get["rows"]
-        log.info("Wrote %s.%s: %d rows", self.schema, name, count)
-        return count
-
-    def is_attached(self, name: str) -> bool:
-        """Whether the catalog has a table, and has it at the files of the current edition."""
-        path = table_path(self.spark, self.location, name)
-        return self.has(name) and _bare(self._details(name)["Location"]) == _bare(path)
-
-    def attach_table(self, name: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Enter a Parquet table of the schema's folder into the catalog, keeping any earlier description of it.
-
-        Without a ``schema``, that and the partitions are read from the files.
-        """
-        table, path = self.qualified(name), table_path(self.spark, self.location, name)
-        earlier = self.describe_table(name) if self.has(name) else None
-        columns = "" if schema is None else f"({schema.toNullable().toDDL()})"
-        partitions = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-        if earlier and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table, so replacing its entry would remove its files")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} {columns} USING parquet {partitions} "
-            f"OPTIONS ({_property_list(_REPLACE_WHOLLY)}) LOCATION {_string(path)}"
-        )
-        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
-            self.spark.catalog.recoverPartitions(table)
-        if earlier:
-            self.annotate_table(name, earlier.comment, earlier.column_comments, earlier.properties)
+        self.catch_up()
+        replacement = Replacement(self, self.edition(), {})
+        yield replacement
+        for name, stored in replacement.written.items():
+            if CERTIFIED in (stored.description or {}).get("properties", {}):
+                self.set_properties(name, {CERTIFIED: "false"})
+        replacement.earlier.publish(self.spark, list(replacement.written.values()), valued_at)
+        for stored in replacement.written.values():
+            self._attach(stored)
+
+    def write_table(self, rows: DataFrame, name: str, layout: Layout = Layout()) -> int:
+        """Replace one table's data and schema, as :meth:`Replacement.write` does, and return its row count."""
+        with self.replacing() as replacement:
+            replacement.write(rows, name, layout)
+        return replacement.written[name].row_count
+
+    def catch_up(self) -> list[str]:
+        """Point the catalog at the current edition, after a stop or if it has been lost; name the tables moved."""
+        behind = [stored for stored in self.edition().tables.values() if not self._serves(stored)]
+        for stored in behind:
+            self._attach(stored)
+        return [stored.name for stored in behind]
+
+    def statistics(self, name: str) -> StoredTable | None:
+        """What was counted while a table was written, unless the catalog serves other files by now."""
+        stored = self.edition().tables.get(name)
+        unchanged = stored and self._serves(stored) and stored_bytes(self.spark, self.location_of(name)) == stored.size
+        return stored if unchanged else None
+
+    def location_of(self, name: str) -> str:
+        """The folder of a table's files."""
+        return unquote(self._details(name).get("Location", ""))
+
+    def require_not_null(self, name: str, columns: Sequence[str]) -> None:
+        """Declare that no later content of a table may have a null in these columns, whichever job writes it."""
+        declared = required_columns(self.properties(name))
+        if added := [column for column in columns if column not in declared]:
+            self.set_properties(name, {NOT_NULL: json.dumps([*declared, *added])})
+            edition = self.edition()
+            if stored := edition.tables.get(name):
+                edition.publish(self.spark, [replace(stored, description=_handed_on(self.describe_table(name)))])
 
     def write_view(self, query: str, name: str, comment: str, properties: Mapping[str, str]) -> None:
         """Create or replace a view, adding ``properties`` to those it had."""
@@ -159,7 +172,7 @@ class Namespace:
         if comment is not None:
             self.spark.sql(f"COMMENT ON TABLE {table} IS {_string(comment)}")
         for column, text in column_comments.items():
-            self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN {_identifier(column)} COMMENT {_string(text)}")
+            self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN {quoted(column)} COMMENT {_string(text)}")
         self.set_properties(name, properties)
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
@@ -184,17 +197,101 @@ class Namespace:
             properties=self.properties(name),
         )
 
-    def _layout(self, name: str) -> tuple[list[tuple[str, str]], list[str], str | None]:
-        """A table's columns with their types, its partition columns and its file format."""
-        table = self.qualified(name)
-        partitions = [column.name for column in self.spark.catalog.listColumns(table) if column.isPartition]
-        return self.read_table(name).dtypes, partitions, self._details(name).get("Provider")
+    def _serves(self, stored: StoredTable) -> bool:
+        return self.has(stored.name) and _bare(self.location_of(stored.name)) == _bare(stored.path(self.location))
+
+    def _attach(self, stored: StoredTable) -> None:
+        """Point a table's entry at its new files, in one step unless the columns or the layout have changed."""
+        table, path, layout = self.qualified(stored.name), _string(stored.path(self.location)), stored.layout
+        shape = hashlib.sha256(json.dumps([stored.schema.simpleString(), asdict(layout)]).encode()).hexdigest()
+        about = Description(**stored.description) if stored.description else Description(stored.name, None, {}, {}, {})
+        if self.has(stored.name):
+            if dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_SHAPE) == shape:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path}")
+                return
+            about = self.describe_table(stored.name)
+
+        def comment(text: str | None) -> str:
+            return "" if text is None else f"COMMENT {_string(text)}"
+
+        columns = [
+            f"{quoted(field.name)} {field.dataType.simpleString()} {comment(about.column_comments.get(field.name))}"
+            for field in stored.schema
+        ]
+        clauses = [comment(about.comment), f"TBLPROPERTIES ({_property_list({**about.properties, _SHAPE: shape})})"]
+        if layout.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, layout.partition_by))})")
+        if layout.bucket_by:
+            key = quoted(layout.bucket_by)
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS")
+        # The entry is to find its partitions in the folder. Those that a catalog lists would not move with the table.
+        with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(
+                f"CREATE TABLE {table} ({', '.join(columns)}) USING {layout.file_format} {' '.join(clauses)} "
+                f"LOCATION {path}"
+            )
 
     def _details(self, name: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return {row.col_name: row.data_type for row in described}
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """The next contents of some tables, which nobody reads yet."""
+
+    namespace: Namespace
+    earlier: Edition
+    written: dict[str, StoredTable]
+
+    def write(self, rows: DataFrame, name: str, layout: Layout = Layout()) -> DataFrame:
+        """Write a table's next data and schema beside its current ones, and return a scan of that.
+
+        The table keeps its comments and properties. The rows may be computed from its current content.
+
+        Raises:
+            NullKeyError: At the first null in a column that the table declares NOT NULL.
+        """
+        namespace, spark = self.namespace, self.namespace.spark
+        about = namespace.describe_table(name) if namespace.has(name) else None
+        if about and spark.catalog.getTable(namespace.qualified(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so replacing its entry would remove its data")
+        rows = rows.select(*map(quoted, [*rows.drop(*layout.partition_by).columns, *layout.partition_by]))
+        # A table from elsewhere may lie in the first slot.
+        slot = 1 if about and name not in self.earlier.tables else self.earlier.spare_slot(name)
+        stored = StoredTable(name, slot, rows.schema.toNullable().jsonValue(), layout, description=_handed_on(about))
+        path, seen = stored.path(namespace.location), Observation()
+        dates = [column for column, kind in rows.dtypes if kind == "date"]
+        latest = [F.max(quoted(column)).cast("string").alias(f"date_{at}") for at, column in enumerate(dates)]
+
+        with refusing_nulls(rows, name, required_columns(about.properties) if about else []) as checked:
+            writer = checked.observe(seen, F.count("*").alias("rows"), *latest).write.format(layout.file_format)
+            writer = writer.partitionBy(*layout.partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+            if layout.bucket_by:
+                # Spark writes buckets only into a catalog table. Dropping its entry leaves the files.
+                staging = namespace.qualified(f"{name}_staged")
+                writer = writer.bucketBy(layout.buckets, layout.bucket_by).sortBy(layout.bucket_by)
+                writer.option("path", path).saveAsTable(staging)
+                spark.sql(f"DROP TABLE {staging}")
+            else:
+                writer.save(path)
+        counted = seen.get
+        latest_dates = {column: counted[f"date_{at}"] for at, column in enumerate(dates)}
+        size = stored_bytes(spark, path)
+        self.written[name] = replace(stored, row_count=counted["rows"], size=size, latest_dates=latest_dates)
+        log.info("Wrote %s.%s: %d rows", namespace.schema, name, counted["rows"])
+        return stored.read(spark, namespace.location)
+
+
+def _handed_on(about: Description | None) -> dict | None:
+    """A description as another content or catalog entry of the table takes it over, which is without a certificate."""
+    if about is None:
+        return None
+    lapsed = {key: "false" if key == CERTIFIED else value for key, value in about.properties.items()}
+    return asdict(replace(about, properties=lapsed))
+
+
 def use_namespace(spark: SparkSession, schema: str, location: str | None = None) -> Namespace:
     """Create a schema in the current catalog if it is missing, and select it."""
     namespace = Namespace.open(spark, schema, location)

@@ -1,78 +1,104 @@
-"""The folder of a published book, which reports can read in place of the input tables.
+"""Which files a schema's tables consist of, recorded in the schema's folder.
 
-A refresh writes the book anew as another edition in a subfolder, and one marker then makes that edition the
-current one. The first edition lies in the folder itself.
+A table is never written where it is being read. Its next content goes into a spare subfolder, and one small
+record then makes that, together with any other tables written alongside, the current edition. Reports can read
+the folder without a catalog, and a catalog that has fallen behind or been lost can be brought up to date from it.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lossbook.sources.files import exists, join_path, read_marker, write_marker
-
-# The current edition, and room for the opening and the closing book of a refresh.
-EDITIONS = 3
-
-_MARKER = "valued_at"
-_EDITION_TABLES = ("customers", "policies", "claims", "premiums")
-
-# Input tables that go by another name once published.
-_PUBLISHED_NAMES = {"insureds": "customers"}
-
-
-def _last_switch(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """How often the current edition has changed, and which one it is now."""
-    counts = [read_marker(spark, join_path(folder, "switches", str(edition))) or 0 for edition in range(EDITIONS)]
-    return max(counts), counts.index(max(counts))
-
-
-def edition_folder(spark: SparkSession, folder: str, edition: int | None = None) -> str:
-    """Where an edition's tables are, by default those of the current one."""
-    edition = _last_switch(spark, folder)[1] if edition is None else edition
-    return join_path(folder, f"edition-{edition}") if edition else str(folder)
-
-
-def spare_editions(spark: SparkSession, folder: str) -> list[int]:
-    """The editions that can be written over."""
-    current = _last_switch(spark, folder)[1]
-    return [edition for edition in range(EDITIONS) if edition != current]
-
-
-def switch_to(spark: SparkSession, folder: str, edition: int) -> None:
-    """Make a finished edition the current one, in a single step."""
-    write_marker(spark, join_path(folder, "switches", str(edition)), _last_switch(spark, folder)[0] + 1)
-
-
-@contextmanager
-def publishing(spark: SparkSession, folder: str, valued_at: date, edition: int | None = None) -> Iterator[None]:
-    """Mark an edition as unfinished while its tables are replaced, and afterwards with its date."""
-    marker = join_path(edition_folder(spark, folder, edition), _MARKER)
-    write_marker(spark, marker)
-    yield
-    write_marker(spark, marker, valued_at.toordinal())
-
-
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds a book whose last build ran to its end."""
-    return bool(read_marker(spark, join_path(edition_folder(spark, folder), _MARKER)))
-
-
-def valuation_date(spark: SparkSession, folder: str) -> date | None:
-    """The date at which a folder's book is valued; ``None`` if no book was ever published there."""
-    if not exists(spark, join_path(folder, _MARKER)):
-        return None
-    if not (ordinal := read_marker(spark, join_path(edition_folder(spark, folder), _MARKER))):
-        raise RuntimeError(f"The build of the book in {folder} has not finished")
-    return date.fromordinal(ordinal)
-
-
-def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a table's files are. Tables other than the book's four are the same for all editions."""
-    return join_path(edition_folder(spark, folder) if name in _EDITION_TABLES else folder, name)
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a published table, which needs no catalog."""
-    return spark.read.parquet(table_path(spark, folder, _PUBLISHED_NAMES.get(name, name)))
+from pyspark.sql.types import StructType
+
+from lossbook.sources.files import exists, join_path, read_bytes, write_bytes
+
+# The current content of a table, the one before it for readers still at work, and the one being written.
+SLOTS = 3
+
+_RECORDS = "editions"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged in files. Within a bucket, they are sorted by the bucket column."""
+
+    partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
+    buckets: int = 0
+    file_format: str = "parquet"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """One content of a table, with what was counted while it was written.
+
+    Attributes:
+        latest_dates: The greatest value of each date column, as ISO text.
+        description: The comments and properties that a new catalog entry starts with.
+    """
+
+    name: str
+    slot: int
+    columns: Mapping
+    layout: Layout
+    row_count: int = 0
+    size: int = 0
+    latest_dates: Mapping[str, str | None] = field(default_factory=dict)
+    description: Mapping | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+    def path(self, folder: str) -> str:
+        """Where the files are, within the schema's folder."""
+        return join_path(folder, f"edition-{self.slot}", self.name) if self.slot else join_path(folder, self.name)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Scan the files. Without a catalog entry, Spark cannot make use of their buckets."""
+        return spark.read.format(self.layout.file_format).schema(self.schema).load(self.path(folder))
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The tables of a folder at one moment, and the date of the book among them. There is one writer at a time."""
+
+    folder: str
+    number: int = 0
+    valued_at: date | None = None
+    tables: Mapping[str, StoredTable] = field(default_factory=dict)
+
+    @classmethod
+    def current(cls, spark: SparkSession, folder: str) -> "Edition":
+        """The last edition that was published; one without tables if there is none."""
+        records = []
+        for slot in range(SLOTS if exists(spark, join_path(folder, _RECORDS)) else 0):
+            # A record that was being written at a stop is cut short, and so not valid JSON.
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                records.append(json.loads(read_bytes(spark, _record_path(folder, slot))))
+        if not records:
+            return cls(str(folder))
+        last = max(records, key=lambda record: record["number"])
+        tables = [StoredTable(**{**table, "layout": Layout(**table["layout"])}) for table in last["tables"]]
+        valued_at = last["valued_at"] and date.fromisoformat(last["valued_at"])
+        return cls(str(folder), last["number"], valued_at, {table.name: table for table in tables})
+
+    def spare_slot(self, name: str) -> int:
+        """Where a table's next content can be written without disturbing its readers."""
+        return (self.tables[name].slot + 1) % SLOTS if name in self.tables else 0
+
+    def publish(self, spark: SparkSession, tables: Sequence[StoredTable], valued_at: date | None = None) -> "Edition":
+        """Make the next edition the current one in a single step: this one, with some tables replaced or added."""
+        merged = {**self.tables, **{table.name: table for table in tables}}
+        edition = replace(self, number=self.number + 1, valued_at=valued_at or self.valued_at, tables=merged)
+        record = {"number": edition.number, "valued_at": edition.valued_at, "tables": [*map(asdict, merged.values())]}
+        write_bytes(spark, _record_path(self.folder, edition.number % SLOTS), json.dumps(record, default=str).encode())
+        return edition
+
+
+def _record_path(folder: str, slot: int) -> str:
+    return join_path(folder, _RECORDS, f"{slot}.json")

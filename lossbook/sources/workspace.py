@@ -54,7 +54,8 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps prune columns and choose joins by its true size.
     """
     spark = rows.sparkSession
-    with _releasing_shuffles(spark):
+    # Spark then frees the shuffle files as the step ends. They would otherwise pile up until a garbage collection.
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         if reused := _reused_scratch.get():
             folder, numbers = reused
             return store(rows, folder, str(next(numbers)), **options)
@@ -74,16 +75,15 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a step's shuffle files as it ends. They would otherwise pile up until a garbage collection."""
-    was_off = spark.conf.get(_RELEASE_SHUFFLES).lower() == "false"
-    if was_off:
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for a while."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+        if earlier != value:
+            spark.conf.set(name, earlier)
 
 
 @contextmanager

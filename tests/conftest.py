@@ -1,6 +1,7 @@
 """The session and the input folders that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,13 @@ def inputs(spark, tmp_path_factory):
     return lambda **tables: write_inputs(tmp_path_factory.mktemp("inputs"), **tables)
 
 
+@pytest.fixture
+def target(spark, tmp_path):
+    """A new schema and its folder. A job may select it, so the default one is selected again afterwards."""
+    yield {"schema": f"book_{uuid.uuid4().hex[:8]}", "location": str(tmp_path / "the schema's files")}
+    spark.catalog.setCurrentDatabase("default")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

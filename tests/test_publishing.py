@@ -1,26 +1,21 @@
 """Publishing the book into a catalog: metadata, certification, reruns and restarts."""
 
-import uuid
 from datetime import date
 
 import pytest
 
-from lossbook.governance import gold, refresh
+from lossbook.governance import gold
 from lossbook.job import as_report
 from lossbook.plans import calibration, metrics, periods, portfolio, preparation, publishing, quality
 from lossbook.plans import claims as claim_reports
 from lossbook.sources.catalog import Namespace, use_namespace
 from lossbook.sources.inputs import read_input
+from lossbook.sources.published import Edition
 from lossbook.sources.stored_views import load_view
 from tests.books import FIVE_POLICY_BOOK, rows
 from tests.support import add_file, assert_same_rows, keyed
 
 
-@pytest.fixture
-def target(tmp_path):
-    return {"schema": f"book_{uuid.uuid4().hex[:8]}", "location": str(tmp_path / "the schema's files")}
-
-
 def metadata(namespace):
     return {name: namespace.describe_table(name) for name in namespace.list_tables()}
 
@@ -124,7 +119,7 @@ def test_a_refresh_switches_whole_books_and_applies_nothing_twice(spark, inputs,
     described = metadata(namespace)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "switch_edition", stop)
+        patch.setattr(Edition, "publish", stop)
         publishing.refresh_gold_tables(spark, data_dir, **target)
     assert portfolio.portfolio_truth(
         spark, target["location"]
@@ -158,13 +153,25 @@ def test_reports_run_on_the_published_book_and_certifying_leaves_it_calibrated(s
         portfolio.kpis_by_lob(spark, folder, valuation_date=date(2024, 12, 31))
 
 
-def test_a_half_rebuilt_book_is_not_reported_on(spark, five_policies_dir, target, monkeypatch):
-    publishing.build_book(spark, five_policies_dir, **target)
+def test_a_stopped_rebuild_leaves_the_old_book_whole(spark, five_policies_dir, awkward_dir, target, monkeypatch):
+    publishing.certify_gold_tables(spark, five_policies_dir, **target)
+    namespace = Namespace.open(spark, **target)
+    before = metadata(namespace)
     monkeypatch.setattr(gold, "premium_schedule", stop)
     with pytest.raises(InterruptedError):
-        publishing.build_book(spark, five_policies_dir, **target)
-    with pytest.raises(RuntimeError, match="has not finished"):
-        portfolio.kpis_by_lob(spark, target["location"])
+        publishing.build_book(spark, awkward_dir, **target)
+    assert [namespace.read_table(name).count() for name in gold.TABLES] == [4, 5, 5, 43]
+    assert portfolio.portfolio_truth(spark, target["location"]).first()[2:] == (5, 5)
+    assert metadata(namespace) == before
+
+
+def test_trust_needs_no_scan_until_a_table_is_changed_from_outside(spark, five_policies_dir, target):
+    report = publishing.publish_domain(spark, five_policies_dir, **target)
+    assert all("glossary" in path for path in report.inputFiles())
+    spark.sql(f"INSERT INTO {target['schema']}.customers (customer_id, customer_since) VALUES ('c5', DATE '2025-12-30')")
+    report = publishing.publish_domain(spark, five_policies_dir, **target)
+    assert all("glossary" in path or "customers" in path for path in report.inputFiles())
+    assert report.where("asset = 'customers'").first()[3:6] == (5, date(2025, 12, 30), 1)
 
 
 def test_each_kind_of_fault_blocks_certification(spark, inputs, target):
@@ -238,6 +245,7 @@ def test_a_build_resumes_even_if_its_catalog_was_lost(spark, five_policies_dir,
 
     # Years that the new data lacks must go, even in a session that overwrites only the partitions written.
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    monkeypatch.setattr(Edition, "spare_slot", lambda *_: 0)
     rebuilt = publishing.build_book(spark, five_policies_dir, valuation_date=date(2024, 1, 1), **target).first()
     assert rebuilt.claims == spark.read.parquet(target["location"] + "/claims").count() == 1
 
