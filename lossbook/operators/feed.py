@@ -59,6 +59,12 @@ def _latest(columns: Collection[str]) -> Column:
     return F.max_by(F.struct(*columns), F.struct("changed_at", "feed_seq")).alias("latest")
 
 
+def last_changes(messages: DataFrame) -> DataFrame:
+    """The last typed message of each policy, and whether it has ``voided`` the policy."""
+    flagged = messages.withColumn("voided", _is_void())
+    return flagged.groupBy("policy_id").agg(_latest(flagged.columns)).select("latest.*")
+
+
 def merge_policies(policies: DataFrame, messages: DataFrame) -> DataFrame:
     """Apply each policy's last typed message: a void removes it, anything else replaces or inserts it.
 

@@ -30,6 +30,7 @@ def follow(
     folder: str,
     every: str | None = None,
     settings: Mapping[str, object] | None = None,
+    opening: Callable[[LiveTables], None] | None = None,
 ) -> LiveTables:
     """Hand the new rows of each micro-batch to ``update``, resuming from the progress recorded in ``folder``.
 
@@ -38,6 +39,7 @@ def follow(
         every: An interval such as ``"1 minute"`` to keep polling at. Without one, this returns once the input
             is worked off.
         settings: Whatever else the tables depend on. Resuming with other values is refused.
+        opening: Writes the tables as they are before any row has arrived. It is committed once, by itself.
     """
     spark, progress = stream.sparkSession, join_path(folder, "progress")
     if exists(spark, folder) and not exists(spark, progress):
@@ -52,6 +54,10 @@ def follow(
             return
         if batch_id > tables.notes.get("batch", -1) + 1:
             raise FileNotFoundError(f"The tables in {folder} lack the batches before {batch_id}; use a new folder")
+        if opening and not tables.version:
+            opening(tables)
+            tables.notes |= {"batch": -1, "settings": settings}
+            tables.commit()
         with reusing_scratch(join_path(folder, "scratch")):
             fresh = materialize(_unseen(batch, row_id, tables))
             tables.append("seen", fresh.select(row_id))
