@@ -22,6 +22,7 @@ from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, bucket_count, by_
 from lossbook.operators.calibration import calibrate_losses
 from lossbook.operators.claims import enrich_claims
 from lossbook.operators.frames import side_by_side, small_frame, union_all
+from lossbook.operators.join_paths import KeyGraph, Link
 from lossbook.operators.policies import enrich_policies, premium_schedule
 from lossbook.operators.quality import CLAIM_AMOUNT_RULES, Rule, check_foreign_key, repeated_keys
 from lossbook.operators.views import CLAIMS, PORTFOLIO, portfolio_over
@@ -270,6 +271,27 @@ def is_certified(properties: Mapping[str, str]) -> bool:
     return properties.get(CERTIFIED) == "true"
 
 
+def stored_graph(namespace: Namespace) -> KeyGraph:
+    """A schema's tables, linked by whatever foreign keys they have stored. Certified primary keys are trusted."""
+    stored = {name: namespace.properties(name) for name in namespace.list_tables()}
+    keys = [(name, key) for name, properties in stored.items() for key in foreign_keys(properties)]
+    certified = {name: primary_key(properties) for name, properties in stored.items() if is_certified(properties)}
+    unique = [(name, key.column) for name, key in certified.items() if key]
+    return KeyGraph(namespace.read_table, [_link(name, key) for name, key in keys if key.parent in stored], unique)
+
+
+def declared_graph(book: Book) -> KeyGraph:
+    """A book's tables, linked by the keys that every book has. The keys of input tables are trusted to be unique."""
+    tables = {"customers": book.customers, "policies": book.policies, "claims": book.claims}
+    links = [_link(table.name, table.foreign_key) for table in GOLD_TABLES if table.foreign_key]
+    unique = [] if isinstance(book, PublishedBook) else [(link.parent, link.parent_column) for link in links]
+    return KeyGraph(lambda name: tables[name](), links, unique)
+
+
+def _link(table: str, key: Key) -> Link:
+    return Link(table, key.column, key.parent, key.parent_column or key.column)
+
+
 def define_views(namespace: Namespace) -> None:
     """Create or replace both metric views on the stored tables."""
     for definition in (portfolio_over(namespace.read_table("claims")), CLAIMS):

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE, Targets
 from lossbook.book import Book
 from lossbook.functions.money import rounded
+from lossbook.governance.gold import declared_graph
 from lossbook.job import job
 from lossbook.operators import accounts, performance
+from lossbook.operators.pockets import find_pockets
 
 LINE, REGION, YEAR, BROKER = "Line of Business", "Region", "Underwriting Year", "Broker"
+POCKET_ATTRIBUTES = (LINE, "Product", BROKER, YEAR, REGION, "Country", "Industry", "Segment")
 
 
 @job
@@ -161,3 +164,17 @@ def account_loss_experience(spark: SparkSession, data_dir: str, *, valuation_dat
     """Give every insured its premium and loss record across all policies, for renewal and pricing."""
     book = Book.open(spark, data_dir, valuation_date)
     return accounts.account_loss_experience(book.raw("insureds"), book.policies(), book.claims())
+
+
+@job
+def find_loss_pockets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    attributes: Sequence[str] = POCKET_ATTRIBUTES,
+    k: int = 100,
+    valuation_date: date = VALUATION_DATE,
+) -> DataFrame:
+    """Search all combinations of policy and customer attributes for those that lose most beyond the book's ratio."""
+    book = Book.open(spark, data_dir, valuation_date)
+    return find_pockets(declared_graph(book).extend(book.portfolio_view(), "policies", attributes), attributes, k).pockets
