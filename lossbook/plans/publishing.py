@@ -52,6 +52,17 @@ def open_schema(spark: SparkSession, schema: str | None, location: str | None) -
     return namespace
 
 
+def open_book(
+    spark: SparkSession, data_dir: str, schema: str | None, location: str | None, valuation_date: date
+) -> Namespace:
+    """Open a schema, and if it holds no book, store and describe the folder's, with its amounts as booked."""
+    namespace = open_schema(spark, schema, location)
+    if not _holds_book(namespace):
+        _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
+        gold.describe_tables(namespace)
+    return namespace
+
+
 def _holds_book(namespace: Namespace) -> bool:
     return namespace.edition().valued_at is not None
 
@@ -139,10 +150,7 @@ def publish_domain(
     Assets that the schema already holds are only tagged. Missing ones are built first, and are not
     certified until they have been validated.
     """
-    namespace = open_schema(spark, schema, location)
-    if not _holds_book(namespace):
-        _replace_tables(namespace, _checked_book(spark, data_dir, valuation_date), targets=None)
-        gold.describe_tables(namespace)
+    namespace = open_book(spark, data_dir, schema, location, valuation_date)
     if not all(map(namespace.has, gold.VIEW_TABLES)):
         gold.define_views(namespace)
     tag_assets(namespace, gold.ASSETS, domain, owner)
