@@ -7,6 +7,7 @@ adding to those sources, not by changing code.
 
 import enum
 import functools
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
@@ -17,16 +18,23 @@ from lossbook.functions.text import PLAUSIBLE_DATES
 from lossbook.functions.values import ColumnOrName
 from lossbook.language.glossary import asset_links, term_names
 from lossbook.operators.frames import small_frame, union_all
-from lossbook.operators.metric_view import MetricView, ViewDefinition, column_name
+from lossbook.operators.metric_view import ViewDefinition, column_name
 
 # Words that carry no meaning in a question.
-STOP_WORDS = ("the", "a", "an", "our", "each", "every")
+STOP_WORDS = ("the", "a", "an", "our")
 
 # Everyday phrases that shape a request, by the part they play.
 CUES = {
     "qualifier": ("by", "per", "for", "in", "across", "of", "on", "during"),
     "restriction": ("only", "just", "i mean"),
-    "negation": ("not", "non", "without", "except", "excluding", "exclude", "other than", "outside"),
+    "each": ("each", "every"),
+    "negation": (
+        "not", "not in", "not for", "but not", "non", "without", "except", "except for", "except in", "excluding",
+        "exclude", "excl", "ex", "other than", "outside", "outside of", "apart from", "leaving out", "leave out",
+        "stripping", "stripping out", "strip out", "ignoring",
+    ),
+    "noun": ("customers", "clients", "insureds", "accounts", "risks", "business", "policies", "claims"),
+    "reference": ("that", "this", "it", "same"),
     "range": ("from", "to", "between", "through"),
     "other_period": ("week", "today", "since", "before", "after", "until"),
     "comparison": (
@@ -46,7 +54,7 @@ CUES = {
         "i would like", "to see", "to know", "can you", "could you", "show", "give", "tell", "list", "me", "show us",
         "give us", "pull up", "quick one", "break", "broken", "breakdown", "split", "and", "also", "overall", "total",
         "all", "book", "whole book", "portfolio", "board", "board pack", "meeting", "please", "thanks", "thank you",
-        "hi", "hello",
+        "hi", "hello", "or", "now", "so", "ok", "instead", "=",
     ),
 }
 
@@ -60,7 +68,54 @@ EVERYDAY_NAMES = {
     "line": ("dimension", "line_of_business"),
     "lines": ("dimension", "line_of_business"),
     "parts of the book": ("dimension", "line_of_business region"),
+    "customer segment": ("dimension", "segment"),
+    "handler": ("dimension", "claim_handler"),
+}
+
+LARGE_LOSS = "large_loss"
+_LARGE_LOSSES = ("large losses", "large claims", "big losses", "big claims")
+
+# Two analyses are asked for without naming a measure: what moved the loss ratio, and whether there is a profit.
+DRIVERS, PROFIT = "drivers", "profit"
+_ANALYSES = {
+    (DRIVERS, "frequency"): ("more claims", "more losses", "more frequent claims", "more of them"),
+    (DRIVERS, "severity"): [
+        f"{size} {things}"
+        for size in ("bigger", "larger", "costlier", "more expensive", "more severe")
+        for things in ("claims", "losses", "ones")
+    ],
+    (DRIVERS, "both"): [
+        "more or bigger claims",
+        "more or larger claims",
+        *[
+            f"{front}{one} {link} {back}{other}"
+            for one, other in itertools.permutations(("frequency", "severity"))
+            for front, link, back in itertools.product(("", "claim "), ("or", "vs", "versus"), ("", "claim "))
+        ],
+    ],
+    (PROFIT, None): (
+        "at a profit", "profitable", "profitably", "making a profit", "make a profit", "turning a profit",
+        "making an underwriting profit", "make an underwriting profit", "making money", "make money",
+    ),
 }
+# Phrases that change nothing beside their analysis, and are not understood anywhere else.
+_ASIDES = {
+    DRIVERS: (
+        "deterioration", "improvement", "increase", "rise", "change", "move", "movement", "coming from", "come from",
+        "driven by", "due to", "down to", "because of", "caused by", "driving", "seeing", "getting",
+    ),
+    PROFIT: (
+        "underwriting", "writing", "still",
+        *[
+            wording.format(costs)
+            for costs in ("expenses", "costs")
+            for wording in ("once {} are in", "once {} are included", "once {} are counted", "after {}", "including {}")
+        ],
+    ),
+}
+
+# The governed views' own categories. Their values win over equal ones of other attributes.
+_GOVERNED_CATEGORIES = ("line_of_business", "region", "broker", "policy_status", "cause_of_loss", "claim_status")
 
 MONTHS = "january february march april may june july august september october november december".split()
 QUARTERS = ("first", "second", "third", "fourth")
@@ -77,13 +132,14 @@ class Source(enum.IntEnum):
     VOCABULARY = enum.auto()
     VIEWS = enum.auto()
     GLOSSARY = enum.auto()
-    STORED_VALUES = enum.auto()
+    GOVERNED_VALUES = enum.auto()
+    OTHER_VALUES = enum.auto()
 
 
 def words(text: ColumnOrName) -> Column:
-    """The lower-case words of a text, without stop words. Commas and signs of comparison count as words."""
+    """The lower-case words of a text, without stop words. Commas and signs that mean something count as words."""
     bare = F.regexp_replace(F.lower(text), r"['’]s\b", "")
-    found = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+|[,<>≤≥≠]"), 0)
+    found = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+|!=|[,<>≤≥≠=+*^~¬%×÷−]|(?<!\S)[-!](?=\w)"), 0)
     return functools.reduce(F.array_remove, STOP_WORDS, found)
 
 
@@ -116,7 +172,7 @@ def calendar_phrases(this_year: int | None, today: date) -> Iterator[Entry]:
 
 
 def build_lexicon(
-    views: Sequence[MetricView],
+    views: Sequence[ViewDefinition],
     vocabulary: DataFrame,
     glossary: DataFrame,
     stored_values: DataFrame,
@@ -133,7 +189,7 @@ def build_lexicon(
     """
     spark = vocabulary.sparkSession
     fields = {"loss_run": ("listing", "loss_run")}
-    for definition in (view.definition for view in views):
+    for definition in views:
         for kind, names in {"measure": definition.measures, "dimension": definition.dimensions}.items():
             for alias, name in field_aliases(definition, names).items():
                 fields.setdefault(alias, (kind, name))
@@ -142,6 +198,9 @@ def build_lexicon(
         *[(alias, *meaning, None) for alias, meaning in fields.items()],
         *[(phrase, *meaning, None) for phrase, meaning in EVERYDAY_NAMES.items()],
         *[(phrase, kind, None, None) for kind, phrases in CUES.items() for phrase in phrases],
+        *[(phrase, "value", LARGE_LOSS, "true") for phrase in _LARGE_LOSSES],
+        *[(phrase, "analysis", *meaning) for meaning, phrases in _ANALYSES.items() for phrase in phrases],
+        *[(phrase, "aside", analysis, None) for analysis, phrases in _ASIDES.items() for phrase in phrases],
         *periods,
     ]
     own = small_frame(spark, built_in, "phrase string, kind string, field string, value string")
@@ -160,10 +219,12 @@ def _stewarded_phrases(vocabulary: DataFrame, glossary: DataFrame, stored_values
         "column",
         F.when(F.col("asset") == "claims", "loss_run"),
     )
+    values, governed = stored_values.select("value", "field", "value"), F.col("field").isin(*_GOVERNED_CATEGORIES)
     sources = {
         Source.VOCABULARY: vocabulary.select("phrase", "field_name", "field_value"),
         Source.GLOSSARY: asset_links(term_names(glossary)).select("name", linked_field, F.lit(None)),
-        Source.STORED_VALUES: stored_values.select("value", "field", "value"),
+        Source.GOVERNED_VALUES: values.where(governed),
+        Source.OTHER_VALUES: values.where(~governed),
     }
     return union_all(
         rows.toDF("phrase", "name", "value").withColumn("source", F.lit(source.value))
@@ -180,10 +241,12 @@ def _with_slips(entries: DataFrame) -> DataFrame:
         F.transform(inner, lambda at: F.overlay(exact, F.lit(""), at, 1)),
         F.transform(inner, lambda at: F.overlay(exact, F.reverse(exact.substr(at, F.lit(2))), at)),
         F.array(F.concat(exact, F.lit("s")), F.overlay(exact, F.lit("s"), F.length(parts[0]) + 1, 0)),
+        F.array(F.regexp_replace(exact, "y$", "ies")),
     )
     # "The last months" are not last month.
     is_period = (F.col("kind") == "year") | (F.col("field").isin("month", "quarter") & F.col("value").isNotNull())
-    forgiven = F.col("field").isNotNull() & ~is_period & (F.length(exact) >= _SHORTEST_FORGIVEN)
+    names_field = F.col("field").isNotNull() & ~F.col("kind").isin("analysis", "aside")
+    forgiven = names_field & ~is_period & (F.length(exact) >= _SHORTEST_FORGIVEN)
     spellings = F.when(forgiven, F.array_union(F.array(exact), slips)).otherwise(F.array(exact))
     spelt = worded.withColumn("exact", spelling_of(parts)).withColumn("spelling", F.explode(spellings))
     return spelt.withColumn("slip", F.col("spelling") != exact)

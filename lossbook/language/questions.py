@@ -11,23 +11,37 @@ from lossbook.functions.money import euro_text, percent_text, rounded, target_ra
 from lossbook.functions.values import mapped
 from lossbook.language import topics
 from lossbook.language.glossary import measure_definitions
-from lossbook.language.lexicon import build_lexicon, calendar_phrases, field_aliases
+from lossbook.language.lexicon import LARGE_LOSS, build_lexicon, calendar_phrases, field_aliases
 from lossbook.language.listings import list_claims
 from lossbook.language.reading import RANKINGS, TARGET_TESTS, read_requests
 from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import union_all
+from lossbook.operators.join_paths import KeyGraph
 from lossbook.operators.metric_view import MetricView, column_name
 from lossbook.operators.skew import lookup
 from lossbook.sources.workspace import materialize
 
 # Questions that name no measure outright, and the checked wording that each stands for.
-TRUSTED_EXAMPLES = {
-    "Are we underwriting at a profit?": "combined ratio",
-    "How is the book doing?": "loss ratio and combined ratio against last year",
-    "Is it more claims or bigger claims?": "claim frequency and claim severity against last year",
-    "Is the deterioration coming from more claims or bigger claims?": (
-        "claim frequency and claim severity against last year"
-    ),
+TRUSTED_EXAMPLES = {"How is the book doing?": "loss ratio and combined ratio against last year"}
+
+ANSWERED = ("answered", "answered_without_notes")
+
+# Why a part of a question has no answer, by its status.
+REASONS = {
+    "ambiguous_phrase": "A phrase has several meanings.",
+    "no_known_measure": "It asks for no known measure.",
+    "unknown_words": "Some words are not understood, and might change the answer.",
+    "nothing_to_refer_to": "It follows up on a question, but there is none before it that was understood.",
+    "unsupported_exclusion": "It is not clear what is to be left out.",
+    "unsupported_period": "The period is not a clear set of years, quarters or months.",
+    "unsupported_ranking": "It is not clear what is to be ranked, or by what.",
+    "unclear_pairing": "Its values seem to belong together in pairs; ask for each pair by itself.",
+    "nothing_to_compare": "It names only one side of a comparison.",
+    "unsupported_listing": "A loss run can be narrowed, but not ranked, summed or stripped.",
+    "would_count_twice": "A policy or claim would fall into several rows, and be counted in each.",
+    "no_governed_view": "No governed view has that measure with those dimensions.",
+    "no_approved_definition": "The glossary does not define that measure.",
+    "nothing_matches": "No part of the book meets the conditions.",
 }
 
 # For all other measures, the worst group is the highest.
@@ -36,88 +50,128 @@ _LISTED_AMOUNTS = dict(zip(("paid", "reserve", "incurred", "recovery"), AMOUNTS,
 
 
 class Answerer:
-    """Answers any number of questions about one book. "This year" is the book's latest underwriting year."""
+    """Answers any number of questions about one book. "This year" is the book's latest underwriting year.
+
+    A question may use any category that ``keys`` leads to from ``policies`` or ``claims``, the two views' grains.
+    """
 
     def __init__(
-        self, portfolio: MetricView, loss_run: MetricView, vocabulary: DataFrame, glossary: DataFrame, valued_at: date
+        self,
+        portfolio: MetricView,
+        loss_run: MetricView,
+        keys: KeyGraph,
+        vocabulary: DataFrame,
+        glossary: DataFrame,
+        valued_at: date,
     ):
-        self._topics = topics.topics(portfolio, loss_run, valued_at)
-        self._claims, self._glossary = topics.dated_claims(loss_run), glossary
-        (this_year,) = self._topics[0].query(["Policy Count"], ["year"]).agg(F.max("year")).first()
-        values, periods = topics.stored_values(self._topics[:2]), calendar_phrases(this_year, valued_at)
-        self._lexicon = materialize(build_lexicon(self._topics[:2], vocabulary, glossary, values, periods))
+        self._topics, self._keys, self._glossary = topics.topics(portfolio, loss_run, keys, valued_at), keys, glossary
+        self._portfolio, self._loss_run = self._topics[:2]
+        (self._this_year,) = keys.read("policies").agg(F.max("underwriting_year")).first()
+        known = [self._portfolio.definition, self._loss_run.definition]
+        values, periods = topics.stored_values(keys), calendar_phrases(self._this_year, valued_at)
+        self._lexicon = materialize(build_lexicon(known, vocabulary, glossary, values, periods))
 
-    def answer(self, questions: DataFrame, examples: Mapping[str, str] | None = None) -> DataFrame:
+    def answer(
+        self, questions: DataFrame, examples: Mapping[str, str] | None = None, skip_notes: bool = False
+    ) -> DataFrame:
         """At least one row per ``part`` of every question, with its ``status``:
 
         - ``answered``: one row per measure, ``item`` and ``year``, with its ``position`` among them. ``items``
-          holds the item's value for each of its dimensions.
+          holds the item's value for each of its dimensions, and ``path`` tells how those were reached.
+        - ``answered_without_notes``: the same, for the question without its ``skipped_text``.
         - ``listed``: one row per claim of a loss run, with its incurred loss.
         - ``listed_earlier``: that same listing is under the question ``listing_id``.
         - ``defined``: the measure's approved definition.
-        - Anything else says why there is no answer.
+        - Anything else is a refusal, with its ``reason``.
 
         Args:
+            questions: Rows of ``question_id`` and ``question_text``. With a column ``conversation``, each question
+                may follow up on those of its conversation that have smaller ids.
             examples: Further trusted examples, each with the wording that it stands for.
+            skip_notes: Whether to pass over what looks like pasted notes, rather than refuse the question.
         """
-        read = materialize(read_requests(questions, self._lexicon, {**TRUSTED_EXAMPLES, **(examples or {})}))
-        requests = materialize(self._route(read))
-        accepted = requests.where(F.col("refusal").isNull())
-        shapes = materialize(accepted.select("form", "view_name", "grain", "by", "fixed").distinct())
+        taught = {**TRUSTED_EXAMPLES, **(examples or {})}
+        read = materialize(read_requests(questions, self._lexicon, taught, self._this_year, skip_notes))
+        requests, grains = materialize(self._route(read)), {}
+        accepted, by_name = F.col("refusal").isNull(), {topic.name: topic for topic in self._topics}
         # At most one row per form, view and set of its dimensions.
-        grains = shapes.select("form", "view_name", "grain").distinct().collect()
-
-        def sheet(view: MetricView) -> DataFrame:
-            name = view.definition.name
-            own = shapes.where((F.col("form") == "figure") & (F.col("view_name") == name)).drop("form", "view_name")
-            return topics.answer_sheet(view, own, [row.grain.split() for row in grains if row[:2] == ("figure", name)])
+        for form, name, grain in requests.where(accepted).select("form", "view_name", "grain").distinct().collect():
+            if by_name[name].is_safe(self._keys, grain):
+                grains.setdefault((form, name), []).append(grain)
+            else:
+                unsafe = (F.col("view_name") == name) & (F.col("grain") == F.lit(grain))
+                requests = requests.withColumn("refusal", F.coalesce("refusal", F.when(unsafe, "would_count_twice")))
 
-        used = [view for view in self._topics if any(row[:2] == ("figure", view.definition.name) for row in grains)]
-        is_listing = F.col("refusal").isNull() & (F.col("form") == "listing")
-        sheets = materialize(union_all(map(sheet, used or self._topics[:1])))
+        shapes = requests.where(accepted & (F.col("form") == "figure")).select("view_name", "grain", "shape").distinct()
+        asked = {name: own for (form, name), own in grains.items() if form == "figure"} or {self._portfolio.name: []}
+        shapes = materialize(shapes)
+        sheets = materialize(union_all(topics.answer_sheet(by_name[name], shapes, own) for name, own in asked.items()))
+        is_listing = accepted & (F.col("form") == "listing")
         parts = [_figures(lookup(requests.where(~is_listing), sheets, "sheet_key", spread_by="question_id"))]
-        if any(row.form == "listing" for row in grains):
-            parts.append(self._listings(requests.where(is_listing)))
+        if listed := grains.get(("listing", self._loss_run.name)):
+            parts.append(self._listings(requests.where(is_listing), {name for grain in listed for name in grain}))
         return self._present(union_all(parts))
 
     def _route(self, requests: DataFrame) -> DataFrame:
         """Send each request to the first view that has its measure and all its dimensions."""
-        form, needed = F.col("form"), F.array_sort(F.array_union("by", "fixed"))
+        form, by = F.col("form"), F.col("by")
 
-        def offer(view: MetricView) -> Column:
-            definition = view.definition
-            measure = mapped("measure", field_aliases(definition, definition.measures))
-            if view is self._topics[1]:
+        def all_in(names: Column, known: list[str]) -> Column:
+            return F.size(F.array_except(names, F.lit(known))) == 0
+
+        def offer(topic: topics.Topic) -> Column:
+            selected, excluded = F.col("selected"), F.col("excluded")
+            measure = mapped("measure", field_aliases(topic.definition, topic.definition.measures))
+            if topic is self._loss_run:
                 measure = F.when(form == "listing", "incurred_loss").otherwise(measure)
-            suits = measure.isNotNull() & (F.size(F.array_except(needed, F.lit(topics.dimensions_of(view)))) == 0)
-            if definition.name == topics.CALENDAR:
+            if topic.strippable:
+                # To keep only the large losses is to strip all others.
+                kept = F.filter(selected, lambda pair: pair.field == LARGE_LOSS)
+                others = F.transform(kept, lambda pair: pair.withField("value", (pair.value != "true").cast("string")))
+                selected, excluded = F.array_except(selected, kept), F.concat(excluded, others)
+            suits = measure.isNotNull() & all_in(F.concat(by, selected.field), topic.dimensions)
+            suits &= all_in(excluded.field, [*topic.dimensions, *topic.strippable])
+            if topic.name == topics.CALENDAR:
                 # A part of the book is judged by the claims of its own policies.
                 suits &= ~F.col("selection").eqNullSafe("underperforming")
-            return F.when(suits, F.struct(F.lit(definition.name).alias("view_name"), measure.alias("measure")))
-
-        filters = {
-            "fixed": F.array_compact(F.array(*[F.when(F.col(name).isNotNull(), name) for name in topics.FILTERS])),
-            "values": F.array_compact(F.array(*topics.FILTERS)),
-        }
-        key = topics.sheet_key(F.col("route.view_name"), F.col("by"), F.col("fixed"), F.col("values"))
-        routed = requests.withColumns(filters).withColumn("route", F.coalesce(*map(offer, self._topics)))
+            grain = F.sort_array(F.array_distinct(F.concat(by, selected.field, excluded.field)))
+            route = {
+                "view_name": F.lit(topic.name),
+                "measure": measure,
+                "grain": grain,
+                "shape": F.struct(by, selected.field.alias("fixed"), excluded.alias("excluded")),
+                "values": selected.value,
+                "path": F.array_join(F.transform(grain, lambda name: mapped(name, topic.paths)), ", "),
+            }
+            return F.when(suits, F.struct(*[value.alias(name) for name, value in route.items()]))
+
+        policy_measures = field_aliases(self._portfolio.definition, self._portfolio.definition.measures)
+        fans_out = F.col("measure").isin(*policy_measures) & all_in(by, self._loss_run.dimensions)
+        fans_out &= ~all_in(by, self._portfolio.dimensions)
+        unrouted, route = F.when(fans_out, "would_count_twice").otherwise("no_governed_view"), F.col("route")
+        key = topics.sheet_key(route.view_name, route["shape"], route["values"])
+        routed = requests.withColumn("route", F.coalesce(*map(offer, self._topics)))
         return routed.withColumns(
             {
-                "refusal": F.coalesce("refusal", F.when(F.col("route").isNull(), "no_governed_view")),
-                "view_name": F.col("route.view_name"),
-                "measure": F.coalesce("route.measure", "measure"),
-                "grain": F.array_join(needed, " "),
+                **{name: route[name] for name in ("view_name", "grain", "shape", "path")},
+                "refusal": F.coalesce("refusal", F.when(route.isNull(), unrouted)),
+                "measure": F.coalesce(route.measure, "measure"),
+                "year": _selected("year").try_cast("int"),
+                "fixed": F.col("selected.field"),
+                "values": F.col("selected.value"),
                 "sheet_key": F.when(form != "definition", key),
             }
         ).drop("route")
 
-    def _listings(self, requests: DataFrame) -> DataFrame:
+    def _listings(self, requests: DataFrame, fields: set[str]) -> DataFrame:
+        claims = self._loss_run.view(sorted(fields))
+        claims = claims.rows.withColumns({name: F.expr(claims.definition.dimensions[name]) for name in fields})
         asker = F.min(F.struct("question_id", "part")).alias("asker")
         selections = materialize(requests.groupBy("sheet_key", "fixed", "values").agg(asker))
         amounts = [F.concat(F.lit(f"{label} "), euro_text(name)) for label, name in _LISTED_AMOUNTS.items()]
         details = F.concat_ws(", ", "policy_id", "loss_date", "cause_of_loss", "claim_status", *amounts)
         lines = materialize(
-            list_claims(self._claims, selections).select(
+            list_claims(claims, selections).select(
                 "sheet_key",
                 F.col("claim_id").alias("item"),
                 F.col("incurred_loss").cast("double").alias("answer"),
@@ -133,35 +187,56 @@ class Answerer:
         return union_all([listed, served.where(F.col("status") != "listed")])
 
     def _present(self, answers: DataFrame) -> DataFrame:
-        measures = {column_name(name) for view in self._topics for name in view.definition.measures}
-        # One row per measure.
-        definitions = F.broadcast(measure_definitions(self._glossary).where(F.col("measure").isin(*measures)))
+        measures = {column_name(name) for topic in self._topics for name in topic.definition.measures}
+        defined = measure_definitions(self._glossary).where(F.col("measure").isin(*measures))
+        # One row per measure. The effects are parts of the loss ratio's move, and go by its definition.
+        definitions = F.broadcast(defined.withColumnRenamed("measure", "defined_as"))
+        defined_as = F.when(F.col("measure").isin(*topics.EFFECTS), "loss_ratio").otherwise(F.col("measure"))
         defines = F.col("refusal").isNull() & (F.col("form") == "definition")
-        status = F.when(defines & F.col("definition").isNotNull(), "defined").when(defines, "no_approved_definition")
-        year = F.when(F.col("view_name") == self._topics[0].definition.name, "underwriting_year").otherwise("loss_year")
-        names = F.transform("fixed", lambda name: F.when(name == "year", year).otherwise(name))
-        filters = F.zip_with(names, "values", lambda name, value: F.concat(name, F.lit(" = "), value))
-        return answers.join(definitions, "measure", "left").select(
+        status = (
+            F.when(defines & F.col("definition").isNotNull(), "defined")
+            .when(defines, "no_approved_definition")
+            .when((F.col("status") == "answered") & F.col("skipped_text").isNotNull(), "answered_without_notes")
+            .otherwise(F.col("status"))
+        )
+        by_loss_date = [topic.name for topic in self._topics if "month" in topic.dimensions]
+        year = F.when(F.col("view_name").isin(by_loss_date), "loss_year").otherwise("underwriting_year")
+
+        def worded(pairs: str, sign: str) -> Column:
+            def condition(pair: Column) -> Column:
+                return F.concat_ws(sign, F.when(pair.field == "year", year).otherwise(pair.field), pair.value)
+
+            return F.transform(pairs, condition)
+
+        texts = {"dimensions": F.col("by"), "filters": F.concat(worded("selected", " = "), worded("excluded", " ≠ "))}
+        described = answers.join(definitions, defined_as == F.col("defined_as"), "left").withColumn("status", status)
+        return described.select(
             "question_id",
             "part",
-            F.coalesce(status, "status").alias("status"),
+            "status",
+            mapped("status", REASONS).alias("reason"),
             "view_name",
             "measure",
-            F.nullif(F.array_join("by", ", "), F.lit("")).alias("dimensions"),
-            F.nullif(F.array_join(filters, ", "), F.lit("")).alias("filters"),
+            *[F.nullif(F.array_join(listed, ", "), F.lit("")).alias(name) for name, listed in texts.items()],
+            F.nullif("path", F.lit("")).alias("path"),
             "items",
             "item",
-            F.col("year").try_cast("int"),
+            "year",
             "answer",
             "position",
+            "verdict",
             F.when(defines, F.col("definition")).otherwise(F.col("answer_text")).alias("answer_text"),
             "definition",
             "listing_id",
             "unread_words",
-            "notes_skipped",
+            "skipped_text",
         )
 
 
+def _selected(field: str) -> Column:
+    return F.map_from_entries("selected")[field]
+
+
 def position_among(standing: Column, *group: str) -> Column:
     """1 plus the number of the group's rows that stand higher; null for a null standing."""
     return F.when(standing.isNotNull(), F.rank().over(Window.partitionBy(*group).orderBy(standing.desc_nulls_last())))
@@ -170,9 +245,10 @@ def position_among(standing: Column, *group: str) -> Column:
 def _figures(found: DataFrame) -> DataFrame:
     """Keep the groups that each request picks, or one row for a request that picks none, and word them."""
     answer, measure, selection, figures = F.col("answer"), F.col("measure"), F.col("selection"), F.col("figures")
-    request = Window.partitionBy("question_id", "part", "measure", "sheet_key")
+    keys = ["question_id", "part", "measure", "sheet_key"]
+    request = Window.partitionBy(*keys)
     place_of_line = F.array_position("by", "line_of_business").cast("int") - 1
-    target = target_ratio(TARGET_LOSS_RATIOS, F.coalesce("line_of_business", F.get("items", place_of_line)))
+    target = target_ratio(TARGET_LOSS_RATIOS, F.coalesce(_selected("line_of_business"), F.get("items", place_of_line)))
     incurred, earned = (F.sum(figures[name]).over(request) for name in ("incurred_loss", "earned_premium"))
     peers = rounded(F.try_divide(incurred, earned), 4)
     # Ratios are held against targets at four places, so that stray cents decide nothing.
@@ -190,22 +266,30 @@ def _figures(found: DataFrame) -> DataFrame:
 
     from_below = selection.isin("lowest", F.when(measure.isin(*_HIGH_IS_GOOD), "worst").otherwise("best"))
     wanted_first = F.when(from_below, answer).otherwise(-answer)
-    place = F.row_number().over(request.orderBy(F.desc("eligible"), wanted_first, "items"))
-    within = (F.col("place") <= F.col("top")) | ~selection.isin(*RANKINGS).eqNullSafe(True)
-    chosen = scored.withColumn("place", place).where((F.col("place") == 1) | (F.col("eligible") & within))
+    order = F.desc("eligible"), wanted_first, "items"
+    contest = F.filter("items", lambda _, at: F.array_contains("within", F.get("by", at)))
+    places = {
+        "place": F.row_number().over(Window.partitionBy(*keys, contest).orderBy(*order)),
+        "leads": F.row_number().over(request.orderBy(*order)) == 1,
+    }
+    placed = (F.col("place") <= F.col("top")) | ~selection.isin(*RANKINGS).eqNullSafe(True)
+    chosen = scored.withColumns(places).where(F.col("leads") | (F.col("eligible") & placed))
 
     # Where a question is about several values or periods, they tell its rows apart.
-    subject = F.array_compact(F.array(*[name for name in topics.FILTERS if name != "year"]))
+    left_out = F.transform("excluded", lambda pair: F.concat(F.lit("not "), pair.value))
+    subject = F.concat(F.filter("selected", lambda pair: pair.field != "year").value, left_out)
     same_measure = Window.partitionBy("question_id", "measure")
     several = F.min(subject).over(same_measure) != F.max(subject).over(same_measure)
     label = F.when(several, F.concat(F.array_except(subject, "items"), "items")).otherwise(F.col("items"))
     standing = F.when(selection.isin("above_target", "below_target"), rounded(answer - target, 4)).otherwise(answer)
+    judges_profit = F.col("wants_verdict") & (measure == "combined_ratio")
     results = {
         "items": F.col("items"),
         "item": F.when(F.size(label) == 1, label[0]).when(F.size(label) > 1, F.array_join(label, " / ", "(none)")),
         "answer": answer,
         "position": position_among(standing, "question_id", "part", "measure", "year", "eligible"),
         "answer_text": _wording(measure, answer),
+        "verdict": F.when(judges_profit, F.when(answer < 1, "profit").when(answer >= 1, "loss")).otherwise(F.col("driver")),
     }
     status = F.coalesce("refusal", F.when(F.col("eligible"), "answered").otherwise("nothing_matches"))
     shown = {name: F.when(F.col("eligible"), value) for name, value in results.items()}
@@ -214,7 +298,7 @@ def _figures(found: DataFrame) -> DataFrame:
 
 def _wording(measure: Column, answer: Column) -> Column:
     return (
-        F.when(measure.endswith("_ratio"), percent_text(answer))
+        F.when(measure.endswith("_ratio") | measure.isin(*topics.EFFECTS), percent_text(answer))
         .when(measure.endswith("_count"), F.format_number(answer, 0))
         .when(measure.endswith("_frequency"), F.format_number(rounded(answer, 3), 3))
         .otherwise(euro_text(answer))

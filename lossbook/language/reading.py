@@ -1,39 +1,50 @@
 """Reading free text as requests, without guessing.
 
-Every run of words is looked up in the lexicon, and the longest matches are kept. Each sentence that asks for
-something begins a part of the question, and the sentences after it may narrow that part. Every word of a part
+Every run of words is looked up in the lexicon, and the longest matches are kept. Each sentence or clause that asks
+for something begins a part of the question, and the sentences after it may narrow that part. Every word of a part
 must be understood or be known filler. Otherwise the part is refused, and the words left over are named:
 answering "Nordics loss ratio" with the figure of the whole book would be worse than not answering.
+
+A mention that shapes the request has a role: the question, the grouping, the ranking, the period, or the field that
+it selects on. In a conversation, a turn that names no measure takes over the roles that it leaves open.
 """
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.language.lexicon import spelling_of, words
-from lossbook.language.topics import CATEGORIES, FILTERS
+from lossbook.language.lexicon import DRIVERS, LARGE_LOSS, PROFIT, spelling_of, words
+from lossbook.language.topics import EFFECTS
 from lossbook.operators.frames import small_frame
 from lossbook.operators.skew import lookup
+from lossbook.sources.workspace import materialize
 
 RANKINGS = ("highest", "lowest", "worst", "best")
 TARGET_TESTS = ("above_target", "below_target", "underperforming")
 
-_ASKING = ("measure", "listing", "ambiguous", *TARGET_TESTS)
-_NARROWING = ("value", "dimension", "year", "month", "quarter", "range", "comparison", "negation", "unknown")
+_NAMING = ("measure", "listing", "ambiguous")
+_ASKING = (*_NAMING, "analysis", *TARGET_TESTS)
+_PERIODS = ("year", "month", "quarter", "range", "comparison")
+_NARROWING = ("value", "excluded", "dimension", *_PERIODS, "negation", "unknown")
+_LINKS = ("and", "or")
 # Initials such as U.K. are several words in a question, but one in the lexicon.
 _LONGEST_INITIALS = 4
 
 
-def read_requests(questions: DataFrame, lexicon: DataFrame, examples: Mapping[str, str]) -> DataFrame:
-    """One row per question, ``part``, measure and combination of the values and periods that it names.
+def read_requests(
+    questions: DataFrame, lexicon: DataFrame, examples: Mapping[str, str], this_year: int | None, skip_notes: bool
+) -> DataFrame:
+    """One row per question, ``part``, measure and combination of the values and periods that it has ``selected``.
 
-    A part that cannot be answered has one row, with its ``refusal`` and any ``unread_words``.
+    A part that cannot be answered has one row, with its ``refusal`` and any ``unread_words``. Questions that share
+    a ``conversation``, if there is such a column, are its turns in order of id.
     """
-    parts = _parts(_mentions(_sentences(questions, examples), lexicon))
-    every = questions.select("question_id").join(parts, "question_id", "left").fillna({"part": 1, "notes_skipped": 0})
-    return _requests(every.withColumn("mentions", F.coalesce("mentions", F.array())))
+    parts = materialize(_parts(_clauses(_mentions(_sentences(questions, examples), lexicon)), skip_notes))
+    asked = questions.select("question_id", *{"conversation"} & set(questions.columns))
+    every = asked.join(parts, "question_id", "left").fillna({"part": 1})
+    every = every.withColumns({"mentions": F.coalesce("mentions", F.array()), "adrift": F.lit(False)})
+    return _requests(_in_context(every) if "conversation" in asked.columns else every, this_year)
 
 
 def _of_kind(*kinds: str) -> Column:
@@ -48,7 +59,7 @@ def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
     ranged = F.regexp_replace("question_text", r"(?<=\d{4}) *[-–] *(?=\d{4})", " to ")
     lines = questions.select("question_id", F.posexplode(F.split(ranged, "\n")).alias("line", "text"))
-    pieces = F.split("text", r"(?<=[?!;])|(?<=[\p{L}\p{N}]{2}\.)(?=\s)")
+    pieces = F.split("text", r"(?<=[?;])|(?<=!)(?![=\w])|(?<=[\p{L}\p{N}]{2}\.)(?=\s)")
     sentences = lines.select("question_id", "line", F.posexplode(pieces).alias("number", "said"))
     trusted = small_frame(questions.sparkSession, examples.items(), "asked string, meant string")
     # One row per example given.
@@ -64,7 +75,7 @@ def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
 
 
 def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each sentence as ``mentions`` that cover all its words. Those that fit nowhere have the kind ``unknown``."""
+    """The mentions that cover all words of each sentence. Those that fit nowhere have the kind ``unknown``."""
     lengths = {*range(1, _LONGEST_INITIALS + 1), *lexicon.agg(F.collect_set("length")).first()[0]}
     starts = sentences.select("*", F.posexplode("tokens").alias("start", "word"))
     runs = starts.withColumn("count", F.explode(F.lit(sorted(lengths))))
@@ -78,7 +89,7 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     reached = F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     longest = matches.withColumn("reached", reached).where(F.col("stop") > F.col("reached"))
 
-    kind, before = F.col("kind"), F.lag(F.struct("kind", "text")).over(in_order)
+    kind, before = F.col("kind"), F.lag(F.struct("kind", "text", "field")).over(in_order)
     # "Paid loss ratio", "outstanding losses" and "losses per earned premium" are not the measures that they contain.
     adjoins = (before.kind == "measure") & (F.col("start") == F.col("reached"))
     compound = (kind == "measure") & (adjoins | (before.text == "per"))
@@ -88,36 +99,88 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
         .when(before.kind.isin(*RANKINGS) & F.col("text").rlike(r"^[1-9][0-9]{0,2}$"), "top")
         .when((before.kind == "measure") & F.col("text").isin("mean", "means"), "definition")
         .when(breaks_down, "filler")
+        # "By large losses" groups by the flag, and "without large loss" selects on it.
+        .when((F.col("field") == LARGE_LOSS) & before.text.isin("by", "per"), "dimension")
+        .when((F.col("field") == LARGE_LOSS) & (before.kind == "negation"), "value")
+        # "The Retail industry" only says whose value that was.
+        .when((kind == "dimension") & (before.kind == "value") & (before.field == F.col("field")), "noun")
         .otherwise(F.coalesce(kind, F.lit("unknown")))
     )
-    mention = F.struct("start", "kind", "field", "value", "text")
-    per_sentence = longest.withColumn("kind", fitted).groupBy("question_id", "sentence", "is_question")
-    return per_sentence.agg(F.sort_array(F.collect_list(mention)).alias("mentions"))
+    value = F.coalesce("value", F.when(F.col("field") == LARGE_LOSS, "true"))
+    return longest.withColumns({"kind": fitted, "value": value})
 
 
-def _parts(sentences: DataFrame) -> DataFrame:
-    """Gather sentences into parts, leaving out pasted notes.
+def _clauses(mentions: DataFrame) -> DataFrame:
+    """Settle what depends on the mentions around, and gather each clause's ``mentions``.
 
-    A note is no question, restricts nothing, opens with no cue or measure, and is mostly unknown words. Notes
-    count as pasted only if there are several, on lines that ask for nothing.
+    A negation excludes the values that follow it, and a dimension has as its value whether "each" or "by" leads it.
+    An "and" begins a new clause if what follows has a measure and all the roles of what came before.
+    """
+    kind, text, role = F.col("kind"), F.col("text"), F.col("role")
+    in_order = Window.partitionBy("question_id", "sentence").orderBy("start")
+    before, selects = F.lag(F.struct("kind", "text")).over(in_order), kind.isin("value", "year")
+
+    def last(value: Column, where: Column) -> Column:
+        return F.last(F.when(where, value), ignorenulls=True).over(in_order)
+
+    roles = (
+        F.when(kind.isin(*_ASKING, "definition"), "question")
+        .when(kind.isin(*_PERIODS) | (selects & F.col("field").isin(*_PERIODS)), "period")
+        .when(kind.isin(*RANKINGS, "top"), "ranking")
+        .when(kind == "dimension", "grouping")
+        .when(selects, F.concat(F.lit("field "), "field"))
+    )
+    negated = selects & (last(kind, ~(selects | (kind == "noun") | text.isin(*_LINKS))) == "negation")
+    lead = last(F.struct("kind", "text"), (kind != "dimension") & ~text.isin(*_LINKS))
+    settled = {
+        "kind": F.when((kind == "negation") & F.lead(selects).over(in_order), "filler")
+        .when(negated & (role == last(role, before.kind == "negation")), "excluded")
+        # In "without Motor, Corporate losses", nothing tells whether the second value is kept or left out.
+        .when(negated & (role != "period"), F.when(before.text.isin(*_LINKS), "excluded").otherwise("negation"))
+        .when((kind == "noun") & ~before.kind.isin("value", "year").eqNullSafe(True), "stray_noun")
+        .otherwise(kind),
+        "value": F.when(kind != "dimension", F.col("value"))
+        .when(lead.kind == "each", "each")
+        .when(lead.text.isin("by", "per"), "by"),
+        "stretch": F.count_if(text == "and").over(in_order),
+    }
+    by_stretch = Window.partitionBy("question_id", "sentence").orderBy("stretch")
+    frames = by_stretch.rangeBetween(0, 0), by_stretch.rangeBetween(Window.unboundedPreceding, -1)
+    own, earlier = (F.sort_array(F.collect_set(role).over(frame)) for frame in frames)
+    opens = (text == "and") & (own == earlier) & F.array_contains(own, "question") & (F.size(own) > 1)
+    marked = mentions.withColumn("role", roles).withColumns(settled).withColumn("opens", opens)
+
+    clause = F.col("sentence").withField("clause", F.count_if("opens").over(in_order))
+    mention = F.struct("start", "kind", "field", "value", "text", "role")
+    per_clause = marked.withColumn("sentence", clause).groupBy("question_id", "sentence", "is_question")
+    return per_clause.agg(F.sort_array(F.collect_list(mention)).alias("mentions"))
+
+
+def _parts(sentences: DataFrame, skip_notes: bool) -> DataFrame:
+    """Gather sentences into parts. If pasted notes are to be left out, their words are in ``skipped_text``.
+
+    A note is no question, restricts nothing, speaks of no customers or claims, opens with no cue or measure, and is
+    mostly unknown words. Notes count as pasted only if there are several, on lines that ask for nothing.
     """
     whole = Window.partitionBy("question_id")
     unknown, opening = F.size(_of_kind("unknown")), F.col("mentions")[0]
     is_note = (
-        ~F.col("is_question")
+        F.lit(skip_notes)
+        & ~F.col("is_question")
         & ~F.bool_or(_says(*_ASKING)).over(Window.partitionBy("question_id", "sentence.line"))
-        & ~_says("restriction")
+        & ~_says("restriction", "noun", "stray_noun", "excluded")
         & opening.kind.isin("unknown", "value", "dimension")
         & (unknown > F.greatest(F.size(_of_kind("value", "dimension", "year")), F.lit(1)))
     )
-    notes = F.count_if("is_note").over(whole)
-    marked = sentences.withColumn("is_note", is_note).withColumn("notes_skipped", F.when(notes > 1, notes).otherwise(0))
-    spoken = marked.where(~F.col("is_note") | (F.col("notes_skipped") == 0))
+    notes = F.array_sort(F.collect_set(F.when(F.col("is_note"), F.array_join("mentions.text", " "))).over(whole))
+    skipped = F.when(F.count_if("is_note").over(whole) > 1, F.array_join(notes, "; "))
+    marked = sentences.withColumn("is_note", is_note).withColumn("skipped_text", skipped)
+    spoken = marked.where(~F.col("is_note") | F.col("skipped_text").isNull())
 
     part = F.greatest(F.count_if(_says(*_ASKING)).over(whole.orderBy("sentence")), F.lit(1)).cast("int")
     spoken = spoken.withColumn("part", part)
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("sentence", "mentions"))).mentions)
-    parts = spoken.groupBy("question_id", "notes_skipped", "part").agg(in_order.alias("mentions"))
+    parts = spoken.groupBy("question_id", "skipped_text", "part").agg(in_order.alias("mentions"))
 
     # "And the earned premium?" is about whatever the part before it was about.
     carries_on = opening.text.isin("and", "what about", "how about") & ~_says(*_NARROWING)
@@ -125,83 +188,183 @@ def _parts(sentences: DataFrame) -> DataFrame:
     return parts.withColumn("mentions", F.coalesce(F.when(carries_on, F.concat("mentions", scope)), "mentions"))
 
 
-def _requests(parts: DataFrame) -> DataFrame:
-    years, named, selections = F.col("years"), F.col("named_periods"), F.col("selections")
+def _in_context(parts: DataFrame) -> DataFrame:
+    """Add to each follow-up what it leans on, and mark it ``adrift`` if there is nothing.
+
+    A turn that names a measure starts afresh. A turn that was not understood leaves nothing to lean on.
+    """
+
+    def overlaid(context: Column, own: Column) -> Column:
+        roles = F.array_compact(own.role)
+        return F.concat(own, F.filter(context, lambda mention: ~F.array_contains(roles, mention.role)))
+
+    in_order = Window.partitionBy("conversation").orderBy("question_id", "part")
+    earlier = Window.partitionBy("conversation", "thread").orderBy("question_id", "part")
+    understood = F.when(~_says("unknown", "stray_noun", "ambiguous", "negation", "other_period"), F.col("mentions"))
+    history = F.collect_list(understood).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    threads = parts.withColumn("thread", F.count_if(_says(*_NAMING)).over(in_order)).withColumn("history", history)
+    known = threads.withColumn("context", F.aggregate("history", F.slice("mentions", 1, 0), overlaid))
+
+    says_something = F.exists("mentions", lambda mention: mention.role.isNotNull())
+    leans = ~_says(*_NAMING) & (_says("reference") | (says_something & ~_says(*_ASKING)))
+    adrift = leans & ~F.array_contains(F.array_compact("context.role"), "question")
+    completed = F.when(says_something | _says("unknown"), overlaid(F.col("context"), F.col("mentions")))
+    return known.withColumns({"mentions": F.coalesce(completed, "mentions"), "adrift": adrift})
+
+
+def _pairs(field: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.struct(F.lit(field).alias("field"), value.alias("value")))
+
+
+def _pairs_of(kind: str) -> Column:
+    """The ``field`` and ``value`` of the mentions of a kind."""
+
+    def pair(mention: Column) -> Column:
+        is_year = (mention.role == "period") & ~mention.field.isin(*_PERIODS).eqNullSafe(True)
+        return F.struct(F.when(is_year, "year").otherwise(mention.field).alias("field"), mention.value.alias("value"))
+
+    return F.transform(_of_kind(kind), pair)
 
-    def values_of(name: str) -> Column:
-        return F.filter(_of_kind("value"), lambda mention: mention.field == name).value
+
+def _combinations(pairs: Column) -> Column:
+    """Every way to take one of the pairs of each field, with the fields in alphabetical order."""
+
+    def extended(combinations: Column, field: Column) -> Column:
+        choices = F.filter(pairs, lambda pair: pair.field == field)
+        return F.flatten(F.transform(combinations, lambda taken: F.transform(choices, lambda one: F.array_append(taken, one))))
+
+    return F.aggregate(F.sort_array(F.array_distinct(pairs.field)), F.array(F.slice(pairs, 1, 0)), extended)
+
+
+def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
+    years, named, selections = F.col("years"), F.col("named_periods"), F.col("selections")
+    analyses, wants_drivers, wants_verdict = _of_kind("analysis"), F.col("wants_drivers"), F.col("wants_verdict")
 
     def periods(kind: str) -> Column:
         """Months or quarters such as "March", each in its own year or all in every year named."""
         own = _of_kind(kind).value
         paired = F.zip_with(years, own, lambda year, start: F.concat(year, start))
         crossed = F.flatten(F.transform(years, lambda year: F.transform(own, lambda start: F.concat(year, start))))
-        return F.concat(values_of(kind), F.when(F.size(own) == F.size(years), paired).otherwise(crossed))
+        return _pairs(kind, F.when(F.size(own) == F.size(years), paired).otherwise(crossed))
+
+    def dimensions(led: str | None = None) -> Column:
+        chosen = F.filter(_of_kind("dimension"), lambda one: F.lit(True) if led is None else one.value == led)
+        return F.array_distinct(F.flatten(F.transform(chosen, lambda one: F.split(one.field, " "))))
+
+    def only_if(condition: Column, *names: str) -> Column:
+        return F.filter(F.lit(list(names)), lambda _: condition)
 
     # "Against last year" has this year as its other side.
     lone_year = F.get(_of_kind("year"), 0)
     implied = F.when(_says("comparison") & (lone_year.field == "previous"), lone_year.value.try_cast("int") + 1)
     both = F.array_compact(F.array(lone_year.value, implied.cast("string")))
+    sides = F.array_distinct(F.array_compact(analyses.value))
     read = parts.withColumns(
         {
             "years": F.when(F.size(_of_kind("year")) == 1, both).otherwise(_of_kind("year").value),
             "named_periods": _of_kind("month", "quarter").kind,
             "selections": F.array_distinct(_of_kind(*RANKINGS, *TARGET_TESTS).kind),
-            "by": F.array_distinct(F.flatten(F.transform(_of_kind("dimension"), lambda one: F.split(one.field, " ")))),
+            "by": dimensions(),
+            "wants_drivers": F.array_contains(sides, "both") | (F.size(sides) > 1),
+            "wants_verdict": F.array_contains(analyses.field, PROFIT),
         }
     )
+
+    def is_unread(mention: Column) -> Column:
+        wanted = F.when(mention.field == DRIVERS, wants_drivers).otherwise(wants_verdict)
+        return mention.kind.isin("unknown", "stray_noun") | (mention.kind.isin("analysis", "aside") & ~wanted)
+
     span = F.sequence(F.array_min(years).try_cast("int"), F.array_max(years).try_cast("int")).cast("array<string>")
-    with_target = F.array_repeat(F.lit("loss_ratio"), _says(*TARGET_TESTS).cast("int"))
-    choices = {
-        "measure": F.concat(_of_kind("measure").field, with_target),
-        **{name: values_of(name) for name in CATEGORIES},
-        "year": F.when(F.size(named) > 0, F.slice(years, 1, 0)).when(_says("range"), span).otherwise(years),
-        "quarter": periods("quarter"),
-        "month": periods("month"),
-    }
-    chosen = read.withColumns({name: F.array_distinct(values) for name, values in choices.items()})
+    # A move is explained for the later of two years, and by default for this one.
+    over_years = F.arrays_overlap("by", F.lit(["year", "underwriting_year"]))
+    explains_one = wants_drivers & (_says("comparison") | ((F.size(years) == 0) & ~over_years))
+    whole_years = (
+        F.when(F.size(named) > 0, F.slice(years, 1, 0))
+        .when(_says("range") & (F.size(years) > 0), span)
+        .when(explains_one, F.array(F.coalesce(F.array_max(years), F.lit(str(this_year)))))
+        .otherwise(years)
+    )
+    measures = F.concat(
+        F.array_except(_of_kind("measure").field, only_if(wants_drivers, "loss_ratio")),
+        only_if(_says(*TARGET_TESTS), "loss_ratio"),
+        only_if(wants_verdict, "combined_ratio"),
+        only_if(wants_drivers, *EFFECTS),
+    )
+    # "Which region is highest per year" ranks regions within years. "Highest per region" ranks the regions.
+    loosely_within = F.filter(dimensions("by"), lambda _: F.size(dimensions("by")) < F.size("by"))
+    pairs = F.concat(_pairs_of("value"), _pairs("year", whole_years), periods("quarter"), periods("month"))
+    chosen = read.withColumns(
+        {
+            "measure": F.array_distinct(measures),
+            "selected": F.array_distinct(pairs),
+            "within": F.when(F.size(dimensions("each")) > 0, dimensions("each")).otherwise(loosely_within),
+            "unread_words": F.nullif(F.array_join(F.filter("mentions", is_unread).text, " "), F.lit("")),
+        }
+    )
     requests = chosen.select(
         "question_id",
         "part",
-        "notes_skipped",
+        "skipped_text",
         _refusal().alias("refusal"),
-        F.nullif(F.array_join(_of_kind("unknown").text, " "), F.lit("")).alias("unread_words"),
+        "unread_words",
         F.when(_says("definition"), "definition").when(_says("listing"), "listing").otherwise("figure").alias("form"),
         F.when(_says("listing"), F.slice("by", 1, 0)).otherwise(F.col("by")).alias("by"),
+        "within",
         F.get(selections, 0).alias("selection"),
         F.coalesce(F.get(_of_kind("top"), 0).text.cast("int"), F.lit(1)).alias("top"),
-        *choices,
+        "wants_verdict",
+        "measure",
+        _combinations(F.col("selected")).alias("selected"),
+        F.sort_array(F.array_distinct(_pairs_of("excluded"))).alias("excluded"),
     )
-    for name in choices:
+    for name in ("measure", "selected"):
         requests = requests.withColumn(name, F.explode_outer(F.when(F.col("refusal").isNull(), F.col(name))))
-    return requests
+    return requests.withColumn("selected", F.coalesce("selected", F.array()))
+
+
+def _is_paired() -> Column:
+    """Whether several values of two roles come by turns, as in "Motor in 2024 and Marine in 2023".
+
+    They then belong together in pairs, and taking all their combinations would answer another question.
+    """
+    said = _of_kind("measure", "dimension", "value", "year")
+
+    def varies(one: Column) -> Column:
+        return F.exists(said, lambda other: (other.role == one.role) & (other.text != one.text))
+
+    roles = F.filter(said, varies).role
+    changes = F.filter(roles, lambda role, at: role != F.get(roles, at + 1))
+    return F.size(changes) >= F.greatest(F.size(F.array_distinct(roles)), F.lit(1))
 
 
 def _refusal() -> Column:
     """Why a part cannot be answered, from its mentions and the lists of what it names; null if it can."""
     measures, years, named, by, selections = map(F.size, ("measure", "years", "named_periods", "by", "selections"))
-    grains = sum((F.size(name) > 0).cast("int") for name in ("year", "quarter", "month"))
+    fields = F.array_distinct("selected.field")
     unclear_period = (
         _says("other_period")
-        | (grains > 1)
-        | (_says("range") & ((years != 2) | (named > 0)))
+        | (F.size(F.array_intersect(fields, F.lit(list(_PERIODS)))) > 1)
+        | (_says("range") & ((years != 2) | (named > 0)) & ~(F.col("wants_drivers") & (years == 0)))
         | ((named > 0) & ((years == 0) | ((named > 1) & (years > 1) & (named != years))))
     )
-    names_lines = F.array_contains("by", "line_of_business") | (F.size("line_of_business") > 0)
     unclear_selection = (
         (selections > 1)
-        | (_says(*RANKINGS, "underperforming") & (by == 0))
-        | ((selections > 0) & (measures > 1))
-        | (_says("above_target", "below_target") & ~names_lines)
+        | (_says(*RANKINGS) & (by == F.size("within")))
+        | (_says("underperforming") & (by == 0))
+        | ((selections > 0) & ((measures > 1) | F.col("wants_verdict")))
+        | (_says("above_target", "below_target") & ~F.array_contains(F.concat("by", fields), "line_of_business"))
     )
-    figures = math.prod([F.greatest(F.size(name), F.lit(1)) for name in FILTERS], start=measures)
+    one_figure = (measures == 1) & (F.size("selected") == F.size(fields)) & (by == 0)
+    not_in_listing = ("measure", "analysis", "definition", "excluded", *RANKINGS, *TARGET_TESTS)
     return (
         F.when(_says("ambiguous"), "ambiguous_phrase")
+        .when(F.col("adrift"), "nothing_to_refer_to")
         .when(~_says(*_ASKING), "no_known_measure")
-        .when(_says("unknown"), "unknown_words")
+        .when(F.col("unread_words").isNotNull(), "unknown_words")
         .when(_says("negation"), "unsupported_exclusion")
         .when(unclear_period, "unsupported_period")
         .when(unclear_selection, "unsupported_ranking")
-        .when(_says("comparison") & (figures == 1) & (by == 0), "nothing_to_compare")
-        .when(_says("listing") & _says("measure", "definition", *RANKINGS, *TARGET_TESTS), "unsupported_listing")
+        .when(_is_paired(), "unclear_pairing")
+        .when(_says("comparison") & one_figure, "nothing_to_compare")
+        .when(_says("listing") & _says(*not_in_listing), "unsupported_listing")
     )

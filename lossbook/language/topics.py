@@ -1,111 +1,199 @@
 """The views that questions are answered from, and the answer sheets that requests are joined to.
 
-No request is run as a query of its own. Each view is evaluated once at the grains that were asked for, and
-a request finds its rows by a key that says which dimensions are broken down and which are fixed to a value.
+No request is run as a query of its own. Each view is summed once to the grains that were asked for, with only the
+joins that those need. A request finds its rows by a key made of its shape, which says what is broken down, fixed and
+left out, and of the values that it fixes.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.money import ratio_sql
-from lossbook.functions.text import folded
+from lossbook.functions.text import folded, quoted
 from lossbook.functions.values import sums
+from lossbook.language.lexicon import LARGE_LOSS
 from lossbook.operators.frames import union_all
+from lossbook.operators.join_paths import KeyGraph
 from lossbook.operators.metric_view import MetricView, ViewDefinition, column_name
+from lossbook.operators.performance import YEAR, frequency_vs_severity
 from lossbook.operators.periods import monthly_amounts
 from lossbook.operators.skew import lookup
 from lossbook.operators.views import EARNED, INCURRED
-from lossbook.sources.workspace import materialize
-
-CATEGORIES = ("line_of_business", "region", "broker", "policy_status", "cause_of_loss", "claim_status")
-FILTERS = (*CATEGORIES, "year", "quarter", "month")
 
 # Losses by their date over scheduled premium: with each claim under its own line, or under its policy's terms.
 CALENDAR, POLICY_CALENDAR = "calendar", "policy_calendar"
+# The portfolio with all its premium but only some claims, and the parts of its loss ratio's yearly move.
+STRIPPED, MOVEMENT = "stripped_portfolio", "portfolio_movement"
+EFFECTS = ("frequency_effect", "severity_effect", "premium_effect")
+
+_CLAIM_SUMS = ("claim_count", "incurred_loss")
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A view with all the dimensions that it can have.
+
+    Attributes:
+        view: Gives the view over rows that have what some of those dimensions need.
+        origins: For each dimension that is a column within reach, the table from which it is reached.
+        paths: Those ways in words.
+        strippable: Further dimensions, by which claims can be left out but nothing can be grouped.
+    """
+
+    definition: ViewDefinition
+    view: Callable[[Sequence[str]], MetricView]
+    origins: Mapping[str, str]
+    paths: Mapping[str, str]
+    strippable: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        return self.definition.name
+
+    @property
+    def dimensions(self) -> list[str]:
+        return list(self.definition.dimensions)
+
+    def is_safe(self, keys: KeyGraph, dimensions: Sequence[str]) -> bool:
+        """Whether some dimensions can be reached without repeating a row."""
+        reached = [keys.paths(self.origins[name])[name] for name in dimensions if name in self.origins]
+        return not any(map(keys.repeats_rows, reached))
 
 
 def _periods(day: str) -> dict[str, str]:
     return {"year": f"year({day})", "quarter": f"trunc({day}, 'quarter')", "month": f"trunc({day}, 'month')"}
 
 
-def dimensions_of(view: MetricView) -> list[str]:
-    """The columns of a view's dimensions."""
-    return [column_name(name) for name in view.definition.dimensions]
+def _plain(names: Sequence[str]) -> dict[str, str]:
+    return {name: quoted(name) for name in names}
+
+
+def topics(portfolio: MetricView, loss_run: MetricView, keys: KeyGraph, valuation_date: date) -> list[Topic]:
+    """The topics in order of preference. A bare year is the loss year where there are months, else the underwriting year."""
 
+    def topic(definition: ViewDefinition, view: Callable, origins: Mapping[str, str], strippable: Sequence = ()) -> Topic:
+        reached = {name: start for name, start in origins.items() if name in keys.paths(start)}
+        return Topic(definition, view, reached, {name: keys.describe(start, name) for name, start in reached.items()}, strippable)
 
-def dated_claims(loss_run: MetricView) -> DataFrame:
-    """The claims with the ``year``, ``quarter`` and ``month`` of their loss."""
-    return loss_run.rows.withColumns({name: F.expr(period) for name, period in _periods("loss_date").items()})
+    def widened(view: MetricView, start: str, periods: Mapping[str, str]) -> Topic:
+        own = {column_name(name): expression for name, expression in view.definition.dimensions.items()}
+        definition = replace(view.definition, dimensions=_plain([*keys.categories(start), YEAR]) | own | periods)
 
+        def reaching(names: Sequence[str]) -> MetricView:
+            return MetricView(definition, keys.reach(view.rows, start, [name for name in names if name not in own | periods]))
 
-def topics(portfolio: MetricView, loss_run: MetricView, valuation_date: date) -> list[MetricView]:
-    """The views in order of preference. A bare year is the underwriting year in the first, and the loss year after."""
+        return topic(definition, reaching, dict.fromkeys(definition.dimensions, start))
 
-    def summed(view: MetricView) -> MetricView:
-        cells = view.presummed(list(view.definition.dimensions))
-        return replace(cells, rows=materialize(cells.rows))
+    policies, claims = widened(portfolio, "policies", {"year": YEAR}), widened(loss_run, "claims", _periods("loss_date"))
+    of_claims = [name for name in [*keys.categories("claims"), LARGE_LOSS] if name not in policies.dimensions]
 
-    def calendar(name: str, claims: DataFrame, by: Sequence[str]) -> MetricView:
+    def calendar(name: str, dimensions: Sequence[str]) -> Topic:
         amounts = {"earned_premium": f"ifnull({EARNED}, 0)", "incurred_loss": f"ifnull({INCURRED}, 0)"}
         measures = {**amounts, "loss_ratio": ratio_sql(amounts["incurred_loss"], EARNED)}
-        dimensions = {column: column for column in by} | _periods("month")
-        definition = ViewDefinition(name, name, dimensions, measures, additive=tuple(amounts))
-        return MetricView(definition, monthly_amounts(portfolio.rows, claims, by, valuation_date))
-
-    terms = dimensions_of(portfolio)
-    per_month = loss_run.rows.groupBy("policy_id", F.trunc("loss_date", "month").alias("loss_date"), "large_loss_flag")
-    by_policy = per_month.agg(*sums("incurred_loss")).join(portfolio.rows.select("policy_id", *terms), "policy_id")
+        definition = ViewDefinition(name, name, _plain(dimensions) | _periods("month"), measures, additive=tuple(amounts))
+
+        def view(names: Sequence[str]) -> MetricView:
+            by = [dimension for dimension in names if dimension in dimensions]
+            covers, losses = policies.view(by).rows, claims.view(by if name == CALENDAR else []).rows
+            if name == POLICY_CALENDAR:
+                per_month = losses.groupBy("policy_id", F.trunc("loss_date", "month").alias("loss_date"), "large_loss_flag")
+                losses = per_month.agg(*sums("incurred_loss")).join(covers.select("policy_id", *by), "policy_id")
+            return MetricView(definition, monthly_amounts(covers, losses, by, valuation_date))
+
+        return topic(definition, view, dict.fromkeys(dimensions, "claims" if name == CALENDAR else "policies"))
+
+    def stripped(names: Sequence[str]) -> MetricView:
+        """A policy's premium and its claims as separate rows. Only the latter have a value to be left out by."""
+        terms, by = [name for name in names if name not in of_claims], [name for name in names if name in of_claims]
+        covers, losses = policies.view(terms), claims.view(by)
+        values = [F.expr(covers.definition.dimensions[name]).alias(name) for name in terms]
+        premium = covers.rows.select("policy_id", *values, *set(covers.definition.additive) - set(_CLAIM_SUMS))
+        flagged = losses.rows.withColumn(LARGE_LOSS, F.col("large_loss_flag").eqNullSafe(True))
+        summed = flagged.groupBy("policy_id", *by).agg(*sums(*_CLAIM_SUMS))
+        own_losses = summed.join(premium.select("policy_id", *terms), "policy_id")
+        rows = union_all([premium.withColumns(dict.fromkeys(_CLAIM_SUMS, F.lit(0))), own_losses])
+        return MetricView(replace(covers.definition, dimensions=_plain(names)), rows)
+
+    all_origins = {**policies.origins, **dict.fromkeys(of_claims, "claims")}
     return [
-        summed(portfolio.extend({"year": "underwriting_year"})),
-        summed(loss_run.extend(_periods("loss_date"))),
-        calendar(CALENDAR, loss_run.rows, ["line_of_business", "region"]),
-        calendar(POLICY_CALENDAR, by_policy, terms),
+        policies,
+        claims,
+        calendar(CALENDAR, ["line_of_business", "region"]),
+        calendar(POLICY_CALENDAR, [name for name in policies.dimensions if name != "year"]),
+        topic(replace(policies.definition, name=STRIPPED), stripped, all_origins, of_claims),
+        topic(replace(policies.definition, name=MOVEMENT, measures=_plain(EFFECTS)), policies.view, policies.origins),
     ]
 
 
-def stored_values(views: Sequence[MetricView]) -> DataFrame:
-    """The ``field`` and commonest spelling of every category ``value`` in the views."""
+def stored_values(keys: KeyGraph) -> DataFrame:
+    """The ``field`` and commonest spelling of every ``value`` of the categories within reach."""
+    held = {(table, name) for start in ("policies", "claims") for name, table in keys.categories(start).items()}
 
-    def values(view: MetricView) -> DataFrame:
-        categories = [name for name in dimensions_of(view) if name in CATEGORIES]
-        return view.query(["Claim Count"], categories).unpivot("claim_count", categories, "field", "value")
+    def values(table: str) -> DataFrame:
+        return keys.read(table).unpivot([], [name for holder, name in held if holder == table], "field", "value")
 
-    counted = union_all(map(values, views)).dropna(subset="value").groupBy("field", "value").agg(*sums("claim_count"))
-    commonest = F.max_by("value", F.struct("claim_count", "value"))
-    return counted.groupBy("field", folded("value")).agg(commonest.alias("value"))
+    stacked = union_all(map(values, sorted({table for table, _ in held})))
+    counted = stacked.dropna(subset="value").groupBy("field", "value").count()
+    return counted.groupBy("field", folded("value")).agg(F.max_by("value", F.struct("count", "value")).alias("value"))
 
 
-def sheet_key(view_name: Column, by: Column, fixed: Column, values: Column) -> Column:
+def sheet_key(view_name: Column, shape: Column, values: Column) -> Column:
     """What identifies the rows that a request asks for."""
-    return F.to_json(F.array(F.array(view_name), by, fixed, values))
+    return F.to_json(F.struct(view_name.alias("view"), shape.alias("shape"), values.alias("values")))
 
 
-def answer_sheet(view: MetricView, shapes: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
-    """The ``items`` and ``figures`` of every group, under each ``sheet_key`` that asks for it.
+def answer_sheet(topic: Topic, shapes: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``items``, ``figures`` and any ``driver`` of every group, under each ``sheet_key`` that asks for it.
 
     Args:
-        shapes: The lists of dimensions that requests break down ``by`` and keep ``fixed``, with their ``grain``.
-        grains: The distinct values of that grain.
+        shapes: Each ``shape`` that is asked of a view, with its ``grain``: all the dimensions in it.
+        grains: The distinct grains of this topic.
     """
-    measures = [column_name(name) for name in view.definition.measures]
     # Spark needs a column to group by, even if only the total is asked for.
     grains = grains if any(grains) else [*grains, ["year"]]
     used = sorted({name for grain in grains for name in grain})
-    figures = F.array(*[F.col(name).cast("double") for name in measures])
-    cells = view.slices(measures, grains).select(
+    view, shape = topic.view(used), F.col("shape")
+    additive = view.definition.additive
+    summing = replace(view.definition, measures={name: f"sum({name})" for name in additive}, synonyms={})
+    cells = MetricView(summing, view.rows).slices(additive, grains).select(
         F.lit([" ".join(grain) for grain in grains])[F.col("grouping")].alias("grain"),
         F.map_from_arrays(F.lit(used), F.array(*[F.col(name).cast("string") for name in used])).alias("coordinates"),
-        F.map_from_arrays(F.lit(measures), figures).alias("figures"),
         F.xxhash64(*used).alias("cell"),
+        *additive,
+    )
+    own = shapes.where(F.col("view_name") == topic.name).select(F.array_join("grain", " ").alias("grain"), "shape")
+    left_out = F.exists(shape.excluded, lambda pair: F.col("coordinates")[pair.field].eqNullSafe(pair.value))
+    kept = lookup(cells, own, "grain", spread_by="cell", how="inner").where(~left_out)
+
+    names = F.concat(shape.by, shape.fixed)
+    placed = kept.withColumn("point", F.transform(names, lambda name: F.col("coordinates")[name]))
+    if topic.name == MOVEMENT:
+        measures, groups = EFFECTS, _yearly_moves(view.definition, placed, names)
+    else:
+        measures = [column_name(name) for name in view.definition.measures]
+        regrouped = MetricView(replace(view.definition, dimensions=_plain(["shape", "point"])), placed)
+        groups = regrouped.query(measures, ["shape", "point"]).withColumn("driver", F.lit(None).cast("string"))
+    fixed_values = F.slice("point", F.size(shape.by) + 1, F.size(shape.fixed))
+    figures = F.map_from_arrays(F.lit(list(measures)), F.array(*[F.col(name).cast("double") for name in measures]))
+    return groups.select(
+        sheet_key(F.lit(topic.name), shape, fixed_values).alias("sheet_key"),
+        F.slice("point", 1, F.size(shape.by)).alias("items"),
+        figures.alias("figures"),
+        "driver",
     )
 
-    def values(names: str) -> Column:
-        return F.transform(names, lambda name: F.col("coordinates")[name])
 
-    key = sheet_key(F.lit(view.definition.name), F.col("by"), F.col("fixed"), values("fixed"))
-    shaped = lookup(cells, shapes, "grain", spread_by="cell", how="inner")
-    return shaped.select(key.alias("sheet_key"), values("by").alias("items"), "figures")
+def _yearly_moves(portfolio: ViewDefinition, cells: DataFrame, names: Column) -> DataFrame:
+    """The effects at each ``point`` of a shape, against the same point a year earlier."""
+
+    def with_year(year: Column) -> Column:
+        return F.zip_with(names, "point", lambda name, value: F.when(name.isin("year", YEAR), year).otherwise(value))
+
+    year = F.coalesce(*[F.col("coordinates")[name] for name in ("year", YEAR)]).cast("int")
+    timeless = cells.withColumns({YEAR: year, "point": with_year(F.lit(None))})
+    view = MetricView(replace(portfolio, dimensions=_plain(["shape", "point", YEAR])), timeless)
+    return frequency_vs_severity(view, ["shape", "point"]).withColumn("point", with_year(F.col(YEAR).cast("string")))

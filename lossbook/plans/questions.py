@@ -12,17 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import VALUATION_DATE
-from lossbook.book import Book, read_table
+from lossbook.book import Book, PublishedBook, read_table
 from lossbook.functions.values import mapped
 from lossbook.governance import gold
 from lossbook.job import job
 from lossbook.language import accuracy, listings
-from lossbook.language.questions import Answerer, position_among
+from lossbook.language.questions import ANSWERED, Answerer, position_among
 from lossbook.operators.claims import AMOUNTS
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.operators.skew import lookup
 from lossbook.operators.views import CLAIMS, PORTFOLIO
-from lossbook.plans.publishing import open_schema, publish_governed_layer
+from lossbook.plans.publishing import certify_gold_tables, open_schema, publish_governed_layer
 from lossbook.sources.inputs import read_input
 from lossbook.sources.stored_views import load_view
 from lossbook.sources.workspace import job_folder, materialize, report_errors, store
@@ -36,11 +36,49 @@ EXECUTIVE_QUESTIONS = (
     "Earned premium by policy status",
     "Incurred loss by loss month and large loss",
 )
+DRILLDOWN_QUESTIONS = (
+    "Loss ratio by industry",
+    "Combined ratio by country for Corporate customers",
+    "Loss ratio by product excluding large losses",
+    "Loss ratio by region excluding Motor",
+    "Incurred loss for large losses",
+    "Case reserves by broker",
+    "Paid loss by segment without large losses",
+    "Earned premium by claim handler",
+)
+EXECUTIVE_DIALOGUE = (
+    "What's our loss ratio this year vs last year?",
+    "Break loss ratio down by line of business.",
+    "Is that more claims or bigger claims?",
+    "And by region?",
+    "And the combined ratio?",
+    "What's the combined ratio — are we underwriting at a profit once expenses are in?",
+)
 
 
 def _answerer(book: Book, vocabulary: DataFrame) -> Answerer:
-    views = book.portfolio_view(regional=True), book.claims_view(regional=True)
-    return Answerer(*views, vocabulary, book.raw("glossary"), book.valuation_date)
+    views = book.portfolio_view(), book.claims_view()
+    return Answerer(*views, gold.declared_graph(book), vocabulary, book.raw("glossary"), book.valuation_date)
+
+
+def _tabulated(answers: DataFrame, folder: str, key: Sequence[str], fits: Column | None = None) -> DataFrame:
+    """Store the answers, report the refusals, and give each ``key`` of a question once.
+
+    A question is refused if it has more figures than the key can tell apart, or a row that is not as ``fits`` asks.
+    """
+    is_figure, same_key = F.col("status") == "answered", Window.partitionBy("question_id", "status", *key)
+    reading = F.struct("measure", "dimensions", "filters", "items")
+    clashes = (F.min(reading).over(same_key) != F.max(reading).over(same_key)) | ~(F.lit(True) if fits is None else fits)
+    too_many = F.bool_or("clashes").over(Window.partitionBy("question_id"))
+    refusal = {"status": "too_many_figures", "reason": "It asks for more measures or dimensions than the report shows."}
+    checked = store(answers, folder, "answers").withColumn("clashes", is_figure & clashes)
+    marked = checked.withColumns({name: F.when(too_many, text).otherwise(F.col(name)) for name, text in refusal.items()})
+
+    whole_part = Window.partitionBy("question_id", "part")
+    refused = marked.withColumn("refused", F.bool_and(F.col("reason").isNotNull()).over(whole_part)).where("refused")
+    report_errors(refused.select("question_id", "part", "status", "reason", "unread_words").distinct(), folder, "refused")
+    first = F.row_number().over(same_key.orderBy(F.desc_nulls_last("verdict"), "part"))
+    return marked.where(is_figure).withColumn("first", first).where(F.col("first") == 1)
 
 
 def _numbered(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
@@ -56,9 +94,13 @@ def answer_plain_questions(
     questions_dir: str | None = None,
     examples: Mapping | None = None,
 ) -> DataFrame:
-    """Answer free-text questions with figures, a listing or a definition, or say why one cannot be answered."""
+    """Answer free-text questions with figures, a listing or a definition, or say why one cannot be answered.
+
+    Where pasted notes are passed over, the answer's status says so and ``skipped_text`` shows them.
+    """
     asked, vocabulary = (read_input(spark, questions_dir or data_dir, name) for name in ("questions", "vocabulary"))
-    return _answerer(Book.open(spark, data_dir, valuation_date), vocabulary).answer(asked, examples).drop("items")
+    answerer = _answerer(Book.open(spark, data_dir, valuation_date), vocabulary)
+    return answerer.answer(asked, examples, skip_notes=True).drop("items")
 
 
 @job
@@ -76,18 +118,74 @@ def answer_executive_questions(
     vocabulary = read_input(spark, questions_dir or data_dir, "vocabulary")
     answerer = _answerer(Book.open(spark, data_dir, valuation_date), vocabulary)
     folder = job_folder(spark, output_dir, "executive_questions")
-    answers = store(answerer.answer(_numbered(spark, questions), examples), folder, "answers")
-    refused = answers.where(~F.col("status").isin("answered", "listed", "listed_earlier", "defined"))
-    report_errors(refused.select("question_id", "part", "status", "unread_words"), folder, "refused_questions")
-    return answers.where(F.col("status") == "answered").select(
+    items = {
+        "item": F.when(F.size("items") > 1, F.get("items", 0)).otherwise(F.col("item")),
+        "second_item": F.coalesce(F.get("items", 1), F.when(_several_years(), F.col("year").cast("string"))),
+    }
+    answers = answerer.answer(_numbered(spark, questions), examples).withColumns(items)
+    figures = _tabulated(answers, folder, list(items), fits=F.size("items") <= 2)
+    return figures.select(F.col("question_id").cast("int").alias("question"), *items, "answer", "position")
+
+
+@job
+def answer_drilldown_questions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    questions: Sequence[str] = DRILLDOWN_QUESTIONS,
+    schema: str | None = None,
+    location: str | None = None,
+    as_stored: bool = False,
+    valuation_date: date = VALUATION_DATE,
+    examples: Mapping | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Answer questions that follow the stored keys to other tables' attributes, or keep or strip large losses.
+
+    The book is stored with its keys first, unless ``as_stored`` says to use the one in the schema. A question that
+    selects nothing, or would count a row twice, has one refused row. ``answers`` keeps each path and each reason.
+    """
+    namespace = open_schema(spark, schema, location)
+    if not as_stored:
+        certify_gold_tables(spark, data_dir, schema=namespace.schema, valuation_date=valuation_date)
+    book = PublishedBook(namespace.read_table, namespace.edition().valued_at or valuation_date)
+    language = (read_input(spark, data_dir, name) for name in ("vocabulary", "glossary"))
+    views = book.portfolio_view(), book.claims_view()
+    answerer, asked = Answerer(*views, gold.stored_graph(namespace), *language, book.valuation_date), _numbered(spark, questions)
+    figures = _tabulated(answerer.answer(asked, examples), job_folder(spark, output_dir, "drilldown"), ["item"])
+    return asked.join(figures, "question_id", "left").select(
         F.col("question_id").cast("int").alias("question"),
-        F.when(F.size("items") > 1, F.get("items", 0)).otherwise(F.col("item")).alias("item"),
-        F.coalesce(F.get("items", 1), F.when(_several_years(), F.col("year").cast("string"))).alias("second_item"),
+        F.coalesce("status", F.lit("refused")).alias("status"),
+        "item",
         "answer",
-        "position",
     )
 
 
+@job
+def hold_executive_dialogue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    turns: Sequence[str] = EXECUTIVE_DIALOGUE,
+    valuation_date: date = VALUATION_DATE,
+    questions_dir: str | None = None,
+    examples: Mapping | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry a conversation, by default from the loss ratio's trend to its drivers and on to underwriting profit.
+
+    A turn that names a measure starts afresh. Any other keeps the question, grouping and filters of the turn before,
+    except those that it names itself. ``answers`` keeps how each turn was read, its measure's approved definition, the
+    figures as they are shown to the asker, and the reason for any refusal.
+    """
+    vocabulary = read_input(spark, questions_dir or data_dir, "vocabulary")
+    answerer = _answerer(Book.open(spark, data_dir, valuation_date), vocabulary)
+    answers = answerer.answer(_numbered(spark, turns).withColumn("conversation", F.lit(1)), examples)
+    item = F.when(_several_years(), F.concat_ws(" / ", "item", "year")).otherwise(F.col("item"))
+    figures = _tabulated(answers.withColumn("item", item), job_folder(spark, output_dir, "dialogue"), ["measure", "item"])
+    return figures.select(F.col("question_id").cast("int").alias("turn"), "measure", "item", "answer", "verdict")
+
+
 def _several_years() -> Column:
     question = Window.partitionBy("question_id")
     return F.min("year").over(question) != F.max("year").over(question)
@@ -108,7 +206,8 @@ def ask_published_book(
     """Answer the question log from the published book, with each figure's rank, definition and certification.
 
     The book is published first, unless ``as_published`` says to use the one in the schema. Listings,
-    definitions and refusals are stored with the figures, in ``answers``.
+    definitions and refusals are stored with the figures, in ``answers``. Pasted notes that were passed over are
+    reported with their questions.
     """
     namespace = open_schema(spark, schema, location)
     if not as_published:
@@ -119,14 +218,16 @@ def ask_published_book(
     views = [load_view(namespace, definition.name) for definition in (PORTFOLIO, CLAIMS)]
     glossary = read_table(spark, namespace.location, "glossary")
     valued_at = namespace.edition().valued_at
-    answerer = Answerer(*views, read_input(spark, data_dir, "vocabulary"), glossary, valued_at)
-    answers = answerer.answer(read_input(spark, data_dir, "questions"), examples).drop("items")
-    stored = store(answers, job_folder(spark, output_dir, "published_answers"), "answers")
+    answerer = Answerer(*views, gold.stored_graph(namespace), read_input(spark, data_dir, "vocabulary"), glossary, valued_at)
+    answers = answerer.answer(read_input(spark, data_dir, "questions"), examples, skip_notes=True).drop("items")
+    folder = job_folder(spark, output_dir, "published_answers")
+    stored = store(answers, folder, "answers")
+    report_errors(stored.select("question_id", "skipped_text").dropna().distinct(), folder, "skipped_notes")
 
     # A text that asks for the same figure twice gets it once.
     key = ["question_id", "measure", "item", "year"]
     shown = F.min_by(F.struct("answer", "view_name", "definition", "answer_text"), "part").alias("shown")
-    figures = stored.where(F.col("status") == "answered").groupBy(*key).agg(shown).select(*key, "shown.*")
+    figures = stored.where(F.col("status").isin(*ANSWERED)).groupBy(*key).agg(shown).select(*key, "shown.*")
     source = F.when(F.col("view_name") == CLAIMS.name, CLAIMS.name).otherwise(PORTFOLIO.name)
     certified = {view: gold.tables_are_certified(namespace, view) for view in gold.VIEW_TABLES}
     return figures.select(
@@ -190,7 +291,7 @@ def run_accuracy_loop(
     views = book.portfolio_view(regional=True), book.claims_view(regional=True)
     expected = store(accuracy.expected_rows(*views, questions), folder, "expected")
     vocabulary = read_input(spark, questions_dir or data_dir, "vocabulary")
-    answerer = Answerer(*views, vocabulary, book.raw("glossary"), valuation_date)
+    answerer = _answerer(book, vocabulary)
 
     def run(name: str, taught: Mapping[str, str]) -> DataFrame:
         texts = _numbered(spark, [question.text for question in questions])

@@ -32,10 +32,9 @@ EXPECTED = {
     "Rückstellung for open claims, for the board pack": [(None, "EUR 151,300")],
     "L/R for Brtain": [(None, "69.3%")],
     "claim frequency for Theft": "no_governed_view",
-    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine report due": [(None, "EUR 3,600")],
     "loss ratio for Nordics": "unknown_words",
     "loss ratio per desk": "unknown_words",
-    "loss ratio excluding Motor": "unsupported_exclusion",
+    "loss ratio excluding Motor": [(None, "99.5%")],
     "loss ratio this quarter": [(None, "85.0%")],
     "losses since 2024": "unsupported_period",
     "loss ratio for aircraft": "nothing_matches",
@@ -53,8 +52,8 @@ EXPECTED = {
     "What is the loss ratio? Nordic customers only.": "unknown_words",
     f"loss ratio for {LONG_ALIAS}": [(None, "69.3%")],
     # Words that change the meaning are never passed over.
-    "non-Motor loss ratio": "unsupported_exclusion",
-    "Germany loss ratio": "unknown_words",
+    "non-Motor loss ratio": [(None, "99.5%")],
+    "Germany loss ratio": [(None, "99.5%")],
     "Nordics loss ratio": "unknown_words",
     "loss ratio in the US": "unknown_words",
     "loss ratio over the last two years": "unknown_words",
@@ -67,7 +66,31 @@ EXPECTED = {
     "Is the loss ratio down on last year?": "unknown_words",
     "losses in the last months": "unknown_words",
     "What is the loss ratio? German customers. Big ones.": "unknown_words",
-    "loss ratio\nGerman customers": "unknown_words",
+    "loss ratio\nDutch customers": "unknown_words",
+    "What is the loss ratio?\nSmall business customers.\nDutch risks.": "unknown_words",
+    "loss ratio != Motor": "unknown_words",
+    "EP -Motor": "unknown_words",
+    "loss ratio after expenses": "unknown_words",
+    "Which region has more claims?": "unknown_words",
+    "Which region is the most profitable?": "unsupported_ranking",
+    "highest EP for each region": "unsupported_ranking",
+    "EP for Motor in 2024 and Liability in 2023": "unclear_pairing",
+    "without Motor, UK losses": "unsupported_exclusion",
+    "EP by peril": "would_count_twice",
+    # Clauses, rankings within groups, exclusions and the two analyses.
+    "Motor EP in 2024 and Liability EP in 2023": [("Liability", "EUR 500,000"), ("Motor", "EUR 1,200")],
+    "Which region has the highest EP in each underwriting year?": [
+        ("DACH / 2023", "EUR 500,000"),
+        ("DACH / 2024", "EUR 2,400"),
+        ("UK & Ireland / 2025", "EUR 1,830"),
+    ],
+    "Which line has the lowest EP per region?": [("Marine / UK & Ireland", "EUR 0"), ("Property / DACH", "EUR 2,400")],
+    "EP apart from Liability and Property last year": [(None, "EUR 1,200")],
+    "EP not in 2023": [(None, "EUR 5,430")],
+    "loss ratio ex large losses": [(None, "49.9%")],
+    "loss ratio for large losses only": [(None, "49.5%")],
+    "Motor loss ratio without Theft claims": [(None, "56.1%")],
+    "Is the deterioration coming from more claims or bigger claims?": [(None, "-12.5%"), (None, "20.8%"), (None, "32.2%")],
     "losses per earned premium": "unknown_words",
     "How many claims over 100000?": "unknown_words",
     "losses > 2024": "unknown_words",
@@ -92,6 +115,7 @@ OTHER_FORMS = [
     "Britain loss run",
     "What does loss ratio mean?",
     "EP for big accounts",
+    "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine report due",
 ]
 
 
@@ -127,6 +151,12 @@ def test_listings_definitions_and_words_left_over(answers):
     assert [row.unread_words for row in refused] == ["big accounts"]
 
 
+def test_an_answer_says_which_notes_it_passed_over(answers):
+    (row,) = [row for row in answers if row.skipped_text]
+    assert (row.status, row.answer_text) == ("answered_without_notes", "EUR 3,600")
+    assert row.skipped_text == "chased broker for invoices; marine report due"
+
+
 def test_free_text_agrees_with_the_form_fields_that_it_never_sees(spark, sample_dir):
     # A form has no field for the year, so questions about one are not comparable.
     comparable = read_input(spark, sample_dir, "questions").where(~F.col("question_text").rlike("(this|last) year"))
