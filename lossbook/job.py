@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from lossbook.functions.text import quoted
+
 Parameters = ParamSpec("Parameters")
 
 JOB_PACKAGES = ("lossbook.plans", "lossbook.streaming")
@@ -19,7 +21,7 @@ _jobs: dict[str, Callable[..., DataFrame]] = {}
 def as_report(rows: DataFrame) -> DataFrame:
     """Show exact decimals as doubles. Stored tables and all arithmetic keep the decimals."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in decimals})
 
 
 def job(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:

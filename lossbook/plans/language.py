@@ -13,7 +13,7 @@ from lossbook.language import benchmark, glossary, requests, vocabulary
 from lossbook.operators.frames import union_all
 from lossbook.operators.views import mv_portfolio
 from lossbook.sources.csv_files import GLOSSARY_FILE, read_glossary
-from lossbook.sources.files import join_path
+from lossbook.sources.files import exists, join_path
 from lossbook.sources.inputs import input_path, read_input
 from lossbook.sources.snapshots import Snapshots
 from lossbook.sources.workspace import job_folder, report_errors, store
@@ -51,10 +51,25 @@ def canonical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def canonical_headings(spark: SparkSession, data_dir: str, *, table: str = "policies") -> DataFrame:
-    """Rename the columns of any Parquet table in the folder that are headed by synonyms, such as EP or LOB."""
-    headed = spark.read.parquet(input_path(data_dir, table))
-    return vocabulary.canonical_columns(headed, read_input(spark, data_dir, "vocabulary"))
+def canonical_headings(
+    spark: SparkSession, data_dir: str, *, table: str = "policies", output_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of any table under the stored field names, where users headed it with synonyms such as EP or LOB.
+
+    ``table`` is the path of a CSV file with a header or of a Parquet table, the name of a Parquet table in the data
+    folder, or a name in the catalog. Values and unknown headings stay as they are. Two headings that mean the same
+    field are refused.
+    """
+    if table.lower().endswith(".csv"):
+        rows = spark.read.csv(table, header=True, multiLine=True, escape='"')
+    elif "/" in table:
+        rows = spark.read.parquet(table)
+    elif exists(spark, input_path(data_dir, table)):
+        rows = spark.read.parquet(input_path(data_dir, table))
+    else:
+        rows = spark.table(table)
+    renamed = vocabulary.canonical_columns(rows, read_input(spark, data_dir, "vocabulary"))
+    return store(renamed, job_folder(spark, output_dir, "canonical_headings"), "table")
 
 
 @job
