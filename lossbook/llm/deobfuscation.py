@@ -4,9 +4,13 @@ Every written character is a slot of a lattice with a few readings: itself, a le
 leetspeak, a word break, or nothing at all if it only repeats a letter or spaces a word out. The channel gives
 each reading a cost, a character language model gives each resulting spelling one, and Viterbi decoding finds
 the cheapest path. All costs are negative natural logarithms of probabilities.
+
+A lattice runs on across every space that is in doubt: those among very short fragments, and those at which the
+model would sooner go on than end the word. Any other space ends a span, and each distinct span is decoded once.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,14 +40,18 @@ _SIGN_AS_BREAK = 0.5
 _DIGIT_AS_BREAK = 4.0
 _DROP_OF_DOUBLE = 7.0
 _JOIN_OF_SINGLE_LETTER = 0.5
-_JOIN_OF_WORDS = 5.0
+_JOIN_OF_LETTER_PAIRS = 1.0
+_JOIN_OF_WORDS = 4.0
+
+# A space is in doubt if the break costs this much, and going on to the next letter would save as much.
+_ODD_BREAK = 2.5
 
 # The language model conditions on four characters of the same word, held as 16 bits each.
 _ORDER = 5
 _CELL_BITS = 21
 _NOTHING = 0
-# A long span is decoded in stretches side by side, each with a margin of its neighbours as context.
-_STRETCH, _MARGIN = 128, 24
+# A long span is walked in stretches. After so many sweeps over all of them, the rest is settled one by one.
+_STRETCH, _SWEEPS = 128, 6
 
 
 @dataclass(frozen=True)
@@ -106,51 +114,98 @@ class Lattice(NamedTuple):
         inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
         gaps = np.flatnonzero(inner)
         beside_single = (points[gaps - 2] == BLANK) | (points[gaps + 2] == BLANK)
-        costs[gaps, 3] = np.where(beside_single, _JOIN_OF_SINGLE_LETTER, _JOIN_OF_WORDS)
+        between_pairs = (points.take(gaps - 3, mode="clip") == BLANK) & (points.take(gaps + 3, mode="clip") == BLANK)
+        joins = [_JOIN_OF_SINGLE_LETTER, _JOIN_OF_LETTER_PAIRS]
+        costs[gaps, 3] = np.select([beside_single, between_pairs], joins, _JOIN_OF_WORDS)
         return cls(symbols, costs, bounds)
 
     def decode(self, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest reading of each span, as letters and blanks, and their bounds."""
-        stretches = -(-np.diff(self.bounds) // _STRETCH)
-        span_starts, span_stops = (np.repeat(edges, stretches) for edges in (self.bounds[:-1], self.bounds[1:]))
-        cuts = np.append(span_starts + _STRETCH * ranges(0 * stretches, stretches), len(self.costs))
-        in_doubt = sums(np.isfinite(self.costs[:, 1]) | np.isfinite(self.costs[:, 3]), cuts) > 0
-        starts, stops = cuts[:-1][in_doubt], cuts[1:][in_doubt]
-        widened = np.maximum(starts - _MARGIN, span_starts[in_doubt]), np.minimum(stops + _MARGIN, span_stops[in_doubt])
+        """The likeliest reading of each span, however long, as letters and blanks, and their bounds."""
+        in_doubt = np.flatnonzero(sums(np.isfinite(self.costs[:, 1]) | np.isfinite(self.costs[:, 3]), self.bounds))
+        counts = -(-np.diff(self.bounds)[in_doubt] // _STRETCH)
+        starts = np.repeat(self.bounds[in_doubt], counts) + _STRETCH * ranges(0 * counts, counts)
+        span_stops = np.repeat(self.bounds[in_doubt + 1], counts)
+        walk = _Walk(self, model, starts, np.minimum(starts + _STRETCH, span_stops))
 
         read = self.symbols[:, 0].copy()
-        for paths, slots, symbols in self._viterbi(model, *widened):
-            own = (starts[paths] <= slots) & (slots < stops[paths])
-            read[slots[own]] = symbols[own]
+        chained = np.flatnonzero(np.repeat(counts > 1, counts)).tolist()
+        at_cuts = walk.histories_at_cuts(chained, walk.stops < span_stops)
+        for slots, symbols in walk.cheapest_paths(at_cuts):
+            read[slots] = symbols
         return read[read != _NOTHING], bounds_of(sums(read != _NOTHING, self.bounds))
 
-    def _viterbi(self, model: CharacterModel, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
-        """Walk many ranges of slots in step. Yields ranges, slots and their symbols on the cheapest paths."""
-        path, steps = np.arange(len(starts)), []
-        history, total = np.full(len(path), BLANK, np.uint64), np.zeros(len(path))
-        while len(path):
-            parent, choice = np.nonzero(np.isfinite(self.costs[starts[path] + len(steps)]))
-            path, history = path[parent], history[parent]
-            slot = starts[path] + len(steps)
-            symbol, done = self.symbols[slot, choice], slot + 1 == stops[path]
+
+class _Walk(NamedTuple):
+    """Viterbi decoding of many stretches of a lattice in step."""
+
+    lattice: Lattice
+    model: CharacterModel
+    starts: np.ndarray
+    stops: np.ndarray
+
+    def steps(self, stretch: np.ndarray, history: np.ndarray, total: np.ndarray) -> Iterator[tuple]:
+        """From some states, slot by slot: each state, its symbol and parent, and whether its stretch is done."""
+        for taken in itertools.count():
+            if not len(stretch):
+                return
+            parent, choice = np.nonzero(np.isfinite(self.lattice.costs[self.starts[stretch] + taken]))
+            stretch, history = stretch[parent], history[parent]
+            slot = self.starts[stretch] + taken
+            symbol = self.lattice.symbols[slot, choice]
             silent = (symbol == _NOTHING) | ((symbol == BLANK) & (history == BLANK))
-            total = total[parent] + self.costs[slot, choice] + np.where(silent, 0, model.cost(history, symbol))
-            history = np.where(done | (symbol == BLANK), BLANK, np.where(silent, history, _extended(history, symbol)))
+            total = total[parent] + self.lattice.costs[slot, choice] + ~silent * self.model.cost(history, symbol)
+            history = np.where(symbol == BLANK, BLANK, np.where(silent, history, _extended(history, symbol)))
 
             # Of the readings that reach a slot with the same history, only the cheapest can win.
-            order = np.lexsort((total, history, path))
-            best = order[run_bounds(path[order], history[order])[:-1]]
-            going, ended = best[~done[best]], best[done[best]]
-            steps.append((path, symbol, parent, going, ended))
-            path, history, total = path[going], history[going], total[going]
-
+            order = np.lexsort((total, history, stretch))
+            best = order[run_bounds(stretch[order], history[order])[:-1]]
+            done = slot[best] + 1 == self.stops[stretch[best]]
+            yield stretch[best], history[best], total[best], symbol[best], parent[best], done
+            stretch, history, total = (values[best[~done]] for values in (stretch, history, total))
+
+    def cheapest_paths(self, at_cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slots and their symbols, on each stretch's cheapest way from its history at the cut to the next one's."""
+        steps = list(self.steps(np.arange(len(self.starts)), at_cuts[:-1], np.zeros(len(self.starts))))
         wanted = np.zeros(0, np.int64)
         while steps:
-            path, symbol, parent, going, ended = steps.pop()
-            chosen = np.concatenate([going[wanted], ended])
-            yield path[chosen], starts[path[chosen]] + len(steps), symbol[chosen]
+            stretch, history, _, symbol, parent, done = steps.pop()
+            ending = np.flatnonzero(done & (history == at_cuts[stretch + 1]))
+            chosen = np.concatenate([np.flatnonzero(~done)[wanted], ending])
+            yield self.starts[stretch[chosen]] + len(steps), symbol[chosen]
             wanted = parent[chosen]
 
+    def histories_at_cuts(self, chained: list[int], goes_on: np.ndarray) -> np.ndarray:
+        """The history with which the cheapest path through its whole span enters each stretch.
+
+        Every ``chained`` stretch starts from a guess, and is walked again whenever the one before it ends in other
+        states than it began with. Paths soon forget how they began, so a few sweeps side by side settle all.
+        """
+        entries, exits, pending = {stretch: {BLANK: 0.0} for stretch in chained}, {}, set(chained)
+        for sweep in itertools.takewhile(lambda _: pending, itertools.count()):
+            walked = sorted(pending) if sweep < _SWEEPS else [min(pending)]
+            exits |= self._exits({stretch: entries[stretch] for stretch in walked})
+            pending.difference_update(walked)
+            for stretch in walked:
+                least = min(total for total, _ in exits[stretch].values())
+                reached = {history: round(total - least, 6) for history, (total, _) in exits[stretch].items()}
+                if goes_on[stretch] and reached != entries[stretch + 1]:
+                    entries[stretch + 1] = reached
+                    pending.add(stretch + 1)
+        histories = np.full(len(self.starts) + 1, BLANK, np.uint64)
+        for stretch in reversed(chained):
+            _, histories[stretch] = exits[stretch][int(histories[stretch + 1])]
+        return histories
+
+    def _exits(self, entries: Mapping[int, Mapping[int, float]]) -> dict[int, dict[int, tuple[float, int]]]:
+        """Per stretch and history at its end, the least cost and the history with which that path entered."""
+        stretches, histories, totals = zip(*[(at, *state) for at in entries for state in entries[at].items()])
+        origin, exits = np.array(histories, np.uint64), {stretch: {} for stretch in entries}
+        for *state, _, parent, done in self.steps(np.array(stretches), origin, np.array(totals)):
+            for stretch, history, *found in zip(*[values[done].tolist() for values in (*state, origin[parent])]):
+                exits[stretch][history] = tuple(found)
+            origin = origin[parent[~done]]
+        return exits
+
 
 class Restored(NamedTuple):
     """Texts as sequences of ``spans``, and the restored characters of the distinct spans."""
@@ -161,7 +216,8 @@ class Restored(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, model: CharacterModel) -> "Restored":
-        spans = _join_spaced_letters(Words.of(pc.utf8_lower(texts)))
+        words = Words.of(pc.utf8_lower(texts))
+        spans = _joined(words, _among_fragments(words, 2) | _at_odd_breaks(words, model))
         return cls(spans, *Lattice.of(spans.distinct).decode(model))
 
     def texts(self) -> list[str]:
@@ -196,7 +252,8 @@ def _cells(histories: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndar
 def _count_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     counts = np.zeros(1 << _CELL_BITS, np.int64)
     for batch in text_slices(batches, DECODING_BYTES):
-        words = _join_spaced_letters(Words.of(pc.utf8_lower(batch["text"])))
+        written = Words.of(pc.utf8_lower(batch["text"]))
+        words = _joined(written, _among_fragments(written, 1))
         bare = pc.utf8_trim(words.distinct, ".,;:!?\"'()").dictionary_encode()
         uses = np.bincount(bare.indices.to_numpy()[words.codes], minlength=len(bare.dictionary))
         points, bounds = padded_points(bare.dictionary)
@@ -215,16 +272,40 @@ def _count_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     yield used, counts[used]
 
 
-def _join_spaced_letters(words: Words) -> Words:
-    """Make one span of every three or more single characters in a row, as in ``s p a c e d``."""
-    single = pc.match_substring_regex(words.distinct, r"""^["'(]?.[.,;:!?"')]*$""").to_numpy(zero_copy_only=False)
-    places = np.flatnonzero(single[words.codes])
-    runs = run_bounds(places - np.arange(len(places)), np.searchsorted(words.bounds, places, "right"))
-    places, bounds = gather(places, runs, np.flatnonzero(np.diff(runs) >= 3))
-    joined = pc.binary_join(list_column(words.distinct.take(words.codes[places]), bounds), " ")
-
-    codes, heads = words.codes.copy(), places[bounds[:-1]]
-    codes[heads] = len(words.distinct) + np.arange(len(joined))
-    absorbed = np.delete(places, bounds[:-1])
-    distinct = pa.concat_arrays([words.distinct, joined])
-    return Words(distinct, np.delete(codes, absorbed), words.bounds - np.searchsorted(absorbed, words.bounds))
+def _among_fragments(words: Words, longest: int) -> np.ndarray:
+    """Whether the space after each word lies within three or more very short ones, as in ``sp ac ed``."""
+    pattern = rf"""^["'(]?.{{1,{longest}}}[.,;:!?"')]*$"""
+    is_short = pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)
+    short = np.pad(is_short[words.codes], (1, 2))
+    text = np.pad(owners(words.bounds), (1, 2), constant_values=-1)
+    three = short[:-2] & short[1:-1] & short[2:] & (text[:-2] == text[2:])
+    return three[:-1] | three[1:]
+
+
+def _at_odd_breaks(words: Words, model: CharacterModel) -> np.ndarray:
+    """Whether the model would much sooner run each word on into the next than end it."""
+    points, bounds = padded_points(words.distinct)
+    points, endings = np.where(is_letter(points), points, BLANK), np.full(len(bounds) - 1, BLANK, np.uint64)
+    for back in range(_ORDER, 1, -1):
+        symbols = points[np.maximum(bounds[1:] - back, bounds[:-1])]
+        endings = np.where(symbols == BLANK, BLANK, _extended(endings, symbols))
+    breaks = (endings != BLANK) * model.cost(endings, np.full(len(endings), BLANK, np.uint32))
+
+    odd = breaks[words.codes] > _ODD_BREAK
+    odd[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = False
+    left, first = words.codes[odd], points[bounds[words.codes[np.flatnonzero(odd) + 1]] + 1]
+    apart = breaks[left] + model.cost(np.full(len(left), BLANK, np.uint64), first)
+    odd[odd] = (apart - model.cost(endings[left], first) > _ODD_BREAK) & (first != BLANK)
+    return odd
+
+
+def _joined(words: Words, runs_on: np.ndarray) -> Words:
+    """Make one span of each word that ``runs_on`` and the next, with their space."""
+    heads = np.flatnonzero(~np.roll(runs_on, 1))
+    lengths = np.diff(heads, append=len(runs_on))
+    several = np.flatnonzero(lengths > 1)
+    members = words.distinct.take(words.codes[ranges(heads[several], lengths[several])])
+    joined = pc.binary_join(list_column(members, bounds_of(lengths[several])), " ").dictionary_encode()
+    codes = words.codes[heads]
+    codes[several] = len(words.distinct) + joined.indices.to_numpy()
+    return Words(pa.concat_arrays([words.distinct, joined.dictionary]), codes, np.searchsorted(heads, words.bounds))

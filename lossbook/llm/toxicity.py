@@ -3,6 +3,8 @@
 One insult makes a text toxic, however long it is. So the classifier is a noisy-OR: each cue that a restored
 text holds has its own chance of making it toxic, and ``n`` occurrences count as ``1 + ln(n)`` tries. Cues are
 whole words, their beginnings and pieces of five characters. They are learned from labels; there is no word list.
+
+A long text scores as its worst window, so that it cannot become toxic by gathering weak cues from all over.
 """
 
 import functools
@@ -17,15 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import GOLDEN, binary_column, bounds_of, bytes_of, gather, mix, owners, ranges
+from lossbook.llm.arrays import GOLDEN, Words, bounds_of, gather, list_column, lists_of, mix, owners, ranges
 from lossbook.llm.deobfuscation import DECODING_BYTES, CharacterModel, Restored
 from lossbook.llm.letters import BLANK, ngram_hashes
 from lossbook.llm.tasks import map_texts, texts_of, with_text_columns
 from lossbook.sources.workspace import materialize
 
-MAX_CUES = 1024
+WINDOW_WORDS = 1024
 
-_CANDIDATES = 4 * MAX_CUES
 _PIECE_LENGTH = 5
 # A cue must explain this many toxic texts, and this share of them, beyond what any one stronger cue explains.
 _LEAST_SUPPORT = 3
@@ -37,7 +38,7 @@ _EM_STEPS = 30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the hashes of at most ``MAX_CUES`` cues, their chances, and the chance without any."""
+    """A character model, the hashes of all cues that the labels bear out, their chances, and the chance without any."""
 
     characters: CharacterModel
     cues: np.ndarray
@@ -61,20 +62,24 @@ class ToxicityModel:
 
         shared = docs.sparkSession.sparkContext.broadcast(characters)
         candidates, all_tries = _candidates(sample, shared, (toxic + 0.5) / (toxic + clean + 1), support)
-        tries = _tries_per_text(sample.where("toxic"), shared, candidates)
-        kept = _distinct_cues(tries, all_tries, support)
-        return cls(characters, candidates[kept], *_fit_noisy_or(tries[:, kept], all_tries[kept], toxic + clean))
+        held = _held_by(sample.where("toxic"), shared, candidates)
+        kept = _distinct_cues(held, all_tries, support)
+        chances, leak = _fit_noisy_or(held.only(kept), all_tries[kept], toxic, toxic + clean)
+        return cls(characters, candidates[kept], chances, leak)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic."""
-        held = _Held.of(Restored.of(texts, self.characters), self.cues)
-        escapes = np.bincount(held.text, held.tries * np.log1p(-self.chances)[held.cue], len(texts))
-        return -np.expm1(escapes + math.log1p(-self.leak))
+        """The chance that each text is toxic: the greatest among its equal windows of up to ``WINDOW_WORDS``."""
+        restored = Restored.of(texts, self.characters)
+        windows, firsts = _windows(restored.spans)
+        held = _Held.of(restored._replace(spans=windows), self.cues)
+        escapes = np.bincount(held.text, held.tries * np.log1p(-self.chances)[held.cue], len(windows.bounds) - 1)
+        return -np.expm1(np.minimum.reduceat(escapes, firsts) + math.log1p(-self.leak))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5, from ``text`` alone.
 
-        All rows and other columns are kept. A null or empty text has the score of any text without cues.
+        All rows and other columns are kept, except columns of those two names, and no rows give no rows. A null or
+        empty text has the score of any text without cues, and a very long one that of its worst window.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         scored = with_text_columns(docs, lambda texts: [shared.value.scores(texts)], "score double", DECODING_BYTES)
@@ -126,9 +131,23 @@ class _Held(NamedTuple):
         pairs, occurrences = np.unique((text << 32) | cue, return_counts=True)
         return cls(pairs >> 32, pairs & 0xFFFFFFFF, 1 + np.log(occurrences), cues)
 
+    def only(self, kept: np.ndarray) -> "_Held":
+        """The pairs of the cues of a mask, which are numbered anew."""
+        pairs = kept[self.cue]
+        return _Held(self.text[pairs], (np.cumsum(kept) - 1)[self.cue[pairs]], self.tries[pairs], self.hashes[kept])
+
+
+def _windows(spans: Words) -> tuple[Words, np.ndarray]:
+    """Texts cut into windows, and each text's first one. An empty text has an empty window."""
+    lengths = np.diff(spans.bounds)
+    counts = np.maximum(-(-lengths // WINDOW_WORDS), 1)
+    text = np.repeat(np.arange(len(lengths)), counts)
+    starts = spans.bounds[text] + ranges(0 * counts, counts) * lengths[text] // counts[text]
+    return spans._replace(bounds=np.append(starts, spans.bounds[-1])), bounds_of(counts)[:-1]
+
 
 def _candidates(sample: DataFrame, characters, base_rate: float, support: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go most clearly with toxicity, strongest first, and their tries in all texts."""
+    """All features that go clearly with toxicity in the sample, strongest first, and their tries in all texts."""
 
     def count(batch: pa.RecordBatch) -> Sequence:
         held = _Held.of(Restored.of(batch["text"], characters.value))
@@ -143,40 +162,41 @@ def _candidates(sample: DataFrame, characters, base_rate: float, support: int) -
     evidence = toxic * F.log(toxic / tries / base_rate) + clean * F.log((clean + 1e-9) / tries / (1 - base_rate))
     likely = totals.where((F.col("texts") >= support) & (toxic > tries * (1 + base_rate) / 2))
     best = likely.withColumn("evidence", evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    table = best.orderBy(F.desc("evidence"), "feature").limit(_CANDIDATES).toArrow()
+    table = best.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
     return table["feature"].to_numpy(), table["tries"].to_numpy()
 
 
-def _tries_per_text(texts: DataFrame, characters, candidates: np.ndarray) -> np.ndarray:
-    """The tries of each candidate in each sampled text, at most 8 KB a text, in an order of their own."""
-    width = max(len(candidates), 1)
+def _held_by(texts: DataFrame, characters, candidates: np.ndarray) -> _Held:
+    """The candidates that each sampled text has, with the texts in an order of their own."""
 
-    def tabulate(batch: pa.RecordBatch) -> Sequence:
+    def listed(batch: pa.RecordBatch) -> Sequence:
         held = _Held.of(Restored.of(batch["text"], characters.value), candidates)
-        tries = np.zeros((len(batch), width), np.float16)
-        tries[held.text, held.cue] = held.tries
-        return [binary_column(tries.view(np.uint16).ravel(), width * np.arange(len(batch) + 1))]
+        bounds = np.searchsorted(held.text, np.arange(len(batch) + 1))
+        return batch["draw"], list_column(held.cue.astype(np.int32), bounds), list_column(held.tries, bounds)
 
-    rows = map_texts(texts, tabulate, "tries binary", DECODING_BYTES).toArrow()["tries"].sort().combine_chunks()
-    return bytes_of(rows)[0].view(np.float16).reshape(-1, width)
+    drawn, schema = texts.withColumn("draw", F.xxhash64("text")), "draw long, cues array<int>, tries array<double>"
+    table = map_texts(drawn, listed, schema, DECODING_BYTES).toArrow().sort_by("draw")
+    (cues, bounds), (tries, _) = (lists_of(table[name].combine_chunks()) for name in ("cues", "tries"))
+    return _Held(owners(bounds), cues, tries, candidates)
 
 
-def _distinct_cues(tries: np.ndarray, all_tries: np.ndarray, support: int) -> list[int]:
-    """The candidates that do not just echo a stronger and no less precise one, as the rare words of near copies do."""
-    kept, holds = [], tries > 0
-    toxic = tries.sum(axis=0, dtype=float)
+def _distinct_cues(held: _Held, all_tries: np.ndarray, support: int) -> np.ndarray:
+    """Which candidates do not just echo a stronger and no less precise one, as the rare words of near copies do."""
+    kept, toxic = np.zeros(len(all_tries), bool), np.bincount(held.cue, held.tries, len(all_tries))
+    per_text, per_cue = bounds_of(np.bincount(held.text)), bounds_of(np.bincount(held.cue, minlength=len(all_tries)))
+    holders = held.text[np.argsort(held.cue, kind="stable")]
     for candidate, total in enumerate(all_tries):
-        texts = np.flatnonzero(holds[:, candidate])
-        rivals = np.array(kept, int)[toxic[kept] / all_tries[kept] >= toxic[candidate] / (total + 2)]
-        if len(kept) < MAX_CUES and len(texts) - holds[np.ix_(texts, rivals)].sum(axis=0).max(initial=0) >= support:
-            kept.append(candidate)
+        texts = holders[per_cue[candidate] : per_cue[candidate + 1]]
+        others, _ = gather(held.cue, per_text, texts)
+        others = others[kept[others]]
+        rivals = others[toxic[others] / all_tries[others] >= toxic[candidate] / (total + 2)]
+        kept[candidate] = len(texts) - np.bincount(rivals).max(initial=0) >= support
     return kept
 
 
-def _fit_noisy_or(toxic_tries: np.ndarray, all_tries: np.ndarray, texts: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(held: _Held, all_tries: np.ndarray, toxic: int, texts: int) -> tuple[np.ndarray, float]:
     """Each cue's chance and the leak, by expectation-maximisation. Clean texts matter only through ``all_tries``."""
-    text, cue = np.nonzero(toxic_tries)
-    tries, toxic = toxic_tries[text, cue].astype(float), len(toxic_tries)
+    text, cue, tries, _ = held
     chances, leak = np.full(len(all_tries), 0.9), (toxic + 0.1) / (texts + 1)
     for _ in range(_EM_STEPS):
         blame = -1 / np.expm1(np.bincount(text, tries * np.log1p(-chances)[cue], toxic) + math.log1p(-leak))

@@ -1,15 +1,18 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import itertools
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.llm import queries
-from lossbook.llm.deobfuscation import Lattice, restore_texts
+from lossbook.llm import deobfuscation, queries, toxicity
+from lossbook.llm.deobfuscation import Lattice, Restored, restore_texts
 from lossbook.llm.toxicity import ToxicityModel
 from lossbook.operators.frames import small_frame
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
@@ -24,6 +27,9 @@ DISGUISES = {
     "buuuuffooooon": "buffoon",
     "u $ 3 l e 5 5": "useless",
     "niiitwiiit!!!": "nitwit",
+    "block head": "blockhead",
+    "us el es s": "useless",
+    "bu ff oo n": "buffoon",
 }
 
 
@@ -71,6 +77,37 @@ def test_a_long_run_of_disguises_is_restored_across_its_stretches(spark, model):
     assert restored.first().restored.split() == ["blockhead", "nitwit"] * 500
 
 
+@pytest.mark.parametrize("sweeps", [0, 6])
+def test_stretches_give_the_path_of_one_unbroken_walk(model, monkeypatch, sweeps):
+    chance = random.Random(2)
+    lattice = Lattice.of(pa.array(["".join(chance.choices("katino 1470!  ", k=length)) for length in (3, 90, 200, 17)]))
+    monkeypatch.setattr(deobfuscation, "_SWEEPS", sweeps)
+    readings = []
+    for stretch in (10_000, 3, 16):
+        monkeypatch.setattr(deobfuscation, "_STRETCH", stretch)
+        readings.append("".join(map(chr, lattice.decode(model.characters)[0])).split())
+    assert readings[0] == readings[1] == readings[2]
+
+
+def test_a_score_is_the_noisy_or_of_its_worst_window(model):
+    def cues_in(word: str) -> list[int]:
+        hashes, present = toxicity._features(Restored.of(pa.array([word]), model.characters))
+        return [found for found in hashes[present].tolist() if found in model.cues]
+
+    weak = replace(model, chances=np.full(len(model.cues), 0.2))
+    windows = [["nitwit"] * 3 + ["useless"], ["buffoon"], ["blockhead"]]
+    counts = [Counter(cue for word in window for cue in cues_in(word)) for window in windows]
+    expected = [1 - (1 - weak.leak) * math.prod(0.8 ** (1 + math.log(n)) for n in own.values()) for own in counts]
+    texts = [" ".join(window + ["known"] * (1024 - len(window))) for window in windows]
+    assert weak.scores(pa.array([*texts, " ".join(texts * 20)])).tolist() == pytest.approx([*expected, max(expected)])
+
+
+def test_every_cue_that_the_labels_bear_out_is_kept():
+    cue = np.repeat(np.arange(5000), 3)
+    held = toxicity._Held(np.arange(len(cue)), cue, np.ones(len(cue)), np.arange(5000))
+    assert toxicity._distinct_cues(held, np.full(5000, 3.0), support=3).all()
+
+
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(spark, model):
     chance = random.Random(1)
     texts = [f"{prose(chance, 5000)} {word}" for word in [*DISGUISES, *INSULTS, "well", "k4k1", "t o t o"]]
