@@ -1,16 +1,16 @@
 """Removing repeated passages by content-defined chunking with a gear rolling hash.
 
-A chunk begins at each word where the hash of the 16 bytes before it is the least among the nearby words.
-That depends only on the text around the cut, so a passage is cut the same way wherever it stands, and an
-insertion disturbs only the chunks that it touches. Chunks are deduplicated by digest across the whole corpus.
+A chunk begins at each word where the hash of the 16 bytes before it is no greater than at either neighbour. That
+depends only on the text around the cut, so a passage is cut the same way wherever it stands, and an insertion
+disturbs only the chunks that it touches.
 
-A passage seldom begins or ends at a cut, so a second pass compares stretches of words to find its exact ends.
-The inner cuts of a stretch depend on its own words alone, and all its copies have the chunks between them. If one
-of those occurs nowhere else, neither does the stretch. Every other stretch is compared, even with no inner chunk.
+There is one rule: a run of chunks goes if it is long enough and the same digests have occurred in the same order
+before. Chunks have three words on average. So a repeat is found to within a few words of its ends, while a text that
+merely strings together phrases from different places is left alone.
 """
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,48 +20,49 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import bounds_of, bytes_of, fixed_random, list_column, lists_of, mix, owners, run_bounds, sums
+from lossbook.llm.arrays import GOLDEN, bounds_of, bytes_of, fixed_random, list_column, owners, run_bounds, sums
 from lossbook.llm.tasks import map_texts, texts_of
 from lossbook.operators.skew import lookup
-from lossbook.sources.workspace import materialize
+from lossbook.sources.workspace import materialize, materialize_steps
 
 _GEAR = fixed_random(256, seed=8).astype(np.uint16)
 _BLANK = ord(" ")
 _AS_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # Blanks before each text, which keep its hashes from depending on the text before it.
 _MARGIN = 16
-# The most words that one hash can cover, each being at least a byte and a blank.
-_HASHED_WORDS = _MARGIN // 2
-_CHUNKS_PER_STRETCH = 7
 
 
-def dedup_substrings(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut out every stretch of ``min_words`` words that has occurred before, whole or chunk by chunk.
+def dedup_substrings(docs: DataFrame, run_words: int = 38) -> DataFrame:
+    """Cut out every run of chunks that has occurred before; see :meth:`Chunks.runs` for those of ``run_words``.
 
-    "Before" is in a document with a smaller id, or earlier in the same text, so the first occurrence stays.
-    A line break and a space count as the same. Chunks average a seventh of ``min_words``.
+    "Before" is in a document with a smaller id, or earlier in the same text, so the first occurrence stays. A line
+    break and a space count as the same. The chunks at a passage's two ends take in some of what surrounds it, and
+    stay. The default allows for them: a passage of 51 words has no run in common about once in 2,000 times.
 
     There is one result per row. Rows that share an id are not compared with each other, and one with a null id
-    only with itself. A null text comes back empty.
+    only with itself. A null text comes back empty, other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``, ``removed_chars``, ``removed_spans`` (``start`` and exclusive ``end`` in characters of the
         original) and the remaining ``text``.
     """
-    texts = texts_of(docs)
-
-    def chunk_digests(batch: pa.RecordBatch) -> Digests:
-        return Chunks.of(batch["text"], min_words // _CHUNKS_PER_STRETCH).digests
-
-    def edge_digests(batch: pa.RecordBatch) -> Digests:
-        return _Stretches.of(batch, min_words).digests
-
-    chunks = _in_several_documents(texts, chunk_digests).toDF("doc_id", "first_chunks", "copied_chunks")
-    chunked = texts.join(chunks, "doc_id", "left")
-    edges = _in_several_documents(chunked, edge_digests).drop("first")
-    marked = chunked.join(edges.toDF("doc_id", "copied_edges"), "doc_id", "left")
+    texts = texts_of(docs).withColumn("row", F.struct("doc_id", F.hash("text").alias("content")))
+
+    def repeated_runs() -> DataFrame:
+        listed = "array<struct<digest: long, start: int, end: int>>"
+        schema = f"row struct<doc_id: long, content: int>, fresh {listed}, again {listed}"
+        lists = materialize(map_texts(texts, lambda batch: _listed_runs(batch, run_words), schema))
+        uses = lists.select("row.*", F.inline("fresh"))
+        holders = uses.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+        shared = materialize(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
+        copied = lookup(uses, shared, "digest", spread_by="doc_id", how="inner").where("doc_id > earliest")
+        elsewhere = copied.select(F.struct("doc_id", "content").alias("row"), "start", "end")
+        both = elsewhere.union(lists.select("row", F.inline("again")).drop("digest"))
+        return both.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+
+    marked = texts.join(materialize_steps(docs.sparkSession, repeated_runs), "row", "left")
     schema = "doc_id long, removed_chars long, removed_spans array<struct<start: long, end: long>>, text string"
-    return map_texts(marked, lambda batch: _remove(batch, min_words), schema)
+    return map_texts(marked, _without_runs, schema)
 
 
 def gear_hashes(content: np.ndarray) -> np.ndarray:
@@ -72,37 +73,18 @@ def gear_hashes(content: np.ndarray) -> np.ndarray:
     return hashes
 
 
-class Digests(NamedTuple):
-    """A list of 64-bit digests per text."""
-
-    values: np.ndarray
-    bounds: np.ndarray
-
-    def keys(self) -> np.ndarray:
-        """Numbers that are equal for equal digests of the same text."""
-        return self.values.view(np.uint64) ^ mix(owners(self.bounds).astype(np.uint64))
-
-    def repeats(self, copied: pa.Array) -> np.ndarray:
-        """Whether each digest is in its text's list of ``copied`` ones, or equals an earlier one of that text."""
-        known = Digests(*lists_of(copied)).keys()
-        repeat = np.ones(len(known) + len(self.values), bool)
-        repeat[np.unique(np.concatenate([known, self.keys()]), return_index=True)[1]] = False
-        return repeat[len(known) :]
-
-
 class Chunks(NamedTuple):
-    """Texts end to end in ``content``, their words, and the numbers of the words at which chunks are ``cut``."""
+    """Chunks, or runs of them, in order: each one's text, digest, number of words, and first and last byte there."""
 
-    content: bytes
-    origins: np.ndarray
-    word_starts: np.ndarray
-    word_ends: np.ndarray
-    word_bounds: np.ndarray
-    cuts: np.ndarray
+    text: np.ndarray
+    digests: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, mean_words: int) -> "Chunks":
-        """Cut before each word whose hash is the least among the ``mean_words`` words around it."""
+    def of(cls, texts: pa.Array) -> "Chunks":
+        """Cut texts into chunks. The white space between two chunks belongs to neither."""
         padded, text_bounds = bytes_of(pc.binary_join_element_wise(" " * _MARGIN, texts, " ", ""))
         content = padded.tobytes().translate(_AS_BLANKS)
         codes = np.frombuffer(content, np.uint8)
@@ -111,79 +93,50 @@ class Chunks(NamedTuple):
         text, hashes = owners(word_bounds), gear_hashes(codes)[word_starts - 1]
 
         is_cut = np.ones(len(hashes) + 1, bool)
-        for step in range(1, mean_words // 2 + 1):
-            apart = text[step:] != text[:-step]
-            is_cut[step:-1] &= apart | (hashes[step:] <= hashes[:-step])
-            is_cut[: len(apart)] &= apart | (hashes[:-step] <= hashes[step:])
+        is_cut[1:-1] &= hashes[1:] <= hashes[:-1]
+        is_cut[:-2] &= (hashes[:-1] <= hashes[1:]) | (text[:-1] != text[1:])
         is_cut[word_bounds] = True
-        return cls(content, text_bounds[:-1] + _MARGIN, word_starts, word_ends, word_bounds, np.flatnonzero(is_cut))
-
-    @property
-    def digests(self) -> Digests:
-        return self.digests_of(self.cuts[:-1], self.cuts[1:])
-
-    def digests_of(self, firsts: np.ndarray, stops: np.ndarray) -> Digests:
-        """The digests of some ranges of words, given in order."""
-        slices = map(slice, self.word_starts[firsts].tolist(), self.word_ends[stops - 1].tolist())
-        values = np.fromiter(map(xxhash.xxh3_64_intdigest, map(self.content.__getitem__, slices)), np.uint64)
-        return Digests(values.view(np.int64), np.searchsorted(firsts, self.word_bounds))
-
-
-class _Stretches(NamedTuple):
-    """The first words of the stretches that their chunks show to be ``repeated``, and of all to be ``compared``."""
-
-    chunks: Chunks
-    repeated: np.ndarray
-    compared: np.ndarray
-    digests: Digests
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, length: int) -> "_Stretches":
-        chunks = Chunks.of(batch["text"], length // _CHUNKS_PER_STRETCH)
-        digests, text = chunks.digests, owners(chunks.word_bounds)
-        repeat, keys = digests.repeats(batch["copied_chunks"]), digests.keys()
-        shared = np.isin(keys, np.concatenate([keys[repeat], Digests(*lists_of(batch["first_chunks"])).keys()]))
-        firsts = np.flatnonzero(np.arange(len(text)) + length <= chunks.word_bounds[1:][text])
-        chunk_of = owners(chunks.cuts)
-        repeated_words = bounds_of(repeat[chunk_of])
-        whole = repeated_words[firsts + length] - repeated_words[firsts] == length
-
-        # The inner chunks lie between the last that may begin, and the first that may end, at a cut swayed by context.
-        radius = length // _CHUNKS_PER_STRETCH // 2
-        opening = chunk_of[firsts + min(_HASHED_WORDS + radius, length) - 1]
-        closing = chunk_of[firsts + length - 1 - radius]
-        unique_chunks = bounds_of(~shared)
-        compared = firsts[unique_chunks[closing] <= unique_chunks[opening + 1]]
-        return cls(chunks, firsts[whole], compared, chunks.digests_of(compared, compared + length))
-
-
-def _in_several_documents(texts: DataFrame, digests_of: Callable[[pa.RecordBatch], Digests]) -> DataFrame:
-    """Per ``doc_id``, its digests that other documents have too: those it had ``first``, and those it ``copied``."""
-
-    def listed(batch: pa.RecordBatch) -> Sequence:
-        return batch["doc_id"], list_column(*digests_of(batch))
-
-    lists = materialize(map_texts(texts, listed, "doc_id long, digests array<long>"))
-    uses = lists.select("doc_id", F.explode("digests").alias("digest"))
-    holders = uses.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    shared = holders.where(F.col("earliest") < F.col("latest")).drop("latest")
-    is_first, digest = F.col("doc_id") == F.col("earliest"), F.col("digest")
-    return materialize(
-        lookup(uses, shared, "digest", spread_by="doc_id", how="inner")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.when(is_first, digest)), F.collect_set(F.when(~is_first, digest)))
-        .toDF("doc_id", "first", "copied")
-    )
-
-
-def _remove(batch: pa.RecordBatch, length: int) -> Sequence:
-    chunks, repeated, compared, digests = _Stretches.of(batch, length)
-    firsts = np.sort(np.concatenate([repeated, compared[digests.repeats(batch["copied_edges"])]]))
-    row_of = np.searchsorted(chunks.word_bounds, firsts, "right") - 1
-    runs = run_bounds(row_of, np.cumsum(np.diff(firsts, prepend=0) > length))
-    rows, starts, ends = row_of[runs[:-1]], firsts[runs[:-1]], firsts[runs[1:] - 1] + length - 1
-    edges = np.column_stack([chunks.word_starts[starts], chunks.word_ends[ends]]) - chunks.origins[rows, None]
-    per_row = bounds_of(np.bincount(rows, minlength=len(batch)))
+        cuts = np.flatnonzero(is_cut)
+        text, starts, ends = text[cuts[:-1]], word_starts[cuts[:-1]], word_ends[cuts[1:] - 1]
+        pieces = map(content.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        digests, origins = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64), text_bounds[text] + _MARGIN
+        return cls(text, digests, np.diff(cuts), starts - origins, ends - origins)
+
+    def runs(self, least_words: int) -> "Chunks":
+        """The shortest runs that have so many words: one from each chunk on, and one up to the end of each text.
+
+        A run's digest is a polynomial in those of its chunks, which running sums give in one step.
+        """
+        before, ends, base = bounds_of(self.words), run_bounds(self.text)[1:], int(GOLDEN)
+        firsts = np.append(np.arange(len(self.text)), np.searchsorted(before, before[ends] - least_words, "right") - 1)
+        stops = np.append(np.searchsorted(before, before[:-1] + least_words), ends)
+        text = np.append(self.text, -1)
+        in_order = np.sort(((firsts << 32) + stops)[text[firsts] == text[stops - 1]])
+        firsts, stops = np.divmod(in_order[run_bounds(in_order)[:-1]], 2**32)
+        powers, inverses = (np.full(len(self.text), one, np.uint64).cumprod() for one in (base, pow(base, -1, 2**64)))
+        summed = np.concatenate([np.zeros(1, np.uint64), (self.digests * powers).cumsum()])
+        digests, words = (summed[stops] - summed[firsts]) * inverses[firsts], before[stops] - before[firsts]
+        return Chunks(self.text[firsts], digests, words, self.starts[firsts], self.ends[stops - 1])
+
+
+def _listed_runs(batch: pa.RecordBatch, least_words: int) -> Sequence:
+    """Per row, the runs that are new within its own text, and those that are not."""
+    runs = Chunks.of(batch["text"]).runs(least_words)
+    fresh = np.zeros(len(runs.text), bool)
+    fresh[np.unique(runs.digests + runs.text.astype(np.uint64) * GOLDEN, return_index=True)[1]] = True
+    fields = [runs.digests.view(np.int64), runs.starts.astype(np.int32), runs.ends.astype(np.int32)]
+    every, rows = pa.StructArray.from_arrays(fields, ["digest", "start", "end"]), np.arange(len(batch) + 1)
+    lists = [list_column(every.filter(chosen), np.searchsorted(runs.text[chosen], rows)) for chosen in (fresh, ~fresh)]
+    return batch["row"], *lists
+
+
+def _without_runs(batch: pa.RecordBatch) -> Sequence:
+    row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["runs"]).fill_null(0))
+    # With starts and ends sorted apart, what lies between an end and the next start is in no run.
+    starts, ends = (np.sort((row << 32) + edge.to_numpy()) for edge in batch["runs"].flatten().flatten())
+    merged = run_bounds(np.cumsum(starts > np.roll(ends, 1)))
+    edges = np.column_stack([starts[merged[:-1]], ends[merged[1:] - 1]]) % 2**32
+    per_row = bounds_of(np.bincount(row[merged[:-1]], minlength=len(batch)))
 
     texts = batch["text"].to_pylist()
     for row in np.flatnonzero(np.diff(per_row)):

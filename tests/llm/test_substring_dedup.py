@@ -1,4 +1,4 @@
-"""Chunking against a byte-by-byte hash, and passage removal against remembering every run of fifty words."""
+"""Chunking against a byte-by-byte hash, and passage removal against remembering every run of chunks."""
 
 import itertools
 import random
@@ -8,36 +8,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lossbook.llm import queries
 from lossbook.llm.substring_dedup import Chunks, dedup_substrings, gear_hashes
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, words
 from tests.support import keyed
 
+GEARS = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
+
+
+def chunks_of(content: bytes) -> list[tuple[int, int, int]]:
+    """The start, end and number of words of each chunk."""
+    rolled = list(itertools.accumulate([0, *b" " * 16, *content], lambda old, byte: (2 * old + GEARS[byte]) % 2**16))
+    found = [match.span() for match in re.finditer(rb"[^ ]+", content)]
+    hashes = [rolled[16 + start] for start, _ in found]
+    cuts = [at for at, own in enumerate(hashes) if at == 0 or own == min(hashes[at - 1 : at + 2])] + [len(found)]
+    return [(found[first][0], found[stop - 1][1], stop - first) for first, stop in itertools.pairwise(cuts)]
+
+
+def shortest_run(chunks: list[tuple]) -> list[tuple]:
+    reached = itertools.accumulate(length for *_, length in chunks)
+    return next((sorted(chunks[: at + 1]) for at, count in enumerate(reached) if count >= 38), [])
+
 
 def brute_force(texts: list[str | None]) -> list[str]:
     seen, results = set(), []
-    for text in (text or "" for text in texts):
-        found, repeated = list(re.finditer(r"(?a)\S+", text)), set()
-        for first in range(len(found) - 49):
-            stretch = re.sub(r"(?a)\s", " ", text[found[first].start() : found[first + 49].end()])
-            repeated.update(range(first, first + 50) if stretch in seen else ())
-            seen.add(stretch)
-        runs = [list(run) for gone, run in itertools.groupby(range(len(found)), repeated.__contains__) if gone]
-        for run in reversed(runs):
-            text = text[: found[run[0]].start()] + text[found[run[-1]].end() :]
-        results.append(text)
+    for original in ((text or "").encode() for text in texts):
+        content, gone = re.sub(rb"\s", b" ", original), np.zeros(len(original), bool)
+        chunks = chunks_of(content)
+        runs = [shortest_run(chunks[first : first + 38]) for first in range(len(chunks))]
+        if (last := shortest_run(chunks[::-1])) not in runs:
+            runs.append(last)
+        for run in sorted(filter(None, runs)):
+            pieces = tuple(content[start:end] for start, end, _ in run)
+            gone[run[0][0] : run[-1][1]] |= pieces in seen
+            seen.add(pieces)
+        results.append(np.frombuffer(original, np.uint8)[~gone].tobytes().decode())
     return results
 
 
-def uncut_passage(chance: random.Random, length: int) -> str:
-    """Words whose hashes keep rising, so that none is the least among its neighbours."""
-    passage, reached = prose(chance, 3) + " ", 0
-    for _ in range(length - 3):
-        longer = [f"{passage}{word} " for word in words(chance, 400)]
-        hashes = [int(gear_hashes(np.frombuffer(text.encode(), np.uint8))[-1]) for text in longer]
-        reached, passage = min(pair for pair in zip(hashes, longer) if pair[0] > reached)
-    return passage.strip()
-
-
 def test_the_gear_hash_rolls():
     content = np.random.default_rng(0).integers(0, 256, 500, np.uint8)
     gears = [int(gear_hashes(content[at : at + 1])[0]) for at in range(len(content))]
@@ -48,14 +56,14 @@ def test_the_gear_hash_rolls():
 
 def test_an_insertion_changes_only_nearby_chunks():
     text = prose(random.Random(0), 2000)
-    digests, bounds = Chunks.of(pa.array([text, f"front {text[:5000]} middle {text[5000:]}"]), 7).digests
-    before, after = np.split(digests, bounds[1:-1])
+    chunks = Chunks.of(pa.array([text, f"front {text[:5000]} middle {text[5000:]}"]))
+    before, after = (chunks.digests[chunks.text == number] for number in range(2))
     assert len(set(before) - set(after)) <= 5 < 250 < len(before)
 
 
 def test_passages_are_cut_wherever_they_stand_and_other_texts_stay(spark, at_scale):
     chance = random.Random(1)
-    passages = [prose(chance, length, "cc") for length in [50, 51, 200] * 50]
+    passages = [prose(chance, length, "cc") for length in [51, 60, 200] * 50]
     repeats = [passage.replace(" ", "\n", 9) for passage in passages] + [passages[0]] * 150
     texts = [
         f"{prose(chance, chance.randrange(30), 'dd')} {passage} {prose(chance, 20)}" for passage in passages + repeats
@@ -70,13 +78,12 @@ def test_passages_are_cut_wherever_they_stand_and_other_texts_stay(spark, at_sca
         assert found[key]["text"] == texts[key][: span["start"]] + texts[key][span["end"] :]
 
 
-def test_passages_are_cut_even_with_few_or_no_chunks_in_common(spark):
+def test_phrases_from_different_places_make_no_repeat(spark):
     chance = random.Random(3)
-    passages = [uncut_passage(chance, 50), f"{prose(chance, 20)} {uncut_passage(chance, 30)}"]
-    texts = [f"{prose(chance, 20, 'bb')} {passage} {prose(chance, 20, 'dd')}" for passage in passages * 2]
-    found = dedup_substrings(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [row.removed_chars for row in found] == [0, 0, *map(len, passages)]
-    assert [row.text for row in found] == brute_force(texts)
+    first = " ".join(words(chance, 2000)).encode()
+    phrases = [first[start:end].decode() for start, end, _ in chunks_of(first)]
+    texts = [first.decode(), " ".join(chance.sample(phrases, len(phrases))), " ".join(first.decode().split()[:37])]
+    assert dedup_substrings(corpus(spark, enumerate(texts))).where("removed_chars > 0").isEmpty()
 
 
 def test_a_passage_first_pieced_together_from_two_others_is_cut_from_later_texts(spark):
@@ -94,3 +101,9 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert [row.text for row in found.orderBy("doc_id", "text").collect()] == [text, text, text, "", "own"]
     assert dedup_substrings(corpus(spark, [])).isEmpty()
     assert dedup_substrings(corpus(spark, [(1, None)])).first() == (1, 0, [], "")
+
+
+def test_the_sample_loses_what_remembering_every_run_removes(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
+    found = sorted(queries.remove_repeated_passages(spark, sample_dir).select("doc_id", "text").collect())
+    assert [row.text for row in found] == brute_force([row.text for row in docs])
