@@ -1,7 +1,9 @@
 """Language identification on held-out texts, and the error correction of its codes."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +49,37 @@ def test_unseen_texts_are_identified_and_unclear_ones_flagged(spark, model):
     assert any(found[text]["ambiguous"] for text in blends) and found["ქართული"]["score"] < 0.5
 
 
+def test_scores_are_those_of_counting_and_decoding_without_hashes(spark):
+    def ngrams(text: str) -> list[str]:
+        padded = [f" {word} " for word in text.split()]
+        found = [word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1)]
+        return [ngram for ngram in found if ngram.strip()]
+
+    rows = [("kaki toto ka", "aa"), ("berg ein ka", "bb"), ("eau oi toto", "cc")]
+    shares = [{gram: n / len(ngrams(text)) for gram, n in Counter(ngrams(text)).items()} for text, _ in rows]
+    code = codewords(3)
+
+    def margins(text: str) -> np.ndarray:
+        def side(gram: str, members: np.ndarray) -> float:
+            return np.mean([own.get(gram, 0) for own in itertools.compress(shares, members)]) + 1e-6
+
+        odds = [sum(math.log(side(gram, bit > 0) / side(gram, bit < 0)) for gram in ngrams(text)) for bit in code.T]
+        return np.array(odds) / (len(ngrams(text)) + 16)
+
+    agreement = np.array([margins(text) for text, _ in rows]) * code
+    scale, accuracy = np.maximum(np.abs(agreement).mean(axis=0), 0.1), ((agreement > 0) + 1) / 3
+    texts = ["kaki", "ein berg", "oi oi ka", "toto ein"]
+    for row in LanguageModel.fit(labelled(spark, rows)).identify(corpus(spark, enumerate(texts))).collect():
+        losses = (accuracy * np.exp(-code * margins(row.text) / scale)).sum(axis=1) / accuracy.sum(axis=1)
+        assert row.lang_pred == rows[losses.argmin()][1]
+        assert row.score == pytest.approx(1 / np.exp(-5 * (losses - losses.min())).sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark):
+    twins = LanguageModel.fit(labelled(spark, [("kaki", "zz"), ("kaki", "aa")]))
+    assert twins.identify(corpus(spark, [(1, "kaki")])).first()[2:] == ("aa", 0.5, True)
+
+
 def test_many_languages_use_a_short_code(spark):
     chance = random.Random(2)
     alphabets = {f"l{number}": chance.sample("abcdefghijklmnopqrstuvwxyz", 8) for number in range(40)}

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lossbook.llm import queries
 from lossbook.llm.mixing import in_mix_order, mix_sources
 from lossbook.llm.pfair import Fluid, Stream, schedule_blocks
 from lossbook.operators.frames import small_frame
@@ -141,3 +142,13 @@ def test_odd_rows_all_get_a_place(spark):
     assert len({row.position for row in mixed}) == len(mixed) and sum(row.length for row in mixed) == 100_004
     assert Counter(in_mix_order(docs).collect()) == Counter(docs.collect())
     assert mix_sources(documents(spark, [])).isEmpty()
+
+
+def test_the_whole_sample_is_placed_and_every_block_meets_its_deadline(spark, sample_dir):
+    mixed, covered = queries.mixing_schedule(spark, sample_dir).collect(), Counter()
+    for row in mixed:
+        assert row.in_mix and row.release <= row.slot < row.deadline
+        covered[row.doc_id] += row.length
+    docs = queries.read_table(spark, sample_dir, "documents").collect()
+    assert covered == {row.doc_id: max(len(row.text or ""), 1) for row in docs}
+    assert len({row.slot for row in mixed}) == len({(row.source, row.block) for row in mixed})

@@ -104,3 +104,31 @@ def test_masking_merges_overlaps_and_keeps_odd_rows(spark):
 def test_no_python_runs_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(secret_scan, "materialize", lambda rows: rows)
     assert not re.search("Python|Pandas|Arrow|NestedLoop", physical_plan(find_secrets(corpus(spark, [(1, "x")]))))
+
+
+def linked_by_comparing_all_parts(text: str) -> list[tuple]:
+    breaks = [match.start() for match in re.finditer(r"\n[ \t]*(?:\r?\n|\[[\w .-]+\]|---|```)", text)]
+    parts = [
+        (match.start(), number, match.end(), sum(start <= match.start() for start in breaks), kind)
+        for number, kind in enumerate(secret_scan.KINDS)
+        for match in re.finditer(kind.pattern, text, re.ASCII)
+        if re.search(kind.check, match[0])
+    ]
+
+    def is_reported(start: int, _: int, end: int, scope: int, kind: secret_scan.Kind) -> bool:
+        covered = any(not other.partners and first <= start and end <= last for first, _, last, _, other in parts)
+        apart = [(own, other.name) for first, _, last, own, other in parts if last <= start or end <= first]
+        return not kind.partners or (not covered and any((scope, name) in apart for name in kind.partners))
+
+    return [(part[4].name, part[0], part[2]) for part in sorted(parts) if is_reported(*part)]
+
+
+def test_links_and_masks_are_those_of_comparing_all_parts(spark):
+    chance = random.Random(1)
+    parts = [ACCESS, HEX, KEY, "user=ann", "pwd=x1y", "token: madeup1", "host=db.invalid", "db://ann:x1y@db.invalid"]
+    gaps = [" ", " and ", "\n", "\n\n", "\n[next]\n", "😀 "] * 2
+    texts = ["".join(chance.choices(parts + gaps, k=chance.randrange(9))) for _ in range(600)]
+    docs = corpus(spark, enumerate(texts))
+    for found in (find_secrets(docs), secret_scan.mask_secrets(docs)):
+        spans = [list(map(tuple, row.secrets)) for row in found.orderBy("doc_id").collect()]
+        assert spans == list(map(linked_by_comparing_all_parts, texts))

@@ -35,8 +35,10 @@ def brute_force(rows: list[tuple], top_terms: int) -> list[tuple]:
         texts = {source: [terms for own, terms in docs if own == source] for source, _ in docs}
         q, groups = rates_of([terms for _, terms in docs], kept), {name: rates_of(texts[name], kept) for name in texts}
         for source, p in groups.items():
-            pairs = {name: sum((p[t] - r[t]) ** 2 // r[t] for t in kept) for name, r in groups.items() if name != source}
-            used = {t: (p[t] - q[t]) ** 2 // q[t] for terms in texts[source] for t in terms if t in kept and p[t] > q[t]}
+            others = {name: r for name, r in groups.items() if name != source}
+            pairs = {name: sum((p[t] - r[t]) ** 2 // r[t] for t in kept) for name, r in others.items()}
+            own = kept.intersection(term for terms in texts[source] for term in terms)
+            used = {t: (p[t] - q[t]) ** 2 // q[t] for t in own if p[t] > q[t]}
             for part, values, most in (("pair", pairs, None), ("term", used, top_terms)):
                 best = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
                 found += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(best, 1)]

@@ -82,7 +82,8 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark):
     passages = [prose(chance, 200)[:length] for length in (399, 400, 401, 407, 900)] + ["é" * 150 + "漢" * 34]
     texts = [f"{prose(chance, 20, 'bb')}{side}{passage}{side}" for passage in passages for side in "<>"]
     long, half = prose(chance, 20_000, "cc"), prose(chance, 100, "dd")[:300]
-    texts += [*ODD_TEXTS, "z" * 400, "w" * 401, long, long[60_000:80_000], half, half, half + half[:99], "è" + "é" * 200]
+    texts += [*ODD_TEXTS, "z" * 400, "w" * 401, "è" + "é" * 200]
+    texts += [long, long[60_000:80_000], half, half, half + half[:99]]
     found = removed(spark, texts)
     assert found == brute_force(texts, 400)
     assert [len(spans) for spans, _ in found[:4]] == [0, 0, 1, 1]

@@ -189,3 +189,9 @@ def test_the_sample_has_the_checksums_of_the_library(spark, sample_dir):
         for start in range(0, len(ids), 4096)
     }
     assert assert_gapless(layout, 4096) <= sum(piece.length for piece in layout) / 4096 + 2
+
+
+def test_shards_can_be_written_to_the_same_folder_again(spark, tmp_path):
+    corpus(spark, [(1, "kaki"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    first, again = (queries.write_token_shards(spark, str(tmp_path), output_dir=str(tmp_path)) for _ in range(2))
+    assert sorted(first.collect()) == sorted(again.collect()) and first.count() == 2
