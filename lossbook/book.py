@@ -25,8 +25,9 @@ PUBLISHED_COLUMNS = {
     "customers": "customer_id customer_name industry segment country region",
     "policies": """policy_id customer_id line_of_business product underwriting_year inception_date written_premium
         earned_premium commission_amount other_expense_amount broker country region policy_status""",
-    "claims": """claim_id policy_id line_of_business loss_date report_date loss_year cause_of_loss claim_status paid_loss
-        case_reserve incurred_loss recovery_amount net_incurred_loss large_loss_flag claim_handler country region""",
+    "claims": """claim_id policy_id line_of_business loss_date report_date loss_year cause_of_loss claim_status
+        paid_loss case_reserve incurred_loss recovery_amount net_incurred_loss large_loss_flag claim_handler country
+        region""",
     "premiums": "policy_id line_of_business region earned_month earned_premium_month",
 }
 # Input tables that go by another name once published.

@@ -207,7 +207,7 @@ def describe_tables(namespace: Namespace, tables: Sequence[GoldTable] = GOLD_TAB
 def validate_tables(namespace: Namespace, names: Collection[str] = tuple(TABLES)) -> DataFrame:
     """Hold tables against their stored keys and the book's rules.
 
-    Gives each one's ``row_count``, its ``null_keys`` and ``repeated_keys``, and its ``orphan_rows`` and ``broken_rows``.
+    Gives each one's ``row_count``, ``null_keys``, ``repeated_keys``, ``orphan_rows`` and ``broken_rows``.
     """
 
     def findings(name: str) -> DataFrame:
@@ -223,7 +223,7 @@ def validate_tables(namespace: Namespace, names: Collection[str] = tuple(TABLES)
         for key in foreign_keys(properties):
             parent = rows.limit(0)
             if namespace.has(key.parent):
-                parent = namespace.read_table(key.parent).select(F.col(key.parent_column or key.column).alias(key.column))
+                parent = namespace.read_table(key.parent).select(key.parent_column or key.column).toDF(key.column)
             parts.append(check_foreign_key(rows, parent, [key.column]).agg(total("row_count").alias("orphan_rows")))
         return union_all(parts).withColumn("table_name", F.lit(name))
 

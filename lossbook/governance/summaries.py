@@ -72,7 +72,8 @@ class SummarisedView:
                 replacement.write(coarser, self._table(grain))
         sizes = {name: stored.row_count for name, stored in replacement.written.items()}
         self._tables = {self._table(grain): [sizes[self._table(grain)], sorted(grain)] for grain in [finest, *chosen]}
-        self._namespace.set_properties(self._name, {_RECORD: json.dumps({"source": self._source, "tables": self._tables})})
+        record = json.dumps({"source": self._source, "tables": self._tables})
+        self._namespace.set_properties(self._name, {_RECORD: record})
 
     def route(self, dimensions: Collection[str]) -> str:
         """The smallest current summary that has some dimensions, or else the view itself."""

@@ -283,13 +283,14 @@ def _figures(found: DataFrame) -> DataFrame:
     label = F.when(several, F.concat(F.array_except(subject, "items"), "items")).otherwise(F.col("items"))
     standing = F.when(selection.isin("above_target", "below_target"), rounded(answer - target, 4)).otherwise(answer)
     judges_profit = F.col("wants_verdict") & (measure == "combined_ratio")
+    result = F.when(answer < 1, "profit").when(answer >= 1, "loss")
     results = {
         "items": F.col("items"),
         "item": F.when(F.size(label) == 1, label[0]).when(F.size(label) > 1, F.array_join(label, " / ", "(none)")),
         "answer": answer,
         "position": position_among(standing, "question_id", "part", "measure", "year", "eligible"),
         "answer_text": _wording(measure, answer),
-        "verdict": F.when(judges_profit, F.when(answer < 1, "profit").when(answer >= 1, "loss")).otherwise(F.col("driver")),
+        "verdict": F.when(judges_profit, result).otherwise(F.col("driver")),
     }
     status = F.coalesce("refusal", F.when(F.col("eligible"), "answered").otherwise("nothing_matches"))
     shown = {name: F.when(F.col("eligible"), value) for name, value in results.items()}

@@ -231,7 +231,8 @@ def _combinations(pairs: Column) -> Column:
 
     def extended(combinations: Column, field: Column) -> Column:
         choices = F.filter(pairs, lambda pair: pair.field == field)
-        return F.flatten(F.transform(combinations, lambda taken: F.transform(choices, lambda one: F.array_append(taken, one))))
+        longer = F.transform(combinations, lambda taken: F.transform(choices, lambda one: F.array_append(taken, one)))
+        return F.flatten(longer)
 
     return F.aggregate(F.sort_array(F.array_distinct(pairs.field)), F.array(F.slice(pairs, 1, 0)), extended)
 

@@ -73,34 +73,42 @@ def _plain(names: Sequence[str]) -> dict[str, str]:
 
 
 def topics(portfolio: MetricView, loss_run: MetricView, keys: KeyGraph, valuation_date: date) -> list[Topic]:
-    """The topics in order of preference. A bare year is the loss year where there are months, else the underwriting year."""
+    """The topics in order of preference.
 
-    def topic(definition: ViewDefinition, view: Callable, origins: Mapping[str, str], strippable: Sequence = ()) -> Topic:
+    A bare year is the loss year in those that have months, and the underwriting year in the others.
+    """
+
+    def topic(definition: ViewDefinition, view: Callable, origins: Mapping, strippable: Sequence[str] = ()) -> Topic:
         reached = {name: start for name, start in origins.items() if name in keys.paths(start)}
-        return Topic(definition, view, reached, {name: keys.describe(start, name) for name, start in reached.items()}, strippable)
+        paths = {name: keys.describe(start, name) for name, start in reached.items()}
+        return Topic(definition, view, reached, paths, strippable)
 
     def widened(view: MetricView, start: str, periods: Mapping[str, str]) -> Topic:
         own = {column_name(name): expression for name, expression in view.definition.dimensions.items()}
         definition = replace(view.definition, dimensions=_plain([*keys.categories(start), YEAR]) | own | periods)
 
         def reaching(names: Sequence[str]) -> MetricView:
-            return MetricView(definition, keys.reach(view.rows, start, [name for name in names if name not in own | periods]))
+            attributes = [name for name in names if name not in own | periods]
+            return MetricView(definition, keys.reach(view.rows, start, attributes))
 
         return topic(definition, reaching, dict.fromkeys(definition.dimensions, start))
 
-    policies, claims = widened(portfolio, "policies", {"year": YEAR}), widened(loss_run, "claims", _periods("loss_date"))
+    policies = widened(portfolio, "policies", {"year": YEAR})
+    claims = widened(loss_run, "claims", _periods("loss_date"))
     of_claims = [name for name in [*keys.categories("claims"), LARGE_LOSS] if name not in policies.dimensions]
 
     def calendar(name: str, dimensions: Sequence[str]) -> Topic:
         amounts = {"earned_premium": f"ifnull({EARNED}, 0)", "incurred_loss": f"ifnull({INCURRED}, 0)"}
         measures = {**amounts, "loss_ratio": ratio_sql(amounts["incurred_loss"], EARNED)}
-        definition = ViewDefinition(name, name, _plain(dimensions) | _periods("month"), measures, additive=tuple(amounts))
+        dated = _plain(dimensions) | _periods("month")
+        definition = ViewDefinition(name, name, dated, measures, additive=tuple(amounts))
 
         def view(names: Sequence[str]) -> MetricView:
             by = [dimension for dimension in names if dimension in dimensions]
             covers, losses = policies.view(by).rows, claims.view(by if name == CALENDAR else []).rows
             if name == POLICY_CALENDAR:
-                per_month = losses.groupBy("policy_id", F.trunc("loss_date", "month").alias("loss_date"), "large_loss_flag")
+                month = F.trunc("loss_date", "month").alias("loss_date")
+                per_month = losses.groupBy("policy_id", month, "large_loss_flag")
                 losses = per_month.agg(*sums("incurred_loss")).join(covers.select("policy_id", *by), "policy_id")
             return MetricView(definition, monthly_amounts(covers, losses, by, valuation_date))
 

@@ -53,5 +53,6 @@ def join_parent(
     # Grouped by the bare key, the hot rows would be read bucket by bucket.
     hot_ids = rows.where(is_hot).select(F.array(key).alias("key")).distinct().select(F.col("key")[0].alias(key))
     hot_parents = parent.join(F.broadcast(hot_ids), key, "left_semi")
-    joined = rows.where(~is_hot).join(parent, key, how).union(rows.where(is_hot).join(F.broadcast(hot_parents), key, how))
+    in_buckets = rows.where(~is_hot).join(parent, key, how)
+    joined = in_buckets.union(rows.where(is_hot).join(F.broadcast(hot_parents), key, how))
     return joined.select(*rows.columns, *parent.drop(key).columns)

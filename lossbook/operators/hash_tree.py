@@ -104,8 +104,10 @@ def rows_in_doubt(old: HashedTable, new: HashedTable) -> list[DataFrame]:
     def differing(bits: int, parents: DataFrame | None) -> DataFrame:
         nodes = union_all(side.tree.where(F.col("bits") == bits) for side in sides)
         if parents is not None:
-            nodes = nodes.join(parents.toDF("parent"), F.shiftright("node", _CHILD_BITS) == F.col("parent"), "left_semi")
-        return nodes.groupBy("node", "row_count", *_DIGESTS).count().where(F.col("count") == 1).select("node").distinct()
+            below = F.shiftright("node", _CHILD_BITS) == F.col("parent")
+            nodes = nodes.join(parents.toDF("parent"), below, "left_semi")
+        alike = nodes.groupBy("node", "row_count", *_DIGESTS).count()
+        return alike.where(F.col("count") == 1).select("node").distinct()
 
     nodes = materialize(differing(_BRANCH_BITS, None))
     # At most 2**12 numbers.
@@ -160,7 +162,8 @@ def _tree(comparison: Comparison, rows: DataFrame, leaf_rows: float) -> DataFram
     leaves = by_leaf.agg(F.count("*").alias("row_count"), F.sum(comparison.amount).alias("amount"), *digests)
 
     levels = [0, *range(_BRANCH_BITS, leaf_bits + 1, _CHILD_BITS)]
-    above = [F.struct(F.lit(bits).alias("bits"), F.shiftright("leaf", leaf_bits - bits).alias("node")) for bits in levels]
+    ancestors = {bits: F.shiftright("leaf", leaf_bits - bits) for bits in levels}
+    above = [F.struct(F.lit(bits).alias("bits"), node.alias("node")) for bits, node in ancestors.items()]
     nodes = leaves.select("*", F.inline(F.array(*above))).groupBy("bits", "node")
     merged = nodes.agg(*sums("row_count", "amount"), *[F.bit_xor(name).alias(name) for name in _DIGESTS])
     return merged.withColumn("leaf_bits", F.lit(leaf_bits))

@@ -59,7 +59,7 @@ class KeyGraph:
     def categories(self, start: str) -> dict[str, str]:
         """The text columns within reach that are worth slicing by, and the table of each."""
         holders = {column: path[-1].parent if path else start for column, path in self.paths(start).items()}
-        texts = {column: table for column, table in holders.items() if dict(self.read(table).dtypes)[column] == "string"}
+        texts = {column: table for column, table in holders.items() if (column, "string") in self.read(table).dtypes}
         return {column: table for column, table in texts.items() if not column.endswith(_NO_CATEGORY)}
 
     def describe(self, start: str, column: str) -> str:
@@ -89,7 +89,7 @@ class KeyGraph:
         for child in {link.child for link in self._links}:
             reached = self._shortest(child)
             if column in reached and any(link.parent == start for paths in reached.values() for link in paths[0]):
-                raise JoinPathError(f"{column} belongs to {child}, so rows of {start} would count once for each of theirs")
+                raise JoinPathError(f"{column} belongs to {child}, so a row of {start} could count several times")
         raise JoinPathError(f"No foreign key leads from {start} to a column {column}")
 
     def reach(self, rows: DataFrame, start: str, columns: Iterable[str]) -> DataFrame:
@@ -104,7 +104,7 @@ class KeyGraph:
         return rows
 
     def extend(self, view: MetricView, start: str, names: Sequence[str]) -> MetricView:
-        """A view at the grain of ``start``, with those of some names that are no dimensions of it found by their path."""
+        """Give a view at the grain of ``start`` those of some dimensions that it lacks, found by their paths."""
         known = {column_name(name) for name in (*view.definition.dimensions, *view.definition.synonyms)}
         added = [column_name(name) for name in names if column_name(name) not in known]
         return replace(view, rows=self.reach(view.rows, start, added)).extend({name: quoted(name) for name in added})

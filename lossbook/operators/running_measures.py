@@ -41,4 +41,5 @@ def changed_cells(
 
 def view_of_cells(definition: ViewDefinition, cells: DataFrame) -> MetricView:
     """The view over its cells, which answers every query as it would over its source."""
-    return MetricView(replace(definition, dimensions={name: column_name(name) for name in definition.dimensions}), cells)
+    stored = {name: column_name(name) for name in definition.dimensions}
+    return MetricView(replace(definition, dimensions=stored), cells)

@@ -61,7 +61,7 @@ _ON_REQUEST = (
     Report(claims.loss_run, ("claim_id",), "incurred_loss"),
     Report(claims.claims_per_policy, ("policy_id",), "incurred_loss"),
     Report(claims.largest_claims, (_LINE, "loss_year", "claim_id"), "incurred_loss"),
-    Report(claims.open_claims_ageing, ("claim_handler", "age_band"), "case_reserves"),
+    Report(claims.open_claims_ageing, ("claim_handler", "age_band"), "case_reserve"),
     Report(periods.earned_premium_series, ("earned_month", _LINE, "region"), "earned_premium"),
     Report(periods.rolling_loss_ratio, (_LINE, "end_month"), "loss_ratio"),
     Report(periods.quarter_underperformers, (_LINE, "region"), "loss_ratio"),
@@ -160,9 +160,9 @@ def _delivery(spark: SparkSession, text: str) -> Delivery:
 
 
 def _feed_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
-    insureds, policies, messages = (read_input(spark, data_dir, name) for name in ("insureds", "policies", "policy_feed"))
+    policies, messages = (read_input(spark, data_dir, name) for name in ("policies", "policy_feed"))
     typed = materialize(feed.typed_ingest(messages.distinct(), input_schema("policies"), feed.REQUIRED_FIELDS))
     with_all = union_all([policies, typed.select("feed_seq", *policies.columns, "problem")])
     merged = feed.merge_policies(policies, feed.accepted(feed.screen_for_merge(typed)))
     contents = [policies, with_all, with_all.where("problem IS NULL").drop("problem"), merged, with_all]
-    return [{"customers": insureds}, *[{"policies": rows} for rows in contents]]
+    return [{"customers": read_input(spark, data_dir, "insureds")}, *[{"policies": rows} for rows in contents]]

@@ -52,7 +52,8 @@ def compare_book_editions(
     def edition(source: str | None, side: str, name: str) -> HashedTable:
         comparison = comparisons[name]
         if source is None:
-            rows = read_input(spark, data_dir, name) if side == "old" else _refreshed(spark, data_dir, name, extracted_at)
+            rows = read_input(spark, data_dir, name)
+            rows = rows if side == "old" else _refreshed(rows, data_dir, name, extracted_at)
             return HashedTable.save(comparison, rows, join_path(folder, side), name)
         saved = None if str(source).startswith(CATALOG_PREFIX) else HashedTable.load(comparison, spark, source, name)
         return saved or HashedTable.of(comparison, read_table(spark, source, name))
@@ -61,7 +62,7 @@ def compare_book_editions(
         return side_by_side(*[lambda name=name: edition(source, side, name) for name in comparisons])
 
     editions = dict(zip(comparisons, zip(both_tables(old, "old"), both_tables(new, "new"))))
-    found = union_all(differences(*pair).select(F.lit(name).alias("table_name"), "*") for name, pair in editions.items())
+    found = union_all(differences(*pair).withColumn("table_name", F.lit(name)) for name, pair in editions.items())
     stored = store(found, folder, "differences")
     for row in store(_summary(stored, editions), folder, "summary").collect():
         log.log(logging.INFO if row.explained else logging.ERROR, "Between the editions: %s", row.asDict())
@@ -69,8 +70,8 @@ def compare_book_editions(
     return stored.select("table_name", "row_key", "change", changed, "old_amount", "new_amount")
 
 
-def _refreshed(spark: SparkSession, data_dir: str, name: str, extracted_at: datetime) -> DataFrame:
-    rows = read_input(spark, data_dir, name)
+def _refreshed(rows: DataFrame, data_dir: str, name: str, extracted_at: datetime) -> DataFrame:
+    spark = rows.sparkSession
     if name == "claims":
         bookings = ledger.booked_since(read_input(spark, data_dir, "claim_movements"), extracted_at)
         return ledger.roll_forward(rows, bookings).select(*rows.columns)
@@ -79,7 +80,7 @@ def _refreshed(spark: SparkSession, data_dir: str, name: str, extracted_at: date
 
 
 def _summary(found: DataFrame, editions: Mapping[str, tuple[HashedTable, HashedTable]]) -> DataFrame:
-    """Per table, both editions' totals, the number of each change, and whether the changes lead from one to the other."""
+    """Per table, both editions' totals, the number of each change, and whether the changes explain the move."""
     totals = small_frame(
         found.sparkSession,
         [(name, *old.totals, *new.totals) for name, (old, new) in editions.items()],

@@ -177,4 +177,5 @@ def find_loss_pockets(
 ) -> DataFrame:
     """Search all combinations of policy and customer attributes for those that lose most beyond the book's ratio."""
     book = Book.open(spark, data_dir, valuation_date)
-    return find_pockets(declared_graph(book).extend(book.portfolio_view(), "policies", attributes), attributes, k).pockets
+    view = declared_graph(book).extend(book.portfolio_view(), "policies", attributes)
+    return find_pockets(view, attributes, k).pockets

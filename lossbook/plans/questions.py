@@ -68,15 +68,19 @@ def _tabulated(answers: DataFrame, folder: str, key: Sequence[str], fits: Column
     """
     is_figure, same_key = F.col("status") == "answered", Window.partitionBy("question_id", "status", *key)
     reading = F.struct("measure", "dimensions", "filters", "items")
-    clashes = (F.min(reading).over(same_key) != F.max(reading).over(same_key)) | ~(F.lit(True) if fits is None else fits)
+    clashes = F.min(reading).over(same_key) != F.max(reading).over(same_key)
+    if fits is not None:
+        clashes |= ~fits
     too_many = F.bool_or("clashes").over(Window.partitionBy("question_id"))
     refusal = {"status": "too_many_figures", "reason": "It asks for more measures or dimensions than the report shows."}
     checked = store(answers, folder, "answers").withColumn("clashes", is_figure & clashes)
-    marked = checked.withColumns({name: F.when(too_many, text).otherwise(F.col(name)) for name, text in refusal.items()})
+    overruled = {name: F.when(too_many, text).otherwise(F.col(name)) for name, text in refusal.items()}
+    marked = checked.withColumns(overruled)
 
     whole_part = Window.partitionBy("question_id", "part")
     refused = marked.withColumn("refused", F.bool_and(F.col("reason").isNotNull()).over(whole_part)).where("refused")
-    report_errors(refused.select("question_id", "part", "status", "reason", "unread_words").distinct(), folder, "refused")
+    reasons = refused.select("question_id", "part", "status", "reason", "unread_words").distinct()
+    report_errors(reasons, folder, "refused")
     first = F.row_number().over(same_key.orderBy(F.desc_nulls_last("verdict"), "part"))
     return marked.where(is_figure).withColumn("first", first).where(F.col("first") == 1)
 
@@ -151,7 +155,8 @@ def answer_drilldown_questions(
     book = PublishedBook(namespace.read_table, namespace.edition().valued_at or valuation_date)
     language = (read_input(spark, data_dir, name) for name in ("vocabulary", "glossary"))
     views = book.portfolio_view(), book.claims_view()
-    answerer, asked = Answerer(*views, gold.stored_graph(namespace), *language, book.valuation_date), _numbered(spark, questions)
+    answerer = Answerer(*views, gold.stored_graph(namespace), *language, book.valuation_date)
+    asked = _numbered(spark, questions)
     figures = _tabulated(answerer.answer(asked, examples), job_folder(spark, output_dir, "drilldown"), ["item"])
     return asked.join(figures, "question_id", "left").select(
         F.col("question_id").cast("int").alias("question"),
@@ -182,7 +187,8 @@ def hold_executive_dialogue(
     answerer = _answerer(Book.open(spark, data_dir, valuation_date), vocabulary)
     answers = answerer.answer(_numbered(spark, turns).withColumn("conversation", F.lit(1)), examples)
     item = F.when(_several_years(), F.concat_ws(" / ", "item", "year")).otherwise(F.col("item"))
-    figures = _tabulated(answers.withColumn("item", item), job_folder(spark, output_dir, "dialogue"), ["measure", "item"])
+    folder = job_folder(spark, output_dir, "dialogue")
+    figures = _tabulated(answers.withColumn("item", item), folder, ["measure", "item"])
     return figures.select(F.col("question_id").cast("int").alias("turn"), "measure", "item", "answer", "verdict")
 
 
@@ -218,7 +224,8 @@ def ask_published_book(
     views = [load_view(namespace, definition.name) for definition in (PORTFOLIO, CLAIMS)]
     glossary = read_table(spark, namespace.location, "glossary")
     valued_at = namespace.edition().valued_at
-    answerer = Answerer(*views, gold.stored_graph(namespace), read_input(spark, data_dir, "vocabulary"), glossary, valued_at)
+    vocabulary = read_input(spark, data_dir, "vocabulary")
+    answerer = Answerer(*views, gold.stored_graph(namespace), vocabulary, glossary, valued_at)
     answers = answerer.answer(read_input(spark, data_dir, "questions"), examples, skip_notes=True).drop("items")
     folder = job_folder(spark, output_dir, "published_answers")
     stored = store(answers, folder, "answers")

@@ -41,10 +41,11 @@ def summarise_for_demand(
         gold.define_views(namespace)
     dimensions = [column_name(name) for name in PORTFOLIO.dimensions]
     asked, known = (read_input(spark, data_dir, name) for name in ("questions", "vocabulary"))
-    fields = vocabulary.canonical_fields(asked, {"dimension_phrase": "dimension"}, known, "question_id")
-    filters = vocabulary.canonical_values(asked, "filter_phrase", known, "question_id").select("question_id", "field_name")
-    grain = F.array_sort(F.array_distinct(F.array_compact(F.array("dimension", "field_name")))).alias("grain")
-    grains = fields.join(filters, "question_id", "left").select(grain)
+    slots = {"dimension": vocabulary.field_entries(known), "filter": vocabulary.value_entries(known)}
+    for slot, entries in slots.items():
+        asked = vocabulary.with_meaning(asked, f"{slot}_phrase", entries, slot, "question_id")
+    fields = F.array_compact(F.array(*[f"{slot}.field_name" for slot in slots]))
+    grains = asked.select(F.array_sort(F.array_distinct(fields)).alias("grain"))
     # At most one row per pair of dimensions.
     counted = grains.where(F.forall("grain", lambda name: name.isin(dimensions))).groupBy("grain").count().collect()
     demand = {(): 0} | {tuple(names): times for names, times in sorted(counted)}
@@ -74,7 +75,8 @@ def count_active_policies(spark: SparkSession, data_dir: str, *, output_dir: str
     earlier = DistinctCells(*map(stored.read, DistinctCells._fields)) if stored.exists else None
     stored.publish(DistinctCells.of(activity, "policy_id", ["month"], earlier)._asdict())
 
-    starts = {grain: F.trunc("month", grain) for grain in ("month", "quarter", "year")} | {"all": F.lit(None).cast("date")}
+    starts = {grain: F.trunc("month", grain) for grain in ("month", "quarter", "year")}
+    starts["all"] = F.lit(None).cast("date")
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     cells = stored.read("cells").select("*", F.inline(F.array(*periods)))
     return count_distinct(cells, ["grain", "period_start"], "policy_count")

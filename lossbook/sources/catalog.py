@@ -267,7 +267,7 @@ class Replacement:
 
         with refusing_nulls(rows, name, required_columns(about.properties) if about else []) as checked:
             writer = checked.observe(seen, F.count("*").alias("rows"), *latest).write.format(layout.file_format)
-            writer = writer.partitionBy(*layout.partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+            writer = writer.partitionBy(*layout.partition_by).mode("overwrite").options(partitionOverwriteMode="static")
             if layout.bucket_by:
                 # Spark writes buckets only into a catalog table. Dropping its entry leaves the files.
                 staging = namespace.qualified(f"{name}_staged")

@@ -88,9 +88,10 @@ class _Upkeep:
         claims = extract.select("claim_id", owner, F.col("incurred_loss").cast(TOTAL))
         unchanged = {"changed_at": F.lit(None).cast("timestamp"), "feed_seq": F.lit(None).cast("long")}
         policies = book.policies(regional=True).withColumns({**unchanged, "voided": F.lit(False)})
+        customers = book.customers().select("customer_id", "country", "region")
         side_by_side(
             lambda: tables.replace("measures", changed_cells(PORTFOLIO, book.portfolio_view(regional=True).rows)),
-            lambda: tables.replace("customers", book.customers().select("customer_id", "country", "region"), "customer_id"),
+            lambda: tables.replace("customers", customers, "customer_id"),
             lambda: tables.upsert("claims", claims, "claim_id"),
             lambda: tables.upsert("accounts", _accounts(_versions(policies), _losses(claims, 1)), "policy_id"),
         )

@@ -32,7 +32,8 @@ def test_policies_meet_their_claims_in_buckets_and_a_fleet_is_spread(spark, awkw
     for rows in (report, load_view(namespace, "mv_portfolio").query(["Loss Ratio"], ["Broker"]), with_broker):
         assert "policy_id" not in shuffle_keys(rows)
         scans = [line for line in physical_plan(rows).splitlines() if re.search(r"FileScan parquet \S+claims", line)]
-        assert {("Bucketed: true" in scan, "NOT (hot_policy" in scan) for scan in scans} == {(True, True), (False, False)}
+        assert {"Bucketed: true" in scan for scan in scans} == {True, False}
+        assert all(("Bucketed: true" in scan) == ("NOT (hot_policy" in scan) for scan in scans)
     plainly = book.claims().join(book.policies().select("policy_id", "broker"), "policy_id", "left")
     assert_same_rows(with_broker, plainly.select(*with_broker.columns))
 

@@ -115,9 +115,11 @@ def test_a_certified_book_refuses_null_keys_from_any_job_and_keeps_its_buckets(s
     add_file(data_dir, "policies", [{"customer_id": "c1"}])
     with pytest.raises(NullKeyError, match="policy_id of policies"):
         publishing.build_book(spark, data_dir, **target)
-    report = catalog.replace_gold_tables(spark, data_dir, deliveries=[f"policies={data_dir}/policies.parquet"], **target)
+    delivery = f"policies={data_dir}/policies.parquet"
+    report = catalog.replace_gold_tables(spark, data_dir, deliveries=[delivery], **target)
     assert report.collect() == [(1, "policies", 6, 1, "rejected", 5, 508_450, 0, 0, True)]
-    assert spark.read.parquet(f"{target['location']}/errors/rejected_deliveries").first() == (1, "policies", "policy_id")
+    rejections = spark.read.parquet(f"{target['location']}/errors/rejected_deliveries")
+    assert rejections.collect() == [(1, "policies", "policy_id")]
 
     layout = namespace.edition().tables["claims"].layout
     deliver(namespace, {"claims": namespace.read_table("claims").where("policy_id = 'a'").drop("hot_policy")})

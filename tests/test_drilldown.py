@@ -26,7 +26,8 @@ def test_a_path_gives_the_figures_of_the_hand_written_join_and_the_way_back_is_r
 
 
 def test_two_keys_to_one_parent_are_refused(spark):
-    tables = {"trips": small_frame(spark, [], "origin int, goal int"), "ports": small_frame(spark, [], "id int, sea string")}
+    schemas = {"trips": "origin int, goal int", "ports": "id int, sea string"}
+    tables = {name: small_frame(spark, [], schema) for name, schema in schemas.items()}
     graph = KeyGraph(tables.get, [Link("trips", column, "ports", "id") for column in ("origin", "goal")])
     with pytest.raises(JoinPathError, match="Several foreign keys"):
         graph.safe_path("trips", "sea")

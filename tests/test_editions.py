@@ -13,11 +13,13 @@ COMPARISON = Comparison("id", ["right", "left", "amount"], "amount")
 
 
 def test_few_changes_join_few_rows_whatever_the_depth_of_the_trees(spark, tmp_path):
-    same = spark.range(50_000).selectExpr("string(id)", "'x'", "string(NULL)", "id / 3").toDF("id", "left", "right", "amount")
-    before = [("swapped", "x", None, 1.0), ("zeroed", "x", "x", None), ("gone", None, None, None), ("noise", "", "", 0.3)]
-    after = [("swapped", None, "x", 1.0), ("zeroed", "x", "X", 0.0), ("come", None, None, 2.0), ("noise", "", "", 0.1 + 0.2)]
-    old = HashedTable.save(COMPARISON, same.union(small_frame(spark, before, SCHEMA)), str(tmp_path), "old", leaf_rows=1)
-    new = HashedTable.of(COMPARISON, small_frame(spark, after, SCHEMA).union(same.repartition(3)), leaf_rows=0.1)
+    same = spark.range(50_000).selectExpr("string(id)", "'x' AS left", "string(NULL) AS right", "id / 3 AS amount")
+    before = [("swapped", "x", None, 1.0), ("zeroed", "x", "x", None), ("gone", None, None, None)]
+    after = [("swapped", None, "x", 1.0), ("zeroed", "x", "X", 0.0), ("come", None, None, 2.0)]
+    before = same.union(small_frame(spark, [*before, ("noise", "", "", 0.3)], SCHEMA))
+    after = small_frame(spark, [*after, ("noise", "", "", 0.1 + 0.2)], SCHEMA).union(same.repartition(3))
+    old = HashedTable.save(COMPARISON, before, str(tmp_path), "old", leaf_rows=1)
+    new = HashedTable.of(COMPARISON, after, leaf_rows=0.1)
 
     assert (old.root.leaf_bits, new.root.leaf_bits) == (18, 24)
     assert sorted(differences(old, new).collect()) == [
@@ -44,7 +46,8 @@ def test_stored_editions_are_compared_alone_and_the_changes_explain_the_totals(s
         (1, "2026-01-05", "void", "c", None, None),
         (2, "2026-01-05", "new", "f", "2026-01-20", "365"),
     )
-    ledger = rows("movement_id claim_id booked_at reserve_change", (1, "k3", "2026-02-01", 30), (2, "k1", "2026-02-01", 0))
+    bookings = (1, "k3", "2026-02-01", 30), (2, "k1", "2026-02-01", 0)
+    ledger = rows("movement_id claim_id booked_at reserve_change", *bookings)
     data_dir, folder = inputs(**FIVE_POLICY_BOOK, policy_feed=feed, claim_movements=ledger), tmp_path / "book_editions"
     report = compare_book_editions(spark, data_dir, output_dir=str(tmp_path))
     assert sorted(report.collect()) == [

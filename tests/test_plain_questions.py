@@ -90,7 +90,11 @@ EXPECTED = {
     "loss ratio ex large losses": [(None, "49.9%")],
     "loss ratio for large losses only": [(None, "49.5%")],
     "Motor loss ratio without Theft claims": [(None, "56.1%")],
-    "Is the deterioration coming from more claims or bigger claims?": [(None, "-12.5%"), (None, "20.8%"), (None, "32.2%")],
+    "Is the deterioration coming from more claims or bigger claims?": [
+        (None, "-12.5%"),
+        (None, "20.8%"),
+        (None, "32.2%"),
+    ],
     "losses per earned premium": "unknown_words",
     "How many claims over 100000?": "unknown_words",
     "losses > 2024": "unknown_words",

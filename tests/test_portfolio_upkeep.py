@@ -9,7 +9,7 @@ from lossbook.streaming import portfolio
 from lossbook.streaming.intake import SettingsChangedError
 from lossbook.streaming.tables import LiveTables
 from tests.books import FIVE_POLICY_BOOK, awkward_book, rows
-from tests.support import add_file, assert_same_rows, keyed, run_sql
+from tests.support import add_file, assert_same_rows, run_sql
 
 REBUILD = crosscheck.statements()["maintain_portfolio_metrics"]
 MESSAGE = "feed_seq changed_at change_kind policy_id customer_id line_of_business inception_date written_premium"
@@ -29,7 +29,7 @@ def test_policies_take_their_claims_along_and_a_stop_doubles_nothing(spark, inpu
         report = portfolio.maintain_portfolio_metrics(spark, data_dir, output_dir=str(tmp_path))
         assert_same_rows(report, run_sql(REBUILD, data_dir))
         view = portfolio.live_portfolio(spark, folder).query(["Written Premium", "Incurred Loss"], ["LOB"])
-        return {line: (row["written_premium"], row["incurred_loss"]) for line, row in keyed(view, "line_of_business").items()}
+        return {row.line_of_business: row[1:] for row in view.collect()}
 
     first = rows(
         MESSAGE,
@@ -39,7 +39,8 @@ def test_policies_take_their_claims_along_and_a_stop_doubles_nothing(spark, inpu
         (4, "2026-01-09", "amend", "b", "c2", "Cyber", "soon", "1"),
     )
     add_file(data_dir, "policy_feed", first)
-    add_file(data_dir, "claim_movements", rows(BOOKING, (1, "k1", "b", "2026-02-01", 30), (2, "new", "b", "2026-02-02", 7)))
+    bookings = rows(BOOKING, (1, "k1", "b", "2026-02-01", 30), (2, "new", "b", "2026-02-02", 7))
+    add_file(data_dir, "claim_movements", bookings)
     moved = lines()
     assert (moved["Cyber"], moved["Motor"], moved["Property"]) == ((1000, 930), (3650, 1207), (None, 0))
     assert "Marine" not in moved
@@ -48,13 +49,14 @@ def test_policies_take_their_claims_along_and_a_stop_doubles_nothing(spark, inpu
     later = [(5, "2026-01-01", "amend", "a", "c1", "Motor", "2024-01-01", "5")]
     later += [(6, "2026-01-10", "new", "e", "c1", "Marine", "2026-01-01", "365")]
     add_file(data_dir, "policy_feed", [*first, *rows(MESSAGE, *later)])
-    add_file(data_dir, "claim_movements", rows(BOOKING, (2, "new", "b", "2026-02-02", 7), (3, "new", "e", "2026-02-03", 1)))
+    add_file(data_dir, "claim_movements", bookings + rows(BOOKING, (3, "new", "e", "2026-02-03", 1)))
     monkeypatch.setattr(portfolio._Upkeep, "open", stop)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
         patch.setattr(LiveTables, "commit", stop)
         lines()
     assert lines() == {**moved, "Motor": (3650, 1200), "Marine": (365, 8)}
-    assert LiveTables(spark, folder).read("quarantined").select("feed_seq", "problem").collect() == [(4, "inception_date")]
+    quarantined = LiveTables(spark, folder).read("quarantined")
+    assert quarantined.select("feed_seq", "problem").collect() == [(4, "inception_date")]
 
     add_file(data_dir, "claims", [{"claim_id": "added"}])
     with pytest.raises(SettingsChangedError):

@@ -168,7 +168,8 @@ def test_a_stopped_rebuild_leaves_the_old_book_whole(spark, five_policies_dir, a
 def test_trust_needs_no_scan_until_a_table_is_changed_from_outside(spark, five_policies_dir, target):
     report = publishing.publish_domain(spark, five_policies_dir, **target)
     assert all("glossary" in path for path in report.inputFiles())
-    spark.sql(f"INSERT INTO {target['schema']}.customers (customer_id, customer_since) VALUES ('c5', DATE '2025-12-30')")
+    columns = f"{target['schema']}.customers (customer_id, customer_since)"
+    spark.sql(f"INSERT INTO {columns} VALUES ('c5', DATE '2025-12-30')")
     report = publishing.publish_domain(spark, five_policies_dir, **target)
     assert all("glossary" in path or "customers" in path for path in report.inputFiles())
     assert report.where("asset = 'customers'").first()[3:6] == (5, date(2025, 12, 30), 1)

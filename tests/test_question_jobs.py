@@ -73,3 +73,15 @@ def test_the_published_book_answers_with_rank_definition_and_certification(spark
     again = questions.ask_published_book(spark, only_questions, as_published=True, **target)
     assert dict(again.select("source_view", "certified").collect()) == {"mv_portfolio": False, "mv_claims": True}
     assert {path: path.stat().st_mtime_ns for path in (tmp_path / "book").rglob("*")} == files
+
+
+def test_executive_answers_are_ranked_and_those_that_do_not_fit_are_refused(spark, five_policies_dir, tmp_path):
+    texts = ["EP by policy status", "EP and loss ratio", "EP by region and line and policy status", "EP per desk"]
+    report = questions.answer_executive_questions(spark, five_policies_dir, questions=texts, output_dir=str(tmp_path))
+    assert sorted(report.collect()) == [
+        (1, "Active", None, 4230, 2),
+        (1, "Cancelled", None, 500_000, 1),
+        (1, "Expired", None, 1200, 3),
+    ]
+    refused = spark.read.parquet(str(tmp_path / "executive_questions/errors/refused")).select("question_id", "status")
+    assert dict(refused.collect()) == {2: "too_many_figures", 3: "too_many_figures", 4: "unknown_words"}

@@ -27,7 +27,8 @@ def test_each_grain_is_chosen_for_what_it_saves_beyond_those_before_it():
 def test_answers_come_from_the_smallest_summary_until_the_facts_change(spark, inputs, five_policies_dir, target):
     log = [("lob", None)] * 5 + [("région", "fleets")] * 3 + [("peril", "uk"), ("desk", None)]
     asked = rows("question_id dimension_phrase filter_phrase", *[(number, *pair) for number, pair in enumerate(log)])
-    report = summaries.summarise_for_demand(spark, inputs(**{**awkward_book(), "questions": asked}), summaries=2, **target)
+    data_dir = inputs(**{**awkward_book(), "questions": asked})
+    report = summaries.summarise_for_demand(spark, data_dir, summaries=2, **target)
     assert sorted(report.select("grain", "request_count", "served_by").distinct().collect()) == [
         ("", 1, "mv_portfolio_by_line_of_business"),
         ("line_of_business", 5, "mv_portfolio_by_line_of_business"),

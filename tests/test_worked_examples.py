@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pytest import approx
 
-from lossbook.plans import claims, ledger, metrics, models, portfolio, preparation
+from lossbook.plans import claims, ledger, metrics, models, portfolio, preparation, quality
 from tests.books import FIVE_POLICY_BOOK, rows
 from tests.support import keyed
 
@@ -175,3 +175,40 @@ def test_the_forecast_applies_each_month_s_rate_to_the_days_still_covered(spark,
     forecast = values(models.forecast_monthly_claims(spark, inputs(policies=policies, claims=losses)), "forecast_month")
     assert forecast[date(2026, 1, 1)] == approx([None, 1 / 52, 360 / 52, 10, 10 / 52])
     assert forecast[date(2026, 6, 1)] == approx([None, 1 / 60, 6, 0, 0]) and len(forecast) == 12
+
+
+def test_segments_accounts_and_cover_on_the_five_policies(spark, inputs):
+    stray = rows(
+        "claim_id policy_id line_of_business loss_date",
+        ("early", "e", "Marine", "2025-12-30"),
+        ("late", "a", None, "2024-12-31"),
+        ("last day", "a", "Motor", "2024-12-30"),
+    )
+    data_dir = inputs(**{**FIVE_POLICY_BOOK, "claims": FIVE_POLICY_BOOK["claims"] + stray})
+    best = portfolio.top_segments(spark, data_dir, k=9).select("position", "line_of_business", "policy_count")
+    assert sorted(best.collect()) == [(1, "Liability", 1), (2, "Motor", 2), (3, "Property", 1)]
+    accounts = {row[0]: row[1:] for row in portfolio.account_loss_experience(spark, data_dir).collect()}
+    assert accounts["c1"] == (2, 5, 1, 1200, 900, 0.75, date(2025, 12, 30)) and accounts["c4"][:3] == (0, 0, 0)
+    assert sorted(quality.check_claim_cover(spark, data_dir).collect()) == [
+        ("early", "before_cover", "e", -1),
+        ("late", "after_cover", "a", 365),
+        ("late", "line_differs", "a", 365),
+    ]
+    reserves = [row.case_reserve for row in claims.open_claims_ageing(spark, data_dir).collect()]
+    assert sorted(reserves) == [1000, 150_300]
+
+
+def test_the_ledger_gives_a_past_loss_run_and_the_booked_ratio_by_quarter(spark, inputs):
+    bookings = rows(
+        "movement_id claim_id policy_id booked_at claim_status paid_change reserve_change",
+        *[(1, "k1", "a", "2024-03-31T23:59:59", "Open", None, 600)] * 2,
+        (2, "k1", None, "2024-04-01", "Closed", 300, -600),
+        (3, "k2", "a", "2024-11-05", "Open", None, 300),
+    )
+    data_dir = inputs(**FIVE_POLICY_BOOK, claim_movements=bookings)
+    for day, expected in {date(2024, 3, 31): ("Open", 0, 600, 600), date(2024, 4, 1): ("Closed", 300, 0, 300)}.items():
+        assert ledger.loss_run_as_of(spark, data_dir, as_of=day).collect() == [("k1", "a", *expected, 0)]
+    quarters = ledger.loss_ratio_development(spark, data_dir).where("line_of_business = 'Motor'")
+    assert [row.loss_ratio for row in sorted(quarters.collect())][:4] == approx(
+        [600 / 295.89, 600 / 595.07, 600 / 897.53, 900 / 1200]
+    )
