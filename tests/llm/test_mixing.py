@@ -119,9 +119,11 @@ def test_long_documents_are_cut_so_that_the_bound_holds_in_characters(spark, con
         served[row.source] += row.length
     assert covered == {key: max(length, 1) for key, length in enumerate(lengths)}
     supply, slots = np.ceil(np.array(list(served.values())) / 500), [row.slot for row in mixed]
+    weights = np.array([{row.source: row.target_weight for row in mixed}[name] for name in served])
+    assert np.allclose(weights, np.sqrt(supply) / np.sqrt(supply).sum(), rtol=1e-6)
     for source, name in enumerate(served):
         taken = np.bincount(slots, [row.length * (row.source == name) for row in mixed]).cumsum()
-        due = 500 * fluid_shares(np.sqrt(supply), supply, source, np.arange(1, len(taken) + 1))
+        due = 500 * fluid_shares(weights, supply, source, np.arange(1, len(taken) + 1))
         assert np.abs(taken - due).max() < 500
     configure({"spark.sql.shuffle.partitions": "13"})
     assert mix_sources(docs.repartition(5), block_size=500).orderBy("position").collect() == mixed
