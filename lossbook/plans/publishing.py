@@ -191,7 +191,7 @@ def publish_governed_layer(
         "define metric views": lambda: gold.define_views(namespace),
         "certify metric views": lambda: gold.certify_views(namespace, certified_by),
         "import glossary": import_glossary,
-        "tag assets": lambda: tag_assets(namespace, [*gold.ASSETS, GLOSSARY_TABLE], domain, owner),
+        "tag assets": lambda: tag_assets(namespace, [*gold.ASSETS, GLOSSARY_TABLE, "glossary"], domain, owner),
     }
     inputs = [signature(spark, input_path(data_dir, name)) for name in (*BOOK_INPUTS, "glossary")]
     build = (inputs, valuation_date, dict(targets), certified_by, domain, owner)
