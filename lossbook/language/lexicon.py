@@ -54,7 +54,8 @@ CUES = {
         "i would like", "to see", "to know", "can you", "could you", "show", "give", "tell", "list", "me", "show us",
         "give us", "pull up", "quick one", "break", "broken", "breakdown", "split", "and", "also", "overall", "total",
         "all", "book", "whole book", "portfolio", "board", "board pack", "meeting", "please", "thanks", "thank you",
-        "hi", "hello", "or", "now", "so", "ok", "instead", "=",
+        "hi", "hello", "or", "now", "so", "ok", "instead", "=", "how", "look", "looks", "look like", "there", "then",
+        "drill down", "slice", "grouped",
     ),
 }
 
@@ -95,7 +96,8 @@ _ANALYSES = {
     ],
     (PROFIT, None): (
         "at a profit", "profitable", "profitably", "making a profit", "make a profit", "turning a profit",
-        "making an underwriting profit", "make an underwriting profit", "making money", "make money",
+        "underwriting profit", "making an underwriting profit", "make an underwriting profit", "making money",
+        "make money",
     ),
 }
 # Phrases that change nothing beside their analysis, and are not understood anywhere else.

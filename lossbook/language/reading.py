@@ -58,7 +58,8 @@ def _says(*kinds: str) -> Column:
 def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
     ranged = F.regexp_replace("question_text", r"(?<=\d{4}) *[-–] *(?=\d{4})", " to ")
-    lines = questions.select("question_id", F.posexplode(F.split(ranged, "\n")).alias("line", "text"))
+    compared = F.regexp_replace(ranged, r"(?i)\byear[- ](on|over)[- ]year\b", "against last year")
+    lines = questions.select("question_id", F.posexplode(F.split(compared, "\n")).alias("line", "text"))
     pieces = F.split("text", r"(?<=[?;])|(?<=!)(?![=\w])|(?<=[\p{L}\p{N}]{2}\.)(?=\s)")
     sentences = lines.select("question_id", "line", F.posexplode(pieces).alias("number", "said"))
     trusted = small_frame(questions.sparkSession, examples.items(), "asked string, meant string")

@@ -86,6 +86,8 @@ EXPECTED = {
     ],
     "Which line has the lowest EP per region?": [("Marine / UK & Ireland", "EUR 0"), ("Property / DACH", "EUR 2,400")],
     "EP apart from Liability and Property last year": [(None, "EUR 1,200")],
+    "How does our loss ratio look year-on-year?": [(None, "25.0%"), (None, "65.6%")],
+    "Is there an underwriting profit, including costs?": [(None, "127.8%")],
     "EP not in 2023": [(None, "EUR 5,430")],
     "loss ratio ex large losses": [(None, "49.9%")],
     "loss ratio for large losses only": [(None, "49.5%")],
