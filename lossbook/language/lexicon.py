@@ -41,7 +41,7 @@ CUES = {
         "against", "versus", "vs", "compare", "compare to", "compare with", "compared to", "compared with",
     ),
     "highest": ("highest", "largest", "biggest", "most", "top"),
-    "lowest": ("lowest", "smallest", "least", "bottom"),
+    "lowest": ("lowest", "smallest", "least", "fewest", "bottom"),
     "worst": ("worst",),
     "best": ("best",),
     "above_target": ("above target", "over target"),

@@ -35,6 +35,7 @@ REASONS = {
     "unsupported_exclusion": "It is not clear what is to be left out.",
     "unsupported_period": "The period is not a clear set of years, quarters or months.",
     "unsupported_ranking": "It is not clear what is to be ranked, or by what.",
+    "several_selections": "It is about parts of the book that overlap; ask for each by itself.",
     "unclear_pairing": "Its values seem to belong together in pairs; ask for each pair by itself.",
     "nothing_to_compare": "It names only one side of a comparison.",
     "unsupported_listing": "A loss run can be narrowed, but not ranked, summed or stripped.",
@@ -120,7 +121,7 @@ class Answerer:
             return F.size(F.array_except(names, F.lit(known))) == 0
 
         def offer(topic: topics.Topic) -> Column:
-            selected, excluded = F.col("selected"), F.col("excluded")
+            selected, excluded, suits = F.col("selected"), F.col("excluded"), F.lit(True)
             measure = mapped("measure", field_aliases(topic.definition, topic.definition.measures))
             if topic is self._loss_run:
                 measure = F.when(form == "listing", "incurred_loss").otherwise(measure)
@@ -129,7 +130,9 @@ class Answerer:
                 kept = F.filter(selected, lambda pair: pair.field == LARGE_LOSS)
                 others = F.transform(kept, lambda pair: pair.withField("value", (pair.value != "true").cast("string")))
                 selected, excluded = F.array_except(selected, kept), F.concat(excluded, others)
-            suits = measure.isNotNull() & all_in(F.concat(by, selected.field), topic.dimensions)
+                # Stripping claims leaves every policy in, so it cannot count those that have or lack such claims.
+                suits = (measure != "policy_count") | all_in(excluded.field, topic.dimensions)
+            suits &= measure.isNotNull() & all_in(F.concat(by, selected.field), topic.dimensions)
             suits &= all_in(excluded.field, [*topic.dimensions, *topic.strippable])
             if topic.name == topics.CALENDAR:
                 # A part of the book is judged by the claims of its own policies.

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.functions.values import mapped
 from lossbook.language.lexicon import DRIVERS, LARGE_LOSS, PROFIT, spelling_of, words
 from lossbook.language.topics import EFFECTS
 from lossbook.operators.frames import small_frame
@@ -26,8 +27,12 @@ TARGET_TESTS = ("above_target", "below_target", "underperforming")
 _NAMING = ("measure", "listing", "ambiguous")
 _ASKING = (*_NAMING, "analysis", *TARGET_TESTS)
 _PERIODS = ("year", "month", "quarter", "range", "comparison")
-_NARROWING = ("value", "excluded", "dimension", *_PERIODS, "negation", "unknown")
+_NARROWING = ("value", "excluded", "dimension", *_PERIODS, "negation", "alternative", "unknown")
+_UNCLEAR = ("unknown", "stray_noun", "ambiguous", "negation", "alternative", "other_period", "other_ranking")
 _LINKS = ("and", "or")
+_WHOLE_BOOK = ("overall", "book", "whole book", "portfolio")
+# What "the most" and "the fewest" of something count.
+_COUNTED = {"claims": "claim_count", "policies": "policy_count"}
 # Initials such as U.K. are several words in a question, but one in the lexicon.
 _LONGEST_INITIALS = 4
 
@@ -58,7 +63,7 @@ def _says(*kinds: str) -> Column:
 def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
     ranged = F.regexp_replace("question_text", r"(?<=\d{4}) *[-–] *(?=\d{4})", " to ")
-    compared = F.regexp_replace(ranged, r"(?i)\byear[- ](on|over)[- ]year\b", "against last year")
+    compared = F.regexp_replace(ranged, r"(?i)\byear[- ](on|over)[- ]year\b", "against previous year")
     lines = questions.select("question_id", F.posexplode(F.split(compared, "\n")).alias("line", "text"))
     pieces = F.split("text", r"(?<=[?;])|(?<=!)(?![=\w])|(?<=[\p{L}\p{N}]{2}\.)(?=\s)")
     sentences = lines.select("question_id", "line", F.posexplode(pieces).alias("number", "said"))
@@ -95,8 +100,12 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     adjoins = (before.kind == "measure") & (F.col("start") == F.col("reached"))
     compound = (kind == "measure") & (adjoins | (before.text == "per"))
     breaks_down = (F.col("text") == "down") & F.bool_or(F.col("text").isin("break", "broken")).over(in_order)
+    counted = F.when(before.text.isin("most", "fewest"), mapped("text", _COUNTED))
     fitted = (
         F.when((F.col("start") < F.col("reached")) | compound, "unknown")
+        # "That broker" and "the same quarter" mean one that is not named, and ask for no breakdown.
+        .when((kind == "dimension") & before.text.isin("this", "that", "same"), "unknown")
+        .when(counted.isNotNull(), "measure")
         .when(before.kind.isin(*RANKINGS) & F.col("text").rlike(r"^[1-9][0-9]{0,2}$"), "top")
         .when((before.kind == "measure") & F.col("text").isin("mean", "means"), "definition")
         .when(breaks_down, "filler")
@@ -108,7 +117,7 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(kind, F.lit("unknown")))
     )
     value = F.coalesce("value", F.when(F.col("field") == LARGE_LOSS, "true"))
-    return longest.withColumns({"kind": fitted, "value": value})
+    return longest.withColumns({"kind": fitted, "field": F.coalesce(counted, "field"), "value": value})
 
 
 def _clauses(mentions: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def _clauses(mentions: DataFrame) -> DataFrame:
     A negation excludes the values that follow it, and a dimension has as its value whether "each" or "by" leads it.
     An "and" begins a new clause if what follows has a measure and all the roles of what came before.
     """
-    kind, text, role = F.col("kind"), F.col("text"), F.col("role")
+    kind, text, role, start = map(F.col, ("kind", "text", "role", "start"))
     in_order = Window.partitionBy("question_id", "sentence").orderBy("start")
     before, selects = F.lag(F.struct("kind", "text")).over(in_order), kind.isin("value", "year")
 
@@ -131,16 +140,29 @@ def _clauses(mentions: DataFrame) -> DataFrame:
         .when(kind == "dimension", "grouping")
         .when(selects, F.concat(F.lit("field "), "field"))
     )
-    negated = selects & (last(kind, ~(selects | (kind == "noun") | text.isin(*_LINKS))) == "negation")
+    negated = selects & last(kind, ~(selects | (kind == "noun") | text.isin(*_LINKS))).eqNullSafe("negation")
     lead = last(F.struct("kind", "text"), (kind != "dimension") & ~text.isin(*_LINKS))
+    # "The loss ratio of the largest broker" does not say by what brokers are ranked. Only a ratio makes one the worst.
+    measure = last(F.col("field"), kind == "measure")
+    by_other = before.text.isin("of", "for", "in") & ~(kind.isin("worst", "best") & measure.endswith("_ratio"))
+    # "Motor or France" and "Motor and the whole book" are two selections, where all else narrows a single one.
+    last_selected = F.lag(last(F.struct("role", "start"), selects)).over(in_order)
+    either = selects & ~negated & (role != last_selected.role) & (last(start, text == "or") > last_selected.start)
+    beside_whole = (text == "and") & (before.text.isin(*_WHOLE_BOOK) | F.lead(text).over(in_order).isin(*_WHOLE_BOOK))
+    named_year = F.when((kind == "year") & F.col("field").isNull(), F.col("value").try_cast("int"))
+    year_before = F.min(named_year).over(Window.partitionBy("question_id", "sentence")) - 1
     settled = {
         "kind": F.when((kind == "negation") & F.lead(selects).over(in_order), "filler")
+        .when(kind.isin(*RANKINGS) & measure.isNotNull() & by_other, "other_ranking")
+        .when(either, "alternative")
+        .when(beside_whole, "beside_whole")
         .when(negated & (role == last(role, before.kind == "negation")), "excluded")
         # In "without Motor, Corporate losses", nothing tells whether the second value is kept or left out.
         .when(negated & (role != "period"), F.when(before.text.isin(*_LINKS), "excluded").otherwise("negation"))
         .when((kind == "noun") & ~before.kind.isin("value", "year").eqNullSafe(True), "stray_noun")
         .otherwise(kind),
-        "value": F.when(kind != "dimension", F.col("value"))
+        "value": F.when(text.isin("previous year", "prior year"), F.coalesce(year_before.cast("string"), "value"))
+        .when(kind != "dimension", F.col("value"))
         .when(lead.kind == "each", "each")
         .when(lead.text.isin("by", "per"), "by"),
         "stretch": F.count_if(text == "and").over(in_order),
@@ -201,7 +223,7 @@ def _in_context(parts: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("conversation").orderBy("question_id", "part")
     earlier = Window.partitionBy("conversation", "thread").orderBy("question_id", "part")
-    understood = F.when(~_says("unknown", "stray_noun", "ambiguous", "negation", "other_period"), F.col("mentions"))
+    understood = F.when(~_says(*_UNCLEAR), F.col("mentions"))
     history = F.collect_list(understood).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     threads = parts.withColumn("thread", F.count_if(_says(*_NAMING)).over(in_order)).withColumn("history", history)
     known = threads.withColumn("context", F.aggregate("history", F.slice("mentions", 1, 0), overlaid))
@@ -247,7 +269,9 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
         own = _of_kind(kind).value
         paired = F.zip_with(years, own, lambda year, start: F.concat(year, start))
         crossed = F.flatten(F.transform(years, lambda year: F.transform(own, lambda start: F.concat(year, start))))
-        return _pairs(kind, F.when(F.size(own) == F.size(years), paired).otherwise(crossed))
+        said = _of_kind(kind, "year").kind
+        by_turns = (F.size(own) == F.size(years)) & (F.get(said, 0) != F.get(said, 1))
+        return _pairs(kind, F.when(by_turns, paired).otherwise(crossed))
 
     def dimensions(led: str | None = None) -> Column:
         chosen = F.filter(_of_kind("dimension"), lambda one: F.lit(True) if led is None else one.value == led)
@@ -351,6 +375,7 @@ def _refusal() -> Column:
     )
     unclear_selection = (
         (selections > 1)
+        | _says("other_ranking")
         | (_says(*RANKINGS) & (by == F.size("within")))
         | (_says("underperforming") & (by == 0))
         | ((selections > 0) & ((measures > 1) | F.col("wants_verdict")))
@@ -366,6 +391,7 @@ def _refusal() -> Column:
         .when(_says("negation"), "unsupported_exclusion")
         .when(unclear_period, "unsupported_period")
         .when(unclear_selection, "unsupported_ranking")
+        .when(_says("alternative") | (_says("beside_whole") & _says("value", "dimension")), "several_selections")
         .when(_is_paired(), "unclear_pairing")
         .when(_says("comparison") & one_figure, "nothing_to_compare")
         .when(_says("listing") & _says(*not_in_listing), "unsupported_listing")

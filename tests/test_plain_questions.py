@@ -77,6 +77,16 @@ EXPECTED = {
     "EP for Motor in 2024 and Liability in 2023": "unclear_pairing",
     "without Motor, UK losses": "unsupported_exclusion",
     "EP by peril": "would_count_twice",
+    "EP for Motor or Germany": "several_selections",
+    "EP for Motor or in 2024": "several_selections",
+    "loss ratio overall and for Motor": "several_selections",
+    "Motor EP and the whole book's loss ratio": "several_selections",
+    "What is the loss ratio of the largest region?": "unsupported_ranking",
+    "EP for the worst line": "unsupported_ranking",
+    "How many policies had large losses?": "no_governed_view",
+    "number of policies without Theft claims": "no_governed_view",
+    "EP in the same quarter last year": "unknown_words",
+    "EP for that region": "unknown_words",
     # Clauses, rankings within groups, exclusions and the two analyses.
     "Motor EP in 2024 and Liability EP in 2023": [("Liability", "EUR 500,000"), ("Motor", "EUR 1,200")],
     "Which region has the highest EP in each underwriting year?": [
@@ -88,6 +98,13 @@ EXPECTED = {
     "EP apart from Liability and Property last year": [(None, "EUR 1,200")],
     "How does our loss ratio look year-on-year?": [(None, "25.0%"), (None, "65.6%")],
     "Is there an underwriting profit, including costs?": [(None, "127.8%")],
+    "EP for Motor or Property": [("Motor", "EUR 3,030"), ("Property", "EUR 2,400")],
+    "loss ratio overall and EP": [(None, "99.3%"), (None, "EUR 505,430")],
+    "loss ratio of the worst region": [("DACH", "99.5%")],
+    "Which line has the most claims?": [("Motor", "3")],
+    "Which region has the fewest policies?": [("DACH", "2")],
+    "EP in 2024 versus the previous year": [(None, "EUR 3,600"), (None, "EUR 500,000")],
+    "2024 loss ratio year on year": [(None, "100.0%"), (None, "25.0%")],
     "EP not in 2023": [(None, "EUR 5,430")],
     "loss ratio ex large losses": [(None, "49.9%")],
     "loss ratio for large losses only": [(None, "49.5%")],
@@ -122,6 +139,7 @@ OTHER_FORMS = [
     "What does loss ratio mean?",
     "EP for big accounts",
     "Chased the broker for invoices.\n" * 500 + "used premium last year\nMarine report due",
+    "EP in Q1 and Q4 of 2024 and 2025",
 ]
 
 
@@ -157,6 +175,11 @@ def test_listings_definitions_and_words_left_over(answers):
     assert [row.unread_words for row in refused] == ["big accounts"]
 
 
+def test_periods_that_are_listed_before_their_years_are_taken_in_each_of_them(answers):
+    quarters = [row.item for row in answers if row.question_id == len(EXPECTED) + 5]
+    assert sorted(quarters) == ["2024-01-01", "2024-10-01", "2025-01-01", "2025-10-01"]
+
+
 def test_an_answer_says_which_notes_it_passed_over(answers):
     (row,) = [row for row in answers if row.skipped_text]
     assert (row.status, row.answer_text) == ("answered_without_notes", "EUR 3,600")
