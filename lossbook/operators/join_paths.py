@@ -103,10 +103,18 @@ class KeyGraph:
             rows = join_parent(rows, keyed, link.column, spread_by=rows.columns[0], probe=self.read(start))
         return rows
 
-    def extend(self, view: MetricView, start: str, names: Sequence[str]) -> MetricView:
-        """Give a view at the grain of ``start`` those of some dimensions that it lacks, found by their paths."""
+    def extend(self, view: MetricView, start: str, names: Sequence[str], condition: str | None = None) -> MetricView:
+        """Give a view at the grain of ``start`` those of some dimensions that it lacks, found by their paths.
+
+        It also gets the categories that the text of a ``condition`` names. A view that lacks none is left as it is.
+        """
+        wanted = [column_name(name) for name in names]
+        if isinstance(condition, str):
+            words = f"_{column_name(condition)}_"
+            wanted += [column for column in self.categories(start) if f"_{column}_" in words]
         known = {column_name(name) for name in (*view.definition.dimensions, *view.definition.synonyms)}
-        added = [column_name(name) for name in names if column_name(name) not in known]
+        if not (added := [name for name in dict.fromkeys(wanted) if name not in known]):
+            return view
         return replace(view, rows=self.reach(view.rows, start, added)).extend({name: quoted(name) for name in added})
 
     def _search(self, start: str) -> dict[str, list[Path]]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.basis import VALUATION_DATE
 from lossbook.book import Book, names_region, read_table
+from lossbook.governance import gold
 from lossbook.job import job
 from lossbook.operators import accounts
 from lossbook.operators.metric_view import MetricView, ViewDefinition
@@ -56,6 +57,15 @@ def _governed(view_of: Callable[..., MetricView], by: Sequence[str] | None, wher
     return view_of(regional=False)
 
 
+def _query_along_keys(
+    view: MetricView, book: Book, measures: Sequence[str] | None, by: Sequence[str] | None, where: str | None
+) -> DataFrame:
+    """Query a governed view, also by the columns of other tables that its foreign keys lead to."""
+    by = list(view.definition.dimensions) if by is None else by
+    graph, grain = gold.declared_graph(book), gold.VIEW_TABLES[view.definition.name][0]
+    return _query(graph.extend(view, grain, by, where), measures, by, where)
+
+
 @job
 def portfolio_source(spark: SparkSession, data_dir: str, *, valuation_date: date = VALUATION_DATE) -> DataFrame:
     """Put each policy's claim totals beside its premium: the rows from which all loss ratios are summed."""
@@ -74,9 +84,13 @@ def mv_portfolio(
     where: str | None = None,
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
-    """Declare the policy-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = _governed(Book.open(spark, data_dir, valuation_date).portfolio_view, by, where)
-    return _query(view, measures, by, where)
+    """Declare the policy-grain metric view and evaluate it, by default all measures by all dimensions.
+
+    ``by`` and ``where`` may also name a category of the policy or its customer, such as ``Industry``. One of the
+    claims is refused, since it would count premium twice.
+    """
+    book = Book.open(spark, data_dir, valuation_date)
+    return _query_along_keys(_governed(book.portfolio_view, by, where), book, measures, by, where)
 
 
 @job
@@ -89,9 +103,12 @@ def mv_claims(
     where: str | None = None,
     valuation_date: date = VALUATION_DATE,
 ) -> DataFrame:
-    """Declare the claim-grain metric view and evaluate it, by default all measures by all dimensions."""
-    view = _governed(Book.open(spark, data_dir, valuation_date).claims_view, by, where)
-    return _query(view, measures, by, where)
+    """Declare the claim-grain metric view and evaluate it, by default all measures by all dimensions.
+
+    ``by`` and ``where`` may also name a category of the claim, its policy or its customer, such as ``Broker``.
+    """
+    book = Book.open(spark, data_dir, valuation_date)
+    return _query_along_keys(_governed(book.claims_view, by, where), book, measures, by, where)
 
 
 @job

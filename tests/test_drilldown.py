@@ -8,9 +8,9 @@ from lossbook.governance.keys import Key, declare_foreign_key
 from lossbook.job import as_report
 from lossbook.operators.frames import small_frame
 from lossbook.operators.join_paths import JoinPathError, KeyGraph, Link
-from lossbook.plans import portfolio, publishing, questions
+from lossbook.plans import metrics, portfolio, publishing, questions
 from lossbook.sources.catalog import Namespace
-from tests.support import assert_same_rows, keyed
+from tests.support import assert_same_rows, keyed, run_sql
 
 
 def test_a_path_gives_the_figures_of_the_hand_written_join_and_the_way_back_is_refused(spark, awkward_dir, at_scale):
@@ -25,6 +25,29 @@ def test_a_path_gives_the_figures_of_the_hand_written_join_and_the_way_back_is_r
         graph.safe_path("policies", "postcode")
 
 
+def test_the_view_jobs_group_and_filter_along_keys(spark, awkward_dir, at_scale):
+    expected = portfolio.metrics_by_customer(spark, awkward_dir)
+    segment = expected.dropna(subset="segment").first().segment
+    options = {"measures": expected.columns[3:], "by": ["Industry", "Country"], "where": f"Segment = '{segment}'"}
+    of_segment = expected.where(options["where"]).drop("segment")
+    assert_same_rows(metrics.mv_portfolio(spark, awkward_dir, **options), of_segment)
+
+    by_broker = metrics.mv_claims(spark, awkward_dir, measures=["Claim Count"], by=["Broker"], where=options["where"])
+    plainly = f"""
+        SELECT broker, count(*) AS claim_count
+        FROM claims JOIN policies USING (policy_id) JOIN insureds USING (customer_id)
+        WHERE loss_date <= DATE '2025-12-31' AND segment = '{segment}' GROUP BY broker"""
+    assert not by_broker.isEmpty()
+    assert_same_rows(by_broker, run_sql(plainly, awkward_dir))
+    with pytest.raises(JoinPathError, match="cause_of_loss belongs to claims"):
+        metrics.mv_portfolio(spark, awkward_dir, by=["Cause of Loss"])
+
+
+def test_a_query_on_a_view_s_own_dimensions_joins_no_parent(spark, awkward_dir):
+    report = metrics.mv_claims(spark, awkward_dir, by=["Loss Year"], where="`Claim Status` = 'Open'")
+    assert all("claims" in path for path in report.inputFiles())
+
+
 def test_two_keys_to_one_parent_are_refused(spark):
     schemas = {"trips": "origin int, goal int", "ports": "id int, sea string"}
     tables = {name: small_frame(spark, [], schema) for name, schema in schemas.items()}
