@@ -3,25 +3,31 @@
 Exposure is summed in whole days, so totals are exact, and is shown in policy years.
 """
 
+import itertools
 import json
 import math
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lossbook.basis import TERM_DAYS
 from lossbook.functions.dates import period_end, period_index, period_start
 from lossbook.functions.values import or_zero, totals
-from lossbook.models.solvers import fit_marginal_totals
+from lossbook.models.solvers import MAX_STEPS, NotConvergedError, fit_marginal_totals
 from lossbook.operators.claims import attach_policy_terms, claims_per_policy
 from lossbook.operators.frames import join_on_groups, small_frame, union_all
 from lossbook.operators.policies import days_on_cover
-from lossbook.sources.workspace import materialize
+from lossbook.operators.skew import lookup
+from lossbook.sources.workspace import materialize, materialize_steps
 
 RATING_FACTORS = ("line_of_business", "segment", "industry")
+# Levels are free text. Up to this many bytes of them are held in one process, where the fit needs far fewer passes.
+LEVEL_BYTES_HELD = 1 << 20
+
+_BYTES_PER_LEVEL = 32
 
 
 class FrequencyFit(NamedTuple):
@@ -41,9 +47,8 @@ def fit_frequency(policies: DataFrame, claims: DataFrame, insureds: DataFrame, v
     """Fit a multiplicative Poisson model of claims per policy year on line, segment and industry.
 
     Totals per rating cell are all that the likelihood needs, so the book is read once. The cells stay in
-    Spark; each pass over them fetches one total per level.
+    Spark, and so do the levels unless they prove to be few.
     """
-    spark = policies.sparkSession
     cells = materialize(
         _experience(policies, claims, valuation_date)
         .groupBy("customer_id", "line_of_business")
@@ -53,7 +58,15 @@ def fit_frequency(policies: DataFrame, claims: DataFrame, insureds: DataFrame, v
         .agg((F.sum("days") / TERM_DAYS).alias("exposure"), *totals("claim_count"))
     )
     per_level = cells.unpivot(["exposure", "claim_count"], list(RATING_FACTORS), "rating_factor", "level")
-    levels = per_level.groupBy("rating_factor", "level").agg(*totals("exposure", "claim_count")).collect()
+    levels = per_level.groupBy("rating_factor", "level").agg(*totals("exposure", "claim_count"))
+    (size,) = levels.agg(F.sum(or_zero(F.octet_length("level")) + _BYTES_PER_LEVEL)).first()
+    fitted, factors = _fit_few(cells, levels.collect()) if (size or 0) <= LEVEL_BYTES_HELD else _fit_by_scaling(cells)
+    return FrequencyFit(fitted.withColumn("expected_frequency", F.col("expected_claims") / F.col("exposure")), factors)
+
+
+def _fit_few(cells: DataFrame, levels: list[Row]) -> FrequencyFit:
+    """Search for all factors at once. Each pass over the cells fetches one total per level."""
+    spark = cells.sparkSession
     exposure, actual = np.reshape([level[2:] for level in levels], (-1, 2)).T
     numbered = cells
     for name in RATING_FACTORS:
@@ -82,10 +95,35 @@ def fit_frequency(policies: DataFrame, claims: DataFrame, insureds: DataFrame, v
     logs = fit_marginal_totals(expected_at, actual[free], start, len(RATING_FACTORS))
     fitted = numbered.select(*cells.columns, expected_claims(logs).alias("expected_claims"))
     factor_rows = [(*level[:2], factor) for level, factor in zip(levels, factors_at(logs), strict=True)]
-    return FrequencyFit(
-        fitted.withColumn("expected_frequency", F.col("expected_claims") / F.col("exposure")),
-        small_frame(spark, factor_rows, "rating_factor string, level string, factor double"),
-    )
+    return FrequencyFit(fitted, small_frame(spark, factor_rows, "rating_factor string, level string, factor double"))
+
+
+def _fit_by_scaling(cells: DataFrame) -> FrequencyFit:
+    """Scale each rating factor in turn to its actual claims, until no level is off by both 0.05% and 0.005 claims."""
+    columns = {name: f"{name}_factor" for name in RATING_FACTORS}
+    expected = math.prod(map(F.col, columns.values()), start=F.col("exposure"))
+    sides = F.sum("claim_count").alias("actual"), F.sum(expected).alias("expected")
+    is_off = F.abs(F.col("expected") - F.col("actual")) > F.greatest(5e-4 * F.col("actual"), F.lit(5e-3))
+
+    def scaled() -> DataFrame:
+        rows, balanced = cells.withColumns(dict.fromkeys(columns.values(), F.lit(1.0))), set()
+        for name in itertools.islice(itertools.cycle(RATING_FACTORS), len(RATING_FACTORS) * MAX_STEPS):
+            # Inside a struct, null joins like any other level.
+            keyed = rows.withColumns({"level": F.struct(name), "cell": F.xxhash64(*RATING_FACTORS)})
+            levels = materialize(keyed.groupBy("level").agg(*sides))
+            if not levels.where(is_off).isEmpty():
+                factor = F.col(columns[name]) * or_zero(F.try_divide("actual", "expected"))
+                adjusted = lookup(keyed, levels, "level", spread_by="cell").withColumn(columns[name], factor)
+                rows, balanced = materialize(adjusted.select(rows.columns)), set()
+            balanced.add(name)
+            if len(balanced) == len(RATING_FACTORS):
+                return rows
+        raise NotConvergedError(f"Expected totals are still off after {MAX_STEPS} passes per rating factor")
+
+    fitted = materialize_steps(cells.sparkSession, scaled)
+    per_cell = [fitted.select(F.lit(name), name, column) for name, column in columns.items()]
+    factors = union_all(rows.toDF("rating_factor", "level", "factor") for rows in per_cell).distinct()
+    return FrequencyFit(fitted.select(*cells.columns, expected.alias("expected_claims")), factors)
 
 
 def credibility_frequency(policies: DataFrame, claims: DataFrame, valuation_date: date) -> DataFrame:

@@ -16,6 +16,7 @@ from lossbook.basis import TARGET_LOSS_RATIOS, VALUATION_DATE
 from lossbook.book import Book
 from lossbook.job import as_report
 from lossbook.models import cause, solvers
+from lossbook.models.frequency import RATING_FACTORS
 from lossbook.plans import calibration, models
 from lossbook.sources.inputs import read_input
 from tests.books import FIVE_POLICY_BOOK, awkward_book, rows
@@ -146,6 +147,19 @@ def test_expected_claims_balance_on_every_level_and_follow_the_stored_factors(sp
     assert list(cells.expected_frequency) == approx(list(product))
 
 
+def test_levels_too_many_to_fetch_are_fitted_alike_in_spark(spark, awkward_dir, tmp_path, monkeypatch):
+    expected = keyed(models.fit_claim_frequency(spark, awkward_dir), *RATING_FACTORS)
+    monkeypatch.setattr("lossbook.models.frequency.LEVEL_BYTES_HELD", 0)
+    monkeypatch.delattr("lossbook.models.frequency._fit_few")
+    cells = keyed(models.fit_claim_frequency(spark, awkward_dir, output_dir=tmp_path), *RATING_FACTORS)
+    factors = keyed(spark.read.parquet(str(tmp_path / "frequency_model/factors")), "rating_factor", "level")
+    assert cells.keys() == expected.keys()
+    for levels, cell in cells.items():
+        assert cell["expected_claims"] == approx(expected[levels]["expected_claims"], rel=2e-3, abs=0.02)
+        product = np.prod([factors[level]["factor"] for level in zip(RATING_FACTORS, levels)])
+        assert cell["expected_frequency"] == approx(product)
+
+
 def test_a_fit_whose_factors_run_off_still_balances_or_says_that_it_does_not(monkeypatch):
     # Three cells of two factors. The one without claims can reach 0 only in the limit.
     cells, claims = np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 0, 1]]), np.array([900.0, 0.0, 4.0])
