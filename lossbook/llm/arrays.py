@@ -67,6 +67,11 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a matrix is true, found many times faster than by ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def batch_bounds(sizes: np.ndarray, limit: int) -> np.ndarray:
     """The bounds of batches of consecutive items. A batch passes ``limit`` by no more than its last item."""
     return run_bounds(bounds_of(sizes)[:-1] // limit)

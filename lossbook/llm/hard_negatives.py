@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import bounds_of, list_column, lists_of, owners, ranges, run_bounds
+from lossbook.llm.arrays import bounds_of, list_column, lists_of, owners, positions, ranges, run_bounds
 from lossbook.llm.tasks import map_batches
 from lossbook.llm.vector_tiles import is_finite_vector
 from lossbook.operators.frames import union_all
@@ -29,11 +29,14 @@ PANEL_ANCHORS = 16_384
 
 _BLOCK_ANCHORS = 256
 _TILE_ROWS = 1024
+# The first tile of a lane is small, because little can be ruled out before the bands are full.
+_FIRST_TILE_ROWS = 64
+_PAIRS_AT_ONCE = 8192
 _LONGEST_LANE = 1 << 22
 # Above this share of surviving pairs, one matrix product is cheaper than picking the pairs out.
 _DENSE_SHARE = 0.02
-# Summaries are stored in single precision. This share of the norms' product is far more than that can move a bound.
-_ROUNDING = 1e-6
+# Bounds are summed in single precision. Each term moves one by less than this share of the norms' product.
+_ROUNDING = 2**-22
 _LARGEST_SCORE = 2**62
 
 
@@ -122,43 +125,46 @@ def summaries(values: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
 
 
 class Tile(NamedTuple):
-    """Summarised rows as matrices. ``levels`` holds the means and the deviations at each segment length."""
+    """Summarised rows as matrices. ``levels`` holds the :func:`summaries` at each segment length."""
 
     ids: np.ndarray
     labels: np.ndarray
     norms: np.ndarray
     vectors: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray]]
+    levels: list[np.ndarray]
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> "Tile":
-        stored = [_matrix(rows[name]) for name in rows.schema.names if name.startswith("level_")]
-        levels = [(both[:, 0::2].astype(float), both[:, 1::2].astype(float)) for both in stored]
+        levels = [_matrix(rows[name]) for name in rows.schema.names if name.startswith("level_")]
         return cls(*[rows[name].to_numpy() for name in ("vec_id", "label", "norm")], _matrix(rows["embedding"]), levels)
 
     def within_reach(self, other: "Tile", alive: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
         """Narrow a mask of pairs to those whose bounds meet each own row's band at every level."""
         for own, theirs in zip(self.levels, other.levels):
-            dense = _is_dense(alive)
-            rows, columns = np.indices(alive.shape, sparse=True) if dense else np.nonzero(alive)
-            centre, radius = (_products(left, right, rows, columns, dense) for left, right in zip(own, theirs))
-            radius += _ROUNDING * self.norms[rows] * other.norms[columns]
-            meets = (centre + radius >= least[rows]) & (centre - radius <= greatest[rows])
-            if dense:
-                alive &= meets
-            else:
-                alive[rows, columns] = meets
+            slack = _ROUNDING * own.shape[1] * self.norms * other.norms.max()
+            # With its means negated, a row's upper bound is the negative of its lower one.
+            mirrored = own * np.resize(np.float32([-1, 1]), own.shape[1])
+            for side, needed in ((own, least - slack), (mirrored, -greatest - slack)):
+                if _is_dense(alive):
+                    alive &= _all_products(side, theirs) >= needed.astype(np.float32)[:, None]
+                else:
+                    rows, columns = positions(alive)
+                    alive[rows, columns] = _products(side, theirs, rows, columns) >= needed[rows]
         return alive
 
-    def scores(self, other: "Tile", alive: np.ndarray) -> np.ndarray:
-        """The exact scores of the pairs of a mask, row by row."""
-        rows, columns = np.nonzero(alive)
-        # Doubles hold every partial sum exactly while the norms' product is below 2**53.
-        if _is_dense(alive) and self.norms.max() * other.norms.max() < 2**52:
-            every = _products(self.vectors.astype(float), other.vectors.astype(float), rows, columns, dense=True)
-            return every[alive].astype(np.int64)
-        parts = np.array_split(np.arange(len(rows)), 1 + len(rows) // (8 * _TILE_ROWS))
-        return np.concatenate([_products(self.vectors, other.vectors, rows[at], columns[at], False) for at in parts])
+    def scores(self, other: "Tile", alive: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+        """The row, the column and the exact score of those pairs of a mask that lie in their own row's band."""
+        # No partial sum exceeds the norms' product, so floats with that many digits hold them all exactly.
+        largest = self.norms.max() * other.norms.max()
+        if _is_dense(alive) and largest < 2**52:
+            exact = np.float32 if largest < 2**23 else np.float64
+            every = _all_products(self.vectors.astype(exact), other.vectors.astype(exact))
+            inside = (every >= least.astype(exact)[:, None]) & (every <= greatest.astype(exact)[:, None])
+            rows, columns = positions(alive & inside)
+            return np.stack([rows, columns, every[rows, columns].astype(np.int64)])
+        rows, columns = positions(alive)
+        scores = _products(self.vectors, other.vectors, rows, columns)
+        return np.stack([rows, columns, scores])[:, (scores >= least[rows]) & (scores <= greatest[rows])]
 
 
 def _band(*fields: Column) -> Column:
@@ -196,13 +202,14 @@ class _Layout(NamedTuple):
 
 def _search_lane(batches: Iterator[pa.RecordBatch], k: int, same_label: bool) -> Iterator[Sequence]:
     """The anchors of a task come first, and then its lane in order of id."""
-    blocks = []
+    blocks, size = [], _FIRST_TILE_ROWS
     for batch in batches:
         asking = len(batch) - batch["bands"].null_count
         for first, stop in itertools.pairwise([*range(0, asking, _BLOCK_ANCHORS), asking]):
             blocks.append(_Block(batch.slice(first, stop - first), k))
-        for first in range(asking, len(batch), _TILE_ROWS):
-            tile = Tile.of(batch.slice(first, _TILE_ROWS))
+        offered = batch.slice(asking)
+        while len(offered):
+            tile, offered, size = Tile.of(offered.slice(0, size)), offered.slice(size), min(4 * size, _TILE_ROWS)
             for block in blocks:
                 block.meet(tile, same_label)
     return (block.found() for block in blocks)
@@ -222,11 +229,10 @@ class _Block:
         least, greatest = np.minimum.reduceat(self._least, firsts), np.maximum.reduceat(self._greatest, firsts)
         eligible = ((anchors.labels[:, None] == tile.labels) == same_label) & (anchors.ids[:, None] != tile.ids)
         alive = anchors.within_reach(tile, eligible, least, greatest)
-        (anchor, row), scores = np.nonzero(alive), anchors.scores(tile, alive)
+        anchor, row, scores = anchors.scores(tile, alive, least, greatest)
 
-        near = np.flatnonzero((scores >= least[anchor]) & (scores <= greatest[anchor]))
-        bands = np.diff(self._bounds)[anchor[near]]
-        band, pair = ranges(firsts[anchor[near]], bands), np.repeat(near, bands)
+        bands = np.diff(self._bounds)[anchor]
+        band, pair = ranges(firsts[anchor], bands), owners(bounds_of(bands))
         inside = (scores[pair] >= self._least[band]) & (scores[pair] <= self._greatest[band])
         self._keep_best(np.stack([band, tile.ids[row[pair]], scores[pair]])[:, inside])
 
@@ -256,8 +262,14 @@ def _is_dense(alive: np.ndarray) -> bool:
     return np.count_nonzero(alive) > _DENSE_SHARE * alive.size
 
 
-def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, dense: bool) -> np.ndarray:
-    """The inner products of all pairs, or of the chosen ones. What only one side has meets zeros."""
+def _all_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of all pairs. What only one side has meets zeros."""
     width = min(left.shape[1], right.shape[1])
-    left, right = left[:, :width], right[:, :width]
-    return left @ right.T if dense else np.einsum("ij,ij->i", left[rows], right[columns])
+    return left[:, :width] @ right[:, :width].T
+
+
+def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of the chosen pairs, a bounded number at a time."""
+    width = min(left.shape[1], right.shape[1])
+    parts = [slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(rows) + 1, _PAIRS_AT_ONCE)]
+    return np.concatenate([np.einsum("ij,ij->i", left[rows[at], :width], right[columns[at], :width]) for at in parts])

@@ -46,8 +46,21 @@ def test_bounds_rule_out_most_pairs_on_both_sides_but_none_in_the_band(spark):
     for quantiles in ([0.7, 0.75], [0.995, 1.0]):
         least, greatest = np.quantile(scores, quantiles, axis=1, method="nearest")
         alive = tile.within_reach(tile, np.ones(scores.shape, bool), least, greatest)
-        assert alive[(scores >= least[:, None]) & (scores <= greatest[:, None])].all() and alive.mean() < 0.08
-        assert np.array_equal(tile.scores(tile, alive), scores[alive])
+        inside = (scores >= least[:, None]) & (scores <= greatest[:, None])
+        assert alive[inside].all() and alive.mean() < 0.08
+        assert np.array_equal(tile.scores(tile, alive, least, greatest), [*np.nonzero(inside), scores[inside]])
+
+
+@pytest.mark.parametrize("largest", [90, 2**12, 2**26])
+def test_rounding_loses_no_pair_whose_bounds_just_touch_the_band(spark, largest):
+    # Constant segments have no deviation, so both bounds equal the score.
+    matrix = np.random.default_rng(1).integers(-largest, largest, (120, 32)).repeat(32, axis=1)
+    rows = summarised(vectors(spark, [(key, 0, vector) for key, vector in enumerate(matrix.tolist())]), (32, 8, 2))
+    tile, scores = Tile.of(rows.toArrow().sort_by("vec_id").combine_chunks().to_batches()[0]), matrix @ matrix.T
+    for band in scores:
+        everything, inside = np.ones(scores.shape, bool), scores == band[:, None]
+        for alive in (everything, tile.within_reach(tile, everything.copy(), band, band)):
+            assert np.array_equal(tile.scores(tile, alive, band, band), [*np.nonzero(inside), scores[inside]])
 
 
 def test_odd_rows_the_ends_of_the_band_and_scores_beyond_doubles(spark):
