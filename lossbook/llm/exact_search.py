@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.llm.arrays import positions
 from lossbook.llm.vector_tiles import pair_sums, search_in_tiles
 
 METRICS = ("inner_product", "squared_distance")
@@ -24,6 +25,8 @@ METRICS = ("inner_product", "squared_distance")
 _DENSE_SHARE = 0.02
 # Bounds are loosened by this share of the squared norms, which is far more than rounding can move them.
 _ROUNDING = 1e-9
+# While two squared norms sum to less, neither metric can leave 64 bits.
+_SAFE_SQUARES = 2**61
 
 
 def exact_top_k(
@@ -36,7 +39,8 @@ def exact_top_k(
     """Each query's ``k`` candidates of highest inner product, or of least squared distance.
 
     The result does not depend on ``segment_lengths``. See :func:`~lossbook.llm.vector_tiles.search_in_tiles` for
-    the columns, ties and odd rows. Integer vectors are scored in 64-bit integers, so their scores must fit.
+    the columns, ties and odd rows. Integer vectors are scored in 64-bit integers. A score that does not fit fails
+    its task with an ``OverflowError``; it never wraps around.
     """
     if metric not in METRICS:
         raise ValueError(f"The metric must be one of {', '.join(METRICS)}")
@@ -47,8 +51,10 @@ def exact_top_k(
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Each segment's mean and deviation, scaled so that their inner product bounds that of the vectors."""
-    segments = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % length)]).reshape(len(vectors), -1, length)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * np.sqrt(length)
+    segments = np.pad(vectors.astype(float), [(0, 0), (0, -vectors.shape[1] % length)]).reshape(-1, length)
+    means = segments @ np.full(length, 1 / length)
+    spreads = np.square(segments - means[:, None]) @ np.ones(length)
+    return np.column_stack([means * np.sqrt(length), np.sqrt(spreads)]).reshape(len(vectors), -1)
 
 
 def search_tile(
@@ -60,14 +66,33 @@ def search_tile(
     floor: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Score the pairs of one tile that pass every bound. A distance is scored as its negative."""
-    squares = np.add.outer(*(np.square(side, dtype=float).sum(axis=1) for side in (queries, candidates)))
-    needed = ((squares + floor[:, None]) / 2 if by_distance else floor[:, None]) - _ROUNDING * squares
-    for length in segment_lengths:
-        left, right = segment_statistics(queries, length), segment_statistics(candidates, length)
-        if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
-            alive &= left @ right.T >= needed
+    own, theirs = (np.square(side, dtype=float).sum(axis=1) for side in (queries, candidates))
+    # What an inner product must reach is a part for its query plus a part for its candidate.
+    weight = (0.5 if by_distance else 0.0) - _ROUNDING
+    needed, handicap = (floor / 2 if by_distance else floor) + weight * own, weight * theirs
+
+    def narrow(left: np.ndarray, right: np.ndarray) -> None:
+        left, right = np.column_stack([left, np.ones(len(left))]), np.column_stack([right, -handicap])
+        if _is_dense(alive):
+            alive[:] &= left @ right.T >= needed[:, None]
         else:
-            alive[alive] = pair_sums(left, right, *np.nonzero(alive)) >= needed[alive]
-    rows, columns = np.nonzero(alive)
+            rows, columns = positions(alive)
+            alive[rows, columns] = pair_sums(left, right, rows, columns) >= needed[rows]
+
+    for length in segment_lengths:
+        narrow(segment_statistics(queries, length), segment_statistics(candidates, length))
+    # Many survivors are scored by a matrix product. Only the contenders are summed again, so that equal pairs tie.
+    if _is_dense(alive):
+        narrow(queries, candidates)
+    rows, columns = positions(alive)
     term = (lambda a, b: -np.square(a - b)) if by_distance else np.multiply
-    return rows, columns, pair_sums(queries, candidates, rows, columns, term)
+    scores = pair_sums(queries, candidates, rows, columns, term)
+    if scores.dtype.kind == "i" and own.max() + theirs.max() >= _SAFE_SQUARES:
+        rough = pair_sums(queries.astype(float), candidates.astype(float), rows, columns, term)
+        if (np.abs(rough - scores) >= _SAFE_SQUARES).any():
+            raise OverflowError("A score does not fit in 64 bits")
+    return rows, columns, scores
+
+
+def _is_dense(alive: np.ndarray) -> bool:
+    return np.count_nonzero(alive) > _DENSE_SHARE * alive.size

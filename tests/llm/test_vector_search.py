@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from lossbook.llm import queries, vector_tiles
 from lossbook.llm.exact_search import exact_top_k, search_tile, segment_statistics
@@ -69,6 +70,15 @@ def test_integer_search_is_exact_over_many_panels_and_lanes(spark, monkeypatch):
     assert hits(found) == brute_force(rows[::300], rows, 5)
 
 
+def test_a_score_is_exact_up_to_64_bits_and_refused_beyond(spark):
+    rows = [(1, [2**31, 2**31, 1]), (2, [2**31, 2**31 - 1, 1]), (3, [2**31, 2**31 - 1, 2]), (4, [2**33, -(2**33)])]
+    assert hits(exact_top_k(table(spark, rows[:1], "long"), table(spark, rows, "long"), k=3)) == brute_force(
+        rows[:1], rows, 3
+    )
+    with pytest.raises(PythonException, match="does not fit in 64 bits"):
+        exact_top_k(table(spark, rows[:1], "long"), table(spark, [(5, [2**32])], "long"), k=1).collect()
+
+
 def test_search_by_distance_is_exact(spark):
     rows = list(enumerate(np.random.default_rng(4).normal(size=(900, 20)).cumsum(axis=1).tolist()))
     found = exact_top_k(table(spark, rows[::90]), table(spark, rows), k=3, metric="squared_distance")
