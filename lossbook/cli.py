@@ -20,6 +20,7 @@ from lossbook.operators.metric_view import FieldNameError
 from lossbook.session import build_session
 from lossbook.sources.constraints import NullKeyError
 from lossbook.sources.inputs import MissingColumnsError
+from lossbook.sources.workspace import freeing_scratch
 from lossbook.streaming.intake import SettingsChangedError
 
 
@@ -54,7 +55,7 @@ def _add_job(commands, name: str, run: Callable) -> None:
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     _, source, *options = inspect.signature(run).parameters.values()
     optional = {} if source.default is source.empty else {"nargs": "?"}
-    command.add_argument("data_dir", help="folder of the input tables; for a report, also catalog:SCHEMA", **optional)
+    command.add_argument("data_dir", help="input folder; for a report, also catalog:SCHEMA[=FOLDER]", **optional)
     for parameter in options:
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag, reading = "--" + parameter.name.replace("_", "-"), _argument(parameter.annotation)
@@ -80,12 +81,14 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] |
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lossbook").setLevel(logging.INFO)
 
-    try:
-        # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
-        report = inspect.unwrap(jobs[name])(build_session(), data_dir, **options)
-    except (FieldNameError, MissingColumnsError, NullKeyError, SettingsChangedError, UnknownKeysError) as error:
-        raise SystemExit(f"{name}: {error}") from error
-    if save_to:
-        report.write.parquet(save_to)
-    else:
-        report.show(shown, truncate=False)
+    spark = build_session()
+    with freeing_scratch(spark):
+        try:
+            # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
+            report = inspect.unwrap(jobs[name])(spark, data_dir, **options)
+        except (FieldNameError, MissingColumnsError, NullKeyError, SettingsChangedError, UnknownKeysError) as error:
+            raise SystemExit(f"{name}: {error}") from error
+        if save_to:
+            report.write.parquet(save_to)
+        else:
+            report.show(shown, truncate=False)

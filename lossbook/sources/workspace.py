@@ -19,6 +19,8 @@ from lossbook.sources.files import join_path, temporary_folder
 log = logging.getLogger(__name__)
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The scratch folder of the job that is running. As a session setting, it reaches all of the job's threads.
+_JOB_SCRATCH = "spark.lossbook.jobScratch"
 _reused_scratch: ContextVar[tuple[str, Iterator[int]] | None] = ContextVar("reused_scratch", default=None)
 
 
@@ -70,8 +72,20 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         return materialize(rows)
 
 
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a job a new scratch folder, which is freed as the block ends. Its result must be saved within the block."""
+    earlier = spark.conf.get(_JOB_SCRATCH, "")
+    with temporary_folder(spark, _scratch_folder(spark)) as folder:
+        spark.conf.set(_JOB_SCRATCH, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_JOB_SCRATCH, earlier)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
-    return join_path(shared_folder(spark), "lossbook", "scratch")
+    return spark.conf.get(_JOB_SCRATCH, None) or join_path(shared_folder(spark), "lossbook", "scratch")
 
 
 @contextmanager

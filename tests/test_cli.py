@@ -9,6 +9,9 @@ import pytest
 
 from lossbook.cli import build_parser, main
 from lossbook.job import all_jobs
+from lossbook.operators.frames import side_by_side, union_all
+from lossbook.sources.files import exists
+from lossbook.sources.workspace import materialize
 
 
 def test_every_job_is_a_command_with_typed_options():
@@ -41,6 +44,20 @@ def test_a_report_is_saved_with_options_from_a_file(spark, five_policies_dir, tm
     assert spark.read.parquet(report).collect() == [(2024, "Motor", *map(Decimal, ("0.75", "0.7", "0.05")), 1)]
 
 
+def test_a_job_s_scratch_tables_are_freed_once_its_report_is_saved_and_no_others(spark, tmp_path):
+    earlier, scratch_files = materialize(spark.range(3)), []
+
+    def count_twice(spark, data_dir):
+        """Count to two in two threads."""
+        rows = union_all(side_by_side(*[lambda: materialize(spark.range(2))] * 2))
+        scratch_files.extend(rows.inputFiles())
+        return rows
+
+    main(["count_twice", "in", "--save-to", str(tmp_path / "report")], {"count_twice": count_twice})
+    assert scratch_files and not any(exists(spark, path) for path in scratch_files)
+    assert (spark.read.parquet(str(tmp_path / "report")).count(), earlier.count()) == (4, 3)
+
+
 def test_a_view_can_be_declared_in_yaml(spark, five_policies_dir, tmp_path, capsys):
     pytest.importorskip("yaml")
     view = tmp_path / "view.yaml"
