@@ -43,14 +43,20 @@ class Book:
 
     Attributes:
         raw: Gives an input table by name, for example ``spark.table``.
+        namespace: The schema whose own tables the book consists of, if there is one.
     """
 
     raw: Callable[[str], DataFrame]
     valuation_date: date = VALUATION_DATE
+    namespace: Namespace | None = None
 
     @staticmethod
     def open(spark: SparkSession, source: "str | Book", valuation_date: date = VALUATION_DATE) -> "Book":
-        """The book in a folder of input tables, in the folder of a published book, or in ``catalog:<schema>``."""
+        """The book in a folder of input tables, in the folder of a published book, or in ``catalog:<schema>``.
+
+        Spark uses a published book's buckets only through a catalog. ``catalog:<schema>=<folder>`` enters the book of
+        a folder there first, for a session that has no metastore to find it in.
+        """
         book = _stored_book(spark, source)
         if book is None:
             return Book(functools.cache(functools.partial(read_input, spark, source)), valuation_date)
@@ -94,7 +100,8 @@ class Book:
             role = _PUBLISHED_NAMES.get(name, name)
             return found[role] if role in found else namespace.read_table(name)
 
-        return PublishedBook(read, valuation_date or namespace.edition().valued_at or VALUATION_DATE)
+        valuation_date = valuation_date or namespace.edition().valued_at or VALUATION_DATE
+        return PublishedBook(read, valuation_date, None if tables else namespace)
 
     def customers(self) -> DataFrame:
         """The insureds with their sales region."""
@@ -155,7 +162,10 @@ def _stored_book(spark: SparkSession, source: str | Book) -> Book | None:
     if isinstance(source, Book):
         return source
     if str(source).startswith(CATALOG_PREFIX):
-        return Book.in_catalog(spark, source.removeprefix(CATALOG_PREFIX))
+        schema, _, folder = source.removeprefix(CATALOG_PREFIX).partition("=")
+        if folder:
+            Namespace.over(spark, schema, folder)
+        return Book.in_catalog(spark, schema)
     edition = Edition.current(spark, source)
 
     @functools.cache

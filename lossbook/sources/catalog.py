@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
 from lossbook.sources.constraints import NOT_NULL, refusing_nulls, required_columns
-from lossbook.sources.files import stored_bytes
+from lossbook.sources.files import full_path, stored_bytes
 from lossbook.sources.published import Edition, Layout, StoredTable
 from lossbook.sources.workspace import job_folder, setting
 
@@ -78,6 +78,18 @@ class Namespace:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{clause}")
         return cls(spark, catalog, schema, unquote(spark.catalog.getDatabase(name).locationUri))
 
+    @classmethod
+    def over(cls, spark: SparkSession, schema: str, folder: str) -> "Namespace":
+        """A schema over the tables that were published in a folder, by whichever session. No file is changed."""
+        if not Edition.current(spark, folder).tables:
+            raise FileNotFoundError(f"No tables have been published in {folder}")
+        folder = full_path(spark, folder)
+        namespace = cls.open(spark, schema, folder)
+        if full_path(spark, namespace.location) != folder:
+            raise ValueError(f"The schema {schema} lies in {namespace.location}, not in {folder}")
+        namespace.catch_up()
+        return namespace
+
     def qualified(self, *name: str) -> str:
         """The full, quoted name of the schema or of something in it."""
         return ".".join(map(quoted, (self.catalog, self.schema, *name)))

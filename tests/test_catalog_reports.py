@@ -1,6 +1,7 @@
 """Reports on a book in the catalog: by name, without a shuffle by policy, and with a fleet policy still spread."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,20 @@ def test_policies_meet_their_claims_in_buckets_and_a_fleet_is_spread(spark, awkw
     assert "SelectedBucketsCount: 1 out of 4" in physical_plan(one_policy)
 
 
+def test_a_folder_that_no_catalog_knows_is_read_in_its_buckets(spark, five_policies_dir, target, at_scale, tmp_path):
+    publishing.build_book(spark, five_policies_dir, **target)
+    source = f"catalog:{target['schema']}_copy={shutil.copytree(target['location'], tmp_path / 'a copy')}"
+    for _ in range(2):
+        report = portfolio.kpis_by_lob(spark, source)
+        assert "policy_id" not in shuffle_keys(report)
+        assert_same_rows(report, portfolio.kpis_by_lob(spark, target["location"]))
+    with pytest.raises(ValueError, match="lies in .*a copy, not in"):
+        Book.open(spark, f"catalog:{target['schema']}_copy={target['location']}")
+    with pytest.raises(FileNotFoundError, match="No tables have been published"):
+        Book.open(spark, f"catalog:unpublished={five_policies_dir}")
+    assert not spark.catalog.databaseExists("unpublished")
+
+
 def test_every_report_is_stored_whole_and_the_book_is_only_read(spark, awkward_dir, target):
     publishing.build_book(spark, awkward_dir, **target)
     namespace = Namespace.open(spark, **target)
