@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.values import sums
-from lossbook.operators.metric_view import column_name
+from lossbook.operators.metric_view import MetricView, column_name, named_in
 from lossbook.operators.performance import all_groupings
 from lossbook.operators.running_measures import changed_cells, view_of_cells
 from lossbook.sources.catalog import Namespace
@@ -45,6 +45,11 @@ def choose_grains(sizes: Mapping[Grain, int], demand: Mapping[Grain, int], count
     return chosen
 
 
+def has_summaries(namespace: Namespace, view: str) -> bool:
+    """Whether summaries of a view have ever been stored in a schema."""
+    return namespace.has(view) and _RECORD in namespace.properties(view)
+
+
 class SummarisedView:
     """A metric view in the catalog, as its tables stand now, together with those of its summaries that are current."""
 
@@ -81,14 +86,18 @@ class SummarisedView:
         fitting = [(size, table) for table, (size, grain) in self._tables.items() if needed <= set(grain)]
         return min(fitting, default=(0, self._name))[1]
 
+    def summary_for(self, by: Sequence[str], where: Mapping[str, object] | str | None = None) -> MetricView | None:
+        """The view over the smallest current summary that can be grouped and filtered in that way, if there is one."""
+        definition = self._view.definition
+        filtered = named_in(where, definition.dimensions) if isinstance(where, str) else where or ()
+        table = self.route([*by, *filtered])
+        return None if table == self._name else view_of_cells(definition, self._namespace.read_table(table))
+
     def query(
-        self, measures: Sequence[str], by: Sequence[str] = (), where: Mapping[str, object] | None = None
+        self, measures: Sequence[str], by: Sequence[str] = (), where: Mapping[str, object] | str | None = None
     ) -> DataFrame:
         """The result of :meth:`MetricView.query`, from wherever it costs least."""
-        table, view = self.route([*by, *(where or ())]), self._view
-        if table != self._name:
-            view = view_of_cells(view.definition, self._namespace.read_table(table))
-        return view.query(measures, by, where)
+        return (self.summary_for(by, where) or self._view).query(measures, by, where)
 
     def _grain(self, names: Collection[str]) -> Grain:
         return frozenset(column_name(self._view.definition.dimension(name)) for name in names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
 from lossbook.operators.buckets import join_parent
-from lossbook.operators.metric_view import FieldNameError, MetricView, column_name
+from lossbook.operators.metric_view import FieldNameError, MetricView, column_name, named_in
 from lossbook.operators.quality import repeated_keys
 
 # Text columns whose names end like this identify or describe a row, and are no categories to slice by.
@@ -110,8 +110,7 @@ class KeyGraph:
         """
         wanted = [column_name(name) for name in names]
         if isinstance(condition, str):
-            words = f"_{column_name(condition)}_"
-            wanted += [column for column in self.categories(start) if f"_{column}_" in words]
+            wanted += named_in(condition, self.categories(start))
         known = {column_name(name) for name in (*view.definition.dimensions, *view.definition.synonyms)}
         if not (added := [name for name in dict.fromkeys(wanted) if name not in known]):
             return view

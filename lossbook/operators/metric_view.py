@@ -26,6 +26,11 @@ def column_name(name: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", name.lower()))
 
 
+def named_in(condition: str, names: Collection[str]) -> list[str]:
+    """Those of some fields whose words occur in the text of a predicate, and so all that it can refer to."""
+    return [name for name in names if f"_{column_name(name)}_" in f"_{column_name(condition)}_"]
+
+
 def _reject_repeats(names: Sequence[str], place: str) -> None:
     columns = [column_name(name) for name in names]
     repeated = [name for name, column in zip(names, columns, strict=True) if columns.count(column) > 1]

@@ -40,6 +40,6 @@ def changed_cells(
 
 
 def view_of_cells(definition: ViewDefinition, cells: DataFrame) -> MetricView:
-    """The view over its cells, which answers every query as it would over its source."""
-    stored = {name: column_name(name) for name in definition.dimensions}
+    """The view over its cells, which answers every query on their dimensions as it would over its source."""
+    stored = {name: column_name(name) for name in definition.dimensions if column_name(name) in cells.columns}
     return MetricView(replace(definition, dimensions=stored), cells)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossbook.basis import VALUATION_DATE
 from lossbook.book import Book, names_region, read_table
 from lossbook.governance import gold
+from lossbook.governance.summaries import SummarisedView, has_summaries
 from lossbook.job import job
 from lossbook.operators import accounts
 from lossbook.operators.metric_view import MetricView, ViewDefinition
@@ -57,13 +58,15 @@ def _governed(view_of: Callable[..., MetricView], by: Sequence[str] | None, wher
     return view_of(regional=False)
 
 
-def _query_along_keys(
+def _query_governed(
     view: MetricView, book: Book, measures: Sequence[str] | None, by: Sequence[str] | None, where: str | None
 ) -> DataFrame:
-    """Query a governed view, also by the columns of other tables that its foreign keys lead to."""
-    by = list(view.definition.dimensions) if by is None else by
-    graph, grain = gold.declared_graph(book), gold.VIEW_TABLES[view.definition.name][0]
-    return _query(graph.extend(view, grain, by, where), measures, by, where)
+    """Query a governed view: along its foreign keys for columns that it lacks, or else from a summary if one fits."""
+    by, name = list(view.definition.dimensions) if by is None else by, view.definition.name
+    serving = gold.declared_graph(book).extend(view, gold.VIEW_TABLES[name][0], by, where)
+    if serving is view and book.namespace and has_summaries(book.namespace, name):
+        serving = SummarisedView(book.namespace, name).summary_for(by, where) or view
+    return _query(serving, measures, by, where)
 
 
 @job
@@ -87,10 +90,10 @@ def mv_portfolio(
     """Declare the policy-grain metric view and evaluate it, by default all measures by all dimensions.
 
     ``by`` and ``where`` may also name a category of the policy or its customer, such as ``Industry``. One of the
-    claims is refused, since it would count premium twice.
+    claims is refused, since it would count premium twice. A book in the catalog answers from its current summaries.
     """
     book = Book.open(spark, data_dir, valuation_date)
-    return _query_along_keys(_governed(book.portfolio_view, by, where), book, measures, by, where)
+    return _query_governed(_governed(book.portfolio_view, by, where), book, measures, by, where)
 
 
 @job
@@ -108,7 +111,7 @@ def mv_claims(
     ``by`` and ``where`` may also name a category of the claim, its policy or its customer, such as ``Broker``.
     """
     book = Book.open(spark, data_dir, valuation_date)
-    return _query_along_keys(_governed(book.claims_view, by, where), book, measures, by, where)
+    return _query_governed(_governed(book.claims_view, by, where), book, measures, by, where)
 
 
 @job

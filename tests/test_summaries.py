@@ -7,7 +7,7 @@ from lossbook.governance.summaries import SummarisedView, choose_grains
 from lossbook.job import as_report
 from lossbook.operators.distinct_counts import DistinctCells, count_distinct
 from lossbook.operators.views import PORTFOLIO
-from lossbook.plans import publishing, summaries
+from lossbook.plans import metrics, publishing, summaries
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.stored_views import load_view
 from tests.books import awkward_book, rows
@@ -42,7 +42,15 @@ def test_answers_come_from_the_smallest_summary_until_the_facts_change(spark, in
         assert_same_rows(as_report(answer), as_report(facts.query(MEASURES, by, where)))
         assert all("/mv_portfolio_by_" in path for path in answer.inputFiles())
 
+    source, predicate = f"catalog:{target['schema']}", "`Line of Business` != 'Motor' OR region IS NULL"
+    routed = metrics.mv_portfolio(spark, source, by=["LOB"], where=predicate)
+    assert_same_rows(routed, as_report(facts.query(MEASURES, ["LOB"], predicate)))
+    assert {path.split("/")[-2] for path in routed.inputFiles()} == {"mv_portfolio_by_line_of_business_and_region"}
+    beyond = metrics.mv_portfolio(spark, source, by=["LOB"], where="Industry IS NOT NULL")
+    assert not beyond.isEmpty() and not any("/mv_portfolio_by_" in path for path in beyond.inputFiles())
+
     publishing.build_book(spark, five_policies_dir, **target)
+    assert metrics.mv_portfolio(spark, source, measures=["Policy Count"], by=[]).first()[0] == 5
     gold.define_views(namespace)
     stale = SummarisedView(namespace, PORTFOLIO.name)
     assert stale.route(["LOB"]) == PORTFOLIO.name and stale.query(["Policy Count"]).first()[0] == 5
