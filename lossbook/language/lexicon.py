@@ -63,6 +63,8 @@ CUES = {
 EVERYDAY_NAMES = {
     "how many claims": ("measure", "claim_count"),
     "number of claims": ("measure", "claim_count"),
+    "how many large losses": ("measure", "large_loss_count"),
+    "number of large losses": ("measure", "large_loss_count"),
     "how many policies": ("measure", "policy_count"),
     "number of policies": ("measure", "policy_count"),
     "average claim severity": ("measure", "claim_severity"),

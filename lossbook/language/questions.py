@@ -159,7 +159,7 @@ class Answerer:
                 **{name: route[name] for name in ("view_name", "grain", "shape", "path")},
                 "refusal": F.coalesce("refusal", F.when(route.isNull(), unrouted)),
                 "measure": F.coalesce(route.measure, "measure"),
-                "year": _selected("year").try_cast("int"),
+                "year": F.coalesce(_selected("year"), _selected(topics.YEAR)).try_cast("int"),
                 "fixed": F.col("selected.field"),
                 "values": F.col("selected.value"),
                 "sheet_key": F.when(form != "definition", key),
@@ -245,10 +245,21 @@ def position_among(standing: Column, *group: str) -> Column:
     return F.when(standing.isNotNull(), F.rank().over(Window.partitionBy(*group).orderBy(standing.desc_nulls_last())))
 
 
+def _arena() -> Column:
+    """What the rows that are judged together share. Named values of the dimension that is ranked compete as one."""
+    by_year = F.arrays_overlap("by", F.lit([topics.YEAR, "loss_year"]))
+
+    def sets_apart(pair: Column) -> Column:
+        return ~(F.array_contains("by", pair.field) | ((pair.field == "year") & by_year))
+
+    conditions = F.to_json(F.filter("selected", sets_apart))
+    return F.when(F.col("selection").isin(*RANKINGS), conditions).otherwise(F.col("sheet_key"))
+
+
 def _figures(found: DataFrame) -> DataFrame:
     """Keep the groups that each request picks, or one row for a request that picks none, and word them."""
     answer, measure, selection, figures = F.col("answer"), F.col("measure"), F.col("selection"), F.col("figures")
-    keys = ["question_id", "part", "measure", "sheet_key"]
+    keys = ["question_id", "part", "measure", "arena"]
     request = Window.partitionBy(*keys)
     place_of_line = F.array_position("by", "line_of_business").cast("int") - 1
     target = target_ratio(TARGET_LOSS_RATIOS, F.coalesce(_selected("line_of_business"), F.get("items", place_of_line)))
@@ -264,7 +275,7 @@ def _figures(found: DataFrame) -> DataFrame:
         .otherwise(answer.isNotNull() & F.forall("items", lambda value: value.isNotNull()))
     )
     # One shuffle serves all the windows below.
-    by_question = found.repartition("question_id")
+    by_question = found.repartition("question_id").withColumn("arena", _arena())
     scored = by_question.withColumn("answer", figure).withColumn("eligible", eligible.eqNullSafe(True))
 
     from_below = selection.isin("lowest", F.when(measure.isin(*_HIGH_IS_GOOD), "worst").otherwise("best"))

@@ -18,6 +18,7 @@ from lossbook.functions.values import mapped
 from lossbook.language.lexicon import DRIVERS, LARGE_LOSS, PROFIT, spelling_of, words
 from lossbook.language.topics import EFFECTS
 from lossbook.operators.frames import small_frame
+from lossbook.operators.performance import YEAR
 from lossbook.operators.skew import lookup
 from lossbook.sources.workspace import materialize
 
@@ -123,7 +124,7 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _clauses(mentions: DataFrame) -> DataFrame:
     """Settle what depends on the mentions around, and gather each clause's ``mentions``.
 
-    A negation excludes the values that follow it, and a dimension has as its value whether "each" or "by" leads it.
+    A negation excludes the values that follow it, and a dimension has as its value the word that leads it, if any.
     An "and" begins a new clause if what follows has a measure and all the roles of what came before.
     """
     kind, text, role, start = map(F.col, ("kind", "text", "role", "start"))
@@ -159,12 +160,14 @@ def _clauses(mentions: DataFrame) -> DataFrame:
         .when(negated & (role == last(role, before.kind == "negation")), "excluded")
         # In "without Motor, Corporate losses", nothing tells whether the second value is kept or left out.
         .when(negated & (role != "period"), F.when(before.text.isin(*_LINKS), "excluded").otherwise("negation"))
+        .when(negated & before.text.isin(*_LINKS) & (last_selected.role != "period"), "negation")
         .when((kind == "noun") & ~before.kind.isin("value", "year").eqNullSafe(True), "stray_noun")
         .otherwise(kind),
         "value": F.when(text.isin("previous year", "prior year"), F.coalesce(year_before.cast("string"), "value"))
         .when(kind != "dimension", F.col("value"))
         .when(lead.kind == "each", "each")
-        .when(lead.text.isin("by", "per"), "by"),
+        .when(lead.text.isin("by", "per"), "by")
+        .when(lead.text.isin("across", "all"), "across"),
         "stretch": F.count_if(text == "and").over(in_order),
     }
     by_stretch = Window.partitionBy("question_id", "sentence").orderBy("stretch")
@@ -235,7 +238,7 @@ def _in_context(parts: DataFrame) -> DataFrame:
     return known.withColumns({"mentions": F.coalesce(completed, "mentions"), "adrift": adrift})
 
 
-def _pairs(field: str, values: Column) -> Column:
+def _pairs(field: str | Column, values: Column) -> Column:
     return F.transform(values, lambda value: F.struct(F.lit(field).alias("field"), value.alias("value")))
 
 
@@ -277,6 +280,14 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
         chosen = F.filter(_of_kind("dimension"), lambda one: F.lit(True) if led is None else one.value == led)
         return F.array_distinct(F.flatten(F.transform(chosen, lambda one: F.split(one.field, " "))))
 
+    def from_named_period(mention: Column) -> Column:
+        """Beside a named month or quarter, "the previous" one is counted back from that."""
+        for kind, months in {"month": 1, "quarter": 3}.items():
+            earlier = F.add_months(F.array_min(periods(kind).value).try_cast("date"), -months).cast("string")
+            is_relative = mention.text.isin(f"previous {kind}", f"prior {kind}")
+            mention = mention.withField("value", F.coalesce(F.when(is_relative, earlier), mention.value))
+        return mention
+
     def only_if(condition: Column, *names: str) -> Column:
         return F.filter(F.lit(list(names)), lambda _: condition)
 
@@ -285,16 +296,18 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
     implied = F.when(_says("comparison") & (lone_year.field == "previous"), lone_year.value.try_cast("int") + 1)
     both = F.array_compact(F.array(lone_year.value, implied.cast("string")))
     sides = F.array_distinct(F.array_compact(analyses.value))
+    # "Which broker is highest across all regions" ranks the brokers alone.
+    ranked = F.array_except(dimensions(), dimensions("across"))
     read = parts.withColumns(
         {
             "years": F.when(F.size(_of_kind("year")) == 1, both).otherwise(_of_kind("year").value),
             "named_periods": _of_kind("month", "quarter").kind,
             "selections": F.array_distinct(_of_kind(*RANKINGS, *TARGET_TESTS).kind),
-            "by": dimensions(),
+            "by": F.when(_says(*RANKINGS) & (F.size(ranked) > 0), ranked).otherwise(dimensions()),
             "wants_drivers": F.array_contains(sides, "both") | (F.size(sides) > 1),
             "wants_verdict": F.array_contains(analyses.field, PROFIT),
         }
-    )
+    ).withColumn("mentions", F.transform("mentions", from_named_period))
 
     def is_unread(mention: Column) -> Column:
         wanted = F.when(mention.field == DRIVERS, wants_drivers).otherwise(wants_verdict)
@@ -318,7 +331,8 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
     )
     # "Which region is highest per year" ranks regions within years. "Highest per region" ranks the regions.
     loosely_within = F.filter(dimensions("by"), lambda _: F.size(dimensions("by")) < F.size("by"))
-    pairs = F.concat(_pairs_of("value"), _pairs("year", whole_years), periods("quarter"), periods("month"))
+    year_field = F.when(_names_underwriting_year(), YEAR).otherwise("year")
+    pairs = F.concat(_pairs_of("value"), _pairs(year_field, whole_years), periods("quarter"), periods("month"))
     chosen = read.withColumns(
         {
             "measure": F.array_distinct(measures),
@@ -348,6 +362,16 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
     return requests.withColumn("selected", F.coalesce("selected", F.array()))
 
 
+def _names_underwriting_year() -> Column:
+    """Whether a year is called an underwriting year, so that it is not taken as the year of a loss."""
+
+    def beside_number(mention: Column, at: Column) -> Column:
+        neighbours = F.array(F.get("mentions", at - 1).text, F.get("mentions", at + 1).text)
+        return (mention.field == YEAR) & F.exists(neighbours, lambda text: text.rlike(r"^\d{4}$"))
+
+    return F.size(F.filter("mentions", beside_number)) > 0
+
+
 def _is_paired() -> Column:
     """Whether several values of two roles come by turns, as in "Motor in 2024 and Marine in 2023".
 
@@ -369,6 +393,7 @@ def _refusal() -> Column:
     fields = F.array_distinct("selected.field")
     unclear_period = (
         _says("other_period")
+        | ((named > 0) & _names_underwriting_year())
         | (F.size(F.array_intersect(fields, F.lit(list(_PERIODS)))) > 1)
         | (_says("range") & ((years != 2) | (named > 0)) & ~(F.col("wants_drivers") & (years == 0)))
         | ((named > 0) & ((years == 0) | ((named > 1) & (years > 1) & (named != years))))
@@ -382,6 +407,13 @@ def _refusal() -> Column:
         | (_says("above_target", "below_target") & ~F.array_contains(F.concat("by", fields), "line_of_business"))
     )
     one_figure = (measures == 1) & (F.size("selected") == F.size(fields)) & (by == 0)
+    # A measure that is named twice is wanted once with the selection and once without.
+    named_twice = F.size(_of_kind("measure")) > F.size(F.array_distinct(_of_kind("measure").field))
+    several_selections = (
+        _says("alternative")
+        | (_says("beside_whole") & _says("value", "dimension"))
+        | (named_twice & one_figure & _says("value", "excluded"))
+    )
     not_in_listing = ("measure", "analysis", "definition", "excluded", *RANKINGS, *TARGET_TESTS)
     return (
         F.when(_says("ambiguous"), "ambiguous_phrase")
@@ -391,7 +423,7 @@ def _refusal() -> Column:
         .when(_says("negation"), "unsupported_exclusion")
         .when(unclear_period, "unsupported_period")
         .when(unclear_selection, "unsupported_ranking")
-        .when(_says("alternative") | (_says("beside_whole") & _says("value", "dimension")), "several_selections")
+        .when(several_selections, "several_selections")
         .when(_is_paired(), "unclear_pairing")
         .when(_says("comparison") & one_figure, "nothing_to_compare")
         .when(_says("listing") & _says(*not_in_listing), "unsupported_listing")

@@ -87,6 +87,9 @@ EXPECTED = {
     "number of policies without Theft claims": "no_governed_view",
     "EP in the same quarter last year": "unknown_words",
     "EP for that region": "unknown_words",
+    "total EP and Motor EP": "several_selections",
+    "EP excluding Motor and 2023": "unsupported_exclusion",
+    "paid loss in Q1 of underwriting year 2024": "unsupported_period",
     # Clauses, rankings within groups, exclusions and the two analyses.
     "Motor EP in 2024 and Liability EP in 2023": [("Liability", "EUR 500,000"), ("Motor", "EUR 1,200")],
     "Which region has the highest EP in each underwriting year?": [
@@ -105,6 +108,16 @@ EXPECTED = {
     "Which region has the fewest policies?": [("DACH", "2")],
     "EP in 2024 versus the previous year": [(None, "EUR 3,600"), (None, "EUR 500,000")],
     "2024 loss ratio year on year": [(None, "100.0%"), (None, "25.0%")],
+    "Which line has the highest EP, Motor or Property?": [("Motor", "EUR 3,030")],
+    "Which year from 2024 to 2025 had the highest loss ratio?": [("2025", "65.6%")],
+    "Which region has the highest EP for Motor and Property?": [
+        ("Motor / UK & Ireland", "EUR 3,030"),
+        ("Property / DACH", "EUR 2,400"),
+    ],
+    "Which region has the highest EP across all lines of business?": [("DACH", "EUR 502,400")],
+    "reserves for underwriting year 2023": [("2023", "EUR 150,000")],
+    "EP in January 2025 versus the previous month": [("2024-12-01", "EUR 300"), ("2025-01-01", "EUR 200")],
+    "How many large losses were there?": [(None, "1")],
     "EP not in 2023": [(None, "EUR 5,430")],
     "loss ratio ex large losses": [(None, "49.9%")],
     "loss ratio for large losses only": [(None, "49.5%")],
