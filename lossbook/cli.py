@@ -18,7 +18,7 @@ from lossbook.governance.gold import UnknownKeysError
 from lossbook.job import all_jobs
 from lossbook.operators.metric_view import FieldNameError
 from lossbook.session import build_session
-from lossbook.sources.constraints import NullKeyError
+from lossbook.sources.constraints import ConstraintError
 from lossbook.sources.inputs import MissingColumnsError
 from lossbook.sources.workspace import freeing_scratch
 from lossbook.streaming.intake import SettingsChangedError
@@ -86,7 +86,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] |
         try:
             # Unwrapped, a job keeps its exact decimals, which read and store better than doubles.
             report = inspect.unwrap(jobs[name])(spark, data_dir, **options)
-        except (FieldNameError, MissingColumnsError, NullKeyError, SettingsChangedError, UnknownKeysError) as error:
+        except (ConstraintError, FieldNameError, MissingColumnsError, SettingsChangedError, UnknownKeysError) as error:
             raise SystemExit(f"{name}: {error}") from error
         if save_to:
             report.write.parquet(save_to)

@@ -11,7 +11,7 @@ from lossbook.governance import gold
 from lossbook.governance.keys import foreign_keys
 from lossbook.operators.frames import side_by_side, small_frame
 from lossbook.sources.catalog import Namespace
-from lossbook.sources.constraints import NullKeyError, required_columns
+from lossbook.sources.constraints import ConstraintError, Constraints
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def deliver(namespace: Namespace, delivery: Delivery, certified_by: str = gold.D
     A table keeps its comments and keys, and as much of its layout as the new columns allow.
 
     Raises:
-        NullKeyError: If a column that is declared NOT NULL has a null. Nothing has changed then.
+        ConstraintError: If a table refuses its rows, as for a null key. Nothing has changed then.
     """
     stored = namespace.edition().tables
     with namespace.replacing() as replacement:
@@ -62,9 +62,9 @@ def deliver_all(
         try:
             deliver(namespace, delivery, certified_by)
             outcome, fault = "stored", (None, None)
-        except NullKeyError as error:
+        except ConstraintError as error:
             log.error("Delivery %d is rejected: %s", number, error)
-            outcome, fault = "rejected", (error.table, error.column)
+            outcome, fault = "rejected", (error.table, error.constraint)
         for name, rows in delivery.items():
             offered, stored = _figures(namespace, name, rows)
             report.append((number, name, *offered, outcome, *stored, *fault))
@@ -88,7 +88,7 @@ def _declare(namespace: Namespace, name: str, like: DataFrame) -> None:
 
 def _figures(namespace: Namespace, name: str, offered: DataFrame) -> tuple[Sequence, Sequence]:
     properties, stored = namespace.properties(name), namespace.read_table(name)
-    keys = [F.col(key) if key in offered.columns else F.lit(None) for key in required_columns(properties)]
+    keys = [F.col(key) if key in offered.columns else F.lit(None) for key in Constraints.of(properties).not_null]
     lacks_key = F.array_contains(F.array(F.lit(False), *[key.isNull() for key in keys]), True)
     premium = F.sum("written_premium" if "written_premium" in stored.columns else F.lit(None)).cast("double")
     counts, totals, found = side_by_side(

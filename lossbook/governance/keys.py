@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from lossbook.sources.catalog import Namespace
+from lossbook.sources.constraints import Constraints, KeyRule
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,14 @@ def declare_foreign_key(namespace: Namespace, table: str, key: Key) -> None:
     namespace.set_properties(table, {f"{kind}.parent_column": key.column, **key.properties(kind)})
 
 
+def enforce_keys(namespace: Namespace, table: str, foreign: bool = True) -> None:
+    """Make every later write refuse what breaks a table's stored keys, where it would only cost the certificate."""
+    properties = namespace.properties(table)
+    own = [key for key in [primary_key(properties)] if key]
+    rules = [KeyRule(**asdict(key)) for key in (own + foreign_keys(properties) if foreign else own)]
+    namespace.constrain(table, Constraints(not_null=[key.column for key in own], keys=rules))
+
+
 def _keys(properties: Mapping[str, str], prefix: str) -> dict[str, Key]:
     parts = {}
     for name, value in sorted(properties.items()):

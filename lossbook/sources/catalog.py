@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
-from lossbook.sources.constraints import NOT_NULL, refusing_nulls, required_columns
+from lossbook.sources.constraints import Check, Constraints
 from lossbook.sources.files import full_path, stored_bytes
 from lossbook.sources.published import Edition, Layout, StoredTable
 from lossbook.sources.workspace import job_folder, setting
@@ -31,6 +31,11 @@ _SHAPE = "lossbook.shape"
 _SYSTEM_PROPERTIES = ("view.", "spark.sql.", "option.", "transient_", _SHAPE)
 
 
+def quarantine_of(table: str) -> str:
+    """The table that holds the rows which the last write of another one set aside."""
+    return f"{table}_quarantine"
+
+
 def _string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
@@ -124,13 +129,15 @@ class Namespace:
     def replacing(self, valued_at: date | None = None) -> Iterator["Replacement"]:
         """Replace the tables written within the block all together, or none if it fails or is stopped.
 
-        ``valued_at`` marks them as a whole book at that date.
+        ``valued_at`` marks them as a whole book at that date. Enforced keys are verified as the block ends, so a
+        parent and its children may be written in any order.
         """
         self.catch_up()
         replacement = Replacement(self, self.edition(), {})
         yield replacement
+        replacement.verify_keys()
         for name, stored in replacement.written.items():
-            if CERTIFIED in (stored.description or {}).get("properties", {}):
+            if CERTIFIED in stored.properties:
                 self.set_properties(name, {CERTIFIED: "false"})
         replacement.earlier.publish(self.spark, list(replacement.written.values()), valued_at)
         for stored in replacement.written.values():
@@ -161,12 +168,24 @@ class Namespace:
 
     def require_not_null(self, name: str, columns: Sequence[str]) -> None:
         """Declare that no later content of a table may have a null in these columns, whichever job writes it."""
-        declared = required_columns(self.properties(name))
-        if added := [column for column in columns if column not in declared]:
-            self.set_properties(name, {NOT_NULL: json.dumps([*declared, *added])})
-            edition = self.edition()
-            if stored := edition.tables.get(name):
-                edition.publish(self.spark, [replace(stored, description=_handed_on(self.describe_table(name)))])
+        self._declare(name, self.constraints(name).joined(Constraints(not_null=columns)))
+
+    def constraints(self, name: str) -> Constraints:
+        """What a table demands of its content."""
+        return Constraints.of(self.properties(name))
+
+    def constrain(self, name: str, added: Constraints) -> None:
+        """Declare constraints that hold for every later content of a table, whichever job writes it.
+
+        Raises:
+            ConstraintError: If they would refuse the present content. Nothing is declared then.
+        """
+        added.verify(name, self.read_table)
+        self._declare(name, self.constraints(name).joined(added))
+
+    def drop_constraints(self, name: str, *constraints: str) -> None:
+        """Withdraw some checks and enforced keys of a table, by their names."""
+        self._declare(name, self.constraints(name).without(*constraints))
 
     def write_view(self, query: str, name: str, comment: str, properties: Mapping[str, str]) -> None:
         """Create or replace a view, adding ``properties`` to those it had."""
@@ -209,6 +228,14 @@ class Namespace:
             properties=self.properties(name),
         )
 
+    def _declare(self, name: str, constraints: Constraints) -> None:
+        """Store a table's constraints in the catalog, and in the folder, where they outlive a lost catalog."""
+        if changed := dict(constraints.properties().items() - self.constraints(name).properties().items()):
+            self.set_properties(name, changed)
+            edition = self.edition()
+            if stored := edition.tables.get(name):
+                edition.publish(self.spark, [replace(stored, description=_handed_on(self.describe_table(name)))])
+
     def _serves(self, stored: StoredTable) -> bool:
         return self.has(stored.name) and _bare(self.location_of(stored.name)) == _bare(stored.path(self.location))
 
@@ -260,15 +287,47 @@ class Replacement:
     def write(self, rows: DataFrame, name: str, layout: Layout = Layout()) -> DataFrame:
         """Write a table's next data and schema beside its current ones, and return a scan of that.
 
-        The table keeps its comments and properties. The rows may be computed from its current content.
+        The table keeps its comments and properties. The rows may be computed from its current content. If its checks
+        can set rows aside, the rows are read a second time for the table :func:`quarantine_of`, which changes with it.
 
         Raises:
-            NullKeyError: At the first null in a column that the table declares NOT NULL.
+            ConstraintError: At the first row to be stored that breaks a NOT NULL or a failing check of the table.
         """
-        namespace, spark = self.namespace, self.namespace.spark
-        about = namespace.describe_table(name) if namespace.has(name) else None
-        if about and spark.catalog.getTable(namespace.qualified(name)).tableType != "EXTERNAL":
+        about = self._described(name)
+        constraints = Constraints.of(about.properties if about else {})
+        kept, set_aside = constraints.sorted_out(rows, name)
+        with constraints.refusing(kept, name) as checked:
+            scan = self._store(checked, name, layout, about, constraints.checks)
+        if set_aside is not None:
+            aside = quarantine_of(name)
+            self._store(set_aside.hint("rebalance"), aside, Layout(), self._described(aside), constraints.checks)
+        return scan
+
+    def verify_keys(self) -> None:
+        """Hold the tables, as they are about to be, against each enforced key that a written one is part of."""
+        namespace = self.namespace
+
+        def read(name: str) -> DataFrame:
+            stored = self.written.get(name)
+            return stored.read(namespace.spark, namespace.location) if stored else namespace.read_table(name)
+
+        for name, stored in {**self.earlier.tables, **self.written}.items():
+            for key in Constraints.of(stored.properties).keys:
+                if name in self.written or key.parent in self.written:
+                    key.verify(name, read)
+
+    def _described(self, name: str) -> Description | None:
+        namespace = self.namespace
+        if not namespace.has(name):
+            return None
+        if namespace.spark.catalog.getTable(namespace.qualified(name)).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing its entry would remove its data")
+        return namespace.describe_table(name)
+
+    def _store(
+        self, rows: DataFrame, name: str, layout: Layout, about: Description | None, checks: Sequence[Check]
+    ) -> DataFrame:
+        namespace, spark = self.namespace, self.namespace.spark
         rows = rows.select(*map(quoted, [*rows.drop(*layout.partition_by).columns, *layout.partition_by]))
         # A table from elsewhere may lie in the first slot.
         slot = 1 if about and name not in self.earlier.tables else self.earlier.spare_slot(name)
@@ -276,23 +335,26 @@ class Replacement:
         path, seen = stored.path(namespace.location), Observation()
         dates = [column for column, kind in rows.dtypes if kind == "date"]
         latest = [F.max(quoted(column)).cast("string").alias(f"date_{at}") for at, column in enumerate(dates)]
+        broken = [F.count_if(check.breached()).alias(f"check_{at}") for at, check in enumerate(checks)]
 
-        with refusing_nulls(rows, name, required_columns(about.properties) if about else []) as checked:
-            writer = checked.observe(seen, F.count("*").alias("rows"), *latest).write.format(layout.file_format)
-            writer = writer.partitionBy(*layout.partition_by).mode("overwrite").options(partitionOverwriteMode="static")
-            if layout.bucket_by:
-                # Spark writes buckets only into a catalog table. Dropping its entry leaves the files.
-                staging = namespace.qualified(f"{name}_staged")
-                writer = writer.bucketBy(layout.buckets, layout.bucket_by).sortBy(layout.bucket_by)
-                writer.option("path", path).saveAsTable(staging)
-                spark.sql(f"DROP TABLE {staging}")
-            else:
-                writer.save(path)
+        writer = rows.observe(seen, F.count("*").alias("rows"), *latest, *broken).write.format(layout.file_format)
+        writer = writer.partitionBy(*layout.partition_by).mode("overwrite").options(partitionOverwriteMode="static")
+        if layout.bucket_by:
+            # Spark writes buckets only into a catalog table. Dropping its entry leaves the files.
+            staging = namespace.qualified(f"{name}_staged")
+            writer = writer.bucketBy(layout.buckets, layout.bucket_by).sortBy(layout.bucket_by)
+            writer.option("path", path).saveAsTable(staging)
+            spark.sql(f"DROP TABLE {staging}")
+        else:
+            writer.save(path)
         counted = seen.get
         latest_dates = {column: counted[f"date_{at}"] for at, column in enumerate(dates)}
-        size = stored_bytes(spark, path)
-        self.written[name] = replace(stored, row_count=counted["rows"], size=size, latest_dates=latest_dates)
+        breaches = {check.name: counted[f"check_{at}"] for at, check in enumerate(checks)}
+        stored = replace(stored, row_count=counted["rows"], latest_dates=latest_dates, breaches=breaches)
+        self.written[name] = replace(stored, size=stored_bytes(spark, path))
         log.info("Wrote %s.%s: %d rows", namespace.schema, name, counted["rows"])
+        if any(breaches.values()):
+            log.warning("Rows of %s.%s break its checks: %s", namespace.schema, name, breaches)
         return stored.read(spark, namespace.location)
 
 

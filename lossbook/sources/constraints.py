@@ -1,49 +1,170 @@
-"""NOT NULL for tables whose catalog cannot enforce it.
+"""Constraints for tables whose catalog cannot enforce them.
 
-The constraint is declared once, as a property of the table. Every write then carries a check in its own plan, which
-costs no further pass over the data and cannot be outrun by an input that changes after it was inspected.
+A constraint is declared once, as a property of the table. NOT NULL and conditions on single rows then travel in the
+plan of every write, which costs no further pass over the data and cannot be outrun by an input that changes after it
+was inspected. Keys depend on other rows, so they are held against the written files before anybody can read those.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
 
-NOT_NULL = "not_null"
+# What a breach does: it aborts the write, sets its row aside, or is only counted.
+ACTIONS = FAIL, QUARANTINE, WARN = "fail", "quarantine", "warn"
+BROKEN_CHECKS = "broken_checks"
 
+_NOT_NULL, _CHECKS, _KEYS = "not_null", "checks", "enforced_keys"
 
-class NullKeyError(ValueError):
+
+class ConstraintError(ValueError):
+    """Rows break what their table declares. ``constraint`` is its name, or the column that must not be null."""
+
+    def __init__(self, table: str, constraint: str, message: str):
+        super().__init__(message)
+        self.table, self.constraint = table, constraint
+
+
+class NullKeyError(ConstraintError):
     """Rows lack a value that their table is declared to have."""
 
     def __init__(self, table: str, column: str):
-        super().__init__(f"The column {column} of {table} must not be null")
-        self.table, self.column = table, column
-
-
-def required_columns(properties: Mapping[str, str]) -> list[str]:
-    """The columns that a table's properties declare NOT NULL."""
-    return json.loads(properties.get(NOT_NULL, "[]"))
-
-
-@contextmanager
-def refusing_nulls(rows: DataFrame, table: str, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows, made to abort their write with a :class:`NullKeyError` at the first null in one of the columns."""
-    faults, present = [NullKeyError(table, name) for name in columns], {name.lower() for name in rows.columns}
-    for fault in faults:
-        if fault.column.lower() not in present:
-            raise fault
-        rows = rows.withColumn(fault.column, F.coalesce(quoted(fault.column), F.raise_error(str(fault))))
-    try:
-        yield rows
-    except (PySparkException, Py4JJavaError) as error:
-        message = str(error)
-        for fault in faults:
-            if f"[USER_RAISED_EXCEPTION] {fault}" in message:
-                raise fault from error
-        raise
+        super().__init__(table, column, f"The column {column} of {table} must not be null")
+        self.column = column
+
+
+@dataclass(frozen=True)
+class Check:
+    """A SQL condition on each row, and the ``action`` that a breach leads to. As in SQL, a null result is no breach."""
+
+    name: str
+    condition: str
+    action: str = FAIL
+
+    def __post_init__(self) -> None:
+        if self.action not in ACTIONS:
+            raise ValueError(f"The action of {self.name} must be one of {', '.join(ACTIONS)}, not {self.action}")
+
+    def breached(self) -> Column:
+        """Whether a row breaks the condition; never null."""
+        return (~F.expr(self.condition)).eqNullSafe(True)
+
+
+@dataclass(frozen=True)
+class KeyRule:
+    """A column whose values must all differ or, given a ``parent`` table, must all occur there. Nulls pass."""
+
+    name: str
+    column: str
+    parent: str | None = None
+    parent_column: str | None = None
+
+    def verify(self, table: str, read: Callable[[str], DataFrame]) -> None:
+        """Raise a :class:`ConstraintError` unless the tables that ``read`` gives keep the rule."""
+
+        def values(name: str, column: str) -> DataFrame:
+            try:
+                return read(name).select(quoted(column)).toDF("value").dropna()
+            except AnalysisException as error:
+                raise ConstraintError(table, self.name, f"{self.name} of {table} needs {name}.{column}") from error
+
+        # Both sides are reduced to their distinct values first, so a hot key reaches the join as one row.
+        held = values(table, self.column).groupBy("value").count()
+        if self.parent is None:
+            wrong, fault = held.where(F.col("count") > 1), "occur more than once"
+        else:
+            known = values(self.parent, self.parent_column or self.column).distinct()
+            wrong, fault = held.join(known, "value", "left_anti"), f"are not in {self.parent}"
+        count, example = wrong.agg(F.count("*"), F.min("value")).first()
+        if count:
+            message = f"{self.name} is broken: {count} values of {table}.{self.column} {fault}, such as {example!r}"
+            raise ConstraintError(table, self.name, message)
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """All that a table demands of its content."""
+
+    not_null: Sequence[str] = ()
+    checks: Sequence[Check] = ()
+    keys: Sequence[KeyRule] = ()
+
+    @classmethod
+    def of(cls, properties: Mapping[str, str]) -> "Constraints":
+        """Those that a table's properties declare."""
+        columns, checks, keys = (json.loads(properties.get(name, "[]")) for name in (_NOT_NULL, _CHECKS, _KEYS))
+        return cls(columns, [Check(**check) for check in checks], [KeyRule(**key) for key in keys])
+
+    def properties(self) -> dict[str, str]:
+        """The constraints as table properties."""
+        lists = {_NOT_NULL: self.not_null, _CHECKS: map(asdict, self.checks), _KEYS: map(asdict, self.keys)}
+        return {name: json.dumps(list(entries)) for name, entries in lists.items()}
+
+    def without(self, *names: str) -> "Constraints":
+        """These constraints, less the checks and keys of some names."""
+        checks, keys = ([rule for rule in rules if rule.name not in names] for rules in (self.checks, self.keys))
+        return Constraints(self.not_null, checks, keys)
+
+    def joined(self, added: "Constraints") -> "Constraints":
+        """These constraints and some others, which take the place of any with their names."""
+        kept = self.without(*[rule.name for rule in (*added.checks, *added.keys)])
+        columns = list(dict.fromkeys([*self.not_null, *added.not_null]))
+        return Constraints(columns, [*kept.checks, *added.checks], [*kept.keys, *added.keys])
+
+    def sorted_out(self, rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to store and, if any check can set rows aside, the others with all their ``broken_checks``.
+
+        Raises:
+            ConstraintError: If a condition cannot be worked out from the columns of the rows.
+        """
+        for check in self.checks:
+            try:
+                rows.select(check.breached())
+            except AnalysisException as error:
+                message = f"{check.name} of {table} does not fit the rows: {error.getMessage()}"
+                raise ConstraintError(table, check.name, message) from error
+        if not (reasons := [check.breached() for check in self.checks if check.action == QUARANTINE]):
+            return rows, None
+        set_aside = F.array_contains(F.array(*reasons), True)
+        broken = F.array_compact(F.array(*[F.when(check.breached(), check.name) for check in self.checks]))
+        return rows.where(~set_aside), rows.where(set_aside).withColumn(BROKEN_CHECKS, broken)
+
+    @contextmanager
+    def refusing(self, rows: DataFrame, table: str) -> Iterator[DataFrame]:
+        """The rows, made to abort their write with a :class:`ConstraintError` at the first that must not be stored."""
+        faults, present = [], {name.lower() for name in rows.columns}
+        for column in self.not_null:
+            faults.append(fault := NullKeyError(table, column))
+            if column.lower() not in present:
+                raise fault
+            rows = rows.withColumn(column, F.coalesce(quoted(column), F.raise_error(str(fault))))
+        # A check rides on a column. As a filter, Spark could move it below a join, onto rows that are never written.
+        carrier = rows.columns[0]
+        for check in (check for check in self.checks if check.action == FAIL):
+            faults.append(fault := ConstraintError(table, check.name, f"The check {check.name} of {table} is broken"))
+            guarded = F.when(check.breached(), F.raise_error(str(fault))).otherwise(F.col(quoted(carrier)))
+            rows = rows.withColumn(carrier, guarded)
+        try:
+            yield rows
+        except (PySparkException, Py4JJavaError) as error:
+            message = str(error)
+            for fault in faults:
+                if f"[USER_RAISED_EXCEPTION] {fault}" in message:
+                    raise fault from error
+            raise
+
+    def verify(self, table: str, read: Callable[[str], DataFrame]) -> None:
+        """Raise a :class:`ConstraintError` if a write of the table's present content would be aborted."""
+        rows, _ = self.sorted_out(read(table), table)
+        if self.not_null or any(check.action == FAIL for check in self.checks):
+            with self.refusing(rows, table) as checked:
+                checked.write.format("noop").mode("append").save()
+        for key in self.keys:
+            key.verify(table, read)

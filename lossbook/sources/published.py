@@ -39,6 +39,7 @@ class StoredTable:
     Attributes:
         latest_dates: The greatest value of each date column, as ISO text.
         description: The comments and properties that a new catalog entry starts with.
+        breaches: How many rows break each check that they were written under.
     """
 
     name: str
@@ -49,11 +50,16 @@ class StoredTable:
     size: int = 0
     latest_dates: Mapping[str, str | None] = field(default_factory=dict)
     description: Mapping | None = None
+    breaches: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def properties(self) -> Mapping[str, str]:
+        return self.description["properties"] if self.description else {}
+
     def path(self, folder: str) -> str:
         """Where the files are, within the schema's folder."""
         return join_path(folder, f"edition-{self.slot}", self.name) if self.slot else join_path(folder, self.name)
