@@ -1,6 +1,7 @@
 """A business domain: a tag that gathers assets in one place, and a report on whether to trust them."""
 
-from collections.abc import Iterable
+import functools
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from lossbook.governance.gold import ASSETS, TABLES, VIEW_TABLES, is_certified
 from lossbook.language.glossary import asset_links
 from lossbook.operators.frames import small_frame, union_all
 from lossbook.sources.catalog import Description, Namespace
+from lossbook.sources.footers import footer_extent
 from lossbook.sources.stored_views import DEFINITION_KEY
 
 DEFAULT_DOMAIN = "Insurance"
@@ -26,20 +28,21 @@ def tag_assets(namespace: Namespace, assets: Iterable[str], domain: str, owner:
 def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date) -> DataFrame:
     """For each of the book's assets in the schema: tag, size, freshness, terms, certification and comment.
 
-    Sizes and dates were counted while the tables were written. Only a table that has changed since is scanned.
+    Sizes and dates were counted while the tables were written. For a table that has changed since, or that comes
+    from elsewhere, they are taken from its footers. It is scanned only if those do not tell.
     """
 
-    def extent(name: str) -> DataFrame:
-        # A metric view has one row per row of its first table.
-        table = TABLES[VIEW_TABLES[name][0] if name in VIEW_TABLES else name]
-        if (counted := namespace.statistics(table.name)) and table.dated_by in counted.latest_dates:
-            figures = [(counted.row_count, counted.latest_dates[table.dated_by])]
-            return small_frame(namespace.spark, figures, "row_count long, latest string")
-        return namespace.read_table(table.name).agg(F.count("*"), F.max(table.dated_by)).toDF("row_count", "latest")
+    @functools.cache
+    def extent(table: str) -> DataFrame:
+        dated_by = TABLES[table].dated_by
+        if figures := _known_extent(namespace, table, dated_by):
+            return small_frame(namespace.spark, [figures], "row_count long, latest string")
+        return namespace.read_table(table).agg(F.count("*"), F.max(dated_by)).toDF("row_count", "latest")
 
     def profile(asset: Description) -> DataFrame:
         latest = F.col("latest").cast("date")
-        return extent(asset.name).select(
+        # A metric view has one row per row of its first table.
+        return extent(VIEW_TABLES.get(asset.name, [asset.name])[0]).select(
             F.lit(asset.name).alias("asset"),
             F.lit("metric_view" if DEFINITION_KEY in asset.properties else "table").alias("asset_type"),
             F.lit(asset.properties.get("domain")).cast("string").alias("domain"),
@@ -57,3 +60,12 @@ def trust_report(namespace: Namespace, glossary: DataFrame, valuation_date: date
     return profiles.join(terms, "asset", "left").select(
         *profiles.columns[:-2], or_zero("terms").alias("glossary_terms"), "certified", "documented"
     )
+
+
+def _known_extent(namespace: Namespace, table: str, dated_by: str) -> Sequence | None:
+    """A table's number of rows and latest date, if they can be had without reading its rows."""
+    if (counted := namespace.statistics(table)) and dated_by in counted.latest_dates:
+        return counted.row_count, counted.latest_dates[dated_by]
+    if (dated_by, "date") in namespace.read_table(table).dtypes and (folder := namespace.parquet_folder(table)):
+        return footer_extent(namespace.spark, folder, dated_by)
+    return None

@@ -166,6 +166,12 @@ class Namespace:
         """The folder of a table's files."""
         return unquote(self._details(name).get("Location", ""))
 
+    def parquet_folder(self, name: str) -> str | None:
+        """The folder of a table that consists of exactly the Parquet files under it, if it is such a table."""
+        details = self._details(name)
+        is_plain = details.get("Provider", "").lower() == "parquet" and "Partition Provider" not in details
+        return unquote(details["Location"]) if is_plain else None
+
     def require_not_null(self, name: str, columns: Sequence[str]) -> None:
         """Declare that no later content of a table may have a null in these columns, whichever job writes it."""
         self._declare(name, self.constraints(name).joined(Constraints(not_null=columns)))
@@ -284,12 +290,15 @@ class Replacement:
     earlier: Edition
     written: dict[str, StoredTable]
 
-    def write(self, rows: DataFrame, name: str, layout: Layout = Layout()) -> DataFrame:
+    def write(self, rows: DataFrame, name: str, layout: Layout = Layout(), amending: bool = False) -> DataFrame:
         """Write a table's next data and schema beside its current ones, and return a scan of that.
 
         The table keeps its comments and properties. The rows may be computed from its current content. If its checks
         can set rows aside, the rows are read a second time for the table :func:`quarantine_of`, which changes with it.
 
+        Args:
+            amending: Whether the rows are the current content with some changes, so that what was set aside stays so.
+
         Raises:
             ConstraintError: At the first row to be stored that breaks a NOT NULL or a failing check of the table.
         """
@@ -300,9 +309,16 @@ class Replacement:
             scan = self._store(checked, name, layout, about, constraints.checks)
         if set_aside is not None:
             aside = quarantine_of(name)
+            if amending and self.namespace.has(aside):
+                set_aside = set_aside.unionByName(self.namespace.read_table(aside), allowMissingColumns=True)
             self._store(set_aside.hint("rebalance"), aside, Layout(), self._described(aside), constraints.checks)
         return scan
 
+    def newly_set_aside(self, name: str) -> int:
+        """By how many rows a table's quarantine has grown."""
+        was, now = (tables.get(quarantine_of(name)) for tables in (self.earlier.tables, self.written))
+        return now.row_count - (was.row_count if was else 0) if now else 0
+
     def verify_keys(self) -> None:
         """Hold the tables, as they are about to be, against each enforced key that a written one is part of."""
         namespace = self.namespace
