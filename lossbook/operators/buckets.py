@@ -6,10 +6,13 @@ without regard to buckets, and only its totals or its policies, a few rows eithe
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.text import quoted
+from lossbook.functions.values import sums
 from lossbook.operators.skew import estimated_bytes, fingerprint, hot_keys, is_small, lookup
 
 BUCKET_KEY, HOT_POLICY = "policy_id", "hot_policy"
@@ -56,3 +59,19 @@ def join_parent(
     in_buckets = rows.where(~is_hot).join(parent, key, how)
     joined = in_buckets.union(rows.where(is_hot).join(F.broadcast(hot_parents), key, how))
     return joined.select(*rows.columns, *parent.drop(key).columns)
+
+
+def join_totals(parent: DataFrame, parent_key: str, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Add to each parent the sums of some columns over its rows, or nulls. Stored claims stay in their buckets."""
+    own, summed = F.col(quoted(parent_key)), F.struct(*sums(*columns))
+    if key != BUCKET_KEY or HOT_POLICY not in rows.columns:
+        totals = rows.groupBy(quoted(key)).agg(*sums(*columns)).withColumnRenamed(key, "_key")
+        return parent.join(totals, own == F.col("_key"), "left").drop("_key")
+    is_hot = F.col(HOT_POLICY).eqNullSafe(True)
+    in_buckets = rows.where(~is_hot).groupBy(key).agg(summed).toDF("_key", "_totals")
+    hot = rows.where(is_hot).groupBy(F.array(key)).agg(summed).toDF("_hot_key", "_hot_totals")
+    joined = parent.join(in_buckets, own == F.col("_key"), "left")
+    joined = joined.join(F.broadcast(hot), own == F.col("_hot_key")[0], "left")
+    # All claims of a policy are hot, or none.
+    either = F.coalesce("_totals", "_hot_totals")
+    return joined.select(*map(quoted, parent.columns), *[either[name].alias(name) for name in columns])

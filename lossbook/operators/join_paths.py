@@ -3,10 +3,13 @@
 A path goes only from child to parent, where each row meets at most one other. The way back would repeat a policy for
 each of its claims, and so would a parent whose key is not really unique. Both are refused, and so is a column that two
 equally short paths lead to. A row whose key matches nothing stays, with nulls.
+
+Measures go the other way. A child's amounts are summed per parent at every step, so they too meet a row only once.
 """
 
 import functools
-from collections.abc import Callable, Collection, Iterable, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
-from lossbook.operators.buckets import join_parent
+from lossbook.operators.buckets import join_parent, join_totals
 from lossbook.operators.metric_view import FieldNameError, MetricView, column_name, named_in
 from lossbook.operators.quality import repeated_keys
 
@@ -116,15 +119,49 @@ class KeyGraph:
             return view
         return replace(view, rows=self.reach(view.rows, start, added)).extend({name: quoted(name) for name in added})
 
+    def borrow(self, view: MetricView, start: str, lender: MetricView, child: str, names: Sequence[str]) -> MetricView:
+        """Give a view at the grain of ``start`` some measures of another, whose grain is a ``child`` at any remove.
+
+        Rows of the child that lead to no row of the view are not counted.
+
+        Raises:
+            JoinPathError: If there is no single path that keeps the number of rows, or the measures are not of sums.
+        """
+        theirs, paths = lender.definition, [path for level in self._levels(child) for to, path in level if to == start]
+        if len(paths) != 1 or child == start:
+            raise JoinPathError(f"No single way along foreign keys leads from {child} to {start}")
+        if self.repeats_rows(path := paths[0]):
+            raise JoinPathError(f"A key repeats between {child} and {start}, so rows would count twice")
+        if not theirs.additive:
+            raise JoinPathError(f"{theirs.name} declares no additive columns, so it cannot be summed to {start}")
+
+        # The two views may use one name for different columns.
+        amounts = re.compile(rf"\b({'|'.join(map(re.escape, theirs.additive))})\b", re.IGNORECASE)
+        measures = {name: amounts.sub(rf"_{child}_\1", theirs.measures[name]) for name in map(theirs.measure, names)}
+        columns = [f"_{child}_{name}" for name in theirs.additive]
+        rows = lender.rows.withColumnsRenamed(dict(zip(theirs.additive, columns)))
+        for link in path:
+            parent = view.rows if link.parent == start else self.read(link.parent)
+            rows = join_totals(parent, link.parent_column, rows, link.column, columns)
+        additive = (*view.definition.additive, *columns) if view.definition.additive else ()
+        return MetricView(replace(view.extend(measures=measures).definition, additive=additive), rows)
+
     def _search(self, start: str) -> dict[str, list[Path]]:
         """All shortest paths from a table to each column."""
-        found, visited, level = {}, set(), [(start, ())]
-        while level:
+        found = {}
+        for level in self._levels(start):
             nearest = {}
             for table, path in level:
                 for column in self.read(table).columns:
                     nearest.setdefault(column, []).append(path)
-            found, visited = nearest | found, visited | {table for table, _ in level}
+            found = nearest | found
+        return found
+
+    def _levels(self, start: str) -> Iterator[list[tuple[str, Path]]]:
+        """The tables that lie no, one, two and more keys away from a table, once for each shortest path."""
+        visited, level = set(), [(start, ())]
+        while level:
+            yield level
+            visited |= {table for table, _ in level}
             onward = [link for link in self._links if link.parent not in visited]
             level = [(link.parent, (*path, link)) for table, path in level for link in onward if link.child == table]
-        return found

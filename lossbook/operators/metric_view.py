@@ -112,6 +112,12 @@ class ViewDefinition:
         """The measure that a name or synonym means."""
         return self._resolve(name, self.measures, "measure")
 
+    def has_measure(self, name: str) -> bool:
+        """Whether a name or synonym means any of the measures."""
+        wanted = column_name(name)
+        meanings = [name, *[meant for phrase, meant in self.synonyms.items() if column_name(phrase) == wanted]]
+        return not set(map(column_name, self.measures)).isdisjoint(map(column_name, meanings))
+
     def _source_is_query(self) -> bool:
         return not re.fullmatch(r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`))*", self.source.strip())
 

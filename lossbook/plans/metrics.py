@@ -11,7 +11,7 @@ from lossbook.governance import gold
 from lossbook.governance.summaries import SummarisedView, has_summaries
 from lossbook.job import job
 from lossbook.operators import accounts
-from lossbook.operators.metric_view import MetricView, ViewDefinition
+from lossbook.operators.metric_view import FieldNameError, MetricView, ViewDefinition
 from lossbook.operators.skew import without_probing
 from lossbook.sources.inputs import SCHEMAS
 from lossbook.sources.snapshots import Snapshots
@@ -37,6 +37,26 @@ EXPOSURE_VIEW = {
     },
 }
 
+CUSTOMERS = ViewDefinition(
+    name="mv_customers",
+    comment="The insured businesses, whether or not they hold a policy.",
+    source="SELECT *, 1 AS customer_count FROM {customers}",
+    dimensions={"Industry": "industry", "Segment": "segment", "Country": "country", "Region": "region"},
+    measures={"Customer Count": "ifnull(sum(customer_count), 0)"},
+    additive=("customer_count",),
+)
+
+# A few measures of each grain.
+_MIXED_MEASURES = (
+    "Customer Count",
+    "Policy Count",
+    "Earned Premium",
+    "Loss Ratio",
+    "Case Reserves",
+    "Large Loss Count",
+    "Open Reserve Ratio",
+)
+
 
 def _query(view: MetricView, measures: Sequence[str] | None, by: Sequence[str] | None, where: str | None) -> DataFrame:
     """Query a view; ``None`` asks for all its measures or dimensions."""
@@ -114,6 +134,43 @@ def mv_claims(
     return _query_governed(_governed(book.claims_view, by, where), book, measures, by, where)
 
 
+@job
+def query_across_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] = _MIXED_MEASURES,
+    by: Sequence[str] = ("Industry", "Segment"),
+    where: str | None = None,
+    valuation_date: date = VALUATION_DATE,
+) -> DataFrame:
+    """Evaluate measures of customers, policies and claims side by side, without counting any of them twice.
+
+    Each measure comes from the coarsest view that has it. The coarsest of those views decides which rows count and
+    what ``by`` and ``where`` mean: beside premium, a claim is in its policy's line, and an orphan is left out.
+    """
+    book = Book.open(spark, data_dir, valuation_date)
+    views = {
+        "customers": CUSTOMERS.bind(spark, customers=book.customers()),
+        "policies": book.portfolio_view(),
+        "claims": book.claims_view(),
+    }
+    names, owned = [], {table: [] for table in views}
+    for asked in measures:
+        if not (table := next((table for table, view in views.items() if view.definition.has_measure(asked)), None)):
+            raise FieldNameError(f"No view has a measure {asked!r}")
+        names.append(views[table].definition.measure(asked))
+        owned[table].append(names[-1])
+    if not names:
+        raise FieldNameError("Name at least one measure")
+
+    graph, (start, *children) = gold.declared_graph(book), filter(owned.get, views)
+    view = views[start]
+    for child in children:
+        view = graph.borrow(view, start, views[child], child, owned[child])
+    return graph.extend(view, start, by, where).query(names, by, where)
+
+
 @job
 def custom_metric_view(
     spark: SparkSession,
