@@ -38,7 +38,12 @@ def deliver(namespace: Namespace, delivery: Delivery, certified_by: str = gold.D
             replacement.write(rows, name, layout)
         children = [name for name in stored if _refers_to(namespace, name, delivery)]
         gold.withdraw_certification(namespace, [*children, *gold.VIEW_TABLES])
-    gold.certify_stored(namespace, sorted({*delivery, *children}), certified_by)
+    certify_again(namespace, sorted({*delivery, *children}), certified_by)
+
+
+def certify_again(namespace: Namespace, tables: Sequence[str], certified_by: str = gold.DEFAULT_CERTIFIER) -> None:
+    """Validate tables whose content has changed, and then the metric views, if the schema has them."""
+    gold.certify_stored(namespace, tables, certified_by)
     if all(map(namespace.has, gold.VIEW_TABLES)):
         try:
             gold.define_views(namespace)

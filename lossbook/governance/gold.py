@@ -9,6 +9,7 @@ import logging
 import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -130,14 +131,18 @@ def write_book(namespace: Namespace, book: Book, targets: Targets | None, bucket
 
         def store_premiums() -> None:
             # A file of one year's policies earns in two years at most, so the largest table needs no shuffle.
-            schedule = premium_schedule(policies, book.valuation_date)
-            stored(schedule.withColumn("earned_year", F.year("earned_month")), "premiums")
+            stored(stored_premiums(policies, book.valuation_date), "premiums")
 
         policies = stored(enrich_policies(book.policies(), stored(book.customers(), "customers")), "policies")
         side_by_side(store_claims, store_premiums)
         withdraw_certification(namespace, VIEW_TABLES)
 
 
+def stored_premiums(policies: DataFrame, valuation_date: date) -> DataFrame:
+    """The premium schedule of some policies, with the year by which its table is partitioned."""
+    return premium_schedule(policies, valuation_date).withColumn("earned_year", F.year("earned_month"))
+
+
 def arranged(rows: DataFrame, name: str, buckets: int, probe: DataFrame | None = None) -> tuple[DataFrame, Layout]:
     """A table's rows as they are to be written, and as much of its declared layout as their columns allow."""
     table = TABLES.get(name)

@@ -2,13 +2,14 @@
 
 Summaries are chosen greedily by the rows that they save the expected queries (Harinarayan, Rajaraman and Ullman,
 1996). A query goes to the smallest summary that has all its dimensions. The summaries record the definition and the
-files that they were made from, and are passed over once either has changed, so an answer is never stale.
+files that they were made from, and are passed over once either has changed, so an answer is never stale. A job
+that knows which rows it changed can carry them over to the new files instead.
 """
 
 import hashlib
 import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from lossbook.operators.metric_view import MetricView, column_name, named_in
 from lossbook.operators.performance import all_groupings
 from lossbook.operators.running_measures import changed_cells, view_of_cells
 from lossbook.sources.catalog import Namespace
+from lossbook.sources.files import files_digest
 from lossbook.sources.stored_views import load_view
 
 log = logging.getLogger(__name__)
@@ -54,9 +56,8 @@ class SummarisedView:
     """A metric view in the catalog, as its tables stand now, together with those of its summaries that are current."""
 
     def __init__(self, namespace: Namespace, name: str) -> None:
-        self._namespace, self._name, self._view = namespace, name, load_view(namespace, name)
-        made_from = [self._view.definition.to_dict(), sorted(self._view.rows.inputFiles())]
-        self._source = hashlib.sha256(json.dumps(made_from).encode()).hexdigest()
+        self._namespace, self._name = namespace, name
+        self._load()
         record = json.loads(namespace.properties(name).get(_RECORD, "{}"))
         self._tables = record["tables"] if record.get("source") == self._source else {}
         if record and not self._tables:
@@ -65,20 +66,39 @@ class SummarisedView:
     def summarise(self, demand: Mapping[Collection[str], int], count: int) -> None:
         """Store the finest grain and the ``count`` best coarser ones. The facts are read once."""
         definition, asked = self._view.definition, {self._grain(names): times for names, times in demand.items()}
-        finest = self._grain(definition.dimensions)
-        grains = [frozenset(names) for names in all_groupings(sorted(finest))]
-        with self._namespace.replacing() as replacement:
-            cells = replacement.write(changed_cells(definition, self._view.rows), self._table(finest))
+        grains = [frozenset(names) for names in all_groupings(sorted(self._finest))]
+
+        def best(cells: DataFrame) -> list[Grain]:
             # The estimates only steer the choice.
             estimates = cells.agg(*[F.approx_count_distinct(F.struct(F.lit(0), *grain)) for grain in grains]).first()
-            chosen = choose_grains(dict(zip(grains, estimates)), asked, count)
-            for grain in chosen:
-                coarser = cells.groupBy(*sorted(grain)).agg(*sums(*definition.additive))
-                replacement.write(coarser, self._table(grain))
-        sizes = {name: stored.row_count for name, stored in replacement.written.items()}
-        self._tables = {self._table(grain): [sizes[self._table(grain)], sorted(grain)] for grain in [finest, *chosen]}
-        record = json.dumps({"source": self._source, "tables": self._tables})
-        self._namespace.set_properties(self._name, {_RECORD: record})
+            return choose_grains(dict(zip(grains, estimates)), asked, count)
+
+        self._store(changed_cells(definition, self._view.rows), best)
+
+    @property
+    def is_summarised(self) -> bool:
+        """Whether there are current summaries."""
+        return bool(self._tables)
+
+    def follow(self, added: DataFrame, retracted: DataFrame) -> None:
+        """Carry the summaries over a change of the tables since this view was opened, without reading those.
+
+        ``added`` and ``retracted`` are source rows of the view, and must be the whole change. If the view has been
+        defined differently meanwhile, the summaries are renewed instead.
+        """
+        definition = self._view.definition
+        if load_view(self._namespace, self._name).definition != definition:
+            self.renew()
+        elif self.is_summarised:
+            self._load()
+            cells = self._namespace.read_table(self._table(self._finest))
+            self._store(changed_cells(definition, added, retracted, cells), lambda _: self._coarser())
+
+    def renew(self) -> None:
+        """Work the same summaries out from the tables, which have changed since this view was opened."""
+        if self.is_summarised:
+            self._load()
+            self._store(changed_cells(self._view.definition, self._view.rows), lambda _: self._coarser())
 
     def route(self, dimensions: Collection[str]) -> str:
         """The smallest current summary that has some dimensions, or else the view itself."""
@@ -99,6 +119,28 @@ class SummarisedView:
         """The result of :meth:`MetricView.query`, from wherever it costs least."""
         return (self.summary_for(by, where) or self._view).query(measures, by, where)
 
+    def _load(self) -> None:
+        self._view = load_view(self._namespace, self._name)
+        self._finest = self._grain(self._view.definition.dimensions)
+        made_from = [self._view.definition.to_dict(), files_digest(self._view.rows)]
+        self._source = hashlib.sha256(json.dumps(made_from).encode()).hexdigest()
+
+    def _coarser(self) -> list[Grain]:
+        return [frozenset(grain) for _, grain in self._tables.values() if frozenset(grain) < self._finest]
+
+    def _store(self, finest: DataFrame, choose: Callable[[DataFrame], list[Grain]]) -> None:
+        """Store the cells of the finest grain, and their sums at the grains that are chosen from them."""
+        with self._namespace.replacing() as replacement:
+            cells = replacement.write(finest, self._table(self._finest))
+            grains = [self._finest, *choose(cells)]
+            for grain in grains[1:]:
+                coarser = cells.groupBy(*sorted(grain)).agg(*sums(*self._view.definition.additive))
+                replacement.write(coarser, self._table(grain))
+        sizes = {name: stored.row_count for name, stored in replacement.written.items()}
+        self._tables = {self._table(grain): [sizes[self._table(grain)], sorted(grain)] for grain in grains}
+        record = json.dumps({"source": self._source, "tables": self._tables})
+        self._namespace.set_properties(self._name, {_RECORD: record})
+
     def _grain(self, names: Collection[str]) -> Grain:
         return frozenset(column_name(self._view.definition.dimension(name)) for name in names)
 

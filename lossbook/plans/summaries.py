@@ -1,5 +1,6 @@
 """Jobs that store aggregates of the book, and answer from them instead of from its facts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 from lossbook.basis import VALUATION_DATE
 from lossbook.functions.dates import utc_date
 from lossbook.governance import gold
+from lossbook.governance.amendments import amend_policies
+from lossbook.governance.progress import Progress
 from lossbook.governance.summaries import SummarisedView
 from lossbook.job import job
 from lossbook.language import vocabulary
+from lossbook.operators import feed
 from lossbook.operators.distinct_counts import DistinctCells, count_distinct
 from lossbook.operators.frames import union_all
 from lossbook.operators.metric_view import column_name
 from lossbook.operators.views import PORTFOLIO
 from lossbook.plans.publishing import open_book
-from lossbook.sources.inputs import read_input
+from lossbook.sources.inputs import input_schema, read_input
 from lossbook.sources.snapshots import Snapshots
-from lossbook.sources.workspace import job_folder
+from lossbook.sources.workspace import job_folder, report_errors
 
 
 @job
@@ -62,6 +66,38 @@ def summarise_for_demand(
     return union_all([*map(answered, demand), columns]).select("grain", "request_count", "served_by", *columns.columns)
 
 
+@job
+def amend_stored_book(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] = ("Policy Count", "Claim Count", "Earned Premium", "Incurred Loss", "Loss Ratio"),
+    by: Sequence[str] = ("Line of Business", "Region", "Underwriting Year"),
+    schema: str | None = None,
+    location: str | None = None,
+    valuation_date: date = VALUATION_DATE,
+    certified_by: str = gold.DEFAULT_CERTIFIER,
+) -> DataFrame:
+    """Apply the policy feed to the stored book and to its summaries, without a rebuild, and report from those.
+
+    The folder needs only a ``policy_feed``, unless the schema holds no book yet; then its book is stored first, at
+    ``valuation_date``. Messages that have been applied, or overtaken by one that has, change nothing.
+    """
+    namespace = open_book(spark, data_dir, schema, location, valuation_date)
+    if not namespace.has(PORTFOLIO.name):
+        gold.define_views(namespace)
+    if not (opening := SummarisedView(namespace, PORTFOLIO.name)).is_summarised:
+        opening.summarise({tuple(by): 1}, count=1)
+
+    typed = feed.typed_ingest(read_input(spark, data_dir, "policy_feed"), input_schema("policies"))
+    messages = feed.screen_for_merge(typed)
+    unusable = feed.quarantined(messages).select("original.*", "problem").distinct()
+    report_errors(unusable, namespace.location, "quarantined_messages")
+    Progress(namespace).rewind()
+    amend_policies(namespace, feed.accepted(messages), certified_by)
+    return SummarisedView(namespace, PORTFOLIO.name).query(measures, by)
+
+
 @job
 def count_active_policies(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Count exactly how many policies had ledger activity per month, quarter and year and overall, from stored sets.

@@ -1,11 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MARKER_BYTES = 8
 
@@ -87,3 +88,8 @@ def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
     file_system, location = _locate(spark, path)
     content = file_system.getContentSummary(location)
     return path, file_system.getFileStatus(location).getModificationTime(), content.getFileCount(), content.getLength()
+
+
+def files_digest(rows: DataFrame) -> str:
+    """A digest of which files some rows are read from. Spark never writes two files under the same name."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
