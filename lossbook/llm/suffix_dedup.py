@@ -23,12 +23,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import binary_column, bounds_of, bytes_of, fixed_random, list_column, ranges, run_bounds, sums
 from lossbook.llm.collection_bwt import LONGEST_STRING, SYMBOL_BYTES, Collection
-from lossbook.llm.tasks import map_batches, map_groups, map_texts, text_slices, texts_of
+from lossbook.llm.tasks import map_batches, map_groups, map_texts, text_slices, texts_of, unused_name
 from lossbook.operators.skew import lookup
 from lossbook.sources.workspace import materialize, materialize_steps
 
@@ -45,6 +45,8 @@ _BYTE_HASHES = fixed_random(256, seed=12).astype(np.uint32)
 _MULTIPLIER = 0x9E3779B1
 # A collection is one large row, so a row group must end after a few of them.
 _COLLECTION_FILES = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+# Over bytes read as Latin-1: the tail of a character at the start, or the unfinished head of one at the end.
+_BROKEN_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, rounds_per_pass: int = 32, crowd: int = 1024) -> DataFrame:
@@ -62,25 +64,35 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, rounds_per_pass: int =
         ``doc_id``, ``n_bytes``, the maximal ``removed_spans`` (``start`` and exclusive ``end``, in bytes) and
         the bytes that are ``kept``. A span may begin or end inside a character.
     """
-    if not 2 * SYMBOL_BYTES <= min_bytes <= LONGEST_STRING // 2:
-        raise ValueError(f"min_bytes must lie between {2 * SYMBOL_BYTES} and {LONGEST_STRING // 2}")
-    texts = texts_of(docs).select(
-        "doc_id",
-        F.coalesce("doc_id", F.lit(0)).alias("text_key"),
-        F.xxhash64("doc_id", "text").alias("text_digest"),
-        F.make_valid_utf8("text").cast("binary").alias("text"),
-    )
-    search = _Search(min_bytes, rounds_per_pass, crowd)
-
-    def spans_per_text() -> DataFrame:
-        spans = search.repeated_spans(texts.drop("doc_id"))
-        return spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    marked = texts.join(materialize_steps(docs.sparkSession, spans_per_text), list(_TEXT), "left")
+    marked = _Search(min_bytes, rounds_per_pass, crowd).with_spans(texts_of(docs))
     schema = "doc_id long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
     return map_texts(marked, _without_spans, schema)
 
 
+def without_repeats(docs: DataFrame, min_bytes: int = 400, rounds_per_pass: int = 32, crowd: int = 1024) -> DataFrame:
+    """The documents with all their rows and columns, and in ``text`` what :func:`remove_repeats` keeps of it.
+
+    A character goes whole if any of its bytes is removed, so texts stay valid and no character is made up from the
+    parts of two. A null text stays null, one that is all repeats becomes empty, and no rows give no rows.
+    """
+    holder = unused_name(docs, "row")
+    others = docs.withColumn(holder, F.struct("*").withField("text", F.col("text").isNotNull()))
+    marked = _Search(min_bytes, rounds_per_pass, crowd).with_spans(texts_of(others, F.col(holder).alias("row")))
+    text = F.when(F.col("row.text"), _characters_outside(F.col("text"), F.col("spans")))
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _characters_outside(content: Column, spans: Column) -> Column:
+    def gap(start: Column, end: Column) -> Column:
+        return F.regexp_replace(F.decode(content.substr(start + 1, end - start), "ISO-8859-1"), _BROKEN_CHARACTER, "")
+
+    # Where spans overlap, a gap ends before it starts, and is empty.
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    ends = F.array_append(F.sort_array(spans["start"]), F.length(content))
+    kept = F.encode(F.array_join(F.zip_with(starts, ends, gap), ""), "ISO-8859-1")
+    return F.coalesce(kept, content).cast("string")
+
+
 def anchors(content: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
     """For each window of the content, where its first stretch with the least hash begins.
 
@@ -103,6 +115,21 @@ class _Search:
     rounds_per_pass: int
     crowd: int
 
+    def __post_init__(self) -> None:
+        if not 2 * SYMBOL_BYTES <= self.window <= LONGEST_STRING // 2:
+            raise ValueError(f"min_bytes must lie between {2 * SYMBOL_BYTES} and {LONGEST_STRING // 2}")
+
+    def with_spans(self, docs: DataFrame) -> DataFrame:
+        """Turn ``text`` into bytes, and add the ``spans`` that cover its repeats; null if it has none."""
+        keys = {"text_key": F.coalesce("doc_id", F.lit(0)), "text_digest": F.xxhash64("doc_id", "text")}
+        texts = docs.withColumns({**keys, "text": F.make_valid_utf8("text").cast("binary")})
+
+        def spans_per_text() -> DataFrame:
+            spans = self.repeated_spans(texts.select(*_TEXT, "text"))
+            return spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+        return texts.join(materialize_steps(docs.sparkSession, spans_per_text), list(_TEXT), "left")
+
     def repeated_spans(self, texts: DataFrame, depth: int = 0) -> DataFrame:
         """The ``start`` and ``end`` of stretches of each text that together cover its repeated windows."""
         pieces = materialize(map_batches(texts, lambda batches: self._cut(batches, depth), _PIECES))

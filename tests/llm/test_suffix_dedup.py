@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lossbook.llm import queries
 from lossbook.llm.arrays import bounds_of
 from lossbook.llm.collection_bwt import Collection
-from lossbook.llm.suffix_dedup import anchors, remove_repeats
+from lossbook.llm.suffix_dedup import anchors, remove_repeats, without_repeats
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 SYMBOLS = st.sampled_from([b"aaaaaaaa", b"aaaaaaab", b"aaabaaaa", b"baaaaaaa", b"\0" * 8])
@@ -107,6 +107,24 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
         remove_repeats(corpus(spark, []), min_bytes=8)
 
 
+def test_cleaned_texts_lose_whole_characters_and_keep_their_other_columns(spark):
+    chance = random.Random(3)
+    one, two = prose(chance, 20), prose(chance, 20, "cc")
+    # The characters before a passage end in the same bytes, and those after it begin with the same.
+    texts = [f"aé{one}漢 mid ö{two}😀z", f"bĩ{one}漣 half Ķ{two}😁y", one[5:60] + two, *ODD_TEXTS]
+
+    def cleaned(text: str, spans: list[tuple[int, int]]) -> str:
+        edges = itertools.pairwise(bounds_of([len(letter.encode()) for letter in text]))
+        outside = [all(stop <= start or end <= first for start, end in spans) for first, stop in edges]
+        return "".join(itertools.compress(text, outside))
+
+    docs = corpus(spark, enumerate(texts)).withColumns({name: F.lit(1) for name in ("row", "spans", "a.b")})
+    found = without_repeats(docs, min_bytes=40)
+    expected = [text and cleaned(text, spans) for text, (spans, _) in zip(texts, brute_force(texts, 40))]
+    assert found.columns == docs.columns and expected[:2] == ["a mid z", "b half y"]
+    assert sorted(found.collect()) == [(key, text, 1, 1, 1) for key, text in enumerate(expected)]
+
+
 def test_the_sample_loses_what_counting_every_window_removes(spark, sample_dir):
     docs = sorted(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     expected = [
