@@ -56,19 +56,47 @@ def audit_sources(docs: DataFrame, top_terms: int = 200, least_docs: int = 3, bl
         divergence from it summed over all kept terms. Part ``term`` has the first ``top_terms`` terms that the group
         uses at a higher rate than its language, with their divergence from that.
     """
+    return _audit(*_counts_and_groups(docs), top_terms, least_docs, block_sources)
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Per ``lang``, ``source`` and ``term``, its ``count`` and the number of ``docs`` that have it.
+
+    Every group also has a row with a null term. Rare terms are all kept, since later documents may make them count.
+    Odd rows are read as :func:`audit_sources` reads them.
+    """
+    partial, groups = _counts_and_groups(docs)
+    return union_all([partial.groupBy(*GROUP, "term").agg(*sums("count", "docs")), groups])
+
+
+def audit_counts(counts: DataFrame, top_terms: int = 200, least_docs: int = 3, block_sources: int = 64) -> DataFrame:
+    """The result of :func:`audit_sources` from the stacked :func:`term_counts` of a corpus's parts.
+
+    A growing corpus is so read only once, and filtering the counts shows the audit as it would be without a source.
+    """
+    is_term = F.col("term").isNotNull()
+    return _audit(counts.where(is_term), counts.where(~is_term).select(*GROUP), top_terms, least_docs, block_sources)
+
+
+def _counts_and_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts that have only been summed within tasks, and all groups, with or without terms."""
     texts = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*GROUP, "text")])
+    partial = map_batches(texts, _count_terms, "lang string, source string, term string, count long, docs long")
+    return partial, texts.select(*GROUP).distinct()
+
 
+def _audit(partial: DataFrame, occurring: DataFrame, top_terms: int, least_docs: int, block_sources: int) -> DataFrame:
     def ranked(part: str, values: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
         return values.select(*GROUP, F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
 
     def both_parts() -> DataFrame:
-        counts = materialize(_kept_counts(texts, least_docs))
-        groups, languages = _totals(texts, counts)
+        counts = materialize(_kept_counts(partial, least_docs))
+        groups, languages = _totals(occurring, counts)
         terms = ranked("term", _overuse(_merged_skybands(counts, top_terms), groups)).where(F.col("rank") <= top_terms)
         return materialize(terms).union(ranked("pair", _between_sources(counts, groups, languages, block_sources)))
 
-    return materialize_steps(docs.sparkSession, both_parts)
+    return materialize_steps(partial.sparkSession, both_parts)
 
 
 class Skyband:
@@ -108,9 +136,8 @@ def rates(counts: np.ndarray, denominators: np.ndarray) -> np.ndarray:
     return 1 + whole
 
 
-def _kept_counts(texts: DataFrame, least_docs: int) -> DataFrame:
+def _kept_counts(partial: DataFrame, least_docs: int) -> DataFrame:
     """Each kept term's ``count`` in every group that has it, and its ``lang_count``. One of its rows is ``first``."""
-    partial = map_batches(texts, _count_terms, "lang string, source string, term string, count long, docs long")
     # One shuffle serves both the sums and the window.
     per_group = partial.repartition("term", "lang").groupBy("term", *GROUP).agg(*sums("count", "docs"))
     same_term = Window.partitionBy("term", "lang")
@@ -160,10 +187,10 @@ def _group_numbers(batch: pa.RecordBatch) -> np.ndarray:
     return lang * len(batch) + source
 
 
-def _totals(texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _totals(occurring: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every group with the denominators of its own and its language's rates, and every language with its sizes."""
     tallies = F.sum("count").alias("size"), F.count_if("first").alias("terms"), F.count("*").alias("entries")
-    with_termless = union_all([counts.groupBy(*GROUP).agg(*tallies), texts.select(*GROUP).distinct()]).fillna(0)
+    with_termless = union_all([counts.groupBy(*GROUP).agg(*tallies), occurring]).fillna(0)
     groups = materialize(with_termless.groupBy(*GROUP).agg(*sums("size", "terms", "entries")))
     languages = groups.groupBy("lang").agg(*sums("size", "terms", "entries"), F.count("*").alias("sources"))
     languages = materialize(languages.withColumn("number", F.monotonically_increasing_id()))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lossbook.llm import queries, source_audit
-from lossbook.llm.source_audit import Skyband, audit_sources, rates
+from lossbook.llm.source_audit import Skyband, audit_counts, audit_sources, rates, term_counts
 from lossbook.operators.frames import small_frame
 from tests.llm.corpora import ODD_TEXTS, by_sql
 from tests.support import assert_same_rows
@@ -77,6 +77,17 @@ def test_ties_odd_rows_and_many_sources_give_the_exact_ranking(spark, at_scale,
     assert sorted(audit_sources(docs, top_terms=3, block_sources=4).collect()) == brute_force(rows, 3)
 
 
+def test_the_stored_counts_of_parts_give_the_audit_of_the_whole(spark, tmp_path):
+    # "late" reaches three documents only over both parts.
+    first = [("aa", "web", "ka ka to late"), ("aa", "news", "ka to to"), ("aa", None, None), ("aa", "spam", "ka " * 9)]
+    second = [("aa", "web", "Late ka"), ("aa", "books", "to LATE late rare"), (None, "web", "42")]
+    for part in (first, second, []):
+        term_counts(documents(spark, part)).write.mode("append").parquet(str(tmp_path / "counts"))
+    found = audit_counts(spark.read.parquet(str(tmp_path / "counts")).where("source != 'spam'")).collect()
+    assert sorted(found) == brute_force(first[:-1] + second, 200)
+    assert "late" in {row.item for row in found}
+
+
 def test_no_rows_give_no_rows(spark):
     found = audit_sources(documents(spark, []))
     assert found.isEmpty() and found.columns == ["lang", "source", "part", "item", "value", "rank"]
