@@ -16,16 +16,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import bounds_of, list_column, lists_of, owners, positions, ranges, run_bounds
 from lossbook.llm.tasks import map_batches
 from lossbook.llm.vector_tiles import is_finite_vector
 from lossbook.operators.frames import union_all
+from lossbook.operators.skew import lookup
 from lossbook.sources.workspace import materialize, materialize_steps
 
 PANEL_ANCHORS = 16_384
+SEGMENT_LENGTHS = (32, 8, 2)
 
 _BLOCK_ANCHORS = 256
 _TILE_ROWS = 1024
@@ -46,7 +48,7 @@ def mine_hard_negatives(
     positives: int = 5,
     negatives: int = 10,
     band_percent: tuple[int, int] = (30, 90),
-    segment_lengths: Sequence[int] = (32, 8, 2),
+    segment_lengths: Sequence[int] = SEGMENT_LENGTHS,
 ) -> DataFrame:
     """For each anchor and each of its best positives, the best rows of other labels that score within a band of it.
 
@@ -69,12 +71,46 @@ def mine_hard_negatives(
         OverflowError: If vectors are so long that a score might not fit in 64 bits.
     """
 
-    def share(percent: int) -> Column:
-        return F.col("score").cast("decimal(19, 0)") * percent / 100
-
     def mine() -> DataFrame:
-        table = materialize(summarised(rows, segment_lengths))
-        anchors = table.where(is_anchor)
+        index = SegmentIndex(materialize(summarised(rows, segment_lengths)))
+        return index.mine(is_anchor, positives, negatives, band_percent)
+
+    return materialize_steps(rows.sparkSession, mine)
+
+
+class SegmentIndex(NamedTuple):
+    """Vectors that are stored with their segment summaries, to be mined for any anchors and bands."""
+
+    table: DataFrame
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, segment_lengths: Sequence[int] = SEGMENT_LENGTHS) -> "SegmentIndex":
+        """Store the rows that take part in :func:`mine_hard_negatives` in a new folder."""
+        summarised(rows, segment_lengths).write.parquet(path)
+        return cls.open(rows.sparkSession, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "SegmentIndex":
+        """The index that :meth:`write` stored in a folder."""
+        return cls(spark.read.parquet(path))
+
+    def triplets(self, mined: DataFrame) -> DataFrame:
+        """Add the vectors ``anchor``, ``positive`` and ``negative`` to mined rows, splitting any hot id."""
+        rows = mined = materialize(mined)
+        for role, varying in (("anchor", "negative"), ("positive", "anchor"), ("negative", "anchor")):
+            vectors = self.table.select("vec_id", "embedding").toDF(f"{role}_id", role)
+            rows = lookup(rows, vectors, f"{role}_id", spread_by=f"{varying}_id", probe=mined)
+        return rows
+
+    def mine(
+        self, is_anchor: Column, positives: int = 5, negatives: int = 10, band_percent: tuple[int, int] = (30, 90)
+    ) -> DataFrame:
+        """The result of :func:`mine_hard_negatives` over the stored rows."""
+
+        def share(percent: int) -> Column:
+            return F.col("score").cast("decimal(19, 0)") * percent / 100
+
+        table, anchors = self.table, self.table.where(is_anchor)
         size, anchor_count, longest = table.agg(F.count("*"), F.count_if(is_anchor), F.max("norm")).first()
         if (longest or 0) ** 2 >= _LARGEST_SCORE:
             raise OverflowError(f"A vector of length {longest:.3g} is too long to be scored in 64 bits")
@@ -95,8 +131,6 @@ def mine_hard_negatives(
             F.col("score").alias("negative_score"),
         )
 
-    return materialize_steps(rows.sparkSession, mine)
-
 
 def summarised(rows: DataFrame, segment_lengths: Sequence[int]) -> DataFrame:
     """The rows that take part, with their ``norm`` and one column of :func:`summaries` per segment length."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.llm import hard_negatives, queries
-from lossbook.llm.hard_negatives import Tile, mine_hard_negatives, summarised
+from lossbook.llm.hard_negatives import SegmentIndex, Tile, mine_hard_negatives, summarised
 from lossbook.operators.frames import small_frame
 from tests.llm.corpora import by_sql
 from tests.support import assert_same_rows
@@ -73,6 +73,16 @@ def test_odd_rows_the_ends_of_the_band_and_scores_beyond_doubles(spark):
     assert [row.negative_score for row in found if row.positive_id == 1] == [9, 8, 7, 6, 5, 4, 3]
 
 
+def test_a_stored_index_is_mined_for_other_anchors_and_gives_whole_triplets(spark, at_scale, tmp_path):
+    matrix = smooth(200).tolist()
+    rows = [(key, key % 3, vector) for key, vector in enumerate(matrix)]
+    SegmentIndex.write(vectors(spark, [*rows, rows[0], (500, None, [1])]), str(tmp_path / "index"), (16, 4))
+    index = SegmentIndex.open(spark, str(tmp_path / "index"))
+    assert sorted(index.mine(F.col("vec_id") % 70 == 0).collect()) == brute_force(rows, 70)
+    expected = [(*row, matrix[row[0]], matrix[row[1]], matrix[row[3]]) for row in brute_force(rows, 50)]
+    assert sorted(index.triplets(index.mine(F.col("vec_id") % 50 == 0)).collect()) == expected
+
+
 def test_no_rows_give_no_rows_and_overflow_is_refused(spark):
     assert mine_hard_negatives(vectors(spark, []), F.lit(True)).isEmpty()
     with pytest.raises(OverflowError):
