@@ -6,7 +6,8 @@ a band, neither too low to teach anything nor so high that it may be mislabelled
 pairs out. Segments are refined from long to short, and only the pairs that are left are scored exactly.
 
 Anchors are dealt into panels and all rows into lanes. A task holds one panel and streams one lane past it, so memory
-is fixed, nothing is broadcast, and only the best of a lane leave their task.
+is fixed, nothing is broadcast, and only the best of a lane leave their task. In the search for positives both come in
+order of label, so anchors pass over the rows of other labels without any arithmetic.
 """
 
 import itertools
@@ -31,7 +32,7 @@ SEGMENT_LENGTHS = (32, 8, 2)
 
 _BLOCK_ANCHORS = 256
 _TILE_ROWS = 1024
-# The first tile of a lane is small, because little can be ruled out before the bands are full.
+# Anchors meet only a few rows at first, because little can be ruled out before the bands are full.
 _FIRST_TILE_ROWS = 64
 _PAIRS_AT_ONCE = 8192
 _LONGEST_LANE = 1 << 22
@@ -172,6 +173,10 @@ class Tile(NamedTuple):
         levels = [_matrix(rows[name]) for name in rows.schema.names if name.startswith("level_")]
         return cls(*[rows[name].to_numpy() for name in ("vec_id", "label", "norm")], _matrix(rows["embedding"]), levels)
 
+    def part(self, rows: slice) -> "Tile":
+        """Some consecutive rows."""
+        return Tile(*[field[rows] for field in self[:-1]], [level[rows] for level in self.levels])
+
     def within_reach(self, other: "Tile", alive: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
         """Narrow a mask of pairs to those whose bounds meet each own row's band at every level."""
         for own, theirs in zip(self.levels, other.levels):
@@ -227,7 +232,7 @@ class _Layout(NamedTuple):
         offered = self.table.withColumn("task", F.explode(F.sequence(lane, F.lit(panels * lanes - 1), F.lit(lanes))))
         # Spark would merge partitions of few bytes but much work, were they dealt by a hash.
         dealt = union_all([asking, offered]).repartitionById(panels * lanes, "task")
-        in_order = dealt.sortWithinPartitions(F.col("bands").isNull(), "vec_id")
+        in_order = dealt.sortWithinPartitions(F.col("bands").isNull(), *(["label"] if same_label else []), "vec_id")
         schema = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
         best = map_batches(in_order, lambda batches: _search_lane(batches, k, same_label), schema)
         rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id"))
@@ -235,15 +240,14 @@ class _Layout(NamedTuple):
 
 
 def _search_lane(batches: Iterator[pa.RecordBatch], k: int, same_label: bool) -> Iterator[Sequence]:
-    """The anchors of a task come first, and then its lane in order of id."""
-    blocks, size = [], _FIRST_TILE_ROWS
+    """The anchors of a task come first, and then its lane, with the rows that compete in order of id."""
+    blocks = []
     for batch in batches:
         asking = len(batch) - batch["bands"].null_count
         for first, stop in itertools.pairwise([*range(0, asking, _BLOCK_ANCHORS), asking]):
             blocks.append(_Block(batch.slice(first, stop - first), k))
-        offered = batch.slice(asking)
-        while len(offered):
-            tile, offered, size = Tile.of(offered.slice(0, size)), offered.slice(size), min(4 * size, _TILE_ROWS)
+        for first in range(asking, len(batch), _TILE_ROWS):
+            tile = Tile.of(batch.slice(first, _TILE_ROWS))
             for block in blocks:
                 block.meet(tile, same_label)
     return (block.found() for block in blocks)
@@ -256,9 +260,21 @@ class _Block:
         self._anchors, self._k = Tile.of(rows), k
         *self._positives, least, self._greatest = (field.to_numpy() for field in rows["bands"].flatten().flatten())
         self._least, self._bounds = least.copy(), bounds_of(rows["bands"].value_lengths().to_numpy())
-        self._best = np.zeros((3, 0), np.int64)
+        self._best, self._step = np.zeros((3, 0), np.int64), _FIRST_TILE_ROWS
 
     def meet(self, tile: Tile, same_label: bool) -> None:
+        first, stop, labels = 0, len(tile.ids), self._anchors.labels
+        if same_label:
+            first, stop = tile.labels.searchsorted(labels[0]), tile.labels.searchsorted(labels[-1], "right")
+        while first < stop:
+            self._score(tile.part(slice(first, min(first + self._step, stop))), same_label)
+            first, self._step = first + self._step, min(4 * self._step, _TILE_ROWS)
+
+    def found(self) -> Sequence:
+        band, ids, scores = self._best
+        return self._anchors.ids[owners(self._bounds)[band]], *[field[band] for field in self._positives], ids, scores
+
+    def _score(self, tile: Tile, same_label: bool) -> None:
         anchors, firsts = self._anchors, self._bounds[:-1]
         least, greatest = np.minimum.reduceat(self._least, firsts), np.maximum.reduceat(self._greatest, firsts)
         eligible = ((anchors.labels[:, None] == tile.labels) == same_label) & (anchors.ids[:, None] != tile.ids)
@@ -270,10 +286,6 @@ class _Block:
         inside = (scores[pair] >= self._least[band]) & (scores[pair] <= self._greatest[band])
         self._keep_best(np.stack([band, tile.ids[row[pair]], scores[pair]])[:, inside])
 
-    def found(self) -> Sequence:
-        band, ids, scores = self._best
-        return self._anchors.ids[owners(self._bounds)[band]], *[field[band] for field in self._positives], ids, scores
-
     def _keep_best(self, offers: np.ndarray) -> None:
         band, ids, scores = merged = np.hstack([self._best, offers])
         order = np.lexsort((ids, -scores, band))

@@ -39,6 +39,13 @@ def test_panels_and_lanes_give_the_result_of_scoring_all_pairs(spark, monkeypatc
     assert sorted(found.collect()) == brute_force(rows, 200)
 
 
+def test_anchors_that_pass_over_other_labels_lose_no_positive(spark):
+    # Several blocks of anchors, one label with a third of the rows, and many with a few that straddle tiles.
+    matrix = np.random.default_rng(2).integers(-3, 4, (1300, 3)).tolist()
+    rows = [(key, key % 3 and key * 7 % 211 - 100, vector) for key, vector in enumerate(matrix)]
+    assert sorted(mine_hard_negatives(vectors(spark, rows), F.col("vec_id") % 2 == 0).collect()) == brute_force(rows, 2)
+
+
 def test_bounds_rule_out_most_pairs_on_both_sides_but_none_in_the_band(spark):
     matrix = smooth(600)
     rows = summarised(vectors(spark, [(key, 0, vector) for key, vector in enumerate(matrix.tolist())]), (32, 8, 2))
