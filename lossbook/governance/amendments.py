@@ -52,7 +52,7 @@ def amend_policies(namespace: Namespace, messages: DataFrame, certified_by: str
 
     touched = changes.select(BUCKET_KEY)
     before = {name: materialize(_rows_of(stored[name], touched, "left_semi")) for name in ("policies", "claims")}
-    after = _amended(changes, stored["customers"], before["claims"], edition.valued_at)
+    after = _amended(namespace, changes, before["claims"], edition.valued_at)
     summaries = {name: SummarisedView(namespace, name) for name in gold.VIEW_TABLES if has_summaries(namespace, name)}
     with namespace.replacing() as replacement:
 
@@ -88,14 +88,15 @@ def _rows_of(stored: DataFrame, policies: DataFrame, how: str) -> DataFrame:
     return stored.join(policies, BUCKET_KEY, how)
 
 
-def _amended(changes: DataFrame, customers: DataFrame, claims: DataFrame, valued_at: date) -> Tables:
-    """What the book is to hold for the changed policies."""
+def _amended(namespace: Namespace, changes: DataFrame, claims: DataFrame, valued_at: date) -> Tables:
+    """What the book is offered for the changed policies. One that will be set aside counts as voided."""
     terms = changes.where(~F.col("voided")).select(*input_schema("policies").names)
-    policies = materialize(enrich_policies(value_policies(terms, valued_at), customers))
+    policies = materialize(enrich_policies(value_policies(terms, valued_at), namespace.read_table("customers")))
+    kept, _ = namespace.constraints("policies").sorted_out(policies, "policies")
     return {
         "policies": policies,
-        "claims": materialize(enrich_claims(claims, policies)),
-        "premiums": gold.stored_premiums(policies, valued_at),
+        "claims": materialize(enrich_claims(claims, kept)),
+        "premiums": gold.stored_premiums(kept, valued_at),
     }
 
 

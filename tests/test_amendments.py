@@ -102,3 +102,14 @@ def test_amendments_obey_the_tables_rules_and_lapse_with_a_rebuild(spark, inputs
     publishing.build_book(spark, five_policies_dir, targets={}, **target)
     assert amend_policies(namespace, moved) == 1
     assert not SummarisedView(namespace, PORTFOLIO.name).is_summarised
+
+
+def test_a_policy_that_is_set_aside_leaves_no_premium_behind(spark, inputs, five_policies_dir, target):
+    namespace = stored_book(spark, five_policies_dir, target)
+    namespace.constrain("policies", Constraints(checks=[Check("priced", "written_premium > 0", QUARANTINE)]))
+    columns = "feed_seq changed_at policy_id customer_id inception_date written_premium"
+    data_dir = inputs(policy_feed=rows(columns, (1, "2026-01-01", "a", "c4", "2024-01-01", "-12")))
+    assert amend_policies(namespace, messages_in(spark, data_dir)) == 1
+    left = {name: namespace.read_table(name).where("policy_id = 'a'") for name in ("policies", "premiums", "claims")}
+    assert left["policies"].isEmpty() and left["premiums"].isEmpty()
+    assert left["claims"].select("region").collect() == [(None,), (None,)]
