@@ -57,13 +57,12 @@ class Collection(NamedTuple):
         alphabet, codes = np.unique(np.concatenate([self.transform, self.columns[:read], [_END]]), return_inverse=True)
         transform, columns = np.split(codes[:-1], [len(self.transform)])
         strings, cursors, left = len(left), cursors.copy(), left.copy()
+        order = np.sort(_keys(transform, np.arange(len(transform))))
 
         for _ in range(min(rounds, left.max(initial=0))):
             active = np.flatnonzero(left)
             size = len(transform) + len(active)
-            keys = (transform << _ROW_BITS) | np.arange(len(transform))
-            order = np.sort(keys)
-            ranks = np.searchsorted(order, keys[cursors[active]])
+            ranks = np.searchsorted(order, _keys(transform[cursors[active]], cursors[active]))
             # Only a new row and the row below it have a new neighbour above.
             changed = np.concatenate([ranks[ranks > 0], ranks[strings + ranks + 1 < size] + 1])
             shared = _shared_bytes(order[changed - 1], order[changed], prefixes, alphabet)
@@ -77,6 +76,10 @@ class Collection(NamedTuple):
             suffixes = _inserted(suffixes, is_old, rows, suffixes[cursors[active]] - 1)
             prefixes = _inserted(prefixes, is_old, strings + changed, shared)
             cursors[active] = rows
+            # Old rows move down without passing each other, so their keys stay sorted and the new ones are merged in.
+            order = (order & ~_ROW_MASK) | np.flatnonzero(is_old).take(order & _ROW_MASK)
+            added = np.sort(_keys(column, rows))
+            order = np.insert(order, np.searchsorted(order, added), added)
         return Collection(alphabet[transform], prefixes, suffixes, cursors, left, self.columns[read:])
 
     def repeats(self, length: int, eligible: np.ndarray) -> np.ndarray:
@@ -97,6 +100,11 @@ class Collection(NamedTuple):
         return np.flatnonzero(found)
 
 
+def _keys(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Numbers that order rows by their symbol, and then by their place."""
+    return (symbols << _ROW_BITS) | rows
+
+
 def _inserted(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     merged = np.zeros(len(is_old), old.dtype)
     merged[is_old] = old
