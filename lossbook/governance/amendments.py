@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from lossbook.governance import gold
 from lossbook.governance.deliveries import certify_again
 from lossbook.governance.summaries import SummarisedView, has_summaries
-from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, by_bucket, join_parent
+from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, bucket_count, by_bucket, join_parent
 from lossbook.operators.claims import enrich_claims
 from lossbook.operators.feed import last_changes
 from lossbook.operators.frames import side_by_side, union_all
 from lossbook.operators.policies import enrich_policies, value_policies
+from lossbook.operators.skew import is_small
 from lossbook.operators.views import CLAIMS, PORTFOLIO, mv_claims, mv_portfolio
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.files import files_digest
@@ -79,6 +80,10 @@ def spliced(stored: DataFrame, touched: DataFrame, rows: DataFrame, layout: Layo
     if layout.bucket_by:
         # A merge join has the table read bucket by bucket, so the files of a bucket do not multiply over time.
         touched, rows = touched.hint("merge"), by_bucket(rows, layout.buckets)
+    elif "claim_id" not in stored.columns and not is_small(touched):
+        # The table has to be shuffled and sorted, so no task gets more of it than a bucket would hold.
+        tasks = max(bucket_count(stored), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        stored, touched = by_bucket(stored, tasks), by_bucket(touched, tasks)
     return union_all([_rows_of(stored, touched, "left_anti"), rows]).select(*stored.columns)
 
 

@@ -12,22 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.text import quoted
-from lossbook.functions.values import sums
-from lossbook.operators.skew import estimated_bytes, fingerprint, hot_keys, is_small, lookup
+from lossbook.functions.values import or_zero, sums, total
+from lossbook.operators.skew import fingerprint, hot_keys, is_small, lookup
 
 BUCKET_KEY, HOT_POLICY = "policy_id", "hot_policy"
+# Of rows as a task holds them to sort or join a bucket, which is many times their size in compressed files.
 BUCKET_BYTES = 256 << 20
 
 # The greatest power of two that Spark accepts by default.
 _MOST_BUCKETS = 1 << 16
+# What a value takes in memory beside any text, and what a row takes beside its values while it is sorted.
+_VALUE_BYTES, _ROW_BYTES = 8, 32
 
 
 def bucket_count(*tables: DataFrame) -> int:
-    """A power of two at which a bucket of all the tables together holds at most about ``BUCKET_BYTES``."""
-    needed = math.ceil(sum(map(estimated_bytes, tables)) / BUCKET_BYTES)
+    """A power of two at which a bucket of all the tables together takes at most about ``BUCKET_BYTES`` in memory."""
+    needed = math.ceil(sum(map(_unpacked_bytes, tables)) / BUCKET_BYTES)
     return min(1 << max(needed - 1, 1).bit_length(), _MOST_BUCKETS)
 
 
+def _unpacked_bytes(rows: DataFrame) -> int:
+    texts = [or_zero(F.octet_length(quoted(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns)).cast("long")
+    return rows.agg(total(sum(texts, fixed))).first()[0]
+
+
 def with_hot_policies(claims: DataFrame, buckets: int, probe: DataFrame | None = None) -> DataFrame:
     """Add ``hot_policy``, which is true for the fewer than ``2 * buckets`` policies that fill over half a bucket.
 
