@@ -19,6 +19,7 @@ from tests.support import physical_plan
 STORING_JOBS = [
     "amend_stored_book",
     "refresh_gold_tables",
+    "publish_domain",
 ]
 
 
