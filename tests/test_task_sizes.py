@@ -20,6 +20,7 @@ STORING_JOBS = [
     "amend_stored_book",
     "refresh_gold_tables",
     "publish_domain",
+    "summarise_for_demand",
 ]
 
 
