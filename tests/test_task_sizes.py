@@ -21,6 +21,7 @@ STORING_JOBS = [
     "refresh_gold_tables",
     "publish_domain",
     "summarise_for_demand",
+    "build_book",
 ]
 
 
