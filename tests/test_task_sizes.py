@@ -22,6 +22,7 @@ STORING_JOBS = [
     "publish_domain",
     "summarise_for_demand",
     "build_book",
+    "run_catalog_reports",
 ]
 
 
