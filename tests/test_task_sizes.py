@@ -24,6 +24,7 @@ STORING_JOBS = [
     "build_book",
     "run_catalog_reports",
     "certify_gold_tables",
+    "enforce_book_rules",
 ]
 
 
