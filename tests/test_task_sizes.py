@@ -25,6 +25,7 @@ STORING_JOBS = [
     "run_catalog_reports",
     "certify_gold_tables",
     "enforce_book_rules",
+    "publish_governed_layer",
 ]
 
 
