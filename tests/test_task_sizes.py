@@ -26,6 +26,7 @@ STORING_JOBS = [
     "certify_gold_tables",
     "enforce_book_rules",
     "publish_governed_layer",
+    "answer_drilldown_questions",
 ]
 
 
