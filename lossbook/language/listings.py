@@ -17,7 +17,7 @@ SELECTABLE = ("region", "line_of_business", "claim_status")
 _TERM, _THIS_YEAR = "Loss Run", "this year"
 
 
-def list_claims(claims: DataFrame, selections: DataFrame) -> DataFrame:
+def list_claims(claims: DataFrame, selections: DataFrame, spread_by: str = "claim_id") -> DataFrame:
     """Join each selection to the claims whose ``fixed`` columns have its ``values``, as text.
 
     A claim is keyed once per distinct list of fixed columns, of which there are few, so this is an equi-join.
@@ -30,7 +30,7 @@ def list_claims(claims: DataFrame, selections: DataFrame) -> DataFrame:
     keys = [F.to_json(F.array(texts([*map(F.lit, fixed)]), texts([*map(F.col, fixed)]))) for fixed in shapes]
     wanted = selections.withColumn("selection", F.to_json(F.array("fixed", "values"))).drop("fixed", "values")
     keyed = claims.withColumn("selection", F.explode(F.array(*keys)))
-    return lookup(keyed, wanted, "selection", spread_by="claim_id", how="inner").drop("selection")
+    return lookup(keyed, wanted, "selection", spread_by=spread_by, how="inner").drop("selection")
 
 
 def read_loss_run_requests(

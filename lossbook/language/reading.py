@@ -9,12 +9,13 @@ A mention that shapes the request has a role: the question, the grouping, the ra
 it selects on. In a conversation, a turn that names no measure takes over the roles that it leaves open.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.values import mapped
+from lossbook.functions.values import mapped, total
 from lossbook.language.lexicon import DRIVERS, LARGE_LOSS, PROFIT, spelling_of, words
 from lossbook.language.topics import EFFECTS
 from lossbook.operators.frames import small_frame
@@ -31,11 +32,14 @@ _PERIODS = ("year", "month", "quarter", "range", "comparison")
 _NARROWING = ("value", "excluded", "dimension", *_PERIODS, "negation", "alternative", "unknown")
 _UNCLEAR = ("unknown", "stray_noun", "ambiguous", "negation", "alternative", "other_period", "other_ranking")
 _LINKS = ("and", "or")
+_SENTENCE = ("question_id", "line", "number")
 _WHOLE_BOOK = ("overall", "book", "whole book", "portfolio")
 # What "the most" and "the fewest" of something count.
 _COUNTED = {"claims": "claim_count", "policies": "policy_count"}
 # Initials such as U.K. are several words in a question, but one in the lexicon.
 _LONGEST_INITIALS = 4
+# Bytes of text that are worth a task, and that fill one. Each word becomes a row of its own, which has to be sorted.
+_LEAST_TEXT, _MOST_TEXT = 16 << 10, 2 << 20
 
 
 def read_requests(
@@ -46,13 +50,22 @@ def read_requests(
     A part that cannot be answered has one row, with its ``refusal`` and any ``unread_words``. Questions that share
     a ``conversation``, if there is such a column, are its turns in order of id.
     """
-    parts = materialize(_parts(_clauses(_mentions(_sentences(questions, examples), lexicon)), skip_notes))
+    sentences = _sentences(_dealt(questions), examples)
+    parts = materialize(_parts(_clauses(_mentions(sentences, lexicon)), skip_notes))
     asked = questions.select("question_id", *{"conversation"} & set(questions.columns))
     every = asked.join(parts, "question_id", "left").fillna({"part": 1})
     every = every.withColumns({"mentions": F.coalesce("mentions", F.array()), "adrift": F.lit(False)})
     return _requests(_in_context(every) if "conversation" in asked.columns else every, this_year)
 
 
+def _dealt(questions: DataFrame) -> DataFrame:
+    """Share the questions out by id, to as many tasks as their text needs. Their words can then stay where they are."""
+    (size,) = questions.agg(total(F.octet_length("question_text"))).first()
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(size / _LEAST_TEXT), cores * math.ceil(size / _MOST_TEXT / cores))
+    return questions.repartition(max(tasks, 2), "question_id")
+
+
 def _of_kind(*kinds: str) -> Column:
     return F.filter("mentions", lambda mention: mention.kind.isin(*kinds))
 
@@ -62,7 +75,7 @@ def _says(*kinds: str) -> Column:
 
 
 def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
-    """The ``tokens`` of every ``sentence`` of every question, with trusted examples reworded."""
+    """The ``tokens`` of every sentence of every question, with trusted examples reworded."""
     ranged = F.regexp_replace("question_text", r"(?<=\d{4}) *[-–] *(?=\d{4})", " to ")
     compared = F.regexp_replace(ranged, r"(?i)\byear[- ](on|over)[- ]year\b", "against previous year")
     lines = questions.select("question_id", F.posexplode(F.split(compared, "\n")).alias("line", "text"))
@@ -73,10 +86,10 @@ def _sentences(questions: DataFrame, examples: Mapping[str, str]) -> DataFrame:
     rewordings = F.broadcast(
         trusted.groupBy(spelling_of(words("asked")).alias("key")).agg(F.min("meant").alias("meant"))
     )
-    return sentences.join(rewordings, spelling_of(words("said")) == F.col("key"), "left").select(
-        "question_id",
-        F.struct("line", "number").alias("sentence"),
-        words(F.coalesce("meant", "said")).alias("tokens"),
+    worded = sentences.withColumn("tokens", words("said"))
+    return worded.join(rewordings, spelling_of("tokens") == F.col("key"), "left").select(
+        *_SENTENCE,
+        F.when(F.col("meant").isNull(), F.col("tokens")).otherwise(words("meant")).alias("tokens"),
         F.col("said").endswith("?").alias("is_question"),
     )
 
@@ -90,9 +103,9 @@ def _mentions(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     fitting = runs.where((F.col("word") != ",") & (F.get("tokens", stop - 1) != ","))
     spelt = fitting.withColumns({"stop": stop, "text": F.array_join(run, " "), "spelling": spelling_of(run)})
     matches = lookup(spelt.drop("tokens"), lexicon, "spelling", spread_by="question_id")
-    matches = matches.where(F.col("kind").isNotNull() | (F.col("count") == 1)).repartition("question_id")
+    matches = matches.where(F.col("kind").isNotNull() | (F.col("count") == 1))
 
-    in_order = Window.partitionBy("question_id", "sentence").orderBy("start", F.desc("stop"))
+    in_order = Window.partitionBy(*_SENTENCE).orderBy("start", F.desc("stop"))
     reached = F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     longest = matches.withColumn("reached", reached).where(F.col("stop") > F.col("reached"))
 
@@ -125,10 +138,9 @@ def _clauses(mentions: DataFrame) -> DataFrame:
     """Settle what depends on the mentions around, and gather each clause's ``mentions``.
 
     A negation excludes the values that follow it, and a dimension has as its value the word that leads it, if any.
-    An "and" begins a new clause if what follows has a measure and all the roles of what came before.
     """
     kind, text, role, start = map(F.col, ("kind", "text", "role", "start"))
-    in_order = Window.partitionBy("question_id", "sentence").orderBy("start")
+    in_order = Window.partitionBy(*_SENTENCE).orderBy("start")
     before, selects = F.lag(F.struct("kind", "text")).over(in_order), kind.isin("value", "year")
 
     def last(value: Column, where: Column) -> Column:
@@ -151,7 +163,7 @@ def _clauses(mentions: DataFrame) -> DataFrame:
     either = selects & ~negated & (role != last_selected.role) & (last(start, text == "or") > last_selected.start)
     beside_whole = (text == "and") & (before.text.isin(*_WHOLE_BOOK) | F.lead(text).over(in_order).isin(*_WHOLE_BOOK))
     named_year = F.when((kind == "year") & F.col("field").isNull(), F.col("value").try_cast("int"))
-    year_before = F.min(named_year).over(Window.partitionBy("question_id", "sentence")) - 1
+    year_before = F.min(named_year).over(Window.partitionBy(*_SENTENCE)) - 1
     settled = {
         "kind": F.when((kind == "negation") & F.lead(selects).over(in_order), "filler")
         .when(kind.isin(*RANKINGS) & measure.isNotNull() & by_other, "other_ranking")
@@ -168,18 +180,34 @@ def _clauses(mentions: DataFrame) -> DataFrame:
         .when(lead.kind == "each", "each")
         .when(lead.text.isin("by", "per"), "by")
         .when(lead.text.isin("across", "all"), "across"),
-        "stretch": F.count_if(text == "and").over(in_order),
     }
-    by_stretch = Window.partitionBy("question_id", "sentence").orderBy("stretch")
-    frames = by_stretch.rangeBetween(0, 0), by_stretch.rangeBetween(Window.unboundedPreceding, -1)
-    own, earlier = (F.sort_array(F.collect_set(role).over(frame)) for frame in frames)
-    opens = (text == "and") & (own == earlier) & F.array_contains(own, "question") & (F.size(own) > 1)
-    marked = mentions.withColumn("role", roles).withColumns(settled).withColumn("opens", opens)
-
-    clause = F.col("sentence").withField("clause", F.count_if("opens").over(in_order))
+    marked = mentions.withColumn("role", roles).withColumns(settled)
     mention = F.struct("start", "kind", "field", "value", "text", "role")
-    per_clause = marked.withColumn("sentence", clause).groupBy("question_id", "sentence", "is_question")
-    return per_clause.agg(F.sort_array(F.collect_list(mention)).alias("mentions"))
+    gathered = marked.groupBy(*_SENTENCE, "is_question").agg(F.sort_array(F.collect_list(mention)).alias("said"))
+    clauses = gathered.select("*", F.posexplode_outer(_cut_at_and(F.col("said"))).alias("clause", "mentions"))
+    sentence = F.struct("line", "number", "clause").alias("sentence")
+    return clauses.select("question_id", sentence, "is_question", "mentions")
+
+
+def _cut_at_and(mentions: Column) -> Column:
+    """A sentence's clauses. An "and" begins one if what follows has a measure and all the roles of what came before."""
+    first, end = F.lit(1), F.size(mentions) + 1
+
+    def stretches(starts: Column) -> Column:
+        stops = F.array_append(F.slice(starts, 2, F.size(mentions)), end)
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    def roles(start: Column, stop: Column) -> Column:
+        return F.sort_array(F.array_compact(F.array_distinct(F.slice(mentions, start, stop - start).role)))
+
+    def opens(stretch: Column) -> Column:
+        own = roles(stretch.start, stretch.stop)
+        return F.array_contains(own, "question") & (F.size(own) > 1) & (own == roles(first, stretch.start))
+
+    links = F.filter(F.sequence(first, F.size(mentions)), lambda at: F.element_at(mentions, at).text == "and")
+    starts = F.concat(F.array(first), F.filter(stretches(links), opens).start)
+    clauses = F.transform(stretches(starts), lambda one: F.slice(mentions, one.start, one.stop - one.start))
+    return F.when(F.array_contains(mentions.text, "and"), clauses).otherwise(F.array(mentions))
 
 
 def _parts(sentences: DataFrame, skip_notes: bool) -> DataFrame:
@@ -298,6 +326,10 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
     sides = F.array_distinct(F.array_compact(analyses.value))
     # "Which broker is highest across all regions" ranks the brokers alone.
     ranked = F.array_except(dimensions(), dimensions("across"))
+    # Filler matters only for which words are neighbours. Everything below would walk over it again and again.
+    telling = F.filter("mentions", lambda mention: ~mention.kind.isin("filler", "qualifier"))
+    parts = parts.withColumn("names_underwriting_year", _names_underwriting_year()).withColumn("mentions", telling)
+    dated = F.when(F.size(named) > 0, F.transform("mentions", from_named_period)).otherwise(F.col("mentions"))
     read = parts.withColumns(
         {
             "years": F.when(F.size(_of_kind("year")) == 1, both).otherwise(_of_kind("year").value),
@@ -307,7 +339,7 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
             "wants_drivers": F.array_contains(sides, "both") | (F.size(sides) > 1),
             "wants_verdict": F.array_contains(analyses.field, PROFIT),
         }
-    ).withColumn("mentions", F.transform("mentions", from_named_period))
+    ).withColumn("mentions", dated)
 
     def is_unread(mention: Column) -> Column:
         wanted = F.when(mention.field == DRIVERS, wants_drivers).otherwise(wants_verdict)
@@ -331,7 +363,7 @@ def _requests(parts: DataFrame, this_year: int | None) -> DataFrame:
     )
     # "Which region is highest per year" ranks regions within years. "Highest per region" ranks the regions.
     loosely_within = F.filter(dimensions("by"), lambda _: F.size(dimensions("by")) < F.size("by"))
-    year_field = F.when(_names_underwriting_year(), YEAR).otherwise("year")
+    year_field = F.when(F.col("names_underwriting_year"), YEAR).otherwise("year")
     pairs = F.concat(_pairs_of("value"), _pairs(year_field, whole_years), periods("quarter"), periods("month"))
     chosen = read.withColumns(
         {
@@ -393,7 +425,7 @@ def _refusal() -> Column:
     fields = F.array_distinct("selected.field")
     unclear_period = (
         _says("other_period")
-        | ((named > 0) & _names_underwriting_year())
+        | ((named > 0) & F.col("names_underwriting_year"))
         | (F.size(F.array_intersect(fields, F.lit(list(_PERIODS)))) > 1)
         | (_says("range") & ((years != 2) | (named > 0)) & ~(F.col("wants_drivers") & (years == 0)))
         | ((named > 0) & ((years == 0) | ((named > 1) & (years > 1) & (named != years))))

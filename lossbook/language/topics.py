@@ -142,10 +142,12 @@ def stored_values(keys: KeyGraph) -> DataFrame:
     held = {(table, name) for start in ("policies", "claims") for name, table in keys.categories(start).items()}
 
     def values(table: str) -> DataFrame:
-        return keys.read(table).unpivot([], [name for holder, name in held if holder == table], "field", "value")
+        names = [quoted(name) for holder, name in held if holder == table]
+        combinations = keys.read(table).groupBy(*names).agg(F.count("*").alias("_rows"))
+        return combinations.unpivot("_rows", names, "field", "value")
 
     stacked = union_all(map(values, sorted({table for table, _ in held})))
-    counted = stacked.dropna(subset="value").groupBy("field", "value").count()
+    counted = stacked.dropna(subset="value").groupBy("field", "value").agg(F.sum("_rows").alias("count"))
     return counted.groupBy("field", folded("value")).agg(F.max_by("value", F.struct("count", "value")).alias("value"))
 
 
