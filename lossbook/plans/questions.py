@@ -232,16 +232,18 @@ def ask_published_book(
     report_errors(stored.select("question_id", "skipped_text").dropna().distinct(), folder, "skipped_notes")
 
     # A text that asks for the same figure twice gets it once.
-    key = ["question_id", "measure", "item", "year"]
+    key, peers = ["question_id", "measure", "item", "year"], ["question_id", "measure", "year"]
     shown = F.min_by(F.struct("answer", "view_name", "definition", "answer_text"), "part").alias("shown")
-    figures = stored.where(F.col("status").isin(*ANSWERED)).groupBy(*key).agg(shown).select(*key, "shown.*")
+    # One shuffle serves both this and the ranking.
+    by_question = stored.where(F.col("status").isin(*ANSWERED)).repartition("question_id")
+    figures = by_question.groupBy(*peers, "item").agg(shown).select(*key, "shown.*")
     source = F.when(F.col("view_name") == CLAIMS.name, CLAIMS.name).otherwise(PORTFOLIO.name)
     certified = {view: gold.tables_are_certified(namespace, view) for view in gold.VIEW_TABLES}
     return figures.select(
         *key,
         "answer",
         source.alias("source_view"),
-        position_among(F.col("answer"), "question_id", "measure", "year").alias("position"),
+        position_among(F.col("answer"), *peers).alias("position"),
         "definition",
         mapped(source, certified).alias("certified"),
         "answer_text",

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from lossbook.plans import questions
 from tests.books import FIVE_POLICY_BOOK
-from tests.support import keyed
+from tests.support import keyed, physical_plan
 
 
 def asking(*texts: str) -> dict:
@@ -22,3 +22,9 @@ def test_a_claim_in_several_listings_is_worded_once(spark, inputs):
 
     footers = [pq.read_metadata(path) for path in answers.inputFiles()]
     assert sum(footer.num_rows for footer in footers if "answer_text" in footer.schema.names) == 5
+
+
+def test_published_figures_are_merged_and_ranked_in_one_shuffle(spark, inputs, target):
+    answers = questions.ask_published_book(spark, inputs(**asking("EP by region? EP by region?")), **target)
+    assert physical_plan(answers).count("Exchange") == 1
+    assert {item: row["position"] for item, row in keyed(answers, "item").items()} == {"DACH": 1, "UK & Ireland": 2}
