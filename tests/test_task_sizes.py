@@ -43,8 +43,10 @@ def test_a_book_that_compresses_well_still_gets_enough_buckets(spark, inputs, ta
     # The notes alone would fill more than two such buckets, while the files would not fill one.
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 64 << 10)
     claims = [{**claim, "loss_note": "x" * 30_000} for claim in FIVE_POLICY_BOOK["claims"]]
-    all_jobs()[name](spark, inputs(**{**FIVE_POLICY_BOOK, "claims": claims}), **target)
-    tables = Namespace.open(spark, **target).edition().tables
+    # The report pack stores a book only in a schema of its own, which it leaves selected.
+    place = {} if name == "run_catalog_reports" else target
+    all_jobs()[name](spark, inputs(**{**FIVE_POLICY_BOOK, "claims": claims}), **place)
+    tables = Namespace.open(spark, place.get("schema", spark.catalog.currentDatabase())).edition().tables
     assert [tables[table].layout.buckets for table in ("policies", "claims")] == [4, 4]
 
 
