@@ -27,7 +27,7 @@ from lossbook.sources.catalog import Namespace
 from lossbook.sources.files import signature
 from lossbook.sources.inputs import input_path, input_schema, read_input, require_columns
 from lossbook.sources.stored_views import load_view
-from lossbook.sources.workspace import report_errors, store
+from lossbook.sources.workspace import report_errors, shuffling_into, store
 
 log = logging.getLogger(__name__)
 
@@ -220,21 +220,24 @@ def refresh_gold_tables(
     require_columns(spark, data_dir, "policy_feed", "claim_movements")
     namespace = open_schema(spark, schema, location)
     opening = {"policies": book.policies(), "claims": book.claims()}
+    buckets = bucket_count(book.raw("policies"), book.raw("claims"))
     if not _holds_book(namespace):
-        _replace_tables(namespace, book, targets=None)
+        _replace_tables(namespace, book, targets=None, buckets=buckets)
         opening = {name: namespace.edition().tables[name].read(spark, namespace.location) for name in opening}
     gold.describe_tables(namespace)
 
     typed = feed.typed_ingest(read_input(spark, data_dir, "policy_feed"), input_schema("policies"))
     messages = feed.screen_for_merge(typed)
     unusable = feed.quarantined(messages).select("original.*", "problem").distinct()
-    report_errors(unusable, namespace.location, "quarantined_messages")
     movements = booked_since(read_input(spark, data_dir, "claim_movements"), extracted_at)
-    moved = refresh.closing_book(book, opening, feed.accepted(messages), movements, valuation_date)
-    _replace_tables(namespace, moved, targets=None, buckets=bucket_count(book.raw("policies"), book.raw("claims")))
+    with shuffling_into(spark, buckets):
+        report_errors(unusable, namespace.location, "quarantined_messages")
+        moved = refresh.closing_book(book, opening, feed.accepted(messages), movements, valuation_date)
+    _replace_tables(namespace, moved, targets=None, buckets=buckets)
     closing = {name: namespace.read_table(name) for name in opening}
     gold.certify_tables(namespace, certified_by)
     if all(map(namespace.has, gold.VIEW_TABLES)):
         gold.define_views(namespace)
         gold.certify_views(namespace, certified_by)
-    return store(refresh.movement_report(opening, closing), namespace.location, "last_refresh")
+    with shuffling_into(spark, buckets):
+        return store(refresh.movement_report(opening, closing), namespace.location, "last_refresh")

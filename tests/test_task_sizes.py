@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook.governance.amendments import spliced
@@ -34,6 +35,35 @@ def long_rows(spark, count: int):
     return spark.range(count).selectExpr("string(id) AS policy_id", "repeat('x', 30000) AS note")
 
 
+@pytest.fixture
+def key_shuffles(spark, at_scale, configure, monkeypatch):
+    """The partition counts of all shuffles by a key that are written or collected, in a session that asks for two."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    by_key = re.compile(r"Exchange hashpartitioning\((?:\w*(?:customer|policy|claim|movement)_id|value)#.*?, (\d+)\), ")
+    counts = set()
+
+    def watch(kind: type, name: str) -> None:
+        action = getattr(kind, name)
+
+        def watched(self, *args, **kwargs):
+            counts.update(map(int, by_key.findall(physical_plan(self._df if kind is DataFrameWriter else self))))
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(kind, name, watched)
+
+    for name in ("save", "saveAsTable", "parquet"):
+        watch(DataFrameWriter, name)
+    watch(type(spark.range(0)), "collect")
+    return counts
+
+
+@pytest.fixture
+def four_bucket_dir(inputs, monkeypatch) -> str:
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 64 << 10)
+    claims = [{**claim, "loss_note": "x" * 30_000} for claim in FIVE_POLICY_BOOK["claims"]]
+    return inputs(**{**FIVE_POLICY_BOOK, "claims": claims})
+
+
 def test_buckets_grow_with_the_size_of_the_rows_in_memory(spark):
     assert [buckets.bucket_count(long_rows(spark, count)) for count in (0, 50_000, 400_000)] == [2, 8, 64]
 
@@ -50,6 +80,18 @@ def test_a_book_that_compresses_well_still_gets_enough_buckets(spark, inputs, ta
     assert [tables[table].layout.buckets for table in ("policies", "claims")] == [4, 4]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_gold_tables",
+    ],
+)
+def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir, target, key_shuffles, name):
+    all_jobs()[name](spark, four_bucket_dir, **({} if name == "run_catalog_reports" else target)).collect()
+    assert key_shuffles == {4}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_schedule_is_amended_by_as_many_tasks_as_its_size_needs(spark, at_scale):
     stored, touched = long_rows(spark, 400_000), spark.range(9).selectExpr("string(id) AS policy_id")
     amended = spliced(stored, touched, stored.limit(0), Layout())
