@@ -86,6 +86,7 @@ def test_a_book_that_compresses_well_still_gets_enough_buckets(spark, inputs, ta
         "refresh_gold_tables",
         "publish_domain",
         "summarise_for_demand",
+        "build_book",
     ],
 )
 def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir, target, key_shuffles, name):
