@@ -91,7 +91,7 @@ def report_on_catalog(
     namespace = Namespace.open(spark, report_schema or spark.catalog.currentDatabase())
     chosen = {name: REPORTS[name] for name in reports}
 
-    with namespace.replacing() as replacement:
+    with (book.namespace or namespace).shuffling_by_size(), namespace.replacing() as replacement:
 
         def writer(name: str) -> Callable[[], DataFrame]:
             run = chosen[name].run
