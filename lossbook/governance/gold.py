@@ -19,7 +19,7 @@ from lossbook.book import Book, PublishedBook
 from lossbook.functions.money import ratio
 from lossbook.functions.values import sums, total, totals
 from lossbook.governance.keys import Key, foreign_keys, primary_key
-from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, bucket_count, by_bucket, with_hot_policies
+from lossbook.operators.buckets import BUCKET_KEY, HOT_POLICY, bucket_count, by_bucket, even_parts, with_hot_policies
 from lossbook.operators.calibration import calibrate_losses
 from lossbook.operators.claims import enrich_claims
 from lossbook.operators.frames import side_by_side, small_frame, union_all
@@ -230,7 +230,8 @@ def validate_tables(namespace: Namespace, names: Collection[str] = tuple(TABLES)
             parent = rows.limit(0)
             if namespace.has(key.parent):
                 parent = namespace.read_table(key.parent).select(key.parent_column or key.column).toDF(key.column)
-            parts.append(check_foreign_key(rows, parent, [key.column]).agg(total("row_count").alias("orphan_rows")))
+            for part in even_parts(rows, key.column):
+                parts.append(check_foreign_key(part, parent, [key.column]).agg(total("row_count").alias("orphan_rows")))
         return union_all(parts).withColumn("table_name", F.lit(name))
 
     per_table = union_all(map(findings, names)).groupBy("table_name")

@@ -55,6 +55,15 @@ def by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.repartition(buckets, key)
 
 
+def even_parts(rows: DataFrame, key: str = BUCKET_KEY) -> list[DataFrame]:
+    """Rows in parts that are each read evenly when grouped by a key: stored claims in two, anything else in one."""
+    if key != BUCKET_KEY or HOT_POLICY not in rows.columns:
+        return [rows]
+    is_hot = F.col(HOT_POLICY).eqNullSafe(True)
+    # The value is the same, but Spark no longer takes it for the bucket column.
+    return [rows.where(~is_hot), rows.where(is_hot).withColumn(key, F.array_max(F.array(key)))]
+
+
 def join_parent(
     rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str, how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lossbook.governance import gold
 from lossbook.governance.amendments import spliced
 from lossbook.job import all_jobs
 from lossbook.operators import buckets
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.published import Layout
 from tests.books import FIVE_POLICY_BOOK
-from tests.support import physical_plan
+from tests.support import keyed, physical_plan
 
 STORING_JOBS = [
     "amend_stored_book",
@@ -88,6 +89,7 @@ def test_a_book_that_compresses_well_still_gets_enough_buckets(spark, inputs, ta
         "summarise_for_demand",
         "build_book",
         "run_catalog_reports",
+        "certify_gold_tables",
     ],
 )
 def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir, target, key_shuffles, name):
@@ -96,6 +98,28 @@ def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+@pytest.fixture
+def fleet_book(spark, awkward_dir, target, at_scale) -> Namespace:
+    """A stored book in which one policy is hot."""
+    all_jobs()["build_book"](spark, awkward_dir, buckets=4, **target)
+    gold.describe_tables(namespace := Namespace.open(spark, **target))
+    assert not namespace.read_table("claims").where(buckets.HOT_POLICY).isEmpty()
+    return namespace
+
+
+def assert_hot_claims_are_read_in_splits(rows):
+    scans = [line for line in physical_plan(rows).splitlines() if re.search(r"FileScan parquet \S+claims", line)]
+    assert {"NOT (hot_policy" in scan for scan in scans if "Bucketed: true" in scan} == {True}
+
+
+def test_the_claims_of_a_hot_policy_are_validated_by_many_tasks(fleet_book):
+    findings = gold.validate_tables(fleet_book, ["claims"])
+    assert_hot_claims_are_read_in_splits(findings)
+    claims, policies = map(fleet_book.read_table, ("claims", "policies"))
+    orphans = claims.dropna(subset="policy_id").join(policies, "policy_id", "left_anti")
+    assert keyed(findings, "table_name")["claims"]["orphan_rows"] == orphans.count() > 0
+
+
 def test_a_schedule_is_amended_by_as_many_tasks_as_its_size_needs(spark, at_scale):
     stored, touched = long_rows(spark, 400_000), spark.range(9).selectExpr("string(id) AS policy_id")
     amended = spliced(stored, touched, stored.limit(0), Layout())
