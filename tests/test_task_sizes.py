@@ -98,6 +98,13 @@ def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+def test_keys_are_enforced_as_finely_as_the_book_is_bucketed(spark, four_bucket_dir, target, key_shuffles):
+    all_jobs()["build_book"](spark, four_bucket_dir, **target)
+    key_shuffles.clear()
+    all_jobs()["enforce_book_rules"](spark, four_bucket_dir, **target)
+    assert key_shuffles == {4}
+
+
 @pytest.fixture
 def fleet_book(spark, awkward_dir, target, at_scale) -> Namespace:
     """A stored book in which one policy is hot."""
