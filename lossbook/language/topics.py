@@ -16,6 +16,7 @@ from lossbook.functions.money import ratio_sql
 from lossbook.functions.text import folded, quoted
 from lossbook.functions.values import sums
 from lossbook.language.lexicon import LARGE_LOSS
+from lossbook.operators.buckets import even_parts
 from lossbook.operators.frames import union_all
 from lossbook.operators.join_paths import KeyGraph
 from lossbook.operators.metric_view import MetricView, ViewDefinition, column_name
@@ -72,6 +73,12 @@ def _plain(names: Sequence[str]) -> dict[str, str]:
     return {name: quoted(name) for name in names}
 
 
+def _sums_with_terms(claims: DataFrame, by: Sequence, amounts: Sequence[str], terms: DataFrame) -> DataFrame:
+    """Sum claims per policy and some columns ``by``, and add the policy's ``terms``. Orphan claims are left out."""
+    summed = (part.groupBy("policy_id", *by).agg(*sums(*amounts)) for part in even_parts(claims))
+    return union_all(part.join(terms, "policy_id") for part in summed)
+
+
 def topics(portfolio: MetricView, loss_run: MetricView, keys: KeyGraph, valuation_date: date) -> list[Topic]:
     """The topics in order of preference.
 
@@ -108,8 +115,8 @@ def topics(portfolio: MetricView, loss_run: MetricView, keys: KeyGraph, valuatio
             covers, losses = policies.view(by).rows, claims.view(by if name == CALENDAR else []).rows
             if name == POLICY_CALENDAR:
                 month = F.trunc("loss_date", "month").alias("loss_date")
-                per_month = losses.groupBy("policy_id", month, "large_loss_flag")
-                losses = per_month.agg(*sums("incurred_loss")).join(covers.select("policy_id", *by), "policy_id")
+                terms = covers.select("policy_id", *by)
+                losses = _sums_with_terms(losses, [month, "large_loss_flag"], ["incurred_loss"], terms)
             return MetricView(definition, monthly_amounts(covers, losses, by, valuation_date))
 
         return topic(definition, view, dict.fromkeys(dimensions, "claims" if name == CALENDAR else "policies"))
@@ -121,8 +128,7 @@ def topics(portfolio: MetricView, loss_run: MetricView, keys: KeyGraph, valuatio
         values = [F.expr(covers.definition.dimensions[name]).alias(name) for name in terms]
         premium = covers.rows.select("policy_id", *values, *set(covers.definition.additive) - set(_CLAIM_SUMS))
         flagged = losses.rows.withColumn(LARGE_LOSS, F.col("large_loss_flag").eqNullSafe(True))
-        summed = flagged.groupBy("policy_id", *by).agg(*sums(*_CLAIM_SUMS))
-        own_losses = summed.join(premium.select("policy_id", *terms), "policy_id")
+        own_losses = _sums_with_terms(flagged, by, _CLAIM_SUMS, premium.select("policy_id", *terms))
         rows = union_all([premium.withColumns(dict.fromkeys(_CLAIM_SUMS, F.lit(0))), own_losses])
         return MetricView(replace(covers.definition, dimensions=_plain(names)), rows)
 

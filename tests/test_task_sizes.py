@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lossbook.book import Book
 from lossbook.governance import gold
 from lossbook.governance.amendments import spliced
 from lossbook.job import all_jobs
+from lossbook.language import topics
 from lossbook.operators import buckets
 from lossbook.sources.catalog import Namespace
 from lossbook.sources.published import Layout
 from tests.books import FIVE_POLICY_BOOK
-from tests.support import keyed, physical_plan
+from tests.support import assert_same_rows, keyed, physical_plan
 
 STORING_JOBS = [
     "amend_stored_book",
@@ -91,6 +93,7 @@ def test_a_book_that_compresses_well_still_gets_enough_buckets(spark, inputs, ta
         "run_catalog_reports",
         "certify_gold_tables",
         "publish_governed_layer",
+        "answer_drilldown_questions",
     ],
 )
 def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir, target, key_shuffles, name):
@@ -128,6 +131,19 @@ def test_the_claims_of_a_hot_policy_are_validated_by_many_tasks(fleet_book):
     assert keyed(findings, "table_name")["claims"]["orphan_rows"] == orphans.count() > 0
 
 
+def test_the_claims_of_a_hot_policy_are_summed_for_questions_by_many_tasks(spark, fleet_book):
+    def by_broker(book: Book, name: str):
+        offered = topics.topics(book.portfolio_view(), book.claims_view(), keys, book.valuation_date)
+        view = next(topic for topic in offered if topic.name == name).view(["broker"])
+        return view.query(["incurred_loss", "loss_ratio"], ["broker"])
+
+    keys = gold.stored_graph(fleet_book)
+    for name in (topics.STRIPPED, topics.POLICY_CALENDAR):
+        in_buckets = by_broker(Book.in_catalog(spark, fleet_book.schema), name)
+        assert_hot_claims_are_read_in_splits(in_buckets)
+        assert_same_rows(in_buckets, by_broker(Book.open(spark, fleet_book.location), name))
+
+
 def test_a_schedule_is_amended_by_as_many_tasks_as_its_size_needs(spark, at_scale):
     stored, touched = long_rows(spark, 400_000), spark.range(9).selectExpr("string(id) AS policy_id")
     amended = spliced(stored, touched, stored.limit(0), Layout())
