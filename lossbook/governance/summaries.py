@@ -130,7 +130,8 @@ class SummarisedView:
 
     def _store(self, finest: DataFrame, choose: Callable[[DataFrame], list[Grain]]) -> None:
         """Store the cells of the finest grain, and their sums at the grains that are chosen from them."""
-        with self._namespace.replacing() as replacement:
+        # A dimension such as the broker can have ever more values as the book grows.
+        with self._namespace.shuffling_by_size(), self._namespace.replacing() as replacement:
             cells = replacement.write(finest, self._table(self._finest))
             grains = [self._finest, *choose(cells)]
             for grain in grains[1:]:

@@ -15,7 +15,7 @@ from lossbook.governance.amendments import spliced
 from lossbook.job import all_jobs
 from lossbook.language import topics
 from lossbook.operators import buckets
-from lossbook.sources.catalog import Namespace
+from lossbook.sources.catalog import Namespace, Replacement
 from lossbook.sources.published import Layout
 from tests.books import FIVE_POLICY_BOOK
 from tests.support import assert_same_rows, keyed, physical_plan
@@ -102,6 +102,20 @@ def test_a_book_is_shuffled_as_finely_as_it_is_bucketed(spark, four_bucket_dir,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+def test_summaries_are_summed_as_finely_as_the_book_is_bucketed(spark, four_bucket_dir, target, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    write, counts = Replacement.write, set()
+
+    def watched(self, rows, *args, **kwargs):
+        counts.update(re.findall(r"Exchange hashpartitioning\(.*?broker#.*?, (\d+)\), ", physical_plan(rows)))
+        return write(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Replacement, "write", watched)
+    all_jobs()["summarise_for_demand"](spark, four_bucket_dir, **target)
+    assert counts == {"4"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_keys_are_enforced_as_finely_as_the_book_is_bucketed(spark, four_bucket_dir, target, key_shuffles):
     all_jobs()["build_book"](spark, four_bucket_dir, **target)
     key_shuffles.clear()
