@@ -123,6 +123,12 @@ def test_keys_are_enforced_as_finely_as_the_book_is_bucketed(spark, four_bucket_
     assert key_shuffles == {4}
 
 
+def test_a_strict_build_checks_its_keys_as_finely_as_it_buckets(spark, four_bucket_dir, target, key_shuffles):
+    all_jobs()["build_book"](spark, four_bucket_dir, strict=True, **target)
+    assert key_shuffles == {4}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 @pytest.fixture
 def fleet_book(spark, awkward_dir, target, at_scale) -> Namespace:
     """A stored book in which one policy is hot."""
